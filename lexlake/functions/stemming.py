@@ -55,7 +55,7 @@ def _accent_table() -> tuple[str, str]:
 
 def folded_tokens(text: Column | str) -> Column:
     """The tokens of a text without accents, whether those were composed or written as combining marks."""
-    return tokens(F.translate(F.regexp_replace(text, r"[̀-ͯ]+", ""), *_accent_table()))
+    return tokens(F.translate(F.regexp_replace(text, r"[\u0300-\u036f]+", ""), *_accent_table()))
 
 
 def stemmed_text(text: Column | str, language: Column) -> Column:

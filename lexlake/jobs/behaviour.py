@@ -29,10 +29,9 @@ def search_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_log.search_engagement(*read_tables(spark, data_dir, "search_requests", "doc_fetches"))
 
 
-def approx_popular_queries(spark: SparkSession, data_dir: str, percent: float = 2.0) -> DataFrame:
-    """The queries that make up at least ``percent`` of their index's requests."""
-    popular = search_log.popular_queries(read_table(spark, data_dir, "search_requests"), percent)
-    return popular.withColumnRenamed("n_requests", "approx_requests")
+def approx_popular_queries(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
+    """The queries that make up at least a given share of their index's requests, with sketched counts."""
+    return search_log.approx_popular_queries(read_table(spark, data_dir, "search_requests"), share, share / 10)
 
 
 def query_groups(spark: SparkSession, data_dir: str) -> DataFrame:

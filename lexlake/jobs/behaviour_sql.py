@@ -34,11 +34,6 @@ SELECT index_id, day, count(*) AS n_requests, count(DISTINCT user_id) AS n_users
      WHERE week.index_id = r.index_id AND week.day BETWEEN r.day - 6 AND r.day) AS fetch_rate_7d
 FROM requests r GROUP BY index_id, day"""
 
-APPROX_POPULAR_QUERIES = f"""
-WITH {_ASKED}
-SELECT index_id, query, count(*) AS approx_requests FROM asked GROUP BY index_id, query
-QUALIFY 50 * count(*) >= sum(count(*)) OVER (PARTITION BY index_id)"""
-
 QUERY_GROUPS = f"""
 WITH RECURSIVE {_ASKED},
 leads AS (SELECT DISTINCT index_id, query, doc_id FROM asked JOIN doc_fetches USING (query_id, index_id)),

@@ -11,7 +11,7 @@ from lexlake.functions.times import moment
 from lexlake.jobs.inputs import feed_documents, feed_index
 from lexlake.learning.categories import predict_categories, train_categories
 from lexlake.learning.reranking import ranking_features, rerank, train_reranker
-from lexlake.learning.shards import route, train_shards
+from lexlake.learning.shards import train_shards
 from lexlake.learning.synonyms import learn_synonyms
 from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import materialize, scratch_folder, write_table
@@ -52,12 +52,8 @@ def category_prediction(
 
 def topic_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 24) -> DataFrame:
     """Split the documents of all indexes into topical shards, so that a search need visit only a few."""
-    fields = TITLE_AND_BODY.searchable
-    documents = materialize(feed_documents(spark, data_dir).select(*DOCUMENT_KEY, *fields))
-    if documents.isEmpty():
-        return documents.select(*DOCUMENT_KEY, F.lit(0).alias("shard"))
-    model = train_shards(documents, fields, output_dir or scratch_folder(spark, "shards"), n_shards)
-    return route(documents, fields, model).select(*DOCUMENT_KEY, "shard")
+    folder = output_dir or scratch_folder(spark, "shards")
+    return train_shards(feed_documents(spark, data_dir), TITLE_AND_BODY.searchable, folder, n_shards)
 
 
 def learned_synonyms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def index_and_search(spark: SparkSession, data_dir: str, output_dir: str | None
     _register_feed(spark, data_dir, folder)
     writer = IndexWriter(spark, f"{folder}/indexes")
     reader = IndexReader(spark, f"{folder}/indexes")
-    writer.append(feed, "feed")
+    writer.build(feed, "feed")
     snapshot = reader.reload()
     hits = fetch_documents(batch_search(snapshot, requests, k), snapshot.documents)
     return hits.select("query_id", "rank", *DOCUMENT_KEY, "score", "title")
@@ -50,7 +50,7 @@ def index_build(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     folder = output_dir or scratch_folder(spark, "build")
     registry = _register_feed(spark, data_dir, folder).withColumnRenamed("is_new", "newly_registered")
     feed = read_table(spark, data_dir, "doc_feed")
-    snapshot = IndexWriter(spark, f"{folder}/indexes").append(feed, "feed")
+    snapshot = IndexWriter(spark, f"{folder}/indexes").build(feed, "feed")
     return with_counts(
         keep_matches(registry, feed, ["index_id"]),
         "index_id",

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.functions.text import term_set
+from lexlake.functions.text import tokens
+from lexlake.operators.indexing import EVERY_DOCUMENT
+from lexlake.plans.scratch import materialize
+from lexlake.schema import DOCUMENT_KEY
 
-# A constant, negligible feature gives texts without known terms a direction, which cosine distance needs.
-_BIAS = 1e-6
+# The weight of a term that all documents hold. It gives a text without known terms a direction, which
+# cosine distance needs.
+_LEAST_WEIGHT = 1e-6
 
 
 def train_shards(
@@ -21,33 +27,38 @@ def train_shards(
     fields: Sequence[str],
     folder: str,
     n_shards: int,
-    vocabulary_size: int = 8192,
-    iterations: int = 15,
+    vocabulary_size: int = 4096,
+    iterations: int = 12,
     seed: int = 1,
-) -> PipelineModel:
-    """Cluster documents by the terms of ``fields`` and save the model in ``folder``.
+) -> DataFrame:
+    """Cluster documents by the terms of ``fields``, save the model in ``folder``, and return each ``shard``.
 
-    Documents are read several times, so they should be materialized. The model knows the ``vocabulary_size``
-    most widespread terms, which fixes its size whatever the corpus. Load it with ``PipelineModel.load``.
+    The model knows the ``vocabulary_size`` most widespread terms, which fixes its size whatever the corpus.
+    Without documents there is nothing to learn, and no model is saved.
     """
-    described = _with_terms(documents.select(*fields), fields)
-    spread = described.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in spread.orderBy(F.desc("count"), "term").take(vocabulary_size)]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol="present"),
-        IDF(inputCol="present", outputCol="weighted"),
-        VectorAssembler(inputCols=["weighted", "bias"], outputCol="features"),
-        KMeans(k=n_shards, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="shard"),
+    described = materialize(_with_terms(documents, fields).select(*DOCUMENT_KEY, "terms"))
+    spread = described.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    vocabulary = spread.orderBy(F.desc("df"), "term").take(vocabulary_size)
+    if not vocabulary:
+        return described.select(*DOCUMENT_KEY, F.lit(0).alias("shard"))
+
+    rarities = [max(math.log(vocabulary[0].df / row.df), _LEAST_WEIGHT) for row in vocabulary]
+    encoders = [
+        CountVectorizerModel.from_vocabulary([row.term for row in vocabulary], "terms", "present"),
+        ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="present", outputCol="features"),
     ]
-    model = Pipeline(stages=stages).fit(described)
-    model.save(folder)
-    return model
+    vectors = materialize(PipelineModel(encoders).transform(described).select(*DOCUMENT_KEY, "features"))
+    k_means = KMeans(k=n_shards, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="shard")
+    clusters = k_means.fit(vectors)
+    PipelineModel([*encoders, clusters]).save(folder)
+    return clusters.transform(vectors).drop("features")
 
 
-def route(rows: DataFrame, fields: Sequence[str], model: PipelineModel) -> DataFrame:
-    """Add the ``shard`` of each document or query, judged by its text columns ``fields``."""
-    return model.transform(_with_terms(rows, fields)).select(*rows.columns, "shard")
+def route(rows: DataFrame, fields: Sequence[str], folder: str) -> DataFrame:
+    """Add the ``shard`` of new documents or queries, by their text ``fields`` and the model in ``folder``."""
+    return PipelineModel.load(folder).transform(_with_terms(rows, fields)).select(*rows.columns, "shard")
 
 
 def _with_terms(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return rows.withColumns({"terms": term_set(F.concat_ws(" ", *fields)), "bias": F.lit(_BIAS)})
+    terms = F.array_distinct(tokens(F.concat_ws(" ", *fields)))
+    return rows.withColumn("terms", F.array_append(terms, EVERY_DOCUMENT))

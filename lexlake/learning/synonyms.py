@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.functions.bm25 import highest_first
-from lexlake.functions.text import term_set, tokens
-from lexlake.operators.indexing import distinct_terms, field_texts
+from lexlake.functions.text import term_set, words
+from lexlake.operators.indexing import field_texts, tokenize_fields
 from lexlake.operators.search_log import query_rewrites
 from lexlake.plans.joins import fan_out, keep_matches, lookup, union_all
 from lexlake.plans.ranking import top_k
@@ -17,36 +15,66 @@ from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, QUERY_KEY, IndexSchema
 
 _PAIR = ["term", "synonym"]
-_CONTEXT_OFFSETS = (-3, -2, -1, 1, 2, 3)
+_EVIDENCE = ["n_rewrites", "n_shared_documents", "n_title_fetches"]
+_CONTEXT_OFFSETS = (-2, -1, 1, 2)
 
 
 def learn_synonyms(
-    documents: DataFrame, schema: IndexSchema, requests: DataFrame, fetches: DataFrame, min_similarity: float = 0.15
+    documents: DataFrame,
+    schema: IndexSchema,
+    requests: DataFrame,
+    fetches: DataFrame,
+    title_field: str = "title",
+    min_similarity: float = 0.2,
+    max_share: float = 0.002,
 ) -> DataFrame:
-    """``term, synonym, similarity, n_rewrites, n_shared_documents``, with each pair in both directions.
+    """``term, synonym, similarity`` and the evidence for it, with each pair in both directions.
 
-    A pair is proposed when two queries differ in just those terms, and a user retyped one as the other or both
-    led to the same document. It is kept if the cosine ``similarity`` of the words around the two terms in the
-    documents reaches ``min_similarity``, which also weeds out typing errors. Only proposed pairs are compared.
+    Three kinds of behaviour propose a pair: a user retyped one term as the other (``n_rewrites``); queries that
+    differ in just these terms led to the same document (``n_shared_documents``); or a user asked for one term
+    and chose a title that has the other instead (``n_title_fetches``). The pair is kept if the words around the
+    two terms in the documents have a cosine of at least ``min_similarity``, which also weeds out typing errors.
+    Terms that make up more than ``max_share`` of all tokens are function words and take no part.
     """
-    proposals = union_all([_retyped_terms(requests, fetches), _terms_leading_to_one_document(requests, fetches)])
-    pairs = materialize(
-        proposals.groupBy(F.least(*_PAIR).alias("term"), F.greatest(*_PAIR).alias("synonym")).agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_rewrites", "n_shared_documents"))
-        )
+    routes = materialize(_routes(requests, fetches))
+    proposals = union_all(
+        [
+            _retyped_terms(requests, fetches),
+            _terms_leading_to_one_document(routes),
+            _terms_accepted_in_titles(routes, documents.select(*DOCUMENT_KEY, F.col(title_field).alias("title"))),
+        ]
     )
-    profiles = _context_profiles(documents, schema, pairs.select(F.explode(F.array(*_PAIR)).alias("term")))
+    evidence = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _EVIDENCE)
+    pairs = materialize(proposals.groupBy(*_unordered_pair()).agg(*evidence))
+    proposed = pairs.select(F.explode(F.array(*_PAIR)).alias("term"))
+    profiles = _context_profiles(documents, schema, proposed, max_share)
     similar = pairs.join(_cosines(pairs, profiles), _PAIR).where(F.col("similarity") >= min_similarity)
-    both_ways = F.array(F.struct(*_PAIR), F.struct(F.col("synonym").alias("term"), F.col("term").alias("synonym")))
-    return similar.select(F.inline(both_ways), "similarity", "n_rewrites", "n_shared_documents")
+    reverse = F.struct(F.col("synonym").alias("term"), F.col("term").alias("synonym"))
+    return similar.select(F.inline(F.array(F.struct(*_PAIR), reverse)), "similarity", *_EVIDENCE)
 
 
 def expand_queries(queries: DataFrame, synonyms: DataFrame, per_term: int = 2) -> DataFrame:
     """Queries with the most similar synonyms of each of their terms appended to ``query_text``."""
     best = top_k(synonyms, ["term"], [highest_first("similarity"), "synonym"], per_term)
     terms = queries.select("query_id", F.explode(term_set("query_text")).alias("term"))
-    added = lookup(terms, best, ["term"], "inner").groupBy("query_id").agg(F.sort_array(F.collect_set("synonym")).alias("added"))
-    return lookup(queries, added, ["query_id"]).withColumn("query_text", F.concat_ws(" ", "query_text", "added")).drop("added")
+    added = (
+        lookup(terms, best, ["term"], "inner")
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_set("synonym")).alias("added"))
+    )
+    widened = lookup(queries, added, ["query_id"]).withColumn("query_text", F.concat_ws(" ", "query_text", "added"))
+    return widened.select(queries.columns)
+
+
+def _unordered_pair() -> list[Column]:
+    return [F.least(*_PAIR).alias("term"), F.greatest(*_PAIR).alias("synonym")]
+
+
+def _routes(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The ``count`` of requests with the same ``terms`` that led to each document."""
+    asked = requests.select(*QUERY_KEY, term_set("query_text").alias("terms")).distinct()
+    chosen = fetches.select(*HIT_KEY).dropna().distinct()
+    return lookup(chosen, asked, QUERY_KEY, "inner").groupBy(*DOCUMENT_KEY, "terms").count()
 
 
 def _swapped_terms(query_pairs: DataFrame) -> DataFrame:
@@ -57,59 +85,69 @@ def _swapped_terms(query_pairs: DataFrame) -> DataFrame:
 
 
 def _retyped_terms(requests: DataFrame, fetches: DataFrame) -> DataFrame:
-    rewrites = query_rewrites(requests, fetches, timedelta(minutes=5))
-    compared = rewrites.withColumns({"terms": F.split("from_query", " "), "other_terms": F.split("to_query", " ")})
+    compared = query_rewrites(requests, fetches).withColumns(
+        {"terms": F.split("from_query", " "), "other_terms": F.split("to_query", " ")}
+    )
     return _swapped_terms(compared).select(*_PAIR, "n_rewrites")
 
 
-def _terms_leading_to_one_document(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+def _terms_leading_to_one_document(routes: DataFrame) -> DataFrame:
     """Each query of a document is compared with the one of its length that leads there most often."""
-    asked = requests.select(*QUERY_KEY, term_set("query_text").alias("terms")).distinct()
-    routes = (
-        lookup(fetches.select(*HIT_KEY).dropna().distinct(), asked, QUERY_KEY, "inner")
-        .groupBy(*DOCUMENT_KEY, "terms", F.size("terms").alias("length"))
-        .count()
-    )
+    routes = routes.withColumn("length", F.size("terms"))
     rivals = [*DOCUMENT_KEY, "length"]
-    main_routes = top_k(routes, rivals, [F.desc("count"), "terms"], 1).select(*rivals, F.col("terms").alias("other_terms"))
-    swaps = _swapped_terms(lookup(routes, main_routes, rivals, "inner"))
-    return swaps.groupBy(*_PAIR).agg(F.count_distinct(*DOCUMENT_KEY).alias("n_shared_documents"))
-
-
-def _context_profiles(documents: DataFrame, schema: IndexSchema, terms: DataFrame) -> DataFrame:
-    """``term, context, weight``: the words near each term, weighted by log count and rarity in the corpus."""
-    in_context = F.transform(
-        "tokens",
-        lambda token, at: F.struct(
-            token.alias("term"), F.array(*(F.get("tokens", at + offset) for offset in _CONTEXT_OFFSETS)).alias("around")
-        ),
+    main = top_k(routes, rivals, [F.desc("count"), "terms"], 1).select(*rivals, F.col("terms").alias("other_terms"))
+    swaps = _swapped_terms(lookup(routes, main, rivals, "inner"))
+    return swaps.groupBy(*_unordered_pair()).agg(F.count_distinct(*DOCUMENT_KEY).alias("n_shared_documents"))
+
+
+def _terms_accepted_in_titles(routes: DataFrame, titles: DataFrame) -> DataFrame:
+    """Where a chosen title lacks exactly one query term, any of its other terms may have stood in for it."""
+    titled = lookup(routes, titles, DOCUMENT_KEY, "inner").withColumn("title_terms", term_set("title"))
+    lacking = F.array_except("terms", "title_terms")
+    return titled.where(F.size(lacking) == 1).select(
+        F.get(lacking, 0).alias("term"),
+        F.explode(F.array_except("title_terms", "terms")).alias("synonym"),
+        F.col("count").alias("n_title_fetches"),
     )
-    occurrences = field_texts(documents, schema).select(tokens("text").alias("tokens")).select(F.inline(in_context))
-    counts = (
-        keep_matches(occurrences, terms, ["term"])
-        .select("term", F.explode("around").alias("context"))
-        .groupBy("term", "context")
-        .count()
+
+
+def _context_profiles(documents: DataFrame, schema: IndexSchema, terms: DataFrame, max_share: float) -> DataFrame:
+    """``term, context, weight``: the words that stand near a term at least twice as often as by chance."""
+    frequencies = materialize(tokenize_fields(documents, schema).groupBy("term").count())
+    shares = frequencies.select("term", (F.col("count") / frequencies.agg(F.sum("count")).scalar()).alias("share"))
+
+    def in_context(word: Column, at: Column) -> Column:
+        around = F.array(*(F.get("words", at + offset) for offset in _CONTEXT_OFFSETS))
+        return F.struct(F.lower(word).alias("term"), around.alias("around"))
+
+    texts = field_texts(documents, schema).select(words("text").alias("words"))
+    wanted = keep_matches(shares.where(F.col("share") <= max_share), terms, ["term"])
+    together = (
+        keep_matches(texts.select(F.inline(F.transform("words", in_context))), materialize(wanted), ["term"])
+        .select("term", F.explode("around").alias("word"))
+        .groupBy("term", F.lower("word").alias("context"))
+        .agg(F.count("*").alias("observed"))
     )
-    rarity = F.log(documents.agg(F.count("*")).scalar() / F.col("count")).alias("rarity")
-    rarities = distinct_terms(documents, schema).groupBy("term").count().select(F.col("term").alias("context"), rarity)
-    weighted = lookup(counts, rarities, ["context"], "inner").withColumn("weight", F.log1p("count") * F.col("rarity"))
-    return materialize(weighted.where(F.col("weight") > 0).select("term", "context", "weight"))
+    measured = lookup(lookup(together, frequencies, ["term"]), shares.withColumnRenamed("term", "context"), ["context"])
+    observed, expected = F.col("observed"), len(_CONTEXT_OFFSETS) * F.col("count") * F.col("share")
+    t_score = (observed - expected) / F.sqrt(observed)
+    return materialize(measured.where(observed >= 2 * expected).select("term", "context", t_score.alias("weight")))
 
 
 def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """A pair walks the shorter of its two profiles and looks each context up in the longer one."""
-    sizes = profiles.groupBy("term").agg(
-        F.struct(F.count("*").alias("size"), "term", F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")).alias("one")
-    )
+    norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
+    sizes = profiles.groupBy("term").agg(F.struct(F.count("*").alias("size"), "term", norm).alias("one"))
     other_sizes = sizes.select(F.col("term").alias("synonym"), F.col("one").alias("other"))
     walks = lookup(lookup(pairs, sizes, ["term"], "inner"), other_sizes, ["synonym"], "inner").select(
         F.least("one", "other")["term"].alias("term"),
         F.greatest("one", "other")["term"].alias("synonym"),
         (F.col("one.norm") * F.col("other.norm")).alias("norms"),
     )
+    steps = fan_out(profiles, materialize(walks), ["term"], ["context"])
     longer = profiles.withColumnsRenamed({"term": "synonym", "weight": "other_weight"})
-    shared = lookup(fan_out(profiles, materialize(walks), ["term"], ["context"]), longer, ["context", "synonym"], "inner")
-    return shared.groupBy(F.least(*_PAIR).alias("term"), F.greatest(*_PAIR).alias("synonym")).agg(
-        F.sum(F.col("weight") * F.col("other_weight") / F.col("norms")).alias("similarity")
+    return (
+        lookup(steps, longer, ["context", "synonym"], "inner")
+        .groupBy(*_unordered_pair())
+        .agg(F.sum(F.col("weight") * F.col("other_weight") / F.col("norms")).alias("similarity"))
     )

@@ -47,13 +47,11 @@ def document_authority(fetches: DataFrame, iterations: int = 20, damping: float
     fetched = fetches.dropna(subset=DOCUMENT_KEY)
     edges = _transitions(fetched, damping)
     frontier = fetched.select(*DOCUMENT_KEY).distinct().withColumns({"length": F.lit(0), "weight": F.lit(1.0)})
+    target = F.col("target").alias("doc_id")
+    one_step_on = (F.max("length") + 1).alias("length"), F.sum(F.col("weight") * F.col("share")).alias("weight")
     tables, pending = [], [frontier]
     for length in range(1, iterations + 1):
-        frontier = (
-            lookup(edges, frontier, DOCUMENT_KEY, "inner")
-            .groupBy("index_id", F.col("target").alias("doc_id"))
-            .agg(F.lit(length).alias("length"), F.sum(F.col("weight") * F.col("share")).alias("weight"))
-        )
+        frontier = lookup(edges, frontier, DOCUMENT_KEY, "inner").groupBy("index_id", target).agg(*one_step_on)
         pending.append(frontier)
         if length % _STEPS_PER_TABLE == 0 or length == iterations:
             tables.append(materialize(union_all(pending)))

@@ -14,7 +14,7 @@ from lexlake.plans.ranking import top_k
 from lexlake.plans.running import OrderedGroups, Running
 from lexlake.schema import FILE_KEY
 
-RANGE_COLUMNS = ["request_id", *FILE_KEY, "range_start", "range_end"]
+_MAX_VALUE_BYTES = 2**31 - 1
 
 
 def path_exists(requests: DataFrame, metadata: DataFrame, objects: DataFrame) -> DataFrame:
@@ -36,24 +36,30 @@ def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 16_38
     requests for one large, popular file spread over its blocks.
     """
     start, end, block = F.col("range_start"), F.col("range_end"), F.col("block")
-    files = objects.where("is_file").select("object_key", "content", F.octet_length("content").alias("length"))
-    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), _div(F.col("length"), block_bytes)))).select(
-        "object_key", "length", "block", F.substring("content", block * block_bytes + 1, block_bytes).alias("content")
+    offset = block * block_bytes
+    blocks = (
+        objects.where("is_file")
+        .select("object_key", "content", F.octet_length("content").alias("length"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), _div(F.col("length"), block_bytes))))
+        .withColumn("content", F.substring("content", offset + 1, block_bytes))
     )
 
-    # No table value exceeds 2 GiB. A range that is plainly bad visits block 0 only to see if the file exists.
-    plausible = ((start >= 0) & (start <= end) & (end < 2**31)).eqNullSafe(True)
-    touched = F.sequence(_div(start, block_bytes), _div(F.greatest(start, end - 1), block_bytes))
+    # Every request also visits block 0, which tells a range beyond the file's end from a missing file.
+    plausible = (start >= 0) & (start <= end) & (end <= _MAX_VALUE_BYTES)
+    first_block, last_block = _div(start, block_bytes), _div(F.greatest(start, end - 1), block_bytes)
+    with_touched = F.array_union(F.array(F.lit(0)), F.sequence(first_block, last_block))
     visits = requests.select(
         "request_id",
         "range_start",
         "range_end",
         object_key(*FILE_KEY).alias("object_key"),
-        F.explode(F.when(plausible, touched).otherwise(F.array(F.lit(0)))).alias("block"),
+        F.explode(F.when(plausible, with_touched).otherwise(F.array(F.lit(0)))).alias("block"),
+    )
+    skipped = F.greatest(start - offset, F.lit(0))
+    piece = F.when(
+        plausible & (end <= F.col("length")) & (block >= first_block),
+        F.struct("block", F.substring("content", skipped + 1, end - offset - skipped).alias("bytes")),
     )
-    fits = (plausible & (end <= F.col("length"))).eqNullSafe(True)
-    skipped = F.greatest(start - block * block_bytes, F.lit(0))
-    piece = F.when(fits, F.struct("block", F.substring("content", skipped + 1, end - block * block_bytes - skipped).alias("bytes")))
     gathered = (
         lookup(visits, blocks, ["object_key", "block"])
         .select("request_id", "length", piece.alias("piece"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.text import normalized_query
 from lexlake.functions.times import epoch_micros, micros_between, to_micros
-from lexlake.plans.joins import flag_matches, lookup
+from lexlake.plans.joins import flag_matches
 from lexlake.plans.running import Running, running
 from lexlake.schema import QUERY_KEY
 
 USER_KEY = ["index_id", "user_id"]
 
+# A frequent-items sketch with m counters miscounts by at most this factor times n / m.
+_SKETCH_ERROR_FACTOR = 3.5
+
 
 def normalized_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """The requests that have an index and tokens, with their normalized ``query``. Repeats remain."""
@@ -65,15 +69,25 @@ def search_engagement(requests: DataFrame, fetches: DataFrame, trailing_days: in
     return daily.withColumns(rates).drop("n_fetched")
 
 
-def popular_queries(requests: DataFrame, percent: float = 2) -> DataFrame:
-    """Each index's queries that make up at least ``percent`` of its requests, with ``n_requests``.
+def approx_popular_queries(requests: DataFrame, share: float = 0.02, error: float = 0.002) -> DataFrame:
+    """Each index's queries that make up at least ``share`` of its requests, by a frequent-items sketch.
 
-    The counts are exact. Dropping repeated rows already shuffles every request, so a sketch would save only
-    the smaller, pre-aggregated shuffle that follows.
+    Tasks exchange one bounded sketch per index and never the long tail of queries. ``approx_requests`` is off
+    by at most ``error`` of the index's requests, so queries up to twice that below ``share`` may appear too.
     """
-    counts = normalized_requests(requests).distinct().groupBy("index_id", "query").agg(F.count("*").alias("n_requests"))
-    totals = counts.groupBy("index_id").agg(F.sum("n_requests").alias("n_all"))
-    return lookup(counts, totals, ["index_id"]).where(100 * F.col("n_requests") >= percent * F.col("n_all")).drop("n_all")
+    if not 0 < 2 * error < share:
+        raise ValueError(f"need 0 < 2 * error < share, got error={error} and share={share}")
+    n_reported, n_tracked = math.ceil(1 / (share - 2 * error)), math.ceil(_SKETCH_ERROR_FACTOR / error)
+    frequent = F.call_function("approx_top_k", F.col("query"), F.lit(n_reported), F.lit(max(n_reported, n_tracked)))
+    return (
+        normalized_requests(requests)
+        .distinct()
+        .groupBy("index_id")
+        .agg(F.count("*").alias("n_requests"), frequent.alias("frequent"))
+        .select("index_id", "n_requests", F.inline("frequent").alias("query", "approx_requests"))
+        .where(F.col("approx_requests") >= (share - error) * F.col("n_requests"))
+        .drop("n_requests")
+    )
 
 
 def merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

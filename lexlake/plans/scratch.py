@@ -5,16 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lexlake.sources.folders import locate
+
 T = TypeVar("T")
 
 _ACTIONS_AT_ONCE = 8
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -23,14 +28,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lexlake-")
-        context.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/lexlake-{context.applicationId}/{name}-{uuid.uuid4().hex}"
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/lexlake/{name}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -42,14 +46,32 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several consumers.
 
-    A written table outlives lost executors, cuts the lineage, and shows the planner its true size.
+    A written table outlives lost executors, cuts the lineage, and shows the planner its true size. The folder
+    that is made for it is removed when the enclosing ``scratch_scope`` ends, or else with the application.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    table = write_table(rows, folder)
+    files, own_folder = locate(rows.sparkSession, folder)
+    if (cleanups := _cleanups.get()) is None:
+        files.deleteOnExit(own_folder)
+    else:
+        cleanups.callback(files.delete, own_folder, True)
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that are materialized inside the block, so that a long-running job does not pile them up."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run a few independent Spark actions at the same time and wait for all of them."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        # Each thread gets its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each thread gets its own copy of the caller's job group and scratch scope.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(act)) for act in actions]
     return [future.result() for future in futures]

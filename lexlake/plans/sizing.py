@@ -22,8 +22,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit <= 0:
         return False
-    row_bytes = sum((_value_bytes(field) for field in rows.schema), F.lit(_SLOT_BYTES))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    row_bytes = " + ".join([str(_SLOT_BYTES), *map(_value_bytes, rows.schema)])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
 def by_measured_size(rows: DataFrame) -> DataFrame:
@@ -34,18 +34,22 @@ def by_measured_size(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
-def _value_bytes(field: StructField) -> Column:
+def _value_bytes(field: StructField) -> str:
+    """SQL for the space that a column takes in a row."""
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + _SLOT_BYTES
+        return f"{_SLOT_BYTES} + coalesce(octet_length(`{field.name}`), 0L)"
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return (F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) + 1) * _SLOT_BYTES
-    return F.lit(_SLOT_BYTES)
+        return f"{_SLOT_BYTES} * (1 + coalesce(octet_length(to_json(`{field.name}`)), 0L))"
+    return str(_SLOT_BYTES)
 
 
-def few_values(rows: DataFrame, column: str) -> list | None:
-    """A column's distinct non-null values if they are few enough to be literals in a filter, else None."""
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct().take(MAX_LITERALS + 1)
-    return [row[0] for row in values] if len(values) <= MAX_LITERALS else None
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter that lets a scan skip files: ``column`` is one of its values in ``rows``.
+
+    If those are too many to list, the filter passes everything, so it must only ever speed up a join.
+    """
+    values = rows.select(column).dropna().distinct().take(MAX_LITERALS + 1)
+    return F.col(column).isin([row[0] for row in values]) if len(values) <= MAX_LITERALS else F.lit(True)
 
 
 def use_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

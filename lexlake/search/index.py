@@ -13,7 +13,7 @@ from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.joins import keep_matches, with_counts
 from lexlake.plans.scratch import materialize
-from lexlake.plans.sizing import few_values
+from lexlake.plans.sizing import among_values_of
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 
 ALL_INDEXES = "*"
@@ -34,8 +34,7 @@ class SearchIndex(ABC):
 
     def covering(self, queries: DataFrame) -> SearchIndex:
         """Narrow the scans to the indexes that ``queries`` name, if those are few enough to list."""
-        index_ids = few_values(queries, "index_id")
-        return self if index_ids is None else self.where(F.col("index_id").isin(index_ids))
+        return self.where(among_values_of(queries, "index_id"))
 
     def summary(self) -> DataFrame:
         """Per index with documents: ``n_docs``, ``<field>_tokens``, ``n_tokens``, ``n_terms``, ``n_postings``."""
@@ -121,9 +120,7 @@ class TableIndex(SearchIndex):
 
     def _scan(self, terms: DataFrame) -> DataFrame:
         """A few terms become a filter that reaches the term-sorted files."""
-        literals = few_values(terms, "term")
-        postings = self.postings if literals is None else self.postings.where(F.col("term").isin(literals))
-        return keep_matches(postings, terms, TERM_KEY)
+        return keep_matches(self.postings.where(among_values_of(terms, "term")), terms, TERM_KEY)
 
 
 @dataclass(frozen=True)

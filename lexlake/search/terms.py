@@ -13,7 +13,7 @@ from lexlake.functions.wildcards import pattern_anchor, pattern_regex, term_gram
 from lexlake.plans.joins import drop_matches, fan_out, lookup
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
-from lexlake.plans.sizing import by_measured_size, few_values
+from lexlake.plans.sizing import by_measured_size
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, QUERY_KEY, TERM_KEY
 from lexlake.search.index import SearchIndex
 
@@ -38,7 +38,7 @@ def wildcard_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     )
     patterns = materialize(patterns)
     index = index.covering(patterns)
-    lengths = few_values(patterns.select(F.length("gram").alias("length")), "length")
+    lengths = patterns.agg(F.collect_set(F.length("gram"))).first()[0]
     grams = index.vocabulary().select(*TERM_KEY, F.explode(term_grams(F.col("term"), lengths)).alias("gram"))
     matches = grams.join(by_measured_size(patterns), ["index_id", "gram"]).where(F.rlike("term", "regex"))
     return (

@@ -34,11 +34,12 @@ def snapshot_search(
         postings.where(F.col("term") != EVERY_DOCUMENT),
         materialize(_with_statistics_of_their_time(clauses, postings)),
         POSTING_LIST_KEY,
-        DOCUMENT_KEY,
+        [*DOCUMENT_KEY, "visible_from"],
     )
     as_of, visible_to = F.col("as_of"), F.col("visible_to")
     visible = pairs.where((F.col("visible_from") <= as_of) & (visible_to.isNull() | (as_of < visible_to)))
-    return equal.share(rank_hits(visible.groupBy(*HIT_KEY).agg(F.sum(bm25.weight()).alias("score")), k))
+    scores = visible.groupBy(*HIT_KEY, "visible_from").agg(F.sum(bm25.weight()).alias("score"))
+    return equal.share(rank_hits(scores.drop("visible_from"), k))
 
 
 def _with_statistics_of_their_time(clauses: DataFrame, postings: DataFrame) -> DataFrame:

@@ -5,33 +5,40 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for an address, under the session's settings."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = locate(spark, path)
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
 
     def uri(self) -> str:
         """The folder's full address, with the session's default file system filled in."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries, without hidden ones."""
-        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith("."))
+    def names(self, pattern: str = "[!.]*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern, by default all that are not hidden."""
+        if not self._files.exists(self._root):
+            return []
+        entries = self._files.listStatus(self._root, self._name_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._hadoop_path(self._root, name))
+        return self._files.exists(self._entry(name))
 
     def read_json(self, name: str) -> dict:
-        stream = self._files.open(self._hadoop_path(self._root, name))
+        stream = self._files.open(self._entry(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -41,11 +48,14 @@ class Folder:
         """Make a new file appear whole or not at all."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
-        draft = self._hadoop_path(self._root, f".draft-{uuid.uuid4().hex}")
+        draft = self._entry(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._hadoop_path(self._root, name)):
+        if not self._files.rename(draft, self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

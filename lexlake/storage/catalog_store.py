@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexlake.operators.catalog import Catalog, apply_calls
 from lexlake.plans.joins import drop_matches, lookup
-from lexlake.plans.scratch import materialize
+from lexlake.plans.scratch import materialize, scratch_scope
 from lexlake.sources.tables import SCHEMAS
 from lexlake.storage.table_store import TableStore
 
@@ -44,6 +44,7 @@ class CatalogStore:
             export = export.without_repeats()
             self._tables.commit("export", replace={**export.without_orphans().tables(), "orphans": export.orphans()})
 
+    @scratch_scope()
     def apply(self, calls: DataFrame) -> None:
         """Apply the calls that no earlier run has seen.
 

@@ -35,10 +35,13 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, f"{root}/_commits")
+        self._labels = dict(enumerate(map(_label_of, self._folder.names())))
 
     def labels(self) -> list[str]:
         """The labels of all commits; commit ``n`` is at position ``n``."""
-        return [name.split(".")[1] for name in self._folder.names()]
+        while following := self._folder.names(_file_name(number := len(self._labels), "*")):
+            self._labels[number] = _label_of(following[0])
+        return list(self._labels.values())
 
     def latest(self) -> Commit | None:
         labels = self.labels()
@@ -65,3 +68,7 @@ class CommitLog:
 
 def _file_name(number: int, label: str) -> str:
     return f"{number:012d}.{label}.json"
+
+
+def _label_of(file_name: str) -> str:
+    return file_name.split(".")[1]

@@ -1,11 +1,14 @@
 """Reading stored indexes as of a commit.
 
-Every batch is a segment, ``<root>/segments/<id>/``, with three tables that keep each index under its own prefix:
+Every batch is a segment, ``<root>/segments/<id>/``, with three tables:
 
 * ``versions``: each change's key, ``seq``, field lengths and stored fields; ``live`` is false for a removal
 * ``postings``: the inverted index of the live versions
 * ``statistics``: document and token totals per field
 
+Bulk builds and compactions keep each index under its own prefix of these tables. Incremental batches are
+*packed*: their indexes share files that are sorted by index, or every commit would make files for every tenant.
+
 A commit lists the visible segments, and the tables under ``<root>/retired/`` that name the versions which other
 versions have overtaken. A segment's ``rejected`` table keeps the changes that could not be indexed.
 """
@@ -28,6 +31,7 @@ from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, CommitLog
 
 VERSION_KEY = [*DOCUMENT_KEY, "seq", "segment"]
+PACKED_SUFFIX = "-packed"
 
 _VERSION_COLUMNS = (
     "index_id string, doc_id bigint, seq bigint, live boolean, lengths array<struct<field: string, dl: bigint>>"
@@ -51,7 +55,11 @@ class IndexFolder:
     def scan(self, segment: str, name: str, schema: str) -> DataFrame:
         folder = self.segment_table(segment, name)
         if folder not in self._scans:
-            self._scans[folder] = index_scan(self.spark, folder, schema).withColumn("segment", F.lit(segment))
+            if segment.endswith(PACKED_SUFFIX):
+                rows = self.spark.read.schema(schema).parquet(folder)
+            else:
+                rows = index_scan(self.spark, folder, schema)
+            self._scans[folder] = rows.withColumn("segment", F.lit(segment))
         return self._scans[folder]
 
     def snapshot(self, as_of: int | None = None) -> Snapshot:

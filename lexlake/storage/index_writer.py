@@ -15,12 +15,13 @@ from lexlake.operators.documents import accepted_changes, is_add, rejected_chang
 from lexlake.operators.indexing import build_postings, field_stats
 from lexlake.plans.joins import drop_matches, keep_matches
 from lexlake.plans.ranking import latest, top_k
-from lexlake.plans.scratch import materialize, run_together
+from lexlake.plans.scratch import materialize, run_together, scratch_scope
+from lexlake.plans.sizing import shuffle_width
 from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.sources.folders import Folder
 from lexlake.sources.index_tables import write_clustered
 from lexlake.storage.commits import Commit, check_label
-from lexlake.storage.index_reader import VERSION_KEY, IndexFolder, Snapshot
+from lexlake.storage.index_reader import PACKED_SUFFIX, VERSION_KEY, IndexFolder, Snapshot
 
 _SORT_ORDER = {"versions": ["doc_id"], "postings": ["term", "doc_id"], "statistics": ["field"]}
 
@@ -46,39 +47,27 @@ class IndexWriter:
     def snapshot(self) -> Snapshot:
         return self._folder.snapshot()
 
+    def build(self, changes: DataFrame, label: str) -> Snapshot:
+        """Stage and commit a bulk load, with each index under its own prefix."""
+        self._stage(changes, label, packed=False)
+        return self.commit(label)
+
     def append(self, changes: DataFrame, label: str, keep_versions: bool = False) -> Snapshot:
-        """Stage and commit a batch. Files of earlier commits stay as they are."""
+        """Stage and commit an incremental batch. Files of earlier commits stay as they are."""
         self.stage(changes, label, keep_versions)
         return self.commit(label)
 
     def rebuild(self, indexes: DataFrame, changes: DataFrame, label: str) -> Snapshot:
         """Start ``indexes`` afresh from their rows in ``changes``, in one commit that spares all others."""
-        self.stage(keep_matches(changes, indexes, ["index_id"]), label, replaces=indexes)
+        self._stage(keep_matches(changes, indexes, ["index_id"]), label, packed=False, replaces=indexes)
         return self.commit(label)
 
-    def stage(
-        self, changes: DataFrame, label: str, keep_versions: bool = False, replaces: DataFrame | None = None
-    ) -> None:
+    def stage(self, changes: DataFrame, label: str, keep_versions: bool = False) -> None:
         """Write a batch as a segment that no reader sees yet. A label that is already staged is skipped.
 
         With ``keep_versions`` the segment also holds the changes that later ones of the same batch overtake.
-        The indexes in ``replaces`` lose everything else when the batch is committed.
         """
-        check_label(label)
-        if label.startswith("_"):
-            raise ValueError(f"labels that start with '_' are the writer's own: {label!r}")
-        if self._staged.has(label):
-            return
-        segment = uuid.uuid4().hex
-        run_together(
-            self._spark,
-            lambda: self._index_batch(segment, changes, keep_versions),
-            lambda: rejected_changes(changes).write.parquet(self._folder.segment_table(segment, "rejected")),
-        )
-        if replaces is not None:
-            replaces.select("index_id").write.parquet(self._folder.segment_table(segment, "replaces"))
-        staged = {"segment": segment, "keeps_versions": keep_versions, "replaces": replaces is not None}
-        self._staged.create_json(label, staged)
+        self._stage(changes, label, packed=True, keep_versions=keep_versions)
 
     def stage_all(self, batches: Mapping[str, DataFrame]) -> None:
         """Stage several batches by label. Staging does not depend on commits, so they run side by side."""
@@ -122,17 +111,42 @@ class IndexWriter:
         old = self.snapshot()
         if len(old.segments) <= 1 and not old.commit.content["retired"]:
             return old
-        tables = {
-            "versions": old.versions.drop("segment"),
-            "postings": old.without_retired(old.written_postings).drop("segment"),
-            "statistics": old.statistics,
-        }
         segment = uuid.uuid4().hex
-        ranged = {name: rows.repartitionByRange("index_id", *_SORT_ORDER[name]) for name, rows in tables.items()}
-        self._write_segment(segment, **ranged)
+        postings = old.without_retired(old.written_postings)
+        self._write_segment(
+            segment,
+            versions=old.versions.drop("segment").repartitionByRange(*DOCUMENT_KEY),
+            postings=postings.drop("segment").repartitionByRange("index_id", "term", "doc_id"),
+            statistics=old.statistics,
+        )
         content = {**old.commit.content, "segments": [segment], "retired": [], "rejected": []}
         return Snapshot(self._folder, self._log.publish(old.commit, f"_compact-{segment}", content))
 
+    @scratch_scope()
+    def _stage(
+        self,
+        changes: DataFrame,
+        label: str,
+        packed: bool,
+        keep_versions: bool = False,
+        replaces: DataFrame | None = None,
+    ) -> None:
+        check_label(label)
+        if label.startswith("_"):
+            raise ValueError(f"labels that start with '_' are the writer's own: {label!r}")
+        if self._staged.has(label):
+            return
+        segment = uuid.uuid4().hex + (PACKED_SUFFIX if packed else "")
+        run_together(
+            self._spark,
+            lambda: self._index_batch(segment, changes, keep_versions),
+            lambda: rejected_changes(changes).write.parquet(self._folder.segment_table(segment, "rejected")),
+        )
+        if replaces is not None:
+            replaces.select("index_id").write.parquet(self._folder.segment_table(segment, "replaces"))
+        staged = {"segment": segment, "keeps_versions": keep_versions, "replaces": replaces is not None}
+        self._staged.create_json(label, staged)
+
     def _index_batch(self, segment: str, changes: DataFrame, keep_versions: bool) -> None:
         """The text is clustered by index once. All tables inherit that, so no posting is ever shuffled."""
         typed = accepted_changes(changes).select(
@@ -156,12 +170,22 @@ class IndexWriter:
             statistics=field_stats(batch.where("live"), self.schema),
         )
 
-    def _write_segment(self, segment: str, **tables: DataFrame) -> None:
-        writes = (
-            partial(write_clustered, rows, self._folder.segment_table(segment, name), _SORT_ORDER[name])
-            for name, rows in tables.items()
-        )
-        run_together(self._spark, *writes)
+    def _write_segment(self, segment: str, versions: DataFrame, postings: DataFrame, statistics: DataFrame) -> None:
+        """Write the three tables side by side; ``versions`` and ``postings`` must be clustered by index."""
+        packed = segment.endswith(PACKED_SUFFIX)
+        if not packed:
+            # Few rows, but a file per index: by size alone, one task would have to write them all.
+            statistics = statistics.repartition(shuffle_width(self._spark), "index_id")
+
+        def write(name: str, rows: DataFrame) -> None:
+            folder = self._folder.segment_table(segment, name)
+            if packed:
+                rows.sortWithinPartitions("index_id", *_SORT_ORDER[name]).write.parquet(folder)
+            else:
+                write_clustered(rows, folder, _SORT_ORDER[name])
+
+        tables = {"postings": postings, "versions": versions, "statistics": statistics}
+        run_together(self._spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
     def _overtaken(self, draft: Commit, staged: dict) -> DataFrame:
         """The versions to retire when a segment joins: of each of its documents, all but the highest ``seq``."""

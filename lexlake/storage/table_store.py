@@ -28,6 +28,9 @@ class TableStore:
     def is_published(self, label: str) -> bool:
         return label in self._log.labels()
 
+    def has_parts(self, name: str) -> bool:
+        return bool(self._parts()[name])
+
     def read(self, name: str) -> DataFrame:
         return self._read_parts(name, self._parts()[name])
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexlake.plans.joins import drop_matches, keep_matches
-from lexlake.plans.scratch import materialize
+from lexlake.plans.joins import keep_matches
+from lexlake.plans.scratch import materialize, scratch_scope
 from lexlake.storage.table_store import TableStore
 
 
@@ -24,8 +24,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume after the last finished batch. Without a trigger it stops once it has caught up."""
+
+        def handle(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                self.process(batch, f"batch-{number}")
+
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
+            stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{self.folder}/_progress")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -68,11 +73,14 @@ class TableJob(StreamJob):
 
         The ledger is scanned only within the batch's range of the first key, which should grow over time.
         """
-        known = keep_matches(within_range_of(self.store.read(ledger), rows, keys[0]), rows, keys)
-        return materialize(drop_matches(rows.dropDuplicates(keys), known, keys))
-
-
-def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows between a batch's lowest and highest ``column``, as a filter that reaches the files."""
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return history.where(F.col(column).between(*(F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)))
+        known = keep_matches(self.within_range_of(rows, ledger, keys[0]), rows, keys)
+        return materialize(rows.dropDuplicates(keys).join(known, keys, "left_anti"))
+
+    def within_range_of(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        """A stored table between the lowest and highest ``column`` of ``rows``; the filter reaches the files."""
+        stored = self.store.read(name)
+        if not self.store.has_parts(name):
+            return stored
+        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        low, high = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
+        return stored.where(F.col(column).between(low, high))

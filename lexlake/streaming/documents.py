@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexlake.functions.text import term_set
 from lexlake.operators.documents import accepted_changes, is_add, latest_changes
-from lexlake.operators.indexing import build_postings
+from lexlake.operators.indexing import build_postings, distinct_terms
 from lexlake.plans.joins import keep_matches, lookup
 from lexlake.plans.ranking import latest
 from lexlake.plans.scratch import materialize
-from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TITLE_AND_BODY, IndexSchema
-from lexlake.search.index import CorpusIndex
-from lexlake.search.matching import match_any
+from lexlake.plans.sizing import among_values_of
+from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, QUERY_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.streaming.base import StreamJob, TableJob
 
@@ -38,12 +38,14 @@ class Alerts(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, searches: DataFrame):
         super().__init__(spark, folder)
-        self._searches = searches
+        terms = searches.select(*QUERY_KEY, F.explode(term_set("query_text")).alias("term"))
+        self._terms = materialize(terms.distinct())
+        self._is_watched = among_values_of(self._terms, "index_id")
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        # Each version is searched as a document of its own, whose id carries what an alert reports.
-        versions = accepted_changes(batch).where(is_add()).withColumn("doc_id", F.struct("doc_id", "seq", "title"))
-        matches = match_any(CorpusIndex(versions), self._searches).select("query_id", "doc_id.*")
+        versions = accepted_changes(batch).where(is_add() & self._is_watched)
+        held = distinct_terms(versions, TITLE_AND_BODY, keep=["seq", "title"])
+        matches = lookup(held, self._terms, TERM_KEY, "inner").select("seq", "query_id", "doc_id", "title")
         new = self.first_arrivals(materialize(matches), "matched", ["seq", "query_id"])
         alerts = new.withColumnRenamed("seq", "first_seq").withColumn("n_versions", F.lit(1))
         return {"matched": new, "alerts": self.merge("alerts", alerts)}

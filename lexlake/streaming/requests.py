@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from lexlake.functions.times import micros_between, start_of_hour, to_micros
 from lexlake.operators.search_log import USER_KEY, merge_sessions
 from lexlake.plans.joins import lookup, union_all
+from lexlake.plans.scratch import run_together
 from lexlake.schema import QUERY_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.ranked import batch_search
-from lexlake.streaming.base import TableJob, within_range_of
+from lexlake.streaming.base import TableJob
 
 
 class Search(TableJob):
@@ -112,13 +113,19 @@ class FetchAttribution(TableJob):
         return union_all([requests, fetches]).dropna(subset=QUERY_KEY)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        old_requests, old_fetches = self.table("requests"), self.table("fetches")
         is_fetch = F.col("fetch_id").isNotNull()
-        requests = self.first_arrivals(batch.where(~is_fetch).select(old_requests.columns), "requests", ["query_id"])
-        fetches = self.first_arrivals(batch.where(is_fetch).select(old_fetches.columns), "fetches", ["fetch_id"])
-        known_requests = requests.unionByName(within_range_of(old_requests, fetches, "query_id"))
-        early_fetches = within_range_of(old_fetches, requests, "query_id")
-        met = lookup(fetches, known_requests, QUERY_KEY, "inner").unionByName(lookup(early_fetches, requests, QUERY_KEY, "inner"))
+        asked = batch.where(~is_fetch).select(*QUERY_KEY, "query_text", "requested_at")
+        fetched = batch.where(is_fetch).select("fetch_id", *QUERY_KEY, "doc_id", "fetched_at")
+        requests, fetches = run_together(
+            self.spark,
+            lambda: self.first_arrivals(asked, "requests", ["query_id"]),
+            lambda: self.first_arrivals(fetched, "fetches", ["fetch_id"]),
+        )
+        known_requests = requests.unionByName(self.within_range_of(fetches, "requests", "query_id"))
+        early_fetches = self.within_range_of(requests, "fetches", "query_id")
+        met = lookup(fetches, known_requests, QUERY_KEY, "inner").unionByName(
+            lookup(early_fetches, requests, QUERY_KEY, "inner")
+        )
         waited = micros_between(F.col("requested_at"), F.col("fetched_at"))
         pairs = met.where(waited.between(0, to_micros(self._max_wait))).withColumn("wait_seconds", waited / 1e6)
         return {"requests": requests, "fetches": fetches, "pairs": pairs}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -10,7 +10,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lexlake.sources.tables import SCHEMAS
 
@@ -20,6 +23,7 @@ DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
 }
 
 
@@ -54,6 +58,27 @@ def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table that lives in the plan, so that reading it needs no Python worker."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def changes(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return table(spark, "seq bigint, op string, index_id string, doc_id bigint, title string, body string", rows)
+
+
+def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return table(spark, "index_id string, doc_id bigint, title string, body string", rows)
+
+
+def queries(spark: SparkSession, index_id: str, texts: Iterable[str | None]) -> DataFrame:
+    """One query per text, numbered from 0."""
+    rows = [(number, index_id, text) for number, text in enumerate(texts)]
+    return table(spark, "query_id bigint, index_id string, query_text string", rows)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     return _in_order((result.select(*columns) if columns else result).collect())
@@ -67,12 +92,6 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
-    columns, expected = run_sql(sql, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The plan that Spark finally ran for ``result``."""
     result.collect()
