@@ -7,7 +7,7 @@ from lexlake.schema import TITLE_AND_BODY, Field, IndexSchema
 from lexlake.search.index import CorpusIndex, SearchIndex
 from lexlake.search.matching import match_any
 from lexlake.search.ranked import batch_search, relevance_score, search_topk
-from lexlake.search.scoring import Pruning
+from lexlake.search.scoring import Strategy
 from lexlake.session import build_session
 from lexlake.storage.index_reader import IndexReader, Snapshot, open_snapshot
 from lexlake.storage.index_writer import IndexWriter
@@ -21,9 +21,9 @@ __all__ = [
     "IndexReader",
     "IndexSchema",
     "IndexWriter",
-    "Pruning",
     "SearchIndex",
     "Snapshot",
+    "Strategy",
     "batch_search",
     "build_session",
     "current_documents",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,10 +24,17 @@ class Bm25:
 
     def weight(self) -> Column:
         """What a posting adds to a score, from the columns tf, dl, df, n_docs and avgdl. Always positive."""
-        tf, df = F.col("tf"), F.col("df")
-        rarity = F.log(1 + (F.col("n_docs") - df + 0.5) / (df + 0.5))
-        saturation = self.k1 * (1 - self.b + self.b * F.col("dl") / F.col("avgdl"))
-        return rarity * (self.k1 + 1) * tf / (tf + saturation)
+        return rarity() * self.saturation()(F.col("tf"), F.col("dl"), F.col("avgdl"))
+
+    def saturation(self) -> Callable:
+        """The factor of the weight that depends on ``(tf, dl, avgdl)``, given as columns or as arrays."""
+        k1, b = self.k1, self.b
+        return lambda tf, dl, avgdl: (k1 + 1) * tf / (tf + k1 * (1 - b + b * dl / avgdl))
+
+
+def rarity() -> Column:
+    """The other factor, the inverse document frequency, from the columns df and n_docs."""
+    return F.expr("ln(1 + (n_docs - df + 0.5D) / (df + 0.5D))")
 
 
 def highest_first(score: Column | str) -> Column:

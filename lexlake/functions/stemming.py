@@ -40,11 +40,15 @@ LATIN_LANGUAGES = {
 DEFAULT_LANGUAGE = "en"
 
 SCRIPT_LANGUAGES = {
-    "Cyrillic": Language("а в во и из к как на не о от по с у что это", "[аеиоуыэюяйь]{1,2}|[аеиоыя](?:ми?|х)|[ео](?:в|го|му)"),
+    "Cyrillic": Language(
+        "а в во и из к как на не о от по с у что это", "[аеиоуыэюяь]{1,2}|[аеиоыя](?:ми?|х)|[ео](?:в|го|му)"
+    ),
     "Greek": Language("για η και με να ο οι σε τα την της το του των", "[αεηιουω]{1,2}[νς]?"),
     "Katakana": Language("", "ー"),
 }
 
+_AFTER_LATIN_BLOCKS = chr(0x370)
+
 
 def _accent_table() -> tuple[str, str]:
     """The accented Latin, Greek and Cyrillic letters and their base letters, from Unicode's decompositions."""
@@ -62,12 +66,11 @@ def stemmed_text(text: Column | str, language: Column) -> Column:
     """A text as its stems joined by spaces. ``language`` is a key of ``LATIN_LANGUAGES``."""
 
     def stem(token: Column) -> Column:
-        by_script = F.when(F.lit(False), token)
-        for script, rules in SCRIPT_LANGUAGES.items():
-            by_script = by_script.when(token.rlike(rf"\A\p{{Is{script}}}"), rules.stem(token))
-        choice = F.when(token >= "Ͱ", by_script.otherwise(token))
+        latin = other = token
         for code, rules in LATIN_LANGUAGES.items():
-            choice = choice.when(language == code, rules.stem(token))
-        return choice.otherwise(token)
+            latin = F.when(language == code, rules.stem(token)).otherwise(latin)
+        for script, rules in SCRIPT_LANGUAGES.items():
+            other = F.when(token.rlike(rf"\A\p{{Is{script}}}"), rules.stem(token)).otherwise(other)
+        return F.when(token < _AFTER_LATIN_BLOCKS, latin).otherwise(other)
 
     return F.array_join(F.transform(folded_tokens(text), stem), " ")

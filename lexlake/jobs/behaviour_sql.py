@@ -17,10 +17,13 @@ attempts AS (
     SELECT *, EXISTS (SELECT 1 FROM doc_fetches WHERE query_id = asked.query_id) AS succeeded
     FROM asked WHERE user_id IS NOT NULL),
 paired AS (
-    SELECT *, lead(attempts) OVER (PARTITION BY index_id, user_id ORDER BY requested_at, query_id) AS retry FROM attempts)
-SELECT index_id, query AS from_query, retry.query AS to_query, count(*) AS n_rewrites, count(DISTINCT user_id) AS n_users
+    SELECT *, lead(attempts) OVER (PARTITION BY index_id, user_id ORDER BY requested_at, query_id) AS retry
+    FROM attempts)
+SELECT index_id, query AS from_query, retry.query AS to_query,
+    count(*) AS n_rewrites, count(DISTINCT user_id) AS n_users
 FROM paired
-WHERE NOT succeeded AND retry.succeeded AND query <> retry.query AND retry.requested_at <= requested_at + INTERVAL 5 MINUTE
+WHERE NOT succeeded AND retry.succeeded AND query <> retry.query
+    AND retry.requested_at <= requested_at + INTERVAL 5 MINUTE
 GROUP BY ALL"""
 
 SEARCH_ENGAGEMENT = """
@@ -46,7 +49,8 @@ FROM reachable GROUP BY index_id, query"""
 
 DOCUMENT_AUTHORITY = """
 WITH RECURSIVE fetches AS (SELECT DISTINCT * FROM doc_fetches WHERE index_id IS NOT NULL AND doc_id IS NOT NULL),
-nodes AS (SELECT index_id, doc_id, count(*) OVER (PARTITION BY index_id)::DOUBLE AS n FROM fetches GROUP BY index_id, doc_id),
+nodes AS (SELECT index_id, doc_id, count(*) OVER (PARTITION BY index_id)::DOUBLE AS n
+    FROM fetches GROUP BY index_id, doc_id),
 moves AS (
     SELECT index_id, doc_id, lead(doc_id) OVER (PARTITION BY index_id, query_id ORDER BY fetched_at, fetch_id) AS target
     FROM fetches WHERE query_id IS NOT NULL QUALIFY target <> doc_id),
@@ -66,7 +70,8 @@ SELECT index_id, doc_id, authority FROM walk WHERE step = 20"""
 RANKING_QUALITY = f"""
 WITH {INDEX}, {REQUESTS}, {HITS},
 grades AS (
-    SELECT query_id, doc_id, max(grade) AS grade, row_number() OVER (PARTITION BY query_id ORDER BY max(grade) DESC) AS ideal_rank
+    SELECT query_id, doc_id, max(grade) AS grade,
+        row_number() OVER (PARTITION BY query_id ORDER BY max(grade) DESC) AS ideal_rank
     FROM relevance_labels SEMI JOIN queries USING (query_id) WHERE grade > 0 GROUP BY query_id, doc_id)
 SELECT query_id,
     coalesce(sum(grade / log2(rank + 1)), 0) / sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 10) AS ndcg,

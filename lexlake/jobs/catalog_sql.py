@@ -52,14 +52,16 @@ WITH audited AS (
 offending AS (
     SELECT 'not_null' AS rule, * FROM audited WHERE has_null
     UNION ALL SELECT 'primary_key', * FROM audited QUALIFY count(key) OVER (PARTITION BY table_name, index_id, path) > 1
-    UNION ALL SELECT 'foreign_key', * FROM audited ANTI JOIN index_directories USING (index_id) WHERE index_id IS NOT NULL)
+    UNION ALL SELECT 'foreign_key', * FROM audited ANTI JOIN index_directories USING (index_id)
+    WHERE index_id IS NOT NULL)
 SELECT table_name, rule, index_id, path, count(*) AS n_rows FROM offending GROUP BY ALL"""
 
 CATALOG_APPLY = f"""
 WITH {_ROWS},
 accepted AS (
     SELECT * FROM catalog_calls c
-    WHERE op = 'open' AND index_id IS NOT NULL OR op = 'write' AND path IS NOT NULL AND content IS NOT NULL AND coalesce(
+    WHERE op = 'open' AND index_id IS NOT NULL
+        OR op = 'write' AND path IS NOT NULL AND content IS NOT NULL AND coalesce(
         (SELECT arg_max(op, seq) = 'open' FROM catalog_calls
          WHERE index_id = c.index_id AND seq < c.seq AND op IN ('open', 'drop')),
         index_id IN (SELECT index_id FROM index_directories))),

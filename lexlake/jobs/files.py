@@ -26,7 +26,8 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def path_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each existence check, from the catalog for reserved names and else from the store."""
     metadata, objects = read_tables(spark, data_dir, "index_metadata", "store_objects")
-    return reads.path_exists(read_calls(spark, data_dir, "exists"), metadata, objects).select("request_id", "route", "found")
+    answers = reads.path_exists(read_calls(spark, data_dir, "exists"), metadata, objects)
+    return answers.select("request_id", "route", "found")
 
 
 def range_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,11 @@ def storage_garbage_collection(
 ) -> DataFrame:
     """Write the list of files that nothing needs any more, and the store without them. The input stays as it is."""
     objects = read_table(spark, data_dir, "store_objects")
-    garbage = materialize(object_store.find_garbage(exported_catalog(spark, data_dir), _inventory(spark, data_dir), modified_before))
+    catalog, inventory = exported_catalog(spark, data_dir), object_store.file_inventory(objects)
+    garbage = materialize(object_store.find_garbage(catalog, inventory, modified_before))
     survivors = drop_matches(objects, garbage.select(object_key(*FILE_KEY).alias("object_key")), ["object_key"])
-    return publish_tables(output_dir or scratch_folder(spark, "store"), deletions=garbage, store_objects=survivors)["deletions"]
+    folder = output_dir or scratch_folder(spark, "store")
+    return publish_tables(folder, deletions=garbage, store_objects=survivors)["deletions"]
 
 
 def index_usage(spark: SparkSession, data_dir: str) -> DataFrame:

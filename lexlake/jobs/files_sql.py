@@ -9,7 +9,8 @@ _WRITABLE = """writable AS (
 
 _RANGES = """ranges AS (
     SELECT DISTINCT * FROM read_requests
-    WHERE op = 'range' AND index_id IS NOT NULL AND path IS NOT NULL AND 0 <= range_start AND range_start < range_end)"""
+    WHERE op = 'range' AND index_id IS NOT NULL AND path IS NOT NULL
+        AND 0 <= range_start AND range_start < range_end)"""
 
 _MANIFESTS = """
 manifests AS (
@@ -20,7 +21,8 @@ readable AS (
     WHERE json_type(listed) = 'ARRAY'
         AND len(list_filter(segments, lambda s: json_type(s, '$.segment_id') IS DISTINCT FROM 'VARCHAR')) = 0),
 needed AS (
-    SELECT DISTINCT index_id, (segment ->> '$.segment_id') || unnest(['.terms', '.postings', '.positions', '.store']) AS path
+    SELECT DISTINCT index_id,
+        (segment ->> '$.segment_id') || unnest(['.terms', '.postings', '.positions', '.store']) AS path
     FROM (SELECT index_id, unnest(segments) AS segment FROM readable))"""
 
 
@@ -30,7 +32,8 @@ def _ranges_from(objects: str) -> str:
         CASE WHEN content IS NULL THEN 'not_found'
             WHEN 0 <= range_start AND range_start <= range_end AND range_end <= octet_length(content) THEN 'ok'
             ELSE 'bad_range' END AS status,
-        CASE WHEN status = 'ok' THEN substr(hex(content), 2 * range_start + 1, 2 * (range_end - range_start)) END AS bytes_hex
+        CASE WHEN status = 'ok' THEN substr(hex(content), 2 * range_start + 1, 2 * (range_end - range_start)) END
+            AS bytes_hex
     FROM read_requests r LEFT JOIN {objects} ON is_file AND object_key = 'idx-' || r.index_id || '/' || r.path
     WHERE op = 'range'"""
 
@@ -84,7 +87,8 @@ MANIFEST_SUMMARY = f"""
 WITH {_MANIFESTS}
 SELECT index_id,
     CASE WHEN manifests.index_id IS NULL THEN 'missing' WHEN segments IS NULL THEN 'unreadable' ELSE 'ok' END AS status,
-    len(segments) AS n_segments, {_segment_total("max_doc")} AS max_docs, {_segment_total("deleted_docs")} AS deleted_docs,
+    len(segments) AS n_segments, {_segment_total("max_doc")} AS max_docs,
+    {_segment_total("deleted_docs")} AS deleted_docs,
     deleted_docs / nullif(max_docs, 0) AS deleted_share
 FROM index_directories LEFT JOIN manifests USING (index_id) LEFT JOIN readable USING (index_id)"""
 

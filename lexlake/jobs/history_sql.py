@@ -4,7 +4,8 @@ from lexlake.jobs.inputs_sql import CHANGES, current, snapshot
 
 SNAPSHOT_DIFF = f"""
 WITH {CHANGES}
-SELECT index_id, doc_id, CASE WHEN o.seq IS NULL THEN 'added' WHEN n.seq IS NULL THEN 'removed' ELSE 'changed' END AS change,
+SELECT index_id, doc_id,
+    CASE WHEN o.seq IS NULL THEN 'added' WHEN n.seq IS NULL THEN 'removed' ELSE 'changed' END AS change,
     o.seq AS old_seq, n.seq AS new_seq
 FROM {snapshot("2025-03-15")} o FULL JOIN {snapshot("2025-03-22")} n USING (index_id, doc_id)
 WHERE o.seq IS NULL OR n.seq IS NULL OR o.title IS DISTINCT FROM n.title OR o.body IS DISTINCT FROM n.body"""
@@ -19,13 +20,15 @@ GROUP BY ALL HAVING visible_to IS NULL OR visible_to > visible_from"""
 INDEX_GROWTH = f"""
 WITH {CHANGES},
 days AS (
-    SELECT index_id, unnest(generate_series(min(committed_at)::DATE, max(committed_at)::DATE, INTERVAL 1 DAY))::DATE AS day
+    SELECT index_id,
+        unnest(generate_series(min(committed_at)::DATE, max(committed_at)::DATE, INTERVAL 1 DAY))::DATE AS day
     FROM changes GROUP BY index_id),
 seen AS (SELECT index_id, day, doc_id, seq, op FROM days JOIN changes USING (index_id) WHERE committed_at::DATE <= day),
 present AS {current("seen", "index_id, day, doc_id")},
 moves AS (
     SELECT index_id, day, today.seq IS NOT NULL AS is_there, yesterday.seq IS NOT NULL AS was_there
-    FROM present today FULL JOIN (SELECT * REPLACE (day + 1 AS day) FROM present) yesterday USING (index_id, day, doc_id))
+    FROM present today
+        FULL JOIN (SELECT * REPLACE (day + 1 AS day) FROM present) yesterday USING (index_id, day, doc_id))
 SELECT index_id, day, count(*) FILTER (is_there) AS n_docs, count(*) FILTER (NOT was_there) AS n_new,
     count(*) FILTER (NOT is_there) AS n_gone
 FROM days LEFT JOIN moves USING (index_id, day) GROUP BY index_id, day"""
@@ -33,14 +36,16 @@ FROM days LEFT JOIN moves USING (index_id, day) GROUP BY index_id, day"""
 PUBLISH_DELAY = f"""
 WITH {CHANGES},
 delays AS (
-    SELECT index_id, if(committed_at < sent_at, 0, epoch_us(committed_at) - epoch_us(sent_at)) / 1e6 AS delay FROM changes)
+    SELECT index_id, if(committed_at < sent_at, 0, epoch_us(committed_at) - epoch_us(sent_at)) / 1e6 AS delay
+    FROM changes)
 SELECT index_id, count(delay) AS n_published, count(*) - count(delay) AS n_unpublished,
     quantile_disc(delay, 0.5) AS p50_seconds, quantile_disc(delay, 0.95) AS p95_seconds, max(delay) AS max_seconds
 FROM delays GROUP BY index_id"""
 
 READER_STALENESS = """
 WITH compared AS (
-    SELECT DISTINCT query_id, requested_at, commit_id, committed_at, coalesce(committed_at <= reader_loaded_at, false) AS seen,
+    SELECT DISTINCT query_id, requested_at, commit_id, committed_at,
+        coalesce(committed_at <= reader_loaded_at, false) AS seen,
         NOT seen AND committed_at <= requested_at AS missed
     FROM search_requests LEFT JOIN commit_log USING (index_id))
 SELECT query_id, last(commit_id ORDER BY committed_at, commit_id) FILTER (seen) AS seen_commit_id,

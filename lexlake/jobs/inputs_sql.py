@@ -53,7 +53,8 @@ sizes AS (
 INDEX = f"{DOCS}, {INDEX_OF_DOCS}"
 
 HITS = f"""
-query_terms AS (SELECT DISTINCT query_id, index_id, default_fields, unnest({tokens("query_text")}) AS term FROM queries),
+query_terms AS (
+    SELECT DISTINCT query_id, index_id, default_fields, unnest({tokens("query_text")}) AS term FROM queries),
 matches AS (
     SELECT * FROM query_terms JOIN postings USING (index_id, term)
         JOIN dictionary USING (index_id, field, term) JOIN sizes USING (index_id, field)

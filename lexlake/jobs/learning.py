@@ -46,7 +46,8 @@ def category_prediction(
     is_labelled = F.coalesce("category", F.lit("")) != ""
     is_training = is_labelled & (F.col("sent_at") < moment(train_before))
     train_categories(documents.where(is_training), TITLE_AND_BODY, folder)
-    others = documents.where(~is_training).select(*DOCUMENT_KEY, *TITLE_AND_BODY.searchable, is_labelled.alias("held_out"))
+    texts = TITLE_AND_BODY.searchable
+    others = documents.where(~is_training).select(*DOCUMENT_KEY, *texts, is_labelled.alias("held_out"))
     return predict_categories(others, TITLE_AND_BODY, folder).select(*DOCUMENT_KEY, "held_out", "predicted")
 
 

@@ -139,7 +139,8 @@ def index_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_dir or scratch_folder(spark, "rebuild")
     feed, calls = read_tables(spark, data_dir, "doc_feed", "catalog_calls")
     catalog = exported_catalog(spark, data_dir).without_repeats()
-    chosen = materialize(flag_matches(indexes_called(calls, "purge"), catalog.directories, ["index_id"], "was_registered"))
+    purged = indexes_called(calls, "purge")
+    chosen = materialize(flag_matches(purged, catalog.directories, ["index_id"], "was_registered"))
     snapshot = IndexWriter(spark, f"{folder}/indexes").rebuild(chosen, feed, "rebuild")
     report = with_counts(
         chosen,

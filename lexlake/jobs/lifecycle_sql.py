@@ -32,7 +32,8 @@ READER_RELOAD_SEARCH = f"""
 WITH {CHANGES}, {saved("report")},
 terms AS (
     SELECT reloaded, index_id, doc_id, unnest({tokens("title")} || {tokens("body")}) AS term
-    FROM (SELECT false AS reloaded, * FROM {snapshot("2025-03-15")} UNION ALL SELECT true, * FROM {snapshot("infinity")})),
+    FROM (SELECT false AS reloaded, * FROM {snapshot("2025-03-15")}
+        UNION ALL SELECT true, * FROM {snapshot("infinity")})),
 hits AS (
     SELECT query_id, doc_id, bool_or(NOT reloaded) AS was_hit, bool_or(reloaded) AS is_hit
     FROM (SELECT query_id, index_id, unnest({tokens("query_text")}) AS term FROM queries)

@@ -18,7 +18,9 @@ MATCH_ANY = f"WITH {INDEX}, {saved('terms')}, {HITS} SELECT query_id AS search_i
 
 PHRASE_SEARCH = f"""
 WITH RECURSIVE {INDEX}, {saved("phrase")},
-phrases AS (SELECT query_id, index_id, {tokens("query_text")} AS words, greatest(coalesce(slop, 0), 0)::BIGINT AS slop FROM queries),
+phrases AS (
+    SELECT query_id, index_id, {tokens("query_text")} AS words, greatest(coalesce(slop, 0), 0)::BIGINT AS slop
+    FROM queries),
 partial AS (
     SELECT query_id, index_id, words, slop, doc_id, field, position AS start, position AS reached, 1 AS n_words
     FROM phrases JOIN occurrences USING (index_id) WHERE term = words[1]
@@ -45,7 +47,8 @@ verdicts AS (
     FROM clauses JOIN fields USING (index_id) GROUP BY ALL)
 SELECT query_id AS search_id, doc_id, count(*) FILTER (sign = '' AND holds) AS optional_met
 FROM verdicts GROUP BY query_id, doc_id
-HAVING bool_and(sign <> '+' OR holds) AND NOT bool_or(sign = '-' AND holds) AND (bool_or(sign = '+') OR optional_met > 0)"""
+HAVING bool_and(sign <> '+' OR holds) AND NOT bool_or(sign = '-' AND holds)
+    AND (bool_or(sign = '+') OR optional_met > 0)"""
 
 WILDCARD_SEARCH = f"""
 WITH {INDEX}, {saved("wildcard")}
@@ -137,6 +140,7 @@ shares AS (
     FROM among_hits JOIN vocabulary USING (index_id, term) JOIN sizes USING (index_id)
         JOIN (SELECT query_id, count(*) AS total_hits FROM hits GROUP BY ALL) USING (query_id)
     WHERE field = 'body')
-SELECT query_id AS search_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, term)::INT AS rank,
+SELECT query_id AS search_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, term)::INT AS rank,
     term, hit_docs, df AS index_docs, score
 FROM shares WHERE hit_docs >= 2 AND p > q QUALIFY rank <= 10"""

@@ -16,7 +16,7 @@ from lexlake.plans.sizing import use_all_cores
 from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY
 from lexlake.search import ranked, related, time_travel
 from lexlake.search.index import CorpusIndex
-from lexlake.search.scoring import Pruning
+from lexlake.search.scoring import Strategy
 from lexlake.sources.tables import read_table, read_tables
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import publish_tables
@@ -48,7 +48,8 @@ def relevance_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best hits of each saved word search, over the fields that it names."""
     queries = saved_queries(spark, data_dir, "terms", "default_fields")
-    return per_saved_search(ranked.batch_search(feed_index(spark, data_dir), queries, k), "rank", *DOCUMENT_KEY, "score")
+    hits = ranked.batch_search(feed_index(spark, data_dir), queries, k)
+    return per_saved_search(hits, "rank", *DOCUMENT_KEY, "score")
 
 
 def batch_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -61,7 +62,7 @@ def batch_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def approx_search_topk(spark: SparkSession, data_dir: str, k: int = 10, slack: float = 1.2) -> DataFrame:
     """Nearly the best hits of every logged request, skipping the lists of common terms more boldly."""
     requests = read_table(spark, data_dir, "search_requests")
-    hits = ranked.batch_search(feed_index(spark, data_dir), requests, k, pruning=Pruning(slack, min_reuse=4))
+    hits = ranked.batch_search(feed_index(spark, data_dir), requests, k, strategy=Strategy.tiled(slack))
     return hits.select("query_id", "rank", "doc_id", "score")
 
 
@@ -70,7 +71,8 @@ def snapshot_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     feed, commit_log, requests = read_tables(spark, data_dir, "doc_feed", "commit_log", "search_requests")
     versions = visible_versions(feed, commit_log, TITLE_AND_BODY.searchable)
     queries = requests.withColumnRenamed("reader_loaded_at", "as_of")
-    return time_travel.snapshot_search(versions, TITLE_AND_BODY, queries, k).select("query_id", "rank", "doc_id", "score")
+    hits = time_travel.snapshot_search(versions, TITLE_AND_BODY, queries, k)
+    return hits.select("query_id", "rank", "doc_id", "score")
 
 
 def federated_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -95,7 +97,8 @@ def stemmed_search(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or scratch_folder(spark, "stemmed")
     schema = TITLE_AND_BODY.with_stored(written_title="string")
     documents = feed_documents(spark, data_dir).withColumn("written_title", F.col("title"))
-    languages = publish_tables(f"{folder}/analysis", languages=index_languages(documents, schema.searchable))["languages"]
+    detected = index_languages(documents, schema.searchable)
+    languages = publish_tables(f"{folder}/analysis", languages=detected)["languages"]
     stemmed = materialize(stem_columns(documents, schema.searchable, languages))
     snapshot = IndexWriter(spark, f"{folder}/indexes", schema).append(stemmed, "stems")
     queries = stem_columns(saved_queries(spark, data_dir, "terms", "default_fields"), ["query_text"], languages)

@@ -1,6 +1,6 @@
 """What the jobs of ``ranking`` return, in DuckDB SQL."""
 
-from lexlake.jobs.inputs_sql import CHANGES, HITS, INDEX, INDEX_OF_DOCS, REQUESTS, bm25, current, saved, tokens
+from lexlake.jobs.inputs_sql import CHANGES, HITS, INDEX, INDEX_OF_DOCS, REQUESTS, current, saved, tokens
 
 SINGLE_QUERY_SEARCH = f"""
 WITH docs AS (
@@ -37,7 +37,8 @@ queries AS (
 SELECT query_id, rank, doc_id, score FROM ranked"""
 
 FEDERATED_SEARCH = f"""
-WITH docs AS (SELECT '' AS index_id, struct_pack(d.index_id, d.doc_id) AS doc_id, title, body FROM {current("doc_feed")} d),
+WITH docs AS (
+    SELECT '' AS index_id, struct_pack(d.index_id, d.doc_id) AS doc_id, title, body FROM {current("doc_feed")} d),
 {INDEX_OF_DOCS},
 queries AS (
     SELECT search_id AS query_id, '' AS index_id, query_text, NULL::VARCHAR[] AS default_fields

@@ -28,7 +28,9 @@ def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return job.writer.snapshot().postings
 
 
-def stream_term_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_term_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Keep the term statistics current while documents are added, replaced and removed."""
     job = TermStatistics(spark, output_dir or scratch_folder(spark, "term-stats"))
     _replay(job, data_dir, deliveries, ["doc_feed"])
@@ -42,7 +44,9 @@ def stream_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return per_saved_search(job.table("alerts"), "doc_id", "first_seq", "title", "n_versions")
 
 
-def stream_metadata_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_metadata_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Keep the metadata current from writes that may come late or twice."""
     initial = read_table(spark, data_dir, "index_metadata")
     job = MetadataUpsert(spark, output_dir or scratch_folder(spark, "metadata"), initial)
@@ -59,21 +63,27 @@ def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return job.table("answers")
 
 
-def stream_search_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_search_traffic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Count requests, users and late log rows per index and hour."""
     job = Traffic(spark, output_dir or scratch_folder(spark, "traffic"))
     _replay(job, data_dir, deliveries, ["search_requests"])
     return job.table("hourly")
 
 
-def stream_search_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_search_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Group each user's searches in an index into sessions that end after half an hour of silence."""
     job = Sessions(spark, output_dir or scratch_folder(spark, "sessions"))
     _replay(job, data_dir, deliveries, ["search_requests"])
     return job.table("sessions")
 
 
-def stream_fetch_attribution(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_fetch_attribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Pair each fetch with the search that it followed within ten minutes."""
     job = FetchAttribution(spark, output_dir or scratch_folder(spark, "attribution"))
     _replay(job, data_dir, deliveries, ["search_requests", "doc_fetches"], job.both)

@@ -37,5 +37,6 @@ SELECT index_id, user_id, min(requested_at) AS session_start, max(requested_at)
 FROM numbered GROUP BY index_id, user_id, number"""
 
 STREAM_FETCH_ATTRIBUTION = """
-SELECT DISTINCT fetch_id, query_id, doc_id, query_text, (epoch_us(fetched_at) - epoch_us(requested_at)) / 1e6 AS wait_seconds
+SELECT DISTINCT fetch_id, query_id, doc_id, query_text,
+    (epoch_us(fetched_at) - epoch_us(requested_at)) / 1e6 AS wait_seconds
 FROM doc_fetches JOIN search_requests USING (query_id, index_id) WHERE wait_seconds BETWEEN 0 AND 600"""

@@ -33,7 +33,8 @@ def train_categories(labelled: DataFrame, schema: IndexSchema, folder: str, min_
     holders = together.groupBy("term").agg((F.sum("count") + _UNSEEN_DOCUMENTS).alias("n_holders"))
     lift = F.col("count") / F.col("n_holders") - F.col("prior")
     votes = lookup(lookup(together.where(F.col("count") > 1), holders, ["term"]), priors, ["category"])
-    votes = votes.where(lift > min_lift).select("term", "category", F.round(lift * _VOTE_UNIT).cast("long").alias("vote"))
+    vote = F.round(lift * _VOTE_UNIT).cast("long").alias("vote")
+    votes = votes.where(lift > min_lift).select("term", "category", vote)
     votes.write.parquet(f"{folder}/votes")
 
 

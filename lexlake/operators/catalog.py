@@ -127,14 +127,22 @@ def constraint_audit(catalog: Catalog, writes: DataFrame) -> DataFrame:
         has_null = F.array_contains(F.array(*(F.isnull(column) for column in table.columns)), True)
         has_key = F.concat(*PRIMARY_KEYS[name]).isNotNull() if name in PRIMARY_KEYS else F.lit(False)
         return table.select(
-            F.lit(name).alias("table_name"), "index_id", path.alias("path"), has_null.alias("has_null"), has_key.alias("has_key")
+            F.lit(name).alias("table_name"),
+            "index_id",
+            path.alias("path"),
+            has_null.alias("has_null"),
+            has_key.alias("has_key"),
         )
 
     audited = {**catalog.tables(), "writes": writes.select(*FILE_KEY, "content")}
     counts = (
         union_all(per_key(name, table) for name, table in audited.items())
         .groupBy("table_name", *FILE_KEY)
-        .agg(F.count("*").alias("n_all"), F.count_if("has_null").alias("n_null"), F.count_if("has_key").alias("n_keyed"))
+        .agg(
+            F.count("*").alias("n_all"),
+            F.count_if("has_null").alias("n_null"),
+            F.count_if("has_key").alias("n_keyed"),
+        )
     )
     offenders = {
         "not_null": F.col("n_null"),
@@ -183,10 +191,11 @@ def apply_calls(catalog: Catalog, calls: DataFrame) -> tuple[Catalog, DataFrame]
     too_early = keep_matches(well_formed, fates.where((op == "write") & ~F.col("registered")), ["seq"])
 
     survivors = cascade_delete(catalog, indexes_called(fates, "drop"))
+    unpurged = metadata_purge(survivors.metadata, indexes_called(fates, "purge"))
     updated = Catalog(
         register_indexes(survivors.directories, indexes_called(lasting, "open")).drop("is_new"),
         survivors.files,
-        metadata_upsert(metadata_purge(survivors.metadata, indexes_called(fates, "purge")), lasting_writes).drop("outcome"),
+        metadata_upsert(unpurged, lasting_writes).drop("outcome"),
     )
     malformed = calls.where(F.col("reason").isNotNull())
     return updated, malformed.unionByName(too_early.withColumn("reason", F.lit("unregistered_index")))

@@ -65,9 +65,13 @@ def manifest_summary(directories: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def fresh_manifests(indexes: DataFrame, segment_id: str, schema: IndexSchema) -> DataFrame:
     """Metadata entries that publish one segment for each ``index_id`` with ``n_docs``, and none for an empty one."""
-    segment = F.struct(F.lit(segment_id).alias("segment_id"), F.col("n_docs").alias("max_doc"), F.lit(0).alias("deleted_docs"))
-    fields = (F.struct(F.lit(field.name).alias("name"), F.lit(field.stored).alias("stored")) for field in schema.fields)
+    segment = F.struct(
+        F.lit(segment_id).alias("segment_id"), F.col("n_docs").alias("max_doc"), F.lit(0).alias("deleted_docs")
+    )
+    fields = (F.struct(F.lit(each.name).alias("name"), F.lit(each.stored).alias("stored")) for each in schema.fields)
     manifest = F.struct(
-        F.filter(F.array(segment), lambda entry: entry["max_doc"] > 0).alias("segments"), F.array(*fields).alias("schema")
+        F.filter(F.array(segment), lambda entry: entry["max_doc"] > 0).alias("segments"),
+        F.array(*fields).alias("schema"),
     )
-    return indexes.select("index_id", F.lit(MANIFEST_PATH).alias("path"), F.to_json(manifest).cast("binary").alias("content"))
+    content = F.to_json(manifest).cast("binary")
+    return indexes.select("index_id", F.lit(MANIFEST_PATH).alias("path"), content.alias("content"))

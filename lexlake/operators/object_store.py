@@ -132,4 +132,5 @@ def _side_by_side(files: DataFrame, inventory: DataFrame) -> DataFrame:
         files.select(*FILE_KEY, "deleted", F.lit(False).alias("stored")),
         inventory.select(*FILE_KEY, "n_bytes", F.lit(True).alias("stored")),
     ]
-    return union_all(sides).groupBy(*FILE_KEY).agg(*(F.max(name).alias(name) for name in ("stored", "n_bytes", "deleted")))
+    known = (F.max(name).alias(name) for name in ("stored", "n_bytes", "deleted"))
+    return union_all(sides).groupBy(*FILE_KEY).agg(*known)

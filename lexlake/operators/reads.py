@@ -88,7 +88,11 @@ def merge_ranges(requests: DataFrame) -> DataFrame:
         .with_running(span_start=Running("max", F.when(opens_span, start)))
         .rows()
         .groupBy(*FILE_KEY, "span_start")
-        .agg(F.max(end).alias("span_end"), F.sum("n_requests").alias("n_requests"), F.sum("n_bytes").alias("requested_bytes"))
+        .agg(
+            F.max(end).alias("span_end"),
+            F.sum("n_requests").alias("n_requests"),
+            F.sum("n_bytes").alias("requested_bytes"),
+        )
     )
 
 

@@ -32,7 +32,8 @@ def query_rewrites(requests: DataFrame, fetches: DataFrame, within: timedelta =
     typed = normalized_requests(requests.where(F.col("user_id").isNotNull()), "user_id", "requested_at")
     attempts = flag_matches(typed.distinct(), fetches, ["query_id"], "succeeded")
     order = ["requested_at", "query_id"]
-    paired = running(attempts, USER_KEY, order, previous=Running("max", F.struct(*order, "query", "succeeded"), "before"))
+    attempt = F.struct(*order, "query", "succeeded")
+    paired = running(attempts, USER_KEY, order, previous=Running("max", attempt, "before"))
     previous = F.col("previous")
     rewrites = paired.where(
         F.col("succeeded")

@@ -13,13 +13,14 @@ from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, QUERY_KEY, TERM_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.queries import EqualQueries
-from lexlake.search.scoring import Pruning, WeightedLists, best_documents, rank_hits
+from lexlake.search.scoring import Strategy, WeightedLists, best_documents, rank_hits
+from lexlake.search.tiles import Weighting
 
 _ANY_FIELD = "*"
 
 
 def more_like_this(
-    index: SearchIndex, seeds: DataFrame, n_terms: int = 5, k: int = 10, pruning: Pruning = Pruning()
+    index: SearchIndex, seeds: DataFrame, n_terms: int = 5, k: int = 10, strategy: Strategy = Strategy()
 ) -> DataFrame:
     """The ``k`` documents most like each seed: ``index_id, doc_id, rank, related_doc_id, score``.
 
@@ -34,10 +35,11 @@ def more_like_this(
         index.postings_of(clauses)
         .select(*TERM_KEY, "doc_id")
         .distinct()
-        .withColumns({"field": F.lit(_ANY_FIELD), "weight": F.lit(1.0)})
+        .withColumns({"field": F.lit(_ANY_FIELD), "held": F.lit(1.0)})
     )
-    weighted = WeightedLists(holders, clauses.select(*POSTING_LIST_KEY, "df").distinct())
-    with_seed = equal.share(best_documents(weighted, clauses.drop("df"), k + 1, pruning))
+    by_seed = Weighting(lambda posting, clause: clause["boost"] * posting["held"])
+    weighted = WeightedLists(holders, clauses.select(*POSTING_LIST_KEY, "df").distinct(), by_seed)
+    with_seed = equal.share(best_documents(weighted, clauses.drop("df"), k + 1, strategy))
     related = rank_hits(with_seed.where(F.col("doc_id") != F.col("query_id")), k)
     return related.select(
         "index_id", F.col("query_id").alias("doc_id"), "rank", F.col("doc_id").alias("related_doc_id"), "score"

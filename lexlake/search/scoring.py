@@ -1,7 +1,6 @@
 """Summing the weights of posting lists per query and document, and finding the best sums.
 
-``clauses`` is a materialized table with one row per query and posting list. With a column ``boost``, a
-clause contributes that multiple of the list's weights; such lists must weigh all their documents equally.
+``clauses`` is a materialized table with one row per query and posting list that it reads.
 """
 
 from __future__ import annotations
@@ -10,62 +9,70 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from lexlake.functions.bm25 import SCORE_DECIMALS, Bm25, highest_first
+from lexlake.functions.bm25 import Bm25, highest_first
 from lexlake.operators.indexing import with_average_length
 from lexlake.plans.joins import fan_out, lookup
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, POSTING_LIST_KEY, QUERY_KEY
-
-# Looking one document up in a list costs about as much as scanning this many of the list's postings.
-_LOOKUP_COST = 3
-_ROUNDING_MARGIN = 2 * 10.0**-SCORE_DECIMALS
+from lexlake.search.tiles import Weighting, best_per_shard
 
 
 @dataclass(frozen=True)
-class Pruning:
-    """When and how boldly a top-k search avoids reading the long lists of common terms once per query.
+class Strategy:
+    """How a top-k search is run.
 
-    Pruning has a fixed price, so it starts only when plain scoring would pair more than ``min_pairs`` postings
-    with queries and read the average posting more than ``min_reuse`` times. Of a skipped list only the best
-    ``head_factor * k`` postings nominate documents. With ``slack`` 1 the result is exact. With more, a
-    document may be missed, but only if it scores less than ``slack`` times the last hit returned.
+    Queries are joined to postings, unless that would make more than ``max_joined_pairs`` rows and use the
+    average posting more than ``max_joined_reuse`` times. Then they are scored in ``tiles``, which pass over the
+    long lists of common terms where they can. With ``slack`` 1 that loses nothing. With more, a document may
+    be missed, but only if it scores less than ``slack`` times the last hit returned.
     """
 
     slack: float = 1.0
-    head_factor: int = 2
-    min_pairs: int = 20_000_000
-    min_reuse: float = 8.0
+    max_joined_pairs: int = 2_000_000
+    max_joined_reuse: float = 2.0
+
+    @classmethod
+    def tiled(cls, slack: float = 1.0) -> Strategy:
+        return cls(slack, max_joined_pairs=0, max_joined_reuse=0)
 
 
 @dataclass(frozen=True)
 class WeightedLists:
-    """``postings`` with a positive ``weight`` each, and ``lists`` with the length ``df`` of each list."""
+    """Complete posting lists: their ``postings``, each list's length ``df``, and how a posting is weighed."""
 
     postings: DataFrame
-    lists: DataFrame
+    lengths: DataFrame
+    weighting: Weighting = Weighting()
+
+
+def list_lengths(postings: DataFrame) -> DataFrame:
+    return postings.groupBy(*POSTING_LIST_KEY).agg(F.count("*").alias("df"))
 
 
 def list_statistics(postings: DataFrame, statistics: DataFrame) -> DataFrame:
     """``df``, ``n_docs`` and ``avgdl`` of each posting list, materialized."""
-    lengths = postings.groupBy(*POSTING_LIST_KEY).agg(F.count("*").alias("df"))
     averages = with_average_length(statistics).drop("total_tokens")
-    return materialize(lookup(lengths, averages, ["index_id", "field"], "inner"))
+    return materialize(lookup(list_lengths(postings), averages, ["index_id", "field"], "inner"))
 
 
 def weigh(postings: DataFrame, statistics: DataFrame, bm25: Bm25) -> WeightedLists:
-    """Give each posting of some complete lists its BM25 weight, once for all queries."""
+    """Give each posting of some complete lists its BM25 ``weight``, once for all queries."""
     lists = list_statistics(postings, statistics)
     weighted = lookup(postings, lists, POSTING_LIST_KEY).withColumn("weight", bm25.weight())
     return WeightedLists(weighted.select(*POSTING_LIST_KEY, "doc_id", "weight"), lists)
 
 
-def sum_weights(postings: DataFrame, clauses: DataFrame) -> DataFrame:
-    """The ``score`` of every document that a query's lists hold."""
-    probes = _with_boost(clauses).select("query_id", *POSTING_LIST_KEY, "boost")
-    pairs = fan_out(postings, probes, POSTING_LIST_KEY, DOCUMENT_KEY)
-    return pairs.groupBy(*HIT_KEY).agg(F.sum(F.col("boost") * F.col("weight")).alias("score"))
+def sum_weights(weighted: WeightedLists, clauses: DataFrame) -> DataFrame:
+    """``index_id, query_id, doc_id, score`` for every document that a query's lists hold."""
+    weighting = weighted.weighting
+    pairs = fan_out(weighted.postings, clauses, POSTING_LIST_KEY, [*DOCUMENT_KEY, *weighting.version])
+    if weighting.applies:
+        pairs = pairs.where(weighting.applies(pairs, pairs))
+    score = F.sum(weighting.weight(pairs, pairs)).alias("score")
+    return pairs.groupBy(*HIT_KEY, *weighting.version).agg(score).select(*HIT_KEY, "score")
 
 
 def rank_hits(scores: DataFrame, k: int) -> DataFrame:
@@ -73,92 +80,39 @@ def rank_hits(scores: DataFrame, k: int) -> DataFrame:
     return top_k(scores, ["query_id", "index_id"], [highest_first("score"), "doc_id"], k)
 
 
-def best_documents(weighted: WeightedLists, clauses: DataFrame, k: int, pruning: Pruning) -> DataFrame:
-    """The ``k`` best documents of each query, by the cheaper of plain and pruned scoring."""
-    if _pruning_pays(weighted.lists, clauses, pruning):
-        return rank_hits(_contenders(weighted, _with_boost(clauses), k, pruning), k)
-    return rank_hits(sum_weights(weighted.postings, clauses), k)
-
-
-def count_hits(postings: DataFrame, clauses: DataFrame) -> DataFrame:
-    """Each query's exact ``total_hits``. Lists are united as bitmaps, 64 neighbouring ids to a row."""
-    bitmaps = postings.groupBy(*POSTING_LIST_KEY, F.shiftright("doc_id", 6).alias("block")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(doc_id & 63 AS int)))").alias("bits")
-    )
-    probes = clauses.select("query_id", *POSTING_LIST_KEY)
-    return (
-        fan_out(bitmaps, probes, POSTING_LIST_KEY, ["index_id", "block"])
-        .groupBy(*QUERY_KEY, "block")
-        .agg(F.bit_count(F.bit_or("bits")).alias("n_hits"))
-        .groupBy(*QUERY_KEY)
-        .agg(F.sum("n_hits").alias("total_hits"))
-    )
-
+def best_documents(
+    weighted: WeightedLists, clauses: DataFrame, k: int, strategy: Strategy = Strategy(), total_hits: bool = False
+) -> DataFrame:
+    """The ``k`` best documents of each query, ranked, and if asked for the exact number of its ``total_hits``."""
+    workload = _workload(weighted.lengths, clauses)
+    has_numeric_ids = weighted.postings.schema["doc_id"].dataType == clauses.schema["query_id"].dataType == LongType()
+    if has_numeric_ids and _is_heavy(workload, strategy):
+        slack = 0.0 if total_hits else strategy.slack
+        hits = best_per_shard(weighted.postings, clauses, workload, weighted.weighting, k, slack)
+        if total_hits:
+            hits = hits.withColumn("total_hits", F.sum("n_hits").over(Window.partitionBy("query_id", "index_id")))
+        return rank_hits(hits.drop("n_hits"), k)
 
-def _with_boost(clauses: DataFrame) -> DataFrame:
-    return clauses if "boost" in clauses.columns else clauses.withColumn("boost", F.lit(1.0))
+    scores = sum_weights(weighted, clauses)
+    counts = scores.groupBy(*QUERY_KEY).agg(F.count("*").alias("total_hits"))
+    return rank_hits(scores, k).join(counts, QUERY_KEY) if total_hits else rank_hits(scores, k)
 
 
-def _pruning_pays(lists: DataFrame, clauses: DataFrame, pruning: Pruning) -> bool:
+def _workload(lengths: DataFrame, clauses: DataFrame) -> DataFrame:
     readers = clauses.groupBy(*POSTING_LIST_KEY).agg(F.count("*").cast("double").alias("n_readers"))
-    totals = lists.join(readers, POSTING_LIST_KEY).agg(F.sum(F.col("df") * F.col("n_readers")), F.sum("df"))
-    n_pairs, n_postings = totals.first()
-    return n_pairs is not None and n_pairs > max(pruning.min_pairs, pruning.min_reuse * n_postings)
-
-
-def _contenders(weighted: WeightedLists, clauses: DataFrame, k: int, pruning: Pruning) -> DataFrame:
-    """True scores of the documents that can be among the best, after MaxScore (Turtle and Flood, 1995).
-
-    Those are the documents of a query's scanned lists and of the heads of its skipped lists. Their weights in
-    the skipped lists are then looked up by key.
-    """
-    postings = materialize(weighted.postings)
-    head_length = pruning.head_factor * k
-    heads = materialize(top_k(postings, POSTING_LIST_KEY, [highest_first("weight"), "doc_id"], head_length))
-    bounds = heads.groupBy(*POSTING_LIST_KEY).agg(
-        F.max(F.when(F.col("rank") == k, F.col("weight"))).alias("kth_weight"),
-        F.min("weight").alias("tail_weight"),
-    )
-    lists = weighted.lists.select(*POSTING_LIST_KEY, "df").join(bounds, POSTING_LIST_KEY)
-    bounded = lookup(clauses.select("query_id", *POSTING_LIST_KEY, "boost"), lists, POSTING_LIST_KEY, "inner")
-    plan = materialize(_choose_skipped_lists(bounded, head_length, pruning.slack))
-
-    skipped = plan.where(F.col("place") <= F.col("n_skipped")).select("query_id", *POSTING_LIST_KEY, "boost")
-    scanned = plan.where(F.col("place") > F.col("n_skipped"))
-    nominated = sum_weights(heads, skipped).withColumn("score", F.lit(0.0))
-    partial = (
-        sum_weights(postings, scanned).unionByName(nominated).groupBy(*HIT_KEY).agg(F.sum("score").alias("score"))
-    )
-    completed = (
-        lookup(lookup(partial, skipped, QUERY_KEY, "inner"), postings, ["doc_id", *POSTING_LIST_KEY])
-        .fillna({"weight": 0.0})
-        .groupBy(*HIT_KEY)
-        .agg((F.max("score") + F.sum(F.col("boost") * F.col("weight"))).alias("score"))
+    return (
+        lengths.join(readers, POSTING_LIST_KEY)
+        .groupBy("index_id")
+        .agg(
+            F.sum("df").alias("n_postings"),
+            F.sum("n_readers").alias("n_clauses"),
+            F.sum(F.col("df") * F.col("n_readers")).alias("n_pairs"),
+        )
     )
-    return completed.unionByName(sum_weights(postings, plan.where(F.col("n_skipped").isNull())))
-
 
-def _choose_skipped_lists(clauses: DataFrame, head_length: int, slack: float) -> DataFrame:
-    """Number each query's lists from the longest (``place``) and choose how many to skip (null for none).
 
-    A document that only the tails of skipped lists hold must be out of reach of the top k. With one skipped
-    list its own head is ahead of it. With more, their tails together must weigh less than the k-th posting of
-    some list. Among the safe choices the cheapest wins.
-    """
-    query = Window.partitionBy(*QUERY_KEY)
-    so_far = query.orderBy(F.desc("df"), "field", "term").rowsBetween(Window.unboundedPreceding, 0)
-    boost, place = F.col("boost"), F.col("place")
-    measured = clauses.withColumns(
-        {
-            "place": F.row_number().over(so_far),
-            "total_df": F.sum("df").over(query),
-            "skipped_df": F.sum("df").over(so_far),
-            "threshold": F.max(boost * F.col("kth_weight")).over(query),
-            "reach": F.sum(boost * F.col("tail_weight") + _ROUNDING_MARGIN).over(so_far),
-        }
-    )
-    is_safe = (place == 1) | (F.col("reach") < slack * F.col("threshold"))
-    n_candidates = F.col("total_df") - F.col("skipped_df") + place.cast("long") * head_length
-    cost = n_candidates * (1.0 + _LOOKUP_COST * place)
-    cheapest = F.min_by(place, F.when(is_safe & (cost < F.col("total_df")), cost)).over(query)
-    return measured.select("query_id", *POSTING_LIST_KEY, "boost", "place", cheapest.alias("n_skipped"))
+def _is_heavy(workload: DataFrame, strategy: Strategy) -> bool:
+    if not strategy.max_joined_pairs and not strategy.max_joined_reuse:
+        return True
+    n_pairs, n_postings = workload.agg(F.sum("n_pairs"), F.sum("n_postings")).first()
+    return n_pairs is not None and n_pairs > max(strategy.max_joined_pairs, strategy.max_joined_reuse * n_postings)

@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexlake.functions.bm25 import Bm25
+from lexlake.functions.bm25 import Bm25, rarity
+from lexlake.functions.times import epoch_micros
 from lexlake.operators.indexing import EVERY_DOCUMENT, selected_postings
-from lexlake.plans.joins import fan_out, union_all
+from lexlake.plans.joins import union_all
 from lexlake.plans.running import Running, running
 from lexlake.plans.scratch import materialize
-from lexlake.schema import DOCUMENT_KEY, HIT_KEY, POSTING_LIST_KEY, QUERY_KEY, IndexSchema
+from lexlake.schema import POSTING_LIST_KEY, QUERY_KEY, IndexSchema
 from lexlake.search.queries import EqualQueries, analyze, clauses_of
-from lexlake.search.scoring import rank_hits
+from lexlake.search.scoring import Strategy, WeightedLists, best_documents, list_lengths
+from lexlake.search.tiles import Weighting
+
+_PERIOD = ["visible_from", "visible_to"]
+_NEVER = 2**63 - 1
 
 
 def snapshot_search(
-    versions: DataFrame, schema: IndexSchema, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25()
+    versions: DataFrame,
+    schema: IndexSchema,
+    queries: DataFrame,
+    k: int = 10,
+    bm25: Bm25 = Bm25(),
+    strategy: Strategy = Strategy(),
 ) -> DataFrame:
     """The ``k`` best hits of each query among the documents visible at its time ``as_of``.
 
@@ -24,33 +34,33 @@ def snapshot_search(
     statistics are those of the same moment, so later commits change neither hits nor scores. No snapshot is
     ever built: each version is tokenized once, however many snapshots it belongs to.
     """
-    equal = EqualQueries(analyze(queries.where(F.col("as_of").isNotNull()), schema, keep=["as_of"]))
-    marked = equal.distinct().withColumn("terms", F.array_append("terms", EVERY_DOCUMENT))
-    clauses = materialize(clauses_of(marked))
-    postings = materialize(
-        selected_postings(versions, schema, clauses, ["visible_from", "visible_to"], mark_documents=True)
-    )
-    pairs = fan_out(
-        postings.where(F.col("term") != EVERY_DOCUMENT),
-        materialize(_with_statistics_of_their_time(clauses, postings)),
-        POSTING_LIST_KEY,
-        [*DOCUMENT_KEY, "visible_from"],
-    )
-    as_of, visible_to = F.col("as_of"), F.col("visible_to")
-    visible = pairs.where((F.col("visible_from") <= as_of) & (visible_to.isNull() | (as_of < visible_to)))
-    scores = visible.groupBy(*HIT_KEY, "visible_from").agg(F.sum(bm25.weight()).alias("score"))
-    return equal.share(rank_hits(scores.drop("visible_from"), k))
+    timed = queries.where(F.col("as_of").isNotNull()).withColumn("as_of", epoch_micros(F.col("as_of")))
+    equal = EqualQueries(analyze(timed, schema, keep=["as_of"]))
+    clauses = materialize(clauses_of(equal.distinct().withColumn("terms", F.array_append("terms", EVERY_DOCUMENT))))
+    versions = versions.withColumns({name: F.coalesce(epoch_micros(F.col(name)), F.lit(_NEVER)) for name in _PERIOD})
+    marked = materialize(selected_postings(versions, schema, clauses, _PERIOD, mark_documents=True))
+    postings = marked.where(F.col("term") != EVERY_DOCUMENT)
+    saturation = bm25.saturation()
+
+    def weight(posting, clause):
+        return clause["rarity"] * saturation(posting["tf"], posting["dl"], clause["avgdl"])
+
+    def is_visible(posting, clause):
+        return (posting["visible_from"] <= clause["as_of"]) & (posting["visible_to"] > clause["as_of"])
+
+    weighted = WeightedLists(postings, list_lengths(postings), Weighting(weight, is_visible, ["visible_from"]))
+    measured = materialize(_with_statistics_of_their_time(clauses, marked))
+    return equal.share(best_documents(weighted, measured, k, strategy))
 
 
 def _with_statistics_of_their_time(clauses: DataFrame, postings: DataFrame) -> DataFrame:
-    """Give each clause ``df``, ``n_docs`` and ``avgdl``, read off the running totals of its list's changes."""
+    """Give each clause its ``rarity`` and ``avgdl``, read off the running totals of its list's changes."""
     enter_and_leave = F.array(
         F.struct(F.col("visible_from").alias("as_of"), F.lit(1).alias("sign")),
         F.struct(F.col("visible_to").alias("as_of"), F.lit(-1).alias("sign")),
     )
     changes = (
         postings.select(*POSTING_LIST_KEY, "dl", F.inline(enter_and_leave))
-        .where(F.col("as_of").isNotNull())
         .groupBy(*POSTING_LIST_KEY, "as_of")
         .agg(F.sum("sign").alias("more_docs"), F.sum(F.col("sign") * F.col("dl")).alias("more_tokens"))
     )
@@ -73,4 +83,4 @@ def _with_statistics_of_their_time(clauses: DataFrame, postings: DataFrame) -> D
         F.max(F.when(is_mark, F.col("df"))).over(same_field).alias("n_docs"),
         F.max(F.when(is_mark, F.col("n_tokens") / F.col("df"))).over(same_field).alias("avgdl"),
     )
-    return with_field_statistics.where(~is_mark)
+    return with_field_statistics.where(~is_mark).withColumn("rarity", rarity()).drop("df", "n_docs")

@@ -74,7 +74,7 @@ class Backup:
 
 
 def _checksums(sources: dict[str, DataFrame]) -> DataFrame:
-    entries = union_all(rows.select(*FILE_KEY, "content", F.lit(name).alias("source")) for name, rows in sources.items())
+    entries = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
     measures = {"n_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
     return entries.withColumns(measures).select(*CHECKSUM_COLUMNS)
 

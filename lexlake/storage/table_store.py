@@ -55,7 +55,10 @@ class TableStore:
 
         A row is rewritten a logarithmic number of times, so a batch never pays for the whole table.
         """
-        while len(run := self._parts()[name][-PARTS_PER_FOLD:]) == PARTS_PER_FOLD and run[0]["folds"] == run[-1]["folds"]:
+        while True:
+            run = self._parts()[name][-PARTS_PER_FOLD:]
+            if len(run) < PARTS_PER_FOLD or run[0]["folds"] != run[-1]["folds"]:
+                return
             folded = self._write_part(name, merge(self._read_parts(name, run)), run[0]["folds"] + 1)
             parts = self._parts()
             parts[name] = [*parts[name][:-PARTS_PER_FOLD], folded]

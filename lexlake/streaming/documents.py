@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlake.functions.text import term_set
@@ -74,16 +74,16 @@ class TermStatistics(TableJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         fields = self._schema.searchable
-        arrived = latest_changes(batch).select(*DOCUMENT_KEY, "seq", F.when(is_add(), F.array(*fields)).alias("texts"))
+        texts = F.when(is_add(), F.array(*fields)).alias("texts")
+        arrived = latest_changes(batch).select(*DOCUMENT_KEY, "seq", texts)
         known = self.merge("versions", keep_matches(self.store.read("versions"), batch, DOCUMENT_KEY))
-        newer = materialize(
-            arrived.join(known.withColumnsRenamed({"seq": "old_seq", "texts": "old_texts"}), DOCUMENT_KEY, "left").where(
-                F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))
-            )
-        )
+        previous = known.withColumnsRenamed({"seq": "old_seq", "texts": "old_texts"})
+        is_newer = F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))
+        newer = materialize(arrived.join(previous, DOCUMENT_KEY, "left").where(is_newer))
 
-        def signed(texts: str, sign: int):
-            return F.struct(F.lit(sign).alias("sign"), *(F.get(texts, at).alias(name) for at, name in enumerate(fields)))
+        def signed(column: str, sign: int) -> Column:
+            named = (F.get(column, at).alias(name) for at, name in enumerate(fields))
+            return F.struct(F.lit(sign).alias("sign"), *named)
 
         counted = newer.select(*DOCUMENT_KEY, F.inline(F.array(signed("texts", 1), signed("old_texts", -1))))
         deltas = build_postings(counted, self._schema, keep=["sign"]).withColumns(

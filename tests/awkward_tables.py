@@ -100,7 +100,10 @@ class _Maker:
     def commit_log(self) -> list[tuple]:
         return self.with_repeats(
             [
-                (commit_id, self.pick(INDEXES) or "hot", self.pick([1, 2, 3, None]), self.time(), self.maybe(self.time()))
+                (
+                    *(commit_id, self.pick(INDEXES) or "hot", self.pick([1, 2, 3, None])),
+                    *(self.time(), self.maybe(self.time())),
+                )
                 for commit_id in self.ids(60)
             ]
         )
@@ -123,7 +126,7 @@ class _Maker:
             sign, field = self.pick(["", "", "+", "-", "+-"]), self.pick(["", "", "title:", "body:", "Title:"])
             return sign + field + self.pick([*WORDS, "", "sea-whale"])
 
-        patterns = ["*", "?", "??", "s*", "*S", "*e*a*", "w?ale*", "a**", "", None, "se.", " sea", "мор?", "[", "?y", "^*"]
+        patterns = [None, "", " sea", *"* ? ?? s* *S *e*a* w?ale* a** se. мор? [ ?y ^*".split()]
         plain = ("terms", "report", "alert", "global", "filtered", "phrase", "fuzzy")
         texts = {kind: [self.text(3) for _ in range(16)] + ["sea sea"] for kind in plain} | {
             "wildcard": patterns,
@@ -132,6 +135,7 @@ class _Maker:
             "expression": ["NOT sea", '(a OR "sea sea") AND NOT title:b', "a AND", None],
         }
         field_lists = [None, None, [], ["title"], ["body", "body"], ["Title", None, "body"]]
+        slops = [None, -1, 0, 2, 2**31 - 1]
 
         def limits() -> dict | None:
             category = self.pick([None, "", "/a", "/a/b"])
@@ -140,7 +144,7 @@ class _Maker:
 
         searches = [(kind, text) for kind, each in texts.items() for text in each]
         return [
-            (number, self.pick(INDEXES), kind, text, self.pick(field_lists), self.pick([None, -1, 0, 2, 2**31 - 1]), limits())
+            (number, self.pick(INDEXES), kind, text, self.pick(field_lists), self.pick(slops), limits())
             for number, (kind, text) in enumerate(searches)
         ]
 
@@ -155,7 +159,7 @@ class _Maker:
 
     def relevance_labels(self) -> list[tuple]:
         return [
-            (label_id, self.pick([7, 999, *self.ids(60)[:4]]), self.doc_id() or 0, self.maybe(self.random.randint(-1, 3)))
+            (label_id, self.pick([7, 999, *self.ids(60)[:4]]), self.doc_id() or 0, self.pick([None, -1, 0, 1, 2, 3]))
             for label_id in range(600)
         ]
 
@@ -188,7 +192,10 @@ class _Maker:
         ops = ["write"] * 16 + ["open", "open", "open", "purge", "drop", "sync"]
         return self.with_repeats(
             [
-                (seq, self.pick(ops), self.catalog_id(), self.maybe(self.pick(PATHS)), self.maybe(self.content()), self.time())
+                (
+                    *(seq, self.pick(ops), self.catalog_id()),
+                    *(self.maybe(self.pick(PATHS)), self.maybe(self.content()), self.time()),
+                )
                 for seq in self.ids(300)
             ]
         )
@@ -212,7 +219,8 @@ class _Maker:
             [
                 (
                     *(request_id, self.pick(["range"] * 4 + ["exists", "read"]), self.pick(INDEXES)),
-                    *(self.maybe(self.pick(["s2.store", self.pick(FILE_PATHS), self.pick(PATHS)])), *offsets(), self.time()),
+                    self.maybe(self.pick(["s2.store", self.pick(FILE_PATHS), self.pick(PATHS)])),
+                    *(*offsets(), self.time()),
                 )
                 for request_id in self.ids(700)
             ]

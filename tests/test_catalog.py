@@ -92,7 +92,8 @@ def test_repeating_an_update_changes_nothing(spark, awkward_dir):
     registered = operators.register_indexes(catalog.directories, opened)
     assert operators.register_indexes(registered, opened).where("is_new").isEmpty()
     upserted = operators.metadata_upsert(catalog.metadata, operators.valid_writes(log)).drop("outcome")
-    assert rows_of(operators.metadata_upsert(upserted, operators.valid_writes(log)).drop("outcome")) == rows_of(upserted)
+    upserted_again = operators.metadata_upsert(upserted, operators.valid_writes(log)).drop("outcome")
+    assert rows_of(upserted_again) == rows_of(upserted)
     remaining = operators.cascade_delete(catalog.without_orphans(), dropped)
     assert rows_of(operators.cascade_delete(remaining, dropped).rows()) == rows_of(remaining.rows())
     assert operators.constraint_audit(remaining, log.limit(0)).isEmpty()

@@ -117,7 +117,8 @@ def check_approx_vocabulary_size(rows, data_dir):
     truths = {}
     for index_id, documents in current_indexes(data_dir).items():
         title, body = ({t for row in documents.values() for t in row["counts"][f]} for f in brute_force.FIELDS)
-        truths |= {(index_id, "title"): len(title), (index_id, "body"): len(body), (index_id, "both"): len(title | body)}
+        for field, terms in {"title": title, "body": body, "both": title | body}.items():
+            truths[index_id, field] = len(terms)
     assert_estimates({row[:2]: row.approx_terms for row in rows}, truths, 0.05)
 
 

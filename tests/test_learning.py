@@ -29,7 +29,8 @@ def topical_documents(spark):
 
 def test_categories_come_from_telling_terms_or_else_the_largest_category(spark, root):
     train_categories(topical_documents(spark), TITLE_AND_BODY, root)
-    unlabelled = documents(spark, [("b", 1, "The goat", None), ("b", 2, "the hay", "salt tide reef"), ("b", 3, None, None)])
+    texts = [("b", 1, "The goat", None), ("b", 2, "the hay", "salt tide reef"), ("b", 3, None, None)]
+    unlabelled = documents(spark, texts)
     predicted = predict_categories(unlabelled, TITLE_AND_BODY, root)
     assert rows_of(predicted, "doc_id", "predicted") == [(1, "farm"), (2, "sea"), (3, "sea")]
 
@@ -70,6 +71,6 @@ def test_a_synonym_needs_both_users_and_documents_to_agree(spark):
 def test_popular_queries_stand_out_from_a_tail_that_overflows_the_sketch(spark):
     place = F.col("id") % 1000
     text = F.when(place < 20, "popular").when(place < 29, "almost").otherwise(F.col("id").cast("string"))
-    requests = spark.range(100_000).select(F.col("id").alias("query_id"), F.lit("a").alias("index_id"), text.alias("query_text"))
+    requests = spark.range(100_000).withColumns({"query_id": F.col("id"), "index_id": F.lit("a"), "query_text": text})
     ((_, query, estimate),) = approx_popular_queries(requests).collect()
     assert query == "popular" and abs(estimate - 2000) <= 200

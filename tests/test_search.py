@@ -6,21 +6,31 @@ import random
 from contextlib import suppress
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexlake import TITLE_AND_BODY, Bm25, CorpusIndex, Pruning, batch_search, match_any, search_topk
+from lexlake import TITLE_AND_BODY, Bm25, CorpusIndex, Strategy, batch_search, match_any, search_topk
+from lexlake.jobs import ranking_sql
+from lexlake.operators.history import visible_versions
 from lexlake.operators.stemming import index_languages, stem_columns
 from lexlake.plans.scratch import materialize
-from lexlake.search import scoring
+from lexlake.search import tiles
 from lexlake.search.estimates import approx_hit_counts, approx_vocabulary_size
 from lexlake.search.matching import expression_search, malformed_expressions, phrase_search
 from lexlake.search.related import more_like_this
 from lexlake.search.terms import near_terms, wildcard_search
+from lexlake.search.time_travel import snapshot_search
+from lexlake.sources.tables import read_tables
 from tests import brute_force
-from tests.support import assert_same_rows, documents, queries, rows_of, table
+from tests.support import assert_same_rows, documents, queries, rows_of, run_sql, table
 
-ALWAYS_PRUNE = {"min_pairs": 0, "min_reuse": 0}
+
+@pytest.fixture
+def small_tiles(monkeypatch):
+    """Cuts even the tests' indexes into several shards and blocks."""
+    monkeypatch.setattr(tiles, "POSTINGS_PER_TILE", 500)
+    monkeypatch.setattr(tiles, "CLAUSES_PER_TILE", 150)
 
 
 @pytest.fixture(scope="module")
@@ -31,29 +41,43 @@ def zipf(spark):
     def text(length):
         return " ".join(rng.choices(words, [1 / rank**1.2 for rank in range(1, 400)], k=length))
 
-    corpus = documents(spark, [("a", doc_id, text(rng.randint(0, 1)), text(rng.randint(0, 25))) for doc_id in range(3000)])
+    texts = [(text(rng.randint(0, 1)), text(rng.randint(0, 25))) for _ in range(3000)]
+    corpus = documents(spark, [("a", doc_id, *fields) for doc_id, fields in enumerate(texts)])
     asked = queries(spark, "a", [text(rng.randint(1, 4)) for _ in range(300)])
     return CorpusIndex(materialize(corpus)), asked
 
 
-def test_pruning_skips_long_lists_and_changes_no_result(zipf, monkeypatch):
-    plans, choose = [], scoring._choose_skipped_lists
+def test_tiles_give_the_hits_and_counts_of_the_join(zipf, small_tiles):
+    joined = batch_search(*zipf, k=5, total_hits=True)
+    tiled = batch_search(*zipf, k=5, total_hits=True, strategy=Strategy.tiled())
+    assert_same_rows(rows_of(tiled, *joined.columns), joined.collect())
+
+
+def test_passing_over_long_lists_changes_no_result(zipf):
+    assert_same_rows(batch_search(*zipf, k=5, strategy=Strategy.tiled()).collect(), batch_search(*zipf, k=5).collect())
+
+
+@pytest.mark.parametrize(("slack", "n_found"), [(0.0, 100), (1.0, 100), (1.2, 2)])
+def test_a_long_list_is_passed_over_only_if_it_cannot_reach_the_top(slack, n_found):
+    rare, common = (np.array([3, 99]), np.array([1.0, 2.0])), (np.arange(100), np.full(100, 1.0))
+    scores = np.zeros(100)
+    assert len(tiles._add_lists([common, rare], scores, 2, slack)) == n_found
+    assert scores[[3, 99]].tolist() == [2.0, 3.0]
 
-    def recorded(*arguments):
-        plans.append(choose(*arguments))
-        return plans[-1]
 
-    monkeypatch.setattr(scoring, "_choose_skipped_lists", recorded)
-    pruned = batch_search(*zipf, k=5, pruning=Pruning(**ALWAYS_PRUNE))
-    assert_same_rows(pruned.collect(), batch_search(*zipf, k=5).collect())
-    (plan,) = plans
-    assert {None, 1, 2} <= {row.n_skipped for row in plan.collect()}
+def test_tiles_answer_each_query_from_its_own_snapshot(large, awkward_dir, small_tiles):
+    feed, commit_log, requests = read_tables(large, awkward_dir, "doc_feed", "commit_log", "search_requests")
+    versions = visible_versions(feed, commit_log, TITLE_AND_BODY.searchable)
+    asked = requests.withColumnRenamed("reader_loaded_at", "as_of")
+    hits = snapshot_search(versions, TITLE_AND_BODY, asked, strategy=Strategy.tiled())
+    columns, expected = run_sql(ranking_sql.SNAPSHOT_SEARCH, awkward_dir)
+    assert_same_rows(rows_of(hits, *columns), expected)
 
 
-def test_bolder_pruning_returns_true_scores_within_its_slack(zipf):
+def test_an_approximate_search_returns_true_scores_within_its_slack(zipf):
     exact = {(row.query_id, row.rank): row for row in batch_search(*zipf, k=200).collect()}
     true_scores = {(row.query_id, row.doc_id): row.score for row in exact.values()}
-    approximate = batch_search(*zipf, pruning=Pruning(slack=1.2, **ALWAYS_PRUNE)).collect()
+    approximate = batch_search(*zipf, strategy=Strategy.tiled(slack=1.2)).collect()
     assert len(approximate) == sum(rank <= 10 for _, rank in exact)
     for row in approximate:
         assert row.score == pytest.approx(true_scores[row.query_id, row.doc_id])
@@ -61,12 +85,13 @@ def test_bolder_pruning_returns_true_scores_within_its_slack(zipf):
     assert sum(row.doc_id == exact[row.query_id, row.rank].doc_id for row in approximate) >= 0.95 * len(approximate)
 
 
-def test_related_documents_among_many_copies_do_not_depend_on_pruning(spark):
+def test_related_documents_among_many_copies_are_the_same_in_tiles(spark, small_tiles):
     texts = ["same old text"] * 400 + [f"old u{number % 40} v{number % 70}" for number in range(800)] + ["x"] * 99
     corpus = documents(spark, [("a", doc_id, None, text) for doc_id, text in enumerate(texts)])
     related = more_like_this(CorpusIndex(corpus), corpus, k=3).collect()
     assert sorted(row.related_doc_id for row in related if row.doc_id == 1) == [0, 2, 3]
-    assert_same_rows(more_like_this(CorpusIndex(corpus), corpus, k=3, pruning=Pruning(**ALWAYS_PRUNE)).collect(), related)
+    tiled = more_like_this(CorpusIndex(corpus), corpus, k=3, strategy=Strategy.tiled())
+    assert_same_rows(tiled.collect(), related)
 
 
 def test_one_query_breaks_ties_by_id_and_ignores_other_indexes(spark):
@@ -143,7 +168,10 @@ def test_repetitive_texts_do_not_slow_phrases_or_patterns_down(spark):
 
 def test_sketches_stay_close_on_large_sets(spark):
     corpus = spark.range(60_000).selectExpr(
-        "'a' AS index_id", "id AS doc_id", "concat('third', id % 3) AS title", "concat('half', id % 2, ' u', id) AS body"
+        "'a' AS index_id",
+        "id AS doc_id",
+        "concat('third', id % 3) AS title",
+        "concat('half', id % 2, ' u', id) AS body",
     )
     hits = approx_hit_counts(CorpusIndex(corpus), queries(spark, "a", ["third0 half0", "u7", "absent"]))
     assert dict(hits.collect()) == {0: pytest.approx(40_000, rel=0.07), 1: 1, 2: 0}
@@ -168,6 +196,7 @@ def test_stemming_matches_inflected_forms_in_the_language_of_each_index(spark):
         ("de", "Gärten"): [0],
         ("de", "Kind"): [1],
         ("fr", "élève"): [0],
+        ("fr", "E\u0301LE\u0300VE"): [0],
         ("fr", "grand"): [1],
         ("es", "gata"): [0],
         ("es", "canción"): [1],

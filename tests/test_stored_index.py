@@ -174,7 +174,8 @@ def stored_root(spark, awkward_dir, tmp_path_factory):
 )
 def test_a_stored_index_answers_like_its_documents(spark, awkward_dir, stored_root, search):
     asked = queries(spark, "hot", ["sea sea", "whale b", "NOT море", None]).withColumn("doc_id", F.col("query_id"))
-    indexes = open_snapshot(spark, str(stored_root)), CorpusIndex(current_documents(read_table(spark, awkward_dir, "doc_feed")))
+    corpus = current_documents(read_table(spark, awkward_dir, "doc_feed"))
+    indexes = open_snapshot(spark, str(stored_root)), CorpusIndex(corpus)
     stored, direct = run_together(spark, *(lambda index=index: search(index, asked).collect() for index in indexes))
     assert direct
     assert_same_rows(stored, direct)
