@@ -63,10 +63,9 @@ def index_scan(
     current = feed_documents(spark, data_dir)
     postings = indexing.build_postings(current.repartitionByRange(*DOCUMENT_KEY), TITLE_AND_BODY)
     index_tables.write_clustered(postings, folder, ["term", "doc_id"])
-    if index_id is None:
-        largest = documents.document_counts(current).orderBy(F.desc("n_docs"), "index_id").first()
-        index_id = largest.index_id if largest else None
-    return index_tables.index_scan(spark, folder, indexing.POSTINGS_SCHEMA, index_id)
+    by_size = documents.document_counts(current).orderBy(F.desc("n_docs"), "index_id")
+    chosen = [row.index_id for row in by_size.take(1)] if index_id is None else [index_id]
+    return index_tables.index_scan(spark, folder, indexing.POSTINGS_SCHEMA, chosen)
 
 
 def typed_field_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -60,9 +60,12 @@ def batch_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def approx_search_topk(spark: SparkSession, data_dir: str, k: int = 10, slack: float = 1.2) -> DataFrame:
-    """Nearly the best hits of every logged request, skipping the lists of common terms more boldly."""
+    """Nearly the best hits of every logged request, passing over the lists of common terms more boldly.
+
+    A load that is too light for this to save anything is answered exactly.
+    """
     requests = read_table(spark, data_dir, "search_requests")
-    hits = ranked.batch_search(feed_index(spark, data_dir), requests, k, strategy=Strategy.tiled(slack))
+    hits = ranked.batch_search(feed_index(spark, data_dir), requests, k, strategy=Strategy(slack))
     return hits.select("query_id", "rank", "doc_id", "score")
 
 

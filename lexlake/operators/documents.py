@@ -20,13 +20,13 @@ def is_add() -> Column:
 
 def accepted_changes(feed: DataFrame) -> DataFrame:
     """The changes that name a document."""
-    return feed.where(F.col("index_id").isNotNull() & F.col("doc_id").isNotNull())
+    return feed.where("index_id IS NOT NULL AND doc_id IS NOT NULL")
 
 
 def rejected_changes(feed: DataFrame) -> DataFrame:
     """The other changes, each once, with a ``reason``."""
     reason = F.when(F.col("index_id").isNull(), "null_index_id").otherwise("null_doc_id")
-    rejected = feed.where(F.col("index_id").isNull() | F.col("doc_id").isNull())
+    rejected = feed.where("index_id IS NULL OR doc_id IS NULL")
     return rejected.dropDuplicates(["seq"]).withColumn("reason", reason)
 
 

@@ -23,8 +23,8 @@ EVERY_DOCUMENT = ""
 
 def field_texts(documents: DataFrame, schema: IndexSchema, keep: Sequence[str] = ()) -> DataFrame:
     """One row per document and searchable field, with its ``text``."""
-    fields = (F.struct(F.lit(name).alias("field"), F.col(name).alias("text")) for name in schema.searchable)
-    return documents.select(*DOCUMENT_KEY, *keep, F.inline(F.array(*fields)))
+    fields = ", ".join(f"'{name}', `{name}`" for name in schema.searchable)
+    return documents.selectExpr(*DOCUMENT_KEY, *keep, f"stack({len(schema.searchable)}, {fields}) AS (field, text)")
 
 
 def tokenize_fields(

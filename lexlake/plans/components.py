@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.plans.joins import lookup
@@ -36,7 +36,7 @@ def _simple_graph(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(column: str):
+    def priority(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     preferred = F.when(priority("node") < priority("neighbour"), F.col("node")).otherwise(F.col("neighbour"))

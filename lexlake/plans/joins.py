@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.plans.scratch import materialize
@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     relies on the join's partitioning. A side that was just grouped by the join key breaks that. Joining on
     one more column, derived from the key, gives the join shuffles of its own, so it can always be split.
     """
-    route = F.hash(F.col(keys[0]).cast("string"))
+    route = F.expr(f"hash(cast(`{keys[0]}` AS string))")
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
@@ -70,7 +70,7 @@ def fan_out(rows: DataFrame, probes: DataFrame, keys: Sequence[str], spread_by:
     heavy = F.broadcast(_heavy_keys(rows, probes, keys, tasks))
     splits = F.coalesce("_splits", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         side = side.withColumn("_key", F.xxhash64(*keys)).join(heavy, "_key", "left")
         return side.withColumn("_salt", salt).drop("_key", "_splits").repartition(tasks, *keys, "_salt")
 

@@ -23,7 +23,7 @@ def top_k(
 
     def cut(source: DataFrame, *group: Column | str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return source.withColumn(rank, position).where(F.col(rank) <= k)
+        return source.withColumn(rank, position).where(f"{rank} <= {k}")
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

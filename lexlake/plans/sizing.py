@@ -43,13 +43,19 @@ def _value_bytes(field: StructField) -> str:
     return str(_SLOT_BYTES)
 
 
+def few_values(rows: DataFrame, column: str) -> list | None:
+    """A column's distinct non-null values if they are few enough to be literals in a plan, else None."""
+    values = rows.select(column).dropna().distinct().take(MAX_LITERALS + 1)
+    return sorted(row[0] for row in values) if len(values) <= MAX_LITERALS else None
+
+
 def among_values_of(rows: DataFrame, column: str) -> Column:
     """A filter that lets a scan skip files: ``column`` is one of its values in ``rows``.
 
     If those are too many to list, the filter passes everything, so it must only ever speed up a join.
     """
-    values = rows.select(column).dropna().distinct().take(MAX_LITERALS + 1)
-    return F.col(column).isin([row[0] for row in values]) if len(values) <= MAX_LITERALS else F.lit(True)
+    values = few_values(rows, column)
+    return F.lit(True) if values is None else F.col(column).isin(values)
 
 
 def use_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

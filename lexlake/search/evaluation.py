@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.functions.bm25 import Bm25, highest_first
@@ -62,7 +62,7 @@ def score_tuning(
     clauses = materialize(clauses_of(equal.distinct()))
     postings, statistics = index.covering(clauses).scoring_tables(clauses)
 
-    def described(setting: Bm25, *more):
+    def described(setting: Bm25, *more: Column) -> Column:
         return F.struct(F.lit(float(setting.k1)).alias("k1"), F.lit(float(setting.b)).alias("b"), *more)
 
     settings = list(dict.fromkeys(settings))

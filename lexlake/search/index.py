@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.operators import indexing
@@ -13,7 +13,7 @@ from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.joins import keep_matches, with_counts
 from lexlake.plans.scratch import materialize
-from lexlake.plans.sizing import among_values_of
+from lexlake.plans.sizing import among_values_of, few_values
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 
 ALL_INDEXES = "*"
@@ -34,7 +34,8 @@ class SearchIndex(ABC):
 
     def covering(self, queries: DataFrame) -> SearchIndex:
         """Narrow the scans to the indexes that ``queries`` name, if those are few enough to list."""
-        return self.where(among_values_of(queries, "index_id"))
+        index_ids = few_values(queries, "index_id")
+        return self if index_ids is None else self.only(index_ids)
 
     def summary(self) -> DataFrame:
         """Per index with documents: ``n_docs``, ``<field>_tokens``, ``n_tokens``, ``n_terms``, ``n_postings``."""
@@ -49,8 +50,8 @@ class SearchIndex(ABC):
         return with_counts(sizes, "index_id", terms.agg(F.count("*").alias("n_terms"), F.sum("df").alias("n_postings")))
 
     @abstractmethod
-    def where(self, condition: Column) -> SearchIndex:
-        """The indexes that meet a condition on ``index_id``."""
+    def only(self, index_ids: list[str]) -> SearchIndex:
+        """The named indexes alone."""
 
     @abstractmethod
     def merged(self) -> SearchIndex:
@@ -87,9 +88,9 @@ class TableIndex(SearchIndex):
     def __init__(self, schema: IndexSchema, documents: DataFrame, postings: DataFrame, statistics: DataFrame):
         self.schema, self.documents, self.postings, self.statistics = schema, documents, postings, statistics
 
-    def where(self, condition: Column) -> TableIndex:
+    def only(self, index_ids: list[str]) -> TableIndex:
         tables = self.documents, self.postings, self.statistics
-        return TableIndex(self.schema, *(table.where(condition) for table in tables))
+        return TableIndex(self.schema, *(table.where(F.col("index_id").isin(index_ids)) for table in tables))
 
     def merged(self) -> TableIndex:
         statistics = self.statistics.groupBy(F.lit(ALL_INDEXES).alias("index_id"), "field").agg(
@@ -142,8 +143,8 @@ class CorpusIndex(SearchIndex):
     def statistics(self) -> DataFrame:
         return indexing.field_stats(self.corpus, self.schema)
 
-    def where(self, condition: Column) -> CorpusIndex:
-        return CorpusIndex(self.corpus.where(condition), self.schema)
+    def only(self, index_ids: list[str]) -> CorpusIndex:
+        return CorpusIndex(self.corpus.where(F.col("index_id").isin(index_ids)), self.schema)
 
     def merged(self) -> CorpusIndex:
         return CorpusIndex(_as_one_index(self.corpus), self.schema)

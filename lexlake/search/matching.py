@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.functions import query_syntax
@@ -32,7 +32,7 @@ def boolean_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """
     fields = index.schema.searchable
 
-    def read_clause(written):
+    def read_clause(written: Column) -> Column:
         unsigned = F.regexp_replace(written, r"\A[+-]", "")
         return F.struct(
             F.regexp_extract(written, r"\A[+-]", 0).alias("sign"),

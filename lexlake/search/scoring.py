@@ -1,6 +1,7 @@
 """Summing the weights of posting lists per query and document, and finding the best sums.
 
-``clauses`` is a materialized table with one row per query and posting list that it reads.
+``clauses`` has one row per query and posting list that it reads. It is read several times, so it should be
+cheap or materialized.
 """
 
 from __future__ import annotations
@@ -84,11 +85,10 @@ def best_documents(
     weighted: WeightedLists, clauses: DataFrame, k: int, strategy: Strategy = Strategy(), total_hits: bool = False
 ) -> DataFrame:
     """The ``k`` best documents of each query, ranked, and if asked for the exact number of its ``total_hits``."""
-    workload = _workload(weighted.lengths, clauses)
     has_numeric_ids = weighted.postings.schema["doc_id"].dataType == clauses.schema["query_id"].dataType == LongType()
-    if has_numeric_ids and _is_heavy(workload, strategy):
+    if has_numeric_ids and _is_heavy(weighted.lengths, clauses, strategy):
         slack = 0.0 if total_hits else strategy.slack
-        hits = best_per_shard(weighted.postings, clauses, workload, weighted.weighting, k, slack)
+        hits = best_per_shard(weighted.postings, clauses, weighted.lengths, weighted.weighting, k, slack)
         if total_hits:
             hits = hits.withColumn("total_hits", F.sum("n_hits").over(Window.partitionBy("query_id", "index_id")))
         return rank_hits(hits.drop("n_hits"), k)
@@ -98,21 +98,12 @@ def best_documents(
     return rank_hits(scores, k).join(counts, QUERY_KEY) if total_hits else rank_hits(scores, k)
 
 
-def _workload(lengths: DataFrame, clauses: DataFrame) -> DataFrame:
-    readers = clauses.groupBy(*POSTING_LIST_KEY).agg(F.count("*").cast("double").alias("n_readers"))
-    return (
-        lengths.join(readers, POSTING_LIST_KEY)
-        .groupBy("index_id")
-        .agg(
-            F.sum("df").alias("n_postings"),
-            F.sum("n_readers").alias("n_clauses"),
-            F.sum(F.col("df") * F.col("n_readers")).alias("n_pairs"),
-        )
-    )
-
-
-def _is_heavy(workload: DataFrame, strategy: Strategy) -> bool:
+def _is_heavy(lengths: DataFrame, clauses: DataFrame, strategy: Strategy) -> bool:
     if not strategy.max_joined_pairs and not strategy.max_joined_reuse:
         return True
-    n_pairs, n_postings = workload.agg(F.sum("n_pairs"), F.sum("n_postings")).first()
-    return n_pairs is not None and n_pairs > max(strategy.max_joined_pairs, strategy.max_joined_reuse * n_postings)
+
+    def total_length(lists: DataFrame) -> float:
+        return lists.selectExpr("sum(cast(df AS double))").first()[0] or 0
+
+    n_pairs = total_length(lookup(clauses, lengths, POSTING_LIST_KEY, "inner"))
+    return n_pairs > strategy.max_joined_pairs and n_pairs > strategy.max_joined_reuse * total_length(lengths)

@@ -22,11 +22,12 @@ from lexlake.functions.bm25 import SCORE_DECIMALS
 from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import shuffle_width
+from lexlake.schema import POSTING_LIST_KEY
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-POSTINGS_PER_TILE = 1_000_000
+POSTINGS_PER_TILE = 500_000
 CLAUSES_PER_TILE = 200_000
 PAIRS_PER_TASK = 20_000_000
 
@@ -52,22 +53,15 @@ class Weighting:
 
 
 def best_per_shard(
-    postings: DataFrame, clauses: DataFrame, workload: DataFrame, weighting: Weighting, k: int, slack: float
+    postings: DataFrame, clauses: DataFrame, lengths: DataFrame, weighting: Weighting, k: int, slack: float
 ) -> DataFrame:
     """The ``k`` best hits of each query in each shard of its index.
 
-    ``workload`` has ``n_postings``, ``n_clauses`` and ``n_pairs`` per index. With ``slack`` 0 no list is skipped,
-    and a query's ``n_hits`` then add up to its exact number of hits.
+    ``lengths`` has each list's ``df``. With ``slack`` 0 no list is passed over, and a query's ``n_hits`` then add
+    up to its exact number of hits.
     """
     tasks = shuffle_width(postings.sparkSession)
-    to_fill_tasks = F.least(F.ceil(F.col("n_pairs") / PAIRS_PER_TASK), F.lit(tasks))
-    grid = materialize(
-        workload.select(
-            "index_id",
-            F.greatest(F.ceil(F.col("n_postings") / POSTINGS_PER_TILE), to_fill_tasks).alias("shard"),
-            F.ceil(F.col("n_clauses") / CLAUSES_PER_TILE).alias("block"),
-        )
-    )
+    grid = materialize(_grid(lengths, clauses, tasks))
 
     def tiled(rows: DataFrame, split: str, by: Column, repeat: str) -> DataFrame:
         placed = lookup(rows, grid, ["index_id"], "inner").withColumn(split, F.pmod(by, F.col(split)))
@@ -84,6 +78,21 @@ def best_per_shard(
     )
 
 
+def _grid(lengths: DataFrame, clauses: DataFrame, tasks: int) -> DataFrame:
+    """How many shards and blocks each index needs, both to fit in memory and to keep the tasks busy."""
+    readers = clauses.groupBy(*POSTING_LIST_KEY).agg(F.count("*").cast("double").alias("n_readers"))
+    to_fit_memory = F.ceil(F.sum("df") / POSTINGS_PER_TILE)
+    to_fill_tasks = F.least(F.ceil(F.sum(F.col("df") * F.col("n_readers")) / PAIRS_PER_TASK), F.lit(tasks))
+    return (
+        lengths.join(readers, POSTING_LIST_KEY)
+        .groupBy("index_id")
+        .agg(
+            F.greatest(to_fit_memory, to_fill_tasks).alias("shard"),
+            F.ceil(F.sum("n_readers") / CLAUSES_PER_TILE).alias("block"),
+        )
+    )
+
+
 def _score_tile(
     index_id: pa.Scalar, shard: pa.Table, block: pa.Table, weighting: Weighting, k: int, slack: float
 ) -> pa.Table:

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes building wide plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more generated classes than the default cache holds, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

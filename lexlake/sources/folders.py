@@ -27,9 +27,12 @@ class Folder:
         """The folder's full address, with the session's default file system filled in."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def names(self, pattern: str = "[!.]*") -> list[str]:
         """The sorted names of the entries that match a glob pattern, by default all that are not hidden."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._root, self._name_filter(pattern))
         return sorted(entry.getPath().getName() for entry in entries)

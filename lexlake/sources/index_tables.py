@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexlake.functions.object_keys import INDEX_PREFIX, index_prefix
+from lexlake.sources.folders import Folder
+from lexlake.sources.tables import empty_table
+
+# Prefixes are probed one after the other, so beyond this many a parallel listing of all is faster.
+MAX_PROBED_PREFIXES = 32
 
 
 def write_clustered(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
@@ -31,14 +36,28 @@ def index_sink(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
     write_clustered(rows.repartitionByRange("index_id", *sort_by), folder, sort_by)
 
 
-def index_scan(spark: SparkSession, folder: str, schema: str, index_id: str | None = None) -> DataFrame:
-    """Read a table of ``schema`` back. Any filter on ``index_id`` skips the files of the other indexes."""
+def index_scan(spark: SparkSession, folder: str, schema: str, index_ids: Sequence[str] | None = None) -> DataFrame:
+    """Read a table of ``schema`` back, whole or for some indexes.
+
+    Any filter on ``index_id`` skips the files of the other indexes. For a few ``index_ids`` their folders are
+    not even listed.
+    """
+    paths = [folder]
+    if index_ids is not None and len(index_ids) <= MAX_PROBED_PREFIXES:
+        table = Folder(spark, folder)
+        escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        names = {f"prefix={escape(INDEX_PREFIX + index_id)}" for index_id in index_ids}
+        paths = [f"{folder}/{name}" for name in sorted(names) if table.has(name)]
+        if not paths and table.exists():
+            return empty_table(spark, schema)
+
     declared = StructType.fromDDL(schema)
     on_disk = StructType([field for field in declared if field.name != "index_id"]).add("prefix", "string")
     rows = (
         spark.read.schema(on_disk)
-        .parquet(folder)
+        .option("basePath", folder)
+        .parquet(*(paths or [folder]))
         .withColumn("index_id", F.substr("prefix", F.lit(len(INDEX_PREFIX) + 1)))
         .select(declared.names)
     )
-    return rows if index_id is None else rows.where(F.col("index_id") == index_id)
+    return rows if index_ids is None else rows.where(F.col("index_id").isin(list(index_ids)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -76,7 +77,7 @@ def _in_tasks(
     rows: DataFrame, folder: str, work: Callable[[fs.FileSystem, str, Rows], Rows], schema: str
 ) -> DataFrame:
     """Stream each partition's rows through ``work(file_system, root, rows)``."""
-    uri = Folder(rows.sparkSession, folder).uri()
+    uri = re.sub("^s3a:", "s3:", Folder(rows.sparkSession, folder).uri())
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,6 @@ Logs arrive late and with repeats; rows with the same id are copies. Timestamps
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "doc_feed": """
@@ -50,5 +48,4 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
-    return spark.range(1).select(*columns).limit(0)
+    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")

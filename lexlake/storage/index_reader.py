@@ -26,7 +26,7 @@ from lexlake.plans.joins import union_all
 from lexlake.plans.scratch import run_together
 from lexlake.schema import DOCUMENT_KEY, Field, IndexSchema
 from lexlake.search.index import TableIndex
-from lexlake.sources.index_tables import index_scan
+from lexlake.sources.index_tables import MAX_PROBED_PREFIXES, index_scan
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, CommitLog
 
@@ -52,15 +52,18 @@ class IndexFolder:
     def retired_table(self, name: str) -> str:
         return f"{self.root}/retired/{name}"
 
-    def scan(self, segment: str, name: str, schema: str) -> DataFrame:
+    def scan(self, segment: str, name: str, schema: str, index_ids: list[str] | None) -> DataFrame:
+        """A segment's table with at least the rows of ``index_ids``."""
         folder = self.segment_table(segment, name)
-        if folder not in self._scans:
-            if segment.endswith(PACKED_SUFFIX):
-                rows = self.spark.read.schema(schema).parquet(folder)
-            else:
-                rows = index_scan(self.spark, folder, schema)
-            self._scans[folder] = rows.withColumn("segment", F.lit(segment))
-        return self._scans[folder]
+        if folder in self._scans:
+            rows = self._scans[folder]
+        elif segment.endswith(PACKED_SUFFIX):
+            rows = self._scans[folder] = self.spark.read.schema(schema).parquet(folder)
+        elif index_ids is None or len(index_ids) > MAX_PROBED_PREFIXES:
+            rows = self._scans[folder] = index_scan(self.spark, folder, schema)
+        else:
+            rows = index_scan(self.spark, folder, schema, index_ids)
+        return rows.withColumn("segment", F.lit(segment))
 
     def snapshot(self, as_of: int | None = None) -> Snapshot:
         commit = self.log.latest() if as_of is None else self.log.get(as_of)
@@ -89,12 +92,16 @@ def open_snapshot(spark: SparkSession, root: str, as_of: int | None = None) -> S
 class Snapshot(TableIndex):
     """The stored indexes as of one commit. Later commits change neither its hits nor its scores."""
 
-    def __init__(self, folder: IndexFolder, commit: Commit):
-        self._folder, self._spark, self.commit = folder, folder.spark, commit
+    def __init__(self, folder: IndexFolder, commit: Commit, index_ids: list[str] | None = None):
+        self._folder, self._spark, self.commit, self._index_ids = folder, folder.spark, commit, index_ids
         self.segments: list[str] = commit.content["segments"]
         declared = commit.content["schema"]
         self.schema = IndexSchema(tuple(Field(**field) for field in declared["fields"]), declared["positions"])
 
+    def only(self, index_ids: list[str]) -> Snapshot:
+        within = [each for each in index_ids if self._index_ids is None or each in self._index_ids]
+        return self if within == self._index_ids else Snapshot(self._folder, self.commit, within)
+
     @cached_property
     def written_versions(self) -> DataFrame:
         """Every version in the visible segments, the retired ones too."""
@@ -123,9 +130,8 @@ class Snapshot(TableIndex):
     @cached_property
     def statistics(self) -> DataFrame:
         written = self._table("statistics", "index_id string, field string, n_docs bigint, total_tokens bigint")
-        taken_back = self._retired.select("index_id", F.inline("lengths")).select(
-            "index_id", "field", F.lit(-1).alias("n_docs"), (-F.col("dl")).alias("total_tokens")
-        )
+        lengths = self._retired.select("index_id", F.inline("lengths"))
+        taken_back = lengths.selectExpr("index_id", "field", "-1 AS n_docs", "-dl AS total_tokens")
         return (
             union_all([written, taken_back])
             .groupBy("index_id", "field")
@@ -139,20 +145,27 @@ class Snapshot(TableIndex):
         folders = [self._folder.segment_table(name, "rejected") for name in self.commit.content["rejected"]]
         if not folders:
             return empty_table(self._spark, "seq bigint, index_id string, doc_id bigint, reason string")
-        return self._spark.read.parquet(*folders).dropDuplicates(["seq"])
+        return self._own(self._spark.read.parquet(*folders)).dropDuplicates(["seq"])
 
     def without_retired(self, rows: DataFrame) -> DataFrame:
         """The rows of ``written_versions`` or ``written_postings`` that no other version has overtaken."""
+        if not self.commit.content["retired"]:
+            return rows
         return rows.join(self._retired.select(*VERSION_KEY), VERSION_KEY, "left_anti").select(rows.columns)
 
     @cached_property
     def _retired(self) -> DataFrame:
         schema = f"{_VERSION_COLUMNS}, segment string"
         folders = [self._folder.retired_table(name) for name in self.commit.content["retired"]]
-        return self._spark.read.schema(schema).parquet(*folders) if folders else empty_table(self._spark, schema)
+        if not folders:
+            return empty_table(self._spark, schema)
+        return self._own(self._spark.read.schema(schema).parquet(*folders))
 
     def _table(self, name: str, schema: str) -> DataFrame:
         if not self.segments:
             return empty_table(self._spark, f"{schema}, segment string")
-        scans = (partial(self._folder.scan, segment, name, schema) for segment in self.segments)
-        return union_all(run_together(self._spark, *scans))
+        scans = (partial(self._folder.scan, segment, name, schema, self._index_ids) for segment in self.segments)
+        return self._own(union_all(run_together(self._spark, *scans)))
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows if self._index_ids is None else rows.where(F.col("index_id").isin(self._index_ids))

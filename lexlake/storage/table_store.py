@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexlake.plans.scratch import run_together
@@ -75,8 +74,7 @@ class TableStore:
 
     def _write_part(self, name: str, rows: DataFrame, folds: int = 0) -> dict:
         folder = f"{name}/{uuid.uuid4().hex}"
-        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._schemas[name]))
-        rows.select(*columns).write.parquet(f"{self._root}/{folder}")
+        rows.to(StructType.fromDDL(self._schemas[name])).write.parquet(f"{self._root}/{folder}")
         return {"folder": folder, "folds": folds}
 
 

@@ -20,7 +20,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "8g",
             # Tests run many short plans, for which the optimizing JIT compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",

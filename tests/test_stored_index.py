@@ -183,9 +183,9 @@ def test_a_stored_index_answers_like_its_documents(spark, awkward_dir, stored_ro
 
 def test_a_search_opens_only_its_index_and_pushes_its_terms_into_sorted_files(spark, stored_root):
     wanted = table(spark, "index_id string, term string", [("007", "sea"), ("007", "whale")])
-    plan = executed_plan(open_snapshot(spark, str(stored_root), as_of=1).covering(wanted).postings_of(wanted))
-    assert "PartitionFilters: [" in plan and "= 007)" in plan.split("PartitionFilters")[1]
-    assert "In(term, [sea,whale])" in plan
+    postings = open_snapshot(spark, str(stored_root), as_of=1).covering(wanted).postings_of(wanted)
+    assert {Path(file).parent.name for file in postings.inputFiles()} == {"prefix=idx-007"}
+    assert "In(term, [sea,whale])" in executed_plan(postings)
 
     files = list(stored_root.glob("segments/*/postings/prefix=idx-hot/*.parquet"))
     assert files
