@@ -37,6 +37,9 @@ def rarity() -> Column:
     return F.expr("ln(1 + (n_docs - df + 0.5D) / (df + 0.5D))")
 
 
-def highest_first(score: Column | str) -> Column:
-    """Descending order on the rounded score, so that the order of additions cannot break ties."""
-    return F.round(score, SCORE_DECIMALS).desc()
+def highest_first(score: str) -> Column:
+    """Descending order on the rounded score, so that the order of additions cannot break ties.
+
+    Spark's ``round`` goes through decimals and would cost more than the scoring itself.
+    """
+    return F.expr(f"floor({score} * 1E{SCORE_DECIMALS} + 0.5D)").desc()

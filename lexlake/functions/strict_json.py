@@ -38,6 +38,13 @@ def parse_object(text: Column, members: Sequence[str]) -> Column:
     )
 
 
+def parse_string_array(text: Column) -> Column:
+    """The strings of a text that is exactly one JSON array of them, else null."""
+    # Inside brackets, anything after the array either breaks the syntax or makes a second item.
+    wrapped = parse_object(F.concat(F.lit('{"items":['), text, F.lit("]}")), ["items array<variant>"])
+    return bind(wrapped["items"], lambda items: F.when(F.size(items) == 1, as_string_array(F.get(items, 0))))
+
+
 def is_given(member: Column) -> Column:
     """Whether a member is present and not JSON null."""
     return member.isNotNull() & ~F.is_variant_null(member)

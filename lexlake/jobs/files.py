@@ -76,6 +76,11 @@ def missing_segment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return object_store.missing_segment_files(exported_catalog(spark, data_dir), _inventory(spark, data_dir))
 
 
+def managed_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment files that an index's own cleanup does not know of, and entries in its list whose file is gone."""
+    return object_store.managed_files_audit(exported_catalog(spark, data_dir), _inventory(spark, data_dir))
+
+
 def storage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disagreement between the file catalog and the object store."""
     return object_store.storage_reconciliation(exported_catalog(spark, data_dir), _inventory(spark, data_dir))

@@ -99,6 +99,21 @@ FROM needed JOIN index_directories USING (index_id) LEFT JOIN stored USING (inde
     LEFT JOIN index_files USING (index_id, path)
 WHERE object_key IS NULL OR deleted"""
 
+MANAGED_FILES_AUDIT = f"""
+WITH {STORED_FILES}, {_MANIFESTS},
+lists AS (
+    SELECT DISTINCT index_id, try(json(decode(content))) AS paths
+    FROM index_metadata SEMI JOIN index_directories USING (index_id)
+    WHERE path = '.managed.json' AND json_type(paths) = 'ARRAY'
+        AND len(list_filter(json_extract(paths, '$[*]'), lambda item: json_type(item) <> 'VARCHAR')) = 0),
+managed AS (SELECT index_id, unnest(paths ->> '$[*]') AS path FROM lists),
+real AS (SELECT index_id, path FROM stored UNION SELECT index_id, path FROM needed),
+problems AS (
+    SELECT *, 'unmanaged' AS problem FROM (FROM real EXCEPT FROM managed)
+    UNION ALL SELECT *, 'stale_entry' FROM (FROM managed EXCEPT FROM real))
+SELECT * FROM problems SEMI JOIN lists USING (index_id)
+WHERE regexp_matches(path, '[.](terms|postings|positions|store)$')"""
+
 STORAGE_RECONCILIATION = f"""
 WITH {STORED_FILES}
 SELECT DISTINCT index_id, path,

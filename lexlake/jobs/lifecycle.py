@@ -92,7 +92,11 @@ def reader_reload_search(
 
 
 def commit_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the indexes as the stopped writers left them, restart, and report what recovery published."""
+    """Store the indexes as the stopped writers left them, restart, and report what recovery published.
+
+    The unpublished batches are written together, each row under its ``commit_id``, so that one restart
+    publishes any number of them in one pass.
+    """
     root = output_dir or scratch_folder(spark, "indexes")
     changes = timed_changes(spark, data_dir)
     stopped = IndexWriter(spark, root, _WITH_COMMIT_ID)

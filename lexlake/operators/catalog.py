@@ -165,11 +165,11 @@ def apply_calls(catalog: Catalog, calls: DataFrame) -> tuple[Catalog, DataFrame]
     ``purge`` clears an index's metadata, and ``drop`` removes it with everything in it. Nothing is replayed
     call by call: a call's fate depends only on the last open or drop before it and on any clearing after it.
     """
-    calls = materialize(calls.dropDuplicates(["seq"]).withColumn("reason", call_defect()))
+    calls = calls.withColumn("reason", call_defect())
     op, seq = F.col("op"), F.col("seq")
     well_formed = calls.where(F.col("reason").isNull())
     in_context = running(
-        well_formed.select("index_id", "seq", "op"),
+        well_formed.select("index_id", "seq", "op").distinct(),
         ["index_id"],
         ["seq"],
         last_switch=Running("max", F.when(op.isin("open", "drop"), F.struct("seq", "op"))),
@@ -188,7 +188,7 @@ def apply_calls(catalog: Catalog, calls: DataFrame) -> tuple[Catalog, DataFrame]
     )
     lasting = fates.where(F.col("registered") & ~F.col("dropped_later"))
     lasting_writes = keep_matches(well_formed, lasting.where((op == "write") & ~F.col("purged_later")), ["seq"])
-    too_early = keep_matches(well_formed, fates.where((op == "write") & ~F.col("registered")), ["seq"])
+    unregistered = keep_matches(well_formed, fates.where((op == "write") & ~F.col("registered")), ["seq"])
 
     survivors = cascade_delete(catalog, indexes_called(fates, "drop"))
     unpurged = metadata_purge(survivors.metadata, indexes_called(fates, "purge"))
@@ -198,4 +198,5 @@ def apply_calls(catalog: Catalog, calls: DataFrame) -> tuple[Catalog, DataFrame]
         metadata_upsert(unpurged, lasting_writes).drop("outcome"),
     )
     malformed = calls.where(F.col("reason").isNotNull())
-    return updated, malformed.unionByName(too_early.withColumn("reason", F.lit("unregistered_index")))
+    rejected = malformed.unionByName(unregistered.withColumn("reason", F.lit("unregistered_index")))
+    return updated, rejected.dropDuplicates(["seq"])

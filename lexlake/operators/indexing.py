@@ -41,7 +41,8 @@ def tokenize_fields(
     exploded = split.withColumn("dl", F.size("words").cast("long")).select(
         *keys, "dl", F.posexplode(F.concat("words", F.array(*marks))).alias("position", "word")
     )
-    return exploded.select(*keys, "position", F.lower("word").alias("term"), "dl")
+    # Known not to be null, the term is not lower-cased a second time for a later join's null check.
+    return exploded.selectExpr(*keys, "position", "lower(coalesce(word, '')) AS term", "dl")
 
 
 def selected_postings(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.functions.arrays import bind
-from lexlake.functions.strict_json import as_integer, as_string, parse_object
+from lexlake.functions.strict_json import as_integer, as_string, parse_object, parse_string_array
 from lexlake.schema import IndexSchema
 
 # The two file names that live in the catalog instead of the object store.
@@ -41,6 +41,23 @@ def read_manifests(metadata: DataFrame) -> DataFrame:
     return entries.select("index_id", F.explode(F.array(readable)).alias("segments"))
 
 
+def read_managed_files(metadata: DataFrame) -> DataFrame:
+    """Per index with a readable ``.managed.json``: the ``paths`` of the files that it cleans up by itself."""
+    paths = parse_string_array(F.try_validate_utf8(F.col("content").cast("string")))
+    entries = metadata.where(F.col("path") == MANAGED_FILES_PATH).dropDuplicates(["index_id"])
+    return entries.select("index_id", F.explode(F.array(paths)).alias("paths")).dropna()
+
+
+def needed_files(metadata: DataFrame) -> DataFrame:
+    """``index_id, path`` of each file that a segment of a readable manifest consists of."""
+    return (
+        read_manifests(metadata)
+        .select("index_id", F.explode(F.array_distinct("segments.segment_id")).alias("segment_id"))
+        .withColumn("ending", F.explode(F.lit(list(SEGMENT_ENDINGS))))
+        .select("index_id", F.concat("segment_id", "ending").alias("path"))
+    )
+
+
 def manifest_summary(directories: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per registered index: the manifest's ``status`` and, if it is ``ok``, its segment and document counts."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexlake.functions.object_keys import index_id_of, names_index_file, path_of
 from lexlake.functions.times import moment
 from lexlake.operators.catalog import Catalog
-from lexlake.operators.manifests import SEGMENT_ENDINGS, read_manifests
+from lexlake.operators.manifests import SEGMENT_ENDINGS, needed_files, read_managed_files, read_manifests
 from lexlake.plans.joins import flag_matches, keep_matches, union_all, with_counts
 from lexlake.plans.scratch import materialize
 from lexlake.schema import FILE_KEY
@@ -71,17 +71,34 @@ def file_catalog_sync(catalog: Catalog, inventory: DataFrame) -> DataFrame:
 
 def missing_segment_files(catalog: Catalog, inventory: DataFrame) -> DataFrame:
     """The files that a published manifest needs but that are ``not_stored`` or ``marked_deleted``."""
-    needed = (
-        read_manifests(catalog.without_orphans().metadata)
-        .select("index_id", F.explode(F.array_distinct("segments.segment_id")).alias("segment_id"))
-        .withColumn("ending", F.explode(F.lit(list(SEGMENT_ENDINGS))))
-        .select("index_id", F.concat("segment_id", "ending").alias("path"))
-    )
+    needed = needed_files(catalog.without_orphans().metadata)
     problem = F.when(~F.col("stored").eqNullSafe(True), "not_stored").when(F.col("deleted"), "marked_deleted")
     checked = needed.join(_side_by_side(catalog.files.where("deleted"), inventory), FILE_KEY, "left")
     return checked.select(*FILE_KEY, problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+def managed_files_audit(catalog: Catalog, inventory: DataFrame) -> DataFrame:
+    """The segment files on which an index's own list of managed files is wrong.
+
+    A file that is stored or needed but ``unmanaged`` would outlive its segment, and a ``stale_entry`` names a
+    file that is neither. Indexes that are unregistered or have no readable list are left out.
+    """
+    metadata = catalog.without_orphans().metadata
+    lists = materialize(read_managed_files(metadata))
+    sides = [
+        lists.select("index_id", F.explode("paths").alias("path"), F.lit("stale_entry").alias("problem")),
+        needed_files(metadata).union(inventory.select(*FILE_KEY)).withColumn("problem", F.lit("unmanaged")),
+    ]
+    on_one_side_only = (
+        union_all(sides)
+        .where(F.col("path").rlike(_SEGMENT_ENDING))
+        .groupBy(*FILE_KEY)
+        .agg(F.when(F.min("problem") == F.max("problem"), F.min("problem")).alias("problem"))
+        .dropna()
+    )
+    return keep_matches(on_one_side_only, lists, ["index_id"])
+
+
 def find_garbage(catalog: Catalog, inventory: DataFrame, modified_before: datetime) -> DataFrame:
     """``index_id, path, reason, n_bytes`` of files whose index is gone or whose segment is no longer listed.
 

@@ -85,18 +85,16 @@ class SearchIndex(ABC):
 class TableIndex(SearchIndex):
     """Indexes whose three tables are already built."""
 
-    def __init__(self, schema: IndexSchema, documents: DataFrame, postings: DataFrame, statistics: DataFrame):
-        self.schema, self.documents, self.postings, self.statistics = schema, documents, postings, statistics
-
     def only(self, index_ids: list[str]) -> TableIndex:
+        is_named = F.col("index_id").isin(index_ids)
         tables = self.documents, self.postings, self.statistics
-        return TableIndex(self.schema, *(table.where(F.col("index_id").isin(index_ids)) for table in tables))
+        return IndexTables(self.schema, *(table.where(is_named) for table in tables))
 
     def merged(self) -> TableIndex:
         statistics = self.statistics.groupBy(F.lit(ALL_INDEXES).alias("index_id"), "field").agg(
             F.sum("n_docs").alias("n_docs"), F.sum("total_tokens").alias("total_tokens")
         )
-        return TableIndex(self.schema, _as_one_index(self.documents), _as_one_index(self.postings), statistics)
+        return IndexTables(self.schema, _as_one_index(self.documents), _as_one_index(self.postings), statistics)
 
     def reusable(self) -> TableIndex:
         return self
@@ -124,6 +122,16 @@ class TableIndex(SearchIndex):
         return keep_matches(self.postings.where(among_values_of(terms, "term")), terms, TERM_KEY)
 
 
+@dataclass(frozen=True)
+class IndexTables(TableIndex):
+    """Three DataFrames from anywhere, as searchable indexes."""
+
+    schema: IndexSchema
+    documents: DataFrame
+    postings: DataFrame
+    statistics: DataFrame
+
+
 @dataclass(frozen=True)
 class CorpusIndex(SearchIndex):
     """Indexes over a table with one row per document. Only the terms that a search asks for are counted."""

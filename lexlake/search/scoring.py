@@ -33,7 +33,7 @@ class Strategy:
 
     slack: float = 1.0
     max_joined_pairs: int = 2_000_000
-    max_joined_reuse: float = 2.0
+    max_joined_reuse: float = 1.5
 
     @classmethod
     def tiled(cls, slack: float = 1.0) -> Strategy:

@@ -169,4 +169,5 @@ def _best(found: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
         return found
     found_scores = scores[found]
     contenders = found[found_scores >= np.partition(found_scores, -k)[-k] - _ROUNDING_MARGIN]
-    return contenders[np.lexsort((contenders, -scores[contenders].round(SCORE_DECIMALS)))[:k]]
+    rounded = np.floor(scores[contenders] * 10.0**SCORE_DECIMALS + 0.5)
+    return contenders[np.lexsort((contenders, -rounded))[:k]]

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.functions.object_keys import INDEX_PREFIX
+from lexlake.functions.object_keys import INDEX_PREFIX, object_key
 from lexlake.operators.catalog import Catalog
 from lexlake.operators.object_store import file_inventory
 from lexlake.plans.joins import drop_matches, keep_matches, union_all
@@ -72,6 +72,18 @@ class Backup:
             raise BackupMismatchError(f"the copy differs from its source, for example in {examples}")
         return copied
 
+    def restore(self) -> tuple[Catalog, DataFrame]:
+        """The copy as a catalog and as objects, ready for ``CatalogStore`` or a database, and ``write_files``."""
+        files = self.entries("store")
+        listed = files.select(*FILE_KEY, F.lit(False).alias("deleted"))
+        objects = files.select(
+            object_key(*FILE_KEY).alias("object_key"),
+            F.lit(True).alias("is_file"),
+            F.octet_length("content").cast("long").alias("content_length"),
+            "content",
+        )
+        return Catalog(self._tables.read("finished"), listed, self.entries("catalog")), objects
+
 
 def _checksums(sources: dict[str, DataFrame]) -> DataFrame:
     entries = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())

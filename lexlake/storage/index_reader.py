@@ -15,6 +15,7 @@ versions have overtaken. A segment's ``rejected`` table keeps the changes that c
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,21 @@ from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, CommitLog
 
 VERSION_KEY = [*DOCUMENT_KEY, "seq", "segment"]
-PACKED_SUFFIX = "-packed"
 
+_PACKED_SUFFIX = "-packed"
 _VERSION_COLUMNS = (
     "index_id string, doc_id bigint, seq bigint, live boolean, lengths array<struct<field: string, dl: bigint>>"
 )
 
 
+def new_segment_id(packed: bool) -> str:
+    return uuid.uuid4().hex + (_PACKED_SUFFIX if packed else "")
+
+
+def is_packed(segment: str) -> bool:
+    return segment.endswith(_PACKED_SUFFIX)
+
+
 class IndexFolder:
     """The root of some stored indexes. Segments never change, so each of their tables is listed only once."""
 
@@ -57,7 +66,7 @@ class IndexFolder:
         folder = self.segment_table(segment, name)
         if folder in self._scans:
             rows = self._scans[folder]
-        elif segment.endswith(PACKED_SUFFIX):
+        elif is_packed(segment):
             rows = self._scans[folder] = self.spark.read.schema(schema).parquet(folder)
         elif index_ids is None or len(index_ids) > MAX_PROBED_PREFIXES:
             rows = self._scans[folder] = index_scan(self.spark, folder, schema)

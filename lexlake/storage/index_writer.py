@@ -20,8 +20,9 @@ from lexlake.plans.sizing import shuffle_width
 from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.sources.folders import Folder
 from lexlake.sources.index_tables import write_clustered
+from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, check_label
-from lexlake.storage.index_reader import PACKED_SUFFIX, VERSION_KEY, IndexFolder, Snapshot
+from lexlake.storage.index_reader import VERSION_KEY, IndexFolder, Snapshot, is_packed, new_segment_id
 
 _SORT_ORDER = {"versions": ["doc_id"], "postings": ["term", "doc_id"], "statistics": ["field"]}
 
@@ -62,6 +63,12 @@ class IndexWriter:
         self._stage(keep_matches(changes, indexes, ["index_id"]), label, packed=False, replaces=indexes)
         return self.commit(label)
 
+    def drop(self, indexes: DataFrame, label: str) -> Snapshot:
+        """Remove everything that ``indexes`` hold. Readers on earlier commits still see it."""
+        fields = "".join(f", {field.name} {field.data_type}" for field in self.schema.fields)
+        no_changes = empty_table(self._spark, f"index_id string, doc_id bigint, seq bigint, op string{fields}")
+        return self.rebuild(indexes, no_changes, label)
+
     def stage(self, changes: DataFrame, label: str, keep_versions: bool = False) -> None:
         """Write a batch as a segment that no reader sees yet. A label that is already staged is skipped.
 
@@ -111,7 +118,7 @@ class IndexWriter:
         old = self.snapshot()
         if len(old.segments) <= 1 and not old.commit.content["retired"]:
             return old
-        segment = uuid.uuid4().hex
+        segment = new_segment_id(packed=False)
         postings = old.without_retired(old.written_postings)
         self._write_segment(
             segment,
@@ -136,7 +143,7 @@ class IndexWriter:
             raise ValueError(f"labels that start with '_' are the writer's own: {label!r}")
         if self._staged.has(label):
             return
-        segment = uuid.uuid4().hex + (PACKED_SUFFIX if packed else "")
+        segment = new_segment_id(packed)
         run_together(
             self._spark,
             lambda: self._index_batch(segment, changes, keep_versions),
@@ -148,7 +155,7 @@ class IndexWriter:
         self._staged.create_json(label, staged)
 
     def _index_batch(self, segment: str, changes: DataFrame, keep_versions: bool) -> None:
-        """The text is clustered by index once. All tables inherit that, so no posting is ever shuffled."""
+        """All tables inherit the partitions of the text, so no posting is ever shuffled."""
         typed = accepted_changes(changes).select(
             "index_id",
             F.col("doc_id").cast("long"),
@@ -157,7 +164,7 @@ class IndexWriter:
             *(F.col(field.name).cast(field.data_type) for field in self.schema.fields),
         )
         unique = latest(typed, [*DOCUMENT_KEY, "seq"] if keep_versions else DOCUMENT_KEY)
-        batch = materialize(unique.repartitionByRange(*DOCUMENT_KEY, "seq"))
+        batch = materialize(unique if is_packed(segment) else unique.repartitionByRange(*DOCUMENT_KEY))
         each_length = (
             F.struct(F.lit(name).alias("field"), F.size(words(name)).cast("long").alias("dl"))
             for name in self.schema.searchable
@@ -171,8 +178,8 @@ class IndexWriter:
         )
 
     def _write_segment(self, segment: str, versions: DataFrame, postings: DataFrame, statistics: DataFrame) -> None:
-        """Write the three tables side by side; ``versions`` and ``postings`` must be clustered by index."""
-        packed = segment.endswith(PACKED_SUFFIX)
+        """Write the three tables side by side. Unless they are packed, rows must come clustered by index."""
+        packed = is_packed(segment)
         if not packed:
             # Few rows, but a file per index: by size alone, one task would have to write them all.
             statistics = statistics.repartition(shuffle_width(self._spark), "index_id")

@@ -186,6 +186,8 @@ class _Maker:
         entries = {(self.catalog_id() or "gone", self.pick(PATHS[2:])): self.content() for _ in range(60)}
         entries |= {(f"m{number}", "meta.json"): content for number, content in enumerate(odd_manifests)}
         entries |= {(index_id, "meta.json"): manifest(first) for index_id in ("hot", "Hot", "007")}
+        managed = {"hot": b'["s1.terms", "s9.store", "x"]', "007": b"[]", "": b'["a", 1]', "f00d": b"[], []"}
+        entries |= {(index_id, ".managed.json"): content for index_id, content in managed.items()}
         return self.with_repeats([(*key, content) for key, content in entries.items()])
 
     def catalog_calls(self) -> list[tuple]:

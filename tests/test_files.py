@@ -91,6 +91,10 @@ def test_a_stopped_backup_resumes_and_a_damaged_one_is_noticed(spark, awkward_di
     assert 0 < Backup(spark, root).verify().count() < len(expected)
     assert_same_rows(jobs.index_backup(spark, awkward_dir, root, waves=1).collect(), expected)
 
+    copy_of_copy = Backup(spark, f"{root}-restored")
+    copy_of_copy.copy(*Backup(spark, root).restore())
+    assert_same_rows(copy_of_copy.verify().collect(), expected)
+
     # An entry that is made up for the test and that the source never had.
     first_part = CommitLog(spark, root).get(0).content["store"][0]["folder"]
     stray = pa.table({"index_id": ["hot"], "path": ["stray"], "content": [b"x"]})

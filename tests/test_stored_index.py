@@ -103,13 +103,14 @@ def test_compaction_keeps_results_earlier_readers_and_removals(spark, root):
     assert contents(writer.append(changes(spark, FIRST[1]), "late-copy")) == contents(after)
 
 
-def test_a_rebuild_replaces_only_the_chosen_indexes(spark, root):
+def test_a_rebuild_or_a_drop_touches_only_the_chosen_indexes(spark, root):
     writer = IndexWriter(spark, root)
     writer.build(changes(spark, *FIRST), "first")
     fresh = (1, "add", "a", 1, "from the source of truth", None)
     chosen = table(spark, "index_id string", [("a",)])
     rebuilt = writer.rebuild(chosen, changes(spark, fresh, (99, "delete", "007", 1, None, None)), "rebuild")
     assert contents(rebuilt) == bulk_contents(spark, fresh, FIRST[2])
+    assert contents(writer.drop(chosen, "drop")) == bulk_contents(spark, FIRST[2])
 
 
 def test_the_rebuild_job_publishes_readable_manifests(spark, sample_dir, root):
