@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -111,7 +112,9 @@ class TableIndex(SearchIndex):
         return materialize(self.postings_of(terms)), self.statistics
 
     def document_terms(self, documents: DataFrame | None = None) -> DataFrame:
-        postings = self.postings if documents is None else keep_matches(self.postings, documents, DOCUMENT_KEY)
+        postings = self.postings
+        if documents is not None:
+            postings = self._select_postings(lambda rows: keep_matches(rows, documents, DOCUMENT_KEY))
         return postings.groupBy(*DOCUMENT_KEY, "term").agg(F.sum("tf").alias("tf"))
 
     def vocabulary(self) -> DataFrame:
@@ -119,7 +122,11 @@ class TableIndex(SearchIndex):
 
     def _scan(self, terms: DataFrame) -> DataFrame:
         """A few terms become a filter that reaches the term-sorted files."""
-        return keep_matches(self.postings.where(among_values_of(terms, "term")), terms, TERM_KEY)
+        is_named = among_values_of(terms, "term")
+        return self._select_postings(lambda rows: keep_matches(rows.where(is_named), terms, TERM_KEY))
+
+    def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return select(self.postings)
 
 
 @dataclass(frozen=True)

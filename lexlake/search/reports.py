@@ -126,4 +126,4 @@ def compare_hits(queries: DataFrame, before: DataFrame, after: DataFrame) -> Dat
 def _hits_with_fields(index: SearchIndex, queries: DataFrame) -> DataFrame:
     index = index.covering(queries)
     stored = index.documents.select(*DOCUMENT_KEY, *index.schema.stored)
-    return lookup(match_any(index, queries), stored, DOCUMENT_KEY, "inner")
+    return lookup(materialize(match_any(index, queries)), stored, DOCUMENT_KEY, "inner")

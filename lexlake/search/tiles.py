@@ -82,7 +82,7 @@ def _grid(lengths: DataFrame, clauses: DataFrame, tasks: int) -> DataFrame:
     """How many shards and blocks each index needs, both to fit in memory and to keep the tasks busy."""
     readers = clauses.groupBy(*POSTING_LIST_KEY).agg(F.count("*").cast("double").alias("n_readers"))
     to_fit_memory = F.ceil(F.sum("df") / POSTINGS_PER_TILE)
-    to_fill_tasks = F.least(F.ceil(F.sum(F.col("df") * F.col("n_readers")) / PAIRS_PER_TASK), F.lit(tasks))
+    to_fill_tasks = F.least(F.ceil(F.sum(F.col("df") * F.col("n_readers")) / PAIRS_PER_TASK), F.lit(4 * tasks))
     return (
         lengths.join(readers, POSTING_LIST_KEY)
         .groupBy("index_id")

@@ -16,6 +16,7 @@ versions have overtaken. A segment's ``rejected`` table keeps the changes that c
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,7 +135,7 @@ class Snapshot(TableIndex):
 
     @cached_property
     def postings(self) -> DataFrame:
-        return self.without_retired(self.written_postings).drop("seq", "segment")
+        return self._select_postings(lambda rows: rows)
 
     @cached_property
     def statistics(self) -> DataFrame:
@@ -162,6 +163,10 @@ class Snapshot(TableIndex):
             return rows
         return rows.join(self._retired.select(*VERSION_KEY), VERSION_KEY, "left_anti").select(rows.columns)
 
+    def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Selecting comes first, so that only the wanted postings meet the retired versions in a shuffle."""
+        return self.without_retired(select(self.written_postings)).drop("seq", "segment")
+
     @cached_property
     def _retired(self) -> DataFrame:
         schema = f"{_VERSION_COLUMNS}, segment string"
