@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -24,12 +23,12 @@ class Bm25:
 
     def weight(self) -> Column:
         """What a posting adds to a score, from the columns tf, dl, df, n_docs and avgdl. Always positive."""
-        return rarity() * self.saturation()(F.col("tf"), F.col("dl"), F.col("avgdl"))
+        return rarity() * saturation(F.col("tf"), F.col("dl"), F.col("avgdl"), self.k1, self.b)
 
-    def saturation(self) -> Callable:
-        """The factor of the weight that depends on ``(tf, dl, avgdl)``, given as columns or as arrays."""
-        k1, b = self.k1, self.b
-        return lambda tf, dl, avgdl: (k1 + 1) * tf / (tf + k1 * (1 - b + b * dl / avgdl))
+
+def saturation(tf, dl, avgdl, k1, b):
+    """The factor of a weight that depends on the posting. It takes numbers, Spark columns or arrays."""
+    return (k1 + 1) * tf / (tf + k1 * (1 - b + b * dl / avgdl))
 
 
 def rarity() -> Column:

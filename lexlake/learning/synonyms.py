@@ -9,7 +9,7 @@ from lexlake.functions.bm25 import highest_first
 from lexlake.functions.text import term_set, words
 from lexlake.operators.indexing import field_texts, tokenize_fields
 from lexlake.operators.search_log import query_rewrites
-from lexlake.plans.joins import fan_out, keep_matches, lookup, union_all
+from lexlake.plans.joins import fan_out, keep_matches, lookup, prefilter, union_all
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, QUERY_KEY, IndexSchema
@@ -123,7 +123,7 @@ def _context_profiles(documents: DataFrame, schema: IndexSchema, terms: DataFram
     texts = field_texts(documents, schema).select(words("text").alias("words"))
     wanted = keep_matches(shares.where(F.col("share") <= max_share), terms, ["term"])
     together = (
-        keep_matches(texts.select(F.inline(F.transform("words", in_context))), materialize(wanted), ["term"])
+        prefilter(texts.select(F.inline(F.transform("words", in_context))), materialize(wanted), ["term"])
         .select("term", F.explode("around").alias("word"))
         .groupBy("term", F.lower("word").alias("context"))
         .agg(F.count("*").alias("observed"))

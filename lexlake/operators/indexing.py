@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.arrays import value_counts, value_positions
 from lexlake.functions.text import tokens, words
-from lexlake.plans.joins import keep_matches
+from lexlake.plans.joins import prefilter
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, IndexSchema
 
 POSTINGS_SCHEMA = "index_id string, field string, term string, doc_id bigint, tf bigint, dl bigint"
@@ -54,13 +54,13 @@ def selected_postings(
 ) -> DataFrame:
     """The postings of the ``(index_id, term)`` rows of a table, and of ``EVERY_DOCUMENT`` if asked for.
 
-    When the table is small, Spark applies it to the tokens before they are counted.
+    The table is a ``prefilter``. When it is small, Spark applies it to the tokens before they are counted.
     """
     if mark_documents:
         terms = terms.select("index_id", F.explode(F.array("term", F.lit(EVERY_DOCUMENT))).alias("term"))
     occurrences = tokenize_fields(documents, schema, keep, mark_documents)
     postings = occurrences.groupBy(*POSTING_LIST_KEY, "doc_id", "dl", *keep).agg(F.count("*").alias("tf"))
-    return keep_matches(postings, terms, TERM_KEY)
+    return prefilter(postings, terms, TERM_KEY)
 
 
 def build_postings(documents: DataFrame, schema: IndexSchema, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,8 +14,6 @@ from lexlake.plans.ranking import top_k
 from lexlake.plans.running import OrderedGroups, Running
 from lexlake.schema import FILE_KEY
 
-_MAX_VALUE_BYTES = 2**31 - 1
-
 
 def path_exists(requests: DataFrame, metadata: DataFrame, objects: DataFrame) -> DataFrame:
     """Each request with the ``route`` that answers it and whether its path was ``found`` there.
@@ -32,45 +30,35 @@ def path_exists(requests: DataFrame, metadata: DataFrame, objects: DataFrame) ->
 def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 16_384) -> DataFrame:
     """``request_id, status, bytes`` for distinct range requests: ``ok``, ``not_found`` or ``bad_range``.
 
-    Requests are joined to blocks of files. A request then handles only the bytes near its range, and the
-    requests for one large, popular file spread over its blocks.
+    Ranges are first checked against the files' lengths, and the valid ones are then joined to the blocks that
+    they touch. A request thus handles only the bytes near its range, however large the file.
     """
-    start, end, block = F.col("range_start"), F.col("range_end"), F.col("block")
+    start, end, block, length = (F.col(name) for name in ("range_start", "range_end", "block", "length"))
     offset = block * block_bytes
-    blocks = (
-        objects.where("is_file")
-        .select("object_key", "content", F.octet_length("content").alias("length"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), _div(F.col("length"), block_bytes))))
-        .withColumn("content", F.substring("content", offset + 1, block_bytes))
+    files = objects.where("is_file").withColumn("length", F.octet_length("content"))
+    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), _div(length, block_bytes)))).select(
+        "object_key", "block", F.substring("content", offset + 1, block_bytes).alias("content")
     )
 
-    # Every request also visits block 0, which tells a range beyond the file's end from a missing file.
-    plausible = (start >= 0) & (start <= end) & (end <= _MAX_VALUE_BYTES)
-    first_block, last_block = _div(start, block_bytes), _div(F.greatest(start, end - 1), block_bytes)
-    with_touched = F.array_union(F.array(F.lit(0)), F.sequence(first_block, last_block))
-    visits = requests.select(
-        "request_id",
-        "range_start",
-        "range_end",
-        object_key(*FILE_KEY).alias("object_key"),
-        F.explode(F.when(plausible, with_touched).otherwise(F.array(F.lit(0)))).alias("block"),
+    fits = (start >= 0) & (start <= end) & (end <= length)
+    touched = F.when(fits & (start < end), F.sequence(_div(start, block_bytes), _div(end - 1, block_bytes)))
+    keyed = requests.withColumn("object_key", object_key(*FILE_KEY))
+    visits = (
+        lookup(keyed, files.select("object_key", "length"), ["object_key"])
+        .withColumn("status", F.when(length.isNull(), "not_found").when(fits, "ok").otherwise("bad_range"))
+        .withColumn("block", F.explode_outer(touched))
     )
     skipped = F.greatest(start - offset, F.lit(0))
-    piece = F.when(
-        plausible & (end <= F.col("length")) & (block >= first_block),
-        F.struct("block", F.substring("content", skipped + 1, end - offset - skipped).alias("bytes")),
-    )
+    piece = F.struct("block", F.substring("content", skipped + 1, end - offset - skipped).alias("bytes"))
     gathered = (
         lookup(visits, blocks, ["object_key", "block"])
-        .select("request_id", "length", piece.alias("piece"))
-        .groupBy("request_id")
-        .agg(F.max("length").alias("length"), F.sort_array(F.collect_list("piece"))["bytes"].alias("pieces"))
+        .select("request_id", "status", F.when(block.isNotNull(), piece).alias("piece"))
+        .groupBy("request_id", "status")
+        .agg(F.sort_array(F.collect_list("piece"))["bytes"].alias("pieces"))
     )
-    is_ok = F.size("pieces") > 0
-    status = F.when(F.col("length").isNull(), "not_found").when(is_ok, "ok").otherwise("bad_range")
     # Casts between binary and string keep the bytes as they are.
     joined = F.array_join(F.col("pieces").cast("array<string>"), "").cast("binary")
-    return gathered.select("request_id", status.alias("status"), F.when(is_ok, joined).alias("bytes"))
+    return gathered.select("request_id", "status", F.when(F.col("status") == "ok", joined).alias("bytes"))
 
 
 def merge_ranges(requests: DataFrame) -> DataFrame:

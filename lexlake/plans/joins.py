@@ -43,6 +43,16 @@ def drop_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, table.select(*keys).distinct(), keys, "left_anti").select(rows.columns)
 
 
+def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose string key ``table`` has, and very rarely those of another key, ahead of an exact join.
+
+    Comparing one hash is several times cheaper per row than comparing the keys, and far more of them fit into
+    a broadcast. All rows of a key pass or fail together.
+    """
+    key_hash = F.xxhash64(*keys)
+    return rows.join(table.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted"), "left_semi")
+
+
 def with_counts(rows: DataFrame, key: str, *counts: DataFrame) -> DataFrame:
     """Attach tables of counts that have one row per key. A key that a table lacks counts 0 there."""
     joined = reduce(lambda left, right: left.join(right, key, "left"), counts, rows)

@@ -7,19 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.functions.bm25 import Bm25, highest_first
+from lexlake.functions.bm25 import Bm25, rarity, saturation
 from lexlake.functions.text import normalized_query
-from lexlake.plans.joins import drop_matches, fan_out, keep_matches, lookup, union_all
+from lexlake.plans.joins import drop_matches, keep_matches, lookup
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
-from lexlake.schema import DOCUMENT_KEY, HIT_KEY, POSTING_LIST_KEY, QUERY_KEY, TERM_KEY
+from lexlake.schema import POSTING_LIST_KEY, QUERY_KEY, TERM_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.queries import EqualQueries, analyze, clauses_of
 from lexlake.search.ranked import batch_search
-from lexlake.search.scoring import list_statistics
+from lexlake.search.scoring import WeightedLists, best_documents, list_statistics
+from lexlake.search.tiles import Weighting
 
 GRADED_PAIR = ["query_id", "doc_id"]
 
@@ -54,40 +55,39 @@ def score_tuning(
 ) -> DataFrame:
     """``k1, b, n_queries, mrr``: how early each setting ranks a document graded ``min_grade`` or better.
 
-    Queries and postings are paired once, and all settings are scored side by side.
+    Each query under each setting is a trial of its own, and all trials are one search over the same postings.
     """
     relevant = labels.where(F.col("grade") >= min_grade)
     judged = materialize(keep_matches(queries, relevant, ["query_id"]).distinct())
     equal = EqualQueries(analyze(judged, index.schema))
-    clauses = materialize(clauses_of(equal.distinct()))
-    postings, statistics = index.covering(clauses).scoring_tables(clauses)
-
-    def described(setting: Bm25, *more: Column) -> Column:
-        return F.struct(F.lit(float(setting.k1)).alias("k1"), F.lit(float(setting.b)).alias("b"), *more)
-
-    settings = list(dict.fromkeys(settings))
-    measured = lookup(postings, list_statistics(postings, statistics), POSTING_LIST_KEY)
-    weights = {f"weight_{number}": setting.weight() for number, setting in enumerate(settings)}
-    weighted = measured.withColumns(weights).select(*POSTING_LIST_KEY, "doc_id", *weights)
-    sums = (described(setting, F.sum(name).alias("score")) for setting, name in zip(settings, weights))
-    scores = (
-        fan_out(weighted, clauses, POSTING_LIST_KEY, DOCUMENT_KEY)
-        .groupBy(*HIT_KEY)
-        .agg(F.array(*sums).alias("scores"))
-        .select(*HIT_KEY, F.inline("scores"))
-    )
-    hits = top_k(scores, ["query_id", "index_id", "k1", "b"], [highest_first("score"), "doc_id"], k)
-    found = keep_matches(equal.share(hits), relevant, GRADED_PAIR).select("query_id", "k1", "b", "rank")
-    tried = judged.select("query_id", F.inline(F.array(*map(described, settings))))
-    untried = judged.sparkSession.range(1).select(F.inline(F.array(*map(described, settings))))
-    reciprocal_rank = F.when(F.col("query_id").isNotNull(), F.coalesce(1 / F.col("rank"), F.lit(0.0)))
-    return (
-        union_all([found, tried, untried])
+    parameters = sorted({(float(setting.k1), float(setting.b)) for setting in settings})
+    each_setting = F.inline(F.array(*(F.struct(F.lit(k1).alias("k1"), F.lit(b).alias("b")) for k1, b in parameters)))
+    trials = equal.distinct().select("*", each_setting)
+    trials = materialize(trials.withColumn("trial", F.monotonically_increasing_id()))
+
+    hits = _best_hits_of_trials(index, trials, k).join(trials.select("trial", *QUERY_KEY, "k1", "b"), "trial")
+    totals = (
+        keep_matches(equal.share(hits), relevant, GRADED_PAIR)
         .groupBy("query_id", "k1", "b")
         .agg(F.min("rank").alias("rank"))
         .groupBy("k1", "b")
-        .agg(F.count("query_id").alias("n_queries"), F.avg(reciprocal_rank).alias("mrr"))
+        .agg(F.sum(1 / F.col("rank")).alias("total"))
     )
+    grid = judged.agg(F.count("*").alias("n_queries")).select(each_setting, "n_queries")
+    mrr = F.try_divide(F.coalesce("total", F.lit(0.0)), "n_queries")
+    return grid.join(totals, ["k1", "b"], "left").select("k1", "b", "n_queries", mrr.alias("mrr"))
+
+
+def _best_hits_of_trials(index: SearchIndex, trials: DataFrame, k: int) -> DataFrame:
+    def weight(posting, clause):
+        return posting["rarity"] * saturation(posting["tf"], posting["dl"], posting["avgdl"], clause["k1"], clause["b"])
+
+    clauses = materialize(clauses_of(trials.drop("query_id").withColumnRenamed("trial", "query_id")))
+    postings, statistics = index.covering(clauses).scoring_tables(clauses)
+    lists = list_statistics(postings, statistics)
+    measured = lookup(postings, lists.select(*POSTING_LIST_KEY, "avgdl", rarity().alias("rarity")), POSTING_LIST_KEY)
+    hits = best_documents(WeightedLists(measured, lists, Weighting(weight)), clauses, k)
+    return hits.select(F.col("query_id").alias("trial"), "doc_id", "rank")
 
 
 def zero_hit_queries(index: SearchIndex, requests: DataFrame) -> DataFrame:

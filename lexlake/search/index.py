@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lexlake.operators import indexing
 from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
-from lexlake.plans.joins import keep_matches, with_counts
+from lexlake.plans.joins import keep_matches, prefilter, with_counts
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import among_values_of, few_values
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
@@ -25,7 +25,8 @@ class SearchIndex(ABC):
 
     ``documents`` has the key and stored fields of each document, ``postings`` one row per document, field and
     term, and ``statistics`` the document count and token total per index and field. The ``terms`` that the
-    methods take is a table with ``index_id`` and ``term``.
+    methods take is a table with ``index_id`` and ``term``; it acts as a ``prefilter``, so a result may hold the
+    complete lists of a few other terms too.
     """
 
     schema: IndexSchema
@@ -123,7 +124,7 @@ class TableIndex(SearchIndex):
     def _scan(self, terms: DataFrame) -> DataFrame:
         """A few terms become a filter that reaches the term-sorted files."""
         is_named = among_values_of(terms, "term")
-        return self._select_postings(lambda rows: keep_matches(rows.where(is_named), terms, TERM_KEY))
+        return self._select_postings(lambda rows: prefilter(rows.where(is_named), terms, TERM_KEY))
 
     def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return select(self.postings)
@@ -177,7 +178,7 @@ class CorpusIndex(SearchIndex):
             .groupBy(*POSTING_LIST_KEY, "doc_id")
             .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         )
-        return keep_matches(positions, terms, TERM_KEY)
+        return prefilter(positions, terms, TERM_KEY)
 
     def scoring_tables(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
         marked = materialize(indexing.selected_postings(self.corpus, self.schema, terms, mark_documents=True))

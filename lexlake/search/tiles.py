@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.functions.bm25 import SCORE_DECIMALS
+from lexlake.functions import bm25
 from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import shuffle_width
@@ -26,6 +26,7 @@ from lexlake.schema import POSTING_LIST_KEY
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(bm25)
 
 POSTINGS_PER_TILE = 500_000
 CLAUSES_PER_TILE = 200_000
@@ -35,7 +36,7 @@ _TILE = ["index_id", "shard", "block"]
 _HITS = "index_id string, query_id bigint, doc_id bigint, score double, n_hits bigint"
 # Looking one document up in a list costs about as much as adding this many of the list's postings.
 _LOOKUP_COST = 4
-_ROUNDING_MARGIN = 2 * 10.0**-SCORE_DECIMALS
+_ROUNDING_MARGIN = 2 * 10.0**-bm25.SCORE_DECIMALS
 
 
 @dataclass(frozen=True)
@@ -169,5 +170,5 @@ def _best(found: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
         return found
     found_scores = scores[found]
     contenders = found[found_scores >= np.partition(found_scores, -k)[-k] - _ROUNDING_MARGIN]
-    rounded = np.floor(scores[contenders] * 10.0**SCORE_DECIMALS + 0.5)
+    rounded = np.floor(scores[contenders] * 10.0**bm25.SCORE_DECIMALS + 0.5)
     return contenders[np.lexsort((contenders, -rounded))[:k]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexlake.functions.bm25 import Bm25, rarity
+from lexlake.functions.bm25 import Bm25, rarity, saturation
 from lexlake.functions.times import epoch_micros
 from lexlake.operators.indexing import EVERY_DOCUMENT, selected_postings
 from lexlake.plans.joins import union_all
@@ -40,10 +40,9 @@ def snapshot_search(
     versions = versions.withColumns({name: F.coalesce(epoch_micros(F.col(name)), F.lit(_NEVER)) for name in _PERIOD})
     marked = materialize(selected_postings(versions, schema, clauses, _PERIOD, mark_documents=True))
     postings = marked.where(F.col("term") != EVERY_DOCUMENT)
-    saturation = bm25.saturation()
 
     def weight(posting, clause):
-        return clause["rarity"] * saturation(posting["tf"], posting["dl"], clause["avgdl"])
+        return clause["rarity"] * saturation(posting["tf"], posting["dl"], clause["avgdl"], bm25.k1, bm25.b)
 
     def is_visible(posting, clause):
         return (posting["visible_from"] <= clause["as_of"]) & (posting["visible_to"] > clause["as_of"])
