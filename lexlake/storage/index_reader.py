@@ -124,6 +124,15 @@ class Snapshot(TableIndex):
         positions = ["positions array<int>"] if self.schema.positions else []
         return self._table("postings", ", ".join([POSTINGS_SCHEMA, *positions, "seq bigint"]))
 
+    @cached_property
+    def retired(self) -> DataFrame:
+        """The keys and lengths of the written versions that others have overtaken."""
+        schema = f"{_VERSION_COLUMNS}, segment string"
+        folders = [self._folder.retired_table(name) for name in self.commit.content["retired"]]
+        if not folders:
+            return empty_table(self._spark, schema)
+        return self._own(self._spark.read.schema(schema).parquet(*folders))
+
     @cached_property
     def versions(self) -> DataFrame:
         """The last change of every document that the indexes have heard of, removals included."""
@@ -140,7 +149,7 @@ class Snapshot(TableIndex):
     @cached_property
     def statistics(self) -> DataFrame:
         written = self._table("statistics", "index_id string, field string, n_docs bigint, total_tokens bigint")
-        lengths = self._retired.select("index_id", F.inline("lengths"))
+        lengths = self.retired.select("index_id", F.inline("lengths"))
         taken_back = lengths.selectExpr("index_id", "field", "-1 AS n_docs", "-dl AS total_tokens")
         return (
             union_all([written, taken_back])
@@ -161,20 +170,12 @@ class Snapshot(TableIndex):
         """The rows of ``written_versions`` or ``written_postings`` that no other version has overtaken."""
         if not self.commit.content["retired"]:
             return rows
-        return rows.join(self._retired.select(*VERSION_KEY), VERSION_KEY, "left_anti").select(rows.columns)
+        return rows.join(self.retired.select(*VERSION_KEY), VERSION_KEY, "left_anti").select(rows.columns)
 
     def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Selecting comes first, so that only the wanted postings meet the retired versions in a shuffle."""
         return self.without_retired(select(self.written_postings)).drop("seq", "segment")
 
-    @cached_property
-    def _retired(self) -> DataFrame:
-        schema = f"{_VERSION_COLUMNS}, segment string"
-        folders = [self._folder.retired_table(name) for name in self.commit.content["retired"]]
-        if not folders:
-            return empty_table(self._spark, schema)
-        return self._own(self._spark.read.schema(schema).parquet(*folders))
-
     def _table(self, name: str, schema: str) -> DataFrame:
         if not self.segments:
             return empty_table(self._spark, f"{schema}, segment string")

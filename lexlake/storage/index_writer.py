@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.text import words
 from lexlake.operators.documents import accepted_changes, is_add, rejected_changes
-from lexlake.operators.indexing import build_postings, field_stats
+from lexlake.operators.indexing import build_postings, sum_field_lengths
 from lexlake.plans.joins import drop_matches, keep_matches
 from lexlake.plans.ranking import latest, top_k
 from lexlake.plans.scratch import materialize, run_together, scratch_scope
@@ -24,6 +24,8 @@ from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, check_label
 from lexlake.storage.index_reader import VERSION_KEY, IndexFolder, Snapshot, is_packed, new_segment_id
 
+SEGMENTS_PER_MERGE = 8
+
 _SORT_ORDER = {"versions": ["doc_id"], "postings": ["term", "doc_id"], "statistics": ["field"]}
 
 
@@ -40,7 +42,7 @@ class IndexWriter:
         self._log = self._folder.log
         self._staged = Folder(spark, f"{root}/_staged")
         if not self._log.labels():
-            empty = {"schema": asdict(schema), "segments": [], "retired": [], "rejected": []}
+            empty = {"schema": asdict(schema), "segments": [], "merges": [], "retired": [], "rejected": []}
             self._log.publish(None, "_create", empty)
         elif (existing := self.snapshot().schema) != schema:
             raise ValueError(f"the indexes under {root} were created with another schema: {existing}")
@@ -88,14 +90,11 @@ class IndexWriter:
         if not self._staged.has(label):
             raise LookupError(f"no batch has been staged as {label!r}")
         parent, staged = self._log.latest(), self._staged.read_json(label)
-        content = dict(parent.content)
-        for name in ("segments", "rejected"):
-            content[name] = [*content[name], staged["segment"]]
+        added = {"segments": staged["segment"], "merges": 0, "rejected": staged["segment"]}
+        content = parent.content | {name: [*parent.content[name], value] for name, value in added.items()}
         if parent.content["segments"] or staged["keeps_versions"]:
-            name = uuid.uuid4().hex
             overtaken = self._overtaken(replace(parent, content=content), staged)
-            overtaken.write.parquet(self._folder.retired_table(name))
-            content["retired"] = [*content["retired"], name]
+            content["retired"] = [*content["retired"], self._write_retired(overtaken)]
         return Snapshot(self._folder, self._log.publish(parent, label, content))
 
     def pending(self) -> list[str]:
@@ -118,16 +117,38 @@ class IndexWriter:
         old = self.snapshot()
         if len(old.segments) <= 1 and not old.commit.content["retired"]:
             return old
-        segment = new_segment_id(packed=False)
+        return self._merge(old, n_kept=0, packed=False)
+
+    def merge_recent(self) -> Snapshot:
+        """Merge each run of ``SEGMENTS_PER_MERGE`` incremental segments that have been merged equally often.
+
+        Called after every append, this keeps the segments few and rewrites a posting a logarithmic number of times.
+        """
+        snapshot = self.snapshot()
+        while (n_kept := len(snapshot.segments) - SEGMENTS_PER_MERGE) >= 0:
+            run, merges = snapshot.segments[n_kept:], snapshot.commit.content["merges"][n_kept:]
+            if len(set(merges)) > 1 or not all(map(is_packed, run)):
+                break
+            snapshot = self._merge(snapshot, n_kept, packed=True)
+        return snapshot
+
+    def _merge(self, old: Snapshot, n_kept: int, packed: bool) -> Snapshot:
+        """Publish a commit in which all but the first ``n_kept`` segments have become one."""
+        kept, segment, content = old.segments[:n_kept], new_segment_id(packed), old.commit.content
+        is_kept = F.col("segment").isin(kept)
         postings = old.without_retired(old.written_postings)
         self._write_segment(
             segment,
-            versions=old.versions.drop("segment").repartitionByRange(*DOCUMENT_KEY),
-            postings=postings.drop("segment").repartitionByRange("index_id", "term", "doc_id"),
-            statistics=old.statistics,
+            old.versions.where(~is_kept).drop("segment").repartitionByRange(*DOCUMENT_KEY),
+            postings.where(~is_kept).drop("segment").repartitionByRange("index_id", "term", "doc_id"),
         )
-        content = {**old.commit.content, "segments": [segment], "retired": [], "rejected": []}
-        return Snapshot(self._folder, self._log.publish(old.commit, f"_compact-{segment}", content))
+        merged = {
+            "segments": [*kept, segment],
+            "merges": [*content["merges"][:n_kept], content["merges"][n_kept] + 1],
+            "retired": [self._write_retired(old.retired.where(is_kept))] if kept else [],
+            "rejected": content["rejected"] if packed else [],
+        }
+        return Snapshot(self._folder, self._log.publish(old.commit, f"_merge-{segment}", content | merged))
 
     @scratch_scope()
     def _stage(
@@ -174,12 +195,12 @@ class IndexWriter:
             segment,
             versions=batch.select(*DOCUMENT_KEY, "seq", "live", lengths, *self.schema.stored),
             postings=build_postings(batch.where("live"), self.schema, keep=["seq"]),
-            statistics=field_stats(batch.where("live"), self.schema),
         )
 
-    def _write_segment(self, segment: str, versions: DataFrame, postings: DataFrame, statistics: DataFrame) -> None:
+    def _write_segment(self, segment: str, versions: DataFrame, postings: DataFrame) -> None:
         """Write the three tables side by side. Unless they are packed, rows must come clustered by index."""
         packed = is_packed(segment)
+        statistics = sum_field_lengths(versions.select("index_id", F.inline_outer("lengths")).dropna())
         if not packed:
             # Few rows, but a file per index: by size alone, one task would have to write them all.
             statistics = statistics.repartition(shuffle_width(self._spark), "index_id")
@@ -194,6 +215,11 @@ class IndexWriter:
         tables = {"postings": postings, "versions": versions, "statistics": statistics}
         run_together(self._spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
+    def _write_retired(self, versions: DataFrame) -> str:
+        name = uuid.uuid4().hex
+        versions.write.parquet(self._folder.retired_table(name))
+        return name
+
     def _overtaken(self, draft: Commit, staged: dict) -> DataFrame:
         """The versions to retire when a segment joins: of each of its documents, all but the highest ``seq``."""
         versions = Snapshot(self._folder, draft).versions.drop(*self.schema.stored)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlake.functions.text import term_set
 from lexlake.operators.documents import accepted_changes, is_add, latest_changes
 from lexlake.operators.indexing import build_postings, distinct_terms
-from lexlake.plans.joins import keep_matches, lookup
+from lexlake.plans.joins import keep_matches, lookup, union_all
 from lexlake.plans.ranking import latest
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import among_values_of
@@ -26,6 +26,7 @@ class IndexIngest(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.writer.append(batch, label)
+        self.writer.merge_recent()
 
 
 class Alerts(TableJob):
@@ -76,16 +77,15 @@ class TermStatistics(TableJob):
         fields = self._schema.searchable
         texts = F.when(is_add(), F.array(*fields)).alias("texts")
         arrived = latest_changes(batch).select(*DOCUMENT_KEY, "seq", texts)
-        known = self.merge("versions", keep_matches(self.store.read("versions"), batch, DOCUMENT_KEY))
-        previous = known.withColumnsRenamed({"seq": "old_seq", "texts": "old_texts"})
-        is_newer = F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))
-        newer = materialize(arrived.join(previous, DOCUMENT_KEY, "left").where(is_newer))
-
-        def signed(column: str, sign: int) -> Column:
-            named = (F.get(column, at).alias(name) for at, name in enumerate(fields))
-            return F.struct(F.lit(sign).alias("sign"), *named)
-
-        counted = newer.select(*DOCUMENT_KEY, F.inline(F.array(signed("texts", 1), signed("old_texts", -1))))
+        # Keys alone find the replaced versions. While those are few, the stored texts are scanned and not shuffled.
+        stored = self.store.read("versions")
+        known = keep_matches(stored.drop("texts"), batch, DOCUMENT_KEY)
+        previous = known.groupBy(*DOCUMENT_KEY).agg(F.max("seq").alias("old_seq"))
+        newer = materialize(arrived.join(previous, DOCUMENT_KEY, "left").where("old_seq IS NULL OR seq > old_seq"))
+        replaced = keep_matches(stored, materialize(newer.select(F.col("old_seq").alias("seq")).dropna()), ["seq"])
+
+        signed = union_all([newer.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+        counted = signed.withColumns({name: F.get("texts", at) for at, name in enumerate(fields)})
         deltas = build_postings(counted, self._schema, keep=["sign"]).withColumns(
             {"df": F.col("sign"), "cf": F.col("sign") * F.col("tf")}
         )
