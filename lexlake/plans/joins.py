@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.plans.scratch import materialize
+from lexlake.plans.sieve import Sieve
 from lexlake.plans.sizing import fits_broadcast, shuffle_width
 
 PAIRS_PER_SPLIT = 100_000
@@ -27,6 +28,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_route")
 
 
+def fetch(store: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or semi join of wide rows to a ``wanted`` table, which is read twice.
+
+    A sieve drops nearly all other rows during the scan, so that only the wanted ones are shuffled.
+    """
+    return lookup(Sieve.of(wanted, *keys).passed(store, *keys), wanted, keys, how)
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether ``table`` has the row's key."""
     present = table.select(*keys).distinct().withColumn(flag, F.lit(True))

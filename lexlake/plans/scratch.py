@@ -49,24 +49,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table outlives lost executors, cuts the lineage, and shows the planner its true size. The folder
     that is made for it is removed when the enclosing ``scratch_scope`` ends, or else with the application.
     """
+    return _materialize(rows, _cleanups.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that are materialized inside the block, so that a long-running job does not pile them up.
+
+    The block gets a function that materializes a result which has to outlive it.
+    """
+    outer = _cleanups.get()
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield lambda result: _materialize(result, outer)
+
+
+def _materialize(rows: DataFrame, cleanups: ExitStack | None) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
     table = write_table(rows, folder)
     files, own_folder = locate(rows.sparkSession, folder)
-    if (cleanups := _cleanups.get()) is None:
+    if cleanups is None:
         files.deleteOnExit(own_folder)
     else:
         cleanups.callback(files.delete, own_folder, True)
     return table
 
 
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the tables that are materialized inside the block, so that a long-running job does not pile them up."""
-    with ExitStack() as cleanups:
-        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
-        yield
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run a few independent Spark actions at the same time and wait for all of them."""
     if len(actions) == 1:

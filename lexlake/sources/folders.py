@@ -48,13 +48,16 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
+        self.create(name, json.dumps(content).encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
         draft = self._entry(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._entry(name)):

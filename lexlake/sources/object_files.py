@@ -10,33 +10,24 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
-import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lexlake.functions.object_keys import object_key
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import shuffle_width
+from lexlake.plans.tasks import Rows, stream_rows
 from lexlake.schema import FILE_KEY
 from lexlake.sources.folders import Folder
 
-# The task functions travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_BATCH_ROWS = 1000
-_BATCH_BYTES = 8 << 20
 _DRAFTS = "_drafts"
 
-Rows = Iterable[tuple]
-
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each ``content`` to ``<folder>/<object_key>``; return ``object_key, reason`` for those refused.
@@ -45,20 +36,20 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     counts as success, so tasks can be retried and the job can be run again.
     """
     spread = files.select("object_key", "content").repartition(shuffle_width(files.sparkSession), "object_key")
-    return materialize(_in_tasks(spread, folder, _write, "object_key string, reason string"))
+    return materialize(in_folder(spread, folder, _write, "object_key string, reason string"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``object_key, is_file, content_length`` of everything under the folder's prefixes, listed in parallel."""
     schema = "object_key string, is_file boolean, content_length bigint"
-    prefixes = _in_tasks(spark.range(1, numPartitions=1), folder, _list_prefixes, "prefix string")
-    return _in_tasks(prefixes.repartition(shuffle_width(spark), "prefix"), folder, _list_below, schema)
+    prefixes = in_folder(spark.range(1, numPartitions=1), folder, _list_prefixes, "prefix string")
+    return in_folder(prefixes.repartition(shuffle_width(spark), "prefix"), folder, _list_below, schema)
 
 
 def checksum_files(files: DataFrame, folder: str) -> DataFrame:
     """Read every ``object_key`` to its end, a chunk at a time: ``object_key, n_bytes, sha256``."""
     spread = files.select("object_key").repartition(shuffle_width(files.sparkSession), "object_key")
-    return _in_tasks(spread, folder, _checksum, "object_key string, n_bytes bigint, sha256 string")
+    return in_folder(spread, folder, _checksum, "object_key string, n_bytes bigint, sha256 string")
 
 
 def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
@@ -70,34 +61,24 @@ def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
     order = ["object_key", "range_start", "range_end", "request_id"]
     keyed = requests.withColumn("object_key", object_key(*FILE_KEY)).select(*order)
     spread = keyed.repartitionByRange(shuffle_width(requests.sparkSession), *order).sortWithinPartitions(*order)
-    return _in_tasks(spread, folder, _read_ranges, "request_id bigint, status string, bytes binary")
+    return in_folder(spread, folder, _read_ranges, "request_id bigint, status string, bytes binary")
 
 
-def _in_tasks(
-    rows: DataFrame, folder: str, work: Callable[[fs.FileSystem, str, Rows], Rows], schema: str
-) -> DataFrame:
+def in_folder(rows: DataFrame, folder: str, work: Callable[[fs.FileSystem, str, Rows], Rows], schema: str) -> DataFrame:
     """Stream each partition's rows through ``work(file_system, root, rows)``."""
     uri = re.sub("^s3a:", "s3:", Folder(rows.sparkSession, folder).uri())
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for chunk in _chunks(work(*fs.FileSystem.from_uri(uri), incoming)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
-
-    return rows.mapInArrow(task, schema)
+    return stream_rows(rows, lambda incoming: work(*fs.FileSystem.from_uri(uri), incoming), schema)
 
 
-def _chunks(rows: Rows) -> Iterator[list[tuple]]:
-    chunk, n_bytes = [], 0
-    for row in rows:
-        chunk.append(row)
-        n_bytes += sum(len(value) for value in row if isinstance(value, bytes))
-        if len(chunk) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
-            yield chunk
-            chunk, n_bytes = [], 0
-    if chunk:
-        yield chunk
+@contextmanager
+def new_file(files: fs.FileSystem, root: str, key: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that appears under ``key`` only once it is complete, so that a lost task leaves no stub."""
+    draft, path = f"{root}/{_DRAFTS}/{uuid.uuid4().hex}", f"{root}/{key}"
+    files.create_dir(posixpath.dirname(draft))
+    with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        yield stream
+    files.create_dir(posixpath.dirname(path))
+    files.move(draft, path)
 
 
 def _stays_inside(key: str | None) -> bool:
@@ -120,11 +101,8 @@ def _write(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
         if not _stays_inside(key):
             yield key, "unsafe_path"
         elif files.get_file_info(path).type == fs.FileType.NotFound:
-            draft = f"{root}/{_DRAFTS}/{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as stream:
+            with new_file(files, root, key) as stream:
                 stream.write(content)
-            files.create_dir(posixpath.dirname(path))
-            files.move(draft, path)
         elif _digest(files, path) != (len(content), hashlib.sha256(content).hexdigest()):
             yield key, "already_exists"
 
