@@ -2,46 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import materialize
+from lexlake.plans.tasks import stream_batches
+
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph ``(node, neighbour)`` of bigints: ``(node, component)``.
 
-    In each pass every node joins the neighbour with the lowest hash, and the graph shrinks to those leaders.
-    The expected number of passes is logarithmic in the size of the largest component, whatever its shape.
-    A label is one of the component's nodes. Nodes that link only to themselves are left out.
+    In each pass the links are dealt to tasks of bounded size. Every node joins the node with the lowest hash that it
+    can reach within some task, and the graph shrinks to those leaders. The expected number of passes is at most
+    logarithmic in the size of the largest component, whatever its shape. A label is one of the component's nodes.
+    Nodes that link only to themselves are left out.
     """
-    edges = _simple_graph(links)
-    passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = _simple_graph(_relabel_and_flip(_relabel_and_flip(edges, leaders), leaders))
-
-    labels = edges.select("node", F.col("node").alias("component"))
-    for leaders in reversed(passes):
-        resolved = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    return _contract(links, seed=0)
 
 
-def _simple_graph(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, seed: int) -> DataFrame:
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
-    return materialize(links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
+    edges = materialize(links.where("node != neighbour").select(*ends).distinct())
+    n_tasks = edges.count() // LINKS_PER_TASK + 1
+    hashed = edges.repartition(n_tasks).selectExpr("*", f"xxhash64({seed}, node)", f"xxhash64({seed}, neighbour)")
+    offers = stream_batches(hashed, _offers, "node bigint, leader bigint, priority bigint")
+    if n_tasks == 1:
+        return offers.selectExpr("node", "leader AS component")
 
+    leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "priority").alias("leader")))
+    labels = _contract(_relabel_and_flip(_relabel_and_flip(edges, leaders), leaders), seed + 1)
+    resolved = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+    return resolved.select("node", F.coalesce("component", "leader").alias("component"))
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
 
-    preferred = F.when(priority("node") < priority("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    offers = edges.select(preferred.alias("leader"), F.explode(F.array("node", "neighbour")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+def _offers(batches: Iterator[list[pa.Array]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each node of one task's links, with the node of lowest hash that it reaches over them, and that hash."""
+    columns = [np.concatenate(parts) for parts in zip(*batches)]
+    if not columns:
+        return
+    nodes, places, ends = np.unique(np.concatenate(columns[:2]), return_index=True, return_inverse=True)
+    priorities = np.concatenate(columns[2:])[places]
+    order = np.argsort(priorities)
+    ends = np.argsort(order)[ends].reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield nodes[order], nodes[order][roots], priorities[order][roots]
 
 
 def _relabel_and_flip(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -26,29 +26,33 @@ _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def map_batches(rows: DataFrame, transform: Callable[..., Sequence], schema: str) -> DataFrame:
-    """Apply ``transform(*columns) -> columns`` to slices of about ``BATCH_BYTES``. A row is never cut."""
+def stream_batches(rows: DataFrame, work: Callable[[Iterator[list]], Iterable[Sequence]], schema: str) -> DataFrame:
+    """Stream each partition through ``work`` as lists of columns of about ``BATCH_BYTES``. A row is never cut."""
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            yield pa.record_batch(list(transform(*batch.columns)), schema=arrow_schema)
+        for columns in work(batch.columns for batch in _slices(batches)):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(task, schema)
 
 
+def map_batches(rows: DataFrame, transform: Callable[..., Sequence], schema: str) -> DataFrame:
+    """Apply ``transform(*columns) -> columns`` to each batch."""
+    return stream_batches(rows, lambda batches: (transform(*columns) for columns in batches), schema)
+
+
 def stream_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: str) -> DataFrame:
-    """Stream each partition through ``work`` as plain tuples, holding only a slice of it at a time."""
-    ship_package(rows.sparkSession)
+    """Stream each partition through ``work`` as plain tuples, holding only a batch of it at a time."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in _slices(batches) for row in zip(*(part.to_pylist() for part in batch.columns)))
+    def task(batches: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
+        incoming = (row for columns in batches for row in zip(*(column.to_pylist() for column in columns)))
         for chunk in _chunks(work(incoming)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+            yield pa.array(chunk, row_type).flatten()
 
-    return rows.mapInArrow(task, schema)
+    return stream_batches(rows, task, schema)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -34,6 +34,8 @@ SCHEMAS = {
         request_id bigint, op string, index_id string, path string,
         range_start bigint, range_end bigint, requested_at timestamp_ntz""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "pages": "page_id bigint, url string, html string",
 }
 
 

@@ -230,3 +230,10 @@ class _Maker:
 
     def documents(self) -> list[tuple]:
         return [(doc_id, self.text(12), self.pick(["en", "en", "EN", None]), "web", 0) for doc_id in range(120)]
+
+    def labels(self) -> list[tuple]:
+        return [(doc_id, self.pick([0, 1, None]), self.pick([0, 0, 1, None])) for doc_id in range(0, 130, 2)]
+
+    def pages(self) -> list[tuple]:
+        urls = [None, "", "http://example.org/a b", "https://example.org/é?x=1#top", "http://example.org/\r\nX: y"]
+        return [(page_id, self.pick(urls), self.text(2)) for page_id in self.ids(60)]
