@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexlake.llm.corpus import texts
@@ -46,6 +47,11 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFram
     return map_batches(texts(docs), encode, "doc_id bigint, ids binary")
 
 
+def with_checksum(rows: DataFrame) -> DataFrame:
+    """Rows with ``ids_crc32`` in the place of their ``ids``."""
+    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def _require_byte_level(definition: dict) -> None:
     """Texts may be cut into words beforehand only if the tokenizer would cut them in the same places."""
     splitter = definition["pre_tokenizer"] or {}

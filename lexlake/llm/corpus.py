@@ -24,6 +24,16 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("version"))
 
 
+def key_order() -> Column:
+    """Orders a column ``key`` by id, with null ids last."""
+    return F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
+
+
+def first_key() -> Column:
+    """The first ``key`` of a group in ``key_order``."""
+    return F.min(key_order())["key"]
+
+
 def texts(docs: DataFrame, text_type: str = "string") -> DataFrame:
     """``doc_id, text`` without null texts. As ``binary`` the text is its UTF-8 bytes."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().cast(text_type).alias("text"))
@@ -39,6 +49,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def with_text(wanted: DataFrame, docs: DataFrame, text_type: str = "string") -> DataFrame:
+    """Add the ``text`` to a stored table with one row per ``key``. Nearly all other texts stay out of the shuffle."""
+    sifted = Sieve.of(wanted, "key").passed(keyed_texts(docs, text_type), "key")
+    return wanted.join(top_k(sifted, ["key"], [F.length("text")], 1).drop("rank"), "key")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``dropped``. Those that a sieve clears are not shuffled."""
     rows, sieve = keyed_rows(docs), Sieve.of(dropped, "key")

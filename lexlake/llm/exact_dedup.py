@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.llm.corpus import kept_once, keyed_texts
-from lexlake.plans.joins import fetch, lookup
+from lexlake.llm.corpus import first_key, kept_once, keyed_texts, with_text
+from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import materialize, scratch_scope
 
 
@@ -40,16 +40,14 @@ def exact_duplicates(
         hashed = digests.select("key", F.substring("sha256", 1, hash_bytes).alias("hash"))
         shared = hashed.groupBy("hash").count().where("count > 1").select("hash")
         suspects = materialize(lookup(hashed, shared, ["hash"], "left_semi"))
-        members = fetch(keyed_texts(docs), suspects, ["key"]).withColumn("text", normalize(F.col("text")))
-
-        doc_id = F.col("key.doc_id")
-        keep_id = F.coalesce("keep_id", doc_id)
+        members = with_text(suspects, docs).withColumn("text", normalize(F.col("text")))
+        placed = lookup(digests, _equal_bytes(materialize(members)), ["key"])
         return keep(
-            lookup(digests, _equal_bytes(materialize(members)), ["key"]).select(
-                doc_id,
-                keep_id.alias("keep_id"),
-                F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                keep_id.eqNullSafe(doc_id).alias("kept"),
+            placed.withColumn("leader", F.coalesce("leader", "key")).selectExpr(
+                "key.doc_id",
+                "leader.doc_id AS keep_id",
+                "coalesce(group_size, 1) AS group_size",
+                "key = leader AS kept",
                 "sha256",
                 "key",
                 "n_rows",
@@ -63,6 +61,6 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _equal_bytes(members: DataFrame) -> DataFrame:
-    """Split each hash's members by their bytes: ``key, keep_id, group_size``."""
-    groups = members.groupBy("hash", "text").agg(F.min("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["hash", "text"]).select("key", "keep_id", "group_size")
+    """Split each hash's members by their bytes: ``key, leader, group_size``."""
+    groups = members.groupBy("hash", "text").agg(first_key().alias("leader"), F.count("*").alias("group_size"))
+    return lookup(members, groups, ["hash", "text"]).select("key", "leader", "group_size")

@@ -5,20 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.llm import quality
-from lexlake.llm.byte_bpe import token_ids, tokenizer_file
+from lexlake.llm import quality, sentence_pieces, toxicity
+from lexlake.llm.byte_bpe import tokenizer_file, with_checksum
 from lexlake.llm.exact_dedup import exact_duplicates
 from lexlake.llm.licenses import BASE_NOTICES, find_notices
-from lexlake.llm.packing import cut_pieces, pack
+from lexlake.llm.near_dedup import Similarity, near_duplicates
+from lexlake.llm.packing import packing_layout
+from lexlake.llm.pii import pseudonymize
 from lexlake.llm.token_store import TokenStore
-from lexlake.plans.scratch import scratch_folder
+from lexlake.llm.warc_reader import assemble_captures, read_records, with_originals
+from lexlake.llm.warc_writer import write_archives
+from lexlake.plans.scratch import materialize, scratch_folder, scratch_scope
 from lexlake.plans.sizing import use_all_cores
 from lexlake.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = sentence_pieces.encode(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip", "ids")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license notices, with a summary of the verbatim MIT, Apache 2 and CC BY-NC ones."""
 
@@ -42,13 +53,53 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 2, threshold: float = 0.8) -> DataFrame:
+    """Each document's group of near copies, named by its smallest id."""
+    groups = near_duplicates(_documents(spark, data_dir), Similarity(shingle_words, threshold))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC transactions, read them back, and describe each assembled capture."""
+
+    def page_id(metadata: str) -> str:
+        return f"bigint(get(filter(flatten({metadata}.fields), field -> field.name = 'page-id'), 0).value)"
+
+    folder = output_dir or scratch_folder(spark, "archives")
+    with scratch_scope() as keep:
+        archives = write_archives(read_table(spark, data_dir, "pages"), folder)
+        captures = keep(assemble_captures(materialize(read_records(archives, folder, payloads=False))))
+    return with_originals(captures).selectExpr(
+        f"{page_id('metadata')} AS page_id",
+        "coalesce(original.response, response).payload_bytes AS payload_bytes",
+        "substring_index(response.payload_digest, ':', -1) AS payload_digest",
+        "response.record_type",
+        f"{page_id('original.metadata')} AS refers_to",
+        "response.target_uri",
+        "size(requests) AS n_requests",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document for toxicity. A third of the ids is held out: their labels are never looked at.
+
+    The other labels name the confirmed toxic documents, and their mean is the class prior.
+    """
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
+    model = toxicity.train(docs, labels.where("toxic = 1"), prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_files(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Write all documents' token ids as seekable Zstandard files, read them back, and describe each document."""
     store = TokenStore(spark, output_dir or scratch_folder(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE, tokenizer_dir))
-    return _with_checksum(store.read_all())
+    return with_checksum(store.read_all())
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +129,14 @@ def best_fit_packing(
     spark: SparkSession, data_dir: str, capacity: int = SEQUENCE_TOKENS, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every document, or of each piece of a long one, in training sequences of ``capacity`` tokens."""
-    tokenized = token_ids(_documents(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir))
-    return pack(_with_checksum(cut_pieces(tokenized, capacity)), capacity)
+    return packing_layout(_documents(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir), capacity)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"), ["doc_id"])
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and where those stand."""
+    rewritten = pseudonymize(read_table(spark, data_dir, "documents"))
+    return rewritten.select("doc_id", "text", F.size("spans").cast("bigint").alias("n_replaced"), "spans")
 
 
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"), ["doc_id"])

@@ -6,12 +6,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexlake.llm.byte_bpe import token_ids, with_checksum
 from lexlake.llm.packing_plan import Placement, plan_packing
 from lexlake.llm.word_cache import ID_TYPE
 from lexlake.plans.running import Running, running
 from lexlake.plans.scratch import materialize, scratch_scope
 
 
+def packing_layout(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
+    """Tokenize, cut and pack every row: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+
+    Only a checksum of each piece's ids is carried along, so no text or id is shuffled. A null or empty text is one
+    piece that holds the end id.
+    """
+    return pack(with_checksum(cut_pieces(token_ids(docs, tokenizer_path), capacity)), capacity)
+
+
 def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """``doc_id, piece, start, length, ids`` from ``doc_id, ids`` as ``token_ids`` gives them.
 
