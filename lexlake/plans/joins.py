@@ -29,11 +29,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def fetch(store: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or semi join of wide rows to a ``wanted`` table, which is read twice.
+    """Inner or semi join of wide rows to a ``wanted`` table with few rows per key, which is read twice.
 
-    A sieve drops nearly all other rows during the scan, so that only the wanted ones are shuffled.
+    Nearly all other rows are dropped during the scan, so that only the wanted ones are shuffled.
     """
-    return lookup(Sieve.of(wanted, *keys).passed(store, *keys), wanted, keys, how)
+    return lookup(prefilter(store, wanted, keys), wanted, keys, how)
+
+
+def discard(store: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``drop_matches`` for wide rows. Both sides are read twice, and nearly all rows that stay are never shuffled."""
+    sieve = Sieve.of(unwanted, *keys)
+    return sieve.stopped(store, *keys).union(drop_matches(sieve.passed(store, *keys), unwanted, keys))
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -53,13 +59,12 @@ def drop_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
 
 def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose string key ``table`` has, and very rarely those of another key, ahead of an exact join.
+    """The rows whose key ``table`` has, and rarely those of another key, ahead of an exact join.
 
-    Comparing one hash is several times cheaper per row than comparing the keys, and far more of them fit into
-    a broadcast. All rows of a key pass or fail together.
+    ``rows`` is never shuffled, however large the table. All rows of a key pass or fail together.
     """
-    key_hash = F.xxhash64(*keys)
-    return rows.join(table.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted"), "left_semi")
+    typed = (f"cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    return Sieve.of(table, *typed).passed(rows, *keys)
 
 
 def with_counts(rows: DataFrame, key: str, *counts: DataFrame) -> DataFrame:
@@ -73,19 +78,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def fan_out(rows: DataFrame, probes: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def fan_out(
+    rows: DataFrame,
+    probes: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    probes_fit: bool | None = None,
+    rows_are_stored: bool = False,
+) -> DataFrame:
     """Inner join in which a key may be frequent on both sides, balanced by the size of its output.
 
-    Adaptive execution only sees input bytes, so it would leave such a key in one task. If ``probes`` is
-    measured to be small it is broadcast, and the result stays partitioned by ``spread_by``. Otherwise the
+    Adaptive execution only sees input bytes, so it would leave such a key in one task. If ``probes`` is measured to
+    be small, here or by the caller, it is broadcast, and the result stays partitioned by ``spread_by``. Otherwise the
     rows of each heavy key are split by ``spread_by`` and its probes are repeated once per split.
     ``probes`` is read more than once, so it should be cheap or materialized.
     """
     tasks = shuffle_width(rows.sparkSession)
-    if fits_broadcast(probes):
+    if fits_broadcast(probes) if probes_fit is None else probes_fit:
         return rows.repartition(tasks, *spread_by).join(F.broadcast(probes), list(keys))
 
-    rows = materialize(rows)
+    rows = rows if rows_are_stored else materialize(rows)
     heavy = F.broadcast(_heavy_keys(rows, probes, keys, tasks))
     splits = F.coalesce("_splits", F.lit(1))
 

@@ -7,19 +7,36 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from functools import wraps
+from itertools import compress
+from typing import NamedTuple, ParamSpec, TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lexlake.sources.folders import locate
 
+P = ParamSpec("P")
 T = TypeVar("T")
 
 _ACTIONS_AT_ONCE = 8
-_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+_scope: ContextVar[list[_OwnTable] | None] = ContextVar("scope", default=None)
+
+
+class _OwnTable(NamedTuple):
+    """A folder that ``materialize`` made, and may therefore remove."""
+
+    files: JavaObject
+    folder: JavaObject
+
+    def hand_to(self, scope: list[_OwnTable] | None) -> None:
+        if scope is None:
+            self.files.deleteOnExit(self.folder)
+        else:
+            scope.append(self)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -49,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table outlives lost executors, cuts the lineage, and shows the planner its true size. The folder
     that is made for it is removed when the enclosing ``scratch_scope`` ends, or else with the application.
     """
-    return _materialize(rows, _cleanups.get())
+    return _materialize(rows, _scope.get())
 
 
 @contextmanager
@@ -58,23 +75,55 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The block gets a function that materializes a result which has to outlive it.
     """
-    outer = _cleanups.get()
-    with ExitStack() as cleanups:
-        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+    outer, own = _scope.get(), []
+    token = _scope.set(own)
+    try:
         yield lambda result: _materialize(result, outer)
+    finally:
+        _scope.reset(token)
+        for files, folder in own:
+            files.delete(folder, True)
+
+
+def frees_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """When ``job`` returns, free every table that it materialized and that its result does not read."""
 
+    @wraps(job)
+    def tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            result, own = job(*arguments, **options), _scope.get()
+            sources = _sources_of(result) if own else ""
+            still_read = [table.folder.getName() in sources for table in own]
+            for table in compress(own, still_read):
+                table.hand_to(outer)
+            own[:] = [table for table, is_read in zip(own, still_read) if not is_read]
+        return result
 
-def _materialize(rows: DataFrame, cleanups: ExitStack | None) -> DataFrame:
+    return tidy
+
+
+def _materialize(rows: DataFrame, scope: list[_OwnTable] | None) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
     table = write_table(rows, folder)
-    files, own_folder = locate(rows.sparkSession, folder)
-    if cleanups is None:
-        files.deleteOnExit(own_folder)
-    else:
-        cleanups.callback(files.delete, own_folder, True)
+    _OwnTable(*locate(rows.sparkSession, folder)).hand_to(scope)
     return table
 
 
+def _sources_of(rows: DataFrame) -> str:
+    """The paths that a plan scans. ``inputFiles`` would miss those of its subqueries."""
+
+    def items(sequence: JavaObject) -> Iterator[JavaObject]:
+        vector = sequence.toVector()
+        return map(vector.apply, range(vector.size()))
+
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = (leaf for each in (plan, *items(plan.subqueriesAll())) for leaf in items(each.collectLeaves()))
+    relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    files = (relation for relation in relations if relation.productPrefix() == "HadoopFsRelation")
+    return " ".join(relation.location().rootPaths().mkString(" ") for relation in files)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run a few independent Spark actions at the same time and wait for all of them."""
     if len(actions) == 1:

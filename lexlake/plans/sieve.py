@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIEVE_WORDS = 1 << 20
+SIEVE_ROWS = 1 << 20
+
+_ROW = f"(_sieve_hash & {SIEVE_ROWS - 1})"
+_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_sieve_hash, {shift}) & 63))" for shift in (40, 46, 52))
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """A blocked Bloom filter over the keys of a table, itself a table of at most ``SIEVE_WORDS`` 64-bit words.
+    """A blocked Bloom filter over the keys of a table, itself a table of at most ``SIEVE_ROWS`` rows (8 MB of bits).
 
     That bound makes it safe to broadcast however many keys there are. It passes every row with one of the keys,
     and a few others: 3% at eight million keys, and more beyond. So an exact join has to follow. Keys are SQL
@@ -23,24 +26,23 @@ class Sieve:
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Sieve:
-        word, bits = _address(keys)
-        return cls(table.groupBy(F.expr(word).alias("_sieve_word")).agg(F.expr(f"bit_or({bits}) AS _sieve_bits")))
+        rows = table.selectExpr(_hash(keys)).groupBy(F.expr(f"{_ROW} AS _sieve_row"))
+        return cls(F.broadcast(rows.agg(F.expr(f"bit_or({_BITS}) AS _sieve_words"))))
+
+    def mark(self, rows: DataFrame, flag: str, *keys: str) -> DataFrame:
+        """Add a column ``flag`` that says whether the table may have the row's key."""
+        met = rows.selectExpr("*", _hash(keys)).join(self.words, F.expr(f"{_ROW} = _sieve_row"), "left")
+        own_columns = "* EXCEPT (_sieve_hash, _sieve_row, _sieve_words)"
+        return met.selectExpr(own_columns, f"({_BITS}) & ~coalesce(_sieve_words, 0) = 0 AS {flag}")
 
     def passed(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose key the table may have."""
-        return self._sift(rows, keys, "left_semi")
+        return self.mark(rows, "_passed", *keys).where("_passed").drop("_passed")
 
     def stopped(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose key the table surely lacks."""
-        return self._sift(rows, keys, "left_anti")
-
-    def _sift(self, rows: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
-        word, bits = _address(keys)
-        return rows.join(F.broadcast(self.words), F.expr(f"{word} = _sieve_word AND ({bits}) & ~_sieve_bits = 0"), how)
+        return self.mark(rows, "_passed", *keys).where("NOT _passed").drop("_passed")
 
 
-def _address(keys: tuple[str, ...]) -> tuple[str, str]:
-    """SQL for a key's word and for its three bits there."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52))
-    return f"pmod({key_hash}, {SIEVE_WORDS})", bits
+def _hash(keys: tuple[str, ...]) -> str:
+    return f"xxhash64({', '.join(keys)}) AS _sieve_hash"

@@ -16,7 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lexlake.sources.tables import SCHEMAS
+from lexlake.storage.commits import CommitLog
 
+if "TEST_DATA_DIR" not in os.environ:
+    raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 
 # With these, small inputs take the paths of large ones: no broadcasts, and several tasks in every stage.
@@ -98,6 +101,28 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(result: DataFrame, node: str, metric: str) -> list[int]:
+    """A metric of each node whose name starts with ``node``, in the plan that Spark finally ran for ``result``."""
+
+    def walk(plan) -> Iterator[int]:
+        if plan.nodeName().startswith(node):
+            yield plan.metrics().apply(metric).value()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from walk(plan.plan())
+        for number in range(plan.children().size()):
+            yield from walk(plan.children().apply(number))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
+def commit_labels(spark: SparkSession, root: str) -> list[str]:
+    log = CommitLog(spark, root)
+    return [log.get(number).label for number in range(len(log))]
+
+
 def files_under(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lexlake.plans import joins
+from lexlake.plans import components, joins
 from lexlake.plans.components import connected_components
-from lexlake.plans.joins import fan_out, lookup
+from lexlake.plans.joins import discard, fan_out, lookup, prefilter
+from lexlake.plans.key_ranges import MAX_RANGES, covering_ranges
 from lexlake.plans.ranking import top_k
 from lexlake.plans.running import OrderedGroups, Running
-from lexlake.plans.scratch import materialize, run_together, scratch_scope
+from lexlake.plans.scratch import frees_scratch, materialize, run_together, scratch_scope
 from lexlake.plans.sizing import MAX_LITERALS, among_values_of, fits_broadcast
-from tests.support import executed_plan, rows_of, settings, table
+from tests.support import executed_plan, plan_metrics, rows_of, settings, table
 
 
 def skewed(spark, n_rows):
@@ -81,7 +82,28 @@ def test_top_k_keeps_the_first_rows_of_each_group(large, k):
     assert rows_of(top_k(rows, ["key"], ["value", "id"], k)) == rows_of(ranked.where(F.col("rank") <= k))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_a_sieve_passes_every_wanted_key_and_few_others_without_a_shuffle(large):
+    rows, wanted = large.range(100_000), large.range(0, 100_000, 10).selectExpr("int(id) AS id")
+    assert 10_000 <= prefilter(rows, wanted, ["id"]).count() < 10_010
+    remaining = discard(rows, wanted.selectExpr("bigint(id) AS id"), ["id"])
+    assert max(plan_metrics(remaining, "Exchange", "shuffleRecordsWritten")) < 10_010
+    assert remaining.count() == 90_000
+
+
+def test_ranges_cover_all_keys_and_leave_out_the_widest_gaps(spark):
+    def ranges(values):
+        return covering_ranges(table(spark, "id bigint", [(value,) for value in values]), "id")
+
+    assert ranges([None]) == [] and ranges([5, None, *range(9000, 9900)]) == [(5, 5), (9000, 9899)]
+    scattered = [-(2**63), 2**63 - 1, *(random.Random(seed).getrandbits(62) for seed in range(200))]
+    covering = ranges(scattered)
+    assert len(covering) == MAX_RANGES
+    assert all(any(low <= value <= high for low, high in covering) for value in scattered)
+
+
+@pytest.mark.parametrize("links_per_task", [100, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = list(range(200))
     links = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(1000, 1300)), (-8, -9), (-9, -8), (500, 500)]
     random.Random(1).shuffle(links)
@@ -102,10 +124,25 @@ def test_a_filter_with_too_many_values_passes_everything(spark):
     assert rows.where(among_values_of(spark.range(MAX_LITERALS + 1), "id")).count() == 1000
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
-    def folder_of(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path).parent
+def folder_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    tables = []
+
+    @frees_scratch
+    def job():
+        tables.extend(materialize(spark.range(3)) for _ in range(3))
+        return tables[0].where(F.col("id") < tables[1].agg(F.max("id")).scalar())
+
+    with scratch_scope():
+        assert job().count() == 2
+        assert [folder_of(rows).exists() for rows in tables] == [True, True, False]
+    assert not any(folder_of(rows).exists() for rows in tables)
+
+
+def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
         inside = run_together(spark, lambda: materialize(outside), lambda: materialize(outside))
