@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCORE_DECIMALS = 6
+# The inverse document frequency, from the columns df and n_docs.
+RARITY = "ln(1 + (n_docs - df + 0.5D) / (df + 0.5D))"
 
 
 @dataclass(frozen=True)
@@ -21,19 +23,15 @@ class Bm25:
         if self.k1 < 0 or not 0 <= self.b <= 1:
             raise ValueError(f"BM25 needs k1 >= 0 and 0 <= b <= 1, got k1={self.k1} and b={self.b}")
 
-    def weight(self) -> Column:
-        """What a posting adds to a score, from the columns tf, dl, df, n_docs and avgdl. Always positive."""
-        return rarity() * saturation(F.col("tf"), F.col("dl"), F.col("avgdl"), self.k1, self.b)
+    def weight(self) -> str:
+        """SQL for what a posting adds to a score, from the columns tf, dl, rarity and avgdl. Always positive."""
+        return f"rarity * {saturation(self.k1, self.b)}"
 
 
-def saturation(tf, dl, avgdl, k1, b):
-    """The factor of a weight that depends on the posting. It takes numbers, Spark columns or arrays."""
-    return (k1 + 1) * tf / (tf + k1 * (1 - b + b * dl / avgdl))
-
-
-def rarity() -> Column:
-    """The other factor, the inverse document frequency, from the columns df and n_docs."""
-    return F.expr("ln(1 + (n_docs - df + 0.5D) / (df + 0.5D))")
+def saturation(k1: float | str, b: float | str, tf: str = "tf", dl: str = "dl") -> str:
+    """SQL for the factor of a weight that depends on the posting. The parameters are numbers or column names."""
+    k1, b = f"double({k1})", f"double({b})"
+    return f"(({k1} + 1) * {tf} / ({tf} + {k1} * (1 - {b} + {b} * {dl} / avgdl)))"
 
 
 def highest_first(score: str) -> Column:

@@ -14,7 +14,7 @@ from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, POSTING_LIST_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.queries import analyze, clauses_of
-from lexlake.search.scoring import weigh
+from lexlake.search.scoring import with_statistics
 from lexlake.sources.folders import Folder
 
 _MODEL_FILE = "weights.json"
@@ -30,7 +30,8 @@ def ranking_features(index: SearchIndex, pairs: DataFrame, date_field: str) -> D
     index = index.covering(pairs)
     analyzed = analyze(pairs, index.schema, keep=["doc_id"]).withColumn("n_terms", F.size("terms"))
     clauses = materialize(clauses_of(analyzed))
-    weights = weigh(*index.scoring_tables(clauses), Bm25()).postings
+    postings, statistics = index.scoring_tables(clauses)
+    weights = with_statistics(postings, postings, statistics).withColumn("weight", F.expr(Bm25().weight()))
     text = {"share_of_query": F.count_distinct("term") / F.max("n_terms")}
     for name in index.schema.searchable:
         in_field = F.col("field") == name

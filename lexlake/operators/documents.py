@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.plans.joins import keep_matches, lookup
+from lexlake.plans.joins import lookup, prefilter
 from lexlake.plans.ranking import latest
 from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, IndexSchema
@@ -50,10 +50,10 @@ def stored_fields(documents: DataFrame, schema: IndexSchema) -> DataFrame:
 def fetch_documents(hits: DataFrame, stored: DataFrame) -> DataFrame:
     """Attach the stored fields to each hit, and ``found``, which is false where the document is gone.
 
-    The hits are written down first. If they turn out to be few, the store is only scanned and not shuffled.
+    The hits are written down first, so that the store is only scanned and just their documents are shuffled.
     """
     hits = materialize(hits)
-    wanted = keep_matches(stored.drop("seq"), hits, DOCUMENT_KEY)
+    wanted = prefilter(stored.drop("seq"), hits, DOCUMENT_KEY)
     joined = lookup(hits, wanted.withColumn("found", F.lit(True)), DOCUMENT_KEY)
     return joined.withColumn("found", F.col("found").isNotNull())
 

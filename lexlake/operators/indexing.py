@@ -5,9 +5,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.functions.arrays import value_counts, value_positions
@@ -16,6 +16,9 @@ from lexlake.plans.joins import prefilter
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, IndexSchema
 
 POSTINGS_SCHEMA = "index_id string, field string, term string, doc_id bigint, tf bigint, dl bigint"
+VERSIONS_SCHEMA = (
+    "index_id string, doc_id bigint, seq bigint, live boolean, lengths array<struct<field: string, dl: bigint>>"
+)
 
 # No text yields the empty term. Added to every field, its postings list all documents with their lengths.
 EVERY_DOCUMENT = ""
@@ -54,13 +57,12 @@ def selected_postings(
 ) -> DataFrame:
     """The postings of the ``(index_id, term)`` rows of a table, and of ``EVERY_DOCUMENT`` if asked for.
 
-    The table is a ``prefilter``. When it is small, Spark applies it to the tokens before they are counted.
+    The table is a ``prefilter`` on the tokens, so that no other term is counted or shuffled.
     """
     if mark_documents:
         terms = terms.select("index_id", F.explode(F.array("term", F.lit(EVERY_DOCUMENT))).alias("term"))
-    occurrences = tokenize_fields(documents, schema, keep, mark_documents)
-    postings = occurrences.groupBy(*POSTING_LIST_KEY, "doc_id", "dl", *keep).agg(F.count("*").alias("tf"))
-    return prefilter(postings, terms, TERM_KEY)
+    occurrences = prefilter(tokenize_fields(documents, schema, keep, mark_documents), terms, TERM_KEY)
+    return occurrences.groupBy(*POSTING_LIST_KEY, "doc_id", "dl", *keep).agg(F.count("*").alias("tf"))
 
 
 def build_postings(documents: DataFrame, schema: IndexSchema, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,15 +70,40 @@ def build_postings(documents: DataFrame, schema: IndexSchema, keep: Sequence[str
 
     Terms are counted inside each row, so this takes no shuffle and no hash table.
     """
-    keys = [*DOCUMENT_KEY, *keep, "field"]
-    fields = field_texts(documents, schema, keep).select(*keys, tokens("text").alias("tokens"))
-    fields = fields.withColumn("dl", F.size("tokens").cast("long"))
+    fields = field_texts(documents, schema, keep).select(*DOCUMENT_KEY, *keep, "field", tokens("text").alias("tokens"))
+    positions = ["positions"] if schema.positions else []
+    return _count_terms(fields, schema, F.inline).select(*POSTING_LIST_KEY, "doc_id", "tf", "dl", *positions, *keep)
+
+
+def versions_schema(schema: IndexSchema) -> str:
+    return ", ".join([VERSIONS_SCHEMA, *(f"{each.name} {each.data_type}" for each in schema.fields if each.stored)])
+
+
+def versions_and_postings(versions: DataFrame, schema: IndexSchema) -> DataFrame:
+    """Both tables of a segment from one pass over the texts, told apart by ``table``.
+
+    A version's row has ``live``, the stored fields and the ``lengths`` of the searchable ones. A removal has no text.
+    """
+    keys, described = [*DOCUMENT_KEY, "seq"], ["live", "lengths", *schema.stored]
+    fields = [F.struct(F.lit(name).alias("field"), tokens(name).alias("tokens")) for name in schema.searchable]
+    parts = (
+        versions.select(*keys, "live", *schema.stored, F.when(F.col("live"), F.array(*fields)).alias("_fields"))
+        .withColumn("lengths", F.expr("transform(_fields, each -> (each.field, bigint(size(each.tokens)) AS dl))"))
+        .select(*keys, *described, F.inline_outer(F.array_append("_fields", F.lit(None))))
+    )
+    is_version = F.isnull("field")
+    parts = parts.withColumns({name: F.when(is_version, F.col(name)) for name in described})
+    rows = _count_terms(parts, schema, F.inline_outer).where(is_version | F.isnotnull("term"))
+    return rows.withColumn("table", F.when(is_version, "versions").otherwise("postings"))
+
+
+def _count_terms(fields: DataFrame, schema: IndexSchema, inline: Callable[[Column], Column]) -> DataFrame:
+    """Replace the ``tokens`` of each row by rows with ``term, tf, dl``, and ``positions`` if the schema has them."""
+    fields = fields.withColumn("dl", F.array_size("tokens").cast("long"))
     if not schema.positions:
-        counted = fields.select(*keys, "dl", F.inline(value_counts(F.col("tokens"))).alias("term", "tf"))
-        return counted.select(*POSTING_LIST_KEY, "doc_id", "tf", "dl", *keep)
-    placed = fields.select(*keys, "dl", F.inline(value_positions(F.col("tokens"))).alias("term", "positions"))
-    tf = F.size("positions").cast("long").alias("tf")
-    return placed.select(*POSTING_LIST_KEY, "doc_id", tf, "dl", "positions", *keep)
+        return fields.select("*", inline(value_counts(F.col("tokens"))).alias("term", "tf")).drop("tokens")
+    placed = fields.select("*", inline(value_positions(F.col("tokens"))).alias("term", "positions")).drop("tokens")
+    return placed.withColumn("tf", F.array_size("positions").cast("long"))
 
 
 def document_terms(documents: DataFrame, schema: IndexSchema, keep: Sequence[str] = ()) -> DataFrame:

@@ -10,17 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.functions.bm25 import Bm25, rarity, saturation
+from lexlake.functions.bm25 import Bm25, saturation
 from lexlake.functions.text import normalized_query
-from lexlake.plans.joins import drop_matches, keep_matches, lookup
+from lexlake.plans.joins import drop_matches, keep_matches
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
-from lexlake.schema import POSTING_LIST_KEY, QUERY_KEY, TERM_KEY
+from lexlake.schema import QUERY_KEY, TERM_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.queries import EqualQueries, analyze, clauses_of
 from lexlake.search.ranked import batch_search
-from lexlake.search.scoring import WeightedLists, best_documents, list_statistics
-from lexlake.search.tiles import Weighting
+from lexlake.search.scoring import Weighting, best_documents, with_bm25_bounds, with_statistics
 
 GRADED_PAIR = ["query_id", "doc_id"]
 
@@ -32,7 +31,7 @@ def highest_grades(labels: DataFrame) -> DataFrame:
 def ranking_quality(index: SearchIndex, queries: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
     """``ndcg`` and ``reciprocal_rank`` of the ``k`` best hits of each query that has a positive grade."""
     grades = highest_grades(labels.where(F.col("grade") > 0))
-    judged = keep_matches(queries, grades, ["query_id"])
+    judged = materialize(keep_matches(queries, grades, ["query_id"]))
     gain = F.sum(F.col("grade") / F.log2(F.col("rank") + 1))
     ideal = top_k(grades, ["query_id"], [F.desc("grade")], k).groupBy("query_id").agg(gain.alias("ideal_gain"))
     achieved = (
@@ -79,14 +78,10 @@ def score_tuning(
 
 
 def _best_hits_of_trials(index: SearchIndex, trials: DataFrame, k: int) -> DataFrame:
-    def weight(posting, clause):
-        return posting["rarity"] * saturation(posting["tf"], posting["dl"], posting["avgdl"], clause["k1"], clause["b"])
-
-    clauses = materialize(clauses_of(trials.drop("query_id").withColumnRenamed("trial", "query_id")))
-    postings, statistics = index.covering(clauses).scoring_tables(clauses)
-    lists = list_statistics(postings, statistics)
-    measured = lookup(postings, lists.select(*POSTING_LIST_KEY, "avgdl", rarity().alias("rarity")), POSTING_LIST_KEY)
-    hits = best_documents(WeightedLists(measured, lists, Weighting(weight)), clauses, k)
+    clauses = clauses_of(trials.drop("query_id").withColumnRenamed("trial", "query_id"))
+    postings, statistics = index.covering(trials).scoring_tables(clauses)
+    bounded = with_bm25_bounds(with_statistics(clauses, postings, statistics, k), "k1", "b")
+    hits = best_documents(postings, bounded, Weighting(f"rarity * {saturation('k1', 'b')}"), k)
     return hits.select(F.col("query_id").alias("trial"), "doc_id", "rank")
 
 

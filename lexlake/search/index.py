@@ -173,12 +173,11 @@ class CorpusIndex(SearchIndex):
         return indexing.selected_postings(self.corpus, self.schema, terms)
 
     def positions_of(self, terms: DataFrame) -> DataFrame:
-        positions = (
-            indexing.tokenize_fields(self.corpus, self.schema)
+        return (
+            prefilter(indexing.tokenize_fields(self.corpus, self.schema), terms, TERM_KEY)
             .groupBy(*POSTING_LIST_KEY, "doc_id")
             .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         )
-        return prefilter(positions, terms, TERM_KEY)
 
     def scoring_tables(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
         marked = materialize(indexing.selected_postings(self.corpus, self.schema, terms, mark_documents=True))

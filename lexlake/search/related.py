@@ -9,19 +9,17 @@ from lexlake.functions.bm25 import highest_first
 from lexlake.operators.documents import document_counts
 from lexlake.plans.joins import lookup
 from lexlake.plans.ranking import top_k
-from lexlake.plans.scratch import materialize
-from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, QUERY_KEY, TERM_KEY
+from lexlake.plans.scratch import frees_scratch, materialize
+from lexlake.schema import DOCUMENT_KEY, QUERY_KEY, TERM_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.queries import EqualQueries
-from lexlake.search.scoring import Strategy, WeightedLists, best_documents, rank_hits
-from lexlake.search.tiles import Weighting
+from lexlake.search.scoring import Weighting, best_documents, rank_hits
 
 _ANY_FIELD = "*"
 
 
-def more_like_this(
-    index: SearchIndex, seeds: DataFrame, n_terms: int = 5, k: int = 10, strategy: Strategy = Strategy()
-) -> DataFrame:
+@frees_scratch
+def more_like_this(index: SearchIndex, seeds: DataFrame, n_terms: int = 5, k: int = 10) -> DataFrame:
     """The ``k`` documents most like each seed: ``index_id, doc_id, rank, related_doc_id, score``.
 
     A seed is described by its ``n_terms`` heaviest terms, weighing ``tf * ln(N / df)``, and another document
@@ -30,16 +28,10 @@ def more_like_this(
     index = index.covering(seeds).reusable()
     equal = EqualQueries(materialize(_descriptions(index, seeds, n_terms)))
     clauses = equal.distinct().select(*QUERY_KEY, F.lit(_ANY_FIELD).alias("field"), F.inline("description"))
-    clauses = materialize(clauses)
-    holders = (
-        index.postings_of(clauses)
-        .select(*TERM_KEY, "doc_id")
-        .distinct()
-        .withColumns({"field": F.lit(_ANY_FIELD), "held": F.lit(1.0)})
-    )
-    by_seed = Weighting(lambda posting, clause: clause["boost"] * posting["held"])
-    weighted = WeightedLists(holders, clauses.select(*POSTING_LIST_KEY, "df").distinct(), by_seed)
-    with_seed = equal.share(best_documents(weighted, clauses.drop("df"), k + 1, strategy))
+    holders = materialize(index.postings_of(clauses).select(*TERM_KEY, "doc_id").distinct())
+    holders = holders.withColumns({"field": F.lit(_ANY_FIELD), "held": F.lit(1.0)})
+    bounded = clauses.selectExpr("*", "boost AS ceiling", f"if(df > {k}, boost, NULL) AS floor")
+    with_seed = equal.share(best_documents(holders, bounded, Weighting("boost * held"), k + 1))
     related = rank_hits(with_seed.where(F.col("doc_id") != F.col("query_id")), k)
     return related.select(
         "index_id", F.col("query_id").alias("doc_id"), "rank", F.col("doc_id").alias("related_doc_id"), "score"

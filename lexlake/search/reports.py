@@ -16,15 +16,20 @@ from lexlake.search.index import SearchIndex
 from lexlake.search.matching import match_any
 
 
+def hits_where(index: SearchIndex, queries: DataFrame, condition: Column) -> DataFrame:
+    """All hits that meet a condition on stored fields and the query's own columns, with their stored fields."""
+    hits = lookup(_hits_with_fields(index, queries), queries.distinct(), QUERY_KEY, "inner").where(condition)
+    return hits.select(*HIT_KEY, *index.schema.stored)
+
+
 def filtered_search(
     index: SearchIndex, queries: DataFrame, condition: Column, order: Column, k: int = 10
 ) -> DataFrame:
-    """The first ``k`` hits in ``order`` that meet a condition on stored fields and the query's own columns.
+    """The first ``k`` of ``hits_where`` in ``order``.
 
     Rows carry the stored fields, ``rank`` and ``total_hits``, the number of hits that meet the condition.
     """
-    hits = lookup(_hits_with_fields(index, queries), queries.distinct(), QUERY_KEY, "inner").where(condition)
-    passing = materialize(hits.select(*HIT_KEY, *index.schema.stored))
+    passing = materialize(hits_where(index, queries, condition))
     totals = passing.groupBy(*QUERY_KEY).agg(F.count("*").alias("total_hits"))
     return top_k(passing, QUERY_KEY, [order, "doc_id"], k).join(totals, QUERY_KEY)
 

@@ -1,79 +1,73 @@
 """Summing the weights of posting lists per query and document, and finding the best sums.
 
-``clauses`` has one row per query and posting list that it reads. It is read several times, so it should be
-cheap or materialized.
+``clauses`` has one row per query and posting list that it reads, and ``postings`` holds those lists in full.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from lexlake.functions.bm25 import Bm25, highest_first
+from lexlake.functions.bm25 import RARITY, SCORE_DECIMALS, Bm25, highest_first, saturation
 from lexlake.operators.indexing import with_average_length
-from lexlake.plans.joins import fan_out, lookup
+from lexlake.plans.joins import fan_out, lookup, prefilter
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
+from lexlake.plans.sizing import fits_broadcast, shuffle_width
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, POSTING_LIST_KEY, QUERY_KEY
-from lexlake.search.tiles import Weighting, best_per_shard
 
+# Looking one document up in a list costs about as much as adding this many of the list's postings.
+LOOKUP_COST = 3
 
-@dataclass(frozen=True)
-class Strategy:
-    """How a top-k search is run.
-
-    Queries are joined to postings, unless that would make more than ``max_joined_pairs`` rows and use the
-    average posting more than ``max_joined_reuse`` times. Then they are scored in ``tiles``, which pass over the
-    long lists of common terms where they can. With ``slack`` 1 that loses nothing. With more, a document may
-    be missed, but only if it scores less than ``slack`` times the last hit returned.
-    """
+_ROUNDING_MARGIN = f"2E-{SCORE_DECIMALS}"
+_LENGTH_STEPS = [2**power for power in range(11)]
 
-    slack: float = 1.0
-    max_joined_pairs: int = 2_000_000
-    max_joined_reuse: float = 1.5
 
-    @classmethod
-    def tiled(cls, slack: float = 1.0) -> Strategy:
-        return cls(slack, max_joined_pairs=0, max_joined_reuse=0)
+@dataclass(frozen=True)
+class Weighting:
+    """What a posting adds to a clause's query, as SQL over the columns of both. ``weight`` must be positive.
 
+    If postings cover several versions of a document, the columns ``version`` tell those apart, and ``applies`` must
+    accept at most one of them per query.
+    """
 
-@dataclass(frozen=True)
-class WeightedLists:
-    """Complete posting lists: their ``postings``, each list's length ``df``, and how a posting is weighed."""
+    weight: str
+    applies: str = "true"
+    version: Sequence[str] = ()
 
-    postings: DataFrame
-    lengths: DataFrame
-    weighting: Weighting = Weighting()
 
+def list_statistics(postings: DataFrame, statistics: DataFrame, k: int = 1) -> DataFrame:
+    """``df``, ``rarity`` and ``avgdl`` of each posting list, and ``kth_length``.
 
-def list_lengths(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(*POSTING_LIST_KEY).agg(F.count("*").alias("df"))
+    The latter is a number of tokens per occurrence that ``k`` of the list's postings stay within, or null.
+    """
+    steps = " ".join(f"WHEN count_if(dl <= {step} * tf) >= {k} THEN {step}" for step in _LENGTH_STEPS)
+    lists = postings.groupBy(*POSTING_LIST_KEY).agg(F.expr("count(*) AS df"), F.expr(f"CASE {steps} END AS kth_length"))
+    measured = lookup(lists, with_average_length(statistics), ["index_id", "field"], "inner")
+    return measured.selectExpr(*POSTING_LIST_KEY, "df", f"{RARITY} AS rarity", "avgdl", "kth_length")
 
 
-def list_statistics(postings: DataFrame, statistics: DataFrame) -> DataFrame:
-    """``df``, ``n_docs`` and ``avgdl`` of each posting list, materialized."""
-    averages = with_average_length(statistics).drop("total_tokens")
-    return materialize(lookup(list_lengths(postings), averages, ["index_id", "field"], "inner"))
+def with_statistics(rows: DataFrame, postings: DataFrame, statistics: DataFrame, k: int = 1) -> DataFrame:
+    """Clauses or postings with the ``list_statistics`` of their list. Clauses that name no list are dropped."""
+    return lookup(rows, list_statistics(postings, statistics, k), POSTING_LIST_KEY, "inner")
 
 
-def weigh(postings: DataFrame, statistics: DataFrame, bm25: Bm25) -> WeightedLists:
-    """Give each posting of some complete lists its BM25 ``weight``, once for all queries."""
-    lists = list_statistics(postings, statistics)
-    weighted = lookup(postings, lists, POSTING_LIST_KEY).withColumn("weight", bm25.weight())
-    return WeightedLists(weighted.select(*POSTING_LIST_KEY, "doc_id", "weight"), lists)
+def with_bm25_bounds(clauses: DataFrame, k1: float | str, b: float | str) -> DataFrame:
+    """Give clauses that have their statistics the ``ceiling`` and ``floor`` that ``best_documents`` needs."""
+    return clauses.selectExpr(
+        "* EXCEPT (kth_length)",
+        f"rarity * ({k1} + 1) AS ceiling",
+        f"rarity * {saturation(k1, b, tf='1', dl='kth_length')} AS floor",
+    )
 
 
-def sum_weights(weighted: WeightedLists, clauses: DataFrame) -> DataFrame:
+def sum_weights(postings: DataFrame, clauses: DataFrame, bm25: Bm25) -> DataFrame:
     """``index_id, query_id, doc_id, score`` for every document that a query's lists hold."""
-    weighting = weighted.weighting
-    pairs = fan_out(weighted.postings, clauses, POSTING_LIST_KEY, [*DOCUMENT_KEY, *weighting.version])
-    if weighting.applies:
-        pairs = pairs.where(weighting.applies(pairs, pairs))
-    score = F.sum(weighting.weight(pairs, pairs)).alias("score")
-    return pairs.groupBy(*HIT_KEY, *weighting.version).agg(score).select(*HIT_KEY, "score")
+    pairs = fan_out(postings, materialize(clauses), POSTING_LIST_KEY, DOCUMENT_KEY)
+    return pairs.groupBy(*HIT_KEY).agg(F.expr(f"sum({bm25.weight()}) AS score"))
 
 
 def rank_hits(scores: DataFrame, k: int) -> DataFrame:
@@ -82,28 +76,84 @@ def rank_hits(scores: DataFrame, k: int) -> DataFrame:
 
 
 def best_documents(
-    weighted: WeightedLists, clauses: DataFrame, k: int, strategy: Strategy = Strategy(), total_hits: bool = False
+    postings: DataFrame, clauses: DataFrame, weighting: Weighting, k: int, slack: float = 1.0, total_hits: bool = False
 ) -> DataFrame:
-    """The ``k`` best documents of each query, ranked, and if asked for the exact number of its ``total_hits``."""
-    has_numeric_ids = weighted.postings.schema["doc_id"].dataType == clauses.schema["query_id"].dataType == LongType()
-    if has_numeric_ids and _is_heavy(weighted.lengths, clauses, strategy):
-        slack = 0.0 if total_hits else strategy.slack
-        hits = best_per_shard(weighted.postings, clauses, weighted.lengths, weighted.weighting, k, slack)
-        if total_hits:
-            hits = hits.withColumn("total_hits", F.sum("n_hits").over(Window.partitionBy("query_id", "index_id")))
-        return rank_hits(hits.drop("n_hits"), k)
+    """The ``k`` best documents of each query with their true scores: ``index_id, query_id, doc_id, score, rank``.
 
-    scores = sum_weights(weighted, clauses)
-    counts = scores.groupBy(*QUERY_KEY).agg(F.count("*").alias("total_hits"))
-    return rank_hits(scores, k).join(counts, QUERY_KEY) if total_hits else rank_hits(scores, k)
-
-
-def _is_heavy(lengths: DataFrame, clauses: DataFrame, strategy: Strategy) -> bool:
-    if not strategy.max_joined_pairs and not strategy.max_joined_reuse:
-        return True
-
-    def total_length(lists: DataFrame) -> float:
-        return lists.selectExpr("sum(cast(df AS double))").first()[0] or 0
-
-    n_pairs = total_length(lookup(clauses, lengths, POSTING_LIST_KEY, "inner"))
-    return n_pairs > strategy.max_joined_pairs and n_pairs > strategy.max_joined_reuse * total_length(lengths)
+    A clause states its list's length ``df``, a ``ceiling`` that none of its weights exceeds, and a ``floor`` that
+    ``k`` of them reach, or null. Only the short lists of a query are joined to it in full. The long ones that
+    ``defer_long_lists`` picks just complete the scores of the documents found there. With ``slack`` 1 this loses
+    nothing. With more, a document may be missed, but only if it scores less than ``slack`` times the last hit.
+    ``total_hits`` adds the column of ``count_hits``. ``postings`` is read several times, and should be stored.
+    """
+    planned = materialize(defer_long_lists(clauses, slack))
+    is_small = fits_broadcast(planned)
+    version = [*DOCUMENT_KEY, *weighting.version]
+
+    def sums(read: str) -> DataFrame:
+        pairs = fan_out(postings, planned.where(read), POSTING_LIST_KEY, version, is_small, rows_are_stored=True)
+        score = F.expr(f"sum({weighting.weight}) AS score")
+        return pairs.where(weighting.applies).groupBy("query_id", *version).agg(score)
+
+    deferred = planned.where("deferred")
+    found = sums("reach > 0 AND NOT deferred")
+    probes = lookup(found, F.broadcast(deferred) if is_small else deferred, QUERY_KEY, "inner")
+    hopeful = probes.where(f"score + reach + {_ROUNDING_MARGIN} >= floor")
+    completed = (
+        hopeful.join(prefilter(postings, deferred, POSTING_LIST_KEY).hint("merge"), [*version, "field", "term"], "left")
+        .groupBy("query_id", *version)
+        .agg(F.expr(f"max(score) + coalesce(sum({weighting.weight}), 0) AS score"))
+    )
+    hits = rank_hits(sums("reach = 0").unionByName(completed).select(*HIT_KEY, "score"), k)
+    return hits.join(count_hits(postings, planned, is_small), QUERY_KEY) if total_hits else hits
+
+
+def defer_long_lists(clauses: DataFrame, slack: float) -> DataFrame:
+    """Mark as ``deferred`` the longest lists of each query, if together they cannot lift a document to its top.
+
+    Of the possible cuts, the cheapest is taken (MaxScore, Turtle and Flood, 1995). Every clause also gets its query's
+    ``reach``, which is the most that the deferred lists can add, and a ``floor`` for its k-th score in the others.
+    """
+    query = "PARTITION BY query_id, index_id"
+    longest_first = f"{query} ORDER BY df DESC, field DESC, term DESC ROWS UNBOUNDED PRECEDING"
+    shorter = f"{query} ORDER BY df, field, term ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    cuts = clauses.selectExpr(
+        "*",
+        f"count(*) OVER ({longest_first}) AS place",
+        f"sum(ceiling) OVER ({longest_first}) AS reach",
+        f"sum(df) OVER ({longest_first}) AS n_spared",
+        f"sum(df) OVER ({shorter}) AS n_found",
+        f"max(floor) OVER ({shorter}) AS bar",
+    )
+    saving = f"n_spared - {LOOKUP_COST} * place * n_found"
+    is_possible = f"reach + {_ROUNDING_MARGIN} < {slack} * bar AND {saving} > 0"
+    best = cuts.selectExpr("*", f"max(if({is_possible}, ({saving}, place, reach, bar), NULL)) OVER ({query}) AS cut")
+    return best.selectExpr(
+        *(name for name in clauses.columns if name not in ("df", "ceiling", "floor")),
+        "place <= coalesce(cut.place, 0) AS deferred",
+        "coalesce(cut.reach, 0) AS reach",
+        "cut.bar AS floor",
+    )
+
+
+def count_hits(postings: DataFrame, clauses: DataFrame, clauses_fit: bool | None = None) -> DataFrame:
+    """``index_id, query_id, total_hits``: how many documents each query's lists hold together.
+
+    Documents are numbered within shards of their index, so that a list becomes a bitmap and a query meets up to 64
+    of its postings in one row. ``clauses`` should be cheap or materialized.
+    """
+    numbered = postings.selectExpr("*", f"pmod(xxhash64(doc_id), {shuffle_width(postings.sparkSession)}) AS shard")
+    numbered = numbered.selectExpr("*", "dense_rank() OVER (PARTITION BY index_id, shard ORDER BY doc_id) AS number")
+    word = ["index_id", "shard", "word"]
+    bitmaps = (
+        numbered.selectExpr("*", "number div 64 AS word")
+        .groupBy(*word, "field", "term")
+        .agg(F.expr("bit_or(shiftleft(1L, number % 64)) AS bits"))
+    )
+    return (
+        fan_out(bitmaps, clauses, POSTING_LIST_KEY, word, clauses_fit)
+        .groupBy("query_id", *word)
+        .agg(F.expr("bit_count(bit_or(bits)) AS n_hits"))
+        .groupBy(*QUERY_KEY)
+        .agg(F.expr("sum(n_hits) AS total_hits"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.text import term_set, tokens
 from lexlake.functions.wildcards import pattern_anchor, pattern_regex, term_grams
-from lexlake.plans.joins import drop_matches, fan_out, lookup
+from lexlake.plans.joins import drop_matches, fan_out, lookup, prefilter
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import by_measured_size
@@ -40,7 +40,8 @@ def wildcard_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     index = index.covering(patterns)
     lengths = patterns.agg(F.collect_set(F.length("gram"))).first()[0]
     grams = index.vocabulary().select(*TERM_KEY, F.explode(term_grams(F.col("term"), lengths)).alias("gram"))
-    matches = grams.join(by_measured_size(patterns), ["index_id", "gram"]).where(F.rlike("term", "regex"))
+    grams = prefilter(grams, patterns, ["index_id", "gram"])
+    matches = fan_out(grams, patterns, ["index_id", "gram"], ["term"]).where(F.rlike("term", "regex"))
     return (
         _documents_with(index, matches.select(*QUERY_KEY, "term"))
         .groupBy(*HIT_KEY)
@@ -115,7 +116,7 @@ def near_terms(words: DataFrame, vocabulary: DataFrame, allowed: Column) -> Data
     typed = materialize(_with_deletions(words.select("word").distinct(), "word", allowed))
     known = _with_deletions(vocabulary.select("term").distinct(), "term", F.lit(MAX_EDITS))
     pairs = (
-        known.join(by_measured_size(typed), "variant")
+        fan_out(prefilter(known, typed, ["variant"]), typed, ["variant"], ["term"])
         .select("word", "term")
         .distinct()
         .withColumn("distance", F.levenshtein("word", "term", MAX_EDITS))

@@ -5,28 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexlake.functions.bm25 import Bm25, rarity, saturation
+from lexlake.functions.bm25 import RARITY, Bm25
 from lexlake.functions.times import epoch_micros
 from lexlake.operators.indexing import EVERY_DOCUMENT, selected_postings
 from lexlake.plans.joins import union_all
 from lexlake.plans.running import Running, running
-from lexlake.plans.scratch import materialize
+from lexlake.plans.scratch import frees_scratch, materialize
 from lexlake.schema import POSTING_LIST_KEY, QUERY_KEY, IndexSchema
 from lexlake.search.queries import EqualQueries, analyze, clauses_of
-from lexlake.search.scoring import Strategy, WeightedLists, best_documents, list_lengths
-from lexlake.search.tiles import Weighting
+from lexlake.search.scoring import Weighting, best_documents, with_bm25_bounds
 
 _PERIOD = ["visible_from", "visible_to"]
 _NEVER = 2**63 - 1
 
 
+@frees_scratch
 def snapshot_search(
-    versions: DataFrame,
-    schema: IndexSchema,
-    queries: DataFrame,
-    k: int = 10,
-    bm25: Bm25 = Bm25(),
-    strategy: Strategy = Strategy(),
+    versions: DataFrame, schema: IndexSchema, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25()
 ) -> DataFrame:
     """The ``k`` best hits of each query among the documents visible at its time ``as_of``.
 
@@ -40,20 +35,13 @@ def snapshot_search(
     versions = versions.withColumns({name: F.coalesce(epoch_micros(F.col(name)), F.lit(_NEVER)) for name in _PERIOD})
     marked = materialize(selected_postings(versions, schema, clauses, _PERIOD, mark_documents=True))
     postings = marked.where(F.col("term") != EVERY_DOCUMENT)
+    bounded = with_bm25_bounds(_with_statistics_of_their_time(clauses, marked, k), bm25.k1, bm25.b)
+    weighting = Weighting(bm25.weight(), "visible_from <= as_of AND as_of < visible_to", ["visible_from"])
+    return equal.share(best_documents(postings, bounded, weighting, k))
 
-    def weight(posting, clause):
-        return clause["rarity"] * saturation(posting["tf"], posting["dl"], clause["avgdl"], bm25.k1, bm25.b)
 
-    def is_visible(posting, clause):
-        return (posting["visible_from"] <= clause["as_of"]) & (posting["visible_to"] > clause["as_of"])
-
-    weighted = WeightedLists(postings, list_lengths(postings), Weighting(weight, is_visible, ["visible_from"]))
-    measured = materialize(_with_statistics_of_their_time(clauses, marked))
-    return equal.share(best_documents(weighted, measured, k, strategy))
-
-
-def _with_statistics_of_their_time(clauses: DataFrame, postings: DataFrame) -> DataFrame:
-    """Give each clause its ``rarity`` and ``avgdl``, read off the running totals of its list's changes."""
+def _with_statistics_of_their_time(clauses: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """Give each clause its ``list_statistics``, read off the running totals of its list's changes."""
     enter_and_leave = F.array(
         F.struct(F.col("visible_from").alias("as_of"), F.lit(1).alias("sign")),
         F.struct(F.col("visible_to").alias("as_of"), F.lit(-1).alias("sign")),
@@ -79,7 +67,9 @@ def _with_statistics_of_their_time(clauses: DataFrame, postings: DataFrame) -> D
         *POSTING_LIST_KEY,
         "as_of",
         "df",
+        # The k-th shortest of the fields is no longer than the mean of those from it on.
+        F.expr(f"if(df >= {k}, n_tokens / (df - {k} + 1), NULL) AS kth_length"),
         F.max(F.when(is_mark, F.col("df"))).over(same_field).alias("n_docs"),
         F.max(F.when(is_mark, F.col("n_tokens") / F.col("df"))).over(same_field).alias("avgdl"),
     )
-    return with_field_statistics.where(~is_mark).withColumn("rarity", rarity()).drop("df", "n_docs")
+    return with_field_statistics.where(~is_mark).withColumn("rarity", F.expr(RARITY)).drop("n_docs")

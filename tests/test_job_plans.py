@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 
 from lexlake import CorpusIndex, fetch_documents
-from lexlake.jobs import indexing
+from lexlake.jobs import indexing, ranking
 from lexlake.jobs.inputs import feed_documents
-from tests.support import executed_plan, settings, table
+from tests.support import executed_plan, plan_metrics, table
 
 
 def shuffles(plan: str) -> int:
@@ -26,17 +26,21 @@ def test_the_document_store_never_reads_bodies(spark, sample_dir):
     assert "body" not in executed_plan(indexing.stored_fields(spark, sample_dir))
 
 
-def test_a_search_filters_indexes_at_the_scan_and_terms_before_counting(spark, sample_dir):
-    corpus = feed_documents(spark, sample_dir)
-    wanted = table(spark, "index_id string, term string", [(corpus.first().index_id, "sea")])
-    plan = executed_plan(CorpusIndex(corpus).covering(wanted).postings_of(wanted))
+def test_without_broadcasts_a_search_still_filters_terms_before_counting_or_shuffling(large, sample_dir):
+    corpus = feed_documents(large, sample_dir)
+    wanted = table(large, "index_id string, term string", [(corpus.first().index_id, "the")])
+    postings = CorpusIndex(corpus).covering(wanted).postings_of(wanted)
+    plan = executed_plan(postings)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(index_id", plan)
-    assert plan.index("partial_count") < plan.index("LeftSemi") < plan.index("posexplode")
+    assert plan.index("partial_count") < plan.index("BroadcastHashJoin") < plan.index("posexplode")
+    assert shuffles(plan[: plan.index("posexplode")]) == 0
 
 
-def test_fetching_a_few_hits_does_not_shuffle_the_store(spark):
-    stored = spark.range(200_000).selectExpr("'a' AS index_id", "id AS doc_id", "string(id) AS title")
-    hits = table(spark, "index_id string, doc_id bigint", [("a", 5), ("a", -1)])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        plan = executed_plan(fetch_documents(hits, stored))
-    assert shuffles(plan[plan.index("LeftSemi") : plan.index("Range (0, 200000")]) == 0
+def test_ranked_search_runs_no_python(large, sample_dir):
+    assert not re.search("Python|Arrow|Pandas", executed_plan(ranking.search_topk(large, sample_dir)))
+
+
+def test_fetching_a_few_hits_does_not_shuffle_the_store(large):
+    stored = large.range(200_000).selectExpr("'a' AS index_id", "id AS doc_id", "string(id) AS title")
+    hits = table(large, "index_id string, doc_id bigint", [("a", 5), ("a", -1)])
+    assert max(plan_metrics(fetch_documents(hits, stored), "Exchange", "shuffleRecordsWritten")) == 2
