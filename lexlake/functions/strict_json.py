@@ -1,7 +1,9 @@
 """Strict reading of JSON objects.
 
-By default ``from_json`` accepts single quotes, ``NaN`` and trailing text, and turns numbers into strings.
-Here the syntax is standard JSON only, and members are read as variants, which keep the type as written.
+By default ``from_json`` accepts single quotes, ``NaN`` and trailing text, and reads ``1`` and ``"1"`` alike. Here the
+syntax is standard JSON only. Every string gets a mark before it is parsed, and members are read as text: one that
+starts with the mark was a string, and any other is JSON again. So no member's content can fail the whole object, and
+of a repeated name only the last counts.
 """
 
 from __future__ import annotations
@@ -13,56 +15,55 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.arrays import bind
 
+_MARK = "~"
 _STANDARD_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unparsed",
+    "columnNameOfCorruptRecord": "unparsed",
 }
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+"?'
 
 
-def parse_object(text: Column, members: Sequence[str]) -> Column:
-    """A struct of ``members`` (each ``"name type"``), or null unless the text is exactly one JSON object.
+def parse_value(text: Column) -> Column:
+    """The text as a member, for the functions below; null unless it is exactly one JSON value other than null.
 
-    ``from_json`` stops at the end of the first value. To see what follows, the text is parsed as the first
-    item of an array whose second item holds the text's own digest, which the text cannot forge.
+    ``from_json`` stops at the end of the first value. To see what follows, the text is parsed as the first item of
+    an array, whose second is a string without the mark, which the text cannot forge.
     """
-    seal = F.md5(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    schema = f"items array<struct<{', '.join([*members, '_seal string'])}>>, _unparsed string"
+    # The parser refuses very long numbers. Forty digits are as far out of any integer's range.
+    shortened = F.regexp_replace(text, rf'(?s)("{_STRING_BODY})|(\d{{40}})\d++', "$1$2")
+    marked = F.regexp_replace(shortened, rf'(?s)"({_STRING_BODY})', f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',"seal"]}'))
     return bind(
-        F.from_json(wrapped, schema, _STANDARD_SYNTAX),
-        lambda parsed: F.when(
-            parsed["_unparsed"].isNull() & (F.get(parsed["items"], 1)["_seal"] == seal),
-            F.get(parsed["items"], 0),
-        ),
+        F.from_json(wrapped, "items array<string>, unparsed string", _STANDARD_SYNTAX),
+        lambda read: F.when(read["unparsed"].isNull() & (F.get(read["items"], 1) == "seal"), F.get(read["items"], 0)),
     )
 
 
-def parse_string_array(text: Column) -> Column:
-    """The strings of a text that is exactly one JSON array of them, else null."""
-    # Inside brackets, anything after the array either breaks the syntax or makes a second item.
-    wrapped = parse_object(F.concat(F.lit('{"items":['), text, F.lit("]}")), ["items array<variant>"])
-    return bind(wrapped["items"], lambda items: F.when(F.size(items) == 1, as_string_array(F.get(items, 0))))
+def as_object(member: Column, names: Sequence[str]) -> Column:
+    """A struct with the named members if this one is an object, else null. Missing and null members are null."""
+    members = F.from_json(member, ", ".join(f"`{_MARK}{name}` string" for name in names))
+    return F.when(member.startswith("{"), members.cast(f"struct<{', '.join(f'`{name}`: string' for name in names)}>"))
 
 
-def is_given(member: Column) -> Column:
-    """Whether a member is present and not JSON null."""
-    return member.isNotNull() & ~F.is_variant_null(member)
+def as_array(member: Column) -> Column:
+    """The member's items if it is an array, else null."""
+    return F.when(member.startswith("["), F.from_json(member, "array<string>"))
 
 
 def as_string(member: Column) -> Column:
     """The member's value if it is a string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(2)))
 
 
 def as_integer(member: Column) -> Column:
     """The member's value if it is a 64-bit integer without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("long"))
+    return F.when(member.rlike(r"\A-?\d+\z"), member.try_cast("long"))
 
 
 def as_string_array(member: Column) -> Column:
     """The member's value if it is an array of nothing but strings, else null."""
     return bind(
-        F.transform(member.try_cast("array<variant>"), as_string),
+        F.transform(as_array(member), as_string),
         lambda strings: F.when(F.forall(strings, lambda item: item.isNotNull()), strings),
     )

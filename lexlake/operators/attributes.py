@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.functions.strict_json import as_integer, as_string, as_string_array, is_given, parse_object
+from lexlake.functions.strict_json import as_integer, as_object, as_string, as_string_array, parse_value
 from lexlake.schema import DOCUMENT_KEY
 
 _READERS = {"string": as_string, "bigint": as_integer, "array<string>": as_string_array}
@@ -22,16 +22,16 @@ def typed_fields(documents: DataFrame, column: str, types: Mapping[str, str]) ->
     if unknown := set(types.values()) - set(_READERS):
         raise ValueError(f"unsupported attribute types {sorted(unknown)}; use one of {sorted(_READERS)}")
     text, members, values, status = F.col(column), F.col("members"), F.col("values"), F.col("status")
-    parsed = documents.select(
-        *DOCUMENT_KEY, column, parse_object(text, [f"`{name}` variant" for name in types]).alias("members")
-    ).withColumn("values", F.struct(*(_READERS[kind](members[name]).alias(name) for name, kind in types.items())))
-    misfits = F.array(*(is_given(members[name]) & values[name].isNull() for name in types))
-    # A member can be valid JSON and still no variant, such as an object that repeats a name.
-    why_unread = F.when(parse_object(text, []).isNull(), "malformed").otherwise("wrong_type")
+    parsed = (
+        documents.select(*DOCUMENT_KEY, column, parse_value(text).alias("members"))
+        .withColumn("members", as_object(members, list(types)))
+        .withColumn("values", F.struct(*(_READERS[kind](members[name]).alias(name) for name, kind in types.items())))
+    )
+    misfits = F.array(*(members[name].isNotNull() & values[name].isNull() for name in types))
     judged = parsed.withColumn(
         "status",
         F.when(text.isNull(), "absent")
-        .when(members.isNull(), why_unread)
+        .when(members.isNull(), "malformed")
         .when(F.array_contains(misfits, True), "wrong_type")
         .otherwise("ok"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.functions.arrays import bind
-from lexlake.functions.strict_json import as_integer, as_string, parse_object, parse_string_array
+from lexlake.functions.strict_json import as_array, as_integer, as_object, as_string, as_string_array, parse_value
 from lexlake.schema import IndexSchema
 
 # The two file names that live in the catalog instead of the object store.
@@ -15,6 +15,7 @@ MANAGED_FILES_PATH = ".managed.json"
 
 # A segment is its id followed by each of these endings.
 SEGMENT_ENDINGS = (".terms", ".postings", ".positions", ".store")
+_SEGMENT_MEMBERS = ["segment_id", "max_doc", "deleted_docs"]
 
 
 def read_manifests(metadata: DataFrame) -> DataFrame:
@@ -28,24 +29,18 @@ def read_manifests(metadata: DataFrame) -> DataFrame:
         counts = (F.coalesce(as_integer(segment[name]), F.lit(0)).alias(name) for name in ("max_doc", "deleted_docs"))
         return F.struct(as_string(segment["segment_id"]).alias("segment_id"), *counts)
 
-    manifest = parse_object(
-        F.try_validate_utf8(F.col("content").cast("string")),
-        ["segments array<struct<segment_id variant, max_doc variant, deleted_docs variant>>"],
-    )
+    listed = bind(as_object(F.col("value"), ["segments"])["segments"], as_array)
     readable = bind(
-        F.transform(manifest["segments"], read_segment),
+        F.transform(listed, lambda item: bind(as_object(item, _SEGMENT_MEMBERS), read_segment)),
         lambda segments: F.when(F.forall(segments, lambda segment: segment["segment_id"].isNotNull()), segments),
     )
-    entries = metadata.where(F.col("path") == MANIFEST_PATH).dropDuplicates(["index_id"])
-    # Going through a generator keeps later filters from parsing the JSON again.
-    return entries.select("index_id", F.explode(F.array(readable)).alias("segments"))
+    return _parsed(metadata, MANIFEST_PATH).select("index_id", _once(readable).alias("segments"))
 
 
 def read_managed_files(metadata: DataFrame) -> DataFrame:
     """Per index with a readable ``.managed.json``: the ``paths`` of the files that it cleans up by itself."""
-    paths = parse_string_array(F.try_validate_utf8(F.col("content").cast("string")))
-    entries = metadata.where(F.col("path") == MANAGED_FILES_PATH).dropDuplicates(["index_id"])
-    return entries.select("index_id", F.explode(F.array(paths)).alias("paths")).dropna()
+    paths = _once(as_string_array(F.col("value")))
+    return _parsed(metadata, MANAGED_FILES_PATH).select("index_id", paths.alias("paths")).dropna()
 
 
 def needed_files(metadata: DataFrame) -> DataFrame:
@@ -80,15 +75,22 @@ def manifest_summary(directories: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def fresh_manifests(indexes: DataFrame, segment_id: str, schema: IndexSchema) -> DataFrame:
-    """Metadata entries that publish one segment for each ``index_id`` with ``n_docs``, and none for an empty one."""
-    segment = F.struct(
-        F.lit(segment_id).alias("segment_id"), F.col("n_docs").alias("max_doc"), F.lit(0).alias("deleted_docs")
-    )
+def write_manifests(indexes: DataFrame, segments: DataFrame, schema: IndexSchema) -> DataFrame:
+    """A metadata entry for each distinct ``index_id``, listing its rows of ``segment_id, max_doc, deleted_docs``."""
+    listed = segments.groupBy("index_id").agg(F.sort_array(F.collect_list(F.struct(*_SEGMENT_MEMBERS))).alias("listed"))
     fields = (F.struct(F.lit(each.name).alias("name"), F.lit(each.stored).alias("stored")) for each in schema.fields)
-    manifest = F.struct(
-        F.filter(F.array(segment), lambda entry: entry["max_doc"] > 0).alias("segments"),
-        F.array(*fields).alias("schema"),
-    )
-    content = F.to_json(manifest).cast("binary")
-    return indexes.select("index_id", F.lit(MANIFEST_PATH).alias("path"), content.alias("content"))
+    manifest = F.struct(F.coalesce("listed", F.array()).alias("segments"), F.array(*fields).alias("schema"))
+    content = F.to_json(manifest).cast("binary").alias("content")
+    return indexes.join(listed, "index_id", "left").select("index_id", F.lit(MANIFEST_PATH).alias("path"), content)
+
+
+def _parsed(metadata: DataFrame, path: str) -> DataFrame:
+    """``index_id, value``: each index's entry at ``path`` as a JSON value, or null if it is none."""
+    entries = metadata.where(F.col("path") == path).dropDuplicates(["index_id"])
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return entries.select("index_id", _once(parse_value(text)).alias("value"))
+
+
+def _once(value: Column) -> Column:
+    """Going through a generator keeps later filters and projections from computing a value again."""
+    return F.explode(F.array(value))

@@ -63,6 +63,8 @@ ATTRIBUTES = [
     *('{"tags": []}', '{"tags": "a"}', '{"tags": "[]"}', '{"tags": ["b", "a", "b"]}', '{"tags": ["a", null]}'),
     *('{"tags": ["a", 1]}', '{"tags": [["a"]]}', '{"tags": {}}', '{"owner": {"tier": 1, "tier": 2}}'),
     *('{"pages": "x", "pages": 3}', '{"tier": "a", "tier": null}', '{"tier": {"a": 1, "a": 2}}', '{"_seal": [1]}'),
+    *('{"tier":{"a":1,"a":2},"tier":"x"}', '{"n": %s, "tier": "%s"}' % ("1" * 1500, "2" * 50), '{},"seal"]}'),
+    *('{"pages": %s}' % ("1" * 1500), '{"n": 0.%s}' % ("1" * 1500), '{"tier": "~\\"{"}', '{"t\\u0069er": "a"}'),
 ]
 
 
@@ -76,6 +78,19 @@ def test_attributes_are_read_like_a_strict_json_parser_reads_them(spark):
         assert row.rejected_text == (None if row.status == "ok" else text)
 
 
+def test_a_manifest_is_readable_whatever_its_counts_hold(spark):
+    # Made up for the test.
+    contents = {
+        "repeated name": b'{"segments":[{"segment_id":"a","max_doc":{"x":1,"x":2}}]}',
+        "long number": b'{"segments":[{"segment_id":"a","max_doc":%s}]}' % (b"9" * 1500),
+        "last counts": b'{"segments":1,"segments":[{"segment_id":{"x":1,"x":2},"segment_id":"a"}]}',
+    }
+    entries = [(index_id, "meta.json", content) for index_id, content in contents.items()]
+    metadata = table(spark, "index_id string, path string, content binary", entries)
+    summary = manifest_summary(metadata.select("index_id"), metadata)
+    assert_same_rows(summary.collect(), [(index_id, "ok", 1, 0, 0, None) for index_id in contents])
+
+
 def test_manifest_counts_beyond_64_bits_do_not_fail_the_job(spark):
     segment = b'{"segment_id": "s", "max_doc": 9223372036854775807, "deleted_docs": 1}'
     content = b'{"segments": [%s, %s]}' % (segment, segment)
