@@ -13,38 +13,84 @@ from lexlake.functions.text import tokens
 
 @dataclass(frozen=True)
 class Language:
-    """Stop words and a pattern of endings, both without accents. A stem keeps at least three letters."""
+    """Stop words and the ordered steps of a stemmer, both without accents. A step rewrites the end of a word."""
 
     stop_words: str
-    endings: str
+    steps: tuple[tuple[str, str], ...]
 
     def is_stop_word(self, token: Column) -> Column:
         return token.isin(self.stop_words.split())
 
     def stem(self, token: Column) -> Column:
         """The token's stem, or null for a stop word."""
-        stem = F.regexp_replace(token, rf"(?<=\p{{L}}{{3}})(?:{self.endings})\z", "")
+        stem = token
+        for ending, replacement in self.steps:
+            stem = F.regexp_replace(stem, rf"(?:{ending})\z", replacement)
         return F.when(~self.is_stop_word(token), stem)
 
 
-# A token in Latin letters does not reveal its language, which has to come from its context.
+def _removing(*endings: str) -> tuple[tuple[str, str], ...]:
+    """One step per pattern, which removes it if at least three letters stay."""
+    return tuple((f"(?<=...)(?:{pattern})", "") for pattern in endings)
+
+
+_SINGLE_CONSONANT = ((r"(?<=..)([^aeiou\d])\1", "$1"),)
+# One syllable that ends in a single vowel and consonant. A final e tells such words apart: "car" and "care".
+_SHORT_STEM = r"\A[^aeiou]{0,3}[aeiouy][^aeiouwxy]"
+
+# A token in Latin letters does not reveal its language, which has to come from its context. Where a stem can look
+# like it has an ending of its own, the steps run several times, so that all forms of the word end up alike.
 LATIN_LANGUAGES = {
     "en": Language(
         "a an and are as at be by for from in is it of on or that the this to was with",
-        r"(?:(?<=([b-df-hj-np-tv-z]))\1)?[eiy]?(?:ings?|ed|es|ly|(?<!s)s)?",
+        (
+            *_removing("(?<![su])s"),
+            # A verb ending leaves a mark for the next three steps.
+            (r"\A([^aeiouy]*+[aeiouy].*)(?:(?<!e)ed|ing)", "$1+"),
+            (rf"({_SHORT_STEM})\+", "$1e"),
+            (r"(?<=..)([^aeiouflsz])\1\+", "$1"),
+            (r"\+", ""),
+            (r"(?<=[aeiou][^aeiou]{1,3})eed", "ee"),
+            (rf"(?<=..)(?<!{_SHORT_STEM})e+", ""),
+            (r"(?<=[aeiou][^aeiou]{1,3}[aeiou])ll", "l"),
+            (r"(?<=.[^aeiou])y", "i"),
+        ),
+    ),
+    "de": Language(
+        "auf das dem den der des die ein eine fur im in ist mit nicht und von zu",
+        (
+            (r"ß(\p{L}*)", "ss$1"),
+            *_removing("e[mnrs]?|(?<=e[lr])n|(?<=[abdfghklmnorty])s", "(?<![isu])st|t") * 3,
+            *_SINGLE_CONSONANT,
+        ),
+    ),
+    "fr": Language(
+        "au aux dans de des du en est et la le les pour que qui un une",
+        (
+            ("(?<=.[^e])aux", "al"),
+            *(
+                *_removing("[sx]", "ai|ait|aient|[aeo]nt|i?(?<!is)on|i?ez|[ei]ra?", "e{1,2}|i"),
+                *_SINGLE_CONSONANT,
+            )
+            * 3,
+            ("(?<=..)ail", "al"),
+            ("(?<=..)v", "f"),
+        ),
+    ),
+    "es": Language(
+        "a con de del el en es la las los para por que un una y",
+        (*_removing("s", "[aeio]", "[aei][mr]|[ai]d|and|iend|ab|[aeo]n") * 3, ("(?<=..)z", "c")),
     ),
-    "de": Language("auf das dem den der des die ein eine fur im in ist mit nicht und von zu", "e[mnrs]?|ern|ens|s"),
-    "fr": Language("au aux dans de des du en est et la le les pour que qui un une", "e{0,2}(?:s|x)?|er|ez|ai[st]|ant"),
-    "es": Language("a con de del el en es la las los para por que un una y", "(?:[ai]d|and|iend)?[aeo]s?|[aei]r"),
 }
 DEFAULT_LANGUAGE = "en"
 
 SCRIPT_LANGUAGES = {
     "Cyrillic": Language(
-        "а в во и из к как на не о от по с у что это", "[аеиоуыэюяь]{1,2}|[аеиоыя](?:ми?|х)|[ео](?:в|го|му)"
+        "а в во и из к как на не о от по с у что это",
+        _removing("[аеиоуыэюяь]{1,2}|[аеиоыя](?:ми?|х)|[ео](?:в|го|му)"),
     ),
-    "Greek": Language("για η και με να ο οι σε τα την της το του των", "[αεηιουω]{1,2}[νς]?"),
-    "Katakana": Language("", "ー"),
+    "Greek": Language("για η και με να ο οι σε τα την της το του των", _removing("[αεηιουω]{1,2}[νς]?")),
+    "Katakana": Language("", _removing("ー")),
 }
 
 _AFTER_LATIN_BLOCKS = chr(0x370)
@@ -74,3 +120,22 @@ def stemmed_text(text: Column | str, language: Column) -> Column:
         return F.when(token < _AFTER_LATIN_BLOCKS, latin).otherwise(other)
 
     return F.array_join(F.transform(folded_tokens(text), stem), " ")
+
+
+def rule_stemmed_text(text: Column | str, stop_words: Column, steps: Column) -> Column:
+    """A text's tokens, without ``stop_words`` and stemmed by rules that are data, joined by spaces.
+
+    ``steps`` is an array of arrays of ``struct<suffix, replacement, min_stem>``, longest suffix first. In each step
+    the first rule applies whose suffix ends the word after at least ``min_stem`` characters.
+    """
+
+    def step(word: Column, rules: Column) -> Column:
+        def stem_length(rule: Column) -> Column:
+            return F.length(word) - F.length(rule["suffix"])
+
+        fitting = F.filter(rules, lambda rule: word.endswith(rule["suffix"]) & (stem_length(rule) >= rule["min_stem"]))
+        stems = F.transform(fitting, lambda rule: F.concat(F.left(word, stem_length(rule)), rule["replacement"]))
+        return F.coalesce(F.get(stems, 0), word)
+
+    kept = F.filter(tokens(text), lambda token: ~F.array_contains(stop_words, token).eqNullSafe(True))
+    return F.array_join(F.transform(kept, lambda token: F.coalesce(F.aggregate(steps, token, step), token)), " ")

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from lexlake.jobs.inputs import feed_documents, feed_index, per_saved_search, saved_queries
 from lexlake.operators.documents import fetch_documents
 from lexlake.operators.history import visible_versions
-from lexlake.operators.stemming import index_languages, stem_columns
-from lexlake.plans.scratch import materialize, scratch_folder
+from lexlake.operators.stemming import index_languages, stem_by_settings, stem_columns
+from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder
 from lexlake.plans.sizing import use_all_cores
-from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY
+from lexlake.schema import DOCUMENT_KEY, QUERY_KEY, TITLE_AND_BODY
 from lexlake.search import ranked, related, time_travel
 from lexlake.search.index import CorpusIndex
-from lexlake.search.scoring import Strategy
 from lexlake.sources.tables import read_table, read_tables
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import publish_tables
 
 
+@frees_scratch
 def single_query_search(
     spark: SparkSession,
     data_dir: str,
@@ -39,12 +39,14 @@ def single_query_search(
     return ranked.search_topk(CorpusIndex(corpus), language, text, fields, k)
 
 
+@frees_scratch
 def relevance_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BM25 score of every hit of each saved word search."""
     queries = saved_queries(spark, data_dir, "terms", "default_fields")
     return per_saved_search(ranked.relevance_score(feed_index(spark, data_dir), queries), "doc_id", "index_id", "score")
 
 
+@frees_scratch
 def search_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best hits of each saved word search, over the fields that it names."""
     queries = saved_queries(spark, data_dir, "terms", "default_fields")
@@ -52,6 +54,7 @@ def search_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return per_saved_search(hits, "rank", *DOCUMENT_KEY, "score")
 
 
+@frees_scratch
 def batch_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best hits and the exact hit count of every logged request."""
     requests = read_table(spark, data_dir, "search_requests")
@@ -59,16 +62,15 @@ def batch_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return hits.select("query_id", "rank", *DOCUMENT_KEY, "score", "total_hits")
 
 
-def approx_search_topk(spark: SparkSession, data_dir: str, k: int = 10, slack: float = 1.2) -> DataFrame:
-    """Nearly the best hits of every logged request, passing over the lists of common terms more boldly.
-
-    A load that is too light for this to save anything is answered exactly.
-    """
+@frees_scratch
+def approx_search_topk(spark: SparkSession, data_dir: str, k: int = 10, slack: float = 2.0) -> DataFrame:
+    """Nearly the best hits of every logged request, passing over the lists of common terms more boldly."""
     requests = read_table(spark, data_dir, "search_requests")
-    hits = ranked.batch_search(feed_index(spark, data_dir), requests, k, strategy=Strategy(slack))
+    hits = ranked.batch_search(feed_index(spark, data_dir), requests, k, slack=slack)
     return hits.select("query_id", "rank", "doc_id", "score")
 
 
+@frees_scratch
 def snapshot_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best hits of every logged request as its reader saw them, at the commit that it had loaded."""
     feed, commit_log, requests = read_tables(spark, data_dir, "doc_feed", "commit_log", "search_requests")
@@ -78,23 +80,27 @@ def snapshot_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return hits.select("query_id", "rank", "doc_id", "score")
 
 
+@frees_scratch
 def federated_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best hits of each saved global search over all indexes together."""
     hits = ranked.federated_search(feed_index(spark, data_dir), saved_queries(spark, data_dir, "global"), k)
     return per_saved_search(hits, "rank", *DOCUMENT_KEY, "score")
 
 
+@frees_scratch
 def feedback_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best hits of each report search after widening it twice with title words of its own hits."""
     hits = ranked.feedback_search(feed_index(spark, data_dir), saved_queries(spark, data_dir, "report"), "title", k=k)
     return per_saved_search(hits, "rank", "doc_id", "score")
 
 
+@frees_scratch
 def more_like_this(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Related documents for each document that users have fetched."""
     return related.more_like_this(feed_index(spark, data_dir), read_table(spark, data_dir, "doc_fetches"), k=k)
 
 
+@frees_scratch
 def stemmed_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Index the documents again by their stems, without stop words, and run the saved word searches on that."""
     folder = output_dir or scratch_folder(spark, "stemmed")
@@ -107,3 +113,14 @@ def stemmed_search(spark: SparkSession, data_dir: str, output_dir: str | None =
     queries = stem_columns(saved_queries(spark, data_dir, "terms", "default_fields"), ["query_text"], languages)
     hits = fetch_documents(ranked.batch_search(snapshot, materialize(queries), k), snapshot.documents)
     return per_saved_search(hits, "rank", *DOCUMENT_KEY, "score", F.col("written_title").alias("title"))
+
+
+@frees_scratch
+def article_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best articles for every logged search, with each index's own stop words and its language's stem rules."""
+    articles, searches, *analysis = read_tables(
+        spark, data_dir, "articles", "article_searches", "index_languages", "stem_rules"
+    )
+    corpus = stem_by_settings(use_all_cores(articles, DOCUMENT_KEY), TITLE_AND_BODY.searchable, *analysis)
+    queries = materialize(stem_by_settings(searches.select(*QUERY_KEY, "query_text"), ["query_text"], *analysis))
+    return ranked.batch_search(CorpusIndex(corpus), queries, k).select("query_id", "rank", "doc_id", "score")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.functions.stemming import DEFAULT_LANGUAGE, LATIN_LANGUAGES, folded_tokens, stemmed_text
+from lexlake.functions.stemming import DEFAULT_LANGUAGE, LATIN_LANGUAGES, folded_tokens, rule_stemmed_text, stemmed_text
 from lexlake.plans.joins import lookup
 
 
@@ -31,3 +31,21 @@ def stem_columns(rows: DataFrame, columns: Sequence[str], languages: DataFrame)
     """Documents or queries with the named text columns replaced by their stems, and their ``language``."""
     located = lookup(rows, languages, ["index_id"]).fillna({"language": DEFAULT_LANGUAGE})
     return located.withColumns({name: stemmed_text(name, F.col("language")) for name in columns})
+
+
+def stem_by_settings(rows: DataFrame, columns: Sequence[str], settings: DataFrame, rules: DataFrame) -> DataFrame:
+    """``stem_columns`` for indexes that bring their own analysis.
+
+    ``settings`` has each index's ``language`` and ``stop_words``, and ``rules`` has each language's ``step, suffix,
+    replacement, min_stem``. An index without settings, or a language without rules, keeps its tokens as they are.
+    """
+    rule = F.struct(F.length("suffix").alias("length"), "suffix", "replacement", "min_stem")
+    stemmers = (
+        rules.groupBy("language", "step")
+        .agg(F.sort_array(F.collect_set(rule), asc=False).alias("rules"))
+        .groupBy("language")
+        .agg(F.sort_array(F.collect_list(F.struct("step", "rules")))["rules"].alias("_steps"))
+    )
+    analysis = lookup(settings, stemmers, ["language"]).selectExpr("index_id", "stop_words AS _stop_words", "_steps")
+    stemmed = {name: rule_stemmed_text(name, F.col("_stop_words"), F.col("_steps")) for name in columns}
+    return lookup(rows, analysis, ["index_id"]).withColumns(stemmed).select(rows.columns)

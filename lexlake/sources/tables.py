@@ -33,6 +33,12 @@ SCHEMAS = {
     "read_requests": """
         request_id bigint, op string, index_id string, path string,
         range_start bigint, range_end bigint, requested_at timestamp_ntz""",
+    "articles": "doc_id bigint, index_id string, title string, body string",
+    "article_searches": """
+        query_id bigint, index_id string, query_text string,
+        previous_text string, fetched_doc_id bigint, requested_at timestamp_ntz""",
+    "index_languages": "index_id string, language string, stop_words array<string>",
+    "stem_rules": "language string, step int, suffix string, replacement string, min_stem int",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",

@@ -228,6 +228,20 @@ class _Maker:
             ]
         )
 
+    def articles(self) -> list[tuple]:
+        return [(doc_id, self.pick(INDEXES), self.text(3), self.text(14)) for doc_id in self.ids(150)]
+
+    def article_searches(self) -> list[tuple]:
+        asked = ((self.pick(INDEXES), self.text(3), self.text(1), self.doc_id(), self.time()) for _ in range(90))
+        return self.with_repeats([(query_id, *search) for query_id, search in enumerate(asked)])
+
+    def index_languages(self) -> list[tuple]:
+        return [("hot", "en", ["a", None, "seas"]), ("007", "ru", None), ("7", None, ["b"]), ("", "xx", [])]
+
+    def stem_rules(self) -> list[tuple]:
+        english = [(2, "e", "", 4), (1, "s", "", 3), (1, "les", "le", 1), (1, "as", "as", 9), (3, "our", "or", 2)]
+        return self.with_repeats([("ru", 1, "я", "е", 3), *(("en", *rule) for rule in english)])
+
     def documents(self) -> list[tuple]:
         return [(doc_id, self.text(12), self.pick(["en", "en", "EN", None]), "web", 0) for doc_id in range(120)]
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from functools import cache
 
 import pyarrow.parquet as pq
 import regex
@@ -35,6 +37,31 @@ def current_indexes(data_dir: str) -> dict[str, dict[int, dict]]:
     return {index_id: documents for index_id, documents in indexes.items() if documents}
 
 
+def stemmer(data_dir: str) -> Callable[[str | None, str | None], list[str]]:
+    """The analysis that the settings tables describe, as a function of an index and a text."""
+    settings = {row["index_id"]: row for row in read_rows(data_dir, "index_languages", "index_id")}
+    rules = pq.read_table(f"{data_dir}/stem_rules.parquet").to_pylist()
+
+    @cache
+    def stem(language: str | None, word: str) -> str:
+        for step in sorted({rule["step"] for rule in rules}):
+            fitting = [
+                (len(word) - len(rule["suffix"]), rule["replacement"])
+                for rule in rules
+                if (rule["language"], rule["step"]) == (language, step)
+                and word[rule["min_stem"] :].endswith(rule["suffix"])
+            ]
+            length, replacement = min(fitting, default=(len(word), ""))
+            word = word[:length] + replacement
+        return word
+
+    def stems(index_id: str | None, text: str | None) -> list[str]:
+        own = settings.get(index_id, {})
+        return [stem(own.get("language"), word) for word in tokens(text) if word not in (own.get("stop_words") or [])]
+
+    return stems
+
+
 def scores(documents: dict[int, dict], query_text: str | None) -> dict[int, float]:
     """The BM25 score of each hit among the documents of one index."""
     totals = Counter()

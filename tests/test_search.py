@@ -6,31 +6,22 @@ import random
 from contextlib import suppress
 from itertools import product
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexlake import TITLE_AND_BODY, Bm25, CorpusIndex, Strategy, batch_search, match_any, search_topk
-from lexlake.jobs import ranking_sql
-from lexlake.operators.history import visible_versions
+from lexlake import TITLE_AND_BODY, Bm25, CorpusIndex, batch_search, match_any, relevance_score, search_topk
+from lexlake.functions.stemming import stemmed_text
+from lexlake.jobs import behaviour, ranking
 from lexlake.operators.stemming import index_languages, stem_columns
-from lexlake.plans.scratch import materialize
-from lexlake.search import tiles
+from lexlake.plans import joins
+from lexlake.plans.scratch import materialize, run_together
+from lexlake.search import scoring
 from lexlake.search.estimates import approx_hit_counts, approx_vocabulary_size
 from lexlake.search.matching import expression_search, malformed_expressions, phrase_search
 from lexlake.search.related import more_like_this
 from lexlake.search.terms import near_terms, wildcard_search
-from lexlake.search.time_travel import snapshot_search
-from lexlake.sources.tables import read_tables
 from tests import brute_force
-from tests.support import assert_same_rows, documents, queries, rows_of, run_sql, table
-
-
-@pytest.fixture
-def small_tiles(monkeypatch):
-    """Cuts even the tests' indexes into several shards and blocks."""
-    monkeypatch.setattr(tiles, "POSTINGS_PER_TILE", 500)
-    monkeypatch.setattr(tiles, "CLAUSES_PER_TILE", 150)
+from tests.support import assert_same_rows, documents, queries, rows_of, run_sql, sql_of, table
 
 
 @pytest.fixture(scope="module")
@@ -47,51 +38,54 @@ def zipf(spark):
     return CorpusIndex(materialize(corpus)), asked
 
 
-def test_tiles_give_the_hits_and_counts_of_the_join(zipf, small_tiles):
-    joined = batch_search(*zipf, k=5, total_hits=True)
-    tiled = batch_search(*zipf, k=5, total_hits=True, strategy=Strategy.tiled())
-    assert_same_rows(rows_of(tiled, *joined.columns), joined.collect())
+def test_deferring_long_lists_changes_no_hit_and_no_count(zipf):
+    scores = materialize(relevance_score(*zipf))
+    expected = scoring.rank_hits(scores, 5).join(scores.groupBy("query_id").count(), "query_id")
+    found = batch_search(*zipf, k=5, total_hits=True).withColumnRenamed("total_hits", "count")
+    assert_same_rows(rows_of(found, *expected.columns), expected.collect())
 
 
-def test_passing_over_long_lists_changes_no_result(zipf):
-    assert_same_rows(batch_search(*zipf, k=5, strategy=Strategy.tiled()).collect(), batch_search(*zipf, k=5).collect())
+@pytest.mark.parametrize(("slack", "deferred"), [(1.0, ["the"]), (1.5, ["of", "the"]), (9.0, ["of", "the"])])
+def test_a_long_list_is_deferred_only_if_it_cannot_reach_the_top(spark, slack, deferred):
+    lists = [("the", 90_000, 1.0, 0.5), ("of", 5000, 2.0, 1.0), ("sea", 20, 6.0, 3.0), ("ahab", 2, 9.0, None)]
+    clauses = table(spark, "term string, df bigint, ceiling double, floor double", lists)
+    planned = scoring.defer_long_lists(clauses.selectExpr("*", "1 query_id", "'a' index_id", "'body' field"), slack)
+    assert rows_of(planned.where("deferred"), "term") == [(term,) for term in deferred]
 
 
-@pytest.mark.parametrize(("slack", "n_found"), [(0.0, 100), (1.0, 100), (1.2, 2)])
-def test_a_long_list_is_passed_over_only_if_it_cannot_reach_the_top(slack, n_found):
-    rare, common = (np.array([3, 99]), np.array([1.0, 2.0])), (np.arange(100), np.full(100, 1.0))
-    scores = np.zeros(100)
-    assert len(tiles._add_lists([common, rare], scores, 2, slack)) == n_found
-    assert scores[[3, 99]].tolist() == [2.0, 3.0]
+def test_versions_boosts_and_tuned_weights_are_completed_from_deferred_lists(large, sample_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "LOOKUP_COST", 0)
+    defer, n_deferred = scoring.defer_long_lists, []
 
+    def counting(clauses, slack):
+        planned = materialize(defer(clauses, slack))
+        n_deferred.append(planned.where("deferred").count())
+        return planned
 
-def test_tiles_answer_each_query_from_its_own_snapshot(large, awkward_dir, small_tiles):
-    feed, commit_log, requests = read_tables(large, awkward_dir, "doc_feed", "commit_log", "search_requests")
-    versions = visible_versions(feed, commit_log, TITLE_AND_BODY.searchable)
-    asked = requests.withColumnRenamed("reader_loaded_at", "as_of")
-    hits = snapshot_search(versions, TITLE_AND_BODY, asked, strategy=Strategy.tiled())
-    columns, expected = run_sql(ranking_sql.SNAPSHOT_SEARCH, awkward_dir)
-    assert_same_rows(rows_of(hits, *columns), expected)
+    monkeypatch.setattr(scoring, "defer_long_lists", counting)
+    jobs = ranking.snapshot_search, ranking.more_like_this, behaviour.score_tuning
+    results = run_together(large, *(lambda job=job: job(large, sample_dir).collect() for job in jobs))
+    assert len(n_deferred) == len(jobs) and all(n_deferred)
+    for job, rows in zip(jobs, results):
+        assert_same_rows(rows, run_sql(sql_of(job), sample_dir)[1])
 
 
 def test_an_approximate_search_returns_true_scores_within_its_slack(zipf):
     exact = {(row.query_id, row.rank): row for row in batch_search(*zipf, k=200).collect()}
     true_scores = {(row.query_id, row.doc_id): row.score for row in exact.values()}
-    approximate = batch_search(*zipf, strategy=Strategy.tiled(slack=1.2)).collect()
+    approximate = batch_search(*zipf, slack=2.0).collect()
     assert len(approximate) == sum(rank <= 10 for _, rank in exact)
     for row in approximate:
         assert row.score == pytest.approx(true_scores[row.query_id, row.doc_id])
-        assert 1.2 * row.score >= exact[row.query_id, row.rank].score
+        assert 2.0 * row.score >= exact[row.query_id, row.rank].score
     assert sum(row.doc_id == exact[row.query_id, row.rank].doc_id for row in approximate) >= 0.95 * len(approximate)
 
 
-def test_related_documents_among_many_copies_are_the_same_in_tiles(spark, small_tiles):
+def test_related_documents_among_many_copies_go_by_id(spark):
     texts = ["same old text"] * 400 + [f"old u{number % 40} v{number % 70}" for number in range(800)] + ["x"] * 99
     corpus = documents(spark, [("a", doc_id, None, text) for doc_id, text in enumerate(texts)])
     related = more_like_this(CorpusIndex(corpus), corpus, k=3).collect()
     assert sorted(row.related_doc_id for row in related if row.doc_id == 1) == [0, 2, 3]
-    tiled = more_like_this(CorpusIndex(corpus), corpus, k=3, strategy=Strategy.tiled())
-    assert_same_rows(tiled.collect(), related)
 
 
 def test_one_query_breaks_ties_by_id_and_ignores_other_indexes(spark):
@@ -159,6 +153,22 @@ def test_near_terms_miss_no_pair_among_short_long_and_astral_words(large):
     assert rows_of(near, "word", "term", "distance") == [row for row in distances if row[2] <= 2]
 
 
+def test_many_short_words_that_share_the_empty_variant_are_split_and_all_paired(large, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_SPLIT", 1000)
+    heavy_keys, splits = joins._heavy_keys, []
+
+    def recording(*arguments):
+        heavy = materialize(heavy_keys(*arguments))
+        splits.append(heavy.agg(F.max("_splits")).first()[0])
+        return heavy
+
+    monkeypatch.setattr(joins, "_heavy_keys", recording)
+    short = [("a", first + second) for first, second in product("abcdefghijkl", repeat=2)]
+    words, terms = (table(large, f"index_id string, {name} string", short) for name in ("word", "term"))
+    assert near_terms(words, terms, F.lit(2)).count() == len(short) ** 2
+    assert splits[0] > 8
+
+
 def test_repetitive_texts_do_not_slow_phrases_or_patterns_down(spark):
     index = CorpusIndex(documents(spark, [("a", 1, "a" * 3000, "sea " * 50_000)]))
     assert rows_of(phrase_search(index, queries(spark, "a", ["sea sea sea"])), "n_starts") == [(49_998,)]
@@ -179,6 +189,44 @@ def test_sketches_stay_close_on_large_sets(spark):
     assert sizes == {"title": 3, "body": pytest.approx(60_002, rel=0.03), "all": pytest.approx(60_005, rel=0.03)}
 
 
+# Each group holds forms of one word.
+INFLECTIONS = {
+    "en": """
+        family families, apply applies applied applying, try tries tried trying, use uses used using, car cars,
+        care cares cared caring, speed speeds speeding, status statuses, box boxes, class classes, city cities,
+        hope hopes hoped hoping, hop hops hopped hopping, agree agrees agreed agreeing, play plays played playing,
+        house houses housed, movie movies, church churches, add adds added adding, fall falls falling, go goes going,
+        travel travels travelled traveling, need needs needed, succeed succeeds succeeded, index indexes indexed,
+        write writes writing, stop stops stopped, open opens opened opening, sing sings singing, hero heroes,
+        see sees seeing, value values valued, visit visits visited, create creates created creating""",
+    "de": """
+        Haus Hauses Häuser Häusern, Lehrer Lehrers Lehrern, Kind Kindes Kinder Kindern, Frau Frauen, Tag Tage Tages,
+        Regel Regeln, Auto Autos, Lehrerin Lehrerinnen, Ergebnis Ergebnisse Ergebnissen, Fuß Füße Füßen,
+        Zeitung Zeitungen, klein kleine kleinem kleineren kleinsten, machen mache machst macht machte machten,
+        arbeiten arbeitet arbeitete arbeitetest, Stadt Städte, Buch Bücher, reisen reist reiste, Fluss Flüsse""",
+    "es": """
+        mujer mujeres, gato gata gatos gatas, canción canciones, luz luces, dulce dulces, ciudad ciudades, mes meses,
+        país países, inglés inglesa ingleses, joven jóvenes, árbol árboles, profesor profesora profesores, ley leyes,
+        hablar hablo hablas hablamos hablan hablaba hablaron hablado hablando, vivir vive vivimos vivido viviendo,
+        comer come comen comía comían comieron comido, estudiar estudia estudiando, preparar prepara preparado""",
+    "fr": """
+        cheval chevaux, journal journaux, travail travaux, bateau bateaux, maison maisons, jeu jeux, élève élèves,
+        grand grande grands grandes, heureux heureuse heureuses, actif active actifs, bon bonne bonnes, gros grosse,
+        premier première premiers, national nationale nationaux, français française, enfant enfants,
+        parler parle parles parlons parlez parlent parlait parlaient parlé parlée parlant parlera,
+        finir finis fini finie finissent finissons""",
+}
+
+
+def test_the_forms_of_a_word_share_a_stem_that_no_other_word_has(spark):
+    groups = [(language, group) for language, listed in INFLECTIONS.items() for group in listed.split(",")]
+    listed = table(spark, "language string, forms string", groups)
+    stemmed = listed.select("*", stemmed_text("forms", F.col("language")))
+    stems = {(language, forms): set(text.split()) for language, forms, text in stemmed.collect()}
+    assert {group: found for group, found in stems.items() if len(found) != 1} == {}
+    assert len({(language, *found) for (language, _), found in stems.items()}) == len(groups)
+
+
 def test_stemming_matches_inflected_forms_in_the_language_of_each_index(spark):
     texts = {
         "en": ["The whales of the sea are running", "A study of fishing", "на старых кораблях", "των θαλασσών"],
