@@ -14,7 +14,7 @@ from lexlake.learning.reranking import ranking_features, rerank, train_reranker
 from lexlake.learning.shards import train_shards
 from lexlake.learning.synonyms import learn_synonyms
 from lexlake.plans.joins import lookup
-from lexlake.plans.scratch import materialize, scratch_folder, write_table
+from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder, write_table
 from lexlake.schema import DOCUMENT_KEY, QUERY_KEY, TITLE_AND_BODY
 from lexlake.search.evaluation import highest_grades
 from lexlake.sources.tables import read_tables
@@ -22,6 +22,7 @@ from lexlake.sources.tables import read_tables
 TRAINING_CUTOFF = datetime(2025, 3, 22)
 
 
+@frees_scratch
 def learned_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -37,28 +38,43 @@ def learned_ranking(
     return rerank(examples.where(~is_earlier).drop("grade"), folder).select("query_id", "doc_id", "score")
 
 
+@frees_scratch
 def category_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_before: datetime = TRAINING_CUTOFF,
+    min_lift: float = 0.1,
+    min_documents: int = 2,
 ) -> DataFrame:
     """Learn categories from the earlier labelled documents and predict one for every other document."""
     folder = output_dir or scratch_folder(spark, "categories")
     documents = feed_documents(spark, data_dir)
     is_labelled = F.coalesce("category", F.lit("")) != ""
     is_training = is_labelled & (F.col("sent_at") < moment(train_before))
-    train_categories(documents.where(is_training), TITLE_AND_BODY, folder)
+    train_categories(documents.where(is_training), TITLE_AND_BODY, folder, min_lift, min_documents)
     texts = TITLE_AND_BODY.searchable
     others = documents.where(~is_training).select(*DOCUMENT_KEY, *texts, is_labelled.alias("held_out"))
     return predict_categories(others, TITLE_AND_BODY, folder).select(*DOCUMENT_KEY, "held_out", "predicted")
 
 
+@frees_scratch
 def topic_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 24) -> DataFrame:
     """Split the documents of all indexes into topical shards, so that a search need visit only a few."""
     folder = output_dir or scratch_folder(spark, "shards")
     return train_shards(feed_documents(spark, data_dir), TITLE_AND_BODY.searchable, folder, n_shards)
 
 
-def learned_synonyms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def learned_synonyms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_similarity: float = 0.2,
+    common_share: float = 0.002,
+) -> DataFrame:
     """Write a synonym list for query expansion: terms that users swap and that documents use alike."""
     requests, fetches = read_tables(spark, data_dir, "search_requests", "doc_fetches")
-    synonyms = learn_synonyms(feed_documents(spark, data_dir), TITLE_AND_BODY, requests, fetches)
+    documents = feed_documents(spark, data_dir)
+    synonyms = learn_synonyms(documents, TITLE_AND_BODY, requests, fetches, "title", min_similarity, common_share)
     return write_table(synonyms, output_dir or scratch_folder(spark, "synonyms"))

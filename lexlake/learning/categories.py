@@ -19,12 +19,14 @@ _VOTE_UNIT = 1_000_000
 _UNSEEN_DOCUMENTS = 2
 
 
-def train_categories(labelled: DataFrame, schema: IndexSchema, folder: str, min_lift: float = 0.1) -> None:
+def train_categories(
+    labelled: DataFrame, schema: IndexSchema, folder: str, min_lift: float = 0.1, min_documents: int = 2
+) -> None:
     """Learn from documents with a ``category`` and save the model in ``folder``.
 
     A term votes for a category by how much more of the term's documents than of all documents are in it.
     Votes below ``min_lift`` are noise; without them a term has fewer than ``1 / min_lift`` votes, and words that
-    are common everywhere have none.
+    are common everywhere have none. A vote also needs ``min_documents`` documents behind it.
     """
     sizes = labelled.groupBy("category").agg(F.count("*").alias("n_docs"))
     sizes = write_table(sizes, f"{folder}/categories")
@@ -32,7 +34,7 @@ def train_categories(labelled: DataFrame, schema: IndexSchema, folder: str, min_
     together = distinct_terms(labelled, schema, keep=["category"]).groupBy("term", "category").count()
     holders = together.groupBy("term").agg((F.sum("count") + _UNSEEN_DOCUMENTS).alias("n_holders"))
     lift = F.col("count") / F.col("n_holders") - F.col("prior")
-    votes = lookup(lookup(together.where(F.col("count") > 1), holders, ["term"]), priors, ["category"])
+    votes = lookup(lookup(together.where(f"count >= {min_documents}"), holders, ["term"]), priors, ["category"])
     vote = F.round(lift * _VOTE_UNIT).cast("long").alias("vote")
     votes = votes.where(lift > min_lift).select("term", "category", vote)
     votes.write.parquet(f"{folder}/votes")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY
 
-# The weight of a term that all documents hold. It gives a text without known terms a direction, which
+# The weight of a term that all documents hold. It gives a text without terms a direction, which
 # cosine distance needs.
 _LEAST_WEIGHT = 1e-6
 
@@ -27,30 +27,26 @@ def train_shards(
     fields: Sequence[str],
     folder: str,
     n_shards: int,
-    vocabulary_size: int = 4096,
+    n_features: int = 1 << 15,
     iterations: int = 12,
     seed: int = 1,
 ) -> DataFrame:
     """Cluster documents by the terms of ``fields``, save the model in ``folder``, and return each ``shard``.
 
-    The model knows the ``vocabulary_size`` most widespread terms, which fixes its size whatever the corpus.
-    Without documents there is nothing to learn, and no model is saved.
+    Every term takes part. Terms are hashed into ``n_features`` dimensions, which fixes the model's size whatever the
+    corpus. Without documents there is nothing to learn, and no model is saved.
     """
-    described = materialize(_with_terms(documents, fields).select(*DOCUMENT_KEY, "terms"))
-    spread = described.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    vocabulary = spread.orderBy(F.desc("df"), "term").take(vocabulary_size)
-    if not vocabulary:
+    hashing = HashingTF(numFeatures=n_features, binary=True, inputCol="terms", outputCol="present")
+    described = materialize(hashing.transform(_with_terms(documents, fields)).select(*DOCUMENT_KEY, "present"))
+    if described.isEmpty():
         return described.select(*DOCUMENT_KEY, F.lit(0).alias("shard"))
 
-    rarities = [max(math.log(vocabulary[0].df / row.df), _LEAST_WEIGHT) for row in vocabulary]
-    encoders = [
-        CountVectorizerModel.from_vocabulary([row.term for row in vocabulary], "terms", "present"),
-        ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="present", outputCol="features"),
-    ]
-    vectors = materialize(PipelineModel(encoders).transform(described).select(*DOCUMENT_KEY, "features"))
+    rarities = np.maximum(IDF(inputCol="present").fit(described).idf.toArray(), _LEAST_WEIGHT)
+    weighting = ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="present", outputCol="features")
+    vectors = weighting.transform(described).drop("present")
     k_means = KMeans(k=n_shards, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="shard")
     clusters = k_means.fit(vectors)
-    PipelineModel([*encoders, clusters]).save(folder)
+    PipelineModel([hashing, weighting, clusters]).save(folder)
     return clusters.transform(vectors).drop("features")
 
 

@@ -9,7 +9,7 @@ from lexlake.functions.bm25 import highest_first
 from lexlake.functions.text import term_set, words
 from lexlake.operators.indexing import field_texts, tokenize_fields
 from lexlake.operators.search_log import query_rewrites
-from lexlake.plans.joins import fan_out, keep_matches, lookup, prefilter, union_all
+from lexlake.plans.joins import fan_out, lookup, prefilter, union_all
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, QUERY_KEY, IndexSchema
@@ -26,7 +26,7 @@ def learn_synonyms(
     fetches: DataFrame,
     title_field: str = "title",
     min_similarity: float = 0.2,
-    max_share: float = 0.002,
+    common_share: float = 0.002,
 ) -> DataFrame:
     """``term, synonym, similarity`` and the evidence for it, with each pair in both directions.
 
@@ -34,7 +34,8 @@ def learn_synonyms(
     differ in just these terms led to the same document (``n_shared_documents``); or a user asked for one term
     and chose a title that has the other instead (``n_title_fetches``). The pair is kept if the words around the
     two terms in the documents have a cosine of at least ``min_similarity``, which also weeds out typing errors.
-    Terms that make up more than ``max_share`` of all tokens are function words and take no part.
+    Function words all stand in similar places, so the cosine is discounted by how common the terms are: by half if
+    each makes up ``common_share`` of all tokens.
     """
     routes = materialize(_routes(requests, fetches))
     proposals = union_all(
@@ -47,8 +48,14 @@ def learn_synonyms(
     evidence = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _EVIDENCE)
     pairs = materialize(proposals.groupBy(*_unordered_pair()).agg(*evidence))
     proposed = pairs.select(F.explode(F.array(*_PAIR)).alias("term"))
-    profiles = _context_profiles(documents, schema, proposed, max_share)
-    similar = pairs.join(_cosines(pairs, profiles), _PAIR).where(F.col("similarity") >= min_similarity)
+    frequencies = materialize(tokenize_fields(documents, schema).groupBy("term").count())
+    shares = frequencies.withColumn("share", F.col("count") / frequencies.agg(F.sum("count")).scalar())
+    similar = pairs.join(_cosines(pairs, _context_profiles(documents, schema, proposed, shares)), _PAIR)
+    for name in _PAIR:
+        similar = lookup(similar, shares.select(F.col("term").alias(name), "share"), [name])
+        discounted = F.col("similarity") / F.sqrt(1 + F.col("share") / common_share)
+        similar = similar.withColumn("similarity", discounted).drop("share")
+    similar = similar.where(F.col("similarity") >= min_similarity)
     reverse = F.struct(F.col("synonym").alias("term"), F.col("term").alias("synonym"))
     return similar.select(F.inline(F.array(F.struct(*_PAIR), reverse)), "similarity", *_EVIDENCE)
 
@@ -92,12 +99,13 @@ def _retyped_terms(requests: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def _terms_leading_to_one_document(routes: DataFrame) -> DataFrame:
-    """Each query of a document is compared with the one of its length that leads there most often."""
-    routes = routes.withColumn("length", F.size("terms"))
-    rivals = [*DOCUMENT_KEY, "length"]
-    main = top_k(routes, rivals, [F.desc("count"), "terms"], 1).select(*rivals, F.col("terms").alias("other_terms"))
-    swaps = _swapped_terms(lookup(routes, main, rivals, "inner"))
-    return swaps.groupBy(*_unordered_pair()).agg(F.count_distinct(*DOCUMENT_KEY).alias("n_shared_documents"))
+    """Queries of a document that differ in one term meet on a hash of their other terms."""
+    whole = "aggregate(terms, 0L, (hash, term) -> hash ^ xxhash64(term)) AS whole"
+    gaps = routes.selectExpr(*DOCUMENT_KEY, whole, "terms").selectExpr("*", "explode(terms) AS term")
+    gaps = materialize(gaps.selectExpr(*DOCUMENT_KEY, "whole ^ xxhash64(term) AS rest", "term"))
+    rivals = gaps.withColumnRenamed("term", "synonym")
+    swaps = fan_out(gaps, rivals, [*DOCUMENT_KEY, "rest"], ["term"], rows_are_stored=True).where("term < synonym")
+    return swaps.groupBy(*_PAIR).agg(F.count_distinct(*DOCUMENT_KEY).alias("n_shared_documents"))
 
 
 def _terms_accepted_in_titles(routes: DataFrame, titles: DataFrame) -> DataFrame:
@@ -111,24 +119,22 @@ def _terms_accepted_in_titles(routes: DataFrame, titles: DataFrame) -> DataFrame
     )
 
 
-def _context_profiles(documents: DataFrame, schema: IndexSchema, terms: DataFrame, max_share: float) -> DataFrame:
+def _context_profiles(documents: DataFrame, schema: IndexSchema, terms: DataFrame, shares: DataFrame) -> DataFrame:
     """``term, context, weight``: the words that stand near a term at least twice as often as by chance."""
-    frequencies = materialize(tokenize_fields(documents, schema).groupBy("term").count())
-    shares = frequencies.select("term", (F.col("count") / frequencies.agg(F.sum("count")).scalar()).alias("share"))
 
     def in_context(word: Column, at: Column) -> Column:
         around = F.array(*(F.get("words", at + offset) for offset in _CONTEXT_OFFSETS))
         return F.struct(F.lower(word).alias("term"), around.alias("around"))
 
     texts = field_texts(documents, schema).select(words("text").alias("words"))
-    wanted = keep_matches(shares.where(F.col("share") <= max_share), terms, ["term"])
     together = (
-        prefilter(texts.select(F.inline(F.transform("words", in_context))), materialize(wanted), ["term"])
+        prefilter(texts.select(F.inline(F.transform("words", in_context))), terms, ["term"])
         .select("term", F.explode("around").alias("word"))
         .groupBy("term", F.lower("word").alias("context"))
         .agg(F.count("*").alias("observed"))
     )
-    measured = lookup(lookup(together, frequencies, ["term"]), shares.withColumnRenamed("term", "context"), ["context"])
+    contexts = shares.selectExpr("term AS context", "share")
+    measured = lookup(lookup(together, shares.select("term", "count"), ["term"]), contexts, ["context"])
     observed, expected = F.col("observed"), len(_CONTEXT_OFFSETS) * F.col("count") * F.col("share")
     t_score = (observed - expected) / F.sqrt(observed)
     return materialize(measured.where(observed >= 2 * expected).select("term", "context", t_score.alias("weight")))

@@ -42,6 +42,13 @@ def test_the_saved_shard_model_routes_queries_to_their_topic(spark, root):
     assert rows_of(routed, "query_id", "shard") == [(0, shards[0]), (1, shards[99])]
 
 
+def test_topics_that_differ_only_in_rare_terms_get_their_own_shards(spark, root):
+    common = " ".join(f"common{number}" for number in range(5000))
+    corpus = topical_documents(spark).withColumn("title", F.lit(common))
+    shards = dict(rows_of(train_shards(corpus, ["title", "body"], root, 2), "doc_id", "shard"))
+    assert shards == {doc_id: shards[0] if doc_id < 60 else 1 - shards[0] for doc_id in range(100)}
+
+
 def test_a_reranker_without_differing_grades_falls_back_to_bm25(spark, root):
     schema = "grade int, features struct<title_bm25: double, undated: double>"
     examples = table(spark, schema, [(1, {"title_bm25": 2.0, "undated": 1.0})])
@@ -49,10 +56,23 @@ def test_a_reranker_without_differing_grades_falls_back_to_bm25(spark, root):
     assert rows_of(rerank(examples, root), "score") == [(2.0,)]
 
 
-def test_a_synonym_needs_both_users_and_documents_to_agree(spark):
+def driving_corpus(spark):
     texts = [f"we drove the fast {word} down roads" for word in ("car", "automobile", "truck")]
     texts += ["peel one ripe banana for breakfast", " ".join(f"filler{number}" for number in range(200))]
-    corpus = documents(spark, [("a", doc_id, None, text) for doc_id, text in enumerate(texts * 3)])
+    return documents(spark, [("a", doc_id, None, text) for doc_id, text in enumerate(texts * 3)])
+
+
+def test_two_rare_queries_of_a_document_propose_their_differing_terms(spark):
+    start, typed = datetime(2025, 3, 1), [*["ripe banana"] * 5, "used car", "used truck"]
+    requests = [(number, "a", number, text, start, None, start) for number, text in enumerate(typed)]
+    fetches = [(number, number, "a", 0, start) for number in range(len(typed))]
+    logs = table(spark, SCHEMAS["search_requests"], requests), table(spark, SCHEMAS["doc_fetches"], fetches)
+    synonyms = learn_synonyms(driving_corpus(spark), TITLE_AND_BODY, *logs)
+    assert rows_of(synonyms, "term", "synonym", "n_shared_documents") == [("car", "truck", 1), ("truck", "car", 1)]
+
+
+def test_a_synonym_needs_both_users_and_documents_to_agree(spark):
+    corpus = driving_corpus(spark)
     start = datetime(2025, 3, 1)
     typed = [(1, "used automobile"), (1, "used car"), (2, "used banana"), (2, "used car"), (3, "cra"), (3, "car")]
     requests = table(
@@ -62,7 +82,7 @@ def test_a_synonym_needs_both_users_and_documents_to_agree(spark):
     )
     fetches = table(spark, SCHEMAS["doc_fetches"], [(n, n, "a", 0, start) for n in (1, 3, 5)])
 
-    synonyms = learn_synonyms(corpus, TITLE_AND_BODY, requests, fetches, max_share=0.01)
+    synonyms = learn_synonyms(corpus, TITLE_AND_BODY, requests, fetches, common_share=0.01)
     assert rows_of(synonyms, "term", "synonym", "n_rewrites") == [("automobile", "car", 1), ("car", "automobile", 1)]
     expanded = expand_queries(queries(spark, "a", ["red Car", "banana"]), synonyms)
     assert rows_of(expanded, "query_text") == [("banana",), ("red Car automobile",)]
