@@ -77,4 +77,11 @@ QUALIFY row_number() OVER (PARTITION BY table_name, index_id, path ORDER BY seq
 
 CATALOG_DATABASE_ROUND_TRIP = f"WITH {_ROWS} SELECT * FROM catalog_rows SEMI JOIN index_directories USING (index_id)"
 
+CATALOG_DATABASE_APPLY = f"""
+SELECT table_name, index_id, path,
+    CASE WHEN first.table_name IS NULL THEN 'inserted' WHEN last.table_name IS NULL THEN 'deleted'
+        WHEN first.content_hex <> last.content_hex THEN 'updated' ELSE 'unchanged' END AS change,
+    last.content_hex
+FROM ({CATALOG_DATABASE_ROUND_TRIP}) first FULL JOIN ({CATALOG_APPLY}) last USING (table_name, index_id, path)"""
+
 CATALOG_JDBC = "SELECT DISTINCT index_id, path, hex(content) AS content_hex FROM index_metadata"

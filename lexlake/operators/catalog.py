@@ -16,9 +16,14 @@ from lexlake.plans.ranking import latest
 from lexlake.plans.running import Running, running
 from lexlake.plans.scratch import materialize
 from lexlake.schema import FILE_KEY
+from lexlake.sources.tables import SCHEMAS
 
 CALL_OPS = ("open", "write", "purge", "drop")
 PRIMARY_KEYS = {"directories": ["index_id"], "files": FILE_KEY, "metadata": FILE_KEY}
+CATALOG_SCHEMAS = {name: SCHEMAS[f"index_{name}"] for name in PRIMARY_KEYS}
+# A call that a run has dealt with. ``entry`` is a hash of the path that it wrote, and ``resets`` says that it
+# registered, purged or dropped its index.
+SEEN_CALLS = "seq bigint, index_id string, entry bigint, resets boolean"
 
 
 @dataclass(frozen=True)
@@ -158,45 +163,86 @@ def constraint_audit(catalog: Catalog, writes: DataFrame) -> DataFrame:
     )
 
 
-def apply_calls(catalog: Catalog, calls: DataFrame) -> tuple[Catalog, DataFrame]:
-    """Apply calls in ``seq`` order to a consistent catalog: the new catalog, and the rejected calls.
+def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each key of two sets of ``Catalog.rows``, with its ``change`` and its final ``content``."""
+    keys = ["table_name", *FILE_KEY]
+    old = before.selectExpr(*keys, "struct(content) AS old")
+    new = after.selectExpr(*keys, "struct(content) AS new")
+    change = """
+        CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' WHEN old = new THEN 'unchanged'
+        ELSE 'updated' END AS change"""
+    return old.join(new, keys, "full").selectExpr(*keys, change, "new.content")
+
+
+@dataclass(frozen=True)
+class CatalogChanges:
+    """The net effect of some calls, in the order in which it has to be applied, and what became of the calls."""
+
+    dropped: DataFrame
+    purged: DataFrame
+    opened: DataFrame
+    written: DataFrame
+    rejected: DataFrame
+    seen: DataFrame
+
+    def applied_to(self, catalog: Catalog) -> Catalog:
+        """The changed catalog, given one without repeats."""
+        directories = drop_matches(catalog.directories, self.dropped, ["index_id"])
+        files = drop_matches(catalog.files, self.dropped, ["index_id"])
+        uncleared = drop_matches(catalog.metadata, self.dropped.union(self.purged), ["index_id"])
+        metadata = drop_matches(uncleared, self.written, FILE_KEY).unionByName(self.written)
+        return Catalog(directories.union(self.opened).distinct(), files, metadata)
+
+
+def plan_calls(directories: DataFrame, calls: DataFrame, seen: DataFrame) -> CatalogChanges:
+    """What the calls that are not in ``seen`` do, in ``seq`` order, to a catalog with the registry ``directories``.
 
     ``open`` registers an index, ``write`` upserts metadata of an index that is registered at that moment,
     ``purge`` clears an index's metadata, and ``drop`` removes it with everything in it. Nothing is replayed
     call by call: a call's fate depends only on the last open or drop before it and on any clearing after it.
+
+    A call may be older than some in ``seen``. It is rejected as ``out_of_order`` only if the order matters: it is a
+    purge or drop, or a newer call has reset its index or written its path.
     """
-    calls = calls.withColumn("reason", call_defect())
     op, seq = F.col("op"), F.col("seq")
-    well_formed = calls.where(F.col("reason").isNull())
+    calls = drop_matches(calls, seen, ["seq"])
+    judged = _with_lateness(calls.withColumn("entry", F.when(op == "write", F.xxhash64("path"))), seen)
+    is_valid = F.col("reason").isNull()
     in_context = running(
-        well_formed.select("index_id", "seq", "op").distinct(),
+        judged.select("index_id", "seq", F.when(is_valid, op).alias("op"), "entry", "reason").distinct(),
         ["index_id"],
         ["seq"],
-        last_switch=Running("max", F.when(op.isin("open", "drop"), F.struct("seq", "op"))),
+        last_switch=Running("max", F.when(op.isin("open", "drop"), F.struct("seq", "op")), "before"),
         next_drop=Running("min", F.when(op == "drop", seq), "after"),
         next_purge=Running("min", F.when(op == "purge", seq), "after"),
     )
     fates = materialize(
-        flag_matches(in_context, catalog.directories, ["index_id"], "was_registered").select(
-            "index_id",
-            "seq",
-            "op",
-            F.coalesce(F.col("last_switch.op") == "open", "was_registered").alias("registered"),
-            F.col("next_drop").isNotNull().alias("dropped_later"),
-            F.col("next_purge").isNotNull().alias("purged_later"),
-        )
+        flag_matches(in_context, directories, ["index_id"], "registered")
+        .withColumn("registered", F.coalesce(F.col("last_switch.op") == "open", "registered"))
+        .withColumn("reason", F.expr("if(op = 'write' AND NOT registered, 'unregistered_index', reason)"))
     )
-    lasting = fates.where(F.col("registered") & ~F.col("dropped_later"))
-    lasting_writes = keep_matches(well_formed, lasting.where((op == "write") & ~F.col("purged_later")), ["seq"])
-    unregistered = keep_matches(well_formed, fates.where((op == "write") & ~F.col("registered")), ["seq"])
-
-    survivors = cascade_delete(catalog, indexes_called(fates, "drop"))
-    unpurged = metadata_purge(survivors.metadata, indexes_called(fates, "purge"))
-    updated = Catalog(
-        register_indexes(survivors.directories, indexes_called(lasting, "open")).drop("is_new"),
-        survivors.files,
-        metadata_upsert(unpurged, lasting_writes).drop("outcome"),
+    lasting = fates.where("reason IS NULL AND next_drop IS NULL")
+    lasting_writes = calls.join(lasting.where("op = 'write' AND next_purge IS NULL"), "seq", "left_semi")
+    return CatalogChanges(
+        dropped=indexes_called(fates, "drop"),
+        purged=indexes_called(fates, "purge"),
+        opened=indexes_called(lasting, "open"),
+        written=latest(lasting_writes, FILE_KEY).select(*FILE_KEY, "content"),
+        rejected=calls.join(fates.select("seq", "reason").dropna(), "seq").dropDuplicates(["seq"]),
+        seen=fates.selectExpr(
+            "seq",
+            "index_id",
+            "if(reason IS NULL, entry, NULL) AS entry",
+            "(op IN ('purge', 'drop') OR op = 'open' AND NOT registered) IS TRUE AS resets",
+        ),
     )
-    malformed = calls.where(F.col("reason").isNotNull())
-    rejected = malformed.unionByName(unregistered.withColumn("reason", F.lit("unregistered_index")))
-    return updated, rejected.dropDuplicates(["seq"])
+
+
+def _with_lateness(calls: DataFrame, seen: DataFrame) -> DataFrame:
+    """Calls with the ``reason`` for which they cannot be applied, as far as it does not depend on each other."""
+    last_reset = F.expr("max(if(resets, seq, NULL)) AS last_reset")
+    indexes = seen.groupBy("index_id").agg(F.max("seq").alias("last_call"), last_reset)
+    entries = seen.groupBy("index_id", "entry").agg(F.max("seq").alias("last_write"))
+    is_late = F.expr("seq < if(op IN ('purge', 'drop'), last_call, greatest(last_reset, last_write))")
+    known = lookup(lookup(calls, indexes, ["index_id"]), entries, ["index_id", "entry"])
+    return known.withColumn("reason", F.coalesce(call_defect(), F.when(is_late, "out_of_order")))

@@ -5,62 +5,41 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lexlake.operators.catalog import Catalog, apply_calls
-from lexlake.plans.joins import drop_matches, lookup
-from lexlake.plans.scratch import materialize, scratch_scope
+from lexlake.operators.catalog import CATALOG_SCHEMAS, SEEN_CALLS, Catalog, plan_calls
+from lexlake.plans.joins import drop_matches
+from lexlake.plans.scratch import scratch_scope
+from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import SCHEMAS
 from lexlake.storage.table_store import TableStore
 
-_TABLES = {
-    "directories": SCHEMAS["index_directories"],
-    "files": SCHEMAS["index_files"],
-    "metadata": SCHEMAS["index_metadata"],
+_TABLES = CATALOG_SCHEMAS | {
     "orphans": "table_name string, index_id string, path string, deleted boolean, content binary, reason string",
     "rejected_calls": f"{SCHEMAS['catalog_calls']}, reason string",
-    "seen_calls": "index_id string, seq bigint",
+    "seen_calls": SEEN_CALLS,
 }
 
 
 class CatalogStore:
     """The three catalog tables, their quarantines, and the calls seen so far, published together."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._tables = TableStore(spark, root, _TABLES)
+    def __init__(self, spark: SparkSession, root: str, export: Catalog):
+        require_same_input(root, "export", *export.tables().values())
+        self._tables, self._export = TableStore(spark, root, _TABLES), export.without_repeats()
 
     def catalog(self) -> Catalog:
-        return Catalog(*(self._tables.read(name) for name in ("directories", "files", "metadata")))
-
-    def orphans(self) -> DataFrame:
-        return self._tables.read("orphans")
-
-    def rejected_calls(self) -> DataFrame:
-        return self._tables.read("rejected_calls")
-
-    def initialize(self, export: Catalog) -> None:
-        """Start from an export, setting its orphans aside. A store that has started is left as it is."""
-        if not self._tables.is_published("export"):
-            export = export.without_repeats()
-            self._tables.commit("export", replace={**export.without_orphans().tables(), "orphans": export.orphans()})
+        """The stored catalog, or before any call has been applied, the export without its orphans."""
+        if not self._tables.has_parts("directories"):
+            return self._export.without_orphans()
+        return Catalog(*map(self._tables.read, CATALOG_SCHEMAS))
 
     @scratch_scope()
     def apply(self, calls: DataFrame) -> None:
-        """Apply the calls that no earlier run has seen.
-
-        A call that is older than one its index has already seen would undo newer work, so it is rejected.
-        """
-        seen = self._tables.read("seen_calls")
-        progress = seen.groupBy("index_id").agg(F.max("seq").alias("last_seen"))
-        unseen = lookup(drop_matches(calls.dropDuplicates(["seq"]), seen, ["seq"]), progress, ["index_id"])
-        is_late = (F.col("seq") < F.col("last_seen")).eqNullSafe(True)
-        unseen = materialize(unseen)
-        if unseen.isEmpty():
-            return
-        catalog, rejected = apply_calls(self.catalog(), unseen.where(~is_late))
-        late = unseen.where(is_late).withColumn("reason", F.lit("out_of_order"))
-        self._tables.commit(
-            f"calls-{uuid.uuid4().hex}",
-            append={"seen_calls": unseen, "rejected_calls": rejected.unionByName(late)},
-            replace=catalog.tables(),
-        )
+        """Apply the calls that no earlier run has seen. The first run also sets the export's orphans aside."""
+        before, seen = self.catalog(), self._tables.read("seen_calls")
+        is_first = not self._tables.has_parts("directories")
+        if is_first or not drop_matches(calls, seen, ["seq"]).isEmpty():
+            changes = plan_calls(before.directories, calls, seen)
+            added = {"seen_calls": changes.seen, "rejected_calls": changes.rejected}
+            added |= {"orphans": self._export.orphans()} if is_first else {}
+            self._tables.commit(f"calls-{uuid.uuid4().hex}", append=added, replace=changes.applied_to(before).tables())

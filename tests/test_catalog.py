@@ -6,17 +6,18 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 
 from lexlake import Catalog
 from lexlake.jobs import catalog as jobs
+from lexlake.jobs import catalog_sql
 from lexlake.jobs.inputs import exported_catalog
 from lexlake.operators import catalog as operators
 from lexlake.sources.database import CatalogDatabase
 from lexlake.sources.tables import SCHEMAS, read_table
 from lexlake.storage.catalog_store import CatalogStore
 from lexlake.storage.table_store import read_published
-from tests.support import executed_plan, files_under, rows_of, table
+from tests.support import assert_same_rows, executed_plan, files_under, rows_of, run_sql, table
 
 
 def calls(spark, *rows):
@@ -46,8 +47,7 @@ def test_calls_apply_in_order_once_and_rejections_say_why(spark, export, root):
         (90, "sync", "b"),
         (99, "open", None),
     )
-    store = CatalogStore(spark, root)
-    store.initialize(export)
+    store = CatalogStore(spark, root, export)
     store.apply(log)
     expected = [
         *(("directories", index_id, "", None, None) for index_id in "abc"),
@@ -55,19 +55,21 @@ def test_calls_apply_in_order_once_and_rejections_say_why(spark, export, root):
         ("metadata", "c", "m", None, b""),
     ]
     assert rows_of(store.catalog().rows()) == expected
-    assert rows_of(store.orphans(), "index_id", "reason") == [("gone", "unregistered_index")]
+    assert rows_of(read_published(spark, root, "orphans"), "index_id", "reason") == [("gone", "unregistered_index")]
 
     applied_files = files_under(Path(root))
-    restarted = CatalogStore(spark, root)
-    restarted.initialize(export)
+    restarted = CatalogStore(spark, root, export)
     restarted.apply(log)
     assert files_under(Path(root)) == applied_files
 
-    restarted.apply(log.union(calls(spark, (25, "drop", "c"))))
-    assert rows_of(restarted.catalog().rows()) == expected
-    assert dict(rows_of(restarted.rejected_calls(), "seq", "reason")) == {
+    late = (25, "drop", "c"), (26, "write", "c", "m", b"x"), (27, "write", "c", "n", b"x"), (28, "write", "b", "n", b"")
+    restarted.apply(log.union(calls(spark, *late)))
+    assert rows_of(restarted.catalog().rows()) == [*expected, ("metadata", "c", "n", None, b"x")]
+    assert dict(rows_of(read_published(spark, root, "rejected_calls"), "seq", "reason")) == {
         10: "unregistered_index",
         25: "out_of_order",
+        26: "out_of_order",
+        28: "out_of_order",
         50: "unregistered_index",
         80: "null_content",
         90: "unknown_op",
@@ -76,13 +78,13 @@ def test_calls_apply_in_order_once_and_rejections_say_why(spark, export, root):
 
 
 def test_a_stopped_run_leaves_the_old_catalog_readable(spark, export, root, monkeypatch):
-    store = CatalogStore(spark, root)
-    store.initialize(export)
+    store = CatalogStore(spark, root, export)
+    store.apply(calls(spark))
     before = rows_of(store.catalog().rows())
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("lexlake.storage.commits.CommitLog.publish", lambda *_: 1 / 0)
         store.apply(calls(spark, (1, "drop", "a")))
-    assert rows_of(CatalogStore(spark, root).catalog().rows()) == before
+    assert rows_of(CatalogStore(spark, root, export).catalog().rows()) == before
 
 
 def test_repeating_an_update_changes_nothing(spark, awkward_dir):
@@ -110,10 +112,32 @@ def test_a_presence_check_reads_no_content(spark, sample_dir):
     assert "content" not in executed_plan(jobs.metadata_exists(spark, sample_dir))
 
 
-def test_a_database_table_names_its_id_index_and_is_never_overwritten(spark, export):
-    database = CatalogDatabase(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
-    database.write(export.metadata, "metadata")
-    assert spark.read.jdbc(database.url, "metadata").columns == ["index", "path", "content"]
-    with pytest.raises(AnalysisException, match="already exists"):
-        database.write(export.metadata.limit(0), "metadata")
-    assert rows_of(database.read(spark, "metadata")) == rows_of(export.metadata.distinct())
+@pytest.fixture
+def url():
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+
+
+def test_a_database_table_holds_each_key_once_and_is_never_overwritten(spark, export, url):
+    database = CatalogDatabase(spark, url, connections=3)
+    database.create(**export.without_orphans().tables())
+    stored = spark.read.jdbc(url, "metadata")
+    assert rows_of(stored, "index", "path", "content") == rows_of(export.metadata.distinct())
+    with pytest.raises(FileExistsError):
+        database.create(metadata=export.metadata.limit(0))
+    for index_id, violation in (("a", "duplicate key"), ("gone", "foreign key")):
+        with pytest.raises(Py4JJavaError, match=violation):
+            row = table(spark, "index string, path string, deleted boolean", [(index_id, "f", False)])
+            row.write.jdbc(url, "files", "append")
+
+
+def test_retried_writes_and_reruns_double_nothing_in_a_database(spark, awkward_dir, root, url, monkeypatch):
+    append = CatalogDatabase._append
+    monkeypatch.setattr(CatalogDatabase, "_append", lambda *arguments: [append(*arguments) for _ in range(2)])
+    first = jobs.catalog_database_apply(spark, awkward_dir, root, url)
+    assert_same_rows(first.collect(), run_sql(catalog_sql.CATALOG_DATABASE_APPLY, awkward_dir)[1])
+    rejected = rows_of(read_published(spark, root, "rejected_calls"))
+
+    again = jobs.catalog_database_apply(spark, awkward_dir, root, url)
+    assert {row.change for row in again.collect()} == {"unchanged"}
+    assert rows_of(again.drop("change")) == rows_of(first.where("change != 'deleted'").drop("change"))
+    assert rejected and rows_of(read_published(spark, root, "rejected_calls")) == rejected
