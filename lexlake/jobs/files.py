@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lexlake.functions.object_keys import index_id_of, object_key, path_of
 from lexlake.jobs.inputs import exported_catalog, read_calls, with_hex
 from lexlake.operators import manifests, object_store, reads
-from lexlake.plans.joins import drop_matches
-from lexlake.plans.scratch import materialize, scratch_folder
+from lexlake.plans.joins import discard
+from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder
 from lexlake.schema import FILE_KEY
 from lexlake.sources import object_files
 from lexlake.sources.tables import read_table, read_tables
@@ -18,11 +19,13 @@ from lexlake.storage.backup import Backup
 from lexlake.storage.table_store import publish_tables
 
 
+@frees_scratch
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's files and their lengths, without reading any content."""
     return _inventory(spark, data_dir).select(*FILE_KEY, "n_bytes")
 
 
+@frees_scratch
 def path_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each existence check, from the catalog for reserved names and else from the store."""
     metadata, objects = read_tables(spark, data_dir, "index_metadata", "store_objects")
@@ -30,28 +33,49 @@ def path_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "route", "found")
 
 
+@frees_scratch
+def live_path_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the objects as real files, then check each requested path there for existence and length."""
+    requests, metadata = read_tables(spark, data_dir, "read_requests", "index_metadata")
+    return reads.live_path_status(requests, metadata, _export_files(spark, data_dir, output_dir))
+
+
+@frees_scratch
 def range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes for each range request, or why there are none."""
     objects = read_table(spark, data_dir, "store_objects")
     return with_hex(reads.range_read(_range_requests(spark, data_dir), objects), "bytes")
 
 
+@frees_scratch
 def range_read_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest reads per file that cover all range requests."""
     return reads.merge_ranges(_range_requests(spark, data_dir))
 
 
+@frees_scratch
 def hot_blocks(spark: SparkSession, data_dir: str, k: int = 10, block_bytes: int = 1024) -> DataFrame:
     """The most often read blocks of each index, which are the ones worth preloading."""
     blocks = reads.hot_blocks(_range_requests(spark, data_dir), _inventory(spark, data_dir), k, block_bytes)
     return blocks.select("index_id", "rank", "path", "block_no", "n_reads", "bytes_read")
 
 
+@frees_scratch
+def read_cache_sizing(
+    spark: SparkSession, data_dir: str, ttls: Sequence[int] = (3600, 86_400, 604_800), block_bytes: int = 1024
+) -> DataFrame:
+    """The misses and peak size, day by day, of a block cache that keeps blocks for each of ``ttls`` seconds."""
+    requests = _range_requests(spark, data_dir, "requested_at")
+    return reads.cache_sizing(requests, _inventory(spark, data_dir), ttls, block_bytes)
+
+
+@frees_scratch
 def approx_read_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail sizes of range reads per file type, as a guide to block sizes."""
     return reads.approx_read_size_quantiles(_range_requests(spark, data_dir))
 
 
+@frees_scratch
 def file_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every index's objects as real files under its prefix, then list them and checksum what is there."""
     files = _export_files(spark, data_dir, output_dir)
@@ -60,38 +84,45 @@ def file_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     return checksums.select(*located, "n_bytes", "sha256")
 
 
+@frees_scratch
 def file_range_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the objects as real files and answer each range request by reading only its bytes from there."""
     files = _export_files(spark, data_dir, output_dir)
     return with_hex(object_files.read_ranges(_range_requests(spark, data_dir), files), "bytes")
 
 
+@frees_scratch
 def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments, documents and the share of deleted ones in each index's published commit."""
     return manifests.manifest_summary(*read_tables(spark, data_dir, "index_directories", "index_metadata"))
 
 
+@frees_scratch
 def missing_segment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost or deleted files that keep a published index from being opened."""
     return object_store.missing_segment_files(exported_catalog(spark, data_dir), _inventory(spark, data_dir))
 
 
+@frees_scratch
 def managed_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment files that an index's own cleanup does not know of, and entries in its list whose file is gone."""
     return object_store.managed_files_audit(exported_catalog(spark, data_dir), _inventory(spark, data_dir))
 
 
+@frees_scratch
 def storage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disagreement between the file catalog and the object store."""
     return object_store.storage_reconciliation(exported_catalog(spark, data_dir), _inventory(spark, data_dir))
 
 
+@frees_scratch
 def file_catalog_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a file catalog that has the store's new files and marks the vanished ones deleted."""
     merged = object_store.file_catalog_sync(exported_catalog(spark, data_dir), _inventory(spark, data_dir))
     return publish_tables(output_dir or scratch_folder(spark, "catalog"), files=merged)["files"]
 
 
+@frees_scratch
 def storage_garbage_collection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, modified_before: datetime = datetime(2025, 3, 22)
 ) -> DataFrame:
@@ -99,17 +130,19 @@ def storage_garbage_collection(
     objects = read_table(spark, data_dir, "store_objects")
     catalog, inventory = exported_catalog(spark, data_dir), object_store.file_inventory(objects)
     garbage = materialize(object_store.find_garbage(catalog, inventory, modified_before))
-    survivors = drop_matches(objects, garbage.select(object_key(*FILE_KEY).alias("object_key")), ["object_key"])
+    survivors = discard(objects, garbage.select(object_key(*FILE_KEY).alias("object_key")), ["object_key"])
     folder = output_dir or scratch_folder(spark, "store")
     return publish_tables(folder, deletions=garbage, store_objects=survivors)["deletions"]
 
 
+@frees_scratch
 def index_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's storage, metadata and traffic, for billing and capacity planning."""
     traffic = read_tables(spark, data_dir, "read_requests", "search_requests")
     return object_store.index_usage(exported_catalog(spark, data_dir), _inventory(spark, data_dir), *traffic)
 
 
+@frees_scratch
 def index_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = 2) -> DataFrame:
     """Copy all registered indexes, resuming an earlier run in ``output_dir``, and list the verified copy."""
     backup = Backup(spark, output_dir or scratch_folder(spark, "backup"))
@@ -121,8 +154,8 @@ def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return object_store.file_inventory(read_table(spark, data_dir, "store_objects"))
 
 
-def _range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_calls(spark, data_dir, "range", "range_start", "range_end")
+def _range_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_calls(spark, data_dir, "range", "range_start", "range_end", *columns)
 
 
 def _export_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
@@ -130,6 +163,6 @@ def _export_files(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     folder = output_dir or scratch_folder(spark, "store")
     inventory = _inventory(spark, data_dir)
     unwritable = materialize(object_store.unwritable_keys(inventory))
-    conflicts = object_files.write_files(drop_matches(inventory, unwritable, ["object_key"]), f"{folder}/files")
+    conflicts = object_files.write_files(discard(inventory, unwritable, ["object_key"]), f"{folder}/files")
     publish_tables(f"{folder}/report", refused=unwritable.unionByName(conflicts))
     return f"{folder}/files"

@@ -165,3 +165,40 @@ entries AS (
     UNION SELECT index_id, 'catalog', path, content FROM index_metadata)
 SELECT index_id, source, path, octet_length(content) AS n_bytes, sha256(content) AS sha256
 FROM entries SEMI JOIN index_directories USING (index_id)"""
+
+LIVE_PATH_STATUS = f"""
+WITH {STORED_FILES}, {_WRITABLE},
+asked AS (
+    SELECT DISTINCT index_id, path, if(path IN ('meta.json', '.managed.json'), 'catalog', 'store') AS route
+    FROM read_requests WHERE index_id IS NOT NULL AND path IS NOT NULL),
+answered AS (
+    SELECT *, if(route = 'catalog',
+        (SELECT max(octet_length(content)) FROM index_metadata WHERE index_id = a.index_id AND path = a.path),
+        (SELECT octet_length(content) FROM writable WHERE object_key = 'idx-' || a.index_id || '/' || a.path)
+    ) AS n_bytes
+    FROM asked a)
+SELECT index_id, path, route, n_bytes IS NOT NULL AS found, n_bytes FROM answered"""
+
+READ_CACHE_SIZING = f"""
+WITH {STORED_FILES}, {_RANGES},
+touched AS (
+    SELECT object_key, n_bytes, requested_at, unnest(range(range_start // 1024, (range_end + 1023) // 1024)) AS block
+    FROM ranges JOIN stored USING (index_id, path) WHERE range_end <= n_bytes),
+reads AS (
+    SELECT ttl_seconds, object_key, block, least(n_bytes - 1024 * block, 1024) AS size, requested_at,
+        requested_at + to_seconds(ttl_seconds) AS held_until, count(*) AS n
+    FROM touched, (VALUES (3600), (86400), (604800)) AS ttls(ttl_seconds) GROUP BY ALL),
+judged AS (
+    SELECT *, NOT EXISTS (
+        SELECT 1 FROM reads WHERE ttl_seconds = r.ttl_seconds AND object_key = r.object_key AND block = r.block
+            AND requested_at < r.requested_at AND r.requested_at < held_until) AS missed
+    FROM reads r),
+held AS (
+    SELECT ttl_seconds, moment AS requested_at, sum(size) AS held_bytes FROM (
+        SELECT DISTINCT ttl_seconds, moment, object_key, block, size
+        FROM reads JOIN (SELECT DISTINCT requested_at AS moment FROM reads)
+            ON requested_at <= moment AND moment < held_until)
+    GROUP BY ALL)
+SELECT ttl_seconds, requested_at::DATE AS day, sum(n)::BIGINT AS block_reads, count(*) FILTER (missed) AS misses,
+    sum(if(missed, size, 0))::BIGINT AS bytes_fetched, max(held_bytes)::BIGINT AS peak_bytes
+FROM judged JOIN held USING (ttl_seconds, requested_at) GROUP BY ALL"""

@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexlake.functions.object_keys import object_key
+from lexlake.functions.times import epoch_micros
 from lexlake.operators.manifests import MANAGED_FILES_PATH, MANIFEST_PATH
-from lexlake.plans.joins import flag_matches, lookup
+from lexlake.plans.joins import flag_matches, lookup, union_all
 from lexlake.plans.ranking import top_k
-from lexlake.plans.running import OrderedGroups, Running
+from lexlake.plans.running import OrderedGroups, Running, running
+from lexlake.plans.scratch import materialize
+from lexlake.plans.sieve import Sieve
 from lexlake.schema import FILE_KEY
+from lexlake.sources.object_files import file_lengths
+
+_MAX_LISTED_BLOCKS = 64
+# Block numbers that stand for a file's length alone, and for all of its blocks.
+_HEADER, _WHOLE_FILE = -1, -2
 
 
 def path_exists(requests: DataFrame, metadata: DataFrame, objects: DataFrame) -> DataFrame:
@@ -27,31 +35,42 @@ def path_exists(requests: DataFrame, metadata: DataFrame, objects: DataFrame) ->
     return in_catalog.withColumn("route", F.lit("catalog")).unionByName(in_store.withColumn("route", F.lit("store")))
 
 
+def live_path_status(requests: DataFrame, metadata: DataFrame, folder: str) -> DataFrame:
+    """``route, found, n_bytes`` of each distinct, complete key, routed like ``path_exists`` but to a real folder.
+
+    The store is asked about the requested keys alone: nothing is listed and no file is read.
+    """
+    keys = requests.select(*FILE_KEY).dropna().distinct()
+    is_reserved = F.col("path").isin(MANIFEST_PATH, MANAGED_FILES_PATH)
+    lengths = metadata.where(is_reserved).selectExpr(*FILE_KEY, "bigint(octet_length(content)) AS n_bytes").distinct()
+    in_catalog = keys.where(is_reserved).join(lengths, FILE_KEY, "left").withColumn("route", F.lit("catalog"))
+    in_store = file_lengths(keys.where(~is_reserved), folder).withColumn("route", F.lit("store"))
+    return in_catalog.unionByName(in_store).selectExpr(*FILE_KEY, "route", "n_bytes IS NOT NULL AS found", "n_bytes")
+
+
 def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 16_384) -> DataFrame:
     """``request_id, status, bytes`` for distinct range requests: ``ok``, ``not_found`` or ``bad_range``.
 
-    Ranges are first checked against the files' lengths, and the valid ones are then joined to the blocks that
-    they touch. A request thus handles only the bytes near its range, however large the file.
+    The store is scanned once and never shuffled: sieves pick out the requested files' lengths and touched blocks.
+    Ranges are checked against those lengths, and the valid ones are joined to their blocks. A request thus handles
+    only the bytes near its range, however large the file.
     """
     start, end, block, length = (F.col(name) for name in ("range_start", "range_end", "block", "length"))
     offset = block * block_bytes
-    files = objects.where("is_file").withColumn("length", F.octet_length("content"))
-    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), _div(length, block_bytes)))).select(
-        "object_key", "block", F.substring("content", offset + 1, block_bytes).alias("content")
-    )
+    keyed = requests.withColumn("object_key", object_key(*FILE_KEY))
+    blocks = materialize(_touched_blocks(keyed, objects.where("is_file"), block_bytes))
 
     fits = (start >= 0) & (start <= end) & (end <= length)
     touched = F.when(fits & (start < end), F.sequence(_div(start, block_bytes), _div(end - 1, block_bytes)))
-    keyed = requests.withColumn("object_key", object_key(*FILE_KEY))
     visits = (
-        lookup(keyed, files.select("object_key", "length"), ["object_key"])
+        lookup(keyed, blocks.where(block == _HEADER).select("object_key", "length"), ["object_key"])
         .withColumn("status", F.when(length.isNull(), "not_found").when(fits, "ok").otherwise("bad_range"))
         .withColumn("block", F.explode_outer(touched))
     )
     skipped = F.greatest(start - offset, F.lit(0))
     piece = F.struct("block", F.substring("content", skipped + 1, end - offset - skipped).alias("bytes"))
     gathered = (
-        lookup(visits, blocks, ["object_key", "block"])
+        lookup(visits, blocks.where(block != _HEADER).drop("length"), ["object_key", "block"])
         .select("request_id", "status", F.when(block.isNotNull(), piece).alias("piece"))
         .groupBy("request_id", "status")
         .agg(F.sort_array(F.collect_list("piece"))["bytes"].alias("pieces"))
@@ -61,6 +80,31 @@ def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 16_38
     return gathered.select("request_id", "status", F.when(F.col("status") == "ok", joined).alias("bytes"))
 
 
+def _touched_blocks(requests: DataFrame, files: DataFrame, block_bytes: int) -> DataFrame:
+    """``object_key, block, length, content`` for the header and at least the touched blocks of each requested file.
+
+    Ranges are unchecked at this point, so one that is too long to list its blocks asks for the whole file.
+    """
+    first, last = f"range_start div {block_bytes}", f"(range_end - 1) div {block_bytes}"
+    asked_for = f"""
+        CASE WHEN (0 <= range_start AND range_start < range_end) IS NOT TRUE THEN array()
+        WHEN {last} - {first} < {_MAX_LISTED_BLOCKS} THEN sequence({first}, {last}) ELSE array({_WHOLE_FILE}L) END"""
+    wanted = requests.selectExpr("object_key", f"explode(array_append({asked_for}, {_HEADER}L)) AS block")
+    sieve = Sieve.of(wanted, "object_key", "block")
+    requested = sieve.mark(sieve.passed(files, "object_key", f"{_HEADER}L"), "whole", "object_key", f"{_WHOLE_FILE}L")
+    numbered = requested.selectExpr("*", f"explode(sequence({_HEADER}L, length(content) div {block_bytes})) AS block")
+    return (
+        sieve.mark(numbered, "touched", "object_key", "block")
+        .where("whole OR touched")
+        .selectExpr(
+            "object_key",
+            "block",
+            "length(content) AS length",
+            f"if(block = {_HEADER}, NULL, substring(content, block * {block_bytes} + 1, {block_bytes})) AS content",
+        )
+    )
+
+
 def merge_ranges(requests: DataFrame) -> DataFrame:
     """The fewest spans per file that cover its distinct requests; ranges that overlap or touch are merged."""
     start, end = F.col("range_start"), F.col("range_end")
@@ -120,6 +164,37 @@ def hot_blocks(requests: DataFrame, inventory: DataFrame, k: int = 10, block_byt
     return top_k(blocks, ["index_id"], [F.desc("n_reads"), "path", "block_no"], k)
 
 
+def cache_sizing(requests: DataFrame, inventory: DataFrame, ttls: Sequence[int], block_bytes: int = 1024) -> DataFrame:
+    """``block_reads, misses, bytes_fetched, peak_bytes`` per ``ttl_seconds`` and ``day``, for valid, distinct requests.
+
+    The cache holds a block for that long after each read. A read misses if the block's last read is too long ago,
+    and the block leaves if its next one is too far ahead; the cache's size is the running sum of those events.
+    """
+    sized = lookup(_non_empty_ranges(requests), inventory.select(*FILE_KEY, "n_bytes"), FILE_KEY, "inner")
+    moments = (
+        sized.where("range_end <= n_bytes")
+        .selectExpr("*", f"explode(sequence(range_start div {block_bytes}, (range_end - 1) div {block_bytes})) block")
+        .withColumn("at", epoch_micros(F.col("requested_at")))
+        .selectExpr("*", f"least(n_bytes - block * {block_bytes}, {block_bytes}) AS size", "date(requested_at) AS day")
+        .groupBy(*FILE_KEY, "block", "size", "day", "at")
+        .agg(F.count("*").alias("block_reads"))
+    )
+    neighbours = {"previous": Running("max", F.col("at"), "before"), "next": Running("min", F.col("at"), "after")}
+    reads = (
+        running(moments, [*FILE_KEY, "block"], ["at"], **neighbours)
+        .withColumn("ttl_seconds", F.explode(F.lit(sorted(set(ttls)))))
+        .withColumn("ttl", F.expr("ttl_seconds * 1000000L"))
+    )
+    arrivals = reads.selectExpr("*", "if(at - previous < ttl, 0L, 1L) AS misses", "misses * size AS bytes_fetched")
+    last_reads = reads.where("next IS NULL OR next - at >= ttl")
+    changes = union_all([arrivals, last_reads.selectExpr("ttl_seconds", "at + ttl AS at", "size AS freed")])
+    sums = [F.sum(name).alias(name) for name in ("block_reads", "misses", "bytes_fetched")]
+    growth = F.expr("sum(coalesce(bytes_fetched, -freed)) AS growth")
+    events = changes.groupBy("ttl_seconds", "at").agg(F.max("day").alias("day"), growth, *sums)
+    held = running(events, ["ttl_seconds"], ["at"], held=Running("sum", F.col("growth")))
+    return held.where("day IS NOT NULL").groupBy("ttl_seconds", "day").agg(*sums, F.max("held").alias("peak_bytes"))
+
+
 def approx_read_size_quantiles(
     requests: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:

@@ -7,7 +7,9 @@ missing file is ever reported as a value; any other I/O error fails the job.
 
 from __future__ import annotations
 
+import errno
 import hashlib
+import os
 import posixpath
 import re
 import uuid
@@ -20,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from lexlake.functions.object_keys import object_key
+from lexlake.plans.joins import union_all
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import shuffle_width
 from lexlake.plans.tasks import Rows, stream_rows
@@ -40,10 +43,22 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``object_key, is_file, content_length`` of everything under the folder's prefixes, listed in parallel."""
-    schema = "object_key string, is_file boolean, content_length bigint"
-    prefixes = in_folder(spark.range(1, numPartitions=1), folder, _list_prefixes, "prefix string")
-    return in_folder(prefixes.repartition(shuffle_width(spark), "prefix"), folder, _list_below, schema)
+    """``object_key, is_file`` of everything under the folder.
+
+    It is listed level by level, with each level's folders spread over the tasks. A task only streams names; whatever
+    needs a file's length or bytes is left to later steps, which can spread the files of one folder.
+    """
+    levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS prefix")
+    while not folders.isEmpty():
+        levels.append(materialize(in_folder(folders, folder, _list_entries, "object_key string, is_file boolean")))
+        folders = levels[-1].where("NOT is_file").selectExpr("object_key || '/'").repartition(shuffle_width(spark))
+    return union_all(levels)
+
+
+def file_lengths(keys: DataFrame, folder: str) -> DataFrame:
+    """``index_id, path, n_bytes`` for each key, with null where the index's prefix has no file at exactly that path."""
+    spread = keys.select(*FILE_KEY, object_key(*FILE_KEY)).repartition(shuffle_width(keys.sparkSession), *FILE_KEY)
+    return in_folder(spread, folder, _lengths, "index_id string, path string, n_bytes bigint")
 
 
 def checksum_files(files: DataFrame, folder: str) -> DataFrame:
@@ -107,16 +122,31 @@ def _write(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
             yield key, "already_exists"
 
 
-def _list_prefixes(files: fs.FileSystem, root: str, _: Rows) -> Rows:
-    for entry in files.get_file_info(fs.FileSelector(root)):
-        if entry.type == fs.FileType.Directory and entry.base_name != _DRAFTS:
-            yield (entry.base_name,)
+def _list_entries(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
+    for (prefix,) in rows:
+        if isinstance(files, fs.LocalFileSystem):
+            entries = ((entry.name, not entry.is_dir()) for entry in os.scandir(f"{root}/{prefix}"))
+        else:
+            listing = files.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
+            entries = ((entry.base_name, entry.is_file) for entry in listing)
+        yield from ((prefix + name, is_file) for name, is_file in entries if prefix + name != _DRAFTS)
 
 
-def _list_below(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
-    for (prefix,) in rows:
-        for entry in files.get_file_info(fs.FileSelector(f"{root}/{prefix}", recursive=True)):
-            yield entry.path[len(root) + 1 :], entry.is_file, entry.size or 0
+def _length(files: fs.FileSystem, root: str, key: str | None) -> int | None:
+    if not _stays_inside(key):
+        return None
+    try:
+        entry = files.get_file_info(f"{root}/{key}")
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+    return entry.size if entry.is_file else None
+
+
+def _lengths(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
+    for index_id, path, key in rows:
+        yield index_id, path, _length(files, root, key)
 
 
 def _checksum(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
@@ -126,7 +156,7 @@ def _checksum(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
 
 def _read_ranges(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
     for key, requests in groupby(rows, lambda row: row[0]):
-        if not (_stays_inside(key) and files.get_file_info(f"{root}/{key}").is_file):
+        if _length(files, root, key) is None:
             yield from ((request_id, "not_found", None) for *_, request_id in requests)
             continue
         with files.open_input_file(f"{root}/{key}") as file:

@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from lexlake.functions.object_keys import INDEX_PREFIX, object_key
 from lexlake.operators.catalog import Catalog
 from lexlake.operators.object_store import file_inventory
-from lexlake.plans.joins import drop_matches, keep_matches, union_all
-from lexlake.plans.scratch import materialize
+from lexlake.plans.joins import discard, drop_matches, keep_matches, union_all
+from lexlake.plans.scratch import materialize, scratch_scope
 from lexlake.schema import FILE_KEY
 from lexlake.storage.table_store import TableStore
 
-CHECKSUM_COLUMNS = ["index_id", "source", "path", "n_bytes", "sha256"]
-
-_TABLES = {
-    "store": "index_id string, path string, content binary",
-    "catalog": "index_id string, path string, content binary",
-    "checksums": "index_id string, source string, path string, n_bytes bigint, sha256 string",
+_SOURCES = ("store", "catalog")
+_TABLES = {name: "index_id string, path string, content binary, source_sha256 string" for name in _SOURCES} | {
+    "expected": "index_id string, source string, path string",
     "finished": "index_id string",
 }
 
@@ -36,10 +33,12 @@ class Backup:
     def __init__(self, spark: SparkSession, root: str):
         self._tables = TableStore(spark, root, _TABLES)
 
+    @scratch_scope()
     def copy(self, catalog: Catalog, objects: DataFrame, waves: int = 1) -> None:
         """Copy the registered indexes that are not finished yet, leaving out files marked deleted.
 
-        The id space is cut into ``waves`` that are published one by one, so a stop loses one wave at most.
+        The id space is cut into ``waves`` that are published one by one, so a stop loses one wave at most. Which
+        entries to leave out is settled from the keys, so the content that is copied is hardly ever shuffled.
         """
         bounds = [None, *(f"{wave * 2**32 // waves:08x}" for wave in range(1, waves)), None]
         for low, high in pairwise(bounds):
@@ -48,29 +47,35 @@ class Backup:
             if due.isEmpty():
                 continue
             files = file_inventory(objects.where(_in_range("object_key", INDEX_PREFIX, low, high)))
+            metadata = catalog.metadata.where(_in_range("index_id", "", low, high))
+            wanted = {
+                "store": drop_matches(files.select(*FILE_KEY), catalog.files.where("deleted"), FILE_KEY),
+                "catalog": metadata.select(*FILE_KEY).distinct(),
+            }
+            expected = materialize(keep_matches(_with_source(wanted), due, ["index_id"]))
+            unwanted = materialize(drop_matches(files.select(*FILE_KEY), expected.where("source = 'store'"), FILE_KEY))
             sources = {
-                "store": drop_matches(files, catalog.files.where("deleted"), FILE_KEY),
-                "catalog": catalog.metadata.dropDuplicates(FILE_KEY),
+                "store": discard(files, unwanted, FILE_KEY),
+                "catalog": metadata.dropDuplicates(FILE_KEY).join(expected.where("source = 'catalog'"), FILE_KEY),
             }
-            sources = {name: keep_matches(rows, due, ["index_id"]) for name, rows in sources.items()}
-            self._tables.commit(
-                f"wave-{uuid.uuid4().hex}",
-                append={**sources, "checksums": _checksums(sources), "finished": due},
-                in_order=True,
-            )
+            sealed = {name: rows.withColumn("source_sha256", F.sha2("content", 256)) for name, rows in sources.items()}
+            self._tables.commit(f"wave-{uuid.uuid4().hex}", append={**sealed, "expected": expected, "finished": due})
 
     def entries(self, source: str) -> DataFrame:
         """``index_id, path, content`` of the copied data files (``store``) or metadata (``catalog``)."""
-        return self._tables.read(source)
+        return self._tables.read(source).drop("source_sha256")
 
     def verify(self) -> DataFrame:
-        """Read the copy back and return its checksums, which must equal those taken from the source."""
-        copied = materialize(_checksums({source: self.entries(source) for source in ("store", "catalog")}))
-        sides = [copied.withColumn("side", F.lit(1)), self._tables.read("checksums").withColumn("side", F.lit(-1))]
-        balances = union_all(sides).groupBy(*CHECKSUM_COLUMNS).agg(F.sum("side").alias("surplus"))
-        if examples := balances.where(F.col("surplus") != 0).take(5):
+        """Read the copy back and return its checksums. It must hold the expected entries, once and unchanged."""
+        entries = _with_source({name: self._tables.read(name) for name in _SOURCES})
+        keys = ["index_id", "source", "path"]
+        measures = "bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256", "source_sha256"
+        copied = materialize(entries.selectExpr(*keys, *measures))
+        sides = union_all([copied, self._tables.read("expected")]).groupBy(*keys)
+        tallies = sides.agg(F.expr("count(*) = 2 AND count(sha256) = 1 AND any(sha256 = source_sha256) AS is_sound"))
+        if examples := tallies.where("is_sound IS NOT TRUE").take(5):
             raise BackupMismatchError(f"the copy differs from its source, for example in {examples}")
-        return copied
+        return copied.drop("source_sha256")
 
     def restore(self) -> tuple[Catalog, DataFrame]:
         """The copy as a catalog and as objects, ready for ``CatalogStore`` or a database, and ``write_files``."""
@@ -85,10 +90,8 @@ class Backup:
         return Catalog(self._tables.read("finished"), listed, self.entries("catalog")), objects
 
 
-def _checksums(sources: dict[str, DataFrame]) -> DataFrame:
-    entries = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
-    measures = {"n_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
-    return entries.withColumns(measures).select(*CHECKSUM_COLUMNS)
+def _with_source(sources: dict[str, DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
 
 
 def _in_range(column: str, prefix: str, low: str | None, high: str | None) -> Column:

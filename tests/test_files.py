@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,12 +18,13 @@ from lexlake.jobs import files_sql
 from lexlake.jobs.inputs import exported_catalog
 from lexlake.operators.object_store import file_catalog_sync, file_inventory, find_garbage
 from lexlake.operators.reads import range_read
-from lexlake.sources.object_files import checksum_files, read_ranges, write_files
+from lexlake.sources import object_files
+from lexlake.sources.object_files import checksum_files, file_lengths, read_ranges, write_files
 from lexlake.sources.tables import read_table
 from lexlake.storage.backup import Backup, BackupMismatchError
 from lexlake.storage.commits import CommitLog
 from lexlake.storage.table_store import read_published
-from tests.support import assert_same_rows, executed_plan, files_under, rows_of, run_sql, table
+from tests.support import assert_same_rows, executed_plan, files_under, plan_metrics, rows_of, run_sql, table
 
 OBJECTS = "object_key string, is_file boolean, content binary"
 
@@ -47,6 +49,28 @@ def test_every_range_of_a_file_from_a_table_and_from_a_folder(spark, root):
     assert rows_of(read_ranges(requests, root)) == expected
 
 
+def test_a_few_range_requests_move_only_their_own_blocks(large):
+    content = "binary(repeat('x', 9000)) AS content"
+    objects = large.range(500).selectExpr("'idx-a/' || id AS object_key", "true AS is_file", content)
+    ranges = [(1, "a", "7", 990, 1010), (2, "a", "8", 0, 0), (3, "a", "none", 0, 1), (4, "a", "9", 8999, 9001)]
+    requests = table(large, "request_id long, index_id string, path string, range_start long, range_end long", ranges)
+    answers = range_read(requests, objects, block_bytes=1000)
+    assert sum(plan_metrics(answers, "Exchange", "dataSize")) < 5000
+    assert rows_of(answers) == [(1, "ok", b"x" * 20), (2, "ok", b""), (3, "not_found", None), (4, "bad_range", None)]
+
+
+def test_lengths_come_from_exact_keys_and_other_store_errors_fail(spark, tmp_path):
+    write_files(table(spark, OBJECTS, [("idx-a/d/f", True, b"12"), ("idx-b/.g", True, b"")]), str(tmp_path))
+    absent = ["d", "d/", "d//f", "d/f/below", "../idx-b/.g", "D/f", "x" * 5000, "nul\0"]
+    keys = table(spark, "index_id string, path string", [("a", "d/f"), ("b", ".g"), *(("a", path) for path in absent)])
+    lengths = dict(rows_of(file_lengths(keys, str(tmp_path)), "path", "n_bytes"))
+    assert lengths == {"d/f": 2, ".g": 0} | dict.fromkeys(absent)
+
+    forbidding = Mock(get_file_info=Mock(side_effect=PermissionError))
+    with pytest.raises(PermissionError):
+        list(object_files._lengths(forbidding, "root", [("a", "f", "idx-a/f")]))
+
+
 def test_files_are_never_changed_or_written_outside_their_folder(spark, tmp_path):
     folder = tmp_path / "with space 100%"
     write_files(table(spark, OBJECTS, [("idx-a/same", True, b"1"), ("idx-a/kept", True, b"1")]), str(folder))
