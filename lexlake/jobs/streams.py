@@ -1,17 +1,19 @@
 """The streaming jobs, run over stored logs.
 
 A log lands in ``deliveries`` instalments. After each one the job starts from its saved progress, catches up and
-stops, as it would under a scheduler. For a live source, start the classes of ``lexlake.streaming`` directly.
+stops, as it would under a scheduler. Run again in the same folder, it takes in what the log has gained since.
+For a live source, start the classes of ``lexlake.streaming`` directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexlake.jobs.inputs import per_saved_search, saved_queries, with_hex
-from lexlake.plans.scratch import scratch_folder
+from lexlake.plans.scratch import frees_scratch, scratch_folder
 from lexlake.sources.replay import LogReplay
 from lexlake.sources.tables import read_table
 from lexlake.storage.index_writer import IndexWriter
@@ -21,6 +23,7 @@ from lexlake.streaming.metadata import MetadataUpsert
 from lexlake.streaming.requests import FetchAttribution, Search, Sessions, Traffic
 
 
+@frees_scratch
 def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
     """Index the feed with one commit per micro-batch, and return the postings after the last."""
     job = IndexIngest(spark, output_dir or scratch_folder(spark, "ingest"))
@@ -28,6 +31,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return job.writer.snapshot().postings
 
 
+@frees_scratch
 def stream_term_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
@@ -37,6 +41,7 @@ def stream_term_stats(
     return job.table("term_stats")
 
 
+@frees_scratch
 def stream_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
     """Raise one alert per standing search and document as matching versions arrive."""
     job = Alerts(spark, output_dir or scratch_folder(spark, "alerts"), saved_queries(spark, data_dir, "alert"))
@@ -44,6 +49,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return per_saved_search(job.table("alerts"), "doc_id", "first_seq", "title", "n_versions")
 
 
+@frees_scratch
 def stream_metadata_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
@@ -54,6 +60,7 @@ def stream_metadata_upsert(
     return with_hex(job.table("metadata"), "content")
 
 
+@frees_scratch
 def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
     """Index the feed, then answer each arriving request once from that snapshot."""
     folder = output_dir or scratch_folder(spark, "search")
@@ -63,6 +70,7 @@ def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return job.table("answers")
 
 
+@frees_scratch
 def stream_search_traffic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
@@ -72,6 +80,7 @@ def stream_search_traffic(
     return job.table("hourly")
 
 
+@frees_scratch
 def stream_search_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
@@ -81,6 +90,7 @@ def stream_search_sessions(
     return job.table("sessions")
 
 
+@frees_scratch
 def stream_fetch_attribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
@@ -98,7 +108,11 @@ def _replay(
     combine: Callable[..., DataFrame] = lambda stream: stream,
 ) -> None:
     logs = [LogReplay(job.spark, data_dir, name, f"{job.folder}/inbox/{name}", deliveries) for name in tables]
-    for number in range(deliveries):
-        for log in logs:
-            log.deliver(number)
+
+    def catch_up() -> None:
         job.start(combine(*(log.stream() for log in logs))).awaitTermination()
+
+    if all(log.has_delivered() for log in logs):
+        catch_up()
+    for _ in zip_longest(*(log.deliver() for log in logs)):
+        catch_up()

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexlake.plans.joins import drop_matches, lookup
 from lexlake.sources.folders import Folder
+from lexlake.sources.identity import ChangedInputError
 from lexlake.sources.tables import SCHEMAS, read_table
 
+_FILES = "_file string, last_row bigint"
+_FILE_IDENTITY = """
+    concat_ws(':', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"""
+
 
 def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that land anywhere under ``inbox``, as a stream with the schema of table ``name``."""
@@ -15,20 +24,56 @@ def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
 
 
 class LogReplay:
-    """Delivers the rows of a log, unchanged and in stored order, to an inbox in several instalments."""
+    """Delivers each file of a log, unchanged and in stored order, to an inbox in several instalments.
+
+    The log may grow between runs, by new files or by longer ones. A longer file is delivered again in full, which
+    does no harm to jobs that expect repeated rows. A log that has lost or altered a delivered row is refused.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, folder: str, deliveries: int):
+        self._spark, self._name, self._folder, self._deliveries = spark, name, folder, deliveries
+        self._log, self._inbox = read_table(spark, data_dir, name), f"{folder}/rows"
+        self._rows = self._log.selectExpr("*", f"{_FILE_IDENTITY} AS _file", "_metadata.row_index AS _row")
+        self._n_intakes = next(number for number in count() if not self._is_written(f"intakes/{number}"))
+        self._take_in_new_files()
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, inbox: str, deliveries: int):
-        self._spark, self._name, self._inbox = spark, name, inbox
-        self._log = read_table(spark, data_dir, name).withColumn("_row", F.col("_metadata.row_index"))
-        last_row = self._log.agg(F.max("_row")).first()[0] or 0
-        self._rows_per_delivery = last_row // deliveries + 1
+    def deliver(self) -> Iterator[str]:
+        """Land one instalment after the other, passing over those that an earlier run has landed."""
+        for intake in range(self._n_intakes):
+            for part in range(self._deliveries):
+                name = f"rows/{intake}-{part}-of-{self._deliveries}"
+                if not self._is_written(name):
+                    rows = lookup(self._rows, self._files_of(intake), ["_file"], "inner")
+                    rows = rows.where(f"_row div (last_row div {self._deliveries} + 1) = {part}")
+                    rows.select(self._log.columns).write.mode("append").parquet(f"{self._folder}/{name}")
+                    yield name
 
-    def deliver(self, number: int) -> None:
-        """Land the next stretch of each of the log's files, unless an earlier run already has."""
-        folder = f"{self._inbox}/delivery-{number}"
-        if not Folder(self._spark, folder).has("_SUCCESS"):
-            rows = self._log.where(F.floor(F.col("_row") / self._rows_per_delivery) == number)
-            rows.drop("_row").write.mode("append").parquet(folder)
+    def has_delivered(self) -> bool:
+        return Folder(self._spark, self._inbox).exists()
 
     def stream(self) -> DataFrame:
         return read_stream(self._spark, self._inbox, self._name)
+
+    def _take_in_new_files(self) -> None:
+        files = self._rows.groupBy("_file").agg(F.max("_row").alias("last_row"))
+        if self._n_intakes:
+            known = self._files_of(*range(self._n_intakes))
+            if self.has_delivered() and not drop_matches(known, files, ["_file"]).isEmpty():
+                self._require_delivered_rows()
+            files = drop_matches(files, known, ["_file"])
+            if files.isEmpty():
+                return
+        files.write.mode("append").parquet(f"{self._folder}/intakes/{self._n_intakes}")
+        self._n_intakes += 1
+
+    def _require_delivered_rows(self) -> None:
+        delivered = self._spark.read.schema(self._log.schema).option("recursiveFileLookup", "true").parquet(self._inbox)
+        before, now = (rows.select(F.xxhash64("*").alias("hash")) for rows in (delivered, self._log))
+        if not drop_matches(before, now, ["hash"]).isEmpty():
+            raise ChangedInputError(f"{self._name} lacks rows that were delivered to {self._inbox}; use a new folder")
+
+    def _files_of(self, *intakes: int) -> DataFrame:
+        return self._spark.read.schema(_FILES).parquet(*(f"{self._folder}/intakes/{number}" for number in intakes))
+
+    def _is_written(self, name: str) -> bool:
+        return Folder(self._spark, f"{self._folder}/{name}").has("_SUCCESS")

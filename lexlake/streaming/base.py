@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexlake.plans.joins import keep_matches
+from lexlake.operators.partial_results import combine
+from lexlake.plans.joins import prefilter
+from lexlake.plans.key_ranges import near_keys_of
 from lexlake.plans.scratch import materialize, scratch_scope
 from lexlake.storage.table_store import TableStore
 
@@ -42,45 +43,45 @@ class StreamJob(ABC):
 
 
 class TableJob(StreamJob):
-    """A job whose batches append partial results to stored tables, which ``merge`` combines."""
+    """A job whose batches append partial results to stored tables. ``read_published`` gives them combined.
+
+    ``rules`` says how each table's rows ``combine``; without one they are just kept. A table in which batches look
+    rows up is ``SORTED_BY`` their key, so that a batch reads only the pages near its own keys.
+    """
 
     TABLES: ClassVar[Mapping[str, str]]
+    SORTED_BY: ClassVar[Mapping[str, Sequence[str]]] = {}
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **rules: Sequence):
         super().__init__(spark, folder)
-        self.store = TableStore(spark, folder, self.TABLES)
+        self._rules = rules
+        self.store = TableStore(spark, folder, self.TABLES, rules)
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         """The rows that a batch adds to each table."""
 
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        """Combine the rows of any run of batches of one table. By default they are just kept."""
-        return rows
-
     def table(self, name: str) -> DataFrame:
         """A table as of the last published batch."""
-        return self.merge(name, self.store.read(name))
+        return combine(self.store.read(name), self._rules.get(name))
 
     def process(self, batch: DataFrame, label: str) -> None:
         if not self.store.is_published(label):
-            self.store.commit(label, append=self.changes(batch))
+            self.store.commit(label, {name: self._part(name, rows) for name, rows in self.changes(batch).items()})
         for name in self.TABLES:
-            self.store.fold(name, partial(self.merge, name))
+            self.store.fold(name, partial(self._part, name))
 
     def first_arrivals(self, rows: DataFrame, ledger: str, keys: list[str]) -> DataFrame:
-        """The rows whose ``keys`` the table ``ledger`` does not hold yet, each once and materialized.
+        """The rows whose ``keys`` the table ``ledger`` does not hold yet, each once and materialized."""
+        return materialize(rows.dropDuplicates(keys).join(self.stored_near(rows, ledger, keys), keys, "left_anti"))
 
-        The ledger is scanned only within the batch's range of the first key, which should grow over time.
-        """
-        known = keep_matches(self.within_range_of(rows, ledger, keys[0]), rows, keys)
-        return materialize(rows.dropDuplicates(keys).join(known, keys, "left_anti"))
-
-    def within_range_of(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """A stored table between the lowest and highest ``column`` of ``rows``; the filter reaches the files."""
+    def stored_near(self, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """The stored rows that share ``keys`` with ``rows``, and a few others."""
         stored = self.store.read(name)
         if not self.store.has_parts(name):
             return stored
-        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        low, high = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
-        return stored.where(F.col(column).between(low, high))
+        return prefilter(stored.where(near_keys_of(rows, *self.SORTED_BY[name])), rows, keys)
+
+    def _part(self, name: str, rows: DataFrame) -> DataFrame:
+        rows, order = combine(rows, self._rules.get(name)), self.SORTED_BY.get(name)
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows

@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from lexlake.functions.text import term_set
 from lexlake.operators.documents import accepted_changes, is_add, latest_changes
 from lexlake.operators.indexing import build_postings, distinct_terms
-from lexlake.plans.joins import keep_matches, lookup, union_all
-from lexlake.plans.ranking import latest
+from lexlake.plans.joins import fetch, lookup, union_all
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import among_values_of
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, QUERY_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
+from lexlake.sources.identity import require_same_input
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.streaming.base import StreamJob, TableJob
+from lexlake.upkeep.publishing import IndexCatalog
 
 
 class IndexIngest(StreamJob):
-    """Indexes each micro-batch and publishes it as one commit. Readers open the job's folder."""
+    """Indexes each micro-batch and publishes it as one commit, under the job's folder and in its ``catalog``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: IndexSchema = TITLE_AND_BODY):
         super().__init__(spark, folder)
         self.writer = IndexWriter(spark, folder, schema)
+        self._catalog = IndexCatalog(spark, f"{folder}/catalog")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.writer.append(batch, label)
-        self.writer.merge_recent()
+        self._catalog.publish(self.writer.append(batch, label), batch)
+        merged = self.writer.merge_recent()
+        self._catalog.publish(merged, merged.written_versions.where(F.col("segment") == merged.segments[-1]))
 
 
 class Alerts(TableJob):
@@ -36,9 +39,12 @@ class Alerts(TableJob):
         "alerts": "query_id bigint, doc_id bigint, first_seq bigint, title string, n_versions bigint",
         "matched": "seq bigint, query_id bigint",
     }
+    SORTED_BY = {"matched": ["seq"]}
 
     def __init__(self, spark: SparkSession, folder: str, searches: DataFrame):
-        super().__init__(spark, folder)
+        first = ["min(first_seq) AS first_seq", "min_by(title, first_seq) AS title", "sum(n_versions) AS n_versions"]
+        super().__init__(spark, folder, alerts=["aggregated", ["query_id", "doc_id"], first])
+        require_same_input(folder, "set of searches", searches)
         terms = searches.select(*QUERY_KEY, F.explode(term_set("query_text")).alias("term"))
         self._terms = materialize(terms.distinct())
         self._is_watched = among_values_of(self._terms, "index_id")
@@ -49,16 +55,7 @@ class Alerts(TableJob):
         matches = lookup(held, self._terms, TERM_KEY, "inner").select("seq", "query_id", "doc_id", "title")
         new = self.first_arrivals(materialize(matches), "matched", ["seq", "query_id"])
         alerts = new.withColumnRenamed("seq", "first_seq").withColumn("n_versions", F.lit(1))
-        return {"matched": new, "alerts": self.merge("alerts", alerts)}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        if name != "alerts":
-            return rows
-        return rows.groupBy("query_id", "doc_id").agg(
-            F.min("first_seq").alias("first_seq"),
-            F.min_by("title", "first_seq").alias("title"),
-            F.sum("n_versions").alias("n_versions"),
-        )
+        return {"matched": new, "alerts": alerts}
 
 
 class TermStatistics(TableJob):
@@ -68,31 +65,26 @@ class TermStatistics(TableJob):
         "term_stats": "index_id string, field string, term string, df bigint, cf bigint",
         "versions": "index_id string, doc_id bigint, seq bigint, texts array<string>",
     }
+    SORTED_BY = {"versions": DOCUMENT_KEY}
 
     def __init__(self, spark: SparkSession, folder: str, schema: IndexSchema = TITLE_AND_BODY):
-        super().__init__(spark, folder)
+        counts = ["totals", POSTING_LIST_KEY, ["df", "cf"]]
+        super().__init__(spark, folder, term_stats=counts, versions=["latest", DOCUMENT_KEY])
         self._schema = schema
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         fields = self._schema.searchable
         texts = F.when(is_add(), F.array(*fields)).alias("texts")
         arrived = latest_changes(batch).select(*DOCUMENT_KEY, "seq", texts)
-        # Keys alone find the replaced versions. While those are few, the stored texts are scanned and not shuffled.
-        stored = self.store.read("versions")
-        known = keep_matches(stored.drop("texts"), batch, DOCUMENT_KEY)
+        # Keys alone find the replaced versions, so no other stored text is shuffled.
+        known = self.stored_near(batch, "versions", DOCUMENT_KEY)
         previous = known.groupBy(*DOCUMENT_KEY).agg(F.max("seq").alias("old_seq"))
         newer = materialize(arrived.join(previous, DOCUMENT_KEY, "left").where("old_seq IS NULL OR seq > old_seq"))
-        replaced = keep_matches(stored, materialize(newer.select(F.col("old_seq").alias("seq")).dropna()), ["seq"])
+        replaced = fetch(known, newer.select(F.col("old_seq").alias("seq")).dropna(), ["seq"])
 
         signed = union_all([newer.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
         counted = signed.withColumns({name: F.get("texts", at) for at, name in enumerate(fields)})
         deltas = build_postings(counted, self._schema, keep=["sign"]).withColumns(
             {"df": F.col("sign"), "cf": F.col("sign") * F.col("tf")}
         )
-        return {"versions": newer, "term_stats": self.merge("term_stats", deltas)}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        if name == "versions":
-            return latest(rows, DOCUMENT_KEY)
-        totals = rows.groupBy(*POSTING_LIST_KEY).agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
-        return totals.where((F.col("df") != 0) | (F.col("cf") != 0))
+        return {"versions": newer, "term_stats": deltas}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlake.operators.catalog import invalid_writes, valid_writes
-from lexlake.plans.ranking import latest
 from lexlake.schema import FILE_KEY
+from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import SCHEMAS
 from lexlake.streaming.base import TableJob
 
@@ -21,13 +21,11 @@ class MetadataUpsert(TableJob):
     }
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
-        super().__init__(spark, folder)
-        if initial is not None and not self.store.is_published("initial"):
-            self.store.commit("initial", append={"metadata": initial.withColumn("last_seq", F.lit(None))})
+        super().__init__(spark, folder, metadata=["latest", FILE_KEY, "last_seq"], rejected=["latest", ["seq"]])
+        if initial is not None:
+            require_same_input(folder, "initial metadata", initial)
+            if not self.store.is_published("initial"):
+                self.store.commit("initial", append={"metadata": initial.withColumn("last_seq", F.lit(None))})
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        writes = valid_writes(batch).withColumnRenamed("seq", "last_seq")
-        return {"metadata": self.merge("metadata", writes), "rejected": invalid_writes(batch)}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        return latest(rows, FILE_KEY, "last_seq") if name == "metadata" else rows.dropDuplicates(["seq"])
+        return {"metadata": valid_writes(batch).withColumnRenamed("seq", "last_seq"), "rejected": invalid_writes(batch)}

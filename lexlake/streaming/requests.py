@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.functions.times import micros_between, start_of_hour, to_micros
-from lexlake.operators.search_log import USER_KEY, merge_sessions
+from lexlake.functions.times import epoch_micros, micros_between, start_of_hour, to_micros
+from lexlake.operators.search_log import USER_KEY
 from lexlake.plans.joins import lookup, union_all
 from lexlake.plans.scratch import run_together
 from lexlake.schema import QUERY_KEY
@@ -21,6 +21,7 @@ class Search(TableJob):
     """Keeps the table ``answers``: the best hits of each request, answered once, from one fixed snapshot."""
 
     TABLES = {"answers": "query_id bigint, rank int, doc_id bigint, score double", "seen": "query_id bigint"}
+    SORTED_BY = {"seen": ["query_id"]}
 
     def __init__(self, spark: SparkSession, folder: str, index: SearchIndex, k: int = 10):
         super().__init__(spark, folder)
@@ -36,12 +37,14 @@ class Traffic(TableJob):
 
     TABLES = {
         "hourly": "index_id string, hour_start timestamp_ntz, n_requests bigint, n_users bigint, n_late bigint",
-        "visitors": "hour_start timestamp_ntz, index_id string, user_id bigint",
+        "visitors": "hour bigint, index_id string, user_id bigint",
         "seen": "query_id bigint",
     }
+    SORTED_BY = {"visitors": ["hour"], "seen": ["query_id"]}
 
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1)):
-        super().__init__(spark, folder)
+        counts = ["totals", ["index_id", "hour_start"], ["n_requests", "n_users", "n_late"]]
+        super().__init__(spark, folder, hourly=counts)
         self._late_after = late_after
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
@@ -54,16 +57,9 @@ class Traffic(TableJob):
             is_late.cast("int").alias("n_late"),
         )
         new = self.first_arrivals(requests, "seen", ["query_id"])
-        visitor = ["hour_start", *USER_KEY]
-        visitors = self.first_arrivals(new.select(*visitor).dropna(), "visitors", visitor)
-        hourly = self.merge("hourly", union_all([new, visitors.withColumn("n_users", F.lit(1))]))
-        return {"seen": new, "visitors": visitors, "hourly": hourly}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        if name != "hourly":
-            return rows
-        totals = (F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("n_requests", "n_users", "n_late"))
-        return rows.groupBy("index_id", "hour_start").agg(*totals)
+        visits = new.select("hour_start", *USER_KEY, epoch_micros(F.col("hour_start")).alias("hour")).dropna()
+        visitors = self.first_arrivals(visits, "visitors", ["hour", *USER_KEY])
+        return {"seen": new, "visitors": visitors, "hourly": union_all([new, visitors.withColumn("n_users", F.lit(1))])}
 
 
 class Sessions(TableJob):
@@ -75,20 +71,17 @@ class Sessions(TableJob):
             n_requests bigint""",
         "seen": "query_id bigint",
     }
+    SORTED_BY = {"seen": ["query_id"]}
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
-        super().__init__(spark, folder)
-        self._gap = gap
+        super().__init__(spark, folder, sessions=["sessions", to_micros(gap)])
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         requests = batch.select("query_id", *USER_KEY, "requested_at").dropna(subset=USER_KEY)
         new = self.first_arrivals(requests, "seen", ["query_id"])
         at = F.col("requested_at")
         spans = new.withColumns({"session_start": at, "session_end": at, "n_requests": F.lit(1)})
-        return {"seen": new, "sessions": self.merge("sessions", spans)}
-
-    def merge(self, name: str, rows: DataFrame) -> DataFrame:
-        return merge_sessions(rows, self._gap) if name == "sessions" else rows
+        return {"seen": new, "sessions": spans}
 
 
 class FetchAttribution(TableJob):
@@ -102,6 +95,7 @@ class FetchAttribution(TableJob):
         "requests": "query_id bigint, index_id string, query_text string, requested_at timestamp_ntz",
         "fetches": "fetch_id bigint, query_id bigint, index_id string, doc_id bigint, fetched_at timestamp_ntz",
     }
+    SORTED_BY = {"requests": ["query_id"], "fetches": ["query_id"]}
 
     def __init__(self, spark: SparkSession, folder: str, max_wait: timedelta = timedelta(minutes=10)):
         super().__init__(spark, folder)
@@ -121,8 +115,8 @@ class FetchAttribution(TableJob):
             lambda: self.first_arrivals(asked, "requests", ["query_id"]),
             lambda: self.first_arrivals(fetched, "fetches", ["fetch_id"]),
         )
-        known_requests = requests.unionByName(self.within_range_of(fetches, "requests", "query_id"))
-        early_fetches = self.within_range_of(requests, "fetches", "query_id")
+        known_requests = requests.unionByName(self.stored_near(fetches, "requests", ["query_id"]))
+        early_fetches = self.stored_near(requests, "fetches", ["query_id"])
         met = lookup(fetches, known_requests, QUERY_KEY, "inner").unionByName(
             lookup(early_fetches, requests, QUERY_KEY, "inner")
         )

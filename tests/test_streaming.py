@@ -4,49 +4,28 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-import pytest
-from pyspark.errors import StreamingQueryException
-
-from lexlake import open_snapshot
-from lexlake.jobs import streams, streams_sql
+from lexlake import read_published
 from lexlake.sources.tables import SCHEMAS
 from lexlake.storage import table_store
 from lexlake.storage.commits import CommitLog
-from lexlake.streaming.documents import IndexIngest, TermStatistics
-from lexlake.streaming.requests import Sessions, Traffic
-from tests.support import assert_same_rows, changes, rows_of, run_sql, table
+from lexlake.streaming.documents import TermStatistics
+from lexlake.streaming.requests import Sessions
+from tests.support import changes, plan_metrics, rows_of, table
 
 NOON = datetime(2025, 3, 1, 12)
 
 
-@pytest.mark.parametrize(
-    ("job", "job_class", "sql"),
-    [
-        (streams.stream_ingest, IndexIngest, streams_sql.STREAM_INGEST),
-        (streams.stream_search_traffic, Traffic, streams_sql.STREAM_SEARCH_TRAFFIC),
-    ],
-    ids=["ingest", "traffic"],
-)
-def test_a_crash_between_commit_and_saved_progress_doubles_nothing(
-    spark, awkward_dir, root, monkeypatch, job, job_class, sql
-):
-    process, processed = job_class.process, []
-
-    def crash_after_the_second_batch(self, batch, label):
-        process(self, batch, label)
-        processed.append(label)
-        if len(processed) == 2:
-            raise InterruptedError
+def test_a_small_batch_with_a_late_row_reads_only_the_pages_near_its_keys(spark, root):
+    def requests(ids):
+        return ids.selectExpr("id query_id", "'a' index_id", "1L user_id", f"timestamp_ntz '{NOON}' requested_at")
 
-    monkeypatch.setattr(job_class, "process", crash_after_the_second_batch)
-    with pytest.raises(StreamingQueryException):
-        job(spark, awkward_dir, root)
-    assert_same_rows(job(spark, awkward_dir, root).collect(), run_sql(sql, awkward_dir)[1])
-    assert processed == ["batch-0", "batch-1", "batch-1", "batch-2"]
-    assert CommitLog(spark, root).labels()[-3:] == ["batch-0", "batch-1", "batch-2"]
-    if job_class is IndexIngest:
-        unaddressed = "SELECT DISTINCT seq FROM doc_feed WHERE index_id IS NULL OR doc_id IS NULL"
-        assert_same_rows(rows_of(open_snapshot(spark, root).rejected, "seq"), run_sql(unaddressed, awkward_dir)[1])
+    job = Sessions(spark, root)
+    job.process(requests(spark.range(600_000)), "history")
+    batch = requests(spark.range(599_990, 600_100).union(spark.range(7, 8)))
+    known = job.stored_near(batch, "seen", ["query_id"])
+    assert sum(plan_metrics(known, "Scan parquet", "numOutputRows")) <= 40_000
+    job.process(batch, "recent")
+    assert rows_of(read_published(spark, root, "sessions"), "n_requests") == [(600_100,)]
 
 
 def test_a_late_request_joins_two_sessions(spark, root):
