@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.plans.joins import lookup
+from lexlake.plans.joins import discard, fetch, prefilter
 from lexlake.plans.ranking import top_k
-from lexlake.plans.sieve import Sieve
 
 KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
 
@@ -51,15 +50,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def with_text(wanted: DataFrame, docs: DataFrame, text_type: str = "string") -> DataFrame:
     """Add the ``text`` to a stored table with one row per ``key``. Nearly all other texts stay out of the shuffle."""
-    sifted = Sieve.of(wanted, "key").passed(keyed_texts(docs, text_type), "key")
+    sifted = prefilter(keyed_texts(docs, text_type), wanted, ["key"])
     return wanted.join(top_k(sifted, ["key"], [F.length("text")], 1).drop("rank"), "key")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``dropped``. Those that a sieve clears are not shuffled."""
-    rows, sieve = keyed_rows(docs), Sieve.of(dropped, "key")
-    spared = lookup(sieve.passed(rows, "key"), dropped.select("key"), ["key"], "left_anti")
-    return sieve.stopped(rows, "key").unionByName(spared).select("row.*")
+    return discard(keyed_rows(docs), dropped, ["key"]).select("row.*")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -71,5 +68,5 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = verdicts.where("kept AND n_rows > 1").select("key")
     if repeated.isEmpty():
         return single
-    rows = lookup(Sieve.of(repeated, "key").passed(keyed_rows(docs), "key"), repeated, ["key"], "left_semi")
+    rows = fetch(keyed_rows(docs), repeated, ["key"], "left_semi")
     return single.union(top_k(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1).select("row.*"))

@@ -37,8 +37,12 @@ STYLES = (
         _LATIN,
         "bert",
     ),
-    NameStyle("Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия", _CYRILLIC, "мила"),
-    NameStyle("Александр Алексей Андрей Владимир Дмитрий Иван Игорь Максим Михаил Николай Павел Сергей", _CYRILLIC, "слав"),
+    NameStyle(
+        "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия", _CYRILLIC, "мила"
+    ),
+    NameStyle(
+        "Александр Алексей Андрей Владимир Дмитрий Иван Игорь Максим Михаил Николай Павел Сергей", _CYRILLIC, "слав"
+    ),
     NameStyle("Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία", _GREEK, "νίκη"),
     NameStyle("Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος", _GREEK, "κλής"),
     # Family names. In Cyrillic and Greek their endings show the gender: female, then male.

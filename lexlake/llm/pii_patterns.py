@@ -78,7 +78,8 @@ def mention_pattern(text: Column) -> Column:
 def kind_of(mention: Column) -> Column:
     """The name of a mention's kind, from its characters alone."""
     shapes = [*IDENTIFIERS, SECRET._replace(pattern=f"(?:{_VENDOR}).{{12,}}"), NAME]
-    return F.coalesce(*(F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in shapes), F.lit(SECRET.name))
+    fitting = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in shapes)
+    return F.coalesce(*fitting, F.lit(SECRET.name))
 
 
 def per_kind(kind: Column, value: Callable[[Kind], Column | str]) -> Column:

@@ -43,7 +43,8 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     model = encoded.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
     rows = encoded.select(F.col("doc_id").cast("bigint").alias("doc_id"), ids.alias("ids"))
-    return map_batches(rows, lambda doc_id, ids: (doc_id, _codec(model.value).decode(ids)), "doc_id bigint, text string")
+    schema = "doc_id bigint, text string"
+    return map_batches(rows, lambda doc_id, ids: (doc_id, _codec(model.value).decode(ids)), schema)
 
 
 class _Codec:

@@ -40,11 +40,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     after many attempts may leave their exact shape, so that a narrow format cannot run out.
     """
     assigned: list[DataFrame] = []
-    pending = entities
+    pending, real = entities, entities.selectExpr("kind", "value AS surrogate")
     for first in range(0, _MAX_ATTEMPTS, _ATTEMPTS_PER_PASS):
         attempts = F.explode(F.sequence(F.lit(first), F.lit(first + _ATTEMPTS_PER_PASS - 1)))
         proposals = _propose(pending.withColumn("attempt", attempts), key)
-        taken = union_all([entities.selectExpr("kind", "value AS surrogate"), *assigned]).withColumn("attempt", F.lit(-1))
+        taken = union_all([real, *assigned]).withColumn("attempt", F.lit(-1))
         claims = union_all([proposals, taken]).groupBy("kind", "surrogate")
         winners = claims.agg(F.min(F.struct("attempt", "value")).alias("claim")).where("claim.attempt >= 0")
         chosen = winners.groupBy("kind", "claim.value").agg(F.min_by("surrogate", "claim.attempt").alias("surrogate"))
@@ -108,8 +108,8 @@ class _Draw:
 
     def email(self, value: Column, scrambled: Column) -> Column:
         """The top-level domain stays."""
-        domain = F.regexp_extract(scrambled, r"@.*\.", 0)
-        return F.concat(F.substring_index(scrambled, "@", 1), self.extra_digits(), domain, F.substring_index(value, ".", -1))
+        user, domain = F.substring_index(scrambled, "@", 1), F.regexp_extract(scrambled, r"@.*\.", 0)
+        return F.concat(user, self.extra_digits(), domain, F.substring_index(value, ".", -1))
 
     def address(self, value: Column) -> Column:
         """Each octet keeps its number of digits."""
@@ -125,13 +125,13 @@ class _Draw:
         return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
 
     def name(self, value: Column) -> Column:
-        n_syllables = 1 + F.floor(self.attempt / _ATTEMPTS_PER_PASS).cast("int")
+        places = F.sequence(F.lit(0), F.floor(self.attempt / _ATTEMPTS_PER_PASS))
 
         def fits(style: NameStyle) -> Column:
-            return value.rlike(f"^({'|'.join(style.names.lower().split())})$" if style.pattern is None else style.pattern)
+            return value.isin(style.names.lower().split()) if style.pattern is None else value.rlike(style.pattern)
 
         def drawn(style: NameStyle) -> Column:
-            syllables = F.transform(F.sequence(F.lit(1), n_syllables), lambda place: self.one_of(style.syllables, place))
+            syllables = F.transform(places, lambda place: self.one_of(style.syllables, place))
             invented = F.concat(F.array_join(syllables, ""), F.lit(style.ending))
             return F.when(self.attempt < _ATTEMPTS_PER_PASS, self.one_of(style.names.lower())).otherwise(invented)
 
@@ -152,5 +152,9 @@ def _iban(value: Column, scrambled: Column) -> Column:
     country, account = F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))
     characters = F.split(F.concat(account, country, F.lit("00")), "")
     numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda rest, number: (rest * F.when(number > 9, 100).otherwise(10) + number) % 97)
+
+    def append(rest: Column, number: Column) -> Column:
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    rest = F.aggregate(numbers, F.lit(0), append)
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)

@@ -16,9 +16,9 @@ from lexlake.llm import pu_learning
 from lexlake.llm.corpus import texts
 from lexlake.llm.pu_learning import Examples
 from lexlake.llm.word_features import N_SLOTS, FeatureSet
+from lexlake.plans.joins import prefilter
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize, scratch_scope
-from lexlake.plans.sieve import Sieve
 from lexlake.plans.tasks import map_batches, stream_batches
 
 _SATURATION_WORDS = 50
@@ -88,7 +88,7 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float, training: Trainin
 def _sample(docs: DataFrame, among: DataFrame, size: int) -> DataFrame:
     ids = among.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
     chosen = materialize(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
-    sifted = Sieve.of(chosen, "doc_id").passed(texts(docs), "doc_id")
+    sifted = prefilter(texts(docs), chosen, ["doc_id"])
     return chosen.join(top_k(sifted, ["doc_id"], ["text"], 1), "doc_id").select("doc_id", "text")
 
 

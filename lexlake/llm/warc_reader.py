@@ -11,7 +11,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.llm.warc_records import MalformedRecordError, Record, parse_fields, parse_records, payload_digest, split_http
+from lexlake.llm.warc_records import (
+    MalformedRecordError,
+    Record,
+    parse_fields,
+    parse_records,
+    payload_digest,
+    split_http,
+)
 from lexlake.plans.joins import lookup
 from lexlake.plans.ranking import top_k
 from lexlake.plans.sizing import shuffle_width
@@ -54,8 +61,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     links = stated.union(stated.select("capture_id", "record_id"))
 
     companions = top_k(named.where("record_type IN ('request', 'metadata')"), ["record_id"], ["file"], 1)
-    companions = companions.select("record_id", "record_type", F.struct("record_id", "date", "http_head", "fields", "payload").alias("record"))
-    direct = companions.join(links, "record_id")
+    record = F.struct("record_id", "date", "http_head", "fields", "payload")
+    direct = companions.select("record_id", "record_type", record.alias("record")).join(links, "record_id")
     requests = direct.where("record_type = 'request'").selectExpr("record_id AS request_id", "capture_id")
     remarks = direct.where("record_type = 'metadata'").withColumnRenamed("capture_id", "request_id")
     attached = direct.unionByName(lookup(remarks, requests, ["request_id"], "inner").drop("request_id"))

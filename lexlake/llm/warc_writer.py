@@ -74,7 +74,7 @@ def _write_files(files: fs.FileSystem, root: str, rows: Rows, date: str, file_by
         with new_file(files, root, name) as stream:
             stream.write(_description(name, date).compressed(level))
             for page in chain([first], rows):
-                stream.write(b"".join([record.compressed(level) for record in _transaction(date, *page)]))
+                stream.write(b"".join([record.compressed(level) for record in _records(date, *page)]))
                 n_captures += 1
                 if stream.tell() >= file_bytes:
                     break
@@ -92,7 +92,7 @@ def _description(name: str, date: str) -> Record:
     return Record(fields, format_fields([("software", "lexlake"), ("format", "WARC File Format 1.1")]).encode())
 
 
-def _transaction(date: str, page_id: int | None, url: str | None, payload: bytes, original: dict | None) -> list[Record]:
+def _records(date: str, page_id: int | None, url: str | None, payload: bytes, original: dict | None) -> list[Record]:
     uri, digest = _target_uri(url), payload_digest(payload)
     capture_id = _record_id(date, page_id, url, digest)
 
