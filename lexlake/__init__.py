@@ -7,15 +7,17 @@ from lexlake.schema import TITLE_AND_BODY, Field, IndexSchema
 from lexlake.search.index import CorpusIndex, SearchIndex
 from lexlake.search.matching import match_any
 from lexlake.search.ranked import batch_search, relevance_score, search_topk
-from lexlake.search.scoring import Strategy
 from lexlake.session import build_session
+from lexlake.sources.identity import ChangedInputError
 from lexlake.storage.index_reader import IndexReader, Snapshot, open_snapshot
 from lexlake.storage.index_writer import IndexWriter
+from lexlake.storage.table_store import read_published
 
 __all__ = [
     "TITLE_AND_BODY",
     "Bm25",
     "Catalog",
+    "ChangedInputError",
     "CorpusIndex",
     "Field",
     "IndexReader",
@@ -23,13 +25,13 @@ __all__ = [
     "IndexWriter",
     "SearchIndex",
     "Snapshot",
-    "Strategy",
     "batch_search",
     "build_session",
     "current_documents",
     "fetch_documents",
     "match_any",
     "open_snapshot",
+    "read_published",
     "relevance_score",
     "search_topk",
 ]

@@ -10,46 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from lexlake.functions.bm25 import Bm25
 from lexlake.jobs.inputs import feed_index
 from lexlake.operators import click_graph, search_log
+from lexlake.plans.scratch import frees_scratch
 from lexlake.search import evaluation
 from lexlake.sources.tables import read_table, read_tables
 
 
+@frees_scratch
 def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queries that find nothing, with how often and by how many users they were asked."""
     return evaluation.zero_hit_queries(feed_index(spark, data_dir), read_table(spark, data_dir, "search_requests"))
 
 
+@frees_scratch
 def query_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections that users made themselves: a fruitless query retyped into one that led to a fetch."""
     return search_log.query_rewrites(*read_tables(spark, data_dir, "search_requests", "doc_fetches"))
 
 
+@frees_scratch
 def search_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches, users, fetches and fetch rates per index and day."""
     return search_log.search_engagement(*read_tables(spark, data_dir, "search_requests", "doc_fetches"))
 
 
+@frees_scratch
 def approx_popular_queries(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
     """The queries that make up at least a given share of their index's requests, with sketched counts."""
     return search_log.approx_popular_queries(read_table(spark, data_dir, "search_requests"), share, share / 10)
 
 
+@frees_scratch
 def query_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of queries that are connected through the documents they led to."""
     return click_graph.query_groups(*read_tables(spark, data_dir, "search_requests", "doc_fetches"))
 
 
+@frees_scratch
 def document_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """A query-independent ranking signal: PageRank over users' moves between fetched hits."""
     return click_graph.document_authority(read_table(spark, data_dir, "doc_fetches"))
 
 
+@frees_scratch
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG and reciprocal rank of each judged search against its human grades."""
     requests, labels = read_tables(spark, data_dir, "search_requests", "relevance_labels")
     return evaluation.ranking_quality(feed_index(spark, data_dir), requests, labels)
 
 
+@frees_scratch
 def score_tuning(
     spark: SparkSession, data_dir: str, k1: Sequence[float] = (0.6, 1.2, 2.0), b: Sequence[float] = (0.3, 0.75, 1.0)
 ) -> DataFrame:

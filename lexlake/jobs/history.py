@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexlake.jobs.inputs import timed_changes
 from lexlake.operators import commit_audits, history
+from lexlake.plans.scratch import frees_scratch
 from lexlake.schema import TITLE_AND_BODY
 from lexlake.sources.tables import read_table, read_tables
 
 
+@frees_scratch
 def snapshot_diff(
     spark: SparkSession, data_dir: str, old: datetime = datetime(2025, 3, 15), new: datetime = datetime(2025, 3, 22)
 ) -> DataFrame:
@@ -19,26 +21,31 @@ def snapshot_diff(
     return history.snapshot_diff(timed_changes(spark, data_dir), old, new, TITLE_AND_BODY.searchable)
 
 
+@frees_scratch
 def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period in which each version of each document could be found."""
     return history.visibility_periods(timed_changes(spark, data_dir))
 
 
+@frees_scratch
 def index_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's searchable documents at the end of every day, with arrivals and departures."""
     return history.index_growth(timed_changes(spark, data_dir))
 
 
+@frees_scratch
 def publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each index's changes wait for the commit that makes them searchable."""
     return history.publish_delay(timed_changes(spark, data_dir))
 
 
+@frees_scratch
 def reader_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit that each search saw, and how far behind its reader was."""
     return commit_audits.reader_staleness(*read_tables(spark, data_dir, "search_requests", "commit_log"))
 
 
+@frees_scratch
 def writer_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case of two writers working on one index at the same time."""
     return commit_audits.writer_overlaps(read_table(spark, data_dir, "commit_log"))

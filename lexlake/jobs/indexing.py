@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexlake.jobs.inputs import feed_documents, feed_index
 from lexlake.operators import documents, indexing
 from lexlake.operators.attributes import typed_fields
-from lexlake.plans.scratch import materialize, scratch_folder
+from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder
 from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY
 from lexlake.sources import index_tables
 from lexlake.sources.tables import read_table
@@ -16,31 +16,37 @@ from lexlake.sources.tables import read_table
 ATTRIBUTE_TYPES = {"tier": "string", "pages": "bigint", "tags": "array<string>"}
 
 
+@frees_scratch
 def stored_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current document with what can be fetched of it: the title, but not the body."""
     return feed_index(spark, data_dir).documents
 
 
+@frees_scratch
 def tokenize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every title and body, with its position."""
     return indexing.tokenize_fields(feed_documents(spark, data_dir), TITLE_AND_BODY)
 
 
+@frees_scratch
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index of each tenant."""
     return feed_index(spark, data_dir).postings
 
 
+@frees_scratch
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's term dictionary, with document and collection frequencies."""
     return indexing.term_stats(feed_index(spark, data_dir).postings)
 
 
+@frees_scratch
 def field_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document count, token total and average length per index and field."""
     return indexing.with_average_length(feed_index(spark, data_dir).statistics)
 
 
+@frees_scratch
 def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored title for each logged fetch, or the fact that its document is gone."""
     fetches = read_table(spark, data_dir, "doc_fetches").select("fetch_id", *DOCUMENT_KEY).distinct()
@@ -48,6 +54,7 @@ def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select("fetch_id", *DOCUMENT_KEY, "found", "title")
 
 
+@frees_scratch
 def index_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the document store with each index under its own prefix, and read all of it back."""
     folder = output_dir or scratch_folder(spark, "stored-fields")
@@ -55,6 +62,7 @@ def index_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return index_tables.index_scan(spark, folder, "index_id string, doc_id bigint, seq bigint, title string")
 
 
+@frees_scratch
 def index_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, index_id: str | None = None
 ) -> DataFrame:
@@ -68,6 +76,7 @@ def index_scan(
     return index_tables.index_scan(spark, folder, indexing.POSTINGS_SCHEMA, chosen)
 
 
+@frees_scratch
 def typed_field_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each document's JSON attributes as typed columns, and quarantine those that do not fit."""
     folder = output_dir or scratch_folder(spark, "typed-fields")

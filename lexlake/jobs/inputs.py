@@ -12,6 +12,8 @@ from lexlake.schema import TITLE_AND_BODY
 from lexlake.search.index import CorpusIndex
 from lexlake.sources.tables import read_table, read_tables
 
+FILTER_FIELDS = {"category": "string", "published_at": "timestamp_ntz"}
+
 
 def feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_documents(read_table(spark, data_dir, "doc_feed"))
@@ -36,6 +38,18 @@ def saved_queries(spark: SparkSession, data_dir: str, kind: str, *columns: str)
     return searches.select(F.col("search_id").alias("query_id"), "index_id", "query_text", *columns)
 
 
+def within_limits() -> Column:
+    """Whether a document's ``FILTER_FIELDS`` pass a saved search's ``limits``. A limit that is null passes all."""
+    published_at = F.col("published_at")
+    wanted, since, until = (F.col("limits")[name] for name in ("category", "published_from", "published_to"))
+    in_category = F.concat("category", F.lit("/")).startswith(F.concat(wanted, F.lit("/")))
+    return (
+        (wanted.isNull() | in_category)
+        & (since.isNull() | (published_at >= since))
+        & (until.isNull() | (published_at < until))
+    )
+
+
 def per_saved_search(results: DataFrame, *columns: Column | str) -> DataFrame:
     """Results for ``saved_queries`` under their ``search_id`` again."""
     return results.select(F.col("query_id").alias("search_id"), *columns)

@@ -1,4 +1,7 @@
-"""The life of stored indexes: build, append, reload, recover, compact and rebuild."""
+"""The life of stored indexes: build, append, publish, reload, recover, compact, rebuild, delete and reshard.
+
+A job that is run again in its ``output_dir`` changes nothing. On other input it stops before it publishes anything.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlake.functions.times import moment
-from lexlake.jobs.inputs import exported_catalog, per_saved_search, saved_queries, timed_changes
-from lexlake.operators.catalog import indexes_called, metadata_purge, register_indexes
-from lexlake.operators.documents import document_counts, fetch_documents
+from lexlake.jobs.inputs import (
+    FILTER_FIELDS,
+    exported_catalog,
+    per_saved_search,
+    saved_queries,
+    timed_changes,
+    within_limits,
+)
+from lexlake.operators.catalog import indexes_called
+from lexlake.operators.documents import accepted_changes, document_counts, fetch_documents
 from lexlake.operators.history import is_published
-from lexlake.operators.manifests import fresh_manifests
+from lexlake.operators.manifests import MANIFEST_PATH, manifest_summary
 from lexlake.plans.joins import flag_matches, keep_matches, union_all, with_counts
-from lexlake.plans.scratch import materialize, run_together, scratch_folder
-from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY
+from lexlake.plans.scratch import frees_scratch, materialize, run_together, scratch_folder
+from lexlake.schema import DOCUMENT_KEY, FILE_KEY, TITLE_AND_BODY
 from lexlake.search.matching import match_any
 from lexlake.search.ranked import batch_search
-from lexlake.search.reports import compare_hits
+from lexlake.search.reports import compare_hits, hits_where
+from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import read_table, read_tables
-from lexlake.storage.index_reader import IndexReader
+from lexlake.storage.index_reader import IndexReader, Snapshot
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import publish_tables
+from lexlake.upkeep.deleting import deletion_list, removals
+from lexlake.upkeep.publishing import IndexCatalog
+from lexlake.upkeep.resharding import plan_shards, shard_id, write_shards
 
 WEEK_STARTS = (datetime(2025, 3, 8), datetime(2025, 3, 15), datetime(2025, 3, 22))
 
@@ -32,49 +46,88 @@ WEEK_STARTS = (datetime(2025, 3, 8), datetime(2025, 3, 15), datetime(2025, 3, 22
 _WITH_COMMIT_ID = TITLE_AND_BODY.with_stored(commit_id="bigint")
 
 
+@frees_scratch
 def index_and_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """The whole cycle: create the indexes, commit the feed, reload, answer every request and fetch titles."""
     folder = output_dir or scratch_folder(spark, "service")
-    feed, requests = read_tables(spark, data_dir, "doc_feed", "search_requests")
-    _register_feed(spark, data_dir, folder)
+    feed, requests, directories = read_tables(spark, data_dir, "doc_feed", "search_requests", "index_directories")
+    catalog = IndexCatalog(spark, f"{folder}/catalog", directories=directories)
     writer = IndexWriter(spark, f"{folder}/indexes")
-    reader = IndexReader(spark, f"{folder}/indexes")
-    writer.build(feed, "feed")
+    reader = writer.reader()
+    built = writer.build(feed, "feed")
     snapshot = reader.reload()
-    hits = fetch_documents(batch_search(snapshot, requests, k), snapshot.documents)
+    _, hits = run_together(
+        spark,
+        lambda: catalog.publish(built, feed),
+        lambda: fetch_documents(batch_search(snapshot, requests, k), snapshot.documents),
+    )
     return hits.select("query_id", "rank", *DOCUMENT_KEY, "score", "title")
 
 
+@frees_scratch
 def index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register, build and publish one index per tenant of the feed, and describe what was written."""
     folder = output_dir or scratch_folder(spark, "build")
-    registry = _register_feed(spark, data_dir, folder).withColumnRenamed("is_new", "newly_registered")
-    feed = read_table(spark, data_dir, "doc_feed")
+    feed, directories = read_tables(spark, data_dir, "doc_feed", "index_directories")
+    catalog = IndexCatalog(spark, f"{folder}/catalog", directories=directories)
     snapshot = IndexWriter(spark, f"{folder}/indexes").build(feed, "feed")
+    tenants = flag_matches(catalog.publish(snapshot, feed).metadata, directories, ["index_id"], "was_registered")
     return with_counts(
-        keep_matches(registry, feed, ["index_id"]),
+        tenants.selectExpr("index_id", "NOT was_registered AS newly_registered"),
         "index_id",
         document_counts(snapshot.rejected, "n_rejected"),
         snapshot.summary().drop("n_tokens"),
     )
 
 
+@frees_scratch
 def index_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = WEEK_STARTS
 ) -> DataFrame:
     """Apply the feed as one commit per period between ``cuts``, and describe the indexes after each."""
-    feed = read_table(spark, data_dir, "doc_feed")
-    writer = IndexWriter(spark, output_dir or scratch_folder(spark, "indexes"))
-    batches = {}
-    for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), start=1):
-        batch = feed if start is None else feed.where(F.col("sent_at") >= moment(start))
-        batches[f"period-{number}"] = batch if end is None else batch.where(F.col("sent_at") < moment(end))
+    folder = output_dir or scratch_folder(spark, "appends")
+    writer, catalog = IndexWriter(spark, f"{folder}/indexes"), IndexCatalog(spark, f"{folder}/catalog")
+    batches = _by_period(read_table(spark, data_dir, "doc_feed"), "sent_at", cuts)
     writer.stage_all(batches)
-    snapshots = [writer.commit(label) for label in batches]
-    summaries = union_all(each.summary().withColumn("commit_no", F.lit(each.commit.number)) for each in snapshots)
-    return summaries.select("commit_no", "index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
+    summaries = []
+    for label, batch in batches.items():
+        snapshot = writer.commit(label)
+        catalog.publish(snapshot, accepted_changes(batch))
+        summaries.append(snapshot.summary().withColumn("commit_no", F.lit(snapshot.commit.number)))
+    return union_all(summaries).select("commit_no", "index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
 
 
+@frees_scratch
+def index_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = WEEK_STARTS[-1:]
+) -> DataFrame:
+    """Commit the feed period by period, and report each manifest as the catalog has it after each commit."""
+    folder = output_dir or scratch_folder(spark, "published")
+    before = exported_catalog(spark, data_dir).without_repeats().without_orphans()
+    catalog = IndexCatalog(spark, f"{folder}/catalog", directories=before.directories, metadata=before.metadata)
+    writer = IndexWriter(spark, f"{folder}/indexes")
+    batches = _by_period(accepted_changes(read_table(spark, data_dir, "doc_feed")), "sent_at", cuts)
+    writer.stage_all(batches, packed=False)
+    reports = []
+    for number, (label, batch) in enumerate(batches.items(), start=1):
+        after = catalog.publish(writer.commit(label), batch)
+        entries = keep_matches(after.metadata.where(F.col("path") == MANIFEST_PATH), batch, ["index_id"])
+        reports.append(
+            flag_matches(entries, before.metadata, FILE_KEY, "existed")
+            .join(manifest_summary(entries.select("index_id"), entries), "index_id")
+            .withColumn("commit_no", F.lit(number))
+        )
+        before = after
+    return union_all(reports).selectExpr(
+        "commit_no",
+        "index_id",
+        "if(existed, 'replaced', 'inserted') AS outcome",
+        "string(content) AS manifest",
+        "max_docs - deleted_docs AS live_docs",
+    )
+
+
+@frees_scratch
 def reader_reload_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, opened_at: datetime = datetime(2025, 3, 15)
 ) -> DataFrame:
@@ -91,30 +144,34 @@ def reader_reload_search(
     return per_saved_search(compare_hits(queries, before, after), "hits_before", "hits_after", "gained", "lost")
 
 
+@frees_scratch
 def commit_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the indexes as the stopped writers left them, restart, and report what recovery published.
 
-    The unpublished batches are written together, each row under its ``commit_id``, so that one restart
-    publishes any number of them in one pass.
+    The pending batches are written into one segment, each row under its ``commit_id``, so that one restart
+    publishes any number of them in one pass. The table ``batches`` under ``recovery`` records which they were.
     """
     root = output_dir or scratch_folder(spark, "indexes")
     changes = timed_changes(spark, data_dir)
     stopped = IndexWriter(spark, root, _WITH_COMMIT_ID)
-    before, _ = run_together(
+    run_together(
         spark,
-        lambda: stopped.append(changes.where(is_published()), "published"),
+        lambda: stopped.stage(changes.where(is_published()), "published"),
         lambda: stopped.stage(changes.where(~is_published()), "interrupted", keep_versions=True),
     )
+    before = stopped.commit("published")
     after = IndexWriter(spark, root, _WITH_COMMIT_ID).recover()
 
     recovered = after.written_versions.where(~F.col("segment").isin(before.segments))
+    batches = recovered.groupBy("index_id", "commit_id", "segment").agg(F.count("*").alias("n_rows"))
+    batches = publish_tables(f"{root}/recovery", after.commit.label, batches=batches)["batches"]
     old, new = (snapshot.documents.select(*DOCUMENT_KEY, "seq") for snapshot in (before, after))
     in_one_only = old.union(new).groupBy(*DOCUMENT_KEY, "seq").count().where(F.col("count") == 1)
     return with_counts(
         after.written_versions.select("index_id").distinct(),
         "index_id",
-        recovered.groupBy("index_id").agg(
-            F.count("*").alias("pending_rows"), F.count_distinct("commit_id").alias("pending_commits")
+        batches.groupBy("index_id").agg(
+            F.sum("n_rows").alias("pending_rows"), F.count_distinct("commit_id").alias("pending_commits")
         ),
         document_counts(old, "docs_before"),
         document_counts(new, "docs_after"),
@@ -122,10 +179,15 @@ def commit_recovery(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def index_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every published version, compact the indexes, and report their size before and after."""
+@frees_scratch
+def index_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = WEEK_STARTS
+) -> DataFrame:
+    """Store every published version in a segment per period, merge those, and report the sizes before and after."""
     writer = IndexWriter(spark, output_dir or scratch_folder(spark, "indexes"), _WITH_COMMIT_ID)
-    before = writer.append(timed_changes(spark, data_dir).where(is_published()), "history", keep_versions=True)
+    batches = _by_period(timed_changes(spark, data_dir).where(is_published()), "committed_at", cuts)
+    writer.stage_all(batches, keep_versions=True)
+    *_, before = map(writer.commit, batches)
     after = writer.compact()
     return with_counts(
         before.written_versions.groupBy("index_id").agg(
@@ -138,32 +200,77 @@ def index_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def index_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the purged indexes afresh, then publish a catalog in which each has only its new manifest."""
+@frees_scratch
+def index_rebuild(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = "rebuild"
+) -> DataFrame:
+    """Build the purged indexes afresh, then publish a catalog in which each has only its new manifest.
+
+    A later rebuild in the same folder, of other indexes or documents, takes a new ``label``.
+    """
     folder = output_dir or scratch_folder(spark, "rebuild")
     feed, calls = read_tables(spark, data_dir, "doc_feed", "catalog_calls")
-    catalog = exported_catalog(spark, data_dir).without_repeats()
+    export = exported_catalog(spark, data_dir).without_repeats()
+    catalog = IndexCatalog(spark, f"{folder}/catalog", **export.tables())
     purged = indexes_called(calls, "purge")
-    chosen = materialize(flag_matches(purged, catalog.directories, ["index_id"], "was_registered"))
-    snapshot = IndexWriter(spark, f"{folder}/indexes").rebuild(chosen, feed, "rebuild")
-    report = with_counts(
+    chosen = materialize(flag_matches(purged, export.directories, ["index_id"], "was_registered"))
+    snapshot = IndexWriter(spark, f"{folder}/indexes").rebuild(chosen, feed, label)
+    catalog.publish(snapshot, chosen, purge=True)
+    return with_counts(
         chosen,
         "index_id",
-        document_counts(catalog.metadata, "purged_paths"),
+        document_counts(export.metadata, "purged_paths"),
         document_counts(snapshot.documents),
         document_counts(snapshot.postings, "n_postings"),
     )
-    report = materialize(report)
-    manifests = fresh_manifests(report, snapshot.segments[-1], snapshot.schema)
-    publish_tables(
-        f"{folder}/catalog",
-        directories=register_indexes(catalog.directories, chosen).drop("is_new"),
-        files=catalog.files,
-        metadata=metadata_purge(catalog.metadata, chosen).unionByName(manifests),
+
+
+@frees_scratch
+def delete_by_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = "takedowns"
+) -> DataFrame:
+    """Delete the hits of all saved filtered searches in one commit, and describe what is left of each index.
+
+    The table ``deletions`` under ``report`` lists the documents and the searches that found them.
+    """
+    folder = output_dir or scratch_folder(spark, "deletions")
+    queries = saved_queries(spark, data_dir, "filtered", "limits")
+    require_same_input(folder, f"set of searches for {label}", queries)
+    writer = IndexWriter(spark, f"{folder}/indexes", TITLE_AND_BODY.with_stored(**FILTER_FIELDS))
+    writer.build(read_table(spark, data_dir, "doc_feed"), "feed")
+    current = writer.snapshot()
+    doomed = deletion_list(current, materialize(hits_where(current, queries, within_limits())))
+    deletions = publish_tables(f"{folder}/report", label, deletions=doomed)["deletions"]
+    after = writer.append(removals(current, deletions), label)
+    sizes = after.summary().select("index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
+    return document_counts(deletions, "docs_deleted").join(sizes, "index_id", "full").fillna(0)
+
+
+@frees_scratch
+def index_reshard(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 25) -> DataFrame:
+    """Split each index with over ``1 / parts`` of all documents into even shards, and describe every shard.
+
+    The new shards are indexes under ``shards``. The table ``shards`` under ``routing`` is published last.
+    """
+    folder = output_dir or scratch_folder(spark, "resharded")
+    unsplit = IndexWriter(spark, f"{folder}/indexes").build(read_table(spark, data_dir, "doc_feed"), "feed")
+    planned = materialize(plan_shards(unsplit, parts))
+    split = write_shards(unsplit, planned, IndexWriter(spark, f"{folder}/shards"), "split")
+    shards = publish_tables(f"{folder}/routing", "split", shards=planned)["shards"]
+
+    def described(rows: DataFrame, stored: Snapshot) -> DataFrame:
+        return rows.join(stored.summary().withColumnRenamed("index_id", "stored_as"), "stored_as")
+
+    whole = described(shards.where("n_shards = 1").withColumn("stored_as", F.col("index_id")), unsplit)
+    return whole.union(described(shards.where("n_shards > 1").withColumn("stored_as", shard_id()), split)).select(
+        "index_id", "shard", "first_doc_id", "last_doc_id", "n_docs", "n_tokens", "n_terms", "n_postings"
     )
-    return report
 
 
-def _register_feed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    registry = register_indexes(*read_tables(spark, data_dir, "index_directories", "doc_feed"))
-    return publish_tables(f"{folder}/registry", directories=registry)["directories"]
+def _by_period(changes: DataFrame, time: str, cuts: Sequence[datetime]) -> dict[str, DataFrame]:
+    """The changes before, between and after the cuts, by label. A change on a cut belongs to the later period."""
+    batches = {}
+    for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), start=1):
+        batch = changes if start is None else changes.where(F.col(time) >= moment(start))
+        batches[f"period-{number}"] = batch if end is None else batch.where(F.col(time) < moment(end))
+    return batches

@@ -76,3 +76,37 @@ SELECT index_id, index_id IN (SELECT index_id FROM index_directories) AS was_reg
     (SELECT count(*) FROM docs WHERE index_id = i.index_id) AS n_docs,
     (SELECT count(*) FROM postings WHERE index_id = i.index_id) AS n_postings
 FROM (SELECT DISTINCT index_id FROM catalog_calls WHERE op = 'purge' AND index_id IS NOT NULL) i"""
+
+_SIZES = """
+    (SELECT count(*) FROM docs WHERE index_id = i.stored_as) AS n_docs,
+    (SELECT count(*) FROM occurrences WHERE index_id = i.stored_as) AS n_tokens,
+    (SELECT count(*) FROM dictionary WHERE index_id = i.stored_as) AS n_terms,
+    (SELECT count(*) FROM postings WHERE index_id = i.stored_as) AS n_postings"""
+
+DELETE_BY_QUERY = f"""
+WITH {saved("filtered")},
+judged AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM queries WHERE index_id = d.index_id
+            AND list_has_any({tokens("query_text")}, {tokens("d.title")} || {tokens("d.body")})
+            AND (limits.category IS NULL OR d.category = limits.category
+                OR starts_with(d.category, limits.category || '/'))
+            AND (limits.published_from IS NULL OR d.published_at >= limits.published_from)
+            AND (limits.published_to IS NULL OR d.published_at < limits.published_to)) AS doomed
+    FROM {current("doc_feed")} d),
+docs AS (SELECT * FROM judged WHERE NOT doomed), {INDEX_OF_DOCS}
+SELECT stored_as AS index_id, docs_deleted, {_SIZES}
+FROM (SELECT index_id AS stored_as, count(*) FILTER (doomed) AS docs_deleted FROM judged GROUP BY ALL) i"""
+
+INDEX_RESHARD = f"""
+WITH numbered AS (
+    SELECT index_id, doc_id, title, body, row_number() OVER (PARTITION BY index_id ORDER BY doc_id) - 1 AS place,
+        count(*) OVER (PARTITION BY index_id) AS n, (count(*) OVER () + 24) // 25 AS most
+    FROM {current("doc_feed")}),
+placed AS (
+    SELECT *, (place * ((n + most - 1) // most) // n)::INT AS shard, shard || ' ' || index_id AS stored_as
+    FROM numbered),
+docs AS (SELECT stored_as AS index_id, doc_id, title, body FROM placed), {INDEX_OF_DOCS}
+SELECT index_id, shard, first_doc_id, last_doc_id, {_SIZES}
+FROM (SELECT index_id, shard, stored_as, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id
+    FROM placed GROUP BY ALL) i"""

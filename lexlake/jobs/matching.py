@@ -5,31 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.jobs.inputs import feed_documents, feed_index, per_saved_search, saved_queries
-from lexlake.plans.scratch import scratch_folder
+from lexlake.jobs.inputs import (
+    FILTER_FIELDS,
+    feed_documents,
+    feed_index,
+    per_saved_search,
+    saved_queries,
+    within_limits,
+)
+from lexlake.plans.scratch import frees_scratch, scratch_folder
 from lexlake.schema import TITLE_AND_BODY
 from lexlake.search import estimates, matching, reports, terms
 from lexlake.sources.tables import read_table
 
 
+@frees_scratch
 def match_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold any word of each saved word search in the fields that it names."""
     queries = saved_queries(spark, data_dir, "terms", "default_fields")
     return per_saved_search(matching.match_any(feed_index(spark, data_dir), queries), "doc_id", "index_id")
 
 
+@frees_scratch
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each saved phrase occurs, with its words in order and at most its slop apart."""
     hits = matching.phrase_search(feed_index(spark, data_dir), saved_queries(spark, data_dir, "phrase", "slop"))
     return per_saved_search(hits, "doc_id", "field", "n_starts", "first_position")
 
 
+@frees_scratch
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each saved search with required, excluded, optional and field-scoped clauses."""
     hits = matching.boolean_search(feed_index(spark, data_dir), saved_queries(spark, data_dir, "boolean"))
     return per_saved_search(hits, "doc_id", "optional_met")
 
 
+@frees_scratch
 def expression_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The hits of each saved AND, OR and NOT expression. Malformed ones are listed in ``output_dir``."""
     folder = output_dir or scratch_folder(spark, "expressions")
@@ -39,52 +50,51 @@ def expression_search(spark: SparkSession, data_dir: str, output_dir: str | None
     return per_saved_search(matching.expression_search(index, queries), "doc_id")
 
 
+@frees_scratch
 def wildcard_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with a term that matches each saved pattern."""
     hits = terms.wildcard_search(feed_index(spark, data_dir), saved_queries(spark, data_dir, "wildcard"))
     return per_saved_search(hits, "doc_id", "n_terms", "n_occurrences")
 
 
+@frees_scratch
 def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that each saved fuzzy search finds in spite of typing errors."""
     hits = terms.fuzzy_search(feed_index(spark, data_dir), saved_queries(spark, data_dir, "fuzzy"))
     return per_saved_search(hits, "doc_id", "matched_tokens", "total_distance")
 
 
+@frees_scratch
 def term_completion(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most widespread terms that complete the last word of each saved prefix search."""
     completions = terms.term_completion(feed_index(spark, data_dir), saved_queries(spark, data_dir, "prefix"), k)
     return per_saved_search(completions, "rank", "term", "n_docs")
 
 
+@frees_scratch
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A known term to suggest for each requested word that its index does not contain."""
     requests = read_table(spark, data_dir, "search_requests")
     return terms.spelling_suggestions(feed_index(spark, data_dir), requests).withColumnRenamed("word", "term")
 
 
+@frees_scratch
 def filtered_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The newest hits of each saved search within its category and date range."""
-    index = feed_index(spark, data_dir, category="string", published_at="timestamp_ntz")
-    published_at = F.col("published_at")
-    wanted, since, until = (F.col("limits")[name] for name in ("category", "published_from", "published_to"))
-    in_category = F.concat("category", F.lit("/")).startswith(F.concat(wanted, F.lit("/")))
-    within_limits = (
-        (wanted.isNull() | in_category)
-        & (since.isNull() | (published_at >= since))
-        & (until.isNull() | (published_at < until))
-    )
+    index = feed_index(spark, data_dir, **FILTER_FIELDS)
     queries = saved_queries(spark, data_dir, "filtered", "limits")
-    hits = reports.filtered_search(index, queries, within_limits, published_at.desc_nulls_last(), k)
+    hits = reports.filtered_search(index, queries, within_limits(), F.desc_nulls_last("published_at"), k)
     return per_saved_search(hits, "rank", "doc_id", "published_at", "title", "total_hits")
 
 
+@frees_scratch
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each report search, counted at every level of the category tree."""
     index, queries = feed_index(spark, data_dir, category="string"), saved_queries(spark, data_dir, "report")
     return per_saved_search(reports.facet_counts(index, queries, "category"), "facet", "depth", "n_hits")
 
 
+@frees_scratch
 def hit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each report search per month of publication, without gaps."""
     index = feed_index(spark, data_dir, published_at="timestamp_ntz")
@@ -92,23 +102,27 @@ def hit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_saved_search(months, "month_start", "n_hits", "running_hits")
 
 
+@frees_scratch
 def hit_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title of every hit of each report search, with the search's words in bold."""
     marked = reports.hit_highlights(feed_index(spark, data_dir), saved_queries(spark, data_dir, "report"), "title")
     return per_saved_search(marked, "doc_id", F.col("marked_text").alias("marked_title"), "n_marks")
 
 
+@frees_scratch
 def significant_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Refinements for each report search: the terms that are unusually common among its hits."""
     telling = reports.significant_terms(feed_index(spark, data_dir), saved_queries(spark, data_dir, "report"), k)
     return per_saved_search(telling, "rank", "term", "hit_docs", "index_docs", "score")
 
 
+@frees_scratch
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many documents each logged request matches."""
     return estimates.approx_hit_counts(feed_index(spark, data_dir), read_table(spark, data_dir, "search_requests"))
 
 
+@frees_scratch
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each index's number of distinct terms, per field and for both."""
     return estimates.approx_vocabulary_size(feed_documents(spark, data_dir), TITLE_AND_BODY, "both")

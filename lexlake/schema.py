@@ -12,7 +12,10 @@ HIT_KEY = ["index_id", "query_id", "doc_id"]
 FILE_KEY = ["index_id", "path"]
 
 # Columns that feeds, stored tables and search results put next to a document's fields.
-_RESERVED_NAMES = {*HIT_KEY, "seq", "op", "live", "lengths", "segment", "prefix", "score", "rank", "found"}
+_RESERVED_NAMES = {
+    *(*HIT_KEY, "score", "rank", "found", "seq", "op"),
+    *("live", "lengths", "segment", "table", "prefix", "field", "term", "tokens", "tf", "dl", "positions"),
+}
 
 
 @dataclass(frozen=True)

@@ -19,13 +19,14 @@ from lexlake.sources.tables import empty_table
 MAX_PROBED_PREFIXES = 32
 
 
-def write_clustered(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
+def write_clustered(rows: DataFrame, folder: str, sort_by: Sequence[str], split_by: Sequence[str] = ()) -> None:
     """Write rows that are already clustered by index to a new folder, without another shuffle.
 
-    Sorting each file lets a filter on the first sort column skip most row groups and pages.
+    Sorting each file lets a filter on the first sort column skip most row groups and pages. The columns
+    ``split_by`` make folders above those of the indexes.
     """
     prefixed = rows.withColumn("prefix", index_prefix("index_id")).drop("index_id")
-    prefixed.sortWithinPartitions("prefix", *sort_by).write.partitionBy("prefix").parquet(folder)
+    prefixed.sortWithinPartitions(*split_by, "prefix", *sort_by).write.partitionBy(*split_by, "prefix").parquet(folder)
 
 
 def index_sink(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:

@@ -34,41 +34,44 @@ class CommitLog:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._folder = Folder(spark, f"{root}/_commits")
-        self._labels = dict(enumerate(map(_label_of, self._folder.names())))
+        self._spark, self._folder = spark, Folder(spark, f"{root}/_commits")
+        self._n_known = 0
 
-    def labels(self) -> list[str]:
-        """The labels of all commits; commit ``n`` is at position ``n``."""
-        while following := self._folder.names(_file_name(number := len(self._labels), "*")):
-            self._labels[number] = _label_of(following[0])
-        return list(self._labels.values())
+    def __len__(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the end and the folder is never listed."""
+        step = 1
+        while step:
+            found = self._folder.has(_file_name(self._n_known + step - 1))
+            self._n_known, step = (self._n_known + step, 2 * step) if found else (self._n_known, step // 2)
+        return self._n_known
 
     def latest(self) -> Commit | None:
-        labels = self.labels()
-        return self._read(len(labels) - 1, labels[-1]) if labels else None
+        return self.get(length - 1) if (length := len(self)) else None
 
     def get(self, number: int) -> Commit:
-        labels = self.labels()
-        if not 0 <= number < len(labels):
+        if not self._folder.has(_file_name(number)):
             raise LookupError(f"{self._folder.path} has no commit {number}")
-        return self._read(number, labels[number])
+        return Commit(number, **self._folder.read_json(_file_name(number)))
+
+    def find(self, label: str) -> Commit | None:
+        """The commit with a label. Before it is published, a label notes down the number that it is about to take."""
+        commits = (self.get(int(number)) for number in self._claims(label).names() if int(number) < len(self))
+        return next((commit for commit in commits if commit.label == label), None)
 
     def publish(self, parent: Commit | None, label: str, content: dict) -> Commit:
         """Publish the successor of ``parent``, which must still be the latest commit."""
-        check_label(label)
-        number = 0 if parent is None else parent.number + 1
-        if len(self.labels()) != number:
+        number, claims = 0 if parent is None else parent.number + 1, self._claims(label)
+        if len(self) != number:
             raise ConcurrentCommitError(f"commit {number} of {self._folder.path} already exists")
-        self._folder.create_json(_file_name(number, label), content)
+        if not claims.has(str(number)):
+            claims.create(str(number), b"")
+        self._folder.create_json(_file_name(number), {"label": label, "content": content})
         return Commit(number, label, content)
 
-    def _read(self, number: int, label: str) -> Commit:
-        return Commit(number, label, self._folder.read_json(_file_name(number, label)))
-
-
-def _file_name(number: int, label: str) -> str:
-    return f"{number:012d}.{label}.json"
+    def _claims(self, label: str) -> Folder:
+        check_label(label)
+        return Folder(self._spark, f"{self._folder.path}/labels/{label}")
 
 
-def _label_of(file_name: str) -> str:
-    return file_name.split(".")[1]
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -18,16 +18,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import cached_property, partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlake.operators.documents import stored_fields
-from lexlake.operators.indexing import POSTINGS_SCHEMA
+from lexlake.operators.indexing import POSTINGS_SCHEMA, VERSIONS_SCHEMA, versions_schema
 from lexlake.plans.joins import union_all
 from lexlake.plans.scratch import run_together
 from lexlake.schema import DOCUMENT_KEY, Field, IndexSchema
 from lexlake.search.index import TableIndex
+from lexlake.sources.folders import Folder
 from lexlake.sources.index_tables import MAX_PROBED_PREFIXES, index_scan
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, CommitLog
@@ -35,9 +37,6 @@ from lexlake.storage.commits import Commit, CommitLog
 VERSION_KEY = [*DOCUMENT_KEY, "seq", "segment"]
 
 _PACKED_SUFFIX = "-packed"
-_VERSION_COLUMNS = (
-    "index_id string, doc_id bigint, seq bigint, live boolean, lengths array<struct<field: string, dl: bigint>>"
-)
 
 
 def new_segment_id(packed: bool) -> str:
@@ -56,8 +55,11 @@ class IndexFolder:
         self.log = CommitLog(spark, root)
         self._scans: dict[str, DataFrame] = {}
 
+    def segment(self, segment: str) -> str:
+        return f"{self.root}/segments/{segment}"
+
     def segment_table(self, segment: str, name: str) -> str:
-        return f"{self.root}/segments/{segment}/{name}"
+        return f"{self.segment(segment)}/{'data/table=' if name in ('versions', 'postings') else ''}{name}"
 
     def retired_table(self, name: str) -> str:
         return f"{self.root}/retired/{name}"
@@ -67,6 +69,8 @@ class IndexFolder:
         folder = self.segment_table(segment, name)
         if folder in self._scans:
             rows = self._scans[folder]
+        elif not Folder(self.spark, folder).exists() and Folder(self.spark, dirname(folder)).has("_SUCCESS"):
+            rows = empty_table(self.spark, schema)
         elif is_packed(segment):
             rows = self._scans[folder] = self.spark.read.schema(schema).parquet(folder)
         elif index_ids is None or len(index_ids) > MAX_PROBED_PREFIXES:
@@ -85,8 +89,8 @@ class IndexFolder:
 class IndexReader:
     """Stays on the commit that it was opened on, by default the latest, until it is reloaded by hand."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: int | None = None):
-        self._folder = IndexFolder(spark, root)
+    def __init__(self, spark: SparkSession, root: str | IndexFolder, as_of: int | None = None):
+        self._folder = IndexFolder(spark, root) if isinstance(root, str) else root
         self.snapshot = self._folder.snapshot(as_of)
 
     def reload(self) -> Snapshot:
@@ -115,8 +119,11 @@ class Snapshot(TableIndex):
     @cached_property
     def written_versions(self) -> DataFrame:
         """Every version in the visible segments, the retired ones too."""
-        stored = [f"{field.name} {field.data_type}" for field in self.schema.fields if field.stored]
-        return self._table("versions", ", ".join([_VERSION_COLUMNS, *stored]))
+        return self._table("versions", versions_schema(self.schema))
+
+    @cached_property
+    def written_statistics(self) -> DataFrame:
+        return self._table("statistics", "index_id string, field string, n_docs bigint, total_tokens bigint")
 
     @cached_property
     def written_postings(self) -> DataFrame:
@@ -127,7 +134,7 @@ class Snapshot(TableIndex):
     @cached_property
     def retired(self) -> DataFrame:
         """The keys and lengths of the written versions that others have overtaken."""
-        schema = f"{_VERSION_COLUMNS}, segment string"
+        schema = f"{VERSIONS_SCHEMA}, segment string"
         folders = [self._folder.retired_table(name) for name in self.commit.content["retired"]]
         if not folders:
             return empty_table(self._spark, schema)
@@ -148,11 +155,10 @@ class Snapshot(TableIndex):
 
     @cached_property
     def statistics(self) -> DataFrame:
-        written = self._table("statistics", "index_id string, field string, n_docs bigint, total_tokens bigint")
         lengths = self.retired.select("index_id", F.inline("lengths"))
         taken_back = lengths.selectExpr("index_id", "field", "-1 AS n_docs", "-dl AS total_tokens")
         return (
-            union_all([written, taken_back])
+            union_all([self.written_statistics, taken_back])
             .groupBy("index_id", "field")
             .agg(F.sum("n_docs").alias("n_docs"), F.sum("total_tokens").alias("total_tokens"))
             .where(F.col("n_docs") > 0)

@@ -10,30 +10,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.functions.text import words
 from lexlake.operators.documents import accepted_changes, is_add, rejected_changes
-from lexlake.operators.indexing import build_postings, sum_field_lengths
-from lexlake.plans.joins import drop_matches, keep_matches
+from lexlake.operators.indexing import sum_field_lengths, versions_and_postings, versions_schema
+from lexlake.plans.joins import drop_matches, keep_matches, prefilter, union_all
+from lexlake.plans.key_ranges import near_keys_of
 from lexlake.plans.ranking import latest, top_k
-from lexlake.plans.scratch import materialize, run_together, scratch_scope
+from lexlake.plans.scratch import run_together
 from lexlake.plans.sizing import shuffle_width
 from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.sources.folders import Folder
+from lexlake.sources.identity import ChangedInputError, fingerprint
 from lexlake.sources.index_tables import write_clustered
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, check_label
-from lexlake.storage.index_reader import VERSION_KEY, IndexFolder, Snapshot, is_packed, new_segment_id
+from lexlake.storage.index_reader import VERSION_KEY, IndexFolder, IndexReader, Snapshot, is_packed, new_segment_id
 
 SEGMENTS_PER_MERGE = 8
 
-_SORT_ORDER = {"versions": ["doc_id"], "postings": ["term", "doc_id"], "statistics": ["field"]}
-
 
 class IndexWriter:
     """The one writer of all indexes under a root, which it creates if need be.
 
     Changes have ``index_id``, ``doc_id``, ``seq``, ``op`` and the schema's fields. Whatever batches they come
-    in, the highest ``seq`` of a document wins. Each batch has a label, and a label is published at most once.
+    in, the highest ``seq`` of a document wins. Each batch has a label, and a label is published at most once:
+    the same batch again changes nothing, and another one under that label is refused.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: IndexSchema = TITLE_AND_BODY):
@@ -41,7 +41,7 @@ class IndexWriter:
         self._folder = IndexFolder(spark, root)
         self._log = self._folder.log
         self._staged = Folder(spark, f"{root}/_staged")
-        if not self._log.labels():
+        if not len(self._log):
             empty = {"schema": asdict(schema), "segments": [], "merges": [], "retired": [], "rejected": []}
             self._log.publish(None, "_create", empty)
         elif (existing := self.snapshot().schema) != schema:
@@ -50,20 +50,22 @@ class IndexWriter:
     def snapshot(self) -> Snapshot:
         return self._folder.snapshot()
 
+    def reader(self) -> IndexReader:
+        """A reader that shares this writer's listings of the segments."""
+        return IndexReader(self._spark, self._folder)
+
     def build(self, changes: DataFrame, label: str) -> Snapshot:
         """Stage and commit a bulk load, with each index under its own prefix."""
-        self._stage(changes, label, packed=False)
-        return self.commit(label)
+        return self.append(changes, label, packed=False)
 
-    def append(self, changes: DataFrame, label: str, keep_versions: bool = False) -> Snapshot:
-        """Stage and commit an incremental batch. Files of earlier commits stay as they are."""
-        self.stage(changes, label, keep_versions)
+    def append(self, changes: DataFrame, label: str, **options) -> Snapshot:
+        """Stage a batch, with the ``options`` of ``stage``, and commit it. Earlier files stay as they are."""
+        self.stage(changes, label, **options)
         return self.commit(label)
 
     def rebuild(self, indexes: DataFrame, changes: DataFrame, label: str) -> Snapshot:
         """Start ``indexes`` afresh from their rows in ``changes``, in one commit that spares all others."""
-        self._stage(keep_matches(changes, indexes, ["index_id"]), label, packed=False, replaces=indexes)
-        return self.commit(label)
+        return self.append(keep_matches(changes, indexes, ["index_id"]), label, packed=False, replaces=indexes)
 
     def drop(self, indexes: DataFrame, label: str) -> Snapshot:
         """Remove everything that ``indexes`` hold. Readers on earlier commits still see it."""
@@ -71,22 +73,44 @@ class IndexWriter:
         no_changes = empty_table(self._spark, f"index_id string, doc_id bigint, seq bigint, op string{fields}")
         return self.rebuild(indexes, no_changes, label)
 
-    def stage(self, changes: DataFrame, label: str, keep_versions: bool = False) -> None:
-        """Write a batch as a segment that no reader sees yet. A label that is already staged is skipped.
+    def stage(
+        self,
+        changes: DataFrame,
+        label: str,
+        packed: bool = True,
+        keep_versions: bool = False,
+        replaces: DataFrame | None = None,
+    ) -> None:
+        """Write a batch as a segment that no reader sees yet, and that supersedes the indexes in ``replaces``.
 
         With ``keep_versions`` the segment also holds the changes that later ones of the same batch overtake.
         """
-        self._stage(changes, label, packed=True, keep_versions=keep_versions)
+        check_label(label)
+        if label.startswith("_"):
+            raise ValueError(f"labels that start with '_' are the writer's own: {label!r}")
+        inputs = [changes] if replaces is None else [changes, replaces.select("index_id")]
+        if self._staged.has(label):
+            return _require_same(self._staged.read_json(label)["input"], label, *inputs)
+        segment = new_segment_id(packed)
+        identity, *_ = run_together(
+            self._spark,
+            lambda: fingerprint(*inputs),
+            lambda: self._index_batch(segment, changes, keep_versions),
+            lambda: rejected_changes(changes).write.parquet(self._folder.segment_table(segment, "rejected")),
+        )
+        if replaces is not None:
+            replaces.select("index_id").write.parquet(self._folder.segment_table(segment, "replaces"))
+        staged = {"segment": segment, "keeps_versions": keep_versions, "replaces": replaces is not None}
+        self._staged.create_json(label, staged | {"input": identity})
 
-    def stage_all(self, batches: Mapping[str, DataFrame]) -> None:
+    def stage_all(self, batches: Mapping[str, DataFrame], **options) -> None:
         """Stage several batches by label. Staging does not depend on commits, so they run side by side."""
-        run_together(self._spark, *(partial(self.stage, batch, label) for label, batch in batches.items()))
+        run_together(self._spark, *(partial(self.stage, batch, label, **options) for label, batch in batches.items()))
 
     def commit(self, label: str) -> Snapshot:
         """Publish a staged batch, unless it is published already, and return the snapshot of its commit."""
-        labels = self._log.labels()
-        if label in labels:
-            return self._folder.snapshot(labels.index(label))
+        if published := self._log.find(label):
+            return Snapshot(self._folder, published)
         if not self._staged.has(label):
             raise LookupError(f"no batch has been staged as {label!r}")
         parent, staged = self._log.latest(), self._staged.read_json(label)
@@ -97,10 +121,19 @@ class IndexWriter:
             content["retired"] = [*content["retired"], self._write_retired(overtaken)]
         return Snapshot(self._folder, self._log.publish(parent, label, content))
 
+    def load(self, versions: DataFrame, postings: DataFrame, label: str) -> Snapshot:
+        """Replace all indexes by rows of other stored indexes, without tokenizing again."""
+        if published := self._log.find(label):
+            _require_same(published.content["input"], label, versions)
+            return Snapshot(self._folder, published)
+        parent, segment = self._log.latest(), new_segment_id(packed=False)
+        self._copy_segment(segment, versions, postings)
+        loaded = {"segments": [segment], "merges": [0], "retired": [], "rejected": [], "input": fingerprint(versions)}
+        return Snapshot(self._folder, self._log.publish(parent, label, parent.content | loaded))
+
     def pending(self) -> list[str]:
         """The labels of batches that were written in full but never published."""
-        published = set(self._log.labels())
-        return [label for label in self._staged.names() if label not in published]
+        return [label for label in self._staged.names() if not self._log.find(label)]
 
     def recover(self) -> Snapshot:
         """After a restart, publish every pending batch once. Half-written ones stay invisible."""
@@ -137,11 +170,7 @@ class IndexWriter:
         kept, segment, content = old.segments[:n_kept], new_segment_id(packed), old.commit.content
         is_kept = F.col("segment").isin(kept)
         postings = old.without_retired(old.written_postings)
-        self._write_segment(
-            segment,
-            old.versions.where(~is_kept).drop("segment").repartitionByRange(*DOCUMENT_KEY),
-            postings.where(~is_kept).drop("segment").repartitionByRange("index_id", "term", "doc_id"),
-        )
+        self._copy_segment(segment, old.versions.where(~is_kept), postings.where(~is_kept))
         merged = {
             "segments": [*kept, segment],
             "merges": [*content["merges"][:n_kept], content["merges"][n_kept] + 1],
@@ -150,31 +179,6 @@ class IndexWriter:
         }
         return Snapshot(self._folder, self._log.publish(old.commit, f"_merge-{segment}", content | merged))
 
-    @scratch_scope()
-    def _stage(
-        self,
-        changes: DataFrame,
-        label: str,
-        packed: bool,
-        keep_versions: bool = False,
-        replaces: DataFrame | None = None,
-    ) -> None:
-        check_label(label)
-        if label.startswith("_"):
-            raise ValueError(f"labels that start with '_' are the writer's own: {label!r}")
-        if self._staged.has(label):
-            return
-        segment = new_segment_id(packed)
-        run_together(
-            self._spark,
-            lambda: self._index_batch(segment, changes, keep_versions),
-            lambda: rejected_changes(changes).write.parquet(self._folder.segment_table(segment, "rejected")),
-        )
-        if replaces is not None:
-            replaces.select("index_id").write.parquet(self._folder.segment_table(segment, "replaces"))
-        staged = {"segment": segment, "keeps_versions": keep_versions, "replaces": replaces is not None}
-        self._staged.create_json(label, staged)
-
     def _index_batch(self, segment: str, changes: DataFrame, keep_versions: bool) -> None:
         """All tables inherit the partitions of the text, so no posting is ever shuffled."""
         typed = accepted_changes(changes).select(
@@ -185,50 +189,54 @@ class IndexWriter:
             *(F.col(field.name).cast(field.data_type) for field in self.schema.fields),
         )
         unique = latest(typed, [*DOCUMENT_KEY, "seq"] if keep_versions else DOCUMENT_KEY)
-        batch = materialize(unique if is_packed(segment) else unique.repartitionByRange(*DOCUMENT_KEY))
-        each_length = (
-            F.struct(F.lit(name).alias("field"), F.size(words(name)).cast("long").alias("dl"))
-            for name in self.schema.searchable
-        )
-        lengths = F.when(F.col("live"), F.array(*each_length)).alias("lengths")
-        self._write_segment(
-            segment,
-            versions=batch.select(*DOCUMENT_KEY, "seq", "live", lengths, *self.schema.stored),
-            postings=build_postings(batch.where("live"), self.schema, keep=["seq"]),
-        )
+        batch = unique if is_packed(segment) else unique.repartitionByRange(shuffle_width(self._spark), *DOCUMENT_KEY)
+        self._write_segment(segment, versions_and_postings(batch, self.schema))
 
-    def _write_segment(self, segment: str, versions: DataFrame, postings: DataFrame) -> None:
-        """Write the three tables side by side. Unless they are packed, rows must come clustered by index."""
-        packed = is_packed(segment)
-        statistics = sum_field_lengths(versions.select("index_id", F.inline_outer("lengths")).dropna())
-        if not packed:
+    def _copy_segment(self, segment: str, versions: DataFrame, postings: DataFrame) -> None:
+        tables = {
+            "versions": versions.drop("segment").repartitionByRange(*DOCUMENT_KEY),
+            "postings": postings.drop("segment").repartitionByRange("index_id", "term", "doc_id"),
+        }
+        self._write_segment(segment, union_all(rows.withColumn("table", F.lit(name)) for name, rows in tables.items()))
+
+    def _write_segment(self, segment: str, rows: DataFrame) -> None:
+        """Write versions and postings in one pass, then sum the statistics. Unpacked rows must come clustered."""
+        data, order = f"{self._folder.segment(segment)}/data", ["term", "doc_id"]
+        if is_packed(segment):
+            rows.sortWithinPartitions("table", "index_id", *order).write.partitionBy("table").parquet(data)
+        else:
+            write_clustered(rows, data, order, split_by=["table"])
+        versions = self._folder.scan(segment, "versions", versions_schema(self.schema), None)
+        statistics = sum_field_lengths(versions.select("index_id", F.inline("lengths")))
+        folder = self._folder.segment_table(segment, "statistics")
+        if is_packed(segment):
+            statistics.sortWithinPartitions("index_id").write.parquet(folder)
+        else:
             # Few rows, but a file per index: by size alone, one task would have to write them all.
-            statistics = statistics.repartition(shuffle_width(self._spark), "index_id")
-
-        def write(name: str, rows: DataFrame) -> None:
-            folder = self._folder.segment_table(segment, name)
-            if packed:
-                rows.sortWithinPartitions("index_id", *_SORT_ORDER[name]).write.parquet(folder)
-            else:
-                write_clustered(rows, folder, _SORT_ORDER[name])
-
-        tables = {"postings": postings, "versions": versions, "statistics": statistics}
-        run_together(self._spark, *(partial(write, name, rows) for name, rows in tables.items()))
+            write_clustered(statistics.repartition(shuffle_width(self._spark), "index_id"), folder, ["field"])
 
     def _write_retired(self, versions: DataFrame) -> str:
         name = uuid.uuid4().hex
-        versions.write.parquet(self._folder.retired_table(name))
+        versions.sortWithinPartitions(*DOCUMENT_KEY).write.parquet(self._folder.retired_table(name))
         return name
 
     def _overtaken(self, draft: Commit, staged: dict) -> DataFrame:
-        """The versions to retire when a segment joins: of each of its documents, all but the highest ``seq``."""
-        versions = Snapshot(self._folder, draft).versions.drop(*self.schema.stored)
-        is_new = F.col("segment") == staged["segment"]
-        new, earlier, cleared = versions.where(is_new), versions.where(~is_new), versions.limit(0)
+        """The versions to retire when a segment joins: of each of its documents, all but the highest ``seq``.
+
+        At equal ``seq`` a removal wins. Earlier versions are read only near the new keys.
+        """
+        snapshot, is_new = Snapshot(self._folder, draft), F.col("segment") == staged["segment"]
+        new, earlier = snapshot.written_versions.where(is_new), snapshot.versions.where(~is_new)
+        cleared = new.limit(0)
         if staged["replaces"]:
             indexes = self._spark.read.parquet(self._folder.segment_table(staged["segment"], "replaces"))
             cleared = keep_matches(earlier, indexes, ["index_id"])
             earlier = drop_matches(earlier, indexes, ["index_id"])
-        rivals = new.unionByName(keep_matches(earlier, new, DOCUMENT_KEY))
-        winners = top_k(rivals, DOCUMENT_KEY, [F.desc("seq"), is_new], 1)
-        return drop_matches(rivals, winners, VERSION_KEY).unionByName(cleared)
+        rivals = new.unionByName(prefilter(earlier.where(near_keys_of(new, *DOCUMENT_KEY)), new, DOCUMENT_KEY))
+        winners = top_k(rivals, DOCUMENT_KEY, [F.desc("seq"), "live", is_new], 1)
+        return drop_matches(rivals, winners, VERSION_KEY).unionByName(cleared).drop(*self.schema.stored)
+
+
+def _require_same(recorded: str, label: str, *inputs: DataFrame) -> None:
+    if fingerprint(*inputs) != recorded:
+        raise ChangedInputError(f"another batch has the label {label!r}; use a new label or folder")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lexlake.operators.partial_results import combine
 from lexlake.plans.scratch import run_together
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import CommitLog
@@ -17,33 +18,29 @@ PARTS_PER_FOLD = 8
 
 
 class TableStore:
-    """Each table is a list of folders, its parts. A store shows the commit it was opened on, or its own last."""
+    """Each table is a list of folders, its parts. A store shows the commit it was opened on, or its own last.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
-        self._spark, self._root, self._schemas = spark, root, schemas
+    A table whose parts are partial results has one of the ``rules`` of ``combine``, which is published with it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], rules: Mapping | None = None):
+        self._spark, self._root, self._schemas, self._rules = spark, root, schemas, rules or {}
         self._log = CommitLog(spark, root)
         self._head = self._log.latest()
 
     def is_published(self, label: str) -> bool:
-        return label in self._log.labels()
+        return self._log.find(label) is not None
 
     def has_parts(self, name: str) -> bool:
         return bool(self._parts()[name])
 
-    def read(self, name: str) -> DataFrame:
-        return self._read_parts(name, self._parts()[name])
-
-    def commit(
-        self,
-        label: str,
-        append: Mapping[str, DataFrame] | None = None,
-        replace: Mapping[str, DataFrame] | None = None,
-        in_order: bool = False,
-    ) -> None:
-        """Write rows for some tables, side by side or ``in_order``, and then publish all of them at once."""
+    def read(self, name: str, as_of: str | None = None) -> DataFrame:
+        return self._read_parts(name, (self._log.find(as_of).content if as_of else self._parts()).get(name, []))
+
+    def commit(self, label: str, append: Mapping | None = None, replace: Mapping | None = None) -> None:
+        """Write rows for some tables by name, side by side, and then publish all of them at once."""
         changes = {**(append or {}), **(replace or {})}
-        writes = [partial(self._write_part, name, rows) for name, rows in changes.items()]
-        written = [write() for write in writes] if in_order else run_together(self._spark, *writes)
+        written = run_together(self._spark, *(partial(self._write_part, *change) for change in changes.items()))
         parts = self._parts()
         for name, part in zip(changes, written):
             parts[name] = [part] if name in (replace or {}) else [*parts[name], part]
@@ -75,20 +72,22 @@ class TableStore:
     def _write_part(self, name: str, rows: DataFrame, folds: int = 0) -> dict:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.to(StructType.fromDDL(self._schemas[name])).write.parquet(f"{self._root}/{folder}")
-        return {"folder": folder, "folds": folds}
+        return {"folder": folder, "folds": folds, "rule": self._rules.get(name)}
 
 
-def publish_tables(root: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Make ``tables`` the next commit under ``root`` and return them as stored. Earlier commits stay readable."""
-    spark = next(iter(tables.values())).sparkSession
+def publish_tables(root: str, label: str | None = None, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Make ``tables`` the next commit under ``root``, unless one has that ``label``, and return them as stored."""
+    spark, label = next(iter(tables.values())).sparkSession, label or f"run-{uuid.uuid4().hex}"
     store = TableStore(spark, root, {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()})
-    store.commit(f"run-{uuid.uuid4().hex}", replace=tables)
-    return {name: store.read(name) for name in tables}
+    if not store.is_published(label):
+        store.commit(label, replace=tables)
+    return {name: store.read(name, label) for name in tables}
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the latest commit under ``root``, with the schema that its files have."""
+    """A table of the latest commit under ``root``. The partial results of a stream's batches come combined."""
     head = CommitLog(spark, root).latest()
     if head is None or not head.content.get(name):
         raise FileNotFoundError(f"no table {name!r} has been published under {root}")
-    return spark.read.parquet(*(f"{root}/{part['folder']}" for part in head.content[name]))
+    parts = head.content[name]
+    return combine(spark.read.parquet(*(f"{root}/{part['folder']}" for part in parts)), parts[-1]["rule"])

@@ -5,6 +5,7 @@ A job is compared with the SQL beside it. Those that SQL cannot state have their
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ import pytest
 
 from lexlake.jobs import all_jobs
 from lexlake.jobs.learning import TRAINING_CUTOFF
+from lexlake.jobs.lifecycle import WEEK_STARTS
 from tests import brute_force
 from tests.brute_force import current_indexes, read_rows, tokens
 from tests.support import assert_same_rows, run_sql, sql_of
@@ -158,6 +160,44 @@ def check_stemmed_search(rows, data_dir):
         assert row.index_id == searches[row.search_id]["index_id"]
         assert row.title == documents[row.index_id, row.doc_id]["title"]
 
+    def is_found_by_its_stem_alone(row):
+        held = {term for count in documents[row.index_id, row.doc_id]["counts"].values() for term in count}
+        return held.isdisjoint(tokens(searches[row.search_id]["query_text"]))
+
+    assert any(map(is_found_by_its_stem_alone, rows)) == bool(documents)
+
+
+def check_article_search(rows, data_dir):
+    stems, indexes, expected = brute_force.stemmer(data_dir), defaultdict(dict), []
+    for row in read_rows(data_dir, "articles", "doc_id"):
+        counts = {field: Counter(stems(row["index_id"], row[field])) for field in brute_force.FIELDS}
+        indexes[row["index_id"]][row["doc_id"]] = {"counts": counts}
+    indexes.pop(None, None)
+    for row in read_rows(data_dir, "article_searches", "query_id"):
+        scores = brute_force.scores(indexes[row["index_id"]], " ".join(stems(row["index_id"], row["query_text"])))
+        best = sorted(scores.items(), key=lambda hit: (-round(hit[1], 6), hit[0]))[:10]
+        expected += [(row["query_id"], rank, *hit) for rank, hit in enumerate(best, start=1)]
+    assert_same_rows(rows, expected)
+
+
+def check_index_publish(rows, data_dir):
+    feed = [row for row in read_rows(data_dir, "doc_feed", "seq") if None not in (row["index_id"], row["doc_id"])]
+    entries = "SELECT index_id FROM index_metadata JOIN index_directories USING (index_id) WHERE path = 'meta.json'"
+    known, expected = {index_id for (index_id,) in run_sql(entries, data_dir)[1]}, []
+    early = [row for row in feed if row["sent_at"] < WEEK_STARTS[-1]]
+    late = [row for row in feed if row["sent_at"] >= WEEK_STARTS[-1]]
+    for number, batch, so_far in ((1, early, early), (2, late, feed)):
+        last_ops = {(row["index_id"], row["doc_id"]): row["op"] for row in so_far}
+        n_docs = Counter(index_id for (index_id, _), op in last_ops.items() if op == "add")
+        touched = {row["index_id"] for row in batch}
+        expected += [(number, each, "replaced" if each in known else "inserted", n_docs[each]) for each in touched]
+        known |= touched
+    assert_same_rows([(*row[:3], row.live_docs) for row in rows], expected)
+    for row in rows:
+        segments = json.loads(row.manifest)["segments"]
+        assert len({segment["segment_id"] for segment in segments}) == len(segments)
+        assert sum(segment["max_doc"] - segment["deleted_docs"] for segment in segments) == row.live_docs
+
 
 def check_learned_ranking(rows, data_dir):
     documents = all_documents(data_dir)
@@ -204,6 +244,7 @@ def check_topic_shards(rows, data_dir):
 def check_learned_synonyms(rows, data_dir):
     known = {term for row in all_documents(data_dir).values() for count in row["counts"].values() for term in count}
     assert sorted((row.term, row.synonym) for row in rows) == sorted((row.synonym, row.term) for row in rows)
+    assert rows or len(known) < 1000
     for row in rows:
         assert row.term != row.synonym and row.term in known
         assert 0 < row.similarity <= 1 + 1e-9
@@ -224,6 +265,8 @@ CHECKS = {
     "approx_popular_queries": check_approx_popular_queries,
     "approx_read_size_quantiles": check_approx_read_size_quantiles,
     "stemmed_search": check_stemmed_search,
+    "article_search": check_article_search,
+    "index_publish": check_index_publish,
     "learned_ranking": check_learned_ranking,
     "category_prediction": check_category_prediction,
     "topic_shards": check_topic_shards,

@@ -28,7 +28,9 @@ from lexlake.sources.tables import read_table
 from lexlake.storage import index_writer
 from lexlake.storage.commits import CommitLog, ConcurrentCommitError
 from lexlake.storage.table_store import read_published
-from tests.support import assert_same_rows, changes, executed_plan, files_under, queries, rows_of, table
+from lexlake.upkeep.deleting import deletion_list, removals
+from lexlake.upkeep.resharding import plan_shards, write_shards
+from tests.support import assert_same_rows, changes, commit_labels, executed_plan, files_under, queries, rows_of, table
 
 FIRST = [(10, "add", "a", 1, "old sea", "salt"), (11, "add", "a", 2, "sea", None), (12, "add", "007", 1, "sea", "")]
 SECOND = [
@@ -141,6 +143,34 @@ def test_the_rebuild_job_publishes_readable_manifests(spark, sample_dir, root):
     assert rows_of(metadata.where(~is_rebuilt)) == rows_of(exported.where(~is_rebuilt))
 
 
+@pytest.mark.parametrize("job", [lifecycle.index_build, lifecycle.index_append], ids=["build", "append"])
+def test_the_manifests_of_a_build_or_append_give_the_true_document_counts(spark, awkward_dir, root, job):
+    job(spark, awkward_dir, root)
+    catalog = (read_published(spark, f"{root}/catalog", name) for name in ("directories", "metadata"))
+    published = manifest_summary(*catalog).selectExpr("index_id", "max_docs - deleted_docs AS n_docs")
+    documents = current_documents(read_table(spark, awkward_dir, "doc_feed"))
+    assert rows_of(published.where("NOT n_docs <=> 0")) == rows_of(documents.groupBy("index_id").count())
+
+
+def test_a_deleted_version_stays_deleted_but_a_newer_one_returns(spark, root):
+    writer = IndexWriter(spark, root)
+    before, takedown = writer.build(changes(spark, *FIRST), "first"), queries(spark, "a", ["sea", "salt"])
+    deletions = deletion_list(before, matching.match_any(before, takedown))
+    assert rows_of(deletions, "doc_id", "query_ids") == [(1, [0, 1]), (2, [0])]
+    writer.append(removals(before, deletions), "takedown")
+    after = writer.append(changes(spark, FIRST[1], SECOND[0]), "later")
+    assert contents(after) == bulk_contents(spark, FIRST[2], SECOND[0])
+    assert contents(before) == bulk_contents(spark, *FIRST)
+
+
+def test_each_shard_is_a_searchable_index(spark, root):
+    rows = [(number, "add", "a", number, f"sea {number}", "whale") for number in range(7)]
+    unsplit = IndexWriter(spark, f"{root}/whole").build(changes(spark, *rows, FIRST[2]), "first")
+    split = write_shards(unsplit, plan_shards(unsplit, parts=3), IndexWriter(spark, f"{root}/split"), "split")
+    assert rows_of(split.summary(), "index_id", "n_docs") == [("a#0", 3), ("a#1", 2), ("a#2", 2)]
+    assert rows_of(search_topk(split, "a#1", "whale"), "title") == [("sea 3",), ("sea 4",)]
+
+
 def test_misuse_is_refused(spark, root):
     with pytest.raises(FileNotFoundError):
         IndexReader(spark, root)
@@ -163,7 +193,8 @@ def test_a_second_writer_is_noticed(spark, root):
     other.publish(parent, "faster", {})
     with pytest.raises(ConcurrentCommitError):
         one.publish(parent, "slower", {})
-    assert one.labels() == ["base", "faster"]
+    assert commit_labels(spark, root) == ["base", "faster"]
+    assert (one.find("faster").number, one.find("slower")) == (1, None)
 
 
 @pytest.fixture(scope="module")
@@ -204,7 +235,7 @@ def test_a_search_opens_only_its_index_and_pushes_its_terms_into_sorted_files(sp
     assert {Path(file).parent.name for file in postings.inputFiles()} == {"prefix=idx-007"}
     assert "In(term, [sea,whale])" in executed_plan(postings)
 
-    files = list(stored_root.glob("segments/*/postings/prefix=idx-hot/*.parquet"))
+    files = list(stored_root.glob("segments/*/data/table=postings/prefix=idx-hot/*.parquet"))
     assert files
     for file in files:
         stored_terms = pq.read_table(file, partitioning=None)["term"].to_pylist()
