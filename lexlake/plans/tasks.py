@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import starmap
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -43,11 +44,17 @@ def map_batches(rows: DataFrame, transform: Callable[..., Sequence], schema: str
     return stream_batches(rows, lambda batches: (transform(*columns) for columns in batches), schema)
 
 
-def stream_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: str) -> DataFrame:
-    """Stream each partition through ``work`` as plain tuples, holding only a batch of it at a time."""
+def stream_rows(
+    rows: DataFrame, work: Callable[[Rows], Rows], schema: str, prepare: Callable[..., Sequence] | None = None
+) -> DataFrame:
+    """Stream each partition through ``work`` as plain tuples, holding only a batch of it at a time.
+
+    ``prepare`` transforms each batch first, as in ``map_batches`` but without a second Python worker.
+    """
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def task(batches: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
+        batches = starmap(prepare, batches) if prepare else batches
         incoming = (row for columns in batches for row in zip(*(column.to_pylist() for column in columns)))
         for chunk in _chunks(work(incoming)):
             yield pa.array(chunk, row_type).flatten()

@@ -79,10 +79,16 @@ def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
     return in_folder(spread, folder, _read_ranges, "request_id bigint, status string, bytes binary")
 
 
-def in_folder(rows: DataFrame, folder: str, work: Callable[[fs.FileSystem, str, Rows], Rows], schema: str) -> DataFrame:
-    """Stream each partition's rows through ``work(file_system, root, rows)``."""
+def in_folder(
+    rows: DataFrame,
+    folder: str,
+    work: Callable[[fs.FileSystem, str, Rows], Rows],
+    schema: str,
+    prepare: Callable | None = None,
+) -> DataFrame:
+    """``stream_rows`` through ``work(file_system, root, rows)``."""
     uri = re.sub("^s3a:", "s3:", Folder(rows.sparkSession, folder).uri())
-    return stream_rows(rows, lambda incoming: work(*fs.FileSystem.from_uri(uri), incoming), schema)
+    return stream_rows(rows, lambda incoming: work(*fs.FileSystem.from_uri(uri), incoming), schema, prepare)
 
 
 @contextmanager

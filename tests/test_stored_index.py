@@ -149,7 +149,7 @@ def test_the_manifests_of_a_build_or_append_give_the_true_document_counts(spark,
     catalog = (read_published(spark, f"{root}/catalog", name) for name in ("directories", "metadata"))
     published = manifest_summary(*catalog).selectExpr("index_id", "max_docs - deleted_docs AS n_docs")
     documents = current_documents(read_table(spark, awkward_dir, "doc_feed"))
-    assert rows_of(published.where("NOT n_docs <=> 0")) == rows_of(documents.groupBy("index_id").count())
+    assert rows_of(published.where("n_docs != 0")) == rows_of(documents.groupBy("index_id").count())
 
 
 def test_a_deleted_version_stays_deleted_but_a_newer_one_returns(spark, root):
