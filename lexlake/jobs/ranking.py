@@ -16,6 +16,7 @@ from lexlake.plans.sizing import use_all_cores
 from lexlake.schema import DOCUMENT_KEY, QUERY_KEY, TITLE_AND_BODY
 from lexlake.search import ranked, related, time_travel
 from lexlake.search.index import CorpusIndex
+from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import read_table, read_tables
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import publish_tables
@@ -104,10 +105,11 @@ def more_like_this(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def stemmed_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Index the documents again by their stems, without stop words, and run the saved word searches on that."""
     folder = output_dir or scratch_folder(spark, "stemmed")
+    require_same_input(folder, "feed", read_table(spark, data_dir, "doc_feed"))
     schema = TITLE_AND_BODY.with_stored(written_title="string")
     documents = feed_documents(spark, data_dir).withColumn("written_title", F.col("title"))
     detected = index_languages(documents, schema.searchable)
-    languages = publish_tables(f"{folder}/analysis", languages=detected)["languages"]
+    languages = publish_tables(f"{folder}/analysis", "detected", languages=detected)["languages"]
     stemmed = materialize(stem_columns(documents, schema.searchable, languages))
     snapshot = IndexWriter(spark, f"{folder}/indexes", schema).append(stemmed, "stems")
     queries = stem_columns(saved_queries(spark, data_dir, "terms", "default_fields"), ["query_text"], languages)
