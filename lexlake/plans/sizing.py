@@ -49,13 +49,19 @@ def few_values(rows: DataFrame, column: str) -> list | None:
     return sorted(row[0] for row in values) if len(values) <= MAX_LITERALS else None
 
 
+def is_among(column: str, values: Sequence[str | int]) -> Column:
+    """``Column.isin`` as one parsed expression, which saves several calls to the JVM for every value."""
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value) for value in values)
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if values else F.lit(False)
+
+
 def among_values_of(rows: DataFrame, column: str) -> Column:
     """A filter that lets a scan skip files: ``column`` is one of its values in ``rows``.
 
     If those are too many to list, the filter passes everything, so it must only ever speed up a join.
     """
     values = few_values(rows, column)
-    return F.lit(True) if values is None else F.col(column).isin(values)
+    return F.lit(True) if values is None else is_among(column, values)
 
 
 def use_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.joins import keep_matches, prefilter, with_counts
 from lexlake.plans.scratch import materialize
-from lexlake.plans.sizing import among_values_of, few_values
+from lexlake.plans.sizing import few_values, is_among
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 
 ALL_INDEXES = "*"
@@ -88,7 +88,7 @@ class TableIndex(SearchIndex):
     """Indexes whose three tables are already built."""
 
     def only(self, index_ids: list[str]) -> TableIndex:
-        is_named = F.col("index_id").isin(index_ids)
+        is_named = is_among("index_id", index_ids)
         tables = self.documents, self.postings, self.statistics
         return IndexTables(self.schema, *(table.where(is_named) for table in tables))
 
@@ -123,8 +123,9 @@ class TableIndex(SearchIndex):
 
     def _scan(self, terms: DataFrame) -> DataFrame:
         """A few terms become a filter that reaches the term-sorted files."""
-        is_named = among_values_of(terms, "term")
-        return self._select_postings(lambda rows: prefilter(rows.where(is_named), terms, TERM_KEY))
+        if (few_terms := few_values(terms, "term")) is not None:
+            return self._select_postings(lambda rows: rows.where(is_among("term", few_terms)))
+        return self._select_postings(lambda rows: prefilter(rows, terms, TERM_KEY))
 
     def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return select(self.postings)
@@ -160,7 +161,7 @@ class CorpusIndex(SearchIndex):
         return indexing.field_stats(self.corpus, self.schema)
 
     def only(self, index_ids: list[str]) -> CorpusIndex:
-        return CorpusIndex(self.corpus.where(F.col("index_id").isin(index_ids)), self.schema)
+        return CorpusIndex(self.corpus.where(is_among("index_id", index_ids)), self.schema)
 
     def merged(self) -> CorpusIndex:
         return CorpusIndex(_as_one_index(self.corpus), self.schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.bm25 import RARITY, SCORE_DECIMALS, Bm25, highest_first, saturation
 from lexlake.operators.indexing import with_average_length
-from lexlake.plans.joins import fan_out, lookup, prefilter
+from lexlake.plans.joins import fan_out, lookup, prefilter, union_all
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import fits_broadcast, shuffle_width
@@ -89,14 +89,12 @@ def best_documents(
     planned = materialize(defer_long_lists(clauses, slack))
     is_small = fits_broadcast(planned)
     version = [*DOCUMENT_KEY, *weighting.version]
-
-    def sums(read: str) -> DataFrame:
-        pairs = fan_out(postings, planned.where(read), POSTING_LIST_KEY, version, is_small, rows_are_stored=True)
-        score = F.expr(f"sum({weighting.weight}) AS score")
-        return pairs.where(weighting.applies).groupBy("query_id", *version).agg(score)
+    pairs = fan_out(postings, planned.where("NOT deferred"), POSTING_LIST_KEY, version, is_small, rows_are_stored=True)
+    score = F.expr(f"sum({weighting.weight}) AS score")
+    sums = pairs.where(weighting.applies).groupBy("query_id", *version, "is_final").agg(score)
 
     deferred = planned.where("deferred")
-    found = sums("reach > 0 AND NOT deferred")
+    found = sums.where("NOT is_final")
     probes = lookup(found, F.broadcast(deferred) if is_small else deferred, QUERY_KEY, "inner")
     hopeful = probes.where(f"score + reach + {_ROUNDING_MARGIN} >= floor")
     completed = (
@@ -104,15 +102,16 @@ def best_documents(
         .groupBy("query_id", *version)
         .agg(F.expr(f"max(score) + coalesce(sum({weighting.weight}), 0) AS score"))
     )
-    hits = rank_hits(sums("reach = 0").unionByName(completed).select(*HIT_KEY, "score"), k)
+    hits = rank_hits(union_all([sums.where("is_final"), completed]).select(*HIT_KEY, "score"), k)
     return hits.join(count_hits(postings, planned, is_small), QUERY_KEY) if total_hits else hits
 
 
 def defer_long_lists(clauses: DataFrame, slack: float) -> DataFrame:
     """Mark as ``deferred`` the longest lists of each query, if together they cannot lift a document to its top.
 
-    Of the possible cuts, the cheapest is taken (MaxScore, Turtle and Flood, 1995). Every clause also gets its query's
-    ``reach``, which is the most that the deferred lists can add, and a ``floor`` for its k-th score in the others.
+    Of the possible cuts, the cheapest is taken (MaxScore, Turtle and Flood, 1995). A query without one ``is_final``.
+    The others get their ``reach``, which is the most that the deferred lists can add, and a ``floor`` for their k-th
+    score in the short lists.
     """
     query = "PARTITION BY query_id, index_id"
     longest_first = f"{query} ORDER BY df DESC, field DESC, term DESC ROWS UNBOUNDED PRECEDING"
@@ -131,7 +130,8 @@ def defer_long_lists(clauses: DataFrame, slack: float) -> DataFrame:
     return best.selectExpr(
         *(name for name in clauses.columns if name not in ("df", "ceiling", "floor")),
         "place <= coalesce(cut.place, 0) AS deferred",
-        "coalesce(cut.reach, 0) AS reach",
+        "cut IS NULL AS is_final",
+        "cut.reach",
         "cut.bar AS floor",
     )
 

@@ -27,6 +27,7 @@ from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import POSTINGS_SCHEMA, VERSIONS_SCHEMA, versions_schema
 from lexlake.plans.joins import union_all
 from lexlake.plans.scratch import run_together
+from lexlake.plans.sizing import is_among
 from lexlake.schema import DOCUMENT_KEY, Field, IndexSchema
 from lexlake.search.index import TableIndex
 from lexlake.sources.folders import Folder
@@ -189,4 +190,4 @@ class Snapshot(TableIndex):
         return self._own(union_all(run_together(self._spark, *scans)))
 
     def _own(self, rows: DataFrame) -> DataFrame:
-        return rows if self._index_ids is None else rows.where(F.col("index_id").isin(self._index_ids))
+        return rows if self._index_ids is None else rows.where(is_among("index_id", self._index_ids))
