@@ -4,28 +4,29 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from lexlake.jobs import all_jobs
 from lexlake.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job and write its result, or show its first rows."""
-    options = vars(_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(argv))
     job, master, result_dir = (options.pop(name) for name in ("job", "master", "result"))
-    result = all_jobs()[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexlake", description="Run a job over a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder that holds the input tables")

@@ -8,7 +8,8 @@ also takes ``output_dir``, by default a new folder under ``spark.checkpoint.dir`
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,11 @@ from lexlake.jobs import behaviour, catalog, files, history, indexing, learning,
 MODULES = (indexing, lifecycle, ranking, matching, history, behaviour, catalog, files, streams, learning)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def all_jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of some modules by name."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

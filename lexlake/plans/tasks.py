@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lexlake.plans.scratch import scratch_folder
-from lexlake.sources.folders import Folder
+from lexlake.sources.folders import Folder, locate
 
 Rows = Iterable[tuple]
 
@@ -77,6 +77,8 @@ def ship_package(spark: SparkSession) -> None:
         name = f"{folder.path.rpartition('/')[2]}.zip"
         folder.create(name, content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        files, own_folder = locate(spark, folder.path)
+        files.deleteOnExit(own_folder)
         _shipped_to.add(spark.sparkContext)
 
 
