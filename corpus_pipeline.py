@@ -16,7 +16,7 @@ from lexlake.llm.near_dedup import drop_near_duplicates
 from lexlake.llm.packing import packing_layout
 from lexlake.llm.pii import with_surrogates
 from lexlake.llm.quality import drop_low_quality
-from lexlake.plans.scratch import scratch_scope
+from lexlake.plans.scratch import frees_scratch, materialize
 from lexlake.sources.tables import read_table
 
 
@@ -59,9 +59,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch_scope() as keep_result:
-        for _, stage in STAGES:
-            with scratch_scope() as hand_over:
-                docs = hand_over(stage(spark, docs, sf_dir))
-        return keep_result(docs)
+    return _after(spark, sf_dir, len(STAGES))
+
+
+@frees_scratch
+def _after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The result of the first stages. Once it is written, the tables of those before it are freed."""
+    if n_stages == 0:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    return materialize(stage(spark, _after(spark, sf_dir, n_stages - 1), sf_dir))

@@ -62,7 +62,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     companions = top_k(named.where("record_type IN ('request', 'metadata')"), ["record_id"], ["file"], 1)
     record = F.struct("record_id", "date", "http_head", "fields", "payload")
-    direct = companions.select("record_id", "record_type", record.alias("record")).join(links, "record_id")
+    companions = companions.select("record_id", "record_type", record.alias("record"))
+    direct = lookup(links, companions, ["record_id"], "inner")
     requests = direct.where("record_type = 'request'").selectExpr("record_id AS request_id", "capture_id")
     remarks = direct.where("record_type = 'metadata'").withColumnRenamed("capture_id", "request_id")
     attached = direct.unionByName(lookup(remarks, requests, ["request_id"], "inner").drop("request_id"))
