@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIEVE_ROWS = 1 << 20
+SIEVE_ROWS = 1 << 16
+_WORDS_PER_ROW = 16
 
 _ROW = f"(_sieve_hash & {SIEVE_ROWS - 1})"
+_WORD = f"int(shiftright(_sieve_hash, 32) & {_WORDS_PER_ROW - 1})"
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_sieve_hash, {shift}) & 63))" for shift in (40, 46, 52))
 
 
@@ -26,14 +28,15 @@ class Sieve:
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Sieve:
-        rows = table.selectExpr(_hash(keys)).groupBy(F.expr(f"{_ROW} AS _sieve_row"))
-        return cls(F.broadcast(rows.agg(F.expr(f"bit_or({_BITS}) AS _sieve_words"))))
+        placed = table.selectExpr(_hash(keys)).selectExpr(f"{_ROW} _sieve_row", f"{_WORD} word", f"{_BITS} bits")
+        words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(_WORDS_PER_ROW))
+        return cls(F.broadcast(placed.groupBy("_sieve_row").agg(F.expr(f"array({words}) AS _sieve_words"))))
 
     def mark(self, rows: DataFrame, flag: str, *keys: str) -> DataFrame:
         """Add a column ``flag`` that says whether the table may have the row's key."""
         met = rows.selectExpr("*", _hash(keys)).join(self.words, F.expr(f"{_ROW} = _sieve_row"), "left")
         own_columns = "* EXCEPT (_sieve_hash, _sieve_row, _sieve_words)"
-        return met.selectExpr(own_columns, f"({_BITS}) & ~coalesce(_sieve_words, 0) = 0 AS {flag}")
+        return met.selectExpr(own_columns, f"({_BITS}) & ~coalesce(_sieve_words[{_WORD}], 0) = 0 AS {flag}")
 
     def passed(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose key the table may have."""
