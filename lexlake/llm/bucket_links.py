@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize, scratch_scope
 from lexlake.sources.tables import empty_table
 
-_PIVOT_GROWTH = 32
+_FIRST_PIVOTS = (1, 64)
 _MAX_PIVOTS = 256
 _PIVOT_ORDER = ["n_joined", "tightness", "node"]
 
@@ -29,9 +30,8 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     from the smallest components, so a large group of near copies with a few strays takes two passes.
     """
     labels = empty_table(members.sparkSession, "node bigint, component bigint, n_joined bigint")
-    members = _undecided(_labelled(members, labels))
-    n_pivots = 1
-    while not (members := materialize(members)).isEmpty():
+    members = _labelled(members, labels)
+    for n_pivots in chain(_FIRST_PIVOTS, repeat(_MAX_PIVOTS)):
         met = materialize(_meet_pivots(members, n_pivots))
         with scratch_scope() as keep:
             links = materialize(confirm(met.select("node", F.explode("partners").alias("neighbour")).distinct()))
@@ -39,8 +39,9 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
                 components = materialize(connected_components(links.union(labels.select("node", "component"))))
                 sizes = components.groupBy("component").agg(F.count("*").alias("n_joined"))
                 labels = keep(lookup(components, sizes, ["component"]))
-        members = _undecided(_labelled(met.where("NOT is_pivot"), labels))
-        n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
+        members = materialize(_undecided(_labelled(met.where("NOT is_pivot"), labels)))
+        if members.isEmpty():
+            break
     return labels.select("node", "component")
 
 

@@ -144,46 +144,41 @@ def _rare_shingle_buckets(crowd: DataFrame, similarity: Similarity) -> DataFrame
 
 
 def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are similar. Texts are fetched only for those that the sketches do not rule out."""
+    """The pairs that are similar. Shingle sets are built only for those that the sketches do not rule out."""
     threshold, (above, below) = similarity.threshold, similarity.ratio
 
-    def plausible(node: pa.Array, neighbour: pa.Array, left: pa.StructArray, right: pa.StructArray) -> tuple:
-        (left_registers, left_sizes), (right_registers, right_sizes) = left.flatten(), right.flatten()
-        estimate, n_used = hyperminhash.estimate_jaccard(
-            _matrix(left_registers), _matrix(right_registers), left_sizes.to_numpy(), right_sizes.to_numpy()
-        )
-        margin = _SAFETY_DEVIATIONS * np.sqrt(threshold * (1 - threshold) / n_used) + 1 / n_used
-        return node.filter(estimate + margin >= threshold), neighbour.filter(estimate + margin >= threshold)
-
-    def similar(rows: Rows) -> Rows:
-        @lru_cache(maxsize=2)
+    def similar(node: pa.Array, neighbour: pa.Array, left: pa.StructArray, right: pa.StructArray) -> tuple:
+        @lru_cache(maxsize=16)
         def shingles(text: bytes) -> set:
             return hyperminhash.shingles(hyperminhash.words_of(text), similarity.shingle_words)
 
-        for node, neighbour, *ends in rows:
-            left, right = (shingles(end["text"]) for end in ends)
-            n_shared = len(left & right)
-            if below * n_shared >= above * (len(left) + len(right) - n_shared):
-                yield node, neighbour
+        def is_similar(row: int) -> bool:
+            one, other = (shingles(end.field("text")[row].as_py()) for end in (left, right))
+            n_shared = len(one & other)
+            return below * n_shared >= above * (len(one) + len(other) - n_shared)
 
-    def with_ends(rows: DataFrame, *columns: str) -> DataFrame:
-        for end, name in (("node", "left"), ("neighbour", "right")):
-            ends = candidates.select(F.col("node").alias(end), F.struct(*columns).alias(name))
-            rows = lookup(rows, ends, [end], "inner")
-        return rows.select("node", "neighbour", "left", "right")
+        estimate, n_used = hyperminhash.estimate_jaccard(
+            *(_matrix(end.field("registers")) for end in (left, right)),
+            *(end.field("size").to_numpy() for end in (left, right)),
+        )
+        margin = _SAFETY_DEVIATIONS * np.sqrt(threshold * (1 - threshold) / n_used) + 1 / n_used
+        links = np.fromiter(filter(is_similar, np.flatnonzero(estimate + margin >= threshold)), np.int64)
+        return node.take(links), neighbour.take(links)
 
-    schema = "node bigint, neighbour bigint"
-    likely = map_batches(with_ends(pairs, "registers", "size"), plausible, schema)
-    return stream_rows(with_ends(likely, "text"), similar, schema)
+    # The pivots' texts come last: they are joined to many pairs, and are not shuffled again.
+    for end, name in (("node", "left"), ("neighbour", "right")):
+        ends = candidates.select(F.col("node").alias(end), F.struct("registers", "size", "text").alias(name))
+        pairs = lookup(pairs, ends, [end], "inner")
+    return map_batches(pairs.select("node", "neighbour", "left", "right"), similar, "node bigint, neighbour bigint")
 
 
 def _verdicts(sketches: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    linked = labels.join(nodes.select("node", "key"), "node")
-    leaders = lookup(labels, linked.groupBy("component").agg(first_key().alias("leader")), ["component"])
-    classes = nodes.join(leaders, "node", "left").select("digest", F.coalesce("leader", "key").alias("leader"))
+    placed = nodes.join(labels, "node", "left").selectExpr("digest", "key", "coalesce(component, node) AS component")
+    leaders = placed.groupBy("component").agg(first_key().alias("leader"))
+    classes = lookup(placed, leaders, ["component"]).select("digest", "leader")
     documents = sketches.groupBy("key", "digest", "size").agg(F.count("*").alias("n_rows"))
-    placed = lookup(documents, classes, ["digest"]).withColumn("leader", F.coalesce("leader", "key"))
-    return placed.selectExpr(
+    led = lookup(documents, classes, ["digest"]).withColumn("leader", F.coalesce("leader", "key"))
+    return led.selectExpr(
         "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "key = leader AS kept", "key", "n_rows"
     )
 
