@@ -18,7 +18,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import cached_property, partial
-from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,6 @@ from lexlake.plans.scratch import run_together
 from lexlake.plans.sizing import is_among
 from lexlake.schema import DOCUMENT_KEY, Field, IndexSchema
 from lexlake.search.index import TableIndex
-from lexlake.sources.folders import Folder
 from lexlake.sources.index_tables import MAX_PROBED_PREFIXES, index_scan
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, CommitLog
@@ -70,8 +68,6 @@ class IndexFolder:
         folder = self.segment_table(segment, name)
         if folder in self._scans:
             rows = self._scans[folder]
-        elif not Folder(self.spark, folder).exists() and Folder(self.spark, dirname(folder)).has("_SUCCESS"):
-            rows = empty_table(self.spark, schema)
         elif is_packed(segment):
             rows = self._scans[folder] = self.spark.read.schema(schema).parquet(folder)
         elif index_ids is None or len(index_ids) > MAX_PROBED_PREFIXES:

@@ -206,6 +206,9 @@ class IndexWriter:
             rows.sortWithinPartitions("table", "index_id", *order).write.partitionBy("table").parquet(data)
         else:
             write_clustered(rows, data, order, split_by=["table"])
+        for name in ("versions", "postings"):
+            # A table without rows would have no folder, and look like a lost one.
+            Folder(self._spark, self._folder.segment_table(segment, name)).create("_SUCCESS", b"")
         versions = self._folder.scan(segment, "versions", versions_schema(self.schema), None)
         statistics = sum_field_lengths(versions.select("index_id", F.inline("lengths")))
         folder = self._folder.segment_table(segment, "statistics")
