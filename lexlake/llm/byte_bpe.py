@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+import re
+import struct
+from collections.abc import Callable
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -19,7 +22,11 @@ from lexlake.llm.corpus import texts
 from lexlake.llm.word_cache import ID_TYPE, WordCache
 from lexlake.plans.tasks import map_batches
 
-_WORDS_PER_CALL = 512
+# The split pattern leaves such a word whole, so it can go straight to the merges, at a third of the cost.
+_UNSPLIT_WORD = re.compile(" ?(?:[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+|[0-9]+)")
+# A byte-level vocabulary spells a visible byte as its Latin-1 character, and numbers the others from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_CHARACTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,15 +43,21 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFram
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``. The spelling of a special token in a
     text is ordinary text. A null or empty text has the end id only. The file need only exist where the job starts.
     """
+    encode = batch_encoder(docs.sparkSession, tokenizer_path, end_id)
+    return map_batches(texts(docs), encode, "doc_id bigint, ids binary")
+
+
+def batch_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[pa.Array, pa.Array], tuple]:
+    """What ``token_ids`` does to the columns ``doc_id, text`` of a batch, for tasks that go on to use the ids."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(definition)
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def encode(doc_id: pa.Array, text: pa.Array) -> tuple[pa.Array, pa.Array]:
         return doc_id, pc.binary_join_element_wise(_cache(shared.value).encode(text, _word_starts), end, b"")
 
-    return map_batches(texts(docs), encode, "doc_id bigint, ids binary")
+    return encode
 
 
 def with_checksum(rows: DataFrame) -> DataFrame:
@@ -66,20 +79,17 @@ def _cache(definition: str) -> WordCache:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode_words(words: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            part = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-            ids = np.array(tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False).ids, ID_TYPE)
-            word_ends = np.cumsum([len(word.encode()) for word in part])
-            ends = (np.searchsorted(np.cumsum(token_bytes[ids]), word_ends, "right") * ID_TYPE.itemsize).tolist()
-            packed = ids.tobytes()
-            yield from (packed[start:end] for start, end in zip([0, *ends], ends))
-
-    return WordCache(encode_words)
+    merge = tokenizer.model.tokenize
+
+    def encode_word(word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if _UNSPLIT_WORD.fullmatch(text):
+            ids = [token.id for token in merge(codecs.charmap_decode(word, None, _BYTE_CHARACTERS)[0])]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return WordCache(partial(map, encode_word))
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.llm.byte_bpe import token_ids
+from lexlake.llm.byte_bpe import batch_encoder
 from lexlake.llm.corpus import texts
 from lexlake.llm.seekable import FrameReader, FrameWriter
 from lexlake.llm.word_cache import ID_TYPE
@@ -53,7 +53,7 @@ class TokenStore:
         order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
         ordered = texts(docs).repartitionByRange(shuffle_width(self.spark), *order).sortWithinPartitions(*order)
         write = partial(_write_files, file_bytes=file_bytes, level=level)
-        written = in_folder(token_ids(ordered, tokenizer_path, end_id), self.folder, write, _FRAMES)
+        written = in_folder(ordered, self.folder, write, _FRAMES, batch_encoder(self.spark, tokenizer_path, end_id))
         frames = write_table(written, f"{self.folder}/frames")
 
         sizes = frames.groupBy("file").agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_TYPE = np.dtype("<u4")
 
@@ -40,12 +41,12 @@ class WordCache:
             # Common words turn up early, so the later half is the one to forget.
             for word in list(islice(self._ids, len(self._ids) // 2, None)):
                 self._n_bytes -= self._ENTRY_BYTES + len(word) + len(self._ids.pop(word))
-        found = list(map(self._ids.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing]), strict=True):
-            found[place] = self._ids[words[place]] = ids
-            self._n_bytes += self._ENTRY_BYTES + len(words[place]) + len(ids)
-        return pa.array(found, pa.binary())
+        found = pa.array(list(map(self._ids.get, words)), pa.binary())
+        new_words = list(compress(words, found.is_null().to_numpy(False).tolist()))
+        new_ids = list(self._encode_words(new_words))
+        self._ids.update(zip(new_words, new_ids, strict=True))
+        self._n_bytes += self._ENTRY_BYTES * len(new_words) + sum(map(len, new_words + new_ids))
+        return pc.replace_with_mask(found, found.is_null(), pa.array(new_ids, pa.binary()))
 
 
 def contiguous(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
