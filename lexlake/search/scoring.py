@@ -91,18 +91,17 @@ def best_documents(
     version = [*DOCUMENT_KEY, *weighting.version]
     pairs = fan_out(postings, planned.where("NOT deferred"), POSTING_LIST_KEY, version, is_small, rows_are_stored=True)
     score = F.expr(f"sum({weighting.weight}) AS score")
-    sums = pairs.where(weighting.applies).groupBy("query_id", *version, "is_final").agg(score)
+    sums = pairs.where(weighting.applies).groupBy("query_id", *version, "is_final", "needed").agg(score)
+    hopeful = sums.where("score >= needed")
 
-    deferred = planned.where("deferred")
-    found = sums.where("NOT is_final")
-    probes = lookup(found, F.broadcast(deferred) if is_small else deferred, QUERY_KEY, "inner")
-    hopeful = probes.where(f"score + reach + {_ROUNDING_MARGIN} >= floor")
+    deferred = planned.where("deferred").drop("is_final", "needed")
+    probes = lookup(hopeful.where("NOT is_final"), F.broadcast(deferred) if is_small else deferred, QUERY_KEY, "inner")
     completed = (
-        hopeful.join(prefilter(postings, deferred, POSTING_LIST_KEY).hint("merge"), [*version, "field", "term"], "left")
+        probes.join(prefilter(postings, deferred, POSTING_LIST_KEY).hint("merge"), [*version, "field", "term"], "left")
         .groupBy("query_id", *version)
         .agg(F.expr(f"max(score) + coalesce(sum({weighting.weight}), 0) AS score"))
     )
-    hits = rank_hits(union_all([sums.where("is_final"), completed]).select(*HIT_KEY, "score"), k)
+    hits = rank_hits(union_all([hopeful.where("is_final"), completed]).select(*HIT_KEY, "score"), k)
     return hits.join(count_hits(postings, planned, is_small), QUERY_KEY) if total_hits else hits
 
 
@@ -110,8 +109,7 @@ def defer_long_lists(clauses: DataFrame, slack: float) -> DataFrame:
     """Mark as ``deferred`` the longest lists of each query, if together they cannot lift a document to its top.
 
     Of the possible cuts, the cheapest is taken (MaxScore, Turtle and Flood, 1995). A query without one ``is_final``.
-    The others get their ``reach``, which is the most that the deferred lists can add, and a ``floor`` for their k-th
-    score in the short lists.
+    ``needed`` is the score that a document must get from the other lists to have a chance of the top.
     """
     query = "PARTITION BY query_id, index_id"
     longest_first = f"{query} ORDER BY df DESC, field DESC, term DESC ROWS UNBOUNDED PRECEDING"
@@ -131,8 +129,7 @@ def defer_long_lists(clauses: DataFrame, slack: float) -> DataFrame:
         *(name for name in clauses.columns if name not in ("df", "ceiling", "floor")),
         "place <= coalesce(cut.place, 0) AS deferred",
         "cut IS NULL AS is_final",
-        "cut.reach",
-        "cut.bar AS floor",
+        f"coalesce(cut.bar - cut.reach, max(floor) OVER ({query}), 0) - {_ROUNDING_MARGIN} AS needed",
     )
 
 
