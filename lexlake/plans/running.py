@@ -51,8 +51,12 @@ class OrderedGroups:
         ranged = hashed.repartitionByRange("_group", *keys, *order)
         # Range bounds come from a sample, so the slices are written down before anything relies on them.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        n_slices = len(sliced.inputFiles())
+        if n_slices <= 1:
+            return cls(sliced, keys, order, None)
         heads = sliced.groupBy("_slice").agg(F.min("_group").alias("_group")).select("_group")
-        return cls(sliced, keys, order, heads if len(sliced.inputFiles()) > 1 else None)
+        # Dealt out by hash, several slices of one group would meet in the same task.
+        return cls(sliced.repartitionById(n_slices, "_slice"), keys, order, heads)
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add one column per running aggregate. It is null where its span holds no value."""
