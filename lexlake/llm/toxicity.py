@@ -86,8 +86,10 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float, training: Trainin
 
 
 def _sample(docs: DataFrame, among: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` documents. Thinning the ids first keeps the final sort small however many tasks feed it."""
     ids = among.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
-    chosen = materialize(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+    drawn = ids.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1)))).where(f"lot < {2 * size}")
+    chosen = materialize(drawn.orderBy("lot", "doc_id").limit(size))
     sifted = prefilter(texts(docs), chosen, ["doc_id"])
     return chosen.join(top_k(sifted, ["doc_id"], ["text"], 1), "doc_id").select("doc_id", "text")
 
