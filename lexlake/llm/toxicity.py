@@ -26,7 +26,7 @@ _SATURATION_WORDS = 50
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on what the classifier is fitted on. The driver holds at most ``max_features`` values per example.
+    """Bounds on what the classifier is fitted on. Fitting collects at most ``max_features`` values per example.
 
     Examples are drawn by a hash of their id. Features are chosen by their frequency in all documents, among those
     that a share ``min_support`` of the positives has. Beyond the best ``min_features``, they have to be commoner
