@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -53,10 +54,14 @@ class _Codec:
         self._words = WordCache(self._encode_words)
         self._surfaces = pa.array(self._model.surfaces(), pa.binary())
         self._prefix = b" " if self._model.processor.normalize("a").startswith(MARKER) else b""
+        self._separable = np.ones((256, 256), bool)
+        self._separable[:, 0x80:0xC0] = False
+        for left, right in {pair for piece in self._model.scores for pair in pairwise(piece.encode())}:
+            self._separable[left, right] = False
 
     def encode(self, text: pa.Array) -> pa.ListArray:
         marked = pa.array(map(self._model.processor.normalize, text.to_pylist()), pa.string())
-        ids, bounds = contiguous(self._words.encode(marked, _word_starts))
+        ids, bounds = contiguous(self._words.encode(marked, self._word_starts))
         return pa.ListArray.from_arrays(bounds // ID_TYPE.itemsize, ids.view("<i4"))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -67,6 +72,15 @@ class _Codec:
         joined = sliced(content, bounds[offsets - offsets[0]]).to_pylist()
         return pa.array([text.removeprefix(self._prefix).decode(errors="replace") for text in joined], pa.string())
 
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """The first byte of each run of markers, and of each character that no piece joins to the byte before it."""
+        first, second, third = MARKER.encode()
+        starts = np.zeros(len(content), bool)
+        starts[:-2] = (content[:-2] == first) & (content[1:-1] == second) & (content[2:] == third)
+        starts[3:] &= ~starts[:-3]
+        starts[1:] |= self._separable[content[:-1], content[1:]]
+        return starts
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         marked = [word.decode() for word in words]
         return list(map(dict(self._model.segment(marked)).get, marked))
@@ -75,12 +89,3 @@ class _Codec:
 @lru_cache(maxsize=1)
 def _codec(model: bytes) -> _Codec:
     return _Codec(model)
-
-
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    """The first byte of each run of markers."""
-    first, second, third = MARKER.encode()
-    starts = np.zeros(len(content), bool)
-    starts[:-2] = (content[:-2] == first) & (content[1:-1] == second) & (content[2:] == third)
-    starts[3:] &= ~starts[:-3]
-    return starts
