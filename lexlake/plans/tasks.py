@@ -23,6 +23,7 @@ Rows = Iterable[tuple]
 
 BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 2000
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
@@ -30,6 +31,7 @@ _shipping = Lock()
 def stream_batches(rows: DataFrame, work: Callable[[Iterator[list]], Iterable[Sequence]], schema: str) -> DataFrame:
     """Stream each partition through ``work`` as lists of columns of about ``BATCH_BYTES``. A row is never cut."""
     ship_package(rows.sparkSession)
+    _limit_transfers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +84,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Unless the session sets a size, keep Spark's Arrow batches small: JVM and worker each hold one off the heap."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, 3 * BATCH_BYTES)
+
+
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.nbytes > BATCH_BYTES and batch.num_rows > 1:
