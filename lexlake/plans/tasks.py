@@ -37,6 +37,8 @@ def stream_batches(rows: DataFrame, work: Callable[[Iterator[list]], Iterable[Se
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch.columns for batch in _slices(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers outlive their tasks, and would each keep the memory of their largest one.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 
