@@ -148,7 +148,7 @@ def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     threshold, (above, below) = similarity.threshold, similarity.ratio
 
     def similar(node: pa.Array, neighbour: pa.Array, left: pa.StructArray, right: pa.StructArray) -> tuple:
-        @lru_cache(maxsize=16)
+        @lru_cache(maxsize=4)
         def shingles(text: bytes) -> set:
             return hyperminhash.shingles(hyperminhash.words_of(text), similarity.shingle_words)
 

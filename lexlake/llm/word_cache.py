@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 ID_TYPE = np.dtype("<u4")
+_N_SLOTS = 1 << 21
 
 
 class WordCache:
     """Remembers the ids of the words that a worker has seen, within about ``max_bytes`` of memory.
 
-    ``encode_words`` gets distinct unknown words and gives each one's ids as ``ID_TYPE`` bytes.
+    ``encode_words`` gets distinct unknown words and gives each one's ids as ``ID_TYPE`` bytes. Entries lie in two
+    Arrow arrays, at a sixth of a dictionary's size. A word is found by its hash and then compared; if its slot is
+    taken it is just not remembered. Entry 0 is the empty word, which stands for a free slot.
     """
 
-    _ENTRY_BYTES = 120
-
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 96 << 20):
+    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 10 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._ids: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._words = self._ids = pa.array([b""], pa.binary())
+        self._entry_at = np.zeros(_N_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
         """Each text's ids as ``ID_TYPE`` bytes. ``word_starts`` marks the bytes before which no token can go on."""
@@ -33,20 +34,27 @@ class WordCache:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = sliced(content, cuts).dictionary_encode()
-        ids, id_bounds = contiguous(self._look_up(words.dictionary.to_numpy(False).tolist()).take(words.indices))
+        ids, id_bounds = contiguous(self._look_up(words.dictionary).take(words.indices))
         return sliced(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        while self._n_bytes > self._max_bytes:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        spelled = words.to_numpy(False)
+        slots = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64, len(words)) % _N_SLOTS
+        entries = self._entry_at[slots]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(False)
+        new_ids = pa.array(self._encode_words(spelled[is_new].tolist()), pa.binary())
+        ids = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+
+        admitted = is_new & (entries == 0)
+        self._entry_at[slots[admitted]] = len(self._words) + np.arange(admitted.sum())
+        self._words = pa.concat_arrays([self._words, words.filter(admitted)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(admitted)])
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             # Common words turn up early, so the later half is the one to forget.
-            for word in list(islice(self._ids, len(self._ids) // 2, None)):
-                self._n_bytes -= self._ENTRY_BYTES + len(word) + len(self._ids.pop(word))
-        found = pa.array(list(map(self._ids.get, words)), pa.binary())
-        new_words = list(compress(words, found.is_null().to_numpy(False).tolist()))
-        new_ids = list(self._encode_words(new_words))
-        self._ids.update(zip(new_words, new_ids, strict=True))
-        self._n_bytes += self._ENTRY_BYTES * len(new_words) + sum(map(len, new_words + new_ids))
-        return pc.replace_with_mask(found, found.is_null(), pa.array(new_ids, pa.binary()))
+            n_kept = len(self._words) // 2
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+            self._entry_at[self._entry_at >= n_kept] = 0
+        return ids
 
 
 def contiguous(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
