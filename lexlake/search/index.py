@@ -13,7 +13,7 @@ from lexlake.operators import indexing
 from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.joins import keep_matches, prefilter, with_counts
-from lexlake.plans.scratch import materialize
+from lexlake.plans.scratch import materialize, run_together
 from lexlake.plans.sizing import few_values, is_among
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 
@@ -110,7 +110,10 @@ class TableIndex(SearchIndex):
         return self._scan(terms).select(*POSTING_LIST_KEY, "doc_id", "positions")
 
     def scoring_tables(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return materialize(self.postings_of(terms)), self.statistics
+        postings, statistics = run_together(
+            terms.sparkSession, lambda: materialize(self.postings_of(terms)), lambda: self.statistics
+        )
+        return postings, statistics
 
     def document_terms(self, documents: DataFrame | None = None) -> DataFrame:
         postings = self.postings
