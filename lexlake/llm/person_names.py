@@ -8,13 +8,15 @@ from typing import NamedTuple
 class NameStyle(NamedTuple):
     """Names that can replace each other. When all are taken, new ones are made of syllables and the ending.
 
-    ``pattern`` recognizes further names of the style, in lower case. Given names are known by the list alone.
+    ``pattern`` recognizes further names of the style, in lower case. Styles of given names have a ``gender``, and
+    take a name that no list has only if a title showed that gender.
     """
 
     names: str
     syllables: str
     ending: str
-    pattern: str | None = None
+    pattern: str
+    gender: str | None = None
 
 
 _LATIN = "ba be da do fe ga ha jo ka le li lo ma mi na no pe ra ri ro sa se ta to va vi"
@@ -29,6 +31,8 @@ STYLES = (
         "Nathalie Olivia Patricia Priya Rachel Sabine Sarah Sophie Susan Ursula",
         _LATIN,
         "lina",
+        r"\p{IsLatin}",
+        "female",
     ),
     NameStyle(
         "Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Christopher Daniel David François George Hans Henry "
@@ -36,15 +40,25 @@ STYLES = (
         "Paul Peter Philippe Pierre Rahul Richard Robert Stefan Thomas William Wolfgang",
         _LATIN,
         "bert",
+        r"\p{IsLatin}",
+        "male",
     ),
     NameStyle(
-        "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия", _CYRILLIC, "мила"
+        "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
+        _CYRILLIC,
+        "мила",
+        r"\p{IsCyrillic}",
+        "female",
     ),
     NameStyle(
-        "Александр Алексей Андрей Владимир Дмитрий Иван Игорь Максим Михаил Николай Павел Сергей", _CYRILLIC, "слав"
+        "Александр Алексей Андрей Владимир Дмитрий Иван Игорь Максим Михаил Николай Павел Сергей",
+        _CYRILLIC,
+        "слав",
+        r"\p{IsCyrillic}",
+        "male",
     ),
-    NameStyle("Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία", _GREEK, "νίκη"),
-    NameStyle("Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος", _GREEK, "κλής"),
+    NameStyle("Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία", _GREEK, "νίκη", r"\p{IsGreek}", "female"),
+    NameStyle("Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος", _GREEK, "κλής", r"\p{IsGreek}", "male"),
     # Family names. In Cyrillic and Greek their endings show the gender: female, then male.
     NameStyle("Волкова Зайцева Козлова Лебедева Морозова Новикова Орлова Соколова", _CYRILLIC, "нова", "[ая]$"),
     NameStyle("Волков Зайцев Козлов Лебедев Морозов Новиков Орлов Соколов", _CYRILLIC, "нов", r"\p{IsCyrillic}"),
@@ -59,6 +73,12 @@ STYLES = (
         "",
     ),
 )
-GIVEN_NAMES = [name for style in STYLES if style.pattern is None for name in style.names.split()]
+GIVEN_NAMES = [name for style in STYLES if style.gender for name in style.names.split()]
 # Forms of address, as regular expressions.
-TITLES = (r"Mr\.?", r"Mrs\.?", r"Ms\.?", r"Dr\.?", r"Prof\.", "Herrn?", "Frau", "Monsieur", "Madame", "Mme", "Señora?")
+GENDERED_TITLES = {
+    "female": r"Mrs\.?|Ms\.?|Frau|Madame|Mme|Señora|Sra\.|Госпожа|Κυρία",
+    "male": r"Mr\.?|Herrn?|Monsieur|Señor|Господин|Κύριος",
+}
+TITLES = (*GENDERED_TITLES.values(), r"Dr\.?", r"Prof\.")
+# Small words that belong to the family name after them.
+PARTICLES = ("bin", "da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von", "von der")

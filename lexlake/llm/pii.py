@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexlake.llm.corpus import keyed_rows, keyed_texts
-from lexlake.llm.pii_patterns import kind_of, mention_pattern, per_kind
+from lexlake.llm.pii_patterns import gender_between, kind_of, mention_pattern, per_kind
 from lexlake.llm.surrogates import assign_surrogates
 from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import materialize, scratch_scope
@@ -21,7 +21,8 @@ def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     E-mail and IP addresses, phone, card, account and social security numbers, secrets and personal names are
     replaced. An entity gets the same surrogate in all documents however it is cased or punctuated, and each mention
     keeps its own case and punctuation. Different entities get different surrogates, and none is a value that the
-    corpus really has. Spans are half-open and count characters from 0.
+    corpus really has. A given name keeps its gender if it is a known one or a title shows it; with titles of both
+    genders it counts as female. Spans are half-open and count characters from 0.
 
     Surrogates follow from ``key``, by default the setting ``spark.lexlake.pii.secret``. Without either, the key is a
     digest of all entities found, which only someone who has the corpus can compute. It shows in query plans.
@@ -37,19 +38,22 @@ def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """``key, place, gap, kind, prefix, body, value`` for the mentions of each document.
+    """``key, place, gap, gender, kind, prefix, body, value`` for the mentions of each document.
 
     ``place`` numbers them, and ``gap`` counts the characters since the one before. A mention is its ``prefix`` and
-    ``body``; ``value`` is the body without case and formatting, and identifies the entity.
+    ``body``; ``value`` is the body without case and formatting, and identifies the entity. ``gender`` is set for a
+    given name whose title shows it.
     """
     found = keyed_texts(docs).withColumn("pattern", mention_pattern(F.col("text")))
     # A generator keeps the optimizer from copying the search into the filter that follows.
     found = found.select("*", F.explode(F.array(F.regexp_extract_all("text", F.col("pattern"), 0))).alias("mention"))
-    gaps = F.transform(F.split("text", F.col("pattern")), lambda gap: F.length(gap))
+    in_context = F.arrays_zip("before", "mention", F.slice("before", 2, F.size("before")).alias("after"))
+    gender = gender_between(F.col("found.before"), F.col("found.after"))
     mentions = (
         found.where("size(mention) > 0")
-        .select("key", F.posexplode(F.arrays_zip("mention", gaps.alias("gap"))).alias("place", "found"))
-        .select("key", "place", "found.*")
+        .select("key", "mention", F.split("text", F.col("pattern")).alias("before"))
+        .select("key", F.posexplode(in_context).alias("place", "found"))
+        .select("key", "place", "found.mention", F.length("found.before").alias("gap"), gender.alias("gender"))
         .where("mention IS NOT NULL")
         .distinct()
         .withColumn("kind", kind_of(F.col("mention")))
@@ -67,7 +71,7 @@ def _rewritten(docs: DataFrame, key: str | None) -> DataFrame:
     """``row, text, spans``: each input row beside its new text."""
     with scratch_scope() as keep:
         mentions = materialize(find_mentions(docs))
-        entities = materialize(mentions.select("kind", "value").distinct())
+        entities = materialize(mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender")))
         key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or _corpus_key(entities)
         edits = keep(_edits(lookup(mentions, assign_surrogates(entities, key), ["value", "kind"], "inner")))
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexlake.llm.person_names import GIVEN_NAMES, TITLES
+from lexlake.llm.person_names import GENDERED_TITLES, GIVEN_NAMES, PARTICLES, TITLES
 
 
 class Kind(NamedTuple):
@@ -26,7 +26,6 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _VENDOR = "AKIA|gh[pousr]_|sk-|xox[abp]-"
-_NAME_WORD = r"\p{Lu}\p{Ll}{1,40}+"
 
 # Where two kinds fit the same characters, the earlier one counts. Card numbers need not pass their check digit,
 # since a mistyped one still gives most of the true one away.
@@ -44,7 +43,7 @@ IDENTIFIERS = (
     Kind("ipv6", rf"{_HEXTET}:{_HEXTET}(?:(?::{_HEXTET}){{6}}|(?::{_HEXTET}){{0,4}}:(?::{_HEXTET}){{1,5}})"),
     Kind("iban", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", separators=" "),
 )
-NAME = Kind("name", r"\p{L}+")
+NAME = Kind("name", r"[\p{L}\p{M}]+", prefix=r"(?:Ma?c|MC)(?=\p{Lu})")
 # A secret is known by its vendor's prefix, or by the word that it is assigned to.
 SECRET = Kind(
     "secret",
@@ -54,22 +53,28 @@ SECRET = Kind(
 )
 KINDS = (*IDENTIFIERS, NAME, SECRET)
 
+_TITLE = f"(?:{'|'.join(TITLES)}) "
+_NAME_WORD = r"(?:Ma?c)?\p{Lu}\p{M}?\p{Ll}[\p{Ll}\p{M}]{0,40}+"
+# What may lead up to a name without giving it away: initials, then a particle.
+_LEAD = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) |[ODd]['’])?"
+_NAME_PART = rf"(?!{_TITLE}){_LEAD}{_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?=\p{{L}}{{2,12}}+\.? \p{{Lu}})"
-    rf"(?:(?:{'|'.join(TITLES)}) (?:(?:{'|'.join(GIVEN_NAMES)}) )?|({'|'.join(GIVEN_NAMES)}) (?!\1{_END}))"
-    rf"{_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
+    rf"(?=\p{{Lu}}){_START}(?=[\p{{L}}-]{{2,25}}+\.? {_LEAD}\p{{Lu}})"
+    rf"(?:{_TITLE}(?:{_NAME_PART} )?|(?:{_NAME_WORD}-)?({'|'.join(GIVEN_NAMES)})(?:-{_NAME_WORD})? (?!\1{_END}))"
+    rf"{_NAME_PART}(?: {_NAME_PART})?"
 )
 
 
 def mention_pattern(text: Column) -> Column:
     """The expression that finds all mentions in this text.
 
-    A person is recognized by a title or a known given name before a capitalized word. Each word of such a name then
-    counts wherever the text has it capitalized, so that a later bare surname is found as well.
+    A person is recognized by a title or a known given name before a capitalized word, and has up to three names.
+    Each of their words then counts wherever the text has it capitalized, so that a later bare surname is found as
+    well. Titles, initials and particles are no mentions.
     """
     persons = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), "|")
-    untitled = F.regexp_replace(persons, rf"(?<![^|])(?:{'|'.join(TITLES)}) ", "")
-    words = F.array_join(F.array_distinct(F.split(untitled, "[ |-]")), "|")
+    untitled = F.regexp_replace(persons, f"(?<![^|]){_TITLE}", "")
+    words = F.array_join(F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME_WORD), 0)), "|")
     names = F.regexp_replace(words, "^.+$", r"|(?=\\p{Lu})(?iu:$0)")
     others = "|".join(kind.pattern for kind in (*IDENTIFIERS, SECRET))
     return F.concat(F.lit(f"{_START}(?:{others}"), names, F.lit(f"){_END}"))
@@ -82,6 +87,16 @@ def kind_of(mention: Column) -> Column:
     return F.coalesce(*fitting, F.lit(SECRET.name))
 
 
+def gender_between(before: Column, after: Column) -> Column:
+    """The gender of a given name, if the text ``before`` it ends in a title and that ``after`` it leads to a name."""
+    ending = F.right(before, F.lit(32))
+    shown = (
+        F.when(ending.rlike(f"{_START}(?:{titles}) (?:{_TITLE})*$"), gender)
+        for gender, titles in GENDERED_TITLES.items()
+    )
+    return F.when(F.left(after, F.lit(32)).rlike(f"^ {_LEAD}$"), F.coalesce(*shown))
+
+
 def per_kind(kind: Column, value: Callable[[Kind], Column | str]) -> Column:
     """``value`` for the kind that a column names."""
     return F.coalesce(*(F.when(kind == each.name, value(each)) for each in KINDS))

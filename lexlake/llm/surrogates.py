@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.llm.person_names import STYLES, NameStyle
+from lexlake.llm.person_names import GIVEN_NAMES, STYLES, NameStyle
 from lexlake.plans.joins import union_all
 from lexlake.plans.scratch import materialize
 
@@ -33,7 +33,7 @@ _MAX_ATTEMPTS = 256
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``kind, value, surrogate`` for a stored table of distinct ``kind, value``, the values in lower case.
+    """``kind, value, surrogate`` for a stored table of ``kind, value, gender`` with distinct, lower-case values.
 
     Every entity proposes a few surrogates that follow from the key and its value. A proposal falls if it is a real
     value of its kind, or if another entity has it or proposed it earlier. Entities that are left propose again, and
@@ -66,7 +66,7 @@ def _propose(entities: DataFrame, key: str) -> DataFrame:
     draw = _Draw(F.col("seed"), F.col("attempt"))
     kind, value, scrambled = F.col("kind"), F.col("value"), F.col("scrambled")
     surrogate = (
-        F.when(kind == "name", draw.name(value))
+        F.when(kind == "name", draw.name(value, F.col("gender")))
         .when(kind == "ipv4", draw.address(value))
         .when(kind == "email", draw.email(value, scrambled))
         .when(kind == "card", _card(value, scrambled))
@@ -124,11 +124,17 @@ class _Draw:
 
         return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
 
-    def name(self, value: Column) -> Column:
+    def name(self, value: Column, gender: Column) -> Column:
         places = F.sequence(F.lit(0), F.floor(self.attempt / _ATTEMPTS_PER_PASS))
 
+        def is_in(names: list[str]) -> Column:
+            return F.find_in_set(value, F.lit(",".join(names).lower())) > 0
+
         def fits(style: NameStyle) -> Column:
-            return value.isin(style.names.lower().split()) if style.pattern is None else value.rlike(style.pattern)
+            alike = value.rlike(style.pattern)
+            if style.gender is None:
+                return alike
+            return is_in(style.names.split()) | ((gender == style.gender) & alike & ~is_in(GIVEN_NAMES))
 
         def drawn(style: NameStyle) -> Column:
             syllables = F.transform(places, lambda place: self.one_of(style.syllables, place))
