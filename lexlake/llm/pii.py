@@ -25,7 +25,7 @@ def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     genders it counts as female. Spans are half-open and count characters from 0.
 
     Surrogates follow from ``key``, by default the setting ``spark.lexlake.pii.secret``. Without either, the key is a
-    digest of all entities found, which only someone who has the corpus can compute. It shows in query plans.
+    digest of all entities found, which only someone who has the corpus can compute. No query plan shows it.
 
     A text without personal data, be it null or empty, comes back as it is and is not shuffled. Repeated rows stay.
     """

@@ -56,10 +56,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _propose(entities: DataFrame, key: str) -> DataFrame:
-    inner = F.sha2(F.concat_ws("\0", F.lit(key), "kind", "value", F.col("attempt").cast("string")), 256)
+    # Plans and event logs show a literal, but not the rows of a table.
+    secret = entities.sparkSession.sql("VALUES (:key)", args={"key": key}).scalar()
+    inner = F.sha2(F.concat_ws("\0", secret, "kind", "value", F.col("attempt").cast("string")), 256)
     seeded = entities.withColumns(
         {
-            "seed": F.sha2(F.concat(F.lit(key), inner), 256),
+            "seed": F.sha2(F.concat(secret, inner), 256),
             "is_hex": F.col("value").rlike("^[0-9a-f:]+$"),
         }
     )
