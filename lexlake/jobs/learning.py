@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.times import moment
 from lexlake.jobs.inputs import feed_documents, feed_index
+from lexlake.learning.aliases import learn_aliases
 from lexlake.learning.categories import predict_categories, train_categories
 from lexlake.learning.reranking import ranking_features, rerank, train_reranker
 from lexlake.learning.shards import train_shards
 from lexlake.learning.synonyms import learn_synonyms
+from lexlake.operators.stemming import stem_by_settings
 from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder, write_table
+from lexlake.plans.sizing import use_all_cores
 from lexlake.schema import DOCUMENT_KEY, QUERY_KEY, TITLE_AND_BODY
 from lexlake.search.evaluation import highest_grades
 from lexlake.sources.tables import read_tables
@@ -78,3 +81,17 @@ def learned_synonyms(
     documents = feed_documents(spark, data_dir)
     synonyms = learn_synonyms(documents, TITLE_AND_BODY, requests, fetches, "title", min_similarity, common_share)
     return write_table(synonyms, output_dir or scratch_folder(spark, "synonyms"))
+
+
+@frees_scratch
+def article_synonyms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_similarity: float = 0.5
+) -> DataFrame:
+    """Write the stems that name the same thing, judging by users' edits and by the articles that they then opened."""
+    articles, searches, *analysis = read_tables(
+        spark, data_dir, "articles", "article_searches", "index_languages", "stem_rules"
+    )
+    corpus = stem_by_settings(use_all_cores(articles, DOCUMENT_KEY), TITLE_AND_BODY.searchable, *analysis)
+    edits = stem_by_settings(searches, ["query_text", "previous_text"], *analysis)
+    aliases = learn_aliases(corpus, TITLE_AND_BODY, edits.withColumnRenamed("fetched_doc_id", "doc_id"), min_similarity)
+    return write_table(aliases, output_dir or scratch_folder(spark, "aliases"))

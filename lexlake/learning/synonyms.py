@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.bm25 import highest_first
 from lexlake.functions.text import term_set, words
+from lexlake.learning.term_pairs import PAIR, both_directions, swapped_terms, unordered_pair
 from lexlake.operators.indexing import field_texts, tokenize_fields
 from lexlake.operators.search_log import query_rewrites
 from lexlake.plans.joins import fan_out, lookup, prefilter, union_all
@@ -14,7 +15,6 @@ from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, QUERY_KEY, IndexSchema
 
-_PAIR = ["term", "synonym"]
 _EVIDENCE = ["n_rewrites", "n_shared_documents", "n_title_fetches"]
 _CONTEXT_OFFSETS = (-2, -1, 1, 2)
 
@@ -46,18 +46,17 @@ def learn_synonyms(
         ]
     )
     evidence = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _EVIDENCE)
-    pairs = materialize(proposals.groupBy(*_unordered_pair()).agg(*evidence))
-    proposed = pairs.select(F.explode(F.array(*_PAIR)).alias("term"))
+    pairs = materialize(proposals.groupBy(*unordered_pair()).agg(*evidence))
+    proposed = pairs.select(F.explode(F.array(*PAIR)).alias("term"))
     frequencies = materialize(tokenize_fields(documents, schema).groupBy("term").count())
     shares = frequencies.withColumn("share", F.col("count") / frequencies.agg(F.sum("count")).scalar())
-    similar = pairs.join(_cosines(pairs, _context_profiles(documents, schema, proposed, shares)), _PAIR)
-    for name in _PAIR:
+    similar = pairs.join(_cosines(pairs, _context_profiles(documents, schema, proposed, shares)), PAIR)
+    for name in PAIR:
         similar = lookup(similar, shares.select(F.col("term").alias(name), "share"), [name])
         discounted = F.col("similarity") / F.sqrt(1 + F.col("share") / common_share)
         similar = similar.withColumn("similarity", discounted).drop("share")
     similar = similar.where(F.col("similarity") >= min_similarity)
-    reverse = F.struct(F.col("synonym").alias("term"), F.col("term").alias("synonym"))
-    return similar.select(F.inline(F.array(F.struct(*_PAIR), reverse)), "similarity", *_EVIDENCE)
+    return similar.select(both_directions(), "similarity", *_EVIDENCE)
 
 
 def expand_queries(queries: DataFrame, synonyms: DataFrame, per_term: int = 2) -> DataFrame:
@@ -73,10 +72,6 @@ def expand_queries(queries: DataFrame, synonyms: DataFrame, per_term: int = 2) -
     return widened.select(queries.columns)
 
 
-def _unordered_pair() -> list[Column]:
-    return [F.least(*_PAIR).alias("term"), F.greatest(*_PAIR).alias("synonym")]
-
-
 def _routes(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     """The ``count`` of requests with the same ``terms`` that led to each document."""
     asked = requests.select(*QUERY_KEY, term_set("query_text").alias("terms")).distinct()
@@ -84,18 +79,11 @@ def _routes(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     return lookup(chosen, asked, QUERY_KEY, "inner").groupBy(*DOCUMENT_KEY, "terms").count()
 
 
-def _swapped_terms(query_pairs: DataFrame) -> DataFrame:
-    """The rows whose ``terms`` and ``other_terms`` differ in one term each, which become the pair."""
-    only_here, only_there = F.array_except("terms", "other_terms"), F.array_except("other_terms", "terms")
-    one_swap = query_pairs.where((F.size(only_here) == 1) & (F.size(only_there) == 1))
-    return one_swap.withColumns({"term": F.get(only_here, 0), "synonym": F.get(only_there, 0)})
-
-
 def _retyped_terms(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     compared = query_rewrites(requests, fetches).withColumns(
         {"terms": F.split("from_query", " "), "other_terms": F.split("to_query", " ")}
     )
-    return _swapped_terms(compared).select(*_PAIR, "n_rewrites")
+    return swapped_terms(compared).select(*PAIR, "n_rewrites")
 
 
 def _terms_leading_to_one_document(routes: DataFrame) -> DataFrame:
@@ -105,7 +93,7 @@ def _terms_leading_to_one_document(routes: DataFrame) -> DataFrame:
     gaps = materialize(gaps.selectExpr(*DOCUMENT_KEY, "whole ^ xxhash64(term) AS rest", "term"))
     rivals = gaps.withColumnRenamed("term", "synonym")
     swaps = fan_out(gaps, rivals, [*DOCUMENT_KEY, "rest"], ["term"], rows_are_stored=True).where("term < synonym")
-    return swaps.groupBy(*_PAIR).agg(F.count_distinct(*DOCUMENT_KEY).alias("n_shared_documents"))
+    return swaps.groupBy(*PAIR).agg(F.count_distinct(*DOCUMENT_KEY).alias("n_shared_documents"))
 
 
 def _terms_accepted_in_titles(routes: DataFrame, titles: DataFrame) -> DataFrame:
@@ -154,6 +142,6 @@ def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     longer = profiles.withColumnsRenamed({"term": "synonym", "weight": "other_weight"})
     return (
         lookup(steps, longer, ["context", "synonym"], "inner")
-        .groupBy(*_unordered_pair())
+        .groupBy(*unordered_pair())
         .agg(F.sum(F.col("weight") * F.col("other_weight") / F.col("norms")).alias("similarity"))
     )

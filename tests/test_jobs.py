@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pytest
+import regex
 
 from lexlake.jobs import all_jobs
 from lexlake.jobs.learning import TRAINING_CUTOFF
@@ -253,6 +254,33 @@ def check_learned_synonyms(rows, data_dir):
         assert row.n_rewrites + row.n_shared_documents + row.n_title_fetches > 0
 
 
+def check_article_synonyms(rows, data_dir):
+    stems, indexes, rewrites, missed = brute_force.stemmer(data_dir), defaultdict(dict), Counter(), defaultdict(set)
+    for row in read_rows(data_dir, "articles", "doc_id"):
+        terms = {term for field in brute_force.FIELDS for term in stems(row["index_id"], row[field])}
+        indexes[row["index_id"]][row["doc_id"]] = terms
+    indexes.pop(None, None)
+    for row in read_rows(data_dir, "article_searches", "query_id"):
+        index_id, doc_id = row["index_id"], row["fetched_doc_id"]
+        new, old = (set(stems(index_id, row[name])) for name in ("query_text", "previous_text"))
+        if len(new - old) == len(old - new) == 1:
+            rewrites[frozenset(new ^ old)] += 1
+        for term in new - indexes[index_id].get(doc_id, new):
+            missed[term].add((index_id, doc_id))
+
+    expected = []
+    for (one, other), n_rewrites in rewrites.items():
+        pairs = [(one, other), (other, one)]
+        trials = [(alias, indexes[index_id], doc_id) for term, alias in pairs for index_id, doc_id in missed[term]]
+        n_stand_ins = sum(alias in index[doc_id] for alias, index, doc_id in trials)
+        chance = sum(sum(alias in terms for terms in index.values()) / len(index) for alias, index, _ in trials)
+        similarity = round((n_stand_ins - chance) / (len(trials) + 1), 9)
+        if similarity >= 0.5 and not regex.fullmatch(f"(?:{one}){{e<=2}}", other):
+            expected += [(*pair, similarity, n_rewrites, len(trials), n_stand_ins) for pair in pairs]
+    assert_same_rows(rows, expected)
+    assert rows or len(rewrites) < 100
+
+
 def assert_equal_texts_agree(rows, documents):
     answers = {(documents[row[:2]]["title"], documents[row[:2]]["body"], row[-1]) for row in rows}
     assert len(answers) == len({answer[:2] for answer in answers})
@@ -273,4 +301,5 @@ CHECKS = {
     "category_prediction": check_category_prediction,
     "topic_shards": check_topic_shards,
     "learned_synonyms": check_learned_synonyms,
+    "article_synonyms": check_article_synonyms,
 }

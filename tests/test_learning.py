@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from lexlake import TITLE_AND_BODY
+from lexlake.learning.aliases import learn_aliases
 from lexlake.learning.categories import predict_categories, train_categories
 from lexlake.learning.reranking import rerank, train_reranker
 from lexlake.learning.shards import route, train_shards
@@ -88,6 +89,19 @@ def test_a_synonym_needs_both_users_and_documents_to_agree(spark):
     assert rows_of(expanded, "query_text") == [("banana",), ("red Car automobile",)]
 
 
+def test_an_alias_may_be_in_no_document_and_is_neither_a_typo_nor_a_related_or_common_term(large):
+    texts = ["new truck diesel", "new truck", "new truck", "new truck", *["new bicycle"] * 36]
+    corpus = documents(large, [("a", doc_id, None, text) for doc_id, text in enumerate(texts)])
+    edits = [("lorry", "truck", 0), ("lorry", "diesel", 0), ("lorry", "new", 9), ("trukc", "truck", None)]
+    fresh = [(None, text, doc_id) for text in ("lorry", "Lorry!", "trukc", None) for doc_id in (0, 1, 2, 3, 999)]
+    schema = "query_id bigint, index_id string, previous_text string, query_text string, doc_id bigint"
+    searches = table(large, schema, [(number, "a", *search) for number, search in enumerate(edits + fresh)] * 2)
+
+    aliases = learn_aliases(corpus, TITLE_AND_BODY, searches)
+    assert rows_of(aliases, *aliases.columns) == [("lorry", "truck", 0.72, 1, 4, 4), ("truck", "lorry", 0.72, 1, 4, 4)]
+    assert rows_of(expand_queries(queries(large, "a", ["red lorry"]), aliases), "query_text") == [("red lorry truck",)]
+
+
 def test_popular_queries_stand_out_from_a_tail_that_overflows_the_sketch(spark):
     place = F.col("id") % 1000
     text = F.when(place < 20, "popular").when(place < 29, "almost").otherwise(F.col("id").cast("string"))
