@@ -3,6 +3,7 @@
 Operators take a table with ``doc_id`` and ``text``, and agree on odd input unless their docstring says more:
 
 - A null text is an empty text. Texts are processed whole, however long they are.
+- Tokenizers, the license scan and the toxicity model read bytes that are not UTF-8 as U+FFFD.
 - A null ``doc_id`` is an id like any other, and ranks after all others.
 - Rows that share an id but differ in text are different documents.
 - Other columns are ignored, or passed on untouched by the filters, whatever they are called.

@@ -34,12 +34,13 @@ def first_key() -> Column:
 
 
 def texts(docs: DataFrame, text_type: str = "string") -> DataFrame:
-    """``doc_id, text`` without null texts. As ``binary`` the text is its UTF-8 bytes."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().cast(text_type).alias("text"))
+    """``doc_id, text`` without null texts, and with U+FFFD for broken bytes. As ``binary`` the text is its UTF-8."""
+    text = F.make_valid_utf8(whole_text()).cast(text_type)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
 
 
 def keyed_texts(docs: DataFrame, text_type: str = "string") -> DataFrame:
-    """``key, text``, as ``texts`` but with the ``document_key``."""
+    """``key, text``, as ``texts`` but with the ``document_key`` and with all bytes as they are."""
     return docs.select(document_key().alias("key"), whole_text().cast(text_type).alias("text"))
 
 
