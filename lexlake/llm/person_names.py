@@ -58,7 +58,9 @@ STYLES = (
         "male",
     ),
     NameStyle("Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία", _GREEK, "νίκη", r"\p{IsGreek}", "female"),
-    NameStyle("Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος", _GREEK, "κλής", r"\p{IsGreek}", "male"),
+    NameStyle(
+        "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος", _GREEK, "κλής", r"\p{IsGreek}", "male"
+    ),
     # Family names. In Cyrillic and Greek their endings show the gender: female, then male.
     NameStyle("Волкова Зайцева Козлова Лебедева Морозова Новикова Орлова Соколова", _CYRILLIC, "нова", "[ая]$"),
     NameStyle("Волков Зайцев Козлов Лебедев Морозов Новиков Орлов Соколов", _CYRILLIC, "нов", r"\p{IsCyrillic}"),
