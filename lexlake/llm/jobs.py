@@ -83,12 +83,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document for toxicity. A third of the ids is held out: their labels are never looked at.
 
-    The other labels name the confirmed toxic documents, and their mean is the class prior.
+    The other labels name the confirmed toxic documents, and their mean over distinct texts is the class prior.
     """
     docs = _documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
-    model = toxicity.train(docs, labels.where("toxic = 1"), prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    model = toxicity.train(docs, labels.where("toxic = 1"), prior=toxicity.class_prior(docs, labels))
     predicted = (F.col("score") >= threshold).cast("int")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

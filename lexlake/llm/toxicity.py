@@ -16,26 +16,25 @@ from lexlake.llm import pu_learning
 from lexlake.llm.corpus import texts
 from lexlake.llm.pu_learning import Examples
 from lexlake.llm.word_features import N_SLOTS, FeatureSet
-from lexlake.plans.joins import prefilter
-from lexlake.plans.ranking import top_k
+from lexlake.plans.joins import fetch, lookup
 from lexlake.plans.scratch import materialize, scratch_scope
+from lexlake.plans.sieve import Sieve
 from lexlake.plans.tasks import map_batches, stream_batches
 
 _SATURATION_WORDS = 50
+_SURE_EVIDENCE = math.log(N_SLOTS)
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on what the classifier is fitted on. Fitting collects at most ``max_features`` values per example.
+    """What the classifier is fitted on. Copies of a text count once, and examples are drawn by a hash of their text.
 
-    Examples are drawn by a hash of their id. Features are chosen by their frequency in all documents, among those
-    that a share ``min_support`` of the positives has. Beyond the best ``min_features``, they have to be commoner
-    among the positives than chance can explain.
+    Every feature is kept that is commoner among the positives than chance can explain. If those are fewer than
+    ``min_features``, the next best fill up; a share ``min_support`` of the positives makes a feature a candidate.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 40_000
-    max_features: int = 512
     min_features: int = 16
     min_support: float = 0.002
 
@@ -66,44 +65,63 @@ class ToxicityModel:
         return FeatureSet(self.slots)
 
 
+def class_prior(docs: DataFrame, labels: DataFrame) -> float:
+    """The toxic share of the distinct texts that ``labels`` (``doc_id, toxic``) cover, or 0 if they cover none."""
+    hashes = texts(docs).select("doc_id", F.xxhash64("text").alias("hash"))
+    labelled = lookup(hashes, labels.selectExpr("bigint(doc_id) AS doc_id", "toxic"), ["doc_id"], "inner")
+    return labelled.groupBy("hash").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def train(docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, against all of ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents in ``docs``. Without a confirmed document, or with a prior of 0 or 1,
-    there is nothing to tell apart, and the model gives every text the prior. Null ids confirm nothing.
+    ``prior`` is the toxic share of the distinct texts in ``docs``; see ``class_prior``. Without a confirmed document,
+    or with a prior of 0 or 1, there is nothing to tell apart, and the model gives every text the prior. Null ids
+    confirm nothing.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must lie between 0 and 1, got {prior}")
     odds = max(prior, 1e-9) / max(1 - prior, 1e-9)
     with scratch_scope():
-        known = docs.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-        positives = materialize(_sample(docs, known, training.max_positives))
+        ids = confirmed.selectExpr("bigint(doc_id) AS doc_id")
+        known = materialize(fetch(texts(docs), ids, ["doc_id"], "left_semi").select("text").distinct())
+        positives = _sample(known, training.max_positives)
         if prior in (0, 1) or positives.isEmpty():
             return ToxicityModel(np.zeros(0, np.int64), np.array([math.log(odds)]))
-        slots = _telling_slots(positives, docs, prior, training)
-        examples = (_collect(rows, slots) for rows in (positives, _sample(docs, docs, training.max_unlabelled)))
+        unlabelled = _distinct_texts(docs)
+        slots = _telling_slots(positives, unlabelled, prior, training)
+        examples = (_collect(rows, slots) for rows in (positives, _sample(unlabelled, training.max_unlabelled)))
         return ToxicityModel(slots, pu_learning.fit(*examples, len(slots), prior))
 
 
-def _sample(docs: DataFrame, among: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` documents. Thinning the ids first keeps the final sort small however many tasks feed it."""
-    ids = among.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
-    drawn = ids.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1)))).where(f"lot < {2 * size}")
-    chosen = materialize(drawn.orderBy("lot", "doc_id").limit(size))
-    sifted = prefilter(texts(docs), chosen, ["doc_id"])
-    return chosen.join(top_k(sifted, ["doc_id"], ["text"], 1), "doc_id").select("doc_id", "text")
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once. Nearly all texts without a copy stay out of the shuffle."""
+    rows = texts(docs).select("text", F.xxhash64("text").alias("hash"))
+    repeated = Sieve.of(materialize(rows.groupBy("hash").count().where("count > 1")), "hash")
+    return repeated.stopped(rows, "hash").select("text").union(repeated.passed(rows, "hash").select("text").distinct())
+
+
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct texts. Thinning first keeps the final sort small however many tasks feed it."""
+    n_rows, lot = rows.count(), F.xxhash64("text")
+    if n_rows <= size:
+        return rows
+    drawn = rows.where(F.pmod(lot, F.lit(n_rows)) < 2 * size)
+    last = drawn.select(lot.alias("lot")).orderBy("lot").limit(size).agg(F.max("lot")).first()[0]
+    return drawn.where(lot <= last)
 
 
 def _telling_slots(positives: DataFrame, docs: DataFrame, prior: float, training: Training) -> np.ndarray:
     """The features that are most surely commoner among the positives, of those that make toxicity likely."""
     in_positives, n_positives = _document_frequencies(positives, None)
-    slots = np.flatnonzero(in_positives >= max(2, training.min_support * n_positives))
+    may_be_sure = in_positives * math.log(1 / prior) >= _SURE_EVIDENCE
+    slots = np.flatnonzero((in_positives >= 2) & (may_be_sure | (in_positives >= training.min_support * n_positives)))
     in_corpus, n_docs = _document_frequencies(docs, slots)
     lift = in_positives[slots] / n_positives / (in_corpus / n_docs)
     likely = prior * lift >= 0.5
     # Roughly minus the logarithm of the chance that so many of a feature's documents are positives by accident.
     evidence = (in_positives[slots] * np.log(np.minimum(lift, 1 / prior)))[likely]
-    n_features = np.clip((evidence >= math.log(N_SLOTS)).sum(), training.min_features, training.max_features)
+    n_features = max((evidence >= _SURE_EVIDENCE).sum(), training.min_features)
     return slots[likely][np.argsort(-evidence, kind="stable")[:n_features]]
 
 
@@ -119,7 +137,7 @@ def _document_frequencies(docs: DataFrame, slots: np.ndarray | None) -> tuple[np
             totals[-1] += len(text)
         yield np.flatnonzero(totals), totals[totals > 0]
 
-    partial_sums = stream_batches(texts(docs).select("text"), count, "feature bigint, n bigint")
+    partial_sums = stream_batches(docs, count, "feature bigint, n bigint")
     sums = partial_sums.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(n_features + 1, np.int64)
     totals[sums["feature"].to_numpy()] = sums["n"].to_numpy()
@@ -129,12 +147,13 @@ def _document_frequencies(docs: DataFrame, slots: np.ndarray | None) -> tuple[np
 def _collect(sample: DataFrame, slots: np.ndarray) -> Examples:
     model = ToxicityModel(slots, np.zeros(len(slots) + 1))
 
-    def vectors(doc_id: pa.Array, text: pa.Array) -> tuple[pa.Array, ...]:
+    def vectors(lot: pa.Array, text: pa.Array) -> tuple[pa.Array, ...]:
         n_rows, rows, features, values = model.examples(text)
         bounds = np.searchsorted(rows, np.arange(n_rows + 1))
-        return doc_id, *(pa.ListArray.from_arrays(bounds, part) for part in (np.int32(features), np.float32(values)))
+        return lot, *(pa.ListArray.from_arrays(bounds, part) for part in (np.int32(features), np.float32(values)))
 
-    table = map_batches(sample, vectors, "doc_id bigint, features array<int>, values array<float>").toArrow()
-    _, features, values = (column.combine_chunks() for column in table.sort_by("doc_id").columns)
+    hashed = sample.select(F.xxhash64("text").alias("lot"), "text")
+    table = map_batches(hashed, vectors, "lot bigint, features array<int>, values array<float>").toArrow()
+    _, features, values = (column.combine_chunks() for column in table.sort_by("lot").columns)
     parts = features.value_parent_indices(), features.flatten(), values.flatten()
     return Examples(len(table), *(part.to_numpy() for part in parts))

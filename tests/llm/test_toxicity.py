@@ -7,10 +7,11 @@ import random
 import numpy as np
 import pytest
 
+from lexlake.llm.jobs import toxicity_scores
 from lexlake.llm.pu_learning import Examples, fit
 from lexlake.llm.toxicity import Training, train
 from tests.llm.support import ODD_TEXTS, corpus, numbered, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, table
 
 
 def examples(features):
@@ -50,3 +51,33 @@ def test_without_confirmed_documents_every_text_gets_the_prior(spark):
     assert rows_of(train(docs, docs.limit(0), 0.25).score(docs), "score") == [(pytest.approx(0.25),)] * 2
     with pytest.raises(ValueError):
         train(docs, docs, 1.5)
+
+
+def flagged(scores):
+    return sorted(row.doc_id for row in scores.collect() if row.score >= 0.7)
+
+
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    rng = random.Random(2)
+    slurs = ["".join(rng.choices("cjqxyz0123456789", k=9)) for _ in range(200)]
+    toxic = [f"{prose(number, 10)} {slurs[number % 200]}" for number in range(2400)]
+    docs = numbered(spark, [*toxic, *(prose(number, 11) for number in range(2400, 12_000))])
+    model = train(docs, docs.where("doc_id < 2400"), 0.2)
+    assert flagged(model.score(docs)) == list(range(2400))
+
+
+def test_a_toxic_document_copied_a_thousand_times_changes_no_score(spark, root):
+    originals = [prose(number, 80) + " zorkl grumph" * 2 * (number % 10 == 0) for number in range(1000)]
+    rant = " ".join(f"{word}qx zorkl" for word in prose(-1, 400).split())
+
+    def scores(n_copies):
+        folder = f"{root}/{n_copies}"
+        numbered(spark, [*originals, *[rant] * n_copies]).write.parquet(f"{folder}/documents.parquet")
+        labelled = [*range(400), *range(1000, 1000 + n_copies)]
+        labels = [(number, 1, int(number >= 1000 or number % 10 == 0)) for number in labelled]
+        table(spark, "doc_id bigint, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
+        return toxicity_scores(spark, folder).where("doc_id <= 1000")
+
+    among_copies = scores(1000)
+    assert flagged(among_copies) == list(range(0, 1001, 10))
+    assert rows_of(among_copies, "doc_id", "score") == rows_of(scores(5), "doc_id", "score")
