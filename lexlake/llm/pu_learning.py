@@ -20,12 +20,12 @@ class Examples(NamedTuple):
         return np.bincount(self.rows, weights[self.features] * self.values, self.n_rows) + weights[-1]
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.margins(weights))
+        return sigmoid(self.margins(weights))
 
     def risk(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
         """The mean logistic loss if all examples had the label 1 or -1, and its gradient."""
         errors = -label * self.margins(weights)
-        slopes = -label * _sigmoid(errors) / self.n_rows
+        slopes = -label * sigmoid(errors) / self.n_rows
         by_feature = np.bincount(self.features, slopes[self.rows] * self.values, len(weights) - 1)
         return np.logaddexp(0, errors).mean(), np.append(by_feature, slopes.sum())
 
@@ -64,5 +64,5 @@ def fit(
     return weights
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
+def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

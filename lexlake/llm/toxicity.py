@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from lexlake.llm import pu_learning
 from lexlake.llm.corpus import texts
 from lexlake.llm.pu_learning import Examples
-from lexlake.llm.word_features import N_SLOTS, FeatureSet
+from lexlake.llm.word_features import N_SLOTS, Counts, FeatureSet
 from lexlake.plans.joins import fetch, lookup
 from lexlake.plans.scratch import materialize, scratch_scope
 from lexlake.plans.sieve import Sieve
 from lexlake.plans.tasks import map_batches, stream_batches
 
 _SATURATION_WORDS = 50
+_SHORTEST_WINDOW = 128
+_MAX_DISCOUNT = 64
 _SURE_EVIDENCE = math.log(N_SLOTS)
 
 
@@ -51,14 +53,30 @@ class ToxicityModel:
         model = ToxicityModel(self.slots, self.weights)
         return map_batches(
             texts(docs),
-            lambda doc_id, text: (doc_id, model.examples(text).scores(model.weights)),
+            lambda doc_id, text: (doc_id, pu_learning.sigmoid(model.margins(text))),
             "doc_id bigint, score double",
         )
 
+    def margins(self, batch: pa.Array) -> np.ndarray:
+        """The log-odds of each whole text or of its worst passage, so that clean text around one does not hide it.
+
+        Passages are windows that overlap by half and double in size until one holds the text. A long text has more
+        chances of a bad window by accident, so a window's odds are divided by the number of windows of its size.
+        That discount is bounded, because the odds are: otherwise enough clean text would hide any passage.
+        """
+        hits = self._features.find(batch)
+        margins = _as_examples(hits.count()).margins(self.weights)
+        size = _SHORTEST_WINDOW
+        while size < hits.n_words.max(initial=0):
+            for shift in (0, size // 2):
+                rows, counts = hits.windows(size, shift)
+                discount = np.minimum(2 * hits.n_words[rows] / size, _MAX_DISCOUNT)
+                np.maximum.at(margins, rows, _as_examples(counts).margins(self.weights) - np.log(discount))
+            size *= 2
+        return margins
+
     def examples(self, batch: pa.Array) -> Examples:
-        """A feature's value grows with its share of a text's words, so that chance hits in long texts count little."""
-        rows, features, counts, n_words = self._features.count(batch)
-        return Examples(len(batch), rows, features, np.tanh(_SATURATION_WORDS * counts / n_words[rows]))
+        return _as_examples(self._features.count(batch))
 
     @cached_property
     def _features(self) -> FeatureSet:
@@ -94,6 +112,12 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float, training: Trainin
         return ToxicityModel(slots, pu_learning.fit(*examples, len(slots), prior))
 
 
+def _as_examples(counted: Counts) -> Examples:
+    """A feature's value grows with its share of the words, so that chance hits in long texts count little."""
+    rows, features, counts, n_words = counted
+    return Examples(len(n_words), rows, features, np.tanh(_SATURATION_WORDS * counts / n_words[rows]))
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Each ``text`` once. Nearly all texts without a copy stay out of the shuffle."""
     rows = texts(docs).select("text", F.xxhash64("text").alias("hash"))

@@ -26,6 +26,28 @@ class Counts(NamedTuple):
     n_words: np.ndarray
 
 
+class Hits(NamedTuple):
+    """Each occurrence of a feature, with its row and its word's position there, and each row's number of words."""
+
+    rows: np.ndarray
+    positions: np.ndarray
+    features: np.ndarray
+    n_words: np.ndarray
+
+    def count(self) -> Counts:
+        return _count(self.rows << SLOT_BITS | self.features, self.n_words)
+
+    def windows(self, size: int, shift: int) -> tuple[np.ndarray, Counts]:
+        """Cut the rows of over ``size`` words into windows of that size, starting ``shift`` words before the first.
+
+        Gives the row of each window that has a feature, and the counts with one row for each such window.
+        """
+        inside = self.n_words[self.rows] > size
+        places = self.rows[inside] << 32 | (self.positions[inside] + shift) // size
+        windows, numbers = np.unique(places, return_inverse=True)
+        return windows >> 32, _count(numbers << SLOT_BITS | self.features[inside], np.full(len(windows), size))
+
+
 class FeatureSet:
     """Some of the hash slots, numbered in the order given."""
 
@@ -34,17 +56,29 @@ class FeatureSet:
         self._numbers[slots] = np.arange(len(slots))
 
     def count(self, texts: pa.Array) -> Counts:
+        n_words, found = self._scan(texts)
+        rows = np.repeat(np.arange(len(texts)), n_words)
+        return _count(np.concatenate([rows[words] << SLOT_BITS | features for words, features in found]), n_words)
+
+    def find(self, texts: pa.Array) -> Hits:
+        n_words, found = self._scan(texts)
+        words, features = map(np.concatenate, zip(*found))
+        ends = np.cumsum(n_words)
+        rows = np.searchsorted(ends, words, "right")
+        return Hits(rows, words - (ends - n_words)[rows], features, n_words)
+
+    def _scan(self, texts: pa.Array) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """Each text's number of words, and for each sort of feature: the batch's words that have one, and which."""
         content, bounds = contiguous(pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), " " * 8, ""))
         starts, ends = _words(content)
-        n_words = np.diff(np.searchsorted(starts, bounds))
-        rows = np.repeat(np.arange(len(texts)), n_words)
-        cells = []
-        for having, slots in _slots(content, starts, ends):
-            numbers = self._numbers[slots]
-            known = numbers >= 0
-            cells.append(rows[having][known] << SLOT_BITS | numbers[known])
-        distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return Counts(distinct >> SLOT_BITS, distinct & (N_SLOTS - 1), counts, n_words)
+        numbered = ((having, self._numbers[slots]) for having, slots in _slots(content, starts, ends))
+        found = ((np.flatnonzero(having)[numbers >= 0], numbers[numbers >= 0]) for having, numbers in numbered)
+        return np.diff(np.searchsorted(starts, bounds)), found
+
+
+def _count(cells: np.ndarray, n_words: np.ndarray) -> Counts:
+    distinct, counts = np.unique(cells, return_counts=True)
+    return Counts(distinct >> SLOT_BITS, distinct & (N_SLOTS - 1), counts, n_words)
 
 
 def _words(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

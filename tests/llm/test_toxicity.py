@@ -81,3 +81,15 @@ def test_a_toxic_document_copied_a_thousand_times_changes_no_score(spark, root):
     among_copies = scores(1000)
     assert flagged(among_copies) == list(range(0, 1001, 10))
     assert rows_of(among_copies, "doc_id", "score") == rows_of(scores(5), "doc_id", "score")
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    def passage(seed):
+        return " ".join(f"{prose(4 * seed + part, 20)} zorkl" for part in range(4))
+
+    docs = numbered(spark, [prose(number, 84) if number % 5 else passage(number) for number in range(1000)])
+    model = train(docs, docs.where("doc_id % 5 = 0 AND doc_id < 400"), 0.2)
+    clean = prose(-1, 20_000).split()
+    hidden = [" ".join([*clean[:at], passage(5000), *clean[at:]]) for at in (0, 90, 4060, 12_345, 20_000)]
+    scattered = " zorkl ".join(prose(seed, 4000) for seed in range(5))
+    assert flagged(model.score(numbered(spark, [*hidden, " ".join(clean), scattered, None]))) == [0, 1, 2, 3, 4]
