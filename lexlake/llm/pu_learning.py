@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
 
+class HasRisk(Protocol):
+    """Examples, wherever they lie, whose mean loss and gradient can be computed as in ``Examples.risk``."""
+
+    def risk(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]: ...
+
+
 class Examples(NamedTuple):
     """A sparse matrix of feature values with one row per example."""
 
@@ -31,8 +37,8 @@ class Examples(NamedTuple):
 
 
 def fit(
-    positive: Examples,
-    unlabelled: Examples,
+    positive: HasRisk,
+    unlabelled: HasRisk,
     n_features: int,
     prior: float,
     steps: int = 300,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexlake.llm import pu_learning
 from lexlake.llm.corpus import texts
-from lexlake.llm.pu_learning import Examples
+from lexlake.llm.pu_learning import Examples, HasRisk
 from lexlake.llm.word_features import N_SLOTS, Counts, FeatureSet
 from lexlake.plans.joins import fetch, lookup
 from lexlake.plans.scratch import materialize, scratch_scope
@@ -29,16 +29,19 @@ _SURE_EVIDENCE = math.log(N_SLOTS)
 
 @dataclass(frozen=True)
 class Training:
-    """What the classifier is fitted on. Copies of a text count once, and examples are drawn by a hash of their text.
+    """The classifier is fitted on all texts, and at most ``max_positives`` confirmed ones. Copies count once.
 
     Every feature is kept that is commoner among the positives than chance can explain. If those are fewer than
     ``min_features``, the next best fill up; a share ``min_support`` of the positives makes a feature a candidate.
+
+    Vectors of at most ``max_collected_values`` numbers in all are collected, which saves a Spark job in each step of
+    the fit. Larger ones stay on the executors. The weights are the same either way, apart from rounding.
     """
 
     max_positives: int = 10_000
-    max_unlabelled: int = 40_000
     min_features: int = 16
     min_support: float = 0.002
+    max_collected_values: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float, training: Trainin
             return ToxicityModel(np.zeros(0, np.int64), np.array([math.log(odds)]))
         unlabelled = _distinct_texts(docs)
         slots = _telling_slots(positives, unlabelled, prior, training)
-        examples = (_collect(rows, slots) for rows in (positives, _sample(unlabelled, training.max_unlabelled)))
+        examples = (_vectors(rows, slots, training.max_collected_values) for rows in (positives, unlabelled))
         return ToxicityModel(slots, pu_learning.fit(*examples, len(slots), prior))
 
 
@@ -168,7 +171,8 @@ def _document_frequencies(docs: DataFrame, slots: np.ndarray | None) -> tuple[np
     return totals[:-1], int(totals[-1])
 
 
-def _collect(sample: DataFrame, slots: np.ndarray) -> Examples:
+def _vectors(docs: DataFrame, slots: np.ndarray, max_collected_values: int) -> HasRisk:
+    """The feature vectors of all texts, computed and stored once."""
     model = ToxicityModel(slots, np.zeros(len(slots) + 1))
 
     def vectors(lot: pa.Array, text: pa.Array) -> tuple[pa.Array, ...]:
@@ -176,8 +180,36 @@ def _collect(sample: DataFrame, slots: np.ndarray) -> Examples:
         bounds = np.searchsorted(rows, np.arange(n_rows + 1))
         return lot, *(pa.ListArray.from_arrays(bounds, part) for part in (np.int32(features), np.float32(values)))
 
-    hashed = sample.select(F.xxhash64("text").alias("lot"), "text")
-    table = map_batches(hashed, vectors, "lot bigint, features array<int>, values array<float>").toArrow()
-    _, features, values = (column.combine_chunks() for column in table.sort_by("lot").columns)
-    parts = features.value_parent_indices(), features.flatten(), values.flatten()
-    return Examples(len(table), *(part.to_numpy() for part in parts))
+    hashed = docs.select(F.xxhash64("text").alias("lot"), "text")
+    stored = materialize(map_batches(hashed, vectors, "lot bigint, features array<int>, values array<float>"))
+    n_rows, n_values = stored.agg(F.count("*"), F.sum(F.size("features"))).first()
+    if n_rows + n_values > max_collected_values:
+        return _StoredExamples(stored.drop("lot"), n_rows)
+    _, features, values = (column.combine_chunks() for column in stored.toArrow().sort_by("lot").columns)
+    return _from_lists(features, values)
+
+
+@dataclass(frozen=True)
+class _StoredExamples:
+    """A table of ``features, values``. Each task sums its own loss and gradient, and only the totals are collected."""
+
+    vectors: DataFrame
+    n_rows: int
+
+    def risk(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+        def add_up(batches: Iterator[list[pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            totals = np.zeros(len(weights) + 1)
+            for features, values in batches:
+                totals += len(features) * np.append(*_from_lists(features, values).risk(weights, label))
+            yield np.flatnonzero(totals), totals[totals != 0]
+
+        partial_sums = stream_batches(self.vectors, add_up, "term bigint, total double")
+        sums = partial_sums.groupBy("term").agg(F.sum("total").alias("total")).toArrow()
+        means = np.zeros(len(weights) + 1)
+        means[sums["term"].to_numpy()] = sums["total"].to_numpy() / self.n_rows
+        return means[0], means[1:]
+
+
+def _from_lists(features: pa.Array, values: pa.Array) -> Examples:
+    rows = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+    return Examples(len(features), rows, features.flatten().to_numpy(), values.flatten().to_numpy())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -40,7 +41,7 @@ def test_a_stem_is_learned_from_a_few_confirmed_documents_and_found_in_new_forms
     odd = [*((None, text) for text in ODD_TEXTS), (1, text(1)), (2001, prose(1, 200_000))]
     docs = with_clashing_columns(corpus(large, [*((number, text(number)) for number in range(1000)), *odd]))
     confirmed = corpus(large, [(number, None) for number in [*range(0, 300, 5), 0, None, -5]])
-    model = train(docs, confirmed, 0.2, Training(max_positives=40, max_unlabelled=600))
+    model = train(docs, confirmed, 0.2, Training(max_positives=40))
     scores = model.score(docs).collect()
     assert len(scores) == 1000 + len(odd) and all(0 <= row.score <= 1 for row in scores)
     assert sorted(row.doc_id for row in scores if row.score >= 0.7) == list(range(0, 1000, 5))
@@ -93,3 +94,24 @@ def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
     hidden = [" ".join([*clean[:at], passage(5000), *clean[at:]]) for at in (0, 90, 4060, 12_345, 20_000)]
     scattered = " zorkl ".join(prose(seed, 4000) for seed in range(5))
     assert flagged(model.score(numbered(spark, [*hidden, " ".join(clean), scattered, None]))) == [0, 1, 2, 3, 4]
+
+
+def test_every_text_of_a_large_corpus_counts_in_the_unlabelled_risk(spark, monkeypatch):
+    def n_with_features(positive, unlabelled, n_features, prior):
+        # At zero weights each text adds half its value to the gradient, and these texts have values of 1.
+        return 2 * 50_021 * unlabelled.risk(np.zeros(n_features + 1), -1)[1]
+
+    monkeypatch.setattr("lexlake.llm.pu_learning.fit", n_with_features)
+    docs = spark.range(50_021).selectExpr("id AS doc_id", "concat(id, if(id % 7 = 0, ' zorkl', '')) AS text")
+    model = train(docs, docs.where("doc_id % 497 = 0"), 1 / 7)
+    assert model.weights[0] == pytest.approx(len(range(0, 50_021, 7)))
+
+
+def test_vectors_that_stay_on_the_executors_give_the_same_weights(spark, monkeypatch):
+    # Each step is a Spark job, and a few show whether the two ways agree.
+    monkeypatch.setattr("lexlake.llm.pu_learning.fit", partial(fit, steps=3))
+    docs = numbered(spark, [prose(number, 50 + number) + " zorkl" * (number % 5 == 0) for number in range(300)])
+    confirmed = docs.where("doc_id % 10 = 0")
+    collected, stored = (train(docs, confirmed, 0.2, how) for how in (Training(), Training(max_collected_values=300)))
+    assert list(stored.slots) == list(collected.slots) and collected.weights[0] > 0
+    assert stored.weights == pytest.approx(collected.weights, abs=1e-5)
