@@ -13,7 +13,7 @@ from lexlake.llm.byte_bpe import tokenizer_file
 from lexlake.llm.exact_dedup import drop_exact_duplicates
 from lexlake.llm.jobs import BYTE_BPE, SEQUENCE_TOKENS
 from lexlake.llm.near_dedup import drop_near_duplicates
-from lexlake.llm.packing import packing_layout
+from lexlake.llm.packing import packed_pieces
 from lexlake.llm.pii import with_surrogates
 from lexlake.llm.quality import drop_low_quality
 from lexlake.plans.scratch import frees_scratch, materialize
@@ -44,8 +44,8 @@ def pii_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every row, or of each piece of a long one, in sequences of 2,048 tokens."""
-    return packing_layout(docs, tokenizer_file(BYTE_BPE), SEQUENCE_TOKENS)
+    """The token ids of every row, or of each piece of a long one, and their place in sequences of 2,048 tokens."""
+    return packed_pieces(docs, tokenizer_file(BYTE_BPE), SEQUENCE_TOKENS)
 
 
 STAGES = [

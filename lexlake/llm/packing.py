@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexlake.llm.byte_bpe import token_ids, with_checksum
 from lexlake.llm.packing_plan import Placement, plan_packing
 from lexlake.llm.word_cache import ID_TYPE
+from lexlake.plans.ranking import top_k
 from lexlake.plans.running import Running, running
 from lexlake.plans.scratch import materialize, scratch_scope
 
@@ -22,6 +23,19 @@ def packing_layout(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataF
     return pack(with_checksum(cut_pieces(token_ids(docs, tokenizer_path), capacity)), capacity)
 
 
+def packed_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
+    """The columns of ``packing_layout`` and each piece's ``ids``, which is all that ``assemble_sequences`` needs.
+
+    The pieces are placed without their ids, which are stored once and shuffled once to join their places.
+    """
+    key = F.struct("doc_id", "piece", F.unhex(F.sha2("ids", 256)).alias("digest"))
+    pieces = cut_pieces(token_ids(docs, tokenizer_path), capacity)
+    pieces = materialize(pieces.withColumns({"ids_crc32": F.crc32("ids"), "key": key}))
+    places = pack(pieces.drop("ids"), capacity)
+    contents = top_k(pieces, ["key"], ["length"], 1).select("key", "ids")
+    return places.join(contents, "key").drop("key")
+
+
 def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """``doc_id, piece, start, length, ids`` from ``doc_id, ids`` as ``token_ids`` gives them.
 

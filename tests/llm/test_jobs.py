@@ -15,6 +15,7 @@ import pytest
 import corpus_pipeline
 from lexlake.llm import jobs
 from lexlake.llm.licenses import BASE_NOTICES
+from lexlake.llm.packing import assemble_sequences
 from lexlake.plans.scratch import materialize
 from tests.brute_force import read_rows
 from tests.llm.support import corpus, prose, with_clashing_columns
@@ -100,6 +101,11 @@ def check_sequences(rows, data_dir):
     assert {row.doc_id for row in rows} <= texts_in(data_dir).keys()
 
 
+def check_pipeline(rows, data_dir):
+    assert all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in rows)
+    check_sequences(rows, data_dir)
+
+
 def check_best_fit_packing(rows, data_dir):
     expected = []
     for doc_id, text in texts_in(data_dir).items():
@@ -123,7 +129,7 @@ def check_pii_surrogates(rows, data_dir):
 
 
 CHECKS = {
-    corpus_pipeline.run: check_sequences,
+    corpus_pipeline.run: check_pipeline,
     jobs.near_dedup: None,
     jobs.exact_dedup: None,
     jobs.sentence_piece_ids: check_sentence_piece_ids,
@@ -171,3 +177,17 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark):
     ((rewritten, n_chars),) = last_texts
     assert "ann@example" not in rewritten and rewritten.startswith(letter[:-15]) and n_chars == len(rewritten)
     assert rows_of(docs.where("doc_id = 4"), "ids_crc32") == [(zlib.crc32(ids_of(rewritten)),)]
+
+
+def test_training_sequences_can_be_built_from_the_last_stage_alone(spark):
+    rows = [(1, prose(1, 300)), (1, prose(1, 300)), (1, prose(2, 300)), (2, None), (None, prose(3, 3000))]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    packed = materialize(last_stage(spark, corpus(spark, rows), ""))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+
+    expected = []
+    for doc_id, text in rows:
+        ids = ids_of(text or "")
+        expected += [(doc_id, ids[max(end - 4 * 2048, 0) : end]) for end in range(len(ids), 0, -4 * 2048)]
+    found = [(row.doc_id, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect()]
+    assert_same_rows(found, expected)
