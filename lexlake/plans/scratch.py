@@ -54,19 +54,20 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/lexlake/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrame:
     """Write rows to a folder that must not exist yet, and return them as read from there."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute rows once for several consumers.
 
     A written table outlives lost executors, cuts the lineage, and shows the planner its true size. The folder
     that is made for it is removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    Each value of the column ``split_by`` gets files of its own, for consumers that read one value each.
     """
-    return _materialize(rows, _scope.get())
+    return _materialize(rows, _scope.get(), split_by)
 
 
 @contextmanager
@@ -103,9 +104,9 @@ def frees_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return tidy
 
 
-def _materialize(rows: DataFrame, scope: list[_OwnTable] | None) -> DataFrame:
+def _materialize(rows: DataFrame, scope: list[_OwnTable] | None, split_by: str | None = None) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
-    table = write_table(rows, folder)
+    table = write_table(rows, folder, split_by)
     _OwnTable(*locate(rows.sparkSession, folder)).hand_to(scope)
     return table
 
