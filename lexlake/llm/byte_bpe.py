@@ -60,6 +60,20 @@ def batch_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Call
     return encode
 
 
+def encode_texts(definition: str, text: pa.Array) -> pa.Array:
+    """Inside a task: each text's ids under the content of a tokenizer file, as little-endian uint32, without an end."""
+    return _cache(definition).encode(text, _word_starts)
+
+
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes that each id stands for, from the content of a tokenizer file."""
+    parsed = json.loads(definition)
+    _require_byte_level(parsed)
+    as_latin_1 = {ord(character): byte for byte, character in enumerate(_BYTE_CHARACTERS)}
+    entries = {number: entry.translate(as_latin_1) for entry, number in parsed["model"]["vocab"].items()}
+    return [entries.get(number, "").encode("latin-1", "replace") for number in range(max(entries) + 1)]
+
+
 def with_checksum(rows: DataFrame) -> DataFrame:
     """Rows with ``ids_crc32`` in the place of their ``ids``."""
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

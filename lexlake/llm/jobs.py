@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from lexlake.llm import quality, sentence_pieces, toxicity
 from lexlake.llm.byte_bpe import tokenizer_file, with_checksum
 from lexlake.llm.exact_dedup import exact_duplicates
+from lexlake.llm.fill_in_middle import Infilling, rearrange, restore
 from lexlake.llm.licenses import BASE_NOTICES, find_notices
+from lexlake.llm.line_dedup import drop_frequent_lines
 from lexlake.llm.near_dedup import Similarity, near_duplicates
 from lexlake.llm.packing import packing_layout
 from lexlake.llm.pii import pseudonymize
+from lexlake.llm.token_alignment import TokenAligner
 from lexlake.llm.token_store import TokenStore
 from lexlake.llm.warc_reader import assemble_captures, read_records, with_originals
 from lexlake.llm.warc_writer import write_archives
-from lexlake.plans.scratch import materialize, scratch_folder, scratch_scope
+from lexlake.plans.scratch import materialize, scratch_folder, scratch_scope, write_table
 from lexlake.plans.sizing import use_all_cores
 from lexlake.sources.tables import read_table
 
@@ -138,5 +141,37 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", F.size("spans").cast("bigint").alias("n_replaced"), "spans")
 
 
+def fill_in_middle(
+    spark: SparkSession, data_dir: str, seed: int = 7, percent: int = 100, spm_percent: int = 50
+) -> DataFrame:
+    """Move a run of each document's lines to its end, undo that again, and give the digests of both texts."""
+    infilling = Infilling(seed, percent, spm_percent)
+    outputs = rearrange(_documents(spark, data_dir), infilling).withColumnRenamed("n_units", "n")
+    described = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256"]
+    restored = restore(outputs.withColumn("output_sha256", F.sha2("output", 256)), infilling, described)
+    return restored.select(*described, F.sha2("text", 256).alias("restored_sha256"))
+
+
+def line_dedup(
+    spark: SparkSession, data_dir: str, min_documents: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """Remove the lines that ``min_documents`` documents share. ``output_dir`` keeps the record of all lines."""
+    cleaned = drop_frequent_lines(read_table(spark, data_dir, "documents"), min_documents, folder=output_dir)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers. ``output_dir`` gets the count of every linked pair of ids."""
+    aligner = TokenAligner(spark, *(tokenizer_file(name, tokenizer_dir) for name in (BYTE_BPE, PIECE_MODEL)))
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    aligned = materialize(aligner.align(_documents(spark, data_dir)).withColumn("groups_sha256", digest).drop("groups"))
+    counts, sizes = aligner.link_counts(aligned), ["doc_id", "n_a", "n_b", "n_groups"]
+    counts = write_table(counts, output_dir) if output_dir else counts
+    scored = aligner.score(aligned, counts, [*sizes, "groups_sha256"])
+    return scored.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"), ["doc_id"])

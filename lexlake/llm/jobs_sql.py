@@ -1,4 +1,4 @@
-"""What the deduplication jobs return, in DuckDB SQL."""
+"""What the deduplication and fill-in-the-middle jobs return, in DuckDB SQL."""
 
 EXACT_DEDUP = r"""
 WITH normalized AS (
@@ -28,3 +28,37 @@ reached AS (
     SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one))
 SELECT doc_id, n_shingles, min(one) AS component_id, doc_id = min(one) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+FILL_IN_MIDDLE = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256('7:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS lots
+    FROM documents),
+parts AS (
+    SELECT *, least(lots[1] % (n + 1), lots[2] % (n + 1)) AS low,
+        greatest(lots[1] % (n + 1), lots[2] % (n + 1)) AS high,
+        coalesce(array_to_string(lines[1:low], ''), '') AS prefix,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(lines[high + 1:n], ''), '') AS suffix,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN lots[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN whole
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts"""
+
+LINE_DEDUP = r"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+numbered AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS number FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM numbered),
+verdicts AS (SELECT key, key != '' AND count(DISTINCT doc_id) >= 10 AS goes FROM keyed GROUP BY key)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '')) AS kept_sha256
+FROM keyed JOIN verdicts USING (key) GROUP BY doc_id"""

@@ -48,6 +48,11 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     return map_batches(rows, lambda doc_id, ids: (doc_id, _codec(model.value).decode(ids)), schema)
 
 
+def encode_texts(model: bytes, text: pa.Array) -> pa.ListArray:
+    """Inside a task: each text's ids under the content of a model file."""
+    return _codec(model).encode(text)
+
+
 class _Codec:
     def __init__(self, model: bytes):
         self._model = PieceModel(model)

@@ -21,6 +21,7 @@ from tests.brute_force import read_rows
 from tests.llm.support import corpus, prose, with_clashing_columns
 from tests.llm.test_quality import base_measurements
 from tests.llm.test_sentence_pieces import LIBRARY
+from tests.llm.test_token_alignment import plain_scores
 from tests.llm.test_token_store import ids_of
 from tests.support import assert_same_rows, rows_of, run_sql, sql_of
 
@@ -128,6 +129,12 @@ def check_pii_surrogates(rows, data_dir):
         assert not any(mention in new for mention in personal.findall(old))
 
 
+def check_token_alignment(rows, data_dir):
+    expected = plain_scores(texts_in(data_dir).items())
+    digested = [(*row, groups and hashlib.sha256(groups.encode()).hexdigest()) for *row, groups in expected]
+    assert_same_rows(rows, digested)
+
+
 CHECKS = {
     corpus_pipeline.run: check_pipeline,
     jobs.near_dedup: None,
@@ -140,6 +147,9 @@ CHECKS = {
     jobs.quality_rules: check_quality_rules,
     jobs.best_fit_packing: check_best_fit_packing,
     jobs.pii_surrogates: check_pii_surrogates,
+    jobs.fill_in_middle: None,
+    jobs.line_dedup: None,
+    jobs.token_alignment: check_token_alignment,
 }
 
 
