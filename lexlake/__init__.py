@@ -7,11 +7,12 @@ from lexlake.schema import TITLE_AND_BODY, Field, IndexSchema
 from lexlake.search.index import CorpusIndex, SearchIndex
 from lexlake.search.matching import match_any
 from lexlake.search.ranked import batch_search, relevance_score, search_topk
-from lexlake.session import build_session
+from lexlake.session import build_session, streaming_session
 from lexlake.sources.identity import ChangedInputError
 from lexlake.storage.index_reader import IndexReader, Snapshot, open_snapshot
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import read_published
+from lexlake.streaming.sink import StreamTable
 
 __all__ = [
     "TITLE_AND_BODY",
@@ -25,6 +26,7 @@ __all__ = [
     "IndexWriter",
     "SearchIndex",
     "Snapshot",
+    "StreamTable",
     "batch_search",
     "build_session",
     "current_documents",
@@ -34,4 +36,5 @@ __all__ = [
     "read_published",
     "relevance_score",
     "search_topk",
+    "streaming_session",
 ]

@@ -1,19 +1,19 @@
 """The streaming jobs, run over stored logs.
 
 A log lands in ``deliveries`` instalments. After each one the job starts from its saved progress, catches up and
-stops, as it would under a scheduler. Run again in the same folder, it takes in what the log has gained since.
-For a live source, start the classes of ``lexlake.streaming`` directly.
+stops, as it would under a scheduler; at the end its output is compacted. Run again in the same folder, it takes in
+what the log has gained since. For a live source, start the classes of ``lexlake.streaming`` directly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexlake.jobs.inputs import per_saved_search, saved_queries, with_hex
 from lexlake.plans.scratch import frees_scratch, scratch_folder
+from lexlake.session import streaming_session
 from lexlake.sources.replay import LogReplay
 from lexlake.sources.tables import read_table
 from lexlake.storage.index_writer import IndexWriter
@@ -24,10 +24,17 @@ from lexlake.streaming.requests import FetchAttribution, Search, Sessions, Traff
 
 
 @frees_scratch
-def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
-    """Index the feed with one commit per micro-batch, and return the postings after the last."""
+def stream_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3, max_segments: int = 16
+) -> DataFrame:
+    """Index the feed with one commit per micro-batch, and return the postings after the last.
+
+    The indexes are compacted only once they have more than ``max_segments`` segments.
+    """
     job = IndexIngest(spark, output_dir or scratch_folder(spark, "ingest"))
-    _replay(job, data_dir, deliveries, ["doc_feed"])
+    _replay(job, data_dir, deliveries, ["doc_feed"], compact=False)
+    if len(job.writer.snapshot().segments) > max_segments:
+        job.compact()
     return job.writer.snapshot().postings
 
 
@@ -96,23 +103,20 @@ def stream_fetch_attribution(
 ) -> DataFrame:
     """Pair each fetch with the search that it followed within ten minutes."""
     job = FetchAttribution(spark, output_dir or scratch_folder(spark, "attribution"))
-    _replay(job, data_dir, deliveries, ["search_requests", "doc_fetches"], job.both)
+    _replay(job, data_dir, deliveries, ["search_requests", "doc_fetches"])
     return job.table("pairs")
 
 
-def _replay(
-    job: StreamJob,
-    data_dir: str,
-    deliveries: int,
-    tables: list[str],
-    combine: Callable[..., DataFrame] = lambda stream: stream,
-) -> None:
-    logs = [LogReplay(job.spark, data_dir, name, f"{job.folder}/inbox/{name}", deliveries) for name in tables]
+def _replay(job: StreamJob, data_dir: str, deliveries: int, tables: list[str], compact: bool = True) -> None:
+    session = streaming_session(job.spark)
+    logs = [LogReplay(session, data_dir, name, f"{job.folder}/inbox/{name}", deliveries) for name in tables]
 
     def catch_up() -> None:
-        job.start(combine(*(log.stream() for log in logs))).awaitTermination()
+        job.start(*(log.stream() for log in logs)).awaitTermination()
 
     if all(log.has_delivered() for log in logs):
         catch_up()
     for _ in zip_longest(*(log.deliver() for log in logs)):
         catch_up()
+    if compact:
+        job.compact()

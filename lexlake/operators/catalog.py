@@ -91,11 +91,23 @@ def metadata_upsert(metadata: DataFrame, writes: DataFrame) -> DataFrame:
 
     ``outcome`` says whether each entry was ``inserted``, ``replaced`` or left ``untouched``.
     """
-    existing = metadata.dropDuplicates(FILE_KEY).select(*FILE_KEY, F.col("content").alias("old"))
-    written = latest(writes, FILE_KEY).select(*FILE_KEY, F.col("content").alias("new"))
-    outcome = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "untouched").otherwise("replaced")
-    return existing.join(written, FILE_KEY, "full").select(
-        *FILE_KEY, F.coalesce("new", "old").alias("content"), outcome.alias("outcome")
+    return overwrite_entries(unwritten(metadata), latest(writes, FILE_KEY)).drop("last_seq")
+
+
+def unwritten(metadata: DataFrame) -> DataFrame:
+    """Each entry once, with the ``outcome`` and ``last_seq`` that it has before any write."""
+    entries = metadata.dropDuplicates(FILE_KEY)
+    return entries.selectExpr(*FILE_KEY, "content", "'untouched' AS outcome", "bigint(NULL) AS last_seq")
+
+
+def overwrite_entries(entries: DataFrame, writes: DataFrame) -> DataFrame:
+    """Entries with an ``outcome`` and a ``last_seq``, after at most one valid write to each key."""
+    written = writes.selectExpr(*FILE_KEY, "content AS written", "seq")
+    return entries.join(written, FILE_KEY, "full").selectExpr(
+        *FILE_KEY,
+        "coalesce(written, content) AS content",
+        "if(outcome = 'untouched' AND written IS NOT NULL, 'replaced', coalesce(outcome, 'inserted')) AS outcome",
+        "coalesce(seq, last_seq) AS last_seq",
     )
 
 

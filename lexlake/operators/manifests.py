@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +79,30 @@ def manifest_summary(directories: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def write_manifests(indexes: DataFrame, segments: DataFrame, schema: IndexSchema) -> DataFrame:
-    """A metadata entry for each distinct ``index_id``, listing its rows of ``segment_id, max_doc, deleted_docs``."""
-    listed = segments.groupBy("index_id").agg(F.sort_array(F.collect_list(F.struct(*_SEGMENT_MEMBERS))).alias("listed"))
-    fields = (F.struct(F.lit(each.name).alias("name"), F.lit(each.stored).alias("stored")) for each in schema.fields)
-    manifest = F.struct(F.coalesce("listed", F.array()).alias("segments"), F.array(*fields).alias("schema"))
-    content = F.to_json(manifest).cast("binary").alias("content")
-    return indexes.join(listed, "index_id", "left").select("index_id", F.lit(MANIFEST_PATH).alias("path"), content)
+    """A metadata entry for each distinct ``index_id``, with the schema and the index's rows of ``segments``.
+
+    Those have ``segment_id, max_doc, deleted_docs``, and in ``deletes`` the tables that name the deleted documents.
+    """
+    entry = F.struct(*_SEGMENT_MEMBERS, "deletes")
+    listed = segments.groupBy("index_id").agg(F.to_json(F.sort_array(F.collect_list(entry))).alias("listed"))
+    declared = json.dumps([asdict(field) for field in schema.fields], separators=(",", ":"))
+    manifest = F.format_string(
+        '{"segments":%s,"schema":%s,"positions":%s}',
+        F.coalesce("listed", F.lit("[]")),
+        F.lit(declared),
+        F.lit(schema.positions),
+    )
+    entries = F.lit(MANIFEST_PATH).alias("path"), manifest.cast("binary").alias("content")
+    return indexes.join(listed, "index_id", "left").select("index_id", *entries)
+
+
+def listed_segments(metadata: DataFrame) -> DataFrame:
+    """The ``segments`` from which ``write_manifests`` made some entries. Any other manifest fails the job."""
+    shape = "segments array<struct<segment_id: string, max_doc: bigint, deleted_docs: bigint, deletes: array<string>>>"
+    segments = F.from_json(F.col("content").cast("string"), shape)["segments"]
+    foreign = F.raise_error(F.concat(F.lit("not a manifest of stored segments: index "), "index_id"))
+    own = bind(segments, lambda each: F.when(F.forall(each["deletes"], F.isnotnull), each).otherwise(foreign))
+    return metadata.where(F.col("path") == MANIFEST_PATH).select("index_id", F.inline(own))
 
 
 def _parsed(metadata: DataFrame, path: str) -> DataFrame:

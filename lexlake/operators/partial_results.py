@@ -23,13 +23,8 @@ def _totals(rows: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
     return sums.where(" OR ".join(f"{name} != 0" for name in counts))
 
 
-def _aggregated(rows: DataFrame, keys: list[str], aggregates: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
-
-
 _WAYS = {
     "latest": latest,
     "totals": _totals,
-    "aggregated": _aggregated,
     "sessions": lambda spans, gap_micros: merge_sessions(spans, timedelta(microseconds=gap_micros)),
 }

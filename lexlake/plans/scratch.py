@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import wraps
+from functools import cache, wraps
 from itertools import compress
 from typing import NamedTuple, ParamSpec, TypeVar
 
@@ -49,25 +49,32 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="lexlake-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_folder()
     return f"{root.rstrip('/')}/lexlake/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrame:
+@cache
+def _local_folder() -> str:
+    """Stands in for the shared folder when driver and executors are one process."""
+    return tempfile.mkdtemp(prefix="lexlake-")
+
+
+def write_table(
+    rows: DataFrame, folder: str, split_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
     """Write rows to a folder that must not exist yet, and return them as read from there."""
     rows.write.parquet(folder, partitionBy=split_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
-    """Compute rows once for several consumers.
+def materialize(rows: DataFrame, split_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once for several consumers, in their own session or in that of a ``reader``.
 
     A written table outlives lost executors, cuts the lineage, and shows the planner its true size. The folder
     that is made for it is removed when the enclosing ``scratch_scope`` ends, or else with the application.
     Each value of the column ``split_by`` gets files of its own, for consumers that read one value each.
     """
-    return _materialize(rows, _scope.get(), split_by)
+    return _materialize(rows, _scope.get(), split_by=split_by, reader=reader)
 
 
 @contextmanager
@@ -104,9 +111,9 @@ def frees_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return tidy
 
 
-def _materialize(rows: DataFrame, scope: list[_OwnTable] | None, split_by: str | None = None) -> DataFrame:
+def _materialize(rows: DataFrame, scope: list[_OwnTable] | None, **options) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
-    table = write_table(rows, folder, split_by)
+    table = write_table(rows, folder, **options)
     _OwnTable(*locate(rows.sparkSession, folder)).hand_to(scope)
     return table
 

@@ -16,9 +16,26 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# State that is never retired has to lie on disk, and a batch should upload only what it has changed.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Results never depend on these settings, so any other session works too."""
     builder = SparkSession.builder.appName("lexlake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session with the ``STREAMING_SETTINGS`` that it does not set itself. It stays as it is."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in STREAMING_SETTINGS.items():
+        if copy.conf.get(name, None) is None:
+            copy.conf.set(name, value)
+    return copy

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -21,7 +22,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._files, self._root = locate(spark, path)
-        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._jvm = spark._jvm
 
     def uri(self) -> str:
         """The folder's full address, with the session's default file system filled in."""
@@ -32,10 +33,11 @@ class Folder:
 
     def names(self, pattern: str = "[!.]*") -> list[str]:
         """The sorted names of the entries that match a glob pattern, by default all that are not hidden."""
-        if not self.exists():
-            return []
-        entries = self._files.listStatus(self._root, self._name_filter(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def count(self, pattern: str = "[!.]*") -> int:
+        """The number of ``names``, without fetching them from the JVM."""
+        return len(self._entries(pattern))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
@@ -63,5 +65,9 @@ class Folder:
         if not self._files.rename(draft, self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
+        name_filter = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._files.listStatus(self._root, name_filter) if self.exists() else []
+
     def _entry(self, name: str) -> JavaObject:
         return self._root.suffix(f"/{name}")

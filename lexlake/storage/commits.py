@@ -1,4 +1,4 @@
-"""Numbered commit files, each of which says which written data is visible."""
+"""Publish markers. The small file ``<root>/_commits/<number>.<label>.json`` says which written data is visible."""
 
 from __future__ import annotations
 
@@ -27,51 +27,41 @@ def check_label(label: str) -> None:
 
 
 class CommitLog:
-    """The commits under ``<root>/_commits``. A label names a commit's batch, so that a replay can be noticed.
+    """The markers under a root. A label names a commit's batch, so that a replay can be noticed.
 
     There is no lock: a root must have one writer at a time. A second one is noticed unless both publish at the
     same instant.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._folder = spark, Folder(spark, f"{root}/_commits")
-        self._n_known = 0
+        self._folder = Folder(spark, f"{root}/_commits")
 
-    def __len__(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the end and the folder is never listed."""
-        step = 1
-        while step:
-            found = self._folder.has(_file_name(self._n_known + step - 1))
-            self._n_known, step = (self._n_known + step, 2 * step) if found else (self._n_known, step // 2)
-        return self._n_known
+    def labels(self) -> list[str]:
+        return [name.split(".")[1] for name in self._folder.names()]
 
     def latest(self) -> Commit | None:
-        return self.get(length - 1) if (length := len(self)) else None
+        return self.get(length - 1) if (length := self._folder.count()) else None
 
     def get(self, number: int) -> Commit:
-        if not self._folder.has(_file_name(number)):
+        if (commit := self._matching(f"{number:012d}.*")) is None:
             raise LookupError(f"{self._folder.path} has no commit {number}")
-        return Commit(number, **self._folder.read_json(_file_name(number)))
+        return commit
 
     def find(self, label: str) -> Commit | None:
-        """The commit with a label. Before it is published, a label notes down the number that it is about to take."""
-        commits = (self.get(int(number)) for number in self._claims(label).names() if int(number) < len(self))
-        return next((commit for commit in commits if commit.label == label), None)
+        check_label(label)
+        return self._matching(f"*.{label}.json")
 
     def publish(self, parent: Commit | None, label: str, content: dict) -> Commit:
         """Publish the successor of ``parent``, which must still be the latest commit."""
-        number, claims = 0 if parent is None else parent.number + 1, self._claims(label)
-        if len(self) != number:
+        check_label(label)
+        number = 0 if parent is None else parent.number + 1
+        if self._folder.count(f"{number:012d}.*"):
             raise ConcurrentCommitError(f"commit {number} of {self._folder.path} already exists")
-        if not claims.has(str(number)):
-            claims.create(str(number), b"")
-        self._folder.create_json(_file_name(number), {"label": label, "content": content})
+        self._folder.create_json(f"{number:012d}.{label}.json", content)
         return Commit(number, label, content)
 
-    def _claims(self, label: str) -> Folder:
-        check_label(label)
-        return Folder(self._spark, f"{self._folder.path}/labels/{label}")
-
-
-def _file_name(number: int) -> str:
-    return f"{number:012d}.json"
+    def _matching(self, pattern: str) -> Commit | None:
+        if not (names := self._folder.names(pattern)):
+            return None
+        number, label, _ = names[0].split(".")
+        return Commit(int(number), label, self._folder.read_json(names[0]))

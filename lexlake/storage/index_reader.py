@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,12 @@ class Snapshot(TableIndex):
         within = [each for each in index_ids if self._index_ids is None or each in self._index_ids]
         return self if within == self._index_ids else Snapshot(self._folder, self.commit, within)
 
+    def addition(self) -> Snapshot:
+        """Just the segments and retired versions that this commit has and the one before it had not."""
+        before, now = self._folder.log.get(self.commit.number - 1).content, self.commit.content
+        added = {name: sorted(set(now[name]) - set(before[name])) for name in ("segments", "retired", "rejected")}
+        return Snapshot(self._folder, replace(self.commit, content=now | added), self._index_ids)
+
     @cached_property
     def written_versions(self) -> DataFrame:
         """Every version in the visible segments, the retired ones too."""
@@ -130,8 +137,8 @@ class Snapshot(TableIndex):
 
     @cached_property
     def retired(self) -> DataFrame:
-        """The keys and lengths of the written versions that others have overtaken."""
-        schema = f"{VERSIONS_SCHEMA}, segment string"
+        """The keys and lengths of the written versions that others have overtaken, and the table that says so."""
+        schema = f"{VERSIONS_SCHEMA}, segment string, retired_in string"
         folders = [self._folder.retired_table(name) for name in self.commit.content["retired"]]
         if not folders:
             return empty_table(self._spark, schema)

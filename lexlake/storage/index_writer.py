@@ -25,8 +25,6 @@ from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, check_label
 from lexlake.storage.index_reader import VERSION_KEY, IndexFolder, IndexReader, Snapshot, is_packed, new_segment_id
 
-SEGMENTS_PER_MERGE = 8
-
 
 class IndexWriter:
     """The one writer of all indexes under a root, which it creates if need be.
@@ -41,8 +39,8 @@ class IndexWriter:
         self._folder = IndexFolder(spark, root)
         self._log = self._folder.log
         self._staged = Folder(spark, f"{root}/_staged")
-        if not len(self._log):
-            empty = {"schema": asdict(schema), "segments": [], "merges": [], "retired": [], "rejected": []}
+        if self._log.latest() is None:
+            empty = {"schema": asdict(schema), "segments": [], "retired": [], "rejected": []}
             self._log.publish(None, "_create", empty)
         elif (existing := self.snapshot().schema) != schema:
             raise ValueError(f"the indexes under {root} were created with another schema: {existing}")
@@ -50,6 +48,10 @@ class IndexWriter:
     def snapshot(self) -> Snapshot:
         return self._folder.snapshot()
 
+    def labels(self) -> list[str]:
+        """The labels of all commits, in order. The writer's own start with an underscore."""
+        return self._log.labels()
+
     def reader(self) -> IndexReader:
         """A reader that shares this writer's listings of the segments."""
         return IndexReader(self._spark, self._folder)
@@ -107,17 +109,21 @@ class IndexWriter:
         """Stage several batches by label. Staging does not depend on commits, so they run side by side."""
         run_together(self._spark, *(partial(self.stage, batch, label, **options) for label, batch in batches.items()))
 
-    def commit(self, label: str) -> Snapshot:
-        """Publish a staged batch, unless it is published already, and return the snapshot of its commit."""
+    def commit(self, label: str, overtaken: DataFrame | None = None) -> Snapshot:
+        """Publish a staged batch, unless it is published already, and return the snapshot of its commit.
+
+        A caller that knows which versions are ``overtaken``, as rows like ``Snapshot.retired``, saves the search.
+        """
         if published := self._log.find(label):
             return Snapshot(self._folder, published)
         if not self._staged.has(label):
             raise LookupError(f"no batch has been staged as {label!r}")
         parent, staged = self._log.latest(), self._staged.read_json(label)
-        added = {"segments": staged["segment"], "merges": 0, "rejected": staged["segment"]}
-        content = parent.content | {name: [*parent.content[name], value] for name, value in added.items()}
+        added = {name: [*parent.content[name], staged["segment"]] for name in ("segments", "rejected")}
+        content = parent.content | added
         if parent.content["segments"] or staged["keeps_versions"]:
-            overtaken = self._overtaken(replace(parent, content=content), staged)
+            if overtaken is None:
+                overtaken = self._overtaken(replace(parent, content=content), staged)
             content["retired"] = [*content["retired"], self._write_retired(overtaken)]
         return Snapshot(self._folder, self._log.publish(parent, label, content))
 
@@ -128,12 +134,12 @@ class IndexWriter:
             return Snapshot(self._folder, published)
         parent, segment = self._log.latest(), new_segment_id(packed=False)
         self._copy_segment(segment, versions, postings)
-        loaded = {"segments": [segment], "merges": [0], "retired": [], "rejected": [], "input": fingerprint(versions)}
+        loaded = {"segments": [segment], "retired": [], "rejected": [], "input": fingerprint(versions)}
         return Snapshot(self._folder, self._log.publish(parent, label, parent.content | loaded))
 
     def pending(self) -> list[str]:
         """The labels of batches that were written in full but never published."""
-        return [label for label in self._staged.names() if not self._log.find(label)]
+        return sorted(set(self._staged.names()) - set(self.labels()))
 
     def recover(self) -> Snapshot:
         """After a restart, publish every pending batch once. Half-written ones stay invisible."""
@@ -150,34 +156,10 @@ class IndexWriter:
         old = self.snapshot()
         if len(old.segments) <= 1 and not old.commit.content["retired"]:
             return old
-        return self._merge(old, n_kept=0, packed=False)
-
-    def merge_recent(self) -> Snapshot:
-        """Merge each run of ``SEGMENTS_PER_MERGE`` incremental segments that have been merged equally often.
-
-        Called after every append, this keeps the segments few and rewrites a posting a logarithmic number of times.
-        """
-        snapshot = self.snapshot()
-        while (n_kept := len(snapshot.segments) - SEGMENTS_PER_MERGE) >= 0:
-            run, merges = snapshot.segments[n_kept:], snapshot.commit.content["merges"][n_kept:]
-            if len(set(merges)) > 1 or not all(map(is_packed, run)):
-                break
-            snapshot = self._merge(snapshot, n_kept, packed=True)
-        return snapshot
-
-    def _merge(self, old: Snapshot, n_kept: int, packed: bool) -> Snapshot:
-        """Publish a commit in which all but the first ``n_kept`` segments have become one."""
-        kept, segment, content = old.segments[:n_kept], new_segment_id(packed), old.commit.content
-        is_kept = F.col("segment").isin(kept)
-        postings = old.without_retired(old.written_postings)
-        self._copy_segment(segment, old.versions.where(~is_kept), postings.where(~is_kept))
-        merged = {
-            "segments": [*kept, segment],
-            "merges": [*content["merges"][:n_kept], content["merges"][n_kept] + 1],
-            "retired": [self._write_retired(old.retired.where(is_kept))] if kept else [],
-            "rejected": content["rejected"] if packed else [],
-        }
-        return Snapshot(self._folder, self._log.publish(old.commit, f"_merge-{segment}", content | merged))
+        segment = new_segment_id(packed=False)
+        self._copy_segment(segment, old.versions, old.without_retired(old.written_postings))
+        content = old.commit.content | {"segments": [segment], "retired": [], "rejected": []}
+        return Snapshot(self._folder, self._log.publish(old.commit, f"_compact-{segment}", content))
 
     def _index_batch(self, segment: str, changes: DataFrame, keep_versions: bool) -> None:
         """All tables inherit the partitions of the text, so no posting is ever shuffled."""
@@ -220,7 +202,8 @@ class IndexWriter:
 
     def _write_retired(self, versions: DataFrame) -> str:
         name = uuid.uuid4().hex
-        versions.sortWithinPartitions(*DOCUMENT_KEY).write.parquet(self._folder.retired_table(name))
+        named = versions.withColumn("retired_in", F.lit(name))
+        named.sortWithinPartitions(*DOCUMENT_KEY).write.parquet(self._folder.retired_table(name))
         return name
 
     def _overtaken(self, draft: Commit, staged: dict) -> DataFrame:

@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexlake.operators.partial_results import combine
 from lexlake.plans.scratch import run_together
+from lexlake.plans.sizing import shuffle_width
+from lexlake.sources.folders import Folder
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import CommitLog
 
-PARTS_PER_FOLD = 8
-
 
 class TableStore:
     """Each table is a list of folders, its parts. A store shows the commit it was opened on, or its own last.
 
-    A table whose parts are partial results has one of the ``rules`` of ``combine``, which is published with it.
+    A table that is ``hashed_by`` some keys has one part per hash partition, so that a change to a few keys rewrites a
+    few parts. It gets as many as the session has shuffle partitions when it is first written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], rules: Mapping | None = None):
-        self._spark, self._root, self._schemas, self._rules = spark, root, schemas, rules or {}
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, str],
+        hashed_by: Mapping[str, Sequence[str]] | None = None,
+    ):
+        self._spark, self._root, self._schemas, self._hashed_by = spark, root, schemas, hashed_by or {}
         self._log = CommitLog(spark, root)
         self._head = self._log.latest()
 
@@ -32,47 +39,67 @@ class TableStore:
         return self._log.find(label) is not None
 
     def has_parts(self, name: str) -> bool:
-        return bool(self._parts()[name])
-
-    def read(self, name: str, as_of: str | None = None) -> DataFrame:
-        return self._read_parts(name, (self._log.find(as_of).content if as_of else self._parts()).get(name, []))
-
-    def commit(self, label: str, append: Mapping | None = None, replace: Mapping | None = None) -> None:
-        """Write rows for some tables by name, side by side, and then publish all of them at once."""
-        changes = {**(append or {}), **(replace or {})}
-        written = run_together(self._spark, *(partial(self._write_part, *change) for change in changes.items()))
-        parts = self._parts()
-        for name, part in zip(changes, written):
-            parts[name] = [part] if name in (replace or {}) else [*parts[name], part]
-        self._head = self._log.publish(self._head, label, parts)
-
-    def fold(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep a table's parts few by merging each run of equally often merged parts into one.
-
-        A row is rewritten a logarithmic number of times, so a batch never pays for the whole table.
+        return bool(self._parts(name))
+
+    def partitions_of(self, name: str, keys: DataFrame) -> list[int]:
+        """The partitions of a hashed table in which some keys lie."""
+        return sorted(row[0] for row in keys.select(self._partition(name)).distinct().collect())
+
+    def read(self, name: str, as_of: str | None = None, partitions: Sequence[int] | None = None) -> DataFrame:
+        """A table, or some ``partitions`` of a hashed one, now or as of the commit with a label."""
+        parts = self._parts(name, as_of)
+        chosen = parts if partitions is None or not parts else [parts[number] for number in partitions]
+        return _read_parts(self._spark, self._root, self._schemas[name], chosen)
+
+    def commit(
+        self,
+        label: str,
+        append: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame] | None = None,
+        within: Mapping[str, Sequence[int] | None] | None = None,
+    ) -> None:
+        """Write rows for some tables by name, side by side, and then publish all of them at once.
+
+        A hashed table can be replaced just ``within`` some partitions, and must then get all the rows of those.
         """
-        while True:
-            run = self._parts()[name][-PARTS_PER_FOLD:]
-            if len(run) < PARTS_PER_FOLD or run[0]["folds"] != run[-1]["folds"]:
-                return
-            folded = self._write_part(name, merge(self._read_parts(name, run)), run[0]["folds"] + 1)
-            parts = self._parts()
-            parts[name] = [*parts[name][:-PARTS_PER_FOLD], folded]
-            self._head = self._log.publish(self._head, f"fold-{uuid.uuid4().hex}", parts)
-
-    def _parts(self) -> dict[str, list[dict]]:
-        return {name: [] for name in self._schemas} | (self._head.content if self._head else {})
-
-    def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
-        if not parts:
-            return empty_table(self._spark, self._schemas[name])
-        folders = (f"{self._root}/{part['folder']}" for part in parts)
-        return self._spark.read.schema(self._schemas[name]).parquet(*folders)
-
-    def _write_part(self, name: str, rows: DataFrame, folds: int = 0) -> dict:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.to(StructType.fromDDL(self._schemas[name])).write.parquet(f"{self._root}/{folder}")
-        return {"folder": folder, "folds": folds, "rule": self._rules.get(name)}
+        append, replace, within = append or {}, replace or {}, within or {}
+        if hashed := append.keys() & self._hashed_by.keys():
+            raise ValueError(f"hashed tables are replaced, not appended to: {sorted(hashed)}")
+        changes, content = {**append, **replace}, dict(self._head.content) if self._head else {}
+        written = run_together(self._spark, *(partial(self._write, *change) for change in changes.items()))
+        for name, parts in zip(changes, written):
+            if name in append:
+                parts = self._parts(name) + parts
+            elif within.get(name) is not None:
+                rewritten = set(within[name])
+                parts = [parts[number] if number in rewritten else old for number, old in enumerate(self._parts(name))]
+            content[name] = {"schema": self._schemas[name], "parts": parts}
+        self._head = self._log.publish(self._head, label, content)
+
+    def _parts(self, name: str, as_of: str | None = None) -> list[str | None]:
+        commit = self._log.find(as_of) if as_of else self._head
+        return commit.content[name]["parts"] if commit and name in commit.content else []
+
+    def _n_partitions(self, name: str) -> int:
+        return len(self._parts(name)) or shuffle_width(self._spark)
+
+    def _partition(self, name: str) -> Column:
+        return F.pmod(F.hash(*self._hashed_by[name]), F.lit(self._n_partitions(name)))
+
+    def _write(self, name: str, rows: DataFrame) -> list[str | None]:
+        """The new parts. A hash partition without rows has none."""
+        folder, typed = f"{name}/{uuid.uuid4().hex}", rows.to(StructType.fromDDL(self._schemas[name]))
+        if name not in self._hashed_by:
+            typed.write.parquet(f"{self._root}/{folder}")
+            return [folder]
+        # A shuffle deals rows out by the same hash, so each task writes one partition.
+        dealt = typed.repartition(self._n_partitions(name), *self._hashed_by[name])
+        dealt.withColumn("partition", self._partition(name)).write.parquet(
+            f"{self._root}/{folder}", partitionBy="partition"
+        )
+        filled = set(Folder(self._spark, f"{self._root}/{folder}").names())
+        names = (f"partition={number}" for number in range(self._n_partitions(name)))
+        return [f"{folder}/{each}" if each in filled else None for each in names]
 
 
 def publish_tables(root: str, label: str | None = None, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -85,9 +112,13 @@ def publish_tables(root: str, label: str | None = None, **tables: DataFrame) ->
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the latest commit under ``root``. The partial results of a stream's batches come combined."""
+    """A table of the latest commit under ``root``."""
     head = CommitLog(spark, root).latest()
-    if head is None or not head.content.get(name):
+    if head is None or name not in head.content:
         raise FileNotFoundError(f"no table {name!r} has been published under {root}")
-    parts = head.content[name]
-    return combine(spark.read.parquet(*(f"{root}/{part['folder']}" for part in parts)), parts[-1]["rule"])
+    return _read_parts(spark, root, **head.content[name])
+
+
+def _read_parts(spark: SparkSession, root: str, schema: str, parts: list[str | None]) -> DataFrame:
+    folders = [f"{root}/{part}" for part in parts if part]
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs whose results do not depend on batch boundaries, lateness, repeats or restarts.
 
-Rows may arrive any time late, so no watermark can ever retire state. The state therefore lives in stored tables
-and not in executor memory: each micro-batch appends its own changes and publishes them in one commit.
+What a job has to remember lies in Spark's state store, so a batch touches only the state of its own keys and reads
+none of the earlier output. Rows may arrive any time late, so there is no watermark and no state is ever retired.
+Read the streams in a ``streaming_session``, which keeps that state on the executors' disks.
 """

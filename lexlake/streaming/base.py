@@ -1,4 +1,4 @@
-"""What all streaming jobs share: saved progress, one commit per micro-batch, and dropping repeated rows."""
+"""What all streaming jobs share: state and progress in Spark's checkpoint, and output that a replay leaves as it is."""
 
 from __future__ import annotations
 
@@ -10,78 +10,78 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexlake.operators.partial_results import combine
-from lexlake.plans.joins import prefilter
-from lexlake.plans.key_ranges import near_keys_of
-from lexlake.plans.scratch import materialize, scratch_scope
-from lexlake.storage.table_store import TableStore
+from lexlake.plans.scratch import materialize, run_together, scratch_scope
+from lexlake.streaming.sink import StreamTable
 
 
 class StreamJob(ABC):
-    """A job that keeps its output and its progress under one folder."""
+    """A job that keeps its output, its state and its progress under one folder.
+
+    Spark fixes the number of state partitions when a job first starts, at ``spark.sql.shuffle.partitions``.
+    """
+
+    OUTPUT_MODE: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, *streams: DataFrame, compact_every: int | None = None, **trigger) -> StreamingQuery:
         """Start, or resume after the last finished batch. Without a trigger it stops once it has caught up."""
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope():
-                self.process(batch, f"batch-{number}")
+                # Computing a batch is what updates the state, so that happens exactly once, in a replay too. The
+                # job's own session takes over from there, because a stateful query's has no adaptive execution.
+                self.write(materialize(batch, reader=self.spark), number)
+                if compact_every and (number + 1) % compact_every == 0:
+                    self.compact()
 
         return (
-            stream.writeStream.foreachBatch(handle)
+            self.changes(*streams)
+            .writeStream.outputMode(self.OUTPUT_MODE)
+            .foreachBatch(handle)
             .option("checkpointLocation", f"{self.folder}/_progress")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
     @abstractmethod
-    def process(self, batch: DataFrame, label: str) -> None:
-        """Handle one micro-batch. After a crash Spark repeats the last one, which must then change nothing."""
+    def changes(self, *streams: DataFrame) -> DataFrame:
+        """The stateful part: a stream of what the arriving rows change, given all earlier ones."""
 
+    @abstractmethod
+    def write(self, changes: DataFrame, number: int) -> None:
+        """Store one batch's changes. After a crash Spark repeats the last batch, which must then change nothing."""
 
-class TableJob(StreamJob):
-    """A job whose batches append partial results to stored tables. ``read_published`` gives them combined.
+    @abstractmethod
+    def compact(self) -> None:
+        """Merge the output of all batches so far, so that readers open few files."""
 
-    ``rules`` says how each table's rows ``combine``; without one they are just kept. A table in which batches look
-    rows up is ``SORTED_BY`` their key, so that a batch reads only the pages near its own keys.
-    """
+
+class TableJob(StreamJob):
+    """A job that keeps a ``StreamTable`` for each of its ``TABLES``. ``rules`` says how their batches combine."""
 
     TABLES: ClassVar[Mapping[str, str]]
-    SORTED_BY: ClassVar[Mapping[str, Sequence[str]]] = {}
 
     def __init__(self, spark: SparkSession, folder: str, **rules: Sequence):
         super().__init__(spark, folder)
-        self._rules = rules
-        self.store = TableStore(spark, folder, self.TABLES, rules)
+        self.tables = {
+            name: StreamTable.declare(spark, f"{folder}/{name}", schema, rules.get(name))
+            for name, schema in self.TABLES.items()
+        }
 
-    @abstractmethod
-    def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        """The rows that a batch adds to each table."""
+    def rows_for_tables(self, changes: DataFrame, number: int) -> Mapping[str, DataFrame]:
+        """What a batch adds to each table, with no key twice. By default that is its changes as they are."""
+        return dict.fromkeys(self.tables, changes)
 
     def table(self, name: str) -> DataFrame:
-        """A table as of the last published batch."""
-        return combine(self.store.read(name), self._rules.get(name))
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        if not self.store.is_published(label):
-            self.store.commit(label, {name: self._part(name, rows) for name, rows in self.changes(batch).items()})
-        for name in self.TABLES:
-            self.store.fold(name, partial(self._part, name))
-
-    def first_arrivals(self, rows: DataFrame, ledger: str, keys: list[str]) -> DataFrame:
-        """The rows whose ``keys`` the table ``ledger`` does not hold yet, each once and materialized."""
-        return materialize(rows.dropDuplicates(keys).join(self.stored_near(rows, ledger, keys), keys, "left_anti"))
-
-    def stored_near(self, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
-        """The stored rows that share ``keys`` with ``rows``, and a few others."""
-        stored = self.store.read(name)
-        if not self.store.has_parts(name):
-            return stored
-        return prefilter(stored.where(near_keys_of(rows, *self.SORTED_BY[name])), rows, keys)
-
-    def _part(self, name: str, rows: DataFrame) -> DataFrame:
-        rows, order = combine(rows, self._rules.get(name)), self.SORTED_BY.get(name)
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+        """A table as of the last stored batch."""
+        return self.tables[name].read()
+
+    def write(self, changes: DataFrame, number: int) -> None:
+        if not all(table.has_batch(number) for table in self.tables.values()):
+            added = self.rows_for_tables(changes, number)
+            run_together(self.spark, *(partial(self.tables[name].write, number, rows) for name, rows in added.items()))
+
+    def compact(self) -> None:
+        run_together(self.spark, *(table.compact for table in self.tables.values()))

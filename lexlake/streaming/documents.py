@@ -5,86 +5,109 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.functions.text import term_set
-from lexlake.operators.documents import accepted_changes, is_add, latest_changes
+from lexlake.functions.text import term_set, words
+from lexlake.operators.documents import accepted_changes, is_add, rejected_changes
 from lexlake.operators.indexing import build_postings, distinct_terms
 from lexlake.plans.joins import fetch, lookup, union_all
 from lexlake.plans.scratch import materialize
-from lexlake.plans.sizing import among_values_of
+from lexlake.plans.sizing import among_values_of, by_measured_size
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, QUERY_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.sources.identity import require_same_input
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.streaming.base import StreamJob, TableJob
+from lexlake.streaming.versions import version_changes
 from lexlake.upkeep.publishing import IndexCatalog
 
 
 class IndexIngest(StreamJob):
-    """Indexes each micro-batch and publishes it as one commit, under the job's folder and in its ``catalog``."""
+    """Indexes each micro-batch and publishes it as one commit, under the job's folder and in its ``catalog``.
+
+    The state knows each document's version, segment and field lengths, so a commit reads no earlier segment. For
+    that the stream has to be the only writer that the folder's indexes ever had.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: IndexSchema = TITLE_AND_BODY):
         super().__init__(spark, folder)
         self.writer = IndexWriter(spark, folder, schema)
         self._catalog = IndexCatalog(spark, f"{folder}/catalog")
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        self._catalog.publish(self.writer.append(batch, label), batch)
-        merged = self.writer.merge_recent()
-        self._catalog.publish(merged, merged.written_versions.where(F.col("segment") == merged.segments[-1]))
+        if foreign := [label for label in self.writer.labels() if not label.startswith(("_", "batch-"))]:
+            raise ValueError(f"the indexes under {folder} have commits that the stream knows nothing of: {foreign}")
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """The ``version_changes``, and beside them each ``change`` as it came, so that no text enters the state."""
+        lengths = F.array(*(F.size(words(name)).cast("string") for name in self.writer.schema.searchable))
+        return union_all([version_changes(feed, lengths), feed.select(F.struct("*").alias("change"))])
+
+    def write(self, changes: DataFrame, number: int) -> None:
+        arrived = changes.where("sign IS NULL").select("change.*")
+        current = fetch(arrived, changes.where("sign = 1"), [*DOCUMENT_KEY, "seq"], "left_semi")
+        batch = current.unionByName(rejected_changes(arrived).drop("reason"))
+        self.writer.stage(batch, f"batch-{number}")
+        snapshot = self.writer.commit(f"batch-{number}", self._located(changes.where("sign = -1"), number))
+        self._catalog.publish_addition(snapshot, arrived)
+
+    def compact(self) -> None:
+        snapshot = self.writer.compact()
+        self._catalog.publish(snapshot, snapshot.written_versions)
+
+    def _located(self, replaced: DataFrame, number: int) -> DataFrame:
+        """Versions with their ``segment``. Each batch has added one, and the first holds all that were compacted."""
+        segments = self.writer.snapshot().segments
+        place = F.greatest(F.col("batch") - number + len(segments), F.lit(0)).cast("int")
+        fields, lengths = F.lit(self.writer.schema.searchable), F.col("memo").cast("array<bigint>")
+        return replaced.select(
+            *DOCUMENT_KEY,
+            "seq",
+            F.isnotnull("memo").alias("live"),
+            F.arrays_zip(fields.alias("field"), lengths.alias("dl")).alias("lengths"),
+            F.get(F.lit(segments).cast("array<string>"), place).alias("segment"),
+        )
 
 
 class Alerts(TableJob):
     """Keeps the table ``alerts``: one row per standing search and document with a matching version."""
 
-    TABLES = {
-        "alerts": "query_id bigint, doc_id bigint, first_seq bigint, title string, n_versions bigint",
-        "matched": "seq bigint, query_id bigint",
-    }
-    SORTED_BY = {"matched": ["seq"]}
+    TABLES = {"alerts": "query_id bigint, doc_id bigint, first_seq bigint, title string, n_versions bigint"}
+    OUTPUT_MODE = "update"
 
     def __init__(self, spark: SparkSession, folder: str, searches: DataFrame):
-        first = ["min(first_seq) AS first_seq", "min_by(title, first_seq) AS title", "sum(n_versions) AS n_versions"]
-        super().__init__(spark, folder, alerts=["aggregated", ["query_id", "doc_id"], first])
+        super().__init__(spark, folder, alerts=["latest", ["query_id", "doc_id"], "n_versions"])
         require_same_input(folder, "set of searches", searches)
-        terms = searches.select(*QUERY_KEY, F.explode(term_set("query_text")).alias("term"))
-        self._terms = materialize(terms.distinct())
-        self._is_watched = among_values_of(self._terms, "index_id")
-
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        versions = accepted_changes(batch).where(is_add() & self._is_watched)
-        held = distinct_terms(versions, TITLE_AND_BODY, keep=["seq", "title"])
-        matches = lookup(held, self._terms, TERM_KEY, "inner").select("seq", "query_id", "doc_id", "title")
-        new = self.first_arrivals(materialize(matches), "matched", ["seq", "query_id"])
-        alerts = new.withColumnRenamed("seq", "first_seq").withColumn("n_versions", F.lit(1))
-        return {"matched": new, "alerts": alerts}
+        terms = materialize(searches.select(*QUERY_KEY, F.explode(term_set("query_text")).alias("term")).distinct())
+        self._terms, self._is_watched = by_measured_size(terms), among_values_of(terms, "index_id")
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        versions = accepted_changes(feed).where(is_add() & self._is_watched)
+        return (
+            lookup(distinct_terms(versions, TITLE_AND_BODY, keep=["seq", "title"]), self._terms, TERM_KEY, "inner")
+            .dropDuplicates(["seq", "query_id"])
+            .groupBy("query_id", "doc_id")
+            .agg(
+                F.min("seq").alias("first_seq"),
+                F.min_by("title", "seq").alias("title"),
+                F.count("*").alias("n_versions"),
+            )
+        )
 
 
 class TermStatistics(TableJob):
-    """Keeps the table ``term_stats`` current: a batch adds its versions' counts and takes back the replaced."""
+    """Keeps the table ``term_stats`` current: a batch adds its versions' counts and takes back the replaced.
+
+    The state holds each document's current texts, which are tokenized once more when they are replaced.
+    """
 
-    TABLES = {
-        "term_stats": "index_id string, field string, term string, df bigint, cf bigint",
-        "versions": "index_id string, doc_id bigint, seq bigint, texts array<string>",
-    }
-    SORTED_BY = {"versions": DOCUMENT_KEY}
+    TABLES = {"term_stats": "index_id string, field string, term string, df bigint, cf bigint"}
 
     def __init__(self, spark: SparkSession, folder: str, schema: IndexSchema = TITLE_AND_BODY):
-        counts = ["totals", POSTING_LIST_KEY, ["df", "cf"]]
-        super().__init__(spark, folder, term_stats=counts, versions=["latest", DOCUMENT_KEY])
+        super().__init__(spark, folder, term_stats=["totals", POSTING_LIST_KEY, ["df", "cf"]])
         self._schema = schema
 
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        fields = self._schema.searchable
-        texts = F.when(is_add(), F.array(*fields)).alias("texts")
-        arrived = latest_changes(batch).select(*DOCUMENT_KEY, "seq", texts)
-        # Keys alone find the replaced versions, so no other stored text is shuffled.
-        known = self.stored_near(batch, "versions", DOCUMENT_KEY)
-        previous = known.groupBy(*DOCUMENT_KEY).agg(F.max("seq").alias("old_seq"))
-        newer = materialize(arrived.join(previous, DOCUMENT_KEY, "left").where("old_seq IS NULL OR seq > old_seq"))
-        replaced = fetch(known, newer.select(F.col("old_seq").alias("seq")).dropna(), ["seq"])
-
-        signed = union_all([newer.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
-        counted = signed.withColumns({name: F.get("texts", at) for at, name in enumerate(fields)})
-        deltas = build_postings(counted, self._schema, keep=["sign"]).withColumns(
-            {"df": F.col("sign"), "cf": F.col("sign") * F.col("tf")}
-        )
-        return {"versions": newer, "term_stats": deltas}
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return version_changes(feed, F.array(*map(F.make_valid_utf8, self._schema.searchable)))
+
+    def rows_for_tables(self, changes: DataFrame, number: int) -> dict[str, DataFrame]:
+        texts = (F.get("memo", at).alias(name) for at, name in enumerate(self._schema.searchable))
+        versions = changes.select(*DOCUMENT_KEY, *texts, F.col("sign").alias("_sign"))
+        counts = F.sum("_sign").alias("df"), F.sum(F.col("_sign") * F.col("tf")).alias("cf")
+        deltas = build_postings(versions, self._schema, keep=["_sign"]).groupBy(*POSTING_LIST_KEY).agg(*counts)
+        return {"term_stats": deltas.where("df != 0 OR cf != 0")}

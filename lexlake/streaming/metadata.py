@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.operators.catalog import invalid_writes, valid_writes
+from lexlake.operators.catalog import call_defect, overwrite_entries, unwritten
 from lexlake.schema import FILE_KEY
 from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import SCHEMAS
@@ -13,19 +13,32 @@ from lexlake.streaming.base import TableJob
 
 
 class MetadataUpsert(TableJob):
-    """Keeps the table ``metadata`` current. A late write never overrides one with a higher ``seq``."""
+    """Keeps the table ``metadata`` current, starting from ``initial``, and the invalid writes in ``rejected``.
+
+    The state holds the last write to each key, so a late write never overrides one with a higher ``seq``.
+    """
 
     TABLES = {
         "metadata": f"{SCHEMAS['index_metadata']}, last_seq bigint",
         "rejected": f"{SCHEMAS['catalog_calls']}, reason string",
     }
+    OUTPUT_MODE = "update"
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
         super().__init__(spark, folder, metadata=["latest", FILE_KEY, "last_seq"], rejected=["latest", ["seq"]])
+        self._initial = initial
         if initial is not None:
             require_same_input(folder, "initial metadata", initial)
-            if not self.store.is_published("initial"):
-                self.store.commit("initial", append={"metadata": initial.withColumn("last_seq", F.lit(None))})
 
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        return {"metadata": valid_writes(batch).withColumnRenamed("seq", "last_seq"), "rejected": invalid_writes(batch)}
+    def changes(self, calls: DataFrame) -> DataFrame:
+        writes = calls.where(F.col("op") == "write").withColumn("reason", call_defect())
+        # An invalid write is a group of its own, so that it neither overrides another nor is overridden.
+        groups = writes.groupBy(*FILE_KEY, "reason", F.when(F.isnotnull("reason"), F.col("seq")).alias("rejected_seq"))
+        last = groups.agg(F.max_by(F.struct("seq", "op", "content", "called_at"), "seq").alias("write"))
+        return last.select(*FILE_KEY, "reason", "write.*")
+
+    def rows_for_tables(self, changes: DataFrame, number: int) -> dict[str, DataFrame]:
+        entries = changes.where("reason IS NULL").withColumn("last_seq", F.col("seq"))
+        if number == 0 and self._initial is not None:
+            entries = overwrite_entries(unwritten(self._initial), entries)
+        return {"metadata": entries, "rejected": changes.where("reason IS NOT NULL")}

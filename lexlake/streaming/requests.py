@@ -1,4 +1,4 @@
-"""Jobs on a stream of search requests."""
+"""Jobs on a stream of search requests. The state remembers every ``query_id``, so a repeated request counts once."""
 
 from __future__ import annotations
 
@@ -7,119 +7,100 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.functions.times import epoch_micros, micros_between, start_of_hour, to_micros
-from lexlake.operators.search_log import USER_KEY
-from lexlake.plans.joins import lookup, union_all
-from lexlake.plans.scratch import run_together
+from lexlake.functions.times import micros_between, start_of_hour, to_micros
+from lexlake.operators.search_log import USER_KEY, merge_sessions
 from lexlake.schema import QUERY_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.ranked import batch_search
 from lexlake.streaming.base import TableJob
 
+# The fetches of one search are spread over this many join keys, and the search is stored under each of them.
+_FETCH_SALTS = 4
+
 
 class Search(TableJob):
     """Keeps the table ``answers``: the best hits of each request, answered once, from one fixed snapshot."""
 
-    TABLES = {"answers": "query_id bigint, rank int, doc_id bigint, score double", "seen": "query_id bigint"}
-    SORTED_BY = {"seen": ["query_id"]}
+    TABLES = {"answers": "query_id bigint, rank int, doc_id bigint, score double"}
 
     def __init__(self, spark: SparkSession, folder: str, index: SearchIndex, k: int = 10):
         super().__init__(spark, folder)
         self._index, self._k = index, k
 
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        new = self.first_arrivals(batch.select(*QUERY_KEY, "query_text"), "seen", ["query_id"])
-        return {"seen": new, "answers": batch_search(self._index, new, self._k)}
+    def changes(self, requests: DataFrame) -> DataFrame:
+        return requests.select(*QUERY_KEY, "query_text").dropDuplicates(["query_id"])
+
+    def rows_for_tables(self, changes: DataFrame, number: int) -> dict[str, DataFrame]:
+        return {"answers": batch_search(self._index, changes, self._k)}
 
 
 class Traffic(TableJob):
     """Keeps the table ``hourly``: requests, exact distinct users and late-logged requests per index and hour."""
 
-    TABLES = {
-        "hourly": "index_id string, hour_start timestamp_ntz, n_requests bigint, n_users bigint, n_late bigint",
-        "visitors": "hour bigint, index_id string, user_id bigint",
-        "seen": "query_id bigint",
-    }
-    SORTED_BY = {"visitors": ["hour"], "seen": ["query_id"]}
+    TABLES = {"hourly": "index_id string, hour_start timestamp_ntz, n_requests bigint, n_users bigint, n_late bigint"}
+    OUTPUT_MODE = "update"
 
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1)):
-        counts = ["totals", ["index_id", "hour_start"], ["n_requests", "n_users", "n_late"]]
-        super().__init__(spark, folder, hourly=counts)
+        super().__init__(spark, folder, hourly=["latest", ["index_id", "hour_start"], "n_requests"])
         self._late_after = late_after
 
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
+    def changes(self, requests: DataFrame) -> DataFrame:
+        """Each user of an hour is a state row of its own, so no set of users is ever held in one."""
         is_late = micros_between(F.col("requested_at"), F.col("logged_at")) > to_micros(self._late_after)
-        requests = batch.where(F.col("index_id").isNotNull()).select(
-            *QUERY_KEY,
-            "user_id",
-            start_of_hour(F.col("requested_at")).alias("hour_start"),
-            F.lit(1).alias("n_requests"),
-            is_late.cast("int").alias("n_late"),
+        timed = requests.dropna(subset="index_id").withColumn("hour_start", start_of_hour(F.col("requested_at")))
+        asked = timed.select(*QUERY_KEY, "hour_start", is_late.alias("is_late")).dropDuplicates(["query_id"])
+        visits = timed.select(*USER_KEY, "hour_start").dropna().dropDuplicates()
+        return (
+            asked.unionByName(visits, allowMissingColumns=True)
+            .groupBy("index_id", "hour_start")
+            .agg(
+                F.count("query_id").alias("n_requests"),
+                F.count("user_id").alias("n_users"),
+                F.count_if("is_late").alias("n_late"),
+            )
         )
-        new = self.first_arrivals(requests, "seen", ["query_id"])
-        visits = new.select("hour_start", *USER_KEY, epoch_micros(F.col("hour_start")).alias("hour")).dropna()
-        visitors = self.first_arrivals(visits, "visitors", ["hour", *USER_KEY])
-        return {"seen": new, "visitors": visitors, "hourly": union_all([new, visitors.withColumn("n_users", F.lit(1))])}
 
 
 class Sessions(TableJob):
-    """Keeps the table ``sessions``. A late request may extend a session or join two."""
+    """Keeps the table ``sessions``. A late request may extend a session or join two.
+
+    Spark's session windows give no updates without a watermark. So a batch stores the sessions of its own new
+    requests, and reading or compacting the table joins those that meet.
+    """
 
     TABLES = {
         "sessions": """
             index_id string, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
-            n_requests bigint""",
-        "seen": "query_id bigint",
+            n_requests bigint"""
     }
-    SORTED_BY = {"seen": ["query_id"]}
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder, sessions=["sessions", to_micros(gap)])
+        self._gap = gap
+
+    def changes(self, requests: DataFrame) -> DataFrame:
+        return requests.select("query_id", *USER_KEY, "requested_at").dropna().dropDuplicates(["query_id"])
 
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        requests = batch.select("query_id", *USER_KEY, "requested_at").dropna(subset=USER_KEY)
-        new = self.first_arrivals(requests, "seen", ["query_id"])
+    def rows_for_tables(self, changes: DataFrame, number: int) -> dict[str, DataFrame]:
         at = F.col("requested_at")
-        spans = new.withColumns({"session_start": at, "session_end": at, "n_requests": F.lit(1)})
-        return {"seen": new, "sessions": spans}
+        spans = changes.withColumns({"session_start": at, "session_end": at, "n_requests": F.lit(1)})
+        return {"sessions": merge_sessions(spans, self._gap)}
 
 
 class FetchAttribution(TableJob):
-    """Keeps the table ``pairs``: each fetch with the search it followed, whichever of them arrives first.
+    """Keeps the table ``pairs``: each fetch with the search it followed, whichever of them arrives first."""
 
-    Start it on ``both(requests, fetches)``.
-    """
-
-    TABLES = {
-        "pairs": "fetch_id bigint, query_id bigint, doc_id bigint, query_text string, wait_seconds double",
-        "requests": "query_id bigint, index_id string, query_text string, requested_at timestamp_ntz",
-        "fetches": "fetch_id bigint, query_id bigint, index_id string, doc_id bigint, fetched_at timestamp_ntz",
-    }
-    SORTED_BY = {"requests": ["query_id"], "fetches": ["query_id"]}
+    TABLES = {"pairs": "fetch_id bigint, query_id bigint, doc_id bigint, query_text string, wait_seconds double"}
 
     def __init__(self, spark: SparkSession, folder: str, max_wait: timedelta = timedelta(minutes=10)):
         super().__init__(spark, folder)
         self._max_wait = max_wait
 
-    @staticmethod
-    def both(requests: DataFrame, fetches: DataFrame) -> DataFrame:
-        """The two streams as one, so that they advance under the same saved progress."""
-        return union_all([requests, fetches]).dropna(subset=QUERY_KEY)
-
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        is_fetch = F.col("fetch_id").isNotNull()
-        asked = batch.where(~is_fetch).select(*QUERY_KEY, "query_text", "requested_at")
-        fetched = batch.where(is_fetch).select("fetch_id", *QUERY_KEY, "doc_id", "fetched_at")
-        requests, fetches = run_together(
-            self.spark,
-            lambda: self.first_arrivals(asked, "requests", ["query_id"]),
-            lambda: self.first_arrivals(fetched, "fetches", ["fetch_id"]),
-        )
-        known_requests = requests.unionByName(self.stored_near(fetches, "requests", ["query_id"]))
-        early_fetches = self.stored_near(requests, "fetches", ["query_id"])
-        met = lookup(fetches, known_requests, QUERY_KEY, "inner").unionByName(
-            lookup(early_fetches, requests, QUERY_KEY, "inner")
-        )
+    def changes(self, requests: DataFrame, fetches: DataFrame) -> DataFrame:
+        asked = requests.select(*QUERY_KEY, "query_text", "requested_at").dropna(subset=QUERY_KEY)
+        asked = asked.dropDuplicates(["query_id"]).withColumn("salt", F.explode(F.lit(list(range(_FETCH_SALTS)))))
+        fetched = fetches.select("fetch_id", *QUERY_KEY, "doc_id", "fetched_at").dropna(subset=QUERY_KEY)
+        fetched = fetched.dropDuplicates(["fetch_id"]).withColumn("salt", F.pmod(F.hash("fetch_id"), _FETCH_SALTS))
         waited = micros_between(F.col("requested_at"), F.col("fetched_at"))
-        pairs = met.where(waited.between(0, to_micros(self._max_wait))).withColumn("wait_seconds", waited / 1e6)
-        return {"requests": requests, "fetches": fetches, "pairs": pairs}
+        pairs = fetched.join(asked, [*QUERY_KEY, "salt"]).where(waited.between(0, to_micros(self._max_wait)))
+        return pairs.withColumn("wait_seconds", waited / 1e6)

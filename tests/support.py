@@ -5,12 +5,15 @@ from __future__ import annotations
 import importlib.util
 import math
 import os
+import shutil
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,9 +121,31 @@ def plan_metrics(result: DataFrame, node: str, metric: str) -> list[int]:
     return list(walk(result._jdf.queryExecution().executedPlan()))
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards: the ``rows_read`` from files, ``rows_shuffled`` and ``bytes_written`` by all tasks of the block."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs if job for number in job.stageIds}):
+        totals.update(
+            rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords(), bytes_written=stage.outputBytes()
+        )
+
+
 def commit_labels(spark: SparkSession, root: str) -> list[str]:
-    log = CommitLog(spark, root)
-    return [log.get(number).label for number in range(len(log))]
+    return CommitLog(spark, root).labels()
+
+
+def earlier_copy(data_dir: str, folder: Path, logs: list[str]) -> str:
+    """The tables as they were when the named logs had only the first tenth of their rows."""
+    shutil.copytree(data_dir, folder, dirs_exist_ok=True)
+    for name in logs:
+        rows = pq.read_table(folder / f"{name}.parquet")
+        pq.write_table(rows.slice(0, len(rows) // 10), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def files_under(folder: Path) -> dict[str, bytes]:

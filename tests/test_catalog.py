@@ -16,8 +16,9 @@ from lexlake.operators import catalog as operators
 from lexlake.sources.database import CatalogDatabase
 from lexlake.sources.tables import SCHEMAS, read_table
 from lexlake.storage.catalog_store import CatalogStore
+from lexlake.storage.metadata_store import MetadataStore
 from lexlake.storage.table_store import read_published
-from tests.support import assert_same_rows, executed_plan, files_under, rows_of, run_sql, table
+from tests.support import assert_same_rows, earlier_copy, executed_plan, files_under, rows_of, run_sql, table
 
 
 def calls(spark, *rows):
@@ -108,6 +109,55 @@ def test_invalid_writes_are_published_beside_the_new_metadata(spark, awkward_dir
     assert len({row.seq for row in rejected}) == len(rejected)
 
 
+@pytest.fixture
+def stored_metadata(spark, root):
+    export = spark.range(400).selectExpr("string(id % 2) AS index_id", "string(id) AS path", "X'00' AS content")
+    MetadataStore(spark, root, export).upsert(writes(spark, (50, "0", "0", b"first")))
+    return MetadataStore(spark, root, export)
+
+
+def writes(spark, *rows):
+    return table(spark, SCHEMAS["catalog_calls"], [(seq, "write", *entry, None) for seq, *entry in rows])
+
+
+def test_one_write_rewrites_one_partition_and_a_lookup_reads_one(spark, stored_metadata):
+    before = set(stored_metadata.entries().inputFiles())
+    stored_metadata.upsert(writes(spark, (60, "1", "7", b"new"), (40, "0", "0", b"late")))
+    after = set(stored_metadata.entries().inputFiles())
+    assert len(before) == len(after) == 8 and len(after - before) == 1
+    assert rows_of(stored_metadata.entries().where("outcome != 'untouched'")) == [
+        ("0", "0", b"first", "replaced", 50),
+        ("1", "7", b"new", "replaced", 60),
+    ]
+    assert stored_metadata.entries().count() == 400
+    found = stored_metadata.lookup(table(spark, "index_id string, path string", [("1", "7")]))
+    assert rows_of(found, "content") == [(b"new",)] and set(found.inputFiles()) == after - before
+
+
+def test_a_replay_of_writes_changes_no_file(spark, stored_metadata, root):
+    log = writes(spark, (60, "1", "new", b""), (61, "1", None, b"no path"), (62, "1", "new", b"again"))
+    stored_metadata.upsert(log)
+    written = files_under(Path(root))
+    stored_metadata.upsert(log.union(writes(spark, (40, "0", "0", b"late"))))
+    assert files_under(Path(root)) == written
+    assert rows_of(stored_metadata.entries().where("path = 'new'"), "content", "outcome") == [(b"again", "inserted")]
+    assert rows_of(read_published(spark, root, "rejected_calls"), "seq") == [(61,)]
+
+
+def test_a_stopped_upsert_leaves_the_old_table_readable(spark, stored_metadata, root, monkeypatch):
+    before = rows_of(stored_metadata.entries())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("lexlake.storage.commits.CommitLog.publish", lambda *_: 1 / 0)
+        stored_metadata.upsert(writes(spark, (60, "1", "7", b"lost")))
+    assert rows_of(read_published(spark, root, "metadata")) == before
+
+
+def test_upserting_a_log_in_two_runs_equals_one_run(spark, awkward_dir, tmp_path, root):
+    jobs.metadata_upsert(spark, earlier_copy(awkward_dir, tmp_path / "tables", ["catalog_calls"]), root)
+    rows = jobs.metadata_upsert(spark, awkward_dir, root).collect()
+    assert_same_rows(rows, run_sql(catalog_sql.METADATA_UPSERT, awkward_dir)[1])
+
+
 def test_a_presence_check_reads_no_content(spark, sample_dir):
     assert "content" not in executed_plan(jobs.metadata_exists(spark, sample_dir))
 

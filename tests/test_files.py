@@ -120,7 +120,7 @@ def test_a_stopped_backup_resumes_and_a_damaged_one_is_noticed(spark, awkward_di
     assert_same_rows(copy_of_copy.verify().collect(), expected)
 
     # An entry that is made up for the test and that the source never had.
-    first_part = CommitLog(spark, root).get(0).content["store"][0]["folder"]
+    first_part = CommitLog(spark, root).get(0).content["store"]["parts"][0]
     stray = pa.table({"index_id": ["hot"], "path": ["stray"], "content": [b"x"]})
     pq.write_table(stray, Path(root, first_part, "stray.parquet"))
     with pytest.raises(BackupMismatchError, match="stray"):

@@ -142,13 +142,15 @@ def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
     assert not any(folder_of(rows).exists() for rows in tables)
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
-    outside = materialize(spark.range(3))
+def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark, root):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": root}):
+            outside = materialize(spark.range(3))
     with scratch_scope():
         inside = run_together(spark, lambda: materialize(outside), lambda: materialize(outside))
         folders = [folder_of(rows) for rows in inside]
         assert all(folder.exists() for folder in folders)
     assert not any(folder.exists() for folder in folders)
     assert outside.count() == 3
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder_of(outside).is_relative_to(urlparse(shared).path)
+    assert folder_of(outside).is_relative_to(root)
+    assert spark.sparkContext.getCheckpointDir() is None

@@ -7,15 +7,14 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lexlake import ChangedInputError, open_snapshot, read_published
+from lexlake import ChangedInputError, StreamTable, open_snapshot, read_published
 from lexlake.jobs import all_jobs, lifecycle, ranking, streams
 from lexlake.streaming.base import TableJob
 from lexlake.streaming.documents import IndexIngest
-from tests.support import assert_same_rows, commit_labels, files_under, rows_of, run_sql, sql_of
+from tests.support import assert_same_rows, commit_labels, earlier_copy, files_under, rows_of, run_sql, sql_of
 
 # Each stream with the logs that it follows, and the table that it keeps.
 STREAMS = {
@@ -28,18 +27,10 @@ STREAMS = {
     streams.stream_search_sessions: (["search_requests"], "sessions"),
     streams.stream_fetch_attribution: (["search_requests", "doc_fetches"], "pairs"),
 }
+BATCHES = ["batch=0", "batch=1"]
 STORING = [*(job for job in all_jobs().values() if job.__module__ == lifecycle.__name__), ranking.stemmed_search]
 
 
-def earlier_copy(data_dir, folder, logs):
-    """The tables as they were when the named logs had only the first tenth of their rows."""
-    shutil.copytree(data_dir, folder, dirs_exist_ok=True)
-    for name in logs:
-        rows = pq.read_table(folder / f"{name}.parquet")
-        pq.write_table(rows.slice(0, len(rows) // 10), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def crash_then_grow(spark, data_dir, folder, job):
     (logs, kept), output = STREAMS[job], str(folder / "output")
     tables = earlier_copy(data_dir, folder / "tables", logs)
@@ -50,10 +41,11 @@ def crash_then_grow(spark, data_dir, folder, job):
     assert_same_rows(rows, run_sql(sql_of(job), data_dir)[1])
 
     root = f"{output}/search" if job is streams.stream_search else output
-    assert [label for label in commit_labels(spark, root) if "batch" in label] == ["batch-0", "batch-1"]
     if kept:
-        assert read_published(spark, root, kept).count() == len(rows)
+        assert sorted(marker.parts[-3] for marker in Path(root, kept).glob("batch=*/*/_SUCCESS")) == BATCHES
+        assert StreamTable(spark, f"{root}/{kept}").read().count() == len(rows)
     else:
+        assert [label for label in commit_labels(spark, root) if "batch" in label] == ["batch-0", "batch-1"]
         unaddressed = "SELECT DISTINCT seq FROM doc_feed WHERE index_id IS NULL OR doc_id IS NULL"
         assert_same_rows(rows_of(open_snapshot(spark, root).rejected, "seq"), run_sql(unaddressed, data_dir)[1])
     with pytest.raises(ChangedInputError):
@@ -75,9 +67,9 @@ def outcomes(request, spark, awkward_dir, tmp_path_factory):
     """The selected scenarios, started together. Every stream crashes once, between a commit and saving its progress."""
     calls = Counter()
 
-    def crashing(process):
-        def crash_after_the_first_batch(self, batch, label):
-            process(self, batch, label)
+    def crashing(write):
+        def crash_after_the_first_batch(self, changes, number):
+            write(self, changes, number)
             calls[self.folder] += 1
             if calls[self.folder] == 1:
                 raise InterruptedError
@@ -90,7 +82,7 @@ def outcomes(request, spark, awkward_dir, tmp_path_factory):
     cases = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         for job_class in (IndexIngest, TableJob):
-            patch.setattr(job_class, "process", crashing(job_class.process))
+            patch.setattr(job_class, "write", crashing(job_class.write))
         jobs = (case.callspec.params["job"] for case in cases)
         yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in jobs}
 

@@ -25,7 +25,6 @@ from lexlake.operators.manifests import manifest_summary
 from lexlake.plans.scratch import run_together
 from lexlake.search import matching, ranked, related, reports, terms
 from lexlake.sources.tables import read_table
-from lexlake.storage import index_writer
 from lexlake.storage.commits import CommitLog, ConcurrentCommitError
 from lexlake.storage.table_store import read_published
 from lexlake.upkeep.deleting import deletion_list, removals
@@ -106,21 +105,6 @@ def test_compaction_keeps_results_earlier_readers_and_removals(spark, root):
     assert contents(writer.append(changes(spark, FIRST[1]), "late-copy")) == contents(after)
 
 
-def test_merging_recent_segments_spares_the_bulk_load_and_changes_no_result(spark, root, monkeypatch):
-    monkeypatch.setattr(index_writer, "SEGMENTS_PER_MERGE", 2)
-    writer = IndexWriter(spark, root)
-    (bulk_load,) = writer.build(changes(spark, *FIRST), "first").segments
-    later = [*SECOND[:3], (30, "add", "a", 1, "newest", None)]
-    writer.stage_all({f"later-{number}": changes(spark, change) for number, change in enumerate(later)})
-    n_segments = []
-    for label in writer.pending():
-        writer.commit(label)
-        n_segments.append(len(writer.merge_recent().segments))
-
-    assert n_segments == [2, 2, 3, 2] and writer.snapshot().segments[0] == bulk_load
-    assert contents(writer.snapshot()) == bulk_contents(spark, *FIRST, *later)
-
-
 def test_a_rebuild_or_a_drop_touches_only_the_chosen_indexes(spark, root):
     writer = IndexWriter(spark, root)
     writer.build(changes(spark, *FIRST), "first")

@@ -1,60 +1,183 @@
-"""Restarts, late rows and long runs of the streaming jobs."""
+"""State, late rows, compaction and long histories of the streaming jobs."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
-from lexlake import read_published
+import pytest
+
+from lexlake import ChangedInputError, CorpusIndex, IndexWriter, StreamTable, read_published, streaming_session
+from lexlake.plans.joins import union_all
+from lexlake.session import STREAMING_SETTINGS
+from lexlake.sources.replay import read_stream
 from lexlake.sources.tables import SCHEMAS
-from lexlake.storage import table_store
-from lexlake.storage.commits import CommitLog
-from lexlake.streaming.documents import TermStatistics
-from lexlake.streaming.requests import Sessions
-from tests.support import changes, plan_metrics, rows_of, table
+from lexlake.streaming.documents import Alerts, IndexIngest, TermStatistics
+from lexlake.streaming.metadata import MetadataUpsert
+from lexlake.streaming.requests import FetchAttribution, Search, Sessions, Traffic
+from lexlake.upkeep.publishing import manifests_of
+from tests.support import changes, documents, files_under, measured_work, queries, rows_of, table
 
 NOON = datetime(2025, 3, 1, 12)
+_AT = f"timestamp_ntz '{NOON}' + make_dt_interval(0, 0, 0, id)"
+# Row ``id`` of each log. A feed row changes one of the earlier documents of one of 300 indexes, or adds one.
+LOGS = {
+    "doc_feed": ["id seq", "'add' op", "string(id % 300) index_id", "pmod(hash(id), id div 300 + 1) doc_id", "'sea' title"],
+    "search_requests": ["id query_id", "string(id % 300) index_id", "id % 7 user_id", f"{_AT} requested_at"],
+    "doc_fetches": ["id fetch_id", "id query_id", "string(id % 300) index_id", f"{_AT} fetched_at"],
+    "catalog_calls": ["id seq", "'write' op", "string(id % 300) index_id", "string(id div 9) path", "X'00' content"],
+}
+
+
+@pytest.fixture(scope="module")
+def session(spark):
+    """Few state partitions, since each of them takes time to open."""
+    session = streaming_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+def deliver(job, compact_every=None, **batches):
+    """Land rows of some logs and let the job catch up. Returns the progress of that batch."""
+    for name, rows in batches.items():
+        rows.write.mode("append").parquet(f"{job.folder}/inbox/{name}")
+    streams = (read_stream(job.spark, f"{job.folder}/inbox/{name}", name) for name in batches)
+    query = job.start(*streams, compact_every=compact_every)
+    query.awaitTermination()
+    return query.lastProgress
+
+
+def requests_at(spark, *minutes):
+    times = [NOON + timedelta(minutes=minute) for minute in minutes]
+    rows = [(minute, "a", 1, "sea", time, None, time) for minute, time in zip(minutes, times)]
+    return table(spark, SCHEMAS["search_requests"], rows)
 
 
-def test_a_small_batch_with_a_late_row_reads_only_the_pages_near_its_keys(spark, root):
-    def requests(ids):
-        return ids.selectExpr("id query_id", "'a' index_id", "1L user_id", f"timestamp_ntz '{NOON}' requested_at")
+JOBS = {
+    "ingest": (IndexIngest, ["doc_feed"]),
+    "term_stats": (TermStatistics, ["doc_feed"]),
+    "alerts": (lambda spark, root: Alerts(spark, root, queries(spark, "7", ["sea"])), ["doc_feed"]),
+    "metadata": (MetadataUpsert, ["catalog_calls"]),
+    "search": (lambda spark, root: Search(spark, root, CorpusIndex(documents(spark, []))), ["search_requests"]),
+    "traffic": (Traffic, ["search_requests"]),
+    "sessions": (Sessions, ["search_requests"]),
+    "attribution": (FetchAttribution, ["search_requests", "doc_fetches"]),
+}
 
-    job = Sessions(spark, root)
-    job.process(requests(spark.range(600_000)), "history")
-    batch = requests(spark.range(599_990, 600_100).union(spark.range(7, 8)))
-    known = job.stored_near(batch, "seen", ["query_id"])
-    assert sum(plan_metrics(known, "Scan parquet", "numOutputRows")) <= 40_000
-    job.process(batch, "recent")
-    assert rows_of(read_published(spark, root, "sessions"), "n_requests") == [(600_100,)]
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_reads_no_more_rows_after_ten_times_the_history(session, root, name):
+    make, logs = JOBS[name]
+    job = make(session, root)
 
-def test_a_late_request_joins_two_sessions(spark, root):
-    def requests(*minutes):
-        times = [NOON + timedelta(minutes=minute) for minute in minutes]
-        rows = [(minute, "a", 1, "sea", time, None, time) for minute, time in zip(minutes, times)]
-        return table(spark, SCHEMAS["search_requests"], rows)
+    def rows_read(start, end):
+        with measured_work(session) as work:
+            progress = deliver(job, **{log: session.range(start, end, 1, 2).selectExpr(*LOGS[log]) for log in logs})
+        assert progress.stateOperators and all("rocksdbGetCount" in each.customMetrics for each in progress.stateOperators)
+        return work["rows_read"]
 
-    job = Sessions(spark, root)
-    job.process(requests(0, 60, 91), "first")
+    _, early, _, late = (rows_read(*bounds) for bounds in [(0, 3000), (3000, 3600), (3600, 30_000), (30_000, 30_600)])
+    assert 600 <= late <= 1.05 * early
+
+
+def test_the_callers_session_and_its_own_choices_stay(spark):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert streaming_session(spark).conf.get(provider) == STREAMING_SETTINGS[provider]
+    assert spark.conf.get(provider, None) is None
+    chosen = spark.newSession()
+    chosen.conf.set(provider, spark.conf.get(provider))
+    assert streaming_session(chosen).conf.get(provider) == spark.conf.get(provider)
+
+
+def test_a_late_request_joins_two_sessions_also_after_a_compaction(session, root):
+    job = Sessions(session, root)
+    deliver(job, search_requests=requests_at(session, 0, 60))
+    deliver(job, compact_every=2, search_requests=requests_at(session, 91))
     assert rows_of(job.table("sessions"), "n_requests") == [(1,), (1,), (1,)]
-    job.process(requests(30, 60), "second")
+    assert {Path(file).parts[-3] for file in job.table("sessions").inputFiles()} == {"through=1"}
+    deliver(job, search_requests=requests_at(session, 30, 60))
     assert rows_of(job.table("sessions"), "session_start", "n_requests") == [
         (NOON, 3),
         (NOON + timedelta(minutes=91), 1),
     ]
+    with pytest.raises(ChangedInputError):
+        Sessions(session, root, gap=timedelta(hours=1))
 
 
-def test_folding_keeps_parts_few_and_corrections_intact(spark, root, monkeypatch):
-    monkeypatch.setattr(table_store, "PARTS_PER_FOLD", 2)
-    job = TermStatistics(spark, root)
-    batches = [
-        (1, "add", "a", 1, "sea sea", None),
-        (2, "add", "a", 2, "sea whale", None),
-        (5, "add", "a", 1, "sea", None),
-        (4, "delete", "a", 2, None, None),
-        (3, "add", "a", 2, "late whale", None),
-    ]
-    for number, change in enumerate(batches):
-        job.process(changes(spark, change), f"batch-{number}")
-    assert rows_of(TermStatistics(spark, root).table("term_stats")) == [("a", "title", "sea", 1, 1)]
-    assert [part["folds"] for part in CommitLog(spark, root).latest().content["term_stats"]] == [2, 0]
+def test_a_fetch_is_paired_once_whichever_side_comes_first(session, root):
+    def fetches(*rows):
+        timed = [(fetch_id, query_id, "a", 7, NOON + timedelta(minutes=minute)) for fetch_id, query_id, minute in rows]
+        return table(session, SCHEMAS["doc_fetches"], timed)
+
+    job = FetchAttribution(session, root)
+    deliver(job, search_requests=requests_at(session, 0), doc_fetches=fetches((1, 5, 15), (2, 5, 16)))
+    deliver(job, search_requests=requests_at(session, 0, 5, 5), doc_fetches=fetches((1, 5, 15), (3, 0, 0), (4, 5, 4)))
+    assert rows_of(job.table("pairs"), "fetch_id", "query_id", "wait_seconds") == [(1, 5, 600.0), (3, 0, 0.0)]
+
+
+# Batches that leave one document, whose title is "Sea". One removal has the very seq of the version that it deletes.
+CORRECTIONS = [
+    [(1, "add", "a", 1, "sea sea", None), (2, "add", "a", 2, "sea whale", None), (0, "add", "b", -(2**63), "x", "y")],
+    [(5, "add", "a", 1, "sea", None), (6, "add", "a", 2**63 - 1, "land", "ho")],
+    [(4, "delete", "a", 2, None, None), (7, "add", "a", 1, "sea", "..."), (6, "delete", "a", 2**63 - 1, None, None)],
+    [(3, "add", "a", 2, "late whale", None), (8, "add", "a", 1, "Sea", ""), (9, "delete", "b", -(2**63), None, None)],
+]
+
+
+def test_term_counts_are_taken_back_across_a_compaction(session, root):
+    for batch in CORRECTIONS:
+        deliver(TermStatistics(session, root), compact_every=3, doc_feed=changes(session, *batch))
+    assert rows_of(StreamTable(session, f"{root}/term_stats").read()) == [("a", "title", "sea", 1, 1)]
+
+
+def test_ingest_retires_versions_and_keeps_manifests_true_across_a_compaction(session, root):
+    for number, batch in enumerate(CORRECTIONS):
+        job = IndexIngest(session, root)
+        deliver(job, doc_feed=changes(session, *batch))
+        if number == 1:
+            job.compact()
+    snapshot, bulk = job.writer.snapshot(), CorpusIndex(documents(session, [("a", 1, "Sea", "")]))
+    assert len(snapshot.segments) == 3
+    assert rows_of(snapshot.postings) == rows_of(bulk.postings)
+    assert rows_of(snapshot.statistics) == rows_of(bulk.statistics)
+    registered, metadata = (read_published(session, f"{root}/catalog", name) for name in ("directories", "metadata"))
+    assert rows_of(metadata) == rows_of(manifests_of(snapshot, registered)) and registered.count() == 2
+
+
+def test_ingest_refuses_indexes_that_another_writer_has_changed(session, root):
+    IndexWriter(session, root).append(changes(session, *CORRECTIONS[0]), "bulk")
+    with pytest.raises(ValueError, match="bulk"):
+        IndexIngest(session, root)
+
+
+def test_a_document_that_changes_all_the_time_is_thinned_before_the_shuffle(session, root):
+    feed = session.range(0, 50_000, 1, 4).selectExpr("id seq", "'add' op", "'a' index_id", "1L doc_id", "'v' || id title")
+    job = TermStatistics(session, root)
+    with measured_work(session) as work:
+        deliver(job, doc_feed=feed)
+    assert work["rows_shuffled"] < 50
+    assert rows_of(job.table("term_stats"), "term", "df") == [("v49999", 1)]
+
+
+def test_a_table_ignores_unfinished_attempts_and_stores_a_repeated_batch_once(spark, root):
+    def counts(*rows):
+        return table(spark, "key string, n bigint", rows)
+
+    stored = StreamTable.declare(spark, root, "key string, n bigint", ["totals", ["key"], ["n"]])
+    assert stored.read().collect() == []
+    stored.write(0, counts(("a", 1), ("b", 1)))
+    for kind in ("batch", "through"):
+        writer = counts(("a", 100)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(f"{root}/{kind}=1/0-stopped")
+    assert rows_of(stored.read()) == [("a", 1), ("b", 1)]
+
+    stored.write(1, union_all([counts(("a", 2)), counts(("b", -1))]))
+    before = stored.read()
+    stored.compact()
+    written = files_under(Path(root))
+    stored.write(1, counts(("a", 2)))
+    stored.compact()
+    assert files_under(Path(root)) == written
+    assert rows_of(StreamTable(spark, root).read()) == rows_of(before) == [("a", 3)]
+    with pytest.raises(FileNotFoundError):
+        StreamTable(spark, f"{root}/other")
