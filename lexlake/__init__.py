@@ -9,6 +9,7 @@ from lexlake.search.matching import match_any
 from lexlake.search.ranked import batch_search, relevance_score, search_topk
 from lexlake.session import build_session, streaming_session
 from lexlake.sources.identity import ChangedInputError
+from lexlake.storage.document_store import DocumentStore
 from lexlake.storage.index_reader import IndexReader, Snapshot, open_snapshot
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import read_published
@@ -20,6 +21,7 @@ __all__ = [
     "Catalog",
     "ChangedInputError",
     "CorpusIndex",
+    "DocumentStore",
     "Field",
     "IndexReader",
     "IndexSchema",

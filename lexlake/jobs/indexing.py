@@ -11,7 +11,9 @@ from lexlake.operators.attributes import typed_fields
 from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder
 from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY
 from lexlake.sources import index_tables
+from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import read_table
+from lexlake.storage.document_store import DocumentStore
 
 ATTRIBUTE_TYPES = {"tier": "string", "pages": "bigint", "tags": "array<string>"}
 
@@ -54,6 +56,17 @@ def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select("fetch_id", *DOCUMENT_KEY, "found", "title")
 
 
+@frees_scratch
+def document_store_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the logged fetches from a bucketed document store, which the first run in ``output_dir`` builds."""
+    folder, stored = output_dir or scratch_folder(spark, "documents"), feed_index(spark, data_dir).documents
+    if output_dir:
+        require_same_input(folder, "set of documents", stored)
+    fetches = read_table(spark, data_dir, "doc_fetches").select("fetch_id", *DOCUMENT_KEY).distinct()
+    fetched = DocumentStore.publish(folder, stored, "feed").fetch(fetches)
+    return fetched.select("fetch_id", *DOCUMENT_KEY, "found", "title")
+
+
 @frees_scratch
 def index_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the document store with each index under its own prefix, and read all of it back."""
@@ -69,13 +82,20 @@ def index_scan(
     """Store all postings and read back one index's, by default the largest, without opening the others'."""
     folder = output_dir or scratch_folder(spark, "postings")
     current = feed_documents(spark, data_dir)
-    postings = indexing.build_postings(current.repartitionByRange(*DOCUMENT_KEY), TITLE_AND_BODY)
-    index_tables.write_clustered(postings, folder, ["term", "doc_id"])
+    _store_postings(current, folder)
     by_size = documents.document_counts(current).orderBy(F.desc("n_docs"), "index_id")
     chosen = [row.index_id for row in by_size.take(1)] if index_id is None else [index_id]
     return index_tables.index_scan(spark, folder, indexing.POSTINGS_SCHEMA, chosen)
 
 
+@frees_scratch
+def active_index_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all postings and read back those of every index that users fetch from, without opening the others'."""
+    folder = output_dir or scratch_folder(spark, "postings")
+    _store_postings(feed_documents(spark, data_dir), folder)
+    return index_tables.index_scan(spark, folder, indexing.POSTINGS_SCHEMA, read_table(spark, data_dir, "doc_fetches"))
+
+
 @frees_scratch
 def typed_field_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each document's JSON attributes as typed columns, and quarantine those that do not fit."""
@@ -86,3 +106,8 @@ def typed_field_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     fields = typed.drop("rejected_text")
     index_tables.index_sink(fields, f"{folder}/fields", ["doc_id"])
     return index_tables.index_scan(spark, f"{folder}/fields", fields.schema.toDDL())
+
+
+def _store_postings(current: DataFrame, folder: str) -> None:
+    postings = indexing.build_postings(current.repartitionByRange(*DOCUMENT_KEY), TITLE_AND_BODY)
+    index_tables.write_clustered(postings, folder, ["term", "doc_id"])

@@ -23,3 +23,7 @@ INDEX_SCAN = f"""
 WITH {INDEX}
 SELECT * FROM postings
 WHERE index_id = (SELECT index_id FROM docs GROUP BY index_id ORDER BY count(*) DESC, index_id LIMIT 1)"""
+
+DOCUMENT_STORE_FETCH = FETCH_DOCUMENTS
+
+ACTIVE_INDEX_SCAN = f"WITH {INDEX} SELECT * FROM postings SEMI JOIN doc_fetches USING (index_id)"

@@ -71,7 +71,8 @@ def stream_metadata_upsert(
 def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
     """Index the feed, then answer each arriving request once from that snapshot."""
     folder = output_dir or scratch_folder(spark, "search")
-    snapshot = IndexWriter(spark, f"{folder}/indexes").append(read_table(spark, data_dir, "doc_feed"), "feed")
+    feed = read_table(spark, data_dir, "doc_feed")
+    snapshot = IndexWriter(spark, f"{folder}/indexes").append(feed, "feed", with_dictionary=True)
     job = Search(spark, f"{folder}/search", snapshot)
     _replay(job, data_dir, deliveries, ["search_requests"])
     return job.table("answers")

@@ -24,11 +24,15 @@ def accepted_changes(feed: DataFrame) -> DataFrame:
     return feed.where("index_id IS NOT NULL AND doc_id IS NOT NULL")
 
 
+def change_defect() -> Column:
+    """Why a change names no document; null for one that does."""
+    return F.when(F.isnull("index_id"), "null_index_id").when(F.isnull("doc_id"), "null_doc_id")
+
+
 def rejected_changes(feed: DataFrame) -> DataFrame:
     """The other changes, each once, with a ``reason``."""
-    reason = F.when(F.col("index_id").isNull(), "null_index_id").otherwise("null_doc_id")
     rejected = feed.where("index_id IS NULL OR doc_id IS NULL")
-    return rejected.dropDuplicates(["seq"]).withColumn("reason", reason)
+    return rejected.dropDuplicates(["seq"]).withColumn("reason", change_defect())
 
 
 def latest_changes(feed: DataFrame) -> DataFrame:

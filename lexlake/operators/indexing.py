@@ -80,21 +80,23 @@ def versions_schema(schema: IndexSchema) -> str:
 
 
 def versions_and_postings(versions: DataFrame, schema: IndexSchema) -> DataFrame:
-    """Both tables of a segment from one pass over the texts, told apart by ``table``.
+    """The tables of a segment from one pass over the texts, told apart by ``table``.
 
     A version's row has ``live``, the stored fields and the ``lengths`` of the searchable ones. A removal has no text.
+    A row that is no version but has something in ``rejected`` goes to the table of that name.
     """
-    keys, described = [*DOCUMENT_KEY, "seq"], ["live", "lengths", *schema.stored]
+    keys, described = [*DOCUMENT_KEY, "seq"], ["live", "lengths", "rejected", *schema.stored]
     fields = [F.struct(F.lit(name).alias("field"), tokens(name).alias("tokens")) for name in schema.searchable]
     parts = (
-        versions.select(*keys, "live", *schema.stored, F.when(F.col("live"), F.array(*fields)).alias("_fields"))
+        versions.withColumn("_fields", F.when(F.col("live"), F.array(*fields)))
         .withColumn("lengths", F.expr("transform(_fields, each -> (each.field, bigint(size(each.tokens)) AS dl))"))
         .select(*keys, *described, F.inline_outer(F.array_append("_fields", F.lit(None))))
     )
     is_version = F.isnull("field")
     parts = parts.withColumns({name: F.when(is_version, F.col(name)) for name in described})
     rows = _count_terms(parts, schema, F.inline_outer).where(is_version | F.isnotnull("term"))
-    return rows.withColumn("table", F.when(is_version, "versions").otherwise("postings"))
+    table = F.when(~is_version, "postings").when(F.isnull("rejected"), "versions").otherwise("rejected")
+    return rows.withColumn("table", table)
 
 
 def _count_terms(fields: DataFrame, schema: IndexSchema, inline: Callable[[Column], Column]) -> DataFrame:

@@ -17,9 +17,9 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured uncompressed, stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, allowance: int = 0) -> bool:
+    """Whether the rows, uncompressed, stay within ``spark.sql.autoBroadcastJoinThreshold`` or ``allowance`` bytes."""
+    limit = max(rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), allowance)
     if limit <= 0:
         return False
     row_bytes = " + ".join([str(_SLOT_BYTES), *map(_value_bytes, rows.schema)])

@@ -15,6 +15,7 @@ FILE_KEY = ["index_id", "path"]
 _RESERVED_NAMES = {
     *(*HIT_KEY, "score", "rank", "found", "seq", "op"),
     *("live", "lengths", "segment", "table", "prefix", "field", "term", "tokens", "tf", "dl", "positions"),
+    *("block", "rejected", "reason", "retired_in"),
 }
 
 

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.operators import indexing
+from lexlake.operators.dictionary import sum_blocks
 from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.joins import keep_matches, prefilter, with_counts
 from lexlake.plans.scratch import materialize, run_together
-from lexlake.plans.sizing import few_values, is_among
+from lexlake.plans.sizing import MAX_LITERALS, few_values, is_among
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 
 ALL_INDEXES = "*"
 
+_MAX_LISTED_CUTS = 2 * MAX_LITERALS
+
 
 class SearchIndex(ABC):
     """Any number of isolated indexes with one schema.
@@ -26,18 +32,27 @@ class SearchIndex(ABC):
     ``documents`` has the key and stored fields of each document, ``postings`` one row per document, field and
     term, and ``statistics`` the document count and token total per index and field. The ``terms`` that the
     methods take is a table with ``index_id`` and ``term``; it acts as a ``prefilter``, so a result may hold the
-    complete lists of a few other terms too.
+    complete lists of a few other terms too. A stored index may also have a ``dictionary`` of its lists' blocks.
     """
 
     schema: IndexSchema
     documents: DataFrame
     postings: DataFrame
     statistics: DataFrame
+    dictionary: DataFrame | None = None
 
     def covering(self, queries: DataFrame) -> SearchIndex:
-        """Narrow the scans to the indexes that ``queries`` name, if those are few enough to list."""
+        """Narrow the scans to the indexes that ``queries`` name, as far as that saves reading."""
         index_ids = few_values(queries, "index_id")
-        return self if index_ids is None else self.only(index_ids)
+        return self.among(queries) if index_ids is None else self.only(index_ids)
+
+    def among(self, indexes: DataFrame) -> SearchIndex:
+        """At least the indexes that a table names, for more of them than ``only`` should list."""
+        return self
+
+    def term_stats(self) -> DataFrame:
+        """``df`` and ``cf`` of every posting list."""
+        return indexing.term_stats(self.postings) if self.dictionary is None else sum_blocks(self.dictionary)
 
     def summary(self) -> DataFrame:
         """Per index with documents: ``n_docs``, ``<field>_tokens``, ``n_tokens``, ``n_terms``, ``n_postings``."""
@@ -48,7 +63,7 @@ class SearchIndex(ABC):
         sizes = self.statistics.groupBy("index_id").agg(
             F.max("n_docs").alias("n_docs"), *per_field, F.sum("total_tokens").alias("n_tokens")
         )
-        terms = indexing.term_stats(self.postings).groupBy("index_id")
+        terms = self.term_stats().groupBy("index_id")
         return with_counts(sizes, "index_id", terms.agg(F.count("*").alias("n_terms"), F.sum("df").alias("n_postings")))
 
     @abstractmethod
@@ -124,11 +139,27 @@ class TableIndex(SearchIndex):
     def vocabulary(self) -> DataFrame:
         return self.document_terms().groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
 
+    def dictionary_of(self, terms: DataFrame) -> DataFrame:
+        """The rows of the ``dictionary`` for some terms."""
+        return _selector(terms)(self.dictionary)
+
+    def leading_blocks(self, lists: DataFrame) -> DataFrame:
+        """At least the postings of some lists up to their ``last_block``, each with its ``block``.
+
+        Files are sorted by term, field and block, so for a few terms the scan skips the pages of the later blocks.
+        """
+        cuts = lists.groupBy("field", "term").agg(F.max("last_block")).take(_MAX_LISTED_CUTS + 1)
+        if len(cuts) > _MAX_LISTED_CUTS:
+            blocks = lists.selectExpr(*POSTING_LIST_KEY, "explode(sequence(0Y, last_block)) AS block")
+            return self._select_postings(lambda rows: prefilter(rows, blocks, blocks.columns))
+        alike = defaultdict(list)
+        for field, term, last_block in cuts:
+            alike[f"field = '{field}' AND block <= {last_block}Y"].append(term)
+        wanted = reduce(or_, (F.expr(cut) & is_among("term", terms) for cut, terms in alike.items()), F.lit(False))
+        return self._select_postings(lambda rows: rows.where(wanted))
+
     def _scan(self, terms: DataFrame) -> DataFrame:
-        """A few terms become a filter that reaches the term-sorted files."""
-        if (few_terms := few_values(terms, "term")) is not None:
-            return self._select_postings(lambda rows: rows.where(is_among("term", few_terms)))
-        return self._select_postings(lambda rows: prefilter(rows, terms, TERM_KEY))
+        return self._select_postings(_selector(terms)).drop("block")
 
     def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return select(self.postings)
@@ -197,5 +228,12 @@ class CorpusIndex(SearchIndex):
         return holders.groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
 
 
+def _selector(terms: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A ``prefilter`` for the rows of some terms. A few become a filter that reaches the term-sorted files."""
+    if (few_terms := few_values(terms, "term")) is not None:
+        return lambda rows: rows.where(is_among("term", few_terms))
+    return lambda rows: prefilter(rows, terms, TERM_KEY)
+
+
 def _as_one_index(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"doc_id": F.struct(*DOCUMENT_KEY), "index_id": F.lit(ALL_INDEXES)})

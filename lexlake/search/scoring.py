@@ -16,7 +16,7 @@ from lexlake.operators.indexing import with_average_length
 from lexlake.plans.joins import fan_out, lookup, prefilter, union_all
 from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
-from lexlake.plans.sizing import fits_broadcast, shuffle_width
+from lexlake.plans.sizing import fits_broadcast
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, POSTING_LIST_KEY, QUERY_KEY
 
 # Looking one document up in a list costs about as much as adding this many of the list's postings.
@@ -31,23 +31,65 @@ class Weighting:
     """What a posting adds to a clause's query, as SQL over the columns of both. ``weight`` must be positive.
 
     If postings cover several versions of a document, the columns ``version`` tell those apart, and ``applies`` must
-    accept at most one of them per query.
+    accept at most one of them per query. ``cells`` are two arrays, one of a posting and one of a clause, that share
+    exactly one element wherever it applies; that element then becomes a part of the join key.
     """
 
     weight: str
     applies: str = "true"
     version: Sequence[str] = ()
+    cells: tuple[str, str] | None = None
+
+
+@dataclass(frozen=True)
+class SearchPlan:
+    """Stored ``postings``, and the stored ``clauses`` of ``defer_long_lists``, which are broadcast if ``is_small``."""
+
+    postings: DataFrame
+    clauses: DataFrame
+    is_small: bool
+    weighting: Weighting
+    k: int
+
+    @classmethod
+    def of(cls, postings: DataFrame, clauses: DataFrame, weighting: Weighting, k: int, slack: float) -> SearchPlan:
+        planned = materialize(defer_long_lists(clauses, slack))
+        return cls(postings, planned, fits_broadcast(planned), weighting, k)
+
+    def best_documents(self) -> DataFrame:
+        """Join each query to its short lists, and complete the promising scores from the deferred ones."""
+        weight, version = self.weighting.weight, [*DOCUMENT_KEY, *self.weighting.version]
+        sums = self._pairs(version).groupBy("query_id", *version, "is_final", "needed")
+        hopeful = sums.agg(F.expr(f"sum({weight}) AS score")).where("score >= needed")
+
+        deferred = self.clauses.where("deferred").drop("is_final", "needed")
+        long_lists = prefilter(self.postings, deferred, POSTING_LIST_KEY)
+        deferred = F.broadcast(deferred) if self.is_small else deferred
+        completed = (
+            lookup(hopeful.where("NOT is_final"), deferred, QUERY_KEY, "inner")
+            .join(long_lists.hint("merge"), [*version, "field", "term"], "left")
+            .groupBy("query_id", *version)
+            .agg(F.expr(f"max(score) + coalesce(sum({weight}), 0) AS score"))
+        )
+        return rank_hits(union_all([hopeful.where("is_final"), completed]).select(*HIT_KEY, "score"), self.k)
+
+    def _pairs(self, version: list[str]) -> DataFrame:
+        sides, keys = [self.postings, self.clauses.where("NOT deferred")], POSTING_LIST_KEY
+        if cells := self.weighting.cells:
+            sides = [side.selectExpr("*", f"explode({array}) AS cell") for side, array in zip(sides, cells)]
+            keys = [*keys, "cell"]
+        return fan_out(*sides, keys, version, self.is_small, rows_are_stored=True).where(self.weighting.applies)
 
 
 def list_statistics(postings: DataFrame, statistics: DataFrame, k: int = 1) -> DataFrame:
-    """``df``, ``rarity`` and ``avgdl`` of each posting list, and ``kth_length``.
+    """``df``, ``n_docs``, ``rarity`` and ``avgdl`` of each posting list, and ``kth_length``.
 
     The latter is a number of tokens per occurrence that ``k`` of the list's postings stay within, or null.
     """
     steps = " ".join(f"WHEN count_if(dl <= {step} * tf) >= {k} THEN {step}" for step in _LENGTH_STEPS)
     lists = postings.groupBy(*POSTING_LIST_KEY).agg(F.expr("count(*) AS df"), F.expr(f"CASE {steps} END AS kth_length"))
     measured = lookup(lists, with_average_length(statistics), ["index_id", "field"], "inner")
-    return measured.selectExpr(*POSTING_LIST_KEY, "df", f"{RARITY} AS rarity", "avgdl", "kth_length")
+    return measured.selectExpr(*POSTING_LIST_KEY, "df", "n_docs", f"{RARITY} AS rarity", "avgdl", "kth_length")
 
 
 def with_statistics(rows: DataFrame, postings: DataFrame, statistics: DataFrame, k: int = 1) -> DataFrame:
@@ -76,7 +118,7 @@ def rank_hits(scores: DataFrame, k: int) -> DataFrame:
 
 
 def best_documents(
-    postings: DataFrame, clauses: DataFrame, weighting: Weighting, k: int, slack: float = 1.0, total_hits: bool = False
+    postings: DataFrame, clauses: DataFrame, weighting: Weighting, k: int, slack: float = 1.0
 ) -> DataFrame:
     """The ``k`` best documents of each query with their true scores: ``index_id, query_id, doc_id, score, rank``.
 
@@ -84,32 +126,17 @@ def best_documents(
     ``k`` of them reach, or null. Only the short lists of a query are joined to it in full. The long ones that
     ``defer_long_lists`` picks just complete the scores of the documents found there. With ``slack`` 1 this loses
     nothing. With more, a document may be missed, but only if it scores less than ``slack`` times the last hit.
-    ``total_hits`` adds the column of ``count_hits``. ``postings`` is read several times, and should be stored.
+    ``postings`` is read several times, and should be stored.
     """
-    planned = materialize(defer_long_lists(clauses, slack))
-    is_small = fits_broadcast(planned)
-    version = [*DOCUMENT_KEY, *weighting.version]
-    pairs = fan_out(postings, planned.where("NOT deferred"), POSTING_LIST_KEY, version, is_small, rows_are_stored=True)
-    score = F.expr(f"sum({weighting.weight}) AS score")
-    sums = pairs.where(weighting.applies).groupBy("query_id", *version, "is_final", "needed").agg(score)
-    hopeful = sums.where("score >= needed")
-
-    deferred = planned.where("deferred").drop("is_final", "needed")
-    probes = lookup(hopeful.where("NOT is_final"), F.broadcast(deferred) if is_small else deferred, QUERY_KEY, "inner")
-    completed = (
-        probes.join(prefilter(postings, deferred, POSTING_LIST_KEY).hint("merge"), [*version, "field", "term"], "left")
-        .groupBy("query_id", *version)
-        .agg(F.expr(f"max(score) + coalesce(sum({weighting.weight}), 0) AS score"))
-    )
-    hits = rank_hits(union_all([hopeful.where("is_final"), completed]).select(*HIT_KEY, "score"), k)
-    return hits.join(count_hits(postings, planned, is_small), QUERY_KEY) if total_hits else hits
+    return SearchPlan.of(postings, clauses, weighting, k, slack).best_documents()
 
 
 def defer_long_lists(clauses: DataFrame, slack: float) -> DataFrame:
     """Mark as ``deferred`` the longest lists of each query, if together they cannot lift a document to its top.
 
     Of the possible cuts, the cheapest is taken (MaxScore, Turtle and Flood, 1995). A query without one ``is_final``.
-    ``needed`` is the score that a document must get from the other lists to have a chance of the top.
+    ``needed`` is the score that a document must get from the other lists to have a chance of the top, and
+    ``least`` the weight that it must get from the clause's own list if it is in there.
     """
     query = "PARTITION BY query_id, index_id"
     longest_first = f"{query} ORDER BY df DESC, field DESC, term DESC ROWS UNBOUNDED PRECEDING"
@@ -125,32 +152,11 @@ def defer_long_lists(clauses: DataFrame, slack: float) -> DataFrame:
     saving = f"n_spared - {LOOKUP_COST} * place * n_found"
     is_possible = f"reach + {_ROUNDING_MARGIN} < {slack} * bar AND {saving} > 0"
     best = cuts.selectExpr("*", f"max(if({is_possible}, ({saving}, place, reach, bar), NULL)) OVER ({query}) AS cut")
+    bar = f"coalesce(cut.bar, max(floor) OVER ({query}), 0) - {_ROUNDING_MARGIN}"
     return best.selectExpr(
-        *(name for name in clauses.columns if name not in ("df", "ceiling", "floor")),
+        *(name for name in clauses.columns if name not in ("ceiling", "floor")),
         "place <= coalesce(cut.place, 0) AS deferred",
         "cut IS NULL AS is_final",
-        f"coalesce(cut.bar - cut.reach, max(floor) OVER ({query}), 0) - {_ROUNDING_MARGIN} AS needed",
-    )
-
-
-def count_hits(postings: DataFrame, clauses: DataFrame, clauses_fit: bool | None = None) -> DataFrame:
-    """``index_id, query_id, total_hits``: how many documents each query's lists hold together.
-
-    Documents are numbered within shards of their index, so that a list becomes a bitmap and a query meets up to 64
-    of its postings in one row. ``clauses`` should be cheap or materialized.
-    """
-    numbered = postings.selectExpr("*", f"pmod(xxhash64(doc_id), {shuffle_width(postings.sparkSession)}) AS shard")
-    numbered = numbered.selectExpr("*", "dense_rank() OVER (PARTITION BY index_id, shard ORDER BY doc_id) AS number")
-    word = ["index_id", "shard", "word"]
-    bitmaps = (
-        numbered.selectExpr("*", "number div 64 AS word")
-        .groupBy(*word, "field", "term")
-        .agg(F.expr("bit_or(shiftleft(1L, number % 64)) AS bits"))
-    )
-    return (
-        fan_out(bitmaps, clauses, POSTING_LIST_KEY, word, clauses_fit)
-        .groupBy("query_id", *word)
-        .agg(F.expr("bit_count(bit_or(bits)) AS n_hits"))
-        .groupBy(*QUERY_KEY)
-        .agg(F.expr("sum(n_hits) AS total_hits"))
+        f"{bar} - coalesce(cut.reach, 0) AS needed",
+        f"{bar} - sum(ceiling) OVER ({query}) + ceiling AS least",
     )

@@ -18,6 +18,20 @@ from lexlake.search.scoring import Weighting, best_documents, with_bm25_bounds
 _PERIOD = ["visible_from", "visible_to"]
 _NEVER = 2**63 - 1
 
+# Time is cut into cells of 2**shift microseconds: about a minute, an hour, three days, and for ever. A version is
+# filed under the one or two cells of the finest size that is longer than its period, and a query looks under its
+# moment's cell of each size. So it meets a bounded number of a document's versions, not the whole history.
+_SHIFTS = (26, 32, 38)
+_OWN_CELLS = " ".join(
+    f"""WHEN visible_to <= visible_from + {2**shift} THEN array_distinct(array(
+        shiftright(visible_from, {shift}) * 64 + {shift}, shiftright(visible_to - 1, {shift}) * 64 + {shift}))"""
+    for shift in _SHIFTS
+)
+TIME_CELLS = (
+    f"CASE {_OWN_CELLS} ELSE array(0L) END",
+    f"array({', '.join(f'shiftright(as_of, {shift}) * 64 + {shift}' for shift in _SHIFTS)}, 0L)",
+)
+
 
 @frees_scratch
 def snapshot_search(
@@ -27,19 +41,30 @@ def snapshot_search(
 
     ``versions`` holds document versions with their half-open period ``visible_from``, ``visible_to``. The
     statistics are those of the same moment, so later commits change neither hits nor scores. No snapshot is
-    ever built: each version is tokenized once, however many snapshots it belongs to.
+    ever built: each version is tokenized once, however many snapshots it belongs to, and equal queries that see the
+    same commit are answered once.
     """
+    versions = versions.withColumns({name: F.coalesce(epoch_micros(F.col(name)), F.lit(_NEVER)) for name in _PERIOD})
     timed = queries.where(F.col("as_of").isNotNull()).withColumn("as_of", epoch_micros(F.col("as_of")))
-    equal = EqualQueries(analyze(timed, schema, keep=["as_of"]))
+    equal = EqualQueries(materialize(at_last_change(analyze(timed, schema, keep=["as_of"]), versions)))
     clauses = materialize(clauses_of(equal.distinct().withColumn("terms", F.array_append("terms", EVERY_DOCUMENT))))
-    versions = versions.withColumns({name: F.coalesce(epoch_micros(F.col(name)), F.lit(_NEVER)) for name in _PERIOD})
     marked = materialize(selected_postings(versions, schema, clauses, _PERIOD, mark_documents=True))
     postings = marked.where(F.col("term") != EVERY_DOCUMENT)
     bounded = with_bm25_bounds(_with_statistics_of_their_time(clauses, marked, k), bm25.k1, bm25.b)
-    weighting = Weighting(bm25.weight(), "visible_from <= as_of AND as_of < visible_to", ["visible_from"])
+    is_visible = "visible_from <= as_of AND as_of < visible_to"
+    weighting = Weighting(bm25.weight(), is_visible, ["visible_from"], TIME_CELLS)
     return equal.share(best_documents(postings, bounded, weighting, k))
 
 
+def at_last_change(queries: DataFrame, versions: DataFrame) -> DataFrame:
+    """Move each ``as_of`` back to the last change of its index. Queries from before the first one are dropped."""
+    changes = versions.select("index_id", F.explode(F.array(*_PERIOD)).alias("as_of")).distinct()
+    changed_at = Running("max", F.when(F.isnull("query_id"), F.col("as_of")))
+    in_order = running(union_all([changes, queries.distinct()]), ["index_id"], ["as_of", "query_id"], moved=changed_at)
+    moved = in_order.where("query_id IS NOT NULL AND moved IS NOT NULL").withColumn("as_of", F.col("moved"))
+    return moved.select(queries.columns)
+
+
 def _with_statistics_of_their_time(clauses: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     """Give each clause its ``list_statistics``, read off the running totals of its list's changes."""
     enter_and_leave = F.array(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lexlake.sources.folders import Folder
 
@@ -15,13 +16,25 @@ class ChangedInputError(ValueError):
 
 def fingerprint(*tables: DataFrame) -> str:
     """A digest of all rows, whatever their order. It takes one scan and shuffles one row per task."""
+    hashes = (table.selectExpr(f"{_row_hash(table, number)} AS hash") for number, table in enumerate(tables))
+    return reduce(DataFrame.union, hashes).select(_digest("hash")).first()[0]
 
-    def row_hashes(number: int, table: DataFrame) -> DataFrame:
-        values = (f"`{name}`, isnull(`{name}`)" for name in sorted(table.columns))
-        return table.selectExpr(f"xxhash64({number}, {', '.join(values)}) AS hash")
 
-    hashes = reduce(DataFrame.union, (row_hashes(*numbered) for numbered in enumerate(tables)))
-    return hashes.selectExpr("concat_ws(':', count(*), sum(cast(hash AS decimal(28))))").first()[0]
+def fingerprint_metric(table: DataFrame) -> Column:
+    """The aggregate that gives ``fingerprint(table)``, for ``observe`` to compute while the rows pass anyway.
+
+    Observe it after the last shuffle. Spark counts a task that is run again twice in any but a job's final stage.
+    """
+    return _digest(_row_hash(table, 0))
+
+
+def _row_hash(table: DataFrame, number: int) -> str:
+    values = (f"`{name}`, isnull(`{name}`)" for name in sorted(table.columns))
+    return f"xxhash64({number}, {', '.join(values)})"
+
+
+def _digest(row_hash: str) -> Column:
+    return F.expr(f"concat_ws(':', count(*), sum(cast({row_hash} AS decimal(28))))")
 
 
 def require_same_input(folder: str, name: str, *tables: DataFrame) -> None:

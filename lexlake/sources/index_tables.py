@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexlake.functions.object_keys import INDEX_PREFIX, index_prefix
+from lexlake.plans.joins import keep_matches
+from lexlake.plans.sizing import fits_broadcast
 from lexlake.sources.folders import Folder
 from lexlake.sources.tables import empty_table
 
 # Prefixes are probed one after the other, so beyond this many a parallel listing of all is faster.
 MAX_PROBED_PREFIXES = 32
+# Skipping whole indexes is worth a broadcast of this size, about 600,000 UUIDs, whatever the session allows joins.
+MAX_PRUNING_BYTES = 32 << 20
 
 
 def write_clustered(rows: DataFrame, folder: str, sort_by: Sequence[str], split_by: Sequence[str] = ()) -> None:
@@ -37,12 +41,26 @@ def index_sink(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
     write_clustered(rows.repartitionByRange("index_id", *sort_by), folder, sort_by)
 
 
-def index_scan(spark: SparkSession, folder: str, schema: str, index_ids: Sequence[str] | None = None) -> DataFrame:
-    """Read a table of ``schema`` back, whole or for some indexes.
+def pruning_ids(indexes: DataFrame) -> DataFrame | None:
+    """The ids of a table, such that a semi join to them prunes a scan's partitions; None if they are too many."""
+    # Spark plans dynamic partition pruning only for a side that is broadcast and filtered by some comparison.
+    ids = indexes.groupBy("index_id").count().where("count > 0").select("index_id")
+    return F.broadcast(ids) if fits_broadcast(ids, MAX_PRUNING_BYTES) else None
 
-    Any filter on ``index_id`` skips the files of the other indexes. For a few ``index_ids`` their folders are
-    not even listed.
+
+def index_scan(
+    spark: SparkSession, folder: str, schema: str, index_ids: Sequence[str] | DataFrame | None = None
+) -> DataFrame:
+    """Read a table of ``schema`` back, whole or for the indexes of a list or of a table with ``index_id``.
+
+    The files of other indexes are not opened. For a short list their folders are not even listed.
     """
+    if isinstance(index_ids, DataFrame):
+        rows, ids = index_scan(spark, folder, schema), pruning_ids(index_ids)
+        if ids is None:
+            return keep_matches(rows, index_ids, ["index_id"])
+        return rows.join(ids, "index_id", "left_semi").select(rows.columns)
+
     paths = [folder]
     if index_ids is not None and len(index_ids) <= MAX_PROBED_PREFIXES:
         table = Folder(spark, folder)

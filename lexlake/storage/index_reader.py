@@ -3,14 +3,15 @@
 Every batch is a segment, ``<root>/segments/<id>/``, with three tables:
 
 * ``versions``: each change's key, ``seq``, field lengths and stored fields; ``live`` is false for a removal
-* ``postings``: the inverted index of the live versions
+* ``postings``: the inverted index of the live versions, sorted by term, field and block
 * ``statistics``: document and token totals per field
 
 Bulk builds and compactions keep each index under its own prefix of these tables. Incremental batches are
 *packed*: their indexes share files that are sorted by index, or every commit would make files for every tenant.
 
 A commit lists the visible segments, and the tables under ``<root>/retired/`` that name the versions which other
-versions have overtaken. A segment's ``rejected`` table keeps the changes that could not be indexed.
+versions have overtaken. A segment's ``rejected`` table keeps the changes that could not be indexed. A commit may
+also name a table under ``<root>/dictionaries/``, which sums up exactly its postings.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexlake.operators.dictionary import DICTIONARY_SCHEMA
 from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import POSTINGS_SCHEMA, VERSIONS_SCHEMA, versions_schema
 from lexlake.plans.joins import union_all
@@ -30,7 +32,7 @@ from lexlake.plans.scratch import run_together
 from lexlake.plans.sizing import is_among
 from lexlake.schema import DOCUMENT_KEY, Field, IndexSchema
 from lexlake.search.index import TableIndex
-from lexlake.sources.index_tables import MAX_PROBED_PREFIXES, index_scan
+from lexlake.sources.index_tables import MAX_PROBED_PREFIXES, index_scan, pruning_ids
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, CommitLog
 
@@ -59,11 +61,14 @@ class IndexFolder:
         return f"{self.root}/segments/{segment}"
 
     def segment_table(self, segment: str, name: str) -> str:
-        return f"{self.segment(segment)}/{'data/table=' if name in ('versions', 'postings') else ''}{name}"
+        return f"{self.segment(segment)}/{'data/table=' if name != 'statistics' else ''}{name}"
 
     def retired_table(self, name: str) -> str:
         return f"{self.root}/retired/{name}"
 
+    def dictionary_table(self, name: str) -> str:
+        return f"{self.root}/dictionaries/{name}"
+
     def scan(self, segment: str, name: str, schema: str, index_ids: list[str] | None) -> DataFrame:
         """A segment's table with at least the rows of ``index_ids``."""
         folder = self.segment_table(segment, name)
@@ -104,15 +109,21 @@ def open_snapshot(spark: SparkSession, root: str, as_of: int | None = None) -> S
 class Snapshot(TableIndex):
     """The stored indexes as of one commit. Later commits change neither its hits nor its scores."""
 
-    def __init__(self, folder: IndexFolder, commit: Commit, index_ids: list[str] | None = None):
-        self._folder, self._spark, self.commit, self._index_ids = folder, folder.spark, commit, index_ids
+    def __init__(
+        self, folder: IndexFolder, commit: Commit, index_ids: list[str] | None = None, pruning: DataFrame | None = None
+    ):
+        self._folder, self._spark, self.commit = folder, folder.spark, commit
+        self._index_ids, self._pruning = index_ids, pruning
         self.segments: list[str] = commit.content["segments"]
         declared = commit.content["schema"]
         self.schema = IndexSchema(tuple(Field(**field) for field in declared["fields"]), declared["positions"])
 
     def only(self, index_ids: list[str]) -> Snapshot:
         within = [each for each in index_ids if self._index_ids is None or each in self._index_ids]
-        return self if within == self._index_ids else Snapshot(self._folder, self.commit, within)
+        return self if within == self._index_ids else self._narrowed(within, self._pruning)
+
+    def among(self, indexes: DataFrame) -> Snapshot:
+        return self if all(map(is_packed, self.segments)) else self._narrowed(self._index_ids, pruning_ids(indexes))
 
     def addition(self) -> Snapshot:
         """Just the segments and retired versions that this commit has and the one before it had not."""
@@ -133,7 +144,7 @@ class Snapshot(TableIndex):
     def written_postings(self) -> DataFrame:
         """Every posting in the visible segments, those of retired versions too."""
         positions = ["positions array<int>"] if self.schema.positions else []
-        return self._table("postings", ", ".join([POSTINGS_SCHEMA, *positions, "seq bigint"]))
+        return self._table("postings", ", ".join([POSTINGS_SCHEMA, *positions, "seq bigint, block tinyint"]))
 
     @cached_property
     def retired(self) -> DataFrame:
@@ -155,7 +166,13 @@ class Snapshot(TableIndex):
 
     @cached_property
     def postings(self) -> DataFrame:
-        return self._select_postings(lambda rows: rows)
+        return self._select_postings(lambda rows: rows).drop("block")
+
+    @cached_property
+    def dictionary(self) -> DataFrame | None:
+        if (name := self.commit.content["dictionary"]) is None:
+            return None
+        return self._own(self._spark.read.schema(DICTIONARY_SCHEMA).parquet(self._folder.dictionary_table(name)))
 
     @cached_property
     def statistics(self) -> DataFrame:
@@ -174,7 +191,8 @@ class Snapshot(TableIndex):
         folders = [self._folder.segment_table(name, "rejected") for name in self.commit.content["rejected"]]
         if not folders:
             return empty_table(self._spark, "seq bigint, index_id string, doc_id bigint, reason string")
-        return self._own(self._spark.read.parquet(*folders)).dropDuplicates(["seq"])
+        rows = self._spark.read.option("recursiveFileLookup", "true").parquet(*folders)
+        return self._own(rows.select("rejected.*")).dropDuplicates(["seq"])
 
     def without_retired(self, rows: DataFrame) -> DataFrame:
         """The rows of ``written_versions`` or ``written_postings`` that no other version has overtaken."""
@@ -192,5 +210,10 @@ class Snapshot(TableIndex):
         scans = (partial(self._folder.scan, segment, name, schema, self._index_ids) for segment in self.segments)
         return self._own(union_all(run_together(self._spark, *scans)))
 
+    def _narrowed(self, index_ids: list[str] | None, pruning: DataFrame | None) -> Snapshot:
+        return Snapshot(self._folder, self.commit, index_ids, pruning)
+
     def _own(self, rows: DataFrame) -> DataFrame:
+        if self._pruning is not None:
+            rows = rows.join(self._pruning, "index_id", "left_semi").select(rows.columns)
         return rows if self._index_ids is None else rows.where(is_among("index_id", self._index_ids))

@@ -7,31 +7,34 @@ from collections.abc import Mapping
 from dataclasses import asdict, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.operators.documents import accepted_changes, is_add, rejected_changes
-from lexlake.operators.indexing import sum_field_lengths, versions_and_postings, versions_schema
+from lexlake.operators.dictionary import block_of_posting, build_dictionary
+from lexlake.operators.documents import change_defect, is_add
+from lexlake.operators.indexing import sum_field_lengths, versions_and_postings
 from lexlake.plans.joins import drop_matches, keep_matches, prefilter, union_all
 from lexlake.plans.key_ranges import near_keys_of
 from lexlake.plans.ranking import latest, top_k
 from lexlake.plans.scratch import run_together
 from lexlake.plans.sizing import shuffle_width
-from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY, IndexSchema
+from lexlake.schema import DOCUMENT_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.sources.folders import Folder
-from lexlake.sources.identity import ChangedInputError, fingerprint
+from lexlake.sources.identity import ChangedInputError, fingerprint, fingerprint_metric
 from lexlake.sources.index_tables import write_clustered
 from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, check_label
 from lexlake.storage.index_reader import VERSION_KEY, IndexFolder, IndexReader, Snapshot, is_packed, new_segment_id
 
+_POSTING_ORDER = ["term", "field", "block", "doc_id"]
+
 
 class IndexWriter:
     """The one writer of all indexes under a root, which it creates if need be.
 
     Changes have ``index_id``, ``doc_id``, ``seq``, ``op`` and the schema's fields. Whatever batches they come
     in, the highest ``seq`` of a document wins. Each batch has a label, and a label is published at most once:
-    the same batch again changes nothing, and another one under that label is refused.
+    the same batch again changes nothing, and one that would store anything else under that label is refused.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: IndexSchema = TITLE_AND_BODY):
@@ -40,8 +43,7 @@ class IndexWriter:
         self._log = self._folder.log
         self._staged = Folder(spark, f"{root}/_staged")
         if self._log.latest() is None:
-            empty = {"schema": asdict(schema), "segments": [], "retired": [], "rejected": []}
-            self._log.publish(None, "_create", empty)
+            self._log.publish(None, "_create", self._holding([]))
         elif (existing := self.snapshot().schema) != schema:
             raise ValueError(f"the indexes under {root} were created with another schema: {existing}")
 
@@ -57,8 +59,8 @@ class IndexWriter:
         return IndexReader(self._spark, self._folder)
 
     def build(self, changes: DataFrame, label: str) -> Snapshot:
-        """Stage and commit a bulk load, with each index under its own prefix."""
-        return self.append(changes, label, packed=False)
+        """Stage and commit a bulk load, with each index under its own prefix. The first one gets a dictionary."""
+        return self.append(changes, label, packed=False, with_dictionary=not self.snapshot().segments)
 
     def append(self, changes: DataFrame, label: str, **options) -> Snapshot:
         """Stage a batch, with the ``options`` of ``stage``, and commit it. Earlier files stay as they are."""
@@ -82,28 +84,34 @@ class IndexWriter:
         packed: bool = True,
         keep_versions: bool = False,
         replaces: DataFrame | None = None,
+        with_dictionary: bool = False,
     ) -> None:
         """Write a batch as a segment that no reader sees yet, and that supersedes the indexes in ``replaces``.
 
-        With ``keep_versions`` the segment also holds the changes that later ones of the same batch overtake.
+        With ``keep_versions`` the segment also holds the changes that later ones of the same batch overtake. Without,
+        it can come ``with_dictionary``, which searches use while it is the only segment. ``changes`` is read once: the
+        fingerprint that tells a replay from other input is observed on the way.
         """
         check_label(label)
         if label.startswith("_"):
             raise ValueError(f"labels that start with '_' are the writer's own: {label!r}")
-        inputs = [changes] if replaces is None else [changes, replaces.select("index_id")]
+        batch = self._distinct_changes(changes, keep_versions)
+        cleared = None if replaces is None else fingerprint(replaces.select("index_id"))
         if self._staged.has(label):
-            return _require_same(self._staged.read_json(label)["input"], label, *inputs)
+            return _require_same(self._staged.read_json(label)["input"], [fingerprint(batch), cleared], label)
         segment = new_segment_id(packed)
-        identity, *_ = run_together(
-            self._spark,
-            lambda: fingerprint(*inputs),
-            lambda: self._index_batch(segment, changes, keep_versions),
-            lambda: rejected_changes(changes).write.parquet(self._folder.segment_table(segment, "rejected")),
-        )
+        observed = self._index_batch(segment, batch)
         if replaces is not None:
             replaces.select("index_id").write.parquet(self._folder.segment_table(segment, "replaces"))
-        staged = {"segment": segment, "keeps_versions": keep_versions, "replaces": replaces is not None}
-        self._staged.create_json(label, staged | {"input": identity})
+        staged = {
+            "segment": segment,
+            "dictionary": self._sum_up(segment, with_dictionary and not keep_versions),
+            "keeps_versions": keep_versions,
+            "replaces": replaces is not None,
+            "rejects": observed["n_rejected"] > 0,
+            "input": [observed["fingerprint"], cleared],
+        }
+        self._staged.create_json(label, staged)
 
     def stage_all(self, batches: Mapping[str, DataFrame], **options) -> None:
         """Stage several batches by label. Staging does not depend on commits, so they run side by side."""
@@ -119,8 +127,11 @@ class IndexWriter:
         if not self._staged.has(label):
             raise LookupError(f"no batch has been staged as {label!r}")
         parent, staged = self._log.latest(), self._staged.read_json(label)
-        added = {name: [*parent.content[name], staged["segment"]] for name in ("segments", "rejected")}
-        content = parent.content | added
+        content = parent.content | {
+            "segments": [*parent.content["segments"], staged["segment"]],
+            "rejected": parent.content["rejected"] + ([staged["segment"]] if staged["rejects"] else []),
+            "dictionary": None if parent.content["segments"] else staged["dictionary"],
+        }
         if parent.content["segments"] or staged["keeps_versions"]:
             if overtaken is None:
                 overtaken = self._overtaken(replace(parent, content=content), staged)
@@ -130,12 +141,11 @@ class IndexWriter:
     def load(self, versions: DataFrame, postings: DataFrame, label: str) -> Snapshot:
         """Replace all indexes by rows of other stored indexes, without tokenizing again."""
         if published := self._log.find(label):
-            _require_same(published.content["input"], label, versions)
+            _require_same(published.content["input"], fingerprint(versions), label)
             return Snapshot(self._folder, published)
-        parent, segment = self._log.latest(), new_segment_id(packed=False)
-        self._copy_segment(segment, versions, postings)
-        loaded = {"segments": [segment], "retired": [], "rejected": [], "input": fingerprint(versions)}
-        return Snapshot(self._folder, self._log.publish(parent, label, parent.content | loaded))
+        parent = self._log.latest()
+        loaded = self._copied(versions, postings) | {"input": fingerprint(versions)}
+        return Snapshot(self._folder, self._log.publish(parent, label, loaded))
 
     def pending(self) -> list[str]:
         """The labels of batches that were written in full but never published."""
@@ -148,7 +158,7 @@ class IndexWriter:
         return self.snapshot()
 
     def compact(self) -> Snapshot:
-        """Merge all segments into one without retired versions. No text is tokenized again.
+        """Merge all segments into one, with a dictionary and without retired versions. No text is tokenized again.
 
         Removals stay on as bare keys, so that a late, older version cannot bring a document back. The old
         files stay too, for readers on earlier commits.
@@ -156,42 +166,86 @@ class IndexWriter:
         old = self.snapshot()
         if len(old.segments) <= 1 and not old.commit.content["retired"]:
             return old
-        segment = new_segment_id(packed=False)
-        self._copy_segment(segment, old.versions, old.without_retired(old.written_postings))
-        content = old.commit.content | {"segments": [segment], "retired": [], "rejected": []}
-        return Snapshot(self._folder, self._log.publish(old.commit, f"_compact-{segment}", content))
+        content = self._copied(old.versions, old.without_retired(old.written_postings))
+        return Snapshot(self._folder, self._log.publish(old.commit, f"_compact-{uuid.uuid4().hex}", content))
+
+    def refresh_dictionary(self) -> Snapshot:
+        """Count the current postings into a dictionary, without rewriting them.
+
+        An append leaves the indexes without one, because it does not know which terms the versions that it retires
+        had. Searches then count their own lists.
+        """
+        old = self.snapshot()
+        if old.dictionary is not None:
+            return old
+        content = old.commit.content | {"dictionary": self._write_dictionary(old)}
+        return Snapshot(self._folder, self._log.publish(old.commit, f"_count-{uuid.uuid4().hex}", content))
 
-    def _index_batch(self, segment: str, changes: DataFrame, keep_versions: bool) -> None:
-        """All tables inherit the partitions of the text, so no posting is ever shuffled."""
-        typed = accepted_changes(changes).select(
+    def _holding(self, segments: list[str], dictionary: str | None = None) -> dict:
+        """The content of a commit in which nothing is retired."""
+        tables = {"segments": segments, "retired": [], "rejected": [], "dictionary": dictionary}
+        return {"schema": asdict(self.schema) | {"fields": list(map(asdict, self.schema.fields))}, **tables}
+
+    def _distinct_changes(self, changes: DataFrame, keep_versions: bool) -> DataFrame:
+        """What a segment stores: each document's last change or all of them, and every change without a document."""
+        typed = changes.select(
+            F.col("seq").cast("long"),
             "index_id",
             F.col("doc_id").cast("long"),
-            F.col("seq").cast("long"),
-            is_add().alias("live"),
+            "op",
             *(F.col(field.name).cast(field.data_type) for field in self.schema.fields),
         )
-        unique = latest(typed, [*DOCUMENT_KEY, "seq"] if keep_versions else DOCUMENT_KEY)
-        batch = unique if is_packed(segment) else unique.repartitionByRange(shuffle_width(self._spark), *DOCUMENT_KEY)
-        self._write_segment(segment, versions_and_postings(batch, self.schema))
+        apart = F.col("seq") if keep_versions else F.when(change_defect().isNotNull(), F.col("seq"))
+        return latest(typed.withColumn("_apart", apart), [*DOCUMENT_KEY, "_apart"]).drop("_apart")
+
+    def _index_batch(self, segment: str, batch: DataFrame) -> dict:
+        """Returns what was observed of the batch. All tables inherit its partitions, so no posting is shuffled."""
+        if not is_packed(segment):
+            batch = batch.repartitionByRange(shuffle_width(self._spark), *DOCUMENT_KEY, "seq")
+        observation, is_accepted = Observation(), change_defect().isNull()
+        metrics = fingerprint_metric(batch).alias("fingerprint"), F.count(change_defect()).alias("n_rejected")
+        versions = batch.observe(observation, *metrics).withColumns(
+            {
+                "live": is_add() & is_accepted,
+                "rejected": F.when(~is_accepted, F.struct(*batch.columns, change_defect().alias("reason"))),
+                "index_id": F.when(is_accepted, F.col("index_id")),
+            }
+        )
+        self._write_segment(segment, versions_and_postings(versions, self.schema))
+        return observation.get
 
-    def _copy_segment(self, segment: str, versions: DataFrame, postings: DataFrame) -> None:
+    def _copied(self, versions: DataFrame, postings: DataFrame) -> dict:
+        """Write stored rows as one segment, and return the content of a commit that holds just that."""
+        segment = new_segment_id(packed=False)
         tables = {
             "versions": versions.drop("segment").repartitionByRange(*DOCUMENT_KEY),
-            "postings": postings.drop("segment").repartitionByRange("index_id", "term", "doc_id"),
+            "postings": postings.drop("segment").repartitionByRange("index_id", *_POSTING_ORDER),
         }
         self._write_segment(segment, union_all(rows.withColumn("table", F.lit(name)) for name, rows in tables.items()))
+        return self._holding([segment], self._sum_up(segment, with_dictionary=True))
 
     def _write_segment(self, segment: str, rows: DataFrame) -> None:
-        """Write versions and postings in one pass, then sum the statistics. Unpacked rows must come clustered."""
-        data, order = f"{self._folder.segment(segment)}/data", ["term", "doc_id"]
+        """Write versions, postings and rejected changes in one pass. Unpacked rows must come clustered."""
+        data, rows = f"{self._folder.segment(segment)}/data", rows.withColumn("block", block_of_posting())
         if is_packed(segment):
-            rows.sortWithinPartitions("table", "index_id", *order).write.partitionBy("table").parquet(data)
+            rows.sortWithinPartitions("table", "index_id", *_POSTING_ORDER).write.partitionBy("table").parquet(data)
         else:
-            write_clustered(rows, data, order, split_by=["table"])
+            write_clustered(rows, data, _POSTING_ORDER, split_by=["table"])
         for name in ("versions", "postings"):
             # A table without rows would have no folder, and look like a lost one.
             Folder(self._spark, self._folder.segment_table(segment, name)).create("_SUCCESS", b"")
-        versions = self._folder.scan(segment, "versions", versions_schema(self.schema), None)
+
+    def _sum_up(self, segment: str, with_dictionary: bool) -> str | None:
+        """Write a segment's statistics and, if asked to, a dictionary, whose name is returned."""
+        alone = Snapshot(self._folder, Commit(0, segment, self._holding([segment])))
+        _, dictionary = run_together(
+            self._spark,
+            lambda: self._write_statistics(segment, alone.written_versions),
+            lambda: self._write_dictionary(alone) if with_dictionary else None,
+        )
+        return dictionary
+
+    def _write_statistics(self, segment: str, versions: DataFrame) -> None:
         statistics = sum_field_lengths(versions.select("index_id", F.inline("lengths")))
         folder = self._folder.segment_table(segment, "statistics")
         if is_packed(segment):
@@ -200,6 +254,12 @@ class IndexWriter:
             # Few rows, but a file per index: by size alone, one task would have to write them all.
             write_clustered(statistics.repartition(shuffle_width(self._spark), "index_id"), folder, ["field"])
 
+    def _write_dictionary(self, snapshot: Snapshot) -> str:
+        name, entries = uuid.uuid4().hex, build_dictionary(snapshot.without_retired(snapshot.written_postings))
+        in_order = entries.repartitionByRange(*TERM_KEY).sortWithinPartitions(*TERM_KEY)
+        in_order.write.parquet(self._folder.dictionary_table(name))
+        return name
+
     def _write_retired(self, versions: DataFrame) -> str:
         name = uuid.uuid4().hex
         named = versions.withColumn("retired_in", F.lit(name))
@@ -223,6 +283,6 @@ class IndexWriter:
         return drop_matches(rivals, winners, VERSION_KEY).unionByName(cleared).drop(*self.schema.stored)
 
 
-def _require_same(recorded: str, label: str, *inputs: DataFrame) -> None:
-    if fingerprint(*inputs) != recorded:
+def _require_same(recorded: object, current: object, label: str) -> None:
+    if current != recorded:
         raise ChangedInputError(f"another batch has the label {label!r}; use a new label or folder")

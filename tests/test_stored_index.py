@@ -6,13 +6,16 @@ import math
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lexlake import (
     TITLE_AND_BODY,
+    ChangedInputError,
     CorpusIndex,
+    DocumentStore,
     IndexReader,
     IndexWriter,
     batch_search,
@@ -23,13 +26,26 @@ from lexlake import (
 from lexlake.jobs import lifecycle
 from lexlake.operators.manifests import manifest_summary
 from lexlake.plans.scratch import run_together
+from lexlake.plans.sizing import MAX_LITERALS
 from lexlake.search import matching, ranked, related, reports, terms
+from lexlake.sources.index_tables import index_scan
 from lexlake.sources.tables import read_table
 from lexlake.storage.commits import CommitLog, ConcurrentCommitError
 from lexlake.storage.table_store import read_published
 from lexlake.upkeep.deleting import deletion_list, removals
 from lexlake.upkeep.resharding import plan_shards, write_shards
-from tests.support import assert_same_rows, changes, commit_labels, executed_plan, files_under, queries, rows_of, table
+from tests.support import (
+    assert_same_rows,
+    changes,
+    commit_labels,
+    executed_plan,
+    files_under,
+    measured_work,
+    plan_metrics,
+    queries,
+    rows_of,
+    table,
+)
 
 FIRST = [(10, "add", "a", 1, "old sea", "salt"), (11, "add", "a", 2, "sea", None), (12, "add", "007", 1, "sea", "")]
 SECOND = [
@@ -224,3 +240,61 @@ def test_a_search_opens_only_its_index_and_pushes_its_terms_into_sorted_files(sp
     for file in files:
         stored_terms = pq.read_table(file, partitioning=None)["term"].to_pylist()
         assert stored_terms == sorted(stored_terms)
+
+
+def test_a_first_build_reads_the_feed_once_and_other_input_is_still_refused(spark, root):
+    columns = "id AS seq", "'add' AS op", "'a' AS index_id", "if(id % 50 = 0, NULL, id % 5) AS doc_id", "'t' AS title"
+    spark.range(5000).selectExpr(*columns, "'body ' || id AS body").write.parquet(f"{root}/feed")
+    feed, writer = spark.read.parquet(f"{root}/feed"), IndexWriter(spark, f"{root}/indexes")
+    with measured_work(spark) as work:
+        built = writer.build(feed, "feed")
+    assert 5000 <= work["rows_read"] < 5050
+    assert built.rejected.where("reason = 'null_doc_id' AND body = 'body ' || seq").count() == 100
+    assert writer.build(feed.repartition(3), "feed").commit == built.commit
+    for seq in (4999, 50):
+        with pytest.raises(ChangedInputError):
+            writer.build(feed.withColumn("body", F.expr(f"if(seq = {seq}, 'other', body)")), "feed")
+
+
+def test_a_table_of_ids_opens_only_the_files_of_those_indexes(large, root, monkeypatch):
+    for number in range(1500):
+        folder = Path(root, f"prefix=idx-{number}")
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"doc_id": [number]}), folder / "part.parquet")
+    wanted = large.range(-5, 3000).selectExpr("if(id < 0, NULL, string(id div 10 * 5)) AS index_id")
+    expected = sorted((str(number), number) for number in range(0, 1500, 5))
+    found = index_scan(large, root, "index_id string, doc_id bigint", wanted)
+    assert plan_metrics(found, "Scan parquet", "numFiles") == [300] and rows_of(found) == expected
+    monkeypatch.setattr("lexlake.sources.index_tables.MAX_PRUNING_BYTES", 0)
+    assert rows_of(index_scan(large, root, "index_id string, doc_id bigint", wanted)) == expected
+
+
+def test_a_search_of_too_many_indexes_to_list_still_skips_the_others(large, stored_root):
+    wanted = large.range(MAX_LITERALS + 1).selectExpr("lpad(string(id), 3, '0') AS index_id")
+    snapshot = open_snapshot(large, str(stored_root), as_of=1)
+    own, covering = snapshot.only(["007"]).postings, snapshot.covering(wanted).postings
+    assert plan_metrics(covering, "Scan parquet", "numFiles") == [len(own.inputFiles())]
+    assert rows_of(covering) == rows_of(own)
+
+
+@pytest.fixture(scope="module")
+def document_store(large, tmp_path_factory):
+    stored = large.range(100_000).selectExpr("'a' AS index_id", "id AS doc_id", "string(id) AS title")
+    root = str(tmp_path_factory.mktemp("documents"))
+    DocumentStore.publish(root, stored, "first")
+    return DocumentStore(large, root)
+
+
+@pytest.mark.parametrize("n_hits", [3, 150_000])
+def test_fetching_from_buckets_shuffles_the_hits_alone(large, document_store, n_hits):
+    fetched = document_store.fetch(large.range(-1, n_hits - 1).selectExpr("'a' AS index_id", "id AS doc_id"))
+    wrong = fetched.where("NOT (title <=> if(found, string(doc_id), NULL)) OR found != (doc_id BETWEEN 0 AND 99999)")
+    assert plan_metrics(wrong, "Exchange", "shuffleRecordsWritten") == [n_hits] and wrong.isEmpty()
+
+
+def test_the_hits_of_a_very_popular_document_do_not_swamp_its_bucket(large, document_store, monkeypatch):
+    monkeypatch.setattr("lexlake.storage.document_store.HITS_PER_TASK", 1000)
+    hits = large.range(30_000).selectExpr("'a' AS index_id", "elt(1 + int(id % 3), 7, NULL, id) AS doc_id", "id")
+    fetched = document_store.fetch(hits.withColumn("doc_id", F.col("doc_id").cast("long")))
+    assert sorted(plan_metrics(fetched, "Exchange", "shuffleRecordsWritten")) == [1, 10_000, 20_000]
+    assert fetched.where("title = string(doc_id) AND found").count() == 20_000 == 2 * fetched.where("NOT found").count()
