@@ -85,3 +85,10 @@ SELECT table_name, index_id, path,
 FROM ({CATALOG_DATABASE_ROUND_TRIP}) first FULL JOIN ({CATALOG_APPLY}) last USING (table_name, index_id, path)"""
 
 CATALOG_JDBC = "SELECT DISTINCT index_id, path, hex(content) AS content_hex FROM index_metadata"
+
+CATALOG_DATABASE_LOOKUP = """
+SELECT DISTINCT request_id, op, index_id, path, content IS NOT NULL AS found,
+    if(op = 'read', hex(content), NULL) AS content_hex
+FROM read_requests
+    LEFT JOIN (SELECT * FROM index_metadata SEMI JOIN index_directories USING (index_id)) USING (index_id, path)
+WHERE op = 'read' OR op = 'exists' AND path IN ('meta.json', '.managed.json')"""

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lexlake.functions.object_keys import index_id_of, object_key, path_of
 from lexlake.jobs.inputs import exported_catalog, read_calls, with_hex
 from lexlake.operators import manifests, object_store, reads
-from lexlake.plans.joins import discard
+from lexlake.operators.catalog import CATALOG_SCHEMAS, SEEN_CALLS, Catalog, plan_calls
+from lexlake.plans.joins import discard, drop_matches, keep_matches
 from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder
 from lexlake.schema import FILE_KEY
 from lexlake.sources import object_files
-from lexlake.sources.tables import read_table, read_tables
+from lexlake.sources.file_listing import list_index_files
+from lexlake.sources.identity import require_same_input
+from lexlake.sources.tables import empty_table, read_table, read_tables
 from lexlake.storage.backup import Backup
 from lexlake.storage.table_store import publish_tables
+from lexlake.upkeep import restoring
 
 
 @frees_scratch
@@ -25,6 +29,12 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inventory(spark, data_dir).select(*FILE_KEY, "n_bytes")
 
 
+@frees_scratch
+def live_file_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the objects as real files, then list each index's files and their lengths there without opening any."""
+    return list_index_files(spark, _export_files(spark, data_dir, output_dir)).select(*FILE_KEY, "n_bytes")
+
+
 @frees_scratch
 def path_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each existence check, from the catalog for reserved names and else from the store."""
@@ -144,10 +154,40 @@ def index_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @frees_scratch
 def index_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = 2) -> DataFrame:
-    """Copy all registered indexes, resuming an earlier run in ``output_dir``, and list the verified copy."""
+    """Copy all registered indexes, resuming an earlier run in ``output_dir``, and list the verified copy.
+
+    It fails if the source has changed since that run: a newer backup takes a new folder.
+    """
     backup = Backup(spark, output_dir or scratch_folder(spark, "backup"))
-    backup.copy(exported_catalog(spark, data_dir), read_table(spark, data_dir, "store_objects"), waves)
-    return backup.verify()
+    source = exported_catalog(spark, data_dir), read_table(spark, data_dir, "store_objects")
+    backup.copy(*source, waves)
+    return backup.verify_against(*source)
+
+
+@frees_scratch
+def index_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Back up all registered indexes, apply the log of calls, then restore those that it purged or dropped.
+
+    The result says what that did to each of their entries. ``output_dir`` gets the ``backup`` and the ``live`` tables.
+    """
+    folder = output_dir or scratch_folder(spark, "restore")
+    inputs = read_tables(spark, data_dir, "index_directories", "index_metadata", "store_objects", "catalog_calls")
+    require_same_input(folder, "service", *inputs)
+    directories, metadata, objects, calls = inputs
+    backup, live = Backup(spark, f"{folder}/backup"), restoring.live_tables(spark, f"{folder}/live")
+    backup.copy(Catalog(directories, empty_table(spark, CATALOG_SCHEMAS["files"]), metadata), objects)
+
+    changes = plan_calls(directories, keep_matches(calls, directories, ["index_id"]), empty_table(spark, SEEN_CALLS))
+    if not live.is_published("calls"):
+        inventory = object_store.file_inventory(objects)
+        owners = inventory.select("index_id").distinct()
+        after = changes.applied_to(Catalog(directories, owners, metadata.dropDuplicates(FILE_KEY)).without_orphans())
+        files = discard(inventory, materialize(drop_matches(owners, after.files, ["index_id"])), ["index_id"])
+        live.commit("calls", replace={"directories": after.directories, "store": files, "catalog": after.metadata})
+
+    cleared = materialize(changes.dropped.union(changes.purged).distinct())
+    restoring.restore_indexes(backup, live, cleared, "restore")
+    return restoring.restore_actions(*(restoring.checksums(live, cleared, label) for label in ("calls", "restore")))
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,3 +202,30 @@ held AS (
 SELECT ttl_seconds, requested_at::DATE AS day, sum(n)::BIGINT AS block_reads, count(*) FILTER (missed) AS misses,
     sum(if(missed, size, 0))::BIGINT AS bytes_fetched, max(held_bytes)::BIGINT AS peak_bytes
 FROM judged JOIN held USING (ttl_seconds, requested_at) GROUP BY ALL"""
+
+LIVE_FILE_INVENTORY = f"""
+WITH {STORED_FILES}, {_WRITABLE} SELECT index_id, path, octet_length(content) AS n_bytes FROM writable"""
+
+INDEX_RESTORE = f"""
+WITH {STORED_FILES},
+cleared AS (SELECT * FROM catalog_calls SEMI JOIN index_directories USING (index_id) WHERE op IN ('purge', 'drop')),
+backed_up AS (
+    SELECT index_id, 'store' AS source, path, content FROM stored
+    UNION SELECT index_id, 'catalog', path, content FROM index_metadata),
+entered AS (
+    SELECT *, NULL::BIGINT AS seq FROM backed_up
+    UNION ALL SELECT index_id, 'catalog', path, content, seq FROM catalog_calls c
+    WHERE op = 'write' AND path IS NOT NULL AND content IS NOT NULL AND coalesce(
+        (SELECT arg_max(op, seq) = 'open' FROM catalog_calls
+         WHERE index_id = c.index_id AND seq < c.seq AND op IN ('open', 'drop')), true)),
+live AS (
+    SELECT index_id, source, path, content AS live_content FROM entered e
+    WHERE NOT EXISTS (
+        SELECT 1 FROM cleared c WHERE c.index_id = e.index_id AND (e.seq IS NULL OR c.seq > e.seq)
+            AND (c.op = 'drop' OR e.source = 'catalog'))
+    QUALIFY row_number() OVER (PARTITION BY index_id, source, path ORDER BY seq DESC NULLS LAST) = 1)
+SELECT index_id, source, path,
+    CASE WHEN live_content IS NULL THEN 'recreated' WHEN content IS NULL THEN 'removed'
+        WHEN content <> live_content THEN 'overwritten' ELSE 'kept' END AS action,
+    sha256(content) AS sha256
+FROM backed_up FULL JOIN live USING (index_id, source, path) WHERE index_id IN (SELECT index_id FROM cleared)"""

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlake.operators.catalog import Catalog
 from lexlake.operators.documents import current_documents
 from lexlake.operators.history import with_publication_time
+from lexlake.plans.scratch import runs_in_one_process
 from lexlake.schema import TITLE_AND_BODY
 from lexlake.search.index import CorpusIndex
+from lexlake.sources.database import CatalogDatabase
 from lexlake.sources.tables import read_table, read_tables
 
+DATABASE_URL_SETTING = "spark.lexlake.catalog.url"
 FILTER_FIELDS = {"category": "string", "published_at": "timestamp_ntz"}
 
 
@@ -32,6 +37,14 @@ def exported_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(*read_tables(spark, data_dir, "index_directories", "index_files", "index_metadata"))
 
 
+def catalog_database(spark: SparkSession, url: str | None, table_prefix: str) -> CatalogDatabase:
+    """The database at ``url`` or in the session's setting; in local mode, failing both, one inside the process."""
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
+    if not url and not runs_in_one_process(spark):
+        raise ValueError(f"pass url or set {DATABASE_URL_SETTING} to a database that all executors can reach")
+    return CatalogDatabase(spark, url or f"jdbc:derby:memory:catalog_{uuid.uuid4().hex};create=true", table_prefix)
+
+
 def saved_queries(spark: SparkSession, data_dir: str, kind: str, *columns: str) -> DataFrame:
     """The saved searches of one kind as a query table, with the further ``columns`` that the kind uses."""
     searches = read_table(spark, data_dir, "saved_searches").where(F.col("kind") == kind)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lexlake.functions.times import moment
 from lexlake.jobs.inputs import (
     FILTER_FIELDS,
+    catalog_database,
     exported_catalog,
     per_saved_search,
     saved_queries,
@@ -26,7 +27,7 @@ from lexlake.operators.documents import accepted_changes, document_counts, fetch
 from lexlake.operators.history import is_published
 from lexlake.operators.manifests import MANIFEST_PATH, manifest_summary
 from lexlake.plans.joins import flag_matches, keep_matches, union_all, with_counts
-from lexlake.plans.scratch import frees_scratch, materialize, run_together, scratch_folder
+from lexlake.plans.scratch import frees_scratch, materialize, run_together, scratch_folder, scratch_scope
 from lexlake.schema import DOCUMENT_KEY, FILE_KEY, TITLE_AND_BODY
 from lexlake.search.matching import match_any
 from lexlake.search.ranked import batch_search
@@ -35,15 +36,17 @@ from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import read_table, read_tables
 from lexlake.storage.index_reader import IndexReader, Snapshot
 from lexlake.storage.index_writer import IndexWriter
-from lexlake.storage.table_store import publish_tables
+from lexlake.storage.table_store import TableStore, publish_tables
 from lexlake.upkeep.deleting import deletion_list, removals
 from lexlake.upkeep.publishing import IndexCatalog
 from lexlake.upkeep.resharding import plan_shards, shard_id, write_shards
+from lexlake.upkeep.serving import CatalogReader, publish_manifests
 
 WEEK_STARTS = (datetime(2025, 3, 8), datetime(2025, 3, 15), datetime(2025, 3, 22))
 
 # For indexes that remember which of the writers' batches each version came in.
 _WITH_COMMIT_ID = TITLE_AND_BODY.with_stored(commit_id="bigint")
+_STAGE_HITS = "stage int, query_id bigint, rank int, doc_id bigint, score double, title string"
 
 
 @frees_scratch
@@ -159,10 +162,12 @@ def commit_recovery(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: stopped.stage(changes.where(is_published()), "published"),
         lambda: stopped.stage(changes.where(~is_published()), "interrupted", keep_versions=True),
     )
-    before = stopped.commit("published")
+    before, catalog = stopped.commit("published"), IndexCatalog(spark, f"{root}/catalog")
+    catalog.publish(before, before.written_versions)
     after = IndexWriter(spark, root, _WITH_COMMIT_ID).recover()
 
     recovered = after.written_versions.where(~F.col("segment").isin(before.segments))
+    catalog.publish(after, recovered)
     batches = recovered.groupBy("index_id", "commit_id", "segment").agg(F.count("*").alias("n_rows"))
     batches = publish_tables(f"{root}/recovery", after.commit.label, batches=batches)["batches"]
     old, new = (snapshot.documents.select(*DOCUMENT_KEY, "seq") for snapshot in (before, after))
@@ -184,11 +189,13 @@ def index_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = WEEK_STARTS
 ) -> DataFrame:
     """Store every published version in a segment per period, merge those, and report the sizes before and after."""
-    writer = IndexWriter(spark, output_dir or scratch_folder(spark, "indexes"), _WITH_COMMIT_ID)
+    root = output_dir or scratch_folder(spark, "indexes")
+    writer = IndexWriter(spark, root, _WITH_COMMIT_ID)
     batches = _by_period(timed_changes(spark, data_dir).where(is_published()), "committed_at", cuts)
     writer.stage_all(batches, keep_versions=True)
     *_, before = map(writer.commit, batches)
     after = writer.compact()
+    IndexCatalog(spark, f"{root}/catalog").publish(after, before.written_versions)
     return with_counts(
         before.written_versions.groupBy("index_id").agg(
             F.count_distinct("commit_id").alias("commits_before"), F.count_if("live").alias("versions_before")
@@ -237,11 +244,13 @@ def delete_by_query(
     queries = saved_queries(spark, data_dir, "filtered", "limits")
     require_same_input(folder, f"set of searches for {label}", queries)
     writer = IndexWriter(spark, f"{folder}/indexes", TITLE_AND_BODY.with_stored(**FILTER_FIELDS))
-    writer.build(read_table(spark, data_dir, "doc_feed"), "feed")
+    feed, catalog = read_table(spark, data_dir, "doc_feed"), IndexCatalog(spark, f"{folder}/catalog")
+    catalog.publish(writer.build(feed, "feed"), feed)
     current = writer.snapshot()
     doomed = deletion_list(current, materialize(hits_where(current, queries, within_limits())))
     deletions = publish_tables(f"{folder}/report", label, deletions=doomed)["deletions"]
     after = writer.append(removals(current, deletions), label)
+    catalog.publish(after, deletions)
     sizes = after.summary().select("index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
     return document_counts(deletions, "docs_deleted").join(sizes, "index_id", "full").fillna(0)
 
@@ -250,12 +259,16 @@ def delete_by_query(
 def index_reshard(spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 25) -> DataFrame:
     """Split each index with over ``1 / parts`` of all documents into even shards, and describe every shard.
 
-    The new shards are indexes under ``shards``. The table ``shards`` under ``routing`` is published last.
+    The new shards are indexes under ``shards``, with a catalog of their own. The table ``shards`` under ``routing`` is
+    published last.
     """
     folder = output_dir or scratch_folder(spark, "resharded")
-    unsplit = IndexWriter(spark, f"{folder}/indexes").build(read_table(spark, data_dir, "doc_feed"), "feed")
+    feed = read_table(spark, data_dir, "doc_feed")
+    unsplit = IndexWriter(spark, f"{folder}/indexes").build(feed, "feed")
+    IndexCatalog(spark, f"{folder}/catalog").publish(unsplit, feed)
     planned = materialize(plan_shards(unsplit, parts))
     split = write_shards(unsplit, planned, IndexWriter(spark, f"{folder}/shards"), "split")
+    IndexCatalog(spark, f"{folder}/shards/catalog").publish(split, split.written_versions)
     shards = publish_tables(f"{folder}/routing", "split", shards=planned)["shards"]
 
     def described(rows: DataFrame, stored: Snapshot) -> DataFrame:
@@ -267,6 +280,45 @@ def index_reshard(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+@frees_scratch
+def catalog_reader_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    url: str | None = None,
+    table_prefix: str = "served_",
+    keep_from: datetime = datetime(2023, 6, 1),
+    k: int = 10,
+) -> DataFrame:
+    """Answer all requests through the SQL catalog after a build, a recovery, a deletion and a compaction.
+
+    The third stage deletes the documents that were published before ``keep_from``. Each stage's hits are kept under
+    ``answers``, and a rerun goes on after the last of those, so that it never puts older manifests back.
+    """
+    folder, database = output_dir or scratch_folder(spark, "served"), catalog_database(spark, url, table_prefix)
+    changes, requests = timed_changes(spark, data_dir), read_table(spark, data_dir, "search_requests")
+    require_same_input(folder, "set of requests", requests.withColumns({"k": F.lit(k), "kept": moment(keep_from)}))
+    writer = IndexWriter(spark, f"{folder}/indexes", TITLE_AND_BODY.with_stored(published_at="timestamp_ntz"))
+    batches = {"published": changes.where(is_published()), "interrupted": changes.where(~is_published())}
+    writer.stage_all(batches, packed=False)
+
+    def delete_old() -> Snapshot:
+        recovered = writer.commit("interrupted")
+        old = recovered.documents.where(F.col("published_at") < moment(keep_from))
+        return writer.append(removals(recovered, old), "retention", packed=False)
+
+    answers = TableStore(spark, f"{folder}/answers", {"hits": _STAGE_HITS})
+    reader = CatalogReader(database, f"{folder}/indexes")
+    for stage, change in enumerate([lambda: writer.commit("published"), writer.recover, delete_old, writer.compact], 1):
+        if not answers.is_published(f"stage-{stage}"):
+            publish_manifests(database, change())
+            with scratch_scope():
+                served = reader.reload()
+                hits = fetch_documents(batch_search(served, requests, k), served.documents)
+                answers.commit(f"stage-{stage}", append={"hits": hits.withColumn("stage", F.lit(stage))})
+    return answers.read("hits")
+
+
 def _by_period(changes: DataFrame, time: str, cuts: Sequence[datetime]) -> dict[str, DataFrame]:
     """The changes before, between and after the cuts, by label. A change on a cut belongs to the later period."""
     batches = {}

@@ -110,3 +110,12 @@ docs AS (SELECT stored_as AS index_id, doc_id, title, body FROM placed), {INDEX_
 SELECT index_id, shard, first_doc_id, last_doc_id, {_SIZES}
 FROM (SELECT index_id, shard, stored_as, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id
     FROM placed GROUP BY ALL) i"""
+
+_RETAINED = f"(SELECT * FROM {current('doc_feed')} WHERE (published_at < TIMESTAMP '2023-06-01') IS NOT TRUE)"
+
+CATALOG_READER_SEARCH = " UNION ALL ".join(
+    f"""(
+    WITH {CHANGES}, docs AS {documents}, {INDEX_OF_DOCS}, {REQUESTS}, {HITS}
+    SELECT {stage} AS stage, query_id, rank, doc_id, score, title FROM ranked JOIN docs USING (index_id, doc_id))"""
+    for stage, documents in enumerate([snapshot("infinity"), current("doc_feed"), _RETAINED, _RETAINED], start=1)
+)

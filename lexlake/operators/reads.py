@@ -18,9 +18,10 @@ from lexlake.plans.sieve import Sieve
 from lexlake.schema import FILE_KEY
 from lexlake.sources.object_files import file_lengths
 
-_MAX_LISTED_BLOCKS = 64
-# Block numbers that stand for a file's length alone, and for all of its blocks.
-_HEADER, _WHOLE_FILE = -1, -2
+# A stretch of a file. Those of one ``level`` start a step apart and are two steps long, and each level's step is four
+# times that of the one below. The header level has a single window without bytes, which just tells the length.
+_WINDOW_KEY = ["object_key", "level", "window"]
+_HEADER = -1
 
 
 def path_exists(requests: DataFrame, metadata: DataFrame, objects: DataFrame) -> DataFrame:
@@ -48,61 +49,51 @@ def live_path_status(requests: DataFrame, metadata: DataFrame, folder: str) -> D
     return in_catalog.unionByName(in_store).selectExpr(*FILE_KEY, "route", "n_bytes IS NOT NULL AS found", "n_bytes")
 
 
-def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 16_384) -> DataFrame:
+def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """``request_id, status, bytes`` for distinct range requests: ``ok``, ``not_found`` or ``bad_range``.
 
-    The store is scanned once and never shuffled: sieves pick out the requested files' lengths and touched blocks.
-    Ranges are checked against those lengths, and the valid ones are joined to their blocks. A request thus handles
-    only the bytes near its range, however large the file.
+    Every range lies inside one window of its file, at most eight times as long as itself or two blocks. So a single
+    join answers it, and no pieces have to be put together. The store is scanned once, and a sieve lets only the
+    requested windows into the shuffle, however large the files are.
     """
-    start, end, block, length = (F.col(name) for name in ("range_start", "range_end", "block", "length"))
-    offset = block * block_bytes
-    keyed = requests.withColumn("object_key", object_key(*FILE_KEY))
-    blocks = materialize(_touched_blocks(keyed, objects.where("is_file"), block_bytes))
-
-    fits = (start >= 0) & (start <= end) & (end <= length)
-    touched = F.when(fits & (start < end), F.sequence(_div(start, block_bytes), _div(end - 1, block_bytes)))
-    visits = (
-        lookup(keyed, blocks.where(block == _HEADER).select("object_key", "length"), ["object_key"])
-        .withColumn("status", F.when(length.isNull(), "not_found").when(fits, "ok").otherwise("bad_range"))
-        .withColumn("block", F.explode_outer(touched))
+    n_blocks = f"(range_end - range_start - 1) div {block_bytes}"
+    own_level = f"if({n_blocks} = 0, 0, int(length(conv({n_blocks}, 10, 4))))"
+    levels = f"if(0 <= range_start AND range_start < range_end AND range_end < {2**31}, array({own_level}), array())"
+    probes = requests.withColumn("object_key", object_key(*FILE_KEY)).selectExpr(
+        "request_id", "object_key", "range_start", "range_end", f"explode(array_append({levels}, {_HEADER})) AS level"
     )
-    skipped = F.greatest(start - offset, F.lit(0))
-    piece = F.struct("block", F.substring("content", skipped + 1, end - offset - skipped).alias("bytes"))
-    gathered = (
-        lookup(visits, blocks.where(block != _HEADER).drop("length"), ["object_key", "block"])
-        .select("request_id", "status", F.when(block.isNotNull(), piece).alias("piece"))
-        .groupBy("request_id", "status")
-        .agg(F.sort_array(F.collect_list("piece"))["bytes"].alias("pieces"))
+    step = f"shiftleft({block_bytes}L, 2 * greatest(level, 0))"
+    probes = probes.withColumn("window", F.expr(f"if(level = {_HEADER}, 0, range_start div {step})"))
+    windows = _asked_windows(objects.where("is_file").select("object_key", "content"), probes, step).selectExpr(
+        *_WINDOW_KEY,
+        "length(content) AS length",
+        f"if(level = {_HEADER}, X'', substring(content, window * {step} + 1, least(2 * {step}, length(content)))) bytes",
+    )
+    fits = "0 <= range_start AND range_start <= range_end AND range_end <= length"
+    status = f"CASE WHEN length IS NULL THEN 'not_found' WHEN {fits} THEN 'ok' ELSE 'bad_range' END AS status"
+    asked_for = f"substring(bytes, range_start - window * {step} + 1, range_end - range_start)"
+    return (
+        lookup(probes, windows, _WINDOW_KEY)
+        .selectExpr("*", status)
+        # The window answers a request that has bytes to get, and the header any other.
+        .where(f"(level != {_HEADER}) = (status = 'ok' AND range_start < range_end)")
+        .selectExpr("request_id", "status", f"if(status = 'ok', {asked_for}, NULL) AS bytes")
     )
-    # Casts between binary and string keep the bytes as they are.
-    joined = F.array_join(F.col("pieces").cast("array<string>"), "").cast("binary")
-    return gathered.select("request_id", "status", F.when(F.col("status") == "ok", joined).alias("bytes"))
-
 
-def _touched_blocks(requests: DataFrame, files: DataFrame, block_bytes: int) -> DataFrame:
-    """``object_key, block, length, content`` for the header and at least the touched blocks of each requested file.
 
-    Ranges are unchecked at this point, so one that is too long to list its blocks asks for the whole file.
-    """
-    first, last = f"range_start div {block_bytes}", f"(range_end - 1) div {block_bytes}"
-    asked_for = f"""
-        CASE WHEN (0 <= range_start AND range_start < range_end) IS NOT TRUE THEN array()
-        WHEN {last} - {first} < {_MAX_LISTED_BLOCKS} THEN sequence({first}, {last}) ELSE array({_WHOLE_FILE}L) END"""
-    wanted = requests.selectExpr("object_key", f"explode(array_append({asked_for}, {_HEADER}L)) AS block")
-    sieve = Sieve.of(wanted, "object_key", "block")
-    requested = sieve.mark(sieve.passed(files, "object_key", f"{_HEADER}L"), "whole", "object_key", f"{_WHOLE_FILE}L")
-    numbered = requested.selectExpr("*", f"explode(sequence({_HEADER}L, length(content) div {block_bytes})) AS block")
-    return (
-        sieve.mark(numbered, "touched", "object_key", "block")
-        .where("whole OR touched")
-        .selectExpr(
-            "object_key",
-            "block",
-            "length(content) AS length",
-            f"if(block = {_HEADER}, NULL, substring(content, block * {block_bytes} + 1, {block_bytes})) AS content",
-        )
+def _asked_windows(files: DataFrame, probes: DataFrame, step: str) -> DataFrame:
+    """Each file once for at least every window that is asked for. With too many for a sieve, files are joined whole."""
+    sieve = Sieve.of(probes, *_WINDOW_KEY)
+    if sieve.is_open:
+        return lookup(files, probes.select(*_WINDOW_KEY).distinct(), ["object_key"], "inner")
+    last_window = f"if(level = {_HEADER}, 0, (length(content) - 1) div {step})"
+    windows = (
+        sieve.passed(files, "object_key", str(_HEADER), "0L")
+        .selectExpr("*", f"explode(sequence({_HEADER}, length(conv(length(content), 10, 4)))) AS level")
+        .where(f"level <= 0 OR {step} < 4L * length(content)")
+        .selectExpr("*", f"explode(sequence(0L, greatest({last_window}, 0))) AS window")
     )
+    return sieve.passed(windows, *_WINDOW_KEY)
 
 
 def merge_ranges(requests: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A filter of fixed size that keeps wide rows out of a join's shuffle."""
+"""A filter of bounded size that keeps wide rows out of a join's shuffle."""
 
 from __future__ import annotations
 
@@ -7,34 +7,54 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIEVE_ROWS = 1 << 16
+from lexlake.plans.sizing import source_bytes
+
+# A row has 1,024 bits. The largest sieve has 128 MB of them, and takes 134 million keys.
+MIN_ROWS, MAX_ROWS = 1 << 16, 1 << 20
+KEYS_PER_ROW = 128
+# Files of this size hold too few keys to be worth counting.
+UNCOUNTED_BYTES = 32 << 20
 _WORDS_PER_ROW = 16
 
-_ROW = f"(_sieve_hash & {SIEVE_ROWS - 1})"
 _WORD = f"int(shiftright(_sieve_hash, 32) & {_WORDS_PER_ROW - 1})"
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_sieve_hash, {shift}) & 63))" for shift in (40, 46, 52))
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """A blocked Bloom filter over the keys of a table, itself a table of at most ``SIEVE_ROWS`` rows (8 MB of bits).
+    """A blocked Bloom filter over the keys of a table, itself a table of at most ``MAX_ROWS`` rows.
 
-    That bound makes it safe to broadcast however many keys there are. It passes every row with one of the keys,
-    and a few others: 3% at eight million keys, and more beyond. So an exact join has to follow. Keys are SQL
-    expressions, and must have the same types on both sides.
+    That bound makes it safe to broadcast. It is sized from the number of keys, and passes every row with one of them
+    and at most about 3% of the others, so an exact join has to follow. For too many keys it ``is_open``: it costs
+    nothing and stops nothing, and the optimizer drops any scan for the stopped rows. Keys are SQL expressions, and
+    must have the same types on both sides.
     """
 
-    words: DataFrame
+    words: DataFrame | None
+    n_rows: int
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Sieve:
-        placed = table.selectExpr(_hash(keys)).selectExpr(f"{_ROW} _sieve_row", f"{_WORD} word", f"{_BITS} bits")
+        hashes, n_rows = table.selectExpr(_hash(keys)), MIN_ROWS
+        if source_bytes(table) > UNCOUNTED_BYTES:
+            n_needed = hashes.agg(F.approx_count_distinct("_sieve_hash")).first()[0] // KEYS_PER_ROW
+            if n_needed > MAX_ROWS:
+                return cls(None, 0)
+            n_rows = min(max(1 << (2 * n_needed).bit_length(), MIN_ROWS), MAX_ROWS)
+        placed = hashes.selectExpr(f"_sieve_hash & {n_rows - 1} _sieve_row", f"{_WORD} word", f"{_BITS} bits")
         words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(_WORDS_PER_ROW))
-        return cls(F.broadcast(placed.groupBy("_sieve_row").agg(F.expr(f"array({words}) AS _sieve_words"))))
+        return cls(F.broadcast(placed.groupBy("_sieve_row").agg(F.expr(f"array({words}) AS _sieve_words"))), n_rows)
+
+    @property
+    def is_open(self) -> bool:
+        return self.words is None
 
     def mark(self, rows: DataFrame, flag: str, *keys: str) -> DataFrame:
         """Add a column ``flag`` that says whether the table may have the row's key."""
-        met = rows.selectExpr("*", _hash(keys)).join(self.words, F.expr(f"{_ROW} = _sieve_row"), "left")
+        if self.is_open:
+            return rows.withColumn(flag, F.lit(True))
+        is_own_row = F.expr(f"(_sieve_hash & {self.n_rows - 1}) = _sieve_row")
+        met = rows.selectExpr("*", _hash(keys)).join(self.words, is_own_row, "left")
         own_columns = "* EXCEPT (_sieve_hash, _sieve_row, _sieve_words)"
         return met.selectExpr(own_columns, f"({_BITS}) & ~coalesce(_sieve_words[{_WORD}], 0) = 0 AS {flag}")
 

@@ -17,6 +17,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a plan scans, which Spark knows without running anything."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().toVector()
+    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+
+
 def fits_broadcast(rows: DataFrame, allowance: int = 0) -> bool:
     """Whether the rows, uncompressed, stay within ``spark.sql.autoBroadcastJoinThreshold`` or ``allowance`` bytes."""
     limit = max(rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), allowance)

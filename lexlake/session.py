@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more generated classes than the default cache holds, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.ui.enabled": "false",
 }
 # State that is never retired has to lie on disk, and a batch should upload only what it has changed.

@@ -87,10 +87,26 @@ def in_folder(
     prepare: Callable | None = None,
 ) -> DataFrame:
     """``stream_rows`` through ``work(file_system, root, rows)``."""
-    uri = re.sub("^s3a:", "s3:", Folder(rows.sparkSession, folder).uri())
+    uri = arrow_uri(rows.sparkSession, folder)
     return stream_rows(rows, lambda incoming: work(*fs.FileSystem.from_uri(uri), incoming), schema, prepare)
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3a:", "s3:", Folder(spark, folder).uri())
+
+
+def entry_at(files: fs.FileSystem, root: str, key: str | None) -> fs.FileInfo | None:
+    """What the store knows of exactly this key; None for a key that nothing under ``root`` can have."""
+    if not _stays_inside(key):
+        return None
+    try:
+        return files.get_file_info(f"{root}/{key}")
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+
+
 @contextmanager
 def new_file(files: fs.FileSystem, root: str, key: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that appears under ``key`` only once it is complete, so that a lost task leaves no stub."""
@@ -139,15 +155,8 @@ def _list_entries(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
 
 
 def _length(files: fs.FileSystem, root: str, key: str | None) -> int | None:
-    if not _stays_inside(key):
-        return None
-    try:
-        entry = files.get_file_info(f"{root}/{key}")
-    except OSError as error:
-        if error.errno != errno.ENAMETOOLONG:
-            raise
-        return None
-    return entry.size if entry.is_file else None
+    entry = entry_at(files, root, key)
+    return entry.size if entry and entry.is_file else None
 
 
 def _lengths(files: fs.FileSystem, root: str, rows: Rows) -> Rows:

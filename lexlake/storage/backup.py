@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from lexlake.functions.object_keys import INDEX_PREFIX, object_key
 from lexlake.operators.catalog import Catalog
 from lexlake.operators.object_store import file_inventory
-from lexlake.plans.joins import discard, drop_matches, keep_matches, union_all
+from lexlake.plans.joins import discard, drop_matches, keep_matches, prefilter, union_all
 from lexlake.plans.scratch import materialize, scratch_scope
 from lexlake.schema import FILE_KEY
 from lexlake.storage.table_store import TableStore
 
-_SOURCES = ("store", "catalog")
-_TABLES = {name: "index_id string, path string, content binary, source_sha256 string" for name in _SOURCES} | {
+SOURCES = ("store", "catalog")
+ENTRY_KEY = ["index_id", "source", "path"]
+
+_TABLES = {name: "index_id string, path string, content binary, source_sha256 string" for name in SOURCES} | {
     "expected": "index_id string, source string, path string",
     "finished": "index_id string",
 }
@@ -43,7 +45,7 @@ class Backup:
         bounds = [None, *(f"{wave * 2**32 // waves:08x}" for wave in range(1, waves)), None]
         for low, high in pairwise(bounds):
             due = catalog.directories.where(_in_range("index_id", "", low, high))
-            due = drop_matches(due, self._tables.read("finished"), ["index_id"])
+            due = drop_matches(due, self.indexes(), ["index_id"])
             if due.isEmpty():
                 continue
             files = file_inventory(objects.where(_in_range("object_key", INDEX_PREFIX, low, high)))
@@ -52,7 +54,7 @@ class Backup:
                 "store": drop_matches(files.select(*FILE_KEY), catalog.files.where("deleted"), FILE_KEY),
                 "catalog": metadata.select(*FILE_KEY).distinct(),
             }
-            expected = materialize(keep_matches(_with_source(wanted), due, ["index_id"]))
+            expected = materialize(keep_matches(with_source(wanted), due, ["index_id"]))
             unwanted = materialize(drop_matches(files.select(*FILE_KEY), expected.where("source = 'store'"), FILE_KEY))
             sources = {
                 "store": discard(files, unwanted, FILE_KEY),
@@ -65,18 +67,39 @@ class Backup:
         """``index_id, path, content`` of the copied data files (``store``) or metadata (``catalog``)."""
         return self._tables.read(source).drop("source_sha256")
 
-    def verify(self) -> DataFrame:
-        """Read the copy back and return its checksums. It must hold the expected entries, once and unchanged."""
-        entries = _with_source({name: self._tables.read(name) for name in _SOURCES})
-        keys = ["index_id", "source", "path"]
+    def indexes(self) -> DataFrame:
+        """The ``index_id`` of each index that has been copied in full."""
+        return self._tables.read("finished")
+
+    def verify(self, indexes: DataFrame | None = None) -> DataFrame:
+        """Read the copy of all or some ``indexes`` back and return its checksums.
+
+        It must hold the entries that the source had when they were copied, once and unchanged.
+        """
+        entries = with_source({name: self._tables.read(name) for name in SOURCES})
+        expected = self._tables.read("expected")
+        if indexes is not None:
+            entries, expected = prefilter(entries, indexes, ["index_id"]), keep_matches(expected, indexes, ["index_id"])
         measures = "bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256", "source_sha256"
-        copied = materialize(entries.selectExpr(*keys, *measures))
-        sides = union_all([copied, self._tables.read("expected")]).groupBy(*keys)
+        copied = entries.selectExpr(*ENTRY_KEY, *measures)
+        copied = materialize(copied if indexes is None else keep_matches(copied, indexes, ["index_id"]))
+        sides = union_all([copied, expected]).groupBy(*ENTRY_KEY)
         tallies = sides.agg(F.expr("count(*) = 2 AND count(sha256) = 1 AND any(sha256 = source_sha256) AS is_sound"))
         if examples := tallies.where("is_sound IS NOT TRUE").take(5):
             raise BackupMismatchError(f"the copy differs from its source, for example in {examples}")
         return copied.drop("source_sha256")
 
+    def verify_against(self, catalog: Catalog, objects: DataFrame) -> DataFrame:
+        """``verify``, and require that the copy is what ``copy`` would make of the source as it is now."""
+        copied, sha256 = self.verify(), F.sha2("content", 256).alias("sha256")
+        files = file_inventory(objects).select(*FILE_KEY, sha256)
+        files = drop_matches(files, catalog.files.where("deleted"), FILE_KEY)
+        entries = with_source({"store": files, "catalog": catalog.metadata.select(*FILE_KEY, sha256).distinct()})
+        sides = union_all([copied, keep_matches(entries, catalog.directories, ["index_id"])])
+        if examples := sides.groupBy(*ENTRY_KEY, "sha256").count().where("count != 2").select(*ENTRY_KEY).take(5):
+            raise BackupMismatchError(f"the source has changed since it was copied, in {examples}; use a new folder")
+        return copied
+
     def restore(self) -> tuple[Catalog, DataFrame]:
         """The copy as a catalog and as objects, ready for ``CatalogStore`` or a database, and ``write_files``."""
         files = self.entries("store")
@@ -87,10 +110,10 @@ class Backup:
             F.octet_length("content").cast("long").alias("content_length"),
             "content",
         )
-        return Catalog(self._tables.read("finished"), listed, self.entries("catalog")), objects
+        return Catalog(self.indexes(), listed, self.entries("catalog")), objects
 
 
-def _with_source(sources: dict[str, DataFrame]) -> DataFrame:
+def with_source(sources: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
 
 

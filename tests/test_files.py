@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 from dataclasses import replace
 from datetime import datetime
 from itertools import product
@@ -12,19 +14,33 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from lexlake import Catalog
 from lexlake.jobs import files as jobs
 from lexlake.jobs import files_sql
 from lexlake.jobs.inputs import exported_catalog
 from lexlake.operators.object_store import file_catalog_sync, file_inventory, find_garbage
 from lexlake.operators.reads import range_read
+from lexlake.plans import sieve
 from lexlake.sources import object_files
+from lexlake.sources.file_listing import list_index_files
 from lexlake.sources.object_files import checksum_files, file_lengths, read_ranges, write_files
-from lexlake.sources.tables import read_table
+from lexlake.sources.tables import SCHEMAS, empty_table, read_table
 from lexlake.storage.backup import Backup, BackupMismatchError
 from lexlake.storage.commits import CommitLog
 from lexlake.storage.table_store import read_published
-from tests.support import assert_same_rows, executed_plan, files_under, plan_metrics, rows_of, run_sql, table
+from lexlake.upkeep.restoring import live_tables, restore_indexes
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    files_under,
+    measured_work,
+    plan_metrics,
+    rows_of,
+    run_sql,
+    table,
+)
 
 OBJECTS = "object_key string, is_file boolean, content binary"
 
@@ -59,6 +75,61 @@ def test_a_few_range_requests_move_only_their_own_blocks(large):
     assert rows_of(answers) == [(1, "ok", b"x" * 20), (2, "ok", b""), (3, "not_found", None), (4, "bad_range", None)]
 
 
+@pytest.mark.parametrize("max_rows", [sieve.MAX_ROWS, 0])
+def test_any_ranges_take_one_scan_and_no_copy_even_if_too_many_for_a_sieve(large, root, monkeypatch, max_rows):
+    monkeypatch.setattr(sieve, "UNCOUNTED_BYTES", 0)
+    monkeypatch.setattr(sieve, "MAX_ROWS", max_rows)
+    rng = random.Random(1)
+    contents = [rng.randbytes(length) for length in (0, 1, 3, 4, 12, 13, 48, 49, 192, 5000)]
+    table(large, OBJECTS, [(f"idx-a/{name}", True, each) for name, each in enumerate(contents)]).write.parquet(root)
+    ranges = [(name, 0, len(content) + extra) for name, content in enumerate(contents) for extra in (0, 1)]
+    ranges += [(name, *sorted(rng.choices(range(len(contents[name]) + 9), k=2))) for name in [*range(10)] * 150]
+    ranges += [(9, start, start + 2) for start in range(0, 5000, 9)]
+    rows = [(number, "a", str(name), start, end) for number, (name, start, end) in enumerate(ranges)]
+    requests = table(large, "request_id long, index_id string, path string, range_start long, range_end long", rows)
+    with measured_work(large) as work:
+        answers = range_read(requests, large.read.parquet(root), block_bytes=3)
+        assert executed_plan(answers).count("FileScan parquet") == 1
+    assert work["bytes_written"] == 0 and ("_sieve_words" in executed_plan(answers)) == bool(max_rows)
+    assert rows_of(answers) == [
+        (number, "ok", contents[name][start:end]) if end <= len(contents[name]) else (number, "bad_range", None)
+        for number, (name, start, end) in enumerate(ranges)
+    ]
+
+
+def test_a_live_listing_has_every_file_with_its_length_and_a_filter_lists_one_prefix(spark, tmp_path):
+    listed = {"idx-a/.hidden": 1, "idx-a/_empty": 0, "idx-a/d/e/100% f": 3, "idx-007/x": 2, "idx-b /x": 5}
+    listed |= {f"idx-hot/{number:0200}": 0 for number in range(1500)}
+    for key, length in (listed | {"idx-/x": 1, "IDX-c/x": 1, "idx-file": 1, "other/x": 1}).items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(b"x" * length)
+    # Opening a pipe would wait for ever.
+    os.mkfifo(tmp_path / "idx-a/pipe")
+    files = list_index_files(spark, str(tmp_path))
+    rows = files.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((f"idx-{row.index_id}/{row.path}", row.n_bytes) for row in rows) == sorted(
+        (listed | {"idx-a/pipe": 0}).items()
+    )
+    assert len({row.task for row in rows if row.index_id == "hot"}) > 2
+
+    # A link to nowhere fails any listing that reaches it.
+    (tmp_path / "idx-a/broken").symlink_to(tmp_path / "nowhere")
+    wanted = F.col("index_id").isin("007", "b ", "a/d", "unknown")
+    assert rows_of(list_index_files(spark, str(tmp_path), wanted), "n_bytes") == [(2,), (5,)]
+    assert rows_of(list_index_files(spark, str(tmp_path), "index_id = '007'"), "path") == [("x",)]
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        list_index_files(spark, str(tmp_path)).collect()
+
+
+def test_one_listing_can_be_filtered_in_several_ways(spark, tmp_path):
+    for index_id in "ab":
+        (tmp_path / f"idx-{index_id}").mkdir()
+        (tmp_path / f"idx-{index_id}/f").touch()
+    files = list_index_files(spark, str(tmp_path)).select("index_id")
+    assert rows_of(files.where("index_id = 'a'").union(files.where("index_id = 'b'"))) == [("a",), ("b",)]
+    assert rows_of(files) == [("a",), ("b",)]
+
+
 def test_lengths_come_from_exact_keys_and_other_store_errors_fail(spark, tmp_path):
     write_files(table(spark, OBJECTS, [("idx-a/d/f", True, b"12"), ("idx-b/.g", True, b"")]), str(tmp_path))
     absent = ["d", "d/", "d//f", "d/f/below", "../idx-b/.g", "D/f", "x" * 5000, "nul\0"]
@@ -125,3 +196,54 @@ def test_a_stopped_backup_resumes_and_a_damaged_one_is_noticed(spark, awkward_di
     pq.write_table(stray, Path(root, first_part, "stray.parquet"))
     with pytest.raises(BackupMismatchError, match="stray"):
         Backup(spark, root).verify()
+
+
+def test_a_backup_of_a_source_that_has_changed_since_is_refused(spark, root):
+    def source(*files):
+        catalog = Catalog(
+            table(spark, "index_id string", [("a",)]),
+            *(empty_table(spark, SCHEMAS[name]) for name in ("index_files", "index_metadata")),
+        )
+        return catalog, table(spark, OBJECTS, [(f"idx-a/{path}", True, content) for path, content in files])
+
+    backup = Backup(spark, root)
+    backup.copy(*source(("f", b"1")))
+    assert backup.verify_against(*source(("f", b"1"))).count() == 1
+    for changed in (source(("f", b"2")), source(), source(("f", b"1"), ("g", b""))):
+        with pytest.raises(BackupMismatchError, match="changed"):
+            backup.verify_against(*changed)
+
+
+def test_a_restore_checks_content_puts_data_first_resumes_and_spares_other_indexes(spark, root, monkeypatch):
+    def entries(*rows):
+        return table(spark, SCHEMAS["index_metadata"], rows)
+
+    def state():
+        return [rows_of(live_tables(spark, f"{root}/live").read(name)) for name in ("directories", "store", "catalog")]
+
+    both, lost, other = (table(spark, "index_id string", [(each,) for each in names]) for names in ("ab", "a", "b"))
+    objects = table(spark, OBJECTS, [("idx-a/f", True, b"1"), ("idx-a/g", True, b""), ("idx-b/f", True, b"2")])
+    backup, live = Backup(spark, f"{root}/backup"), live_tables(spark, f"{root}/live")
+    backup.copy(Catalog(both, empty_table(spark, SCHEMAS["index_files"]), entries(("a", "m", b"3"))), objects)
+    store, catalog = entries(("a", "f", b"bad"), ("a", "x", b""), ("b", "f", b"new")), entries(("b", "m", b"4"))
+    live.commit("start", replace={"directories": other, "store": store, "catalog": catalog})
+    restored_files = [("a", "f", b"1"), ("a", "g", b""), ("b", "f", b"new")]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("lexlake.upkeep.restoring.register_indexes", lambda *_: 1 / 0)
+        restore_indexes(backup, live, lost, "restore")
+    assert state() == [[("b",)], restored_files, [("b", "m", b"4")]]
+    restore_indexes(backup, live, lost, "restore")
+    assert state() == [[("a",), ("b",)], restored_files, [("a", "m", b"3"), ("b", "m", b"4")]]
+
+    written = files_under(Path(root, "live"))
+    restore_indexes(backup, live, lost, "restore")
+    # Damage that is made up for the test: one file of the backup gets other bytes under its old checksum.
+    for part in Path(root, "backup/store").glob("*/*.parquet"):
+        rows = pq.read_table(part)
+        content = [b"rotten" if each == b"2" else each for each in rows["content"].to_pylist()]
+        pq.write_table(rows.set_column(2, "content", pa.array(content, pa.binary())), part)
+        part.with_name(f".{part.name}.crc").unlink()
+    with pytest.raises(BackupMismatchError):
+        restore_indexes(backup, live, other, "again")
+    assert files_under(Path(root, "live")) == written

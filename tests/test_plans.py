@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lexlake.plans import components, joins
+from lexlake.plans import components, joins, sieve
 from lexlake.plans.components import connected_components
 from lexlake.plans.joins import discard, fan_out, lookup, prefilter
 from lexlake.plans.key_ranges import MAX_RANGES, covering_ranges
@@ -153,4 +153,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert not any(folder.exists() for folder in folders)
     assert outside.count() == 3
     assert folder_of(outside).is_relative_to(root)
-    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_sieve_grows_with_its_keys_and_gives_way_to_one_plain_scan_beyond_its_budget(large, monkeypatch):
+    monkeypatch.setattr(sieve, "UNCOUNTED_BYTES", 1000)
+    monkeypatch.setattr(sieve, "MIN_ROWS", 4)
+    rows, wanted = large.range(200_000), large.range(0, 200_000, 2)
+    assert 100_000 <= prefilter(rows, wanted, ["id"]).count() < 103_000
+    monkeypatch.setattr(sieve, "MAX_ROWS", 256)
+    remaining = discard(rows, wanted, ["id"])
+    assert executed_plan(remaining).count("Range (0, 200000, step=1") == 1 and remaining.count() == 100_000

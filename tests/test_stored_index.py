@@ -146,10 +146,30 @@ def test_the_rebuild_job_publishes_readable_manifests(spark, sample_dir, root):
 @pytest.mark.parametrize("job", [lifecycle.index_build, lifecycle.index_append], ids=["build", "append"])
 def test_the_manifests_of_a_build_or_append_give_the_true_document_counts(spark, awkward_dir, root, job):
     job(spark, awkward_dir, root)
-    catalog = (read_published(spark, f"{root}/catalog", name) for name in ("directories", "metadata"))
-    published = manifest_summary(*catalog).selectExpr("index_id", "max_docs - deleted_docs AS n_docs")
     documents = current_documents(read_table(spark, awkward_dir, "doc_feed"))
-    assert rows_of(published.where("n_docs != 0")) == rows_of(documents.groupBy("index_id").count())
+    assert published_counts(spark, f"{root}/catalog") == rows_of(documents.groupBy("index_id").count())
+
+
+def test_the_manifests_follow_recovery_compaction_deletion_and_resharding(spark, awkward_dir, root):
+    def check(job, indexes, catalog):
+        folder = f"{root}/{job.__name__}"
+        job(spark, awkward_dir, folder)
+        counts = rows_of(open_snapshot(spark, f"{folder}/{indexes}").documents.groupBy("index_id").count())
+        assert counts and published_counts(spark, f"{folder}/{catalog}") == counts
+
+    run_together(
+        spark,
+        lambda: check(lifecycle.commit_recovery, "", "catalog"),
+        lambda: check(lifecycle.index_compaction, "", "catalog"),
+        lambda: check(lifecycle.delete_by_query, "indexes", "catalog"),
+        lambda: check(lifecycle.index_reshard, "shards", "shards/catalog"),
+    )
+
+
+def published_counts(spark, folder):
+    catalog = (read_published(spark, folder, name) for name in ("directories", "metadata"))
+    published = manifest_summary(*catalog).selectExpr("index_id", "max_docs - deleted_docs AS n_docs")
+    return rows_of(published.where("n_docs != 0"))
 
 
 def test_a_deleted_version_stays_deleted_but_a_newer_one_returns(spark, root):
