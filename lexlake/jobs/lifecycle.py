@@ -57,7 +57,8 @@ def index_and_search(spark: SparkSession, data_dir: str, output_dir: str | None
     catalog = IndexCatalog(spark, f"{folder}/catalog", directories=directories)
     writer = IndexWriter(spark, f"{folder}/indexes")
     reader = writer.reader()
-    built = writer.build(feed, "feed")
+    # Answering a whole log at once reads most lists anyway, so a dictionary would not pay for its writing.
+    built = writer.build(feed, "feed", with_dictionary=False)
     snapshot = reader.reload()
     _, hits = run_together(
         spark,
@@ -245,7 +246,7 @@ def delete_by_query(
     require_same_input(folder, f"set of searches for {label}", queries)
     writer = IndexWriter(spark, f"{folder}/indexes", TITLE_AND_BODY.with_stored(**FILTER_FIELDS))
     feed, catalog = read_table(spark, data_dir, "doc_feed"), IndexCatalog(spark, f"{folder}/catalog")
-    catalog.publish(writer.build(feed, "feed"), feed)
+    catalog.publish(writer.build(feed, "feed", with_dictionary=False), feed)
     current = writer.snapshot()
     doomed = deletion_list(current, materialize(hits_where(current, queries, within_limits())))
     deletions = publish_tables(f"{folder}/report", label, deletions=doomed)["deletions"]

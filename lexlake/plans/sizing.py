@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +58,17 @@ def few_values(rows: DataFrame, column: str) -> list | None:
 
 def is_among(column: str, values: Sequence[str | int]) -> Column:
     """``Column.isin`` as one parsed expression, which saves several calls to the JVM for every value."""
-    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value) for value in values)
-    return F.expr(f"`{column}` IN ({', '.join(literals)})") if values else F.lit(False)
+    return F.expr(among_sql(column, values))
+
+
+def among_sql(column: str, values: Sequence[str | int]) -> str:
+    """``is_among`` as SQL. A string is spelled in hex unless it is sure to need no escaping."""
+
+    def literal(value: str | int) -> str:
+        is_plain = not isinstance(value, str) or re.fullmatch(r"[\w -]*", value, re.ASCII)
+        return repr(value) if is_plain else f"string(X'{value.encode().hex()}')"
+
+    return f"`{column}` IN ({', '.join(map(literal, values))})" if values else "false"
 
 
 def among_values_of(rows: DataFrame, column: str) -> Column:

@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +15,11 @@ from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.joins import keep_matches, prefilter, with_counts
 from lexlake.plans.scratch import materialize, run_together
-from lexlake.plans.sizing import MAX_LITERALS, few_values, is_among
+from lexlake.plans.sizing import few_values, is_among
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 
 ALL_INDEXES = "*"
 
-_MAX_LISTED_CUTS = 2 * MAX_LITERALS
-
 
 class SearchIndex(ABC):
     """Any number of isolated indexes with one schema.
@@ -133,7 +128,7 @@ class TableIndex(SearchIndex):
     def document_terms(self, documents: DataFrame | None = None) -> DataFrame:
         postings = self.postings
         if documents is not None:
-            postings = self._select_postings(lambda rows: keep_matches(rows, documents, DOCUMENT_KEY))
+            postings = self.select_postings(lambda rows: keep_matches(rows, documents, DOCUMENT_KEY))
         return postings.groupBy(*DOCUMENT_KEY, "term").agg(F.sum("tf").alias("tf"))
 
     def vocabulary(self) -> DataFrame:
@@ -143,26 +138,12 @@ class TableIndex(SearchIndex):
         """The rows of the ``dictionary`` for some terms."""
         return _selector(terms)(self.dictionary)
 
-    def leading_blocks(self, lists: DataFrame) -> DataFrame:
-        """At least the postings of some lists up to their ``last_block``, each with its ``block``.
-
-        Files are sorted by term, field and block, so for a few terms the scan skips the pages of the later blocks.
-        """
-        cuts = lists.groupBy("field", "term").agg(F.max("last_block")).take(_MAX_LISTED_CUTS + 1)
-        if len(cuts) > _MAX_LISTED_CUTS:
-            blocks = lists.selectExpr(*POSTING_LIST_KEY, "explode(sequence(0Y, last_block)) AS block")
-            return self._select_postings(lambda rows: prefilter(rows, blocks, blocks.columns))
-        alike = defaultdict(list)
-        for field, term, last_block in cuts:
-            alike[f"field = '{field}' AND block <= {last_block}Y"].append(term)
-        wanted = reduce(or_, (F.expr(cut) & is_among("term", terms) for cut, terms in alike.items()), F.lit(False))
-        return self._select_postings(lambda rows: rows.where(wanted))
+    def select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The postings that a filter passes, with their ``block`` if they are stored in blocks."""
+        return select(self.postings)
 
     def _scan(self, terms: DataFrame) -> DataFrame:
-        return self._select_postings(_selector(terms)).drop("block")
-
-    def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return select(self.postings)
+        return self.select_postings(_selector(terms)).drop("block")
 
 
 @dataclass(frozen=True)

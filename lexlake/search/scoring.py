@@ -43,13 +43,17 @@ class Weighting:
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """Stored ``postings``, and the stored ``clauses`` of ``defer_long_lists``, which are broadcast if ``is_small``."""
+    """Stored ``postings``, and the stored ``clauses`` of ``defer_long_lists``, which are broadcast if ``is_small``.
+
+    Unless the plan ``defers``, all lists are joined in full, in a single pass over the postings.
+    """
 
     postings: DataFrame
     clauses: DataFrame
     is_small: bool
     weighting: Weighting
     k: int
+    defers: bool = True
 
     @classmethod
     def of(cls, postings: DataFrame, clauses: DataFrame, weighting: Weighting, k: int, slack: float) -> SearchPlan:
@@ -59,8 +63,11 @@ class SearchPlan:
     def best_documents(self) -> DataFrame:
         """Join each query to its short lists, and complete the promising scores from the deferred ones."""
         weight, version = self.weighting.weight, [*DOCUMENT_KEY, *self.weighting.version]
-        sums = self._pairs(version).groupBy("query_id", *version, "is_final", "needed")
-        hopeful = sums.agg(F.expr(f"sum({weight}) AS score")).where("score >= needed")
+        score = F.expr(f"sum({weight}) AS score")
+        if not self.defers:
+            return rank_hits(self._pairs(self.clauses, version).groupBy(*HIT_KEY).agg(score), self.k)
+        pairs = self._pairs(self.clauses.where("NOT deferred"), version)
+        hopeful = pairs.groupBy("query_id", *version, "is_final", "needed").agg(score).where("score >= needed")
 
         deferred = self.clauses.where("deferred").drop("is_final", "needed")
         long_lists = prefilter(self.postings, deferred, POSTING_LIST_KEY)
@@ -73,8 +80,8 @@ class SearchPlan:
         )
         return rank_hits(union_all([hopeful.where("is_final"), completed]).select(*HIT_KEY, "score"), self.k)
 
-    def _pairs(self, version: list[str]) -> DataFrame:
-        sides, keys = [self.postings, self.clauses.where("NOT deferred")], POSTING_LIST_KEY
+    def _pairs(self, clauses: DataFrame, version: list[str]) -> DataFrame:
+        sides, keys = [self.postings, clauses], POSTING_LIST_KEY
         if cells := self.weighting.cells:
             sides = [side.selectExpr("*", f"explode({array}) AS cell") for side, array in zip(sides, cells)]
             keys = [*keys, "cell"]

@@ -166,7 +166,7 @@ class Snapshot(TableIndex):
 
     @cached_property
     def postings(self) -> DataFrame:
-        return self._select_postings(lambda rows: rows).drop("block")
+        return self.select_postings(lambda rows: rows).drop("block")
 
     @cached_property
     def dictionary(self) -> DataFrame | None:
@@ -176,6 +176,8 @@ class Snapshot(TableIndex):
 
     @cached_property
     def statistics(self) -> DataFrame:
+        if len(self.segments) == 1 and not self.commit.content["retired"]:
+            return self.written_statistics.drop("segment")
         lengths = self.retired.select("index_id", F.inline("lengths"))
         taken_back = lengths.selectExpr("index_id", "field", "-1 AS n_docs", "-dl AS total_tokens")
         return (
@@ -200,7 +202,7 @@ class Snapshot(TableIndex):
             return rows
         return rows.join(self.retired.select(*VERSION_KEY), VERSION_KEY, "left_anti").select(rows.columns)
 
-    def _select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Selecting comes first, so that only the wanted postings meet the retired versions in a shuffle."""
         return self.without_retired(select(self.written_postings)).drop("seq", "segment")
 

@@ -58,9 +58,10 @@ class IndexWriter:
         """A reader that shares this writer's listings of the segments."""
         return IndexReader(self._spark, self._folder)
 
-    def build(self, changes: DataFrame, label: str) -> Snapshot:
-        """Stage and commit a bulk load, with each index under its own prefix. The first one gets a dictionary."""
-        return self.append(changes, label, packed=False, with_dictionary=not self.snapshot().segments)
+    def build(self, changes: DataFrame, label: str, with_dictionary: bool = True) -> Snapshot:
+        """Stage and commit a bulk load, with each index under its own prefix. Only the first can have a dictionary."""
+        is_first = not self.snapshot().segments
+        return self.append(changes, label, packed=False, with_dictionary=with_dictionary and is_first)
 
     def append(self, changes: DataFrame, label: str, **options) -> Snapshot:
         """Stage a batch, with the ``options`` of ``stage``, and commit it. Earlier files stay as they are."""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from lexlake import TITLE_AND_BODY, Bm25, CorpusIndex, IndexWriter, batch_search, match_any, search_topk
 from lexlake.plans.scratch import materialize
-from lexlake.search import hit_counts, index, scoring, time_travel
-from lexlake.search.blocks import plan_by_blocks
+from lexlake.search import blocks, hit_counts, scoring, time_travel
 from lexlake.search.queries import analyze, clauses_of
 from tests.support import (
     assert_same_rows,
@@ -93,9 +92,13 @@ def stored(spark, tmp_path_factory):
         return corpus, IndexWriter(spark, str(tmp_path_factory.mktemp("blocks"))).build(as_feed(corpus), "all")
 
 
-@pytest.mark.parametrize(("bm25", "listed_cuts"), [(Bm25(), 512), (Bm25(k1=3.0, b=1.0), 0), (Bm25(b=0.0), 512)])
-def test_a_search_by_blocks_finds_what_the_documents_give(spark, stored, monkeypatch, bm25, listed_cuts):
-    monkeypatch.setattr(index, "_MAX_LISTED_CUTS", listed_cuts)
+@pytest.mark.parametrize(
+    ("bm25", "limit"),
+    [(Bm25(), "DEFERRAL_OVERHEAD"), (Bm25(k1=3.0, b=1.0), "MAX_LISTED_CLAUSES"), (Bm25(b=0.0), None)],
+)
+def test_a_search_by_blocks_finds_what_the_documents_give(spark, stored, monkeypatch, bm25, limit):
+    if limit:
+        monkeypatch.setattr(blocks, limit, 0)
     corpus, snapshot = stored
     fields = F.when(F.col("query_id") % 2 == 0, F.lit(["body"]))
     asked = queries(spark, "a", zipf_texts(4, 80, 1, 3)).withColumn("default_fields", fields)
@@ -108,7 +111,7 @@ def test_planning_reads_no_posting_and_blocks_under_the_floor_are_not_read(spark
     ((n_postings,),) = rows_of(snapshot.term_stats().where("term = 'w1' AND field = 'body'"), "df")
     asked = queries(spark, "a", ["w1"]).withColumn("default_fields", F.lit(["body"]))
     with measured_work(spark) as planning:
-        plan = plan_by_blocks(snapshot, clauses_of(analyze(asked, TITLE_AND_BODY)), Bm25(), 10)
+        plan = blocks.plan_by_blocks(snapshot, clauses_of(analyze(asked, TITLE_AND_BODY)), Bm25(), 10)
     assert n_postings > 15_000 and planning["rows_read"] < 1000
     assert sum(plan_metrics(plan.postings, "Scan parquet", "numOutputRows")) < n_postings / 2
     assert_same_rows(*(search_topk(each, "a", "w1", ["body"]).collect() for each in (snapshot, CorpusIndex(corpus))))
