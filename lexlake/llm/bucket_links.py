@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import chain, repeat
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,16 @@ _MAX_PIVOTS = 256
 _PIVOT_ORDER = ["n_joined", "tightness", "node"]
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+class Screen(NamedTuple):
+    """A cheap test before ``confirm``: a short ``outline`` for each ``node``, and SQL that two must pass to link."""
+
+    outlines: DataFrame
+    may_link: Callable[[str, str], str]
+
+
+def link_buckets(
+    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], screen: Screen | None = None
+) -> DataFrame:
     """``node, component`` for the linked nodes, as if every pair inside every bucket had been tested.
 
     ``members`` has ``bucket, node, size, largest_partner``; two members can only be linked if neither is larger than
@@ -28,13 +38,20 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     In each pass a few pivots of each bucket meet its other members, in a join that can be split, and leave it. Pairs
     that are connected already are passed over, and a bucket is done once it lies within one component. Pivots come
     from the smallest components, so a large group of near copies with a few strays takes two passes.
+
+    No pair is confirmed twice. One that fails the ``screen`` is never confirmed, and in passes with many pivots it is
+    dropped right where the two meet, so that it never becomes a row.
     """
     labels = empty_table(members.sparkSession, "node bigint, component bigint, n_joined bigint")
     members = _labelled(members, labels)
+    tested = empty_table(members.sparkSession, "low bigint, high bigint")
     for n_pivots in chain(_FIRST_PIVOTS, repeat(_MAX_PIVOTS)):
-        met = materialize(_meet_pivots(members, n_pivots))
+        met = materialize(_meet_pivots(members, n_pivots, screen if n_pivots > 1 else None))
+        pairs = _untested_pairs(met, tested)
+        pairs = materialize(_screened(pairs, screen) if screen and n_pivots == 1 else pairs)
+        tested = tested.union(pairs.select("low", "high"))
         with scratch_scope() as keep:
-            links = materialize(confirm(met.select("node", F.explode("partners").alias("neighbour")).distinct()))
+            links = materialize(confirm(pairs.select("node", "neighbour")))
             if not links.isEmpty():
                 components = materialize(connected_components(links.union(labels.select("node", "component"))))
                 sizes = components.groupBy("component").agg(F.count("*").alias("n_joined"))
@@ -45,6 +62,19 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     return labels.select("node", "component")
 
 
+def _untested_pairs(met: DataFrame, tested: DataFrame) -> DataFrame:
+    pairs = met.select("node", F.explode("partners").alias("neighbour")).distinct()
+    unordered = pairs.selectExpr("*", "least(node, neighbour) AS low", "greatest(node, neighbour) AS high")
+    return unordered.join(tested, ["low", "high"], "left_anti")
+
+
+def _screened(pairs: DataFrame, screen: Screen) -> DataFrame:
+    ends = pairs
+    for end in ("node", "neighbour"):
+        ends = lookup(ends, screen.outlines.toDF(end, f"{end}_outline"), [end], "inner")
+    return ends.where(screen.may_link("node_outline", "neighbour_outline")).select(pairs.columns)
+
+
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(members, labels, ["node"]).selectExpr(
         "bucket",
@@ -67,20 +97,21 @@ def _undecided(members: DataFrame) -> DataFrame:
     return joined.where("smallest <= largest_partner AND size <= largest").select(members.columns)
 
 
-def _meet_pivots(members: DataFrame, n_pivots: int) -> DataFrame:
+def _meet_pivots(members: DataFrame, n_pivots: int, screen: Screen | None) -> DataFrame:
+    shown, may_link = ["turn", "node", "size", "largest_partner", "component"], "true"
+    if screen:
+        members = lookup(members, screen.outlines, ["node"], "inner")
+        shown, may_link = [*shown, "outline"], screen.may_link("outline", "other.outline")
     members = members.withColumn("tightness", F.expr("size - largest_partner"))
     ranked = members.withColumn("turn", F.struct(*_PIVOT_ORDER))
-    pivots = (
-        top_k(ranked, ["bucket"], _PIVOT_ORDER, n_pivots)
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("turn", "node", "size", "largest_partner", "component")).alias("pivots"))
-    )
+    chosen = top_k(ranked, ["bucket"], _PIVOT_ORDER, n_pivots)
+    pivots = chosen.groupBy("bucket").agg(F.collect_list(F.struct(*shown)).alias("pivots"))
     return lookup(ranked, pivots, ["bucket"], "inner").selectExpr(
         "bucket",
         "node",
         "size",
         "largest_partner",
         "array_contains(pivots.node, node) AS is_pivot",
-        """filter(pivots, other -> other.turn < turn AND other.component != component
-                  AND other.size <= largest_partner AND size <= other.largest_partner).node AS partners""",
+        f"""filter(pivots, other -> other.turn < turn AND other.component != component
+                   AND other.size <= largest_partner AND size <= other.largest_partner AND {may_link}).node partners""",
     )

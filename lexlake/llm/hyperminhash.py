@@ -13,6 +13,7 @@ BUCKET_BITS = 8
 MANTISSA_BITS = 10
 N_BUCKETS = 1 << BUCKET_BITS
 REGISTER_TYPE = np.dtype("<u2")
+N_PLANES = 4
 
 _FRACTION_BITS = 53
 _BUCKET_STARTS = np.arange(N_BUCKETS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
@@ -91,6 +92,15 @@ def estimate_jaccard(
     return np.maximum(n_equal - by_chance, 0) / n_used, n_used
 
 
+def bit_planes(registers: np.ndarray) -> np.ndarray:
+    """Each row of registers as ``N_PLANES`` bits per bucket, in 64-bit words: is it filled, and its last bits.
+
+    Buckets that differ in a plane have different registers, so the planes bound ``estimate_jaccard`` from above.
+    """
+    planes = [registers != 0, *(registers >> bit & 1 == 1 for bit in range(N_PLANES - 1))]
+    return np.packbits(np.concatenate(planes, axis=1), axis=1).view(np.int64)
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)

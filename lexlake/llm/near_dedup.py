@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.llm import hyperminhash
-from lexlake.llm.bucket_links import link_buckets
+from lexlake.llm.bucket_links import Screen, link_buckets
 from lexlake.llm.corpus import KEY_TYPE, first_key, kept_once, key_order, keyed_texts, with_text
 from lexlake.llm.word_cache import contiguous
 from lexlake.plans.joins import fetch, lookup
@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         nodes = materialize(_banded(sketches, similarity))
         shared = materialize(_shared_buckets(nodes))
         crowds = shared.groupBy("node").agg((F.max("n_members") > similarity.crowd_size).alias("crowded"))
-        wanted = materialize(fetch(nodes.select("node", "key", "size", "registers"), crowds, ["node"]))
+        wanted = materialize(fetch(nodes.select("node", "key", "size", "registers", "outline"), crowds, ["node"]))
         candidates = materialize(with_text(wanted, docs, "binary"))
 
         above, below = similarity.ratio
@@ -72,7 +72,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
             .unionByName(_rare_shingle_buckets(candidates.where("crowded"), similarity))
             .withColumn("largest_partner", F.expr(f"reach * {above + below} div {above} - size"))
         )
-        labels = link_buckets(members, partial(_confirm, candidates=candidates, similarity=similarity))
+        screen = Screen(wanted.select("node", "outline"), partial(_may_be_similar, similarity.threshold))
+        labels = link_buckets(members, partial(_confirm, candidates=candidates, similarity=similarity), screen)
         return keep(_verdicts(sketches, nodes, labels))
 
 
@@ -94,16 +95,16 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _banded(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The first document of each word sequence, numbered as a ``node``, with the keys of its ``bands``."""
+    """The first document of each word sequence, numbered as a ``node``, with its ``bands`` and ``outline``."""
     width = hyperminhash.band_width(similarity.threshold, similarity.miss_rate)
 
     def band(key: pa.Array, digest: pa.Array, size: pa.Array, registers: pa.Array) -> tuple[pa.Array, ...]:
-        keys = hyperminhash.band_keys(_matrix(registers), width)
-        bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1]), keys.ravel())
-        return key, digest, size, registers, bands
+        matrix = _matrix(registers)
+        bands, outline = hyperminhash.band_keys(matrix, width), hyperminhash.bit_planes(matrix)
+        return key, digest, size, registers, _lists(bands), _lists(outline)
 
     first = top_k(sketches.where("size > 0"), ["digest"], [key_order()], 1).select(sketches.columns)
-    schema = f"key {KEY_TYPE}, digest binary, size bigint, registers binary, bands array<bigint>"
+    schema = f"key {KEY_TYPE}, digest binary, size bigint, registers binary, bands array<bigint>, outline array<bigint>"
     return map_batches(first, band, schema).withColumn("node", F.monotonically_increasing_id())
 
 
@@ -143,6 +144,25 @@ def _rare_shingle_buckets(crowd: DataFrame, similarity: Similarity) -> DataFrame
         )
 
 
+def _margin(threshold: float, n_used: np.ndarray) -> np.ndarray:
+    """How far the estimate for a pair at the threshold may fall short, if it rests on ``n_used`` buckets."""
+    return _SAFETY_DEVIATIONS * np.sqrt(threshold * (1 - threshold) / n_used) + 1 / n_used
+
+
+def _may_be_similar(threshold: float, one: str, other: str) -> str:
+    """SQL over two ``bit_planes`` that rules out only pairs which the estimate would rule out as well."""
+    n_words, n_used = hyperminhash.N_BUCKETS // 64, np.arange(1, hyperminhash.N_BUCKETS + 1)
+    allowed = np.ceil(n_used * (1 - threshold + _margin(threshold, n_used))).astype(int)
+
+    def differing(word: int) -> str:
+        places = range(word, hyperminhash.N_PLANES * n_words, n_words)
+        return " | ".join(f"({one}[{place}] ^ {other}[{place}])" for place in places)
+
+    unequal = " + ".join(f"bit_count({differing(word)})" for word in range(n_words))
+    used = " + ".join(f"bit_count({one}[{word}] | {other}[{word}])" for word in range(n_words))
+    return f"{unequal} <= element_at(array({', '.join(map(str, allowed))}), {used})"
+
+
 def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are similar. Shingle sets are built only for those that the sketches do not rule out."""
     threshold, (above, below) = similarity.threshold, similarity.ratio
@@ -161,8 +181,8 @@ def _confirm(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
             *(_matrix(end.field("registers")) for end in (left, right)),
             *(end.field("size").to_numpy() for end in (left, right)),
         )
-        margin = _SAFETY_DEVIATIONS * np.sqrt(threshold * (1 - threshold) / n_used) + 1 / n_used
-        links = np.fromiter(filter(is_similar, np.flatnonzero(estimate + margin >= threshold)), np.int64)
+        hopeful = np.flatnonzero(estimate + _margin(threshold, n_used) >= threshold)
+        links = np.fromiter(filter(is_similar, hopeful), np.int64)
         return node.take(links), neighbour.take(links)
 
     # The pivots' texts come last: they are joined to many pairs, and are not shuffled again.
@@ -185,3 +205,7 @@ def _verdicts(sketches: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataF
 
 def _matrix(registers: pa.Array) -> np.ndarray:
     return contiguous(registers)[0].view(hyperminhash.REGISTER_TYPE).reshape(-1, hyperminhash.N_BUCKETS)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lexlake.llm import hyperminhash
+from lexlake.llm import hyperminhash, near_dedup
 from lexlake.llm.bucket_links import link_buckets
 from lexlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from lexlake.llm.near_dedup import Similarity, near_duplicates
@@ -65,6 +65,22 @@ def test_near_duplicates_are_those_of_all_pairs(session, width, request):
     assert rows_of(found, "doc_id", "n_shingles", "component_id", "kept") == components(texts, width)
 
 
+def test_filled_in_forms_send_few_pairs_to_their_texts_and_none_twice(spark, monkeypatch):
+    rng, confirm, tested = random.Random(1), near_dedup._confirm, []
+
+    def recorded(pairs, **options):
+        tested.extend(tuple(sorted(pair)) for pair in pairs.collect())
+        return confirm(pairs, **options)
+
+    monkeypatch.setattr(near_dedup, "_confirm", recorded)
+    forms = [" ".join(f"field{field} value{rng.randrange(4)}" for field in range(40)) for _ in range(600)]
+    long_text = prose(1, 60_000)
+    texts = [*forms, *(f"{form[:-1]}9" for form in forms[:20]), long_text, f"{long_text} {prose(2, 3000)}"]
+    found = near_duplicates(with_clashing_columns(numbered(spark, texts)), Similarity(2))
+    assert rows_of(found, "doc_id", "n_shingles", "component_id", "kept") == components(texts, 2)
+    assert 21 <= len(set(tested)) == len(tested) < len(texts)
+
+
 def test_a_large_bucket_of_copies_with_strays_takes_few_comparisons(spark):
     tested = []
 
