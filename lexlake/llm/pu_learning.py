@@ -6,6 +6,9 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
+# The terms of a risk are rounded to multiples of this. Their sums are then exact, and do not depend on their order.
+_GRID = 2.0**-48
+
 
 class HasRisk(Protocol):
     """Examples, wherever they lie, whose mean loss and gradient can be computed as in ``Examples.risk``."""
@@ -28,12 +31,12 @@ class Examples(NamedTuple):
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return sigmoid(self.margins(weights))
 
-    def risk(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        """The mean logistic loss if all examples had the label 1 or -1, and its gradient."""
-        errors = -label * self.margins(weights)
-        slopes = -label * sigmoid(errors) / self.n_rows
-        by_feature = np.bincount(self.features, slopes[self.rows] * self.values, len(weights) - 1)
-        return np.logaddexp(0, errors).mean(), np.append(by_feature, slopes.sum())
+    def risk(self, weights: np.ndarray, label: int, shares: np.ndarray | None = None) -> tuple[float, np.ndarray]:
+        """The logistic loss if all examples had the label 1 or -1, and its gradient: weighted, or else the mean."""
+        errors, shares = -label * self.margins(weights), 1 / self.n_rows if shares is None else shares
+        slopes = -label * sigmoid(errors) * shares
+        by_feature = np.bincount(self.features, _rounded(slopes[self.rows] * self.values), len(weights) - 1)
+        return _rounded(np.logaddexp(0, errors) * shares).sum(), np.append(by_feature, _rounded(slopes).sum())
 
 
 def fit(
@@ -41,15 +44,16 @@ def fit(
     unlabelled: HasRisk,
     n_features: int,
     prior: float,
-    steps: int = 300,
-    rate: float = 0.1,
+    steps: int = 40,
+    rate: float = 1.0,
     decay: float = 1e-5,
 ) -> np.ndarray:
-    """Weights that minimize the non-negative risk, by full-batch Adam.
+    """Weights that minimize the non-negative risk, by full-batch Adam with a ``rate`` that falls to zero.
 
     Unlabelled examples are positive with probability ``prior``, so the risk on negatives is that on the unlabelled
     minus ``prior`` times that on the positives. That estimate can only fall below zero by overfitting; then the step
     goes back up instead. Features count as evidence for the positive class only, so their weights stay non-negative.
+    Each step takes one pass over the unlabelled examples.
     """
     weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
@@ -63,12 +67,17 @@ def fit(
             gradient = -negative_gradient
         gradient[:-1] += decay * weights[:-1]
 
-        momentum += 0.1 * (gradient - momentum)
-        scale += 0.01 * (gradient**2 - scale)
-        weights -= rate * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
+        momentum += 0.5 * (gradient - momentum)
+        scale += 0.1 * (gradient**2 - scale)
+        direction = momentum / (1 - 0.5**step) / (np.sqrt(scale / (1 - 0.9**step)) + 1e-9)
+        weights -= rate * (1 - (step - 1) / steps) * direction
         np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
+def _rounded(terms: np.ndarray) -> np.ndarray:
+    return np.rint(terms / _GRID) * _GRID

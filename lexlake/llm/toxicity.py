@@ -34,14 +34,12 @@ class Training:
     Every feature is kept that is commoner among the positives than chance can explain. If those are fewer than
     ``min_features``, the next best fill up; a share ``min_support`` of the positives makes a feature a candidate.
 
-    Vectors of at most ``max_collected_values`` numbers in all are collected, which saves a Spark job in each step of
-    the fit. Larger ones stay on the executors. The weights are the same either way, apart from rounding.
+    The vectors of those positives are collected. The others stay on the executors, however few or many they are.
     """
 
     max_positives: int = 10_000
     min_features: int = 16
     min_support: float = 0.002
-    max_collected_values: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -111,7 +109,7 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float, training: Trainin
             return ToxicityModel(np.zeros(0, np.int64), np.array([math.log(odds)]))
         unlabelled = _distinct_texts(docs)
         slots = _telling_slots(positives, unlabelled, prior, training)
-        examples = (_vectors(rows, slots, training.max_collected_values) for rows in (positives, unlabelled))
+        examples = _collected(_vectors(positives, slots)), _StoredExamples.of(_vectors(unlabelled, slots))
         return ToxicityModel(slots, pu_learning.fit(*examples, len(slots), prior))
 
 
@@ -171,42 +169,48 @@ def _document_frequencies(docs: DataFrame, slots: np.ndarray | None) -> tuple[np
     return totals[:-1], int(totals[-1])
 
 
-def _vectors(docs: DataFrame, slots: np.ndarray, max_collected_values: int) -> HasRisk:
-    """The feature vectors of all texts, computed and stored once."""
+def _vectors(docs: DataFrame, slots: np.ndarray) -> DataFrame:
+    """``features, values`` of each ``text``."""
     model = ToxicityModel(slots, np.zeros(len(slots) + 1))
 
-    def vectors(lot: pa.Array, text: pa.Array) -> tuple[pa.Array, ...]:
+    def vectors(text: pa.Array) -> list[pa.Array]:
         n_rows, rows, features, values = model.examples(text)
         bounds = np.searchsorted(rows, np.arange(n_rows + 1))
-        return lot, *(pa.ListArray.from_arrays(bounds, part) for part in (np.int32(features), np.float32(values)))
+        return [pa.ListArray.from_arrays(bounds, part) for part in (np.int32(features), np.float32(values))]
 
-    hashed = docs.select(F.xxhash64("text").alias("lot"), "text")
-    stored = materialize(map_batches(hashed, vectors, "lot bigint, features array<int>, values array<float>"))
-    n_rows, n_values = stored.agg(F.count("*"), F.sum(F.size("features"))).first()
-    if n_rows + n_values > max_collected_values:
-        return _StoredExamples(stored.drop("lot"), n_rows)
-    _, features, values = (column.combine_chunks() for column in stored.toArrow().sort_by("lot").columns)
-    return _from_lists(features, values)
+    return map_batches(docs.select("text"), vectors, "features array<int>, values array<float>")
+
+
+def _collected(vectors: DataFrame) -> Examples:
+    return _from_lists(*(column.combine_chunks() for column in vectors.toArrow().columns))
 
 
 @dataclass(frozen=True)
 class _StoredExamples:
-    """A table of ``features, values``. Each task sums its own loss and gradient, and only the totals are collected."""
+    """A table of ``features, values, count``. Tasks sum their own loss and gradient; only the totals are collected."""
 
     vectors: DataFrame
     n_rows: int
 
+    @classmethod
+    def of(cls, vectors: DataFrame) -> _StoredExamples:
+        """Equal vectors are stored once. Most texts have no telling feature at all, and so share one row."""
+        stored = materialize(vectors.groupBy("features", "values").count())
+        return cls(stored, stored.agg(F.sum("count")).first()[0])
+
     def risk(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+        n_rows = self.n_rows
+
         def add_up(batches: Iterator[list[pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             totals = np.zeros(len(weights) + 1)
-            for features, values in batches:
-                totals += len(features) * np.append(*_from_lists(features, values).risk(weights, label))
+            for features, values, count in batches:
+                totals += np.append(*_from_lists(features, values).risk(weights, label, count.to_numpy() / n_rows))
             yield np.flatnonzero(totals), totals[totals != 0]
 
         partial_sums = stream_batches(self.vectors, add_up, "term bigint, total double")
         sums = partial_sums.groupBy("term").agg(F.sum("total").alias("total")).toArrow()
         means = np.zeros(len(weights) + 1)
-        means[sums["term"].to_numpy()] = sums["total"].to_numpy() / self.n_rows
+        means[sums["term"].to_numpy()] = sums["total"].to_numpy()
         return means[0], means[1:]
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from functools import partial
 
 import numpy as np
 import pytest
@@ -107,11 +106,32 @@ def test_every_text_of_a_large_corpus_counts_in_the_unlabelled_risk(spark, monke
     assert model.weights[0] == pytest.approx(len(range(0, 50_021, 7)))
 
 
-def test_vectors_that_stay_on_the_executors_give_the_same_weights(spark, monkeypatch):
-    # Each step is a Spark job, and a few show whether the two ways agree.
-    monkeypatch.setattr("lexlake.llm.pu_learning.fit", partial(fit, steps=3))
-    docs = numbered(spark, [prose(number, 50 + number) + " zorkl" * (number % 5 == 0) for number in range(300)])
-    confirmed = docs.where("doc_id % 10 = 0")
-    collected, stored = (train(docs, confirmed, 0.2, how) for how in (Training(), Training(max_collected_values=300)))
-    assert list(stored.slots) == list(collected.slots) and collected.weights[0] > 0
-    assert stored.weights == pytest.approx(collected.weights, abs=1e-5)
+def plain_fit(positive, unlabelled, prior):
+    """The whole fit on dense matrices whose last column is all ones."""
+
+    def risk(rows, label):
+        errors = -label * rows @ weights
+        return np.log1p(np.exp(errors)).mean(), -label * rows.T @ (1 / (1 + np.exp(-errors))) / len(rows)
+
+    is_feature = np.arange(positive.shape[1]) < positive.shape[1] - 1
+    weights, mean, square = np.where(is_feature, 0, np.log(prior / (1 - prior))), 0, 0
+    for step in range(1, 41):
+        (flagged, of_flagged), (rightly, of_rightly) = risk(unlabelled, -1), risk(positive, -1)
+        on_negatives = of_flagged - prior * of_rightly
+        gradient = prior * risk(positive, 1)[1] + on_negatives if flagged >= prior * rightly else -on_negatives
+        gradient = gradient + 1e-5 * weights * is_feature
+        mean, square = (mean + gradient) / 2, 0.9 * square + 0.1 * gradient**2
+        weights = weights - (41 - step) / 40 * mean / (1 - 0.5**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-9)
+        weights = np.where(is_feature, np.maximum(weights, 0), weights)
+    return weights
+
+
+def test_the_distributed_fit_equals_a_plain_dense_one(large):
+    # Words this short have no beginnings that count as features of their own.
+    rng, slurs = random.Random(3), ["zq", "xj", "qy"]
+    texts = [prose(seed, 20 + seed % 9).split() + rng.choices(slurs, k=2 * (seed % 5 == 0)) for seed in range(600)]
+    dense = np.array([[*(np.tanh(50 * words.count(slur) / len(words)) for slur in slurs), 1] for words in texts])
+    docs = numbered(large, map(" ".join, texts))
+    scores = train(docs, docs.where("doc_id % 10 = 0"), 0.2, Training(min_features=3)).score(docs)
+    expected = 1 / (1 + np.exp(-dense @ plain_fit(dense[::10], dense, 0.2)))
+    assert [score for _, score in rows_of(scores)] == pytest.approx(expected, abs=1e-5)
