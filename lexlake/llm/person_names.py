@@ -28,7 +28,8 @@ STYLES = (
     NameStyle(
         "Alice Amanda Anna Barbara Camille Carmen Charlotte Claire Claudia Elizabeth Emily Emma Fatima Hannah Helga "
         "Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lucía Margaret Maria María Marie Mary Monika "
-        "Nathalie Olivia Patricia Priya Rachel Sabine Sarah Sophie Susan Ursula",
+        "Nathalie Olivia Patricia Priya Rachel Sabine Sarah Sophie Susan Ursula "
+        "Aisha Angela Deborah Elena Giulia Ingrid Lisa Mei Melissa Michelle Nancy Nicole Rebecca Sandra Stephanie",
         _LATIN,
         "lina",
         r"\p{IsLatin}",
@@ -37,7 +38,8 @@ STYLES = (
     NameStyle(
         "Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Christopher Daniel David François George Hans Henry "
         "Jacques James Javier John José Joseph Juan Jürgen Klaus Manuel Matthew Michael Miguel Mohammed Nicolas Oliver "
-        "Paul Peter Philippe Pierre Rahul Richard Robert Stefan Thomas William Wolfgang",
+        "Paul Peter Philippe Pierre Rahul Richard Robert Stefan Thomas William Wolfgang "
+        "Anthony Brian Edward Eric Giovanni Hiroshi Ibrahim Jason Jonathan Kenneth Kevin Luis Omar Steven Wei",
         _LATIN,
         "bert",
         r"\p{IsLatin}",
@@ -84,3 +86,8 @@ GENDERED_TITLES = {
 TITLES = (*GENDERED_TITLES.values(), r"Dr\.?", r"Prof\.")
 # Small words that belong to the family name after them.
 PARTICLES = ("bin", "da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von", "von der")
+# Words that headlines and sentences capitalize all the time, and that are never taken for a name.
+FUNCTION_WORDS = (
+    "and are as at but by for from he her his if in is it its not of on or our she that the their they this to was we "
+    "were with you das dem den der die ein eine und le les un une et el la las los una"
+).split()

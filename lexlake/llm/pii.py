@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexlake.functions.arrays import bind
+from lexlake.llm import pii_patterns as patterns
 from lexlake.llm.corpus import keyed_rows, keyed_texts
-from lexlake.llm.pii_patterns import gender_between, kind_of, mention_pattern, per_kind
+from lexlake.llm.name_evidence import TITLE, find_names
+from lexlake.llm.pii_patterns import per_kind
 from lexlake.llm.surrogates import assign_surrogates
 from lexlake.plans.joins import lookup
 from lexlake.plans.scratch import materialize, scratch_scope
@@ -22,10 +25,12 @@ def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     replaced. An entity gets the same surrogate in all documents however it is cased or punctuated, and each mention
     keeps its own case and punctuation. Different entities get different surrogates, and none is a value that the
     corpus really has. A given name keeps its gender if it is a known one or a title shows it; with titles of both
-    genders it counts as female. Spans are half-open and count characters from 0.
+    genders it counts as female. Spans are half-open and count characters from 0. Names are learned from the whole
+    corpus, as ``find_names`` says, so one that has no evidence anywhere stays.
 
     Surrogates follow from ``key``, by default the setting ``spark.lexlake.pii.secret``. Without either, the key is a
-    digest of all entities found, which only someone who has the corpus can compute. No query plan shows it.
+    digest of all entities found, which only someone who has the corpus can compute. No query plan shows it. The
+    same key gives the same surrogates for the same corpus; in another corpus some are taken, and so differ.
 
     A text without personal data, be it null or empty, comes back as it is and is not shuffled. Repeated rows stay.
     """
@@ -37,27 +42,16 @@ def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
     return _rewritten(docs, key).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """``key, place, gap, gender, kind, prefix, body, value`` for the mentions of each document.
+def find_mentions(docs: DataFrame, names: DataFrame | None) -> DataFrame:
+    """``key, place, gender, kind, prefix, body, value`` for each document's identifiers, secrets and ``names``.
 
-    ``place`` numbers them, and ``gap`` counts the characters since the one before. A mention is its ``prefix`` and
-    ``body``; ``value`` is the body without case and formatting, and identifies the entity. ``gender`` is set for a
-    given name whose title shows it.
+    ``place`` numbers a mention among the matches of the ``mention_pattern``. A mention is its ``prefix`` and ``body``;
+    ``value`` is the body without case and formatting, and identifies the entity.
     """
-    found = keyed_texts(docs).withColumn("pattern", mention_pattern(F.col("text")))
-    # A generator keeps the optimizer from copying the search into the filter that follows.
-    found = found.select("*", F.explode(F.array(F.regexp_extract_all("text", F.col("pattern"), 0))).alias("mention"))
-    in_context = F.arrays_zip("before", "mention", F.slice("before", 2, F.size("before")).alias("after"))
-    gender = gender_between(F.col("found.before"), F.col("found.after"))
-    mentions = (
-        found.where("size(mention) > 0")
-        .select("key", "mention", F.split("text", F.col("pattern")).alias("before"))
-        .select("key", F.posexplode(in_context).alias("place", "found"))
-        .select("key", "place", "found.mention", F.length("found.before").alias("gap"), gender.alias("gender"))
-        .where("mention IS NOT NULL")
-        .distinct()
-        .withColumn("kind", kind_of(F.col("mention")))
-    )
+    found = patterns.in_context(keyed_texts(docs), patterns.mention_pattern(names is not None), "key")
+    found = found.withColumn("gender", F.lit(None).cast("string")) if names is None else _without_others(found, names)
+    mentions = found.select("key", "place", "mention", "gender").distinct()
+    mentions = mentions.withColumn("kind", patterns.kind_of(F.col("mention")))
     prefix = per_kind(F.col("kind"), lambda kind: F.regexp_extract("mention", f"^(?:{kind.prefix})", 0))
     return (
         mentions.withColumn("prefix", prefix)
@@ -67,40 +61,81 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _without_others(found: DataFrame, names: DataFrame) -> DataFrame:
+    """Drop the capitalized words that are no names. Nearly all of them go before any shuffle."""
+    mention, before = F.col("mention"), F.col("before")
+    looked_at = found.withColumn("value", F.when(patterns.is_word(mention), patterns.name_value(mention)))
+    previous = F.when(patterns.ends_in_title(before), TITLE)
+    previous = previous.when(patterns.joins_names(before), patterns.name_value("previous"))
+    sifted = Sieve.of(names, "value").mark(looked_at, "may_be_name", "value").where("value IS NULL OR may_be_name")
+    return lookup(
+        sifted.select("key", "place", "mention", "value", previous.alias("previous")),
+        names.withColumn("is_name", F.lit(True)),
+        ["value"],
+    ).where("value IS NULL OR is_name AND (only_after IS NULL OR array_contains(only_after, previous))")
+
+
 def _rewritten(docs: DataFrame, key: str | None) -> DataFrame:
     """``row, text, spans``: each input row beside its new text."""
     with scratch_scope() as keep:
-        mentions = materialize(find_mentions(docs))
+        names = find_names(docs)
+        mentions = materialize(find_mentions(docs, names))
         entities = materialize(mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender")))
         key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or _corpus_key(entities)
         edits = keep(_edits(lookup(mentions, assign_surrogates(entities, key), ["value", "kind"], "inner")))
 
     rows, sieve = keyed_rows(docs).withColumn("text", F.col("row.text").cast("string")), Sieve.of(edits, "key")
-    gaps = F.split("text", mention_pattern(F.col("text")))
-    parts = F.zip_with(gaps, "replacements", lambda gap, replacement: F.concat_ws("", gap, replacement))
-    edited = lookup(sieve.passed(rows, "key"), edits, ["key"]).withColumn(
-        "text", F.when(F.isnull("replacements"), F.col("text")).otherwise(F.array_join(parts, ""))
+    stretches = F.when(F.isnotnull("edits"), _kept_stretches(patterns.mention_pattern(names is not None)))
+    parts = F.zip_with("stretches", "edits.replacement", lambda kept, replacement: F.concat_ws("", kept, replacement))
+    edited = (
+        lookup(sieve.passed(rows, "key"), edits, ["key"])
+        .withColumn("stretches", F.explode(F.array(stretches)))
+        .select("row", F.coalesce(F.array_join(parts, ""), "text").alias("text"), _spans().alias("spans"))
     )
     joined = sieve.stopped(rows, "key").unionByName(edited, allowMissingColumns=True)
     return joined.select("row", "text", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _kept_stretches(pattern: str) -> Column:
+    """The parts of ``text`` before, between and after its ``edits``, in time that is linear in its length."""
+    gaps, matches = F.split("text", pattern), F.regexp_extract_all("text", F.lit(pattern), 0)
+    pieces = F.flatten(F.zip_with(gaps, matches, lambda gap, match: F.array(gap, match)))
+    replaced = F.transform("edits.place", lambda place: 2 * place + 2)
+
+    def stretches(pieces: Column) -> Column:
+        def stretch(after: Column, before: Column) -> Column:
+            # A slice would copy all pieces first.
+            numbers = F.sequence(after, F.coalesce(before, F.size(pieces)) - 2)
+            return F.array_join(F.transform(numbers, lambda number: pieces[number]), "")
+
+        return F.zip_with(F.array_prepend(replaced, 0), replaced, stretch)
+
+    return bind(pieces, stretches)
+
+
+def _spans() -> Column:
+    """Where the replacements lie. Their ends are running sums, found by doubling the distance that is added."""
+    return F.expr(
+        """zip_with(
+            edits,
+            aggregate(
+                sequence(0, int(log2(size(edits)))),
+                transform(edits, (edit, at) -> bigint(length(stretches[at]) + length(edit.replacement))),
+                (sums, power) -> transform(sums, (own, at) -> own + coalesce(get(sums, at - shiftleft(1, power)), 0))),
+            (edit, end) -> (edit.kind, end - length(edit.replacement) AS start, end AS end))"""
+    )
+
+
 def _corpus_key(entities: DataFrame) -> str:
     digest = F.sha2(F.concat_ws("\0", "kind", "value"), 256)
     return str(tuple(entities.agg(*(F.bit_xor(F.xxhash64(F.lit(part), digest)) for part in range(4))).first()))
 
 
 def _edits(mentions: DataFrame) -> DataFrame:
-    """``key, replacements, spans``, in the order of each document's mentions."""
-    written = mentions.withColumn("replacement", F.concat("prefix", _in_format_of_body()))
-    end = F.sum(F.col("gap") + F.length("replacement")).over(Window.partitionBy("key").orderBy("place"))
-    span = F.struct("kind", (F.col("end") - F.length("replacement")).alias("start"), "end")
-    return (
-        written.select("key", "place", "kind", "replacement", end.alias("end"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "replacement", span.alias("span")))).alias("edits"))
-        .selectExpr("key", "edits.replacement AS replacements", "edits.span AS spans")
-    )
+    """``key, edits``: the ``place, kind, replacement`` of each document's mentions, in order."""
+    edit = F.struct("place", "kind", F.concat("prefix", _in_format_of_body()).alias("replacement"))
+    written = mentions.select("key", edit.alias("edit"))
+    return written.groupBy("key").agg(F.sort_array(F.collect_list("edit")).alias("edits"))
 
 
 def _in_format_of_body() -> Column:
@@ -120,4 +155,12 @@ def _in_format_of_body() -> Column:
         return F.when(F.contains(separators, character), copied).otherwise(replaced)
 
     start = state(F.lit(""), F.col("surrogate"))
-    return F.aggregate(F.split(body, ""), start, step, lambda last: F.concat(last.done, cased_as(body, last.rest)))
+    dealt = F.aggregate(F.split(body, ""), start, step, lambda last: F.concat(last.done, cased_as(body, last.rest)))
+
+    def letter_by_letter(beyond: Column) -> Column:
+        old, new = F.split(body, ""), F.split("surrogate", "")
+        return F.zip_with(old, new, lambda model, character: cased_as(F.coalesce(model, beyond), character))
+
+    # Kinds without separators can be of any length, and need no state that is copied at each character.
+    plain = F.array_join(bind(cased_as(body, F.lit("a")), letter_by_letter), "")
+    return F.when(separators == "", plain).otherwise(dealt)

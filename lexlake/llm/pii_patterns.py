@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexlake.llm.person_names import GENDERED_TITLES, GIVEN_NAMES, PARTICLES, TITLES
+from lexlake.llm.person_names import GENDERED_TITLES, PARTICLES, TITLES
 
 
 class Kind(NamedTuple):
@@ -26,12 +26,24 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _VENDOR = "AKIA|gh[pousr]_|sk-|xox[abp]-"
+# Card numbers of 15 and 16 digits, and those of other lengths that begin like a network's, and not like a timestamp.
+_CARDS = (
+    r"[3-6]\d{16,18}|[3-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}",
+    r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    r"3[0689]\d\d(?:\d{10}|[ -]\d{6}[ -]\d{4}|(?:[ -]\d{4}){2}[ -]\d\d)",
+    r"4\d{3}(?:\d{9}|(?:[ -]\d{3}){3}|[ -]\d{4}[ -]\d{4}[ -]?\d)",
+)
+# Letters may stand anywhere in an account, unless the whole could then be a hexadecimal number.
+_ACCOUNTS = (
+    r"(?![A-F]{2})[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){2,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?",
+    r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+)
 
 # Where two kinds fit the same characters, the earlier one counts. Card numbers need not pass their check digit,
 # since a mistyped one still gives most of the true one away.
 IDENTIFIERS = (
     Kind("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Kind("card", r"(?=\d)(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", separators=" -"),
+    Kind("card", rf"(?=\d{{4}})(?<!\d\.)(?:{'|'.join(_CARDS)})", separators=" -"),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}", separators="-"),
     Kind("ipv4", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Kind(
@@ -41,43 +53,80 @@ IDENTIFIERS = (
         separators=" ().-+",
     ),
     Kind("ipv6", rf"{_HEXTET}:{_HEXTET}(?:(?::{_HEXTET}){{6}}|(?::{_HEXTET}){{0,4}}:(?::{_HEXTET}){{1,5}})"),
-    Kind("iban", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", separators=" "),
+    Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_ACCOUNTS)})", separators=" "),
 )
 NAME = Kind("name", r"[\p{L}\p{M}]+", prefix=r"(?:Ma?c|MC)(?=\p{Lu})")
-# A secret is known by its vendor's prefix, or by the word that it is assigned to.
+# A secret is known by its vendor's prefix, or by the word that it is assigned to. It has a digit unless it is very
+# long, and may consist of several parts between dots, as a JSON Web Token does.
 SECRET = Kind(
     "secret",
     rf"(?=[\w+/=-]{{16}})(?:(?={_VENDOR})|(?<=(?i:token|secret|password|key)[\"']? ?[=:] ?[\"']?))"
-    r"(?=AKIA|[A-Za-z_+/=-]{0,255}+\d)[\w+/=-]{16,4096}+",
+    r"(?=AKIA|[A-Za-z_+/=.-]{0,255}+[\w+/=.-])[\w+/=-]{16,}+(?:\.[\w+/=-]{6,}+)*+",
     prefix=_VENDOR,
 )
 KINDS = (*IDENTIFIERS, NAME, SECRET)
 
-_TITLE = f"(?:{'|'.join(TITLES)}) "
-_NAME_WORD = r"(?:Ma?c)?\p{Lu}\p{M}?\p{Ll}[\p{Ll}\p{M}]{0,40}+"
+_TITLE = rf"(?:{'|'.join(TITLES)}|(?=\p{{Lu}}{{2,4}}\.)(?iu:{'|'.join(TITLES)})) "
 # What may lead up to a name without giving it away: initials, then a particle.
 _LEAD = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) |[ODd]['’])?"
-_NAME_PART = rf"(?!{_TITLE}){_LEAD}{_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
-_PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?=[\p{{L}}-]{{2,25}}+\.? {_LEAD}\p{{Lu}})"
-    rf"(?:{_TITLE}(?:{_NAME_PART} )?|(?:{_NAME_WORD}-)?({'|'.join(GIVEN_NAMES)})(?:-{_NAME_WORD})? (?!\1{_END}))"
-    rf"{_NAME_PART}(?: {_NAME_PART})?"
+
+# A word of two or more letters that begins with a capital and is no title.
+CAPITALIZED = rf"(?=\p{{Lu}}){_START}(?!{_TITLE})\p{{Lu}}\p{{M}}*+\p{{L}}[\p{{L}}\p{{M}}]*+{_END}"
+# Such words in a row, or after titles. Only there can a text show that a word is a name.
+CAPITALIZED_RUN = (
+    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,4}}{_LEAD}|{CAPITALIZED}(?: {_LEAD}|-))"
+    rf"{CAPITALIZED}(?:(?: {_LEAD}|-){CAPITALIZED}){{0,6}}"
 )
 
 
-def mention_pattern(text: Column) -> Column:
-    """The expression that finds all mentions in this text.
+def mention_pattern(with_names: bool) -> str:
+    """The expression that finds all identifiers and secrets and, if asked to, every word that could be a name."""
+    patterns = [kind.pattern for kind in (*IDENTIFIERS, SECRET)] + ([CAPITALIZED] if with_names else [])
+    return f"{_START}(?:{'|'.join(patterns)}){_END}"
+
+
+def in_context(docs: DataFrame, pattern: str, *keep: str) -> DataFrame:
+    """``place, mention, previous, before, after`` for each match in ``text``. The last two are the gaps around it."""
+    # A generator keeps the optimizer from copying the search into the filter that follows.
+    found = docs.select(*keep, "text", F.explode(F.array(F.regexp_extract_all("text", F.lit(pattern), 0))).alias("all"))
+    neighbours = F.arrays_zip(
+        F.col("all").alias("mention"),
+        F.array_prepend("all", "").alias("previous"),
+        F.col("gaps").alias("before"),
+        F.slice("gaps", 2, F.size("gaps")).alias("after"),
+    )
+    return (
+        found.where("size(all) > 0")
+        .withColumn("gaps", F.split("text", pattern))
+        .select(*keep, F.posexplode(neighbours).alias("place", "found"))
+        .select(*keep, "place", "found.*")
+        .where("mention IS NOT NULL")
+    )
+
+
+def name_value(word: Column | str) -> Column:
+    """What identifies a name however it is written."""
+    return F.lower(F.regexp_replace(word, f"^{NAME.prefix}", ""))
+
+
+def is_word(mention: Column) -> Column:
+    return mention.rlike(f"^(?!(?:{_VENDOR}).{{12}}){NAME.pattern}$")
 
-    A person is recognized by a title or a known given name before a capitalized word, and has up to three names.
-    Each of their words then counts wherever the text has it capitalized, so that a later bare surname is found as
-    well. Titles, initials and particles are no mentions.
-    """
-    persons = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), "|")
-    untitled = F.regexp_replace(persons, f"(?<![^|]){_TITLE}", "")
-    words = F.array_join(F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME_WORD), 0)), "|")
-    names = F.regexp_replace(words, "^.+$", r"|(?=\\p{Lu})(?iu:$0)")
-    others = "|".join(kind.pattern for kind in (*IDENTIFIERS, SECRET))
-    return F.concat(F.lit(f"{_START}(?:{others}"), names, F.lit(f"){_END}"))
+
+def ends_in_title(gap: Column) -> Column:
+    return F.right(gap, F.lit(40)).rlike(rf"{_START}{_TITLE}{_LEAD}\z")
+
+
+def joins_names(gap: Column) -> Column:
+    return gap.rlike(rf"\A(?: {_LEAD}|-)\z")
+
+
+def title_of(run: Column) -> Column:
+    """For a run that begins with titles, the gender that they show or else the empty string. Null for any other."""
+    shown = (
+        F.when(run.rlike(f"^(?:{_TITLE})*(?iu:{titles}) "), gender) for gender, titles in GENDERED_TITLES.items()
+    )
+    return F.when(run.rlike(f"^{_TITLE}"), F.coalesce(*shown, F.lit("")))
 
 
 def kind_of(mention: Column) -> Column:
@@ -87,16 +136,6 @@ def kind_of(mention: Column) -> Column:
     return F.coalesce(*fitting, F.lit(SECRET.name))
 
 
-def gender_between(before: Column, after: Column) -> Column:
-    """The gender of a given name, if the text ``before`` it ends in a title and that ``after`` it leads to a name."""
-    ending = F.right(before, F.lit(32))
-    shown = (
-        F.when(ending.rlike(f"{_START}(?:{titles}) (?:{_TITLE})*$"), gender)
-        for gender, titles in GENDERED_TITLES.items()
-    )
-    return F.when(F.left(after, F.lit(32)).rlike(f"^ {_LEAD}$"), F.coalesce(*shown))
-
-
 def per_kind(kind: Column, value: Callable[[Kind], Column | str]) -> Column:
     """``value`` for the kind that a column names."""
     return F.coalesce(*(F.when(kind == each.name, value(each)) for each in KINDS))
