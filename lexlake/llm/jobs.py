@@ -112,8 +112,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each document's measurements and failed rules, and judge it by the base and the standard policy."""
-    ledger = quality.Ledger.build(_documents(spark, data_dir), output_dir)
+    """Store each document's measurements and failed rules, and judge it by the base and the standard policy.
+
+    ``output_dir`` keeps that ``ledger``, and the ``ablations`` that say what each rule contributes.
+    """
+    ledger = quality.Ledger.build(_documents(spark, data_dir), output_dir and f"{output_dir}/ledger")
+    if output_dir:
+        ledger.ablations(quality.BASE, quality.STANDARD).write.parquet(f"{output_dir}/ablations")
     return ledger.rows.select(
         "doc_id",
         "n_words",

@@ -21,15 +21,23 @@ from lexlake.plans.tasks import Rows, stream_rows
 
 
 class Notice(NamedTuple):
-    """A phrase that announces a license. Its numbers must be matched exactly, since they name versions."""
+    """A phrase that announces a license. Its numbers must be matched exactly, since they name versions.
+
+    So must a ``short_name`` in it, which a single edit would turn into another word or another license.
+    """
 
     label: str
     phrase: str
     max_edits: int
+    short_name: str | None = None
+
+    def has_exact_parts_in(self, found: str) -> bool:
+        has_numbers = set(_NUMBER.findall(self.phrase)).issubset(_NUMBER.findall(found))
+        return has_numbers and (self.short_name is None or f" {self.short_name} " in found)
 
 
 BASE_NOTICES = (
-    Notice("mit", "under the mit license", 2),
+    Notice("mit", "under the mit license", 2, "mit"),
     Notice("apache-2", "apache license version 2", 2),
     Notice("cc-by-nc", "cc by nc", 0),
 )
@@ -38,7 +46,7 @@ NOTICES = (
     *BASE_NOTICES,
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("apache-2", "apache 2 0 license", 1),
-    Notice("bsd", "under the bsd license", 1),
+    Notice("bsd", "under the bsd license", 1, "bsd"),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("gpl", "gnu general public license", 2),
     Notice("lgpl", "gnu lesser general public license", 3),
@@ -131,7 +139,7 @@ class _Finder:
         if start >= 0 and folded[start:end] == f" {notice.phrase} ":
             return _Match(start, end, 0, notice)
         found = self._patterns[notice].search(folded, max(start - notice.max_edits, 0), end + notice.max_edits)
-        if found is None or not set(_NUMBER.findall(notice.phrase)).issubset(_NUMBER.findall(found[0])):
+        if found is None or not notice.has_exact_parts_in(found[0]):
             return None
         return _Match(*found.span(), sum(found.fuzzy_counts), notice)
 

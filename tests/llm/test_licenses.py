@@ -22,6 +22,7 @@ def test_notices_come_with_their_edits_and_their_span_in_the_original(spark):
         "under the MPL license": [("mpl", 0, 0, "under the MPL license")],
         f"{prose(1, 200_000)} GNU Genral Public License": [("gpl", 1, 200_000, "GNU Genral Public License")],
         "Apache License, Version 1.1; acc by nce; under the table": [],
+        "under the site license, or under the BSL license": [],
     }
     texts = list(cases)
     for row in find_notices(numbered(spark, texts)).collect():
