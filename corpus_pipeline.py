@@ -17,7 +17,10 @@ from lexlake.llm.packing import packed_pieces
 from lexlake.llm.pii import with_surrogates
 from lexlake.llm.quality import drop_low_quality
 from lexlake.plans.scratch import frees_scratch, materialize
+from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import read_table
+from lexlake.storage.commits import CommitLog
+from lexlake.storage.table_store import publish_tables, read_published
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,15 +60,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    return _after(spark, sf_dir, len(STAGES))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    With ``output_dir`` every stage's result is kept there under the stage's name, and a stopped run goes on after the
+    last stage that it finished. Other documents in the same folder are refused.
+    """
+    if output_dir:
+        require_same_input(output_dir, "corpus", read_table(spark, sf_dir, "documents"))
+    return _after(spark, sf_dir, len(STAGES), output_dir)
 
 
 @frees_scratch
-def _after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
-    """The result of the first stages. Once it is written, the tables of those before it are freed."""
+def _after(spark: SparkSession, sf_dir: str, n_stages: int, output_dir: str | None) -> DataFrame:
+    """The result of the first stages. Once it is written, the scratch tables of those before it are freed."""
     if n_stages == 0:
         return read_table(spark, sf_dir, "documents")
-    _, stage = STAGES[n_stages - 1]
-    return materialize(stage(spark, _after(spark, sf_dir, n_stages - 1), sf_dir))
+    name, stage = STAGES[n_stages - 1]
+    if output_dir and CommitLog(spark, output_dir).find(name):
+        return read_published(spark, output_dir, name)
+    result = stage(spark, _after(spark, sf_dir, n_stages - 1, output_dir), sf_dir)
+    return publish_tables(output_dir, name, **{name: result})[name] if output_dir else materialize(result)
