@@ -13,17 +13,20 @@ from itertools import accumulate
 import pytest
 
 import corpus_pipeline
+from lexlake import ChangedInputError
 from lexlake.llm import jobs
 from lexlake.llm.licenses import BASE_NOTICES
 from lexlake.llm.packing import assemble_sequences
+from lexlake.llm.quality import STANDARD
 from lexlake.plans.scratch import materialize
 from tests.brute_force import read_rows
 from tests.llm.support import corpus, prose, with_clashing_columns
+from tests.llm.test_dedup import components
 from tests.llm.test_quality import base_measurements
 from tests.llm.test_sentence_pieces import LIBRARY
 from tests.llm.test_token_alignment import plain_scores
 from tests.llm.test_token_store import ids_of
-from tests.support import assert_same_rows, rows_of, run_sql, sql_of
+from tests.support import DATA_DIR, assert_same_rows, rows_of, run_sql, sql_of
 
 TABLES = ("sample_dir", "awkward_dir", "empty_dir")
 
@@ -103,6 +106,7 @@ def check_sequences(rows, data_dir):
 
 
 def check_pipeline(rows, data_dir):
+    assert rows or len(texts_in(data_dir)) < 1000
     assert all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in rows)
     check_sequences(rows, data_dir)
 
@@ -201,3 +205,25 @@ def test_training_sequences_can_be_built_from_the_last_stage_alone(spark):
         expected += [(doc_id, ids[max(end - 4 * 2048, 0) : end]) for end in range(len(ids), 0, -4 * 2048)]
     found = [(row.doc_id, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect()]
     assert_same_rows(found, expected)
+
+
+def test_a_stopped_pipeline_resumes_and_keeps_what_a_plain_chain_keeps(spark, sample_dir, root, monkeypatch):
+    data_dir, (*first, (last_name, last)) = str(DATA_DIR / "sf0.001"), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*first, (last_name, lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, data_dir, root)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, None) for name, _ in first), (last_name, last)])
+    packed = corpus_pipeline.run(spark, data_dir, root)
+
+    good = [doc_id for (doc_id,) in rows_of(jobs.quality_rules(spark, data_dir).where("kept"), "doc_id")]
+    groups = components([texts_in(data_dir)[doc_id] for doc_id in good], 5)
+    kept = [(good[number],) for number, *_, is_kept in groups if is_kept]
+    assert 100 < len(kept) < len(good) and rows_of(packed.where("piece = 0"), "doc_id") == kept
+    with pytest.raises(ChangedInputError):
+        corpus_pipeline.run(spark, sample_dir, root)
+
+
+def test_the_quality_job_keeps_its_ablations_beside_the_ledger(spark, sample_dir, root):
+    n_kept = jobs.quality_rules(spark, sample_dir, root).where("kept").count()
+    ablations = spark.read.parquet(f"{root}/ablations").where(f"policy = '{STANDARD.version}'")
+    assert rows_of(ablations, "rule", "n_kept") == [(rule, n_kept) for rule in sorted(STANDARD.rules)]
