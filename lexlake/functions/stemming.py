@@ -52,6 +52,9 @@ LATIN_LANGUAGES = {
             (r"\+", ""),
             (r"(?<=[aeiou][^aeiou]{1,3})eed", "ee"),
             (rf"(?<=..)(?<!{_SHORT_STEM})e+", ""),
+            # Plurals that look like "bases", and those that look like the singular "virus".
+            (r"\A(bus|gas|plus)e", "$1"),
+            (r"(?<=..[^aeiou]u)s", ""),
             (r"(?<=[aeiou][^aeiou]{1,3}[aeiou])ll", "l"),
             (r"(?<=.[^aeiou])y", "i"),
         ),

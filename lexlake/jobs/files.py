@@ -89,7 +89,8 @@ def approx_read_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every index's objects as real files under its prefix, then list them and checksum what is there."""
     files = _export_files(spark, data_dir, output_dir)
-    checksums = object_files.checksum_files(object_store.file_inventory(object_files.list_files(spark, files)), files)
+    listed = list_index_files(spark, files).select(object_key(*FILE_KEY).alias("object_key"))
+    checksums = object_files.checksum_files(listed, files)
     located = index_id_of("object_key").alias("index_id"), path_of("object_key").alias("path")
     return checksums.select(*located, "n_bytes", "sha256")
 

@@ -64,10 +64,9 @@ def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 1024)
     )
     step = f"shiftleft({block_bytes}L, 2 * greatest(level, 0))"
     probes = probes.withColumn("window", F.expr(f"if(level = {_HEADER}, 0, range_start div {step})"))
+    stretch = f"substring(content, window * {step} + 1, least(2 * {step}, length(content)))"
     windows = _asked_windows(objects.where("is_file").select("object_key", "content"), probes, step).selectExpr(
-        *_WINDOW_KEY,
-        "length(content) AS length",
-        f"if(level = {_HEADER}, X'', substring(content, window * {step} + 1, least(2 * {step}, length(content)))) bytes",
+        *_WINDOW_KEY, "length(content) AS length", f"if(level = {_HEADER}, X'', {stretch}) AS bytes"
     )
     fits = "0 <= range_start AND range_start <= range_end AND range_end <= length"
     status = f"CASE WHEN length IS NULL THEN 'not_found' WHEN {fits} THEN 'ok' ELSE 'bad_range' END AS status"

@@ -1,4 +1,4 @@
-"""Opaque index files in a folder or bucket, written, listed and read by the executors.
+"""Opaque index files in a folder or bucket, written and read by the executors.
 
 Spark's ``binaryFile`` source cannot write, cannot read a range, and leaves out empty files and names that start
 with ``.`` or ``_``. So tasks use Arrow's file systems (local or mounted folders, S3, GCS, HDFS) instead. Only a
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import errno
 import hashlib
-import os
 import posixpath
 import re
 import uuid
@@ -22,7 +21,6 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from lexlake.functions.object_keys import object_key
-from lexlake.plans.joins import union_all
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import shuffle_width
 from lexlake.plans.tasks import Rows, stream_rows
@@ -42,19 +40,6 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return materialize(in_folder(spread, folder, _write, "object_key string, reason string"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``object_key, is_file`` of everything under the folder.
-
-    It is listed level by level, with each level's folders spread over the tasks. A task only streams names; whatever
-    needs a file's length or bytes is left to later steps, which can spread the files of one folder.
-    """
-    levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS prefix")
-    while not folders.isEmpty():
-        levels.append(materialize(in_folder(folders, folder, _list_entries, "object_key string, is_file boolean")))
-        folders = levels[-1].where("NOT is_file").selectExpr("object_key || '/'").repartition(shuffle_width(spark))
-    return union_all(levels)
-
-
 def file_lengths(keys: DataFrame, folder: str) -> DataFrame:
     """``index_id, path, n_bytes`` for each key, with null where the index's prefix has no file at exactly that path."""
     spread = keys.select(*FILE_KEY, object_key(*FILE_KEY)).repartition(shuffle_width(keys.sparkSession), *FILE_KEY)
@@ -144,16 +129,6 @@ def _write(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
             yield key, "already_exists"
 
 
-def _list_entries(files: fs.FileSystem, root: str, rows: Rows) -> Rows:
-    for (prefix,) in rows:
-        if isinstance(files, fs.LocalFileSystem):
-            entries = ((entry.name, not entry.is_dir()) for entry in os.scandir(f"{root}/{prefix}"))
-        else:
-            listing = files.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
-            entries = ((entry.base_name, entry.is_file) for entry in listing)
-        yield from ((prefix + name, is_file) for name, is_file in entries if prefix + name != _DRAFTS)
-
-
 def _length(files: fs.FileSystem, root: str, key: str | None) -> int | None:
     entry = entry_at(files, root, key)
     return entry.size if entry and entry.is_file else None

@@ -125,9 +125,12 @@ class Snapshot(TableIndex):
     def among(self, indexes: DataFrame) -> Snapshot:
         return self if all(map(is_packed, self.segments)) else self._narrowed(self._index_ids, pruning_ids(indexes))
 
+    def previous(self) -> Snapshot:
+        return self._folder.snapshot(self.commit.number - 1)
+
     def addition(self) -> Snapshot:
         """Just the segments and retired versions that this commit has and the one before it had not."""
-        before, now = self._folder.log.get(self.commit.number - 1).content, self.commit.content
+        before, now = self.previous().commit.content, self.commit.content
         added = {name: sorted(set(now[name]) - set(before[name])) for name in ("segments", "retired", "rejected")}
         return Snapshot(self._folder, replace(self.commit, content=now | added), self._index_ids)
 
@@ -138,7 +141,8 @@ class Snapshot(TableIndex):
 
     @cached_property
     def written_statistics(self) -> DataFrame:
-        return self._table("statistics", "index_id string, field string, n_docs bigint, total_tokens bigint")
+        schema = "index_id string, field string, n_docs bigint, total_tokens bigint"
+        return self._visible(self._table("statistics", schema))
 
     @cached_property
     def written_postings(self) -> DataFrame:
@@ -153,7 +157,7 @@ class Snapshot(TableIndex):
         folders = [self._folder.retired_table(name) for name in self.commit.content["retired"]]
         if not folders:
             return empty_table(self._spark, schema)
-        return self._own(self._spark.read.schema(schema).parquet(*folders))
+        return self._visible(self._own(self._spark.read.schema(schema).parquet(*folders)))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -198,6 +202,7 @@ class Snapshot(TableIndex):
 
     def without_retired(self, rows: DataFrame) -> DataFrame:
         """The rows of ``written_versions`` or ``written_postings`` that no other version has overtaken."""
+        rows = self._visible(rows)
         if not self.commit.content["retired"]:
             return rows
         return rows.join(self.retired.select(*VERSION_KEY), VERSION_KEY, "left_anti").select(rows.columns)
@@ -212,6 +217,10 @@ class Snapshot(TableIndex):
         scans = (partial(self._folder.scan, segment, name, schema, self._index_ids) for segment in self.segments)
         return self._own(union_all(run_together(self._spark, *scans)))
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        """Under a commit, all indexes see all of its segments and retirements."""
+        return rows
+
     def _narrowed(self, index_ids: list[str] | None, pruning: DataFrame | None) -> Snapshot:
         return Snapshot(self._folder, self.commit, index_ids, pruning)
 

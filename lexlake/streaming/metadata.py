@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.operators.catalog import call_defect, overwrite_entries, unwritten
+from lexlake.operators.catalog import call_defect, unwritten
 from lexlake.schema import FILE_KEY
 from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import SCHEMAS
@@ -26,9 +26,9 @@ class MetadataUpsert(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
         super().__init__(spark, folder, metadata=["latest", FILE_KEY, "last_seq"], rejected=["latest", ["seq"]])
-        self._initial = initial
         if initial is not None:
             require_same_input(folder, "initial metadata", initial)
+            self.tables["metadata"].write(-1, unwritten(initial))
 
     def changes(self, calls: DataFrame) -> DataFrame:
         writes = calls.where(F.col("op") == "write").withColumn("reason", call_defect())
@@ -39,6 +39,4 @@ class MetadataUpsert(TableJob):
 
     def rows_for_tables(self, changes: DataFrame, number: int) -> dict[str, DataFrame]:
         entries = changes.where("reason IS NULL").withColumn("last_seq", F.col("seq"))
-        if number == 0 and self._initial is not None:
-            entries = overwrite_entries(unwritten(self._initial), entries)
         return {"metadata": entries, "rejected": changes.where("reason IS NOT NULL")}

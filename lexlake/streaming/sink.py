@@ -60,9 +60,9 @@ class StreamTable:
     def _current_parts(self) -> dict[int, str]:
         """The last compaction and the batches after it, by number."""
         compactions = ((number, self._finished("through", number)) for number in reversed(self._numbers("through")))
-        last, merged = next((each for each in compactions if each[1]), (-1, None))
-        batches = {number: self._finished("batch", number) for number in self._numbers("batch") if number > last}
-        return {number: part for number, part in ({last: merged} | batches).items() if part}
+        parts = next(({number: part} for number, part in compactions if part), {})
+        later = [number for number in self._numbers("batch") if not parts or number > max(parts)]
+        return parts | {number: part for number in later if (part := self._finished("batch", number))}
 
     def _numbers(self, kind: str) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self._folder.names(f"{kind}=*"))

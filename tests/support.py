@@ -129,7 +129,8 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     yield totals
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs if job for number in job.stageIds}):
+    numbers = {number for job in jobs if job for number in job.stageIds}
+    for stage in map(context.statusStore().lastStageAttempt, numbers):
         totals.update(
             rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords(), bytes_written=stage.outputBytes()
         )

@@ -19,13 +19,14 @@ from lexlake.upkeep.publishing import manifests_of
 from tests.support import changes, documents, files_under, measured_work, queries, rows_of, table
 
 NOON = datetime(2025, 3, 1, 12)
+_INDEX = "string(id % 300) index_id"
 _AT = f"timestamp_ntz '{NOON}' + make_dt_interval(0, 0, 0, id)"
 # Row ``id`` of each log. A feed row changes one of the earlier documents of one of 300 indexes, or adds one.
 LOGS = {
-    "doc_feed": ["id seq", "'add' op", "string(id % 300) index_id", "pmod(hash(id), id div 300 + 1) doc_id", "'sea' title"],
-    "search_requests": ["id query_id", "string(id % 300) index_id", "id % 7 user_id", f"{_AT} requested_at"],
-    "doc_fetches": ["id fetch_id", "id query_id", "string(id % 300) index_id", f"{_AT} fetched_at"],
-    "catalog_calls": ["id seq", "'write' op", "string(id % 300) index_id", "string(id div 9) path", "X'00' content"],
+    "doc_feed": ["id seq", "'add' op", _INDEX, "pmod(hash(id), id div 300 + 1) doc_id", "'sea' title"],
+    "search_requests": ["id query_id", _INDEX, "id % 7 user_id", f"{_AT} requested_at"],
+    "doc_fetches": ["id fetch_id", "id query_id", _INDEX, f"{_AT} fetched_at"],
+    "catalog_calls": ["id seq", "'write' op", _INDEX, "string(id div 9) path", "X'00' content"],
 }
 
 
@@ -73,7 +74,7 @@ def test_a_batch_reads_no_more_rows_after_ten_times_the_history(session, root, n
     def rows_read(start, end):
         with measured_work(session) as work:
             progress = deliver(job, **{log: session.range(start, end, 1, 2).selectExpr(*LOGS[log]) for log in logs})
-        assert progress.stateOperators and all("rocksdbGetCount" in each.customMetrics for each in progress.stateOperators)
+        assert {"rocksdbGetCount" in each.customMetrics for each in progress.stateOperators} == {True}
         return work["rows_read"]
 
     _, early, _, late = (rows_read(*bounds) for bounds in [(0, 3000), (3000, 3600), (3600, 30_000), (30_000, 30_600)])
@@ -130,12 +131,13 @@ def test_term_counts_are_taken_back_across_a_compaction(session, root):
     assert rows_of(StreamTable(session, f"{root}/term_stats").read()) == [("a", "title", "sea", 1, 1)]
 
 
-def test_ingest_retires_versions_and_keeps_manifests_true_across_a_compaction(session, root):
+@pytest.mark.parametrize("is_published", [True, False])
+def test_ingest_retires_versions_and_keeps_manifests_true_across_a_compaction(session, root, is_published):
     for number, batch in enumerate(CORRECTIONS):
         job = IndexIngest(session, root)
         deliver(job, doc_feed=changes(session, *batch))
         if number == 1:
-            job.compact()
+            (job if is_published else job.writer).compact()
     snapshot, bulk = job.writer.snapshot(), CorpusIndex(documents(session, [("a", 1, "Sea", "")]))
     assert len(snapshot.segments) == 3
     assert rows_of(snapshot.postings) == rows_of(bulk.postings)
