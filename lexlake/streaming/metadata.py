@@ -28,6 +28,7 @@ class MetadataUpsert(TableJob):
         super().__init__(spark, folder, metadata=["latest", FILE_KEY, "last_seq"], rejected=["latest", ["seq"]])
         if initial is not None:
             require_same_input(folder, "initial metadata", initial)
+            # Spark numbers its batches from 0.
             self.tables["metadata"].write(-1, unwritten(initial))
 
     def changes(self, calls: DataFrame) -> DataFrame:

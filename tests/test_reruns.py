@@ -42,7 +42,7 @@ def crash_then_grow(spark, data_dir, folder, job):
 
     root = f"{output}/search" if job is streams.stream_search else output
     if kept:
-        assert sorted(marker.parts[-3] for marker in Path(root, kept).glob("batch=*/*/_SUCCESS")) == BATCHES
+        assert sorted(marker.parts[-3] for marker in Path(root, kept).glob("batch=[0-9]*/*/_SUCCESS")) == BATCHES
         assert StreamTable(spark, f"{root}/{kept}").read().count() == len(rows)
     else:
         assert [label for label in commit_labels(spark, root) if "batch" in label] == ["batch-0", "batch-1"]
