@@ -13,7 +13,6 @@ from lexlake.operators.manifests import MANAGED_FILES_PATH, MANIFEST_PATH
 from lexlake.plans.joins import flag_matches, lookup, union_all
 from lexlake.plans.ranking import top_k
 from lexlake.plans.running import OrderedGroups, Running, running
-from lexlake.plans.scratch import materialize
 from lexlake.plans.sieve import Sieve
 from lexlake.schema import FILE_KEY
 from lexlake.sources.object_files import file_lengths

@@ -34,9 +34,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of a session with the ``STREAMING_SETTINGS`` that it does not set itself. It stays as it is."""
+    """A copy of a session with the ``STREAMING_SETTINGS`` that it does not set itself. It stays as it is.
+
+    Each state partition is a database of its own, so unless their number is set there is one for each core.
+    """
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in STREAMING_SETTINGS.items():
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (STREAMING_SETTINGS | partitions).items():
         if copy.conf.get(name, None) is None:
             copy.conf.set(name, value)
     return copy

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.plans.joins import lookup
+from lexlake.plans.joins import lookup, prefilter
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import is_among, shuffle_width
 from lexlake.schema import DOCUMENT_KEY
@@ -46,13 +46,14 @@ class DocumentStore:
     def fetch(self, hits: DataFrame) -> DataFrame:
         """Attach the stored fields to each hit, and ``found``, which is false where there is no such document.
 
-        Hits travel to the buckets. Spark cannot split a bucket's task, so the hits of the few documents that would
-        swamp one are joined apart. The hits are written down first, since they are read more than once.
+        Hits travel to the buckets, where only their own documents are sorted to meet them. Spark cannot split a
+        bucket's task, so the hits of the few documents that would swamp one are joined apart. The hits are written
+        down first, since they are read more than once.
         """
         hits = materialize(hits)
         stored, is_hot = self.documents.withColumn("found", F.lit(True)), is_among("_key", self._hot_keys(hits))
         keyed_hits, keyed_documents = (rows.withColumn("_key", _key_hash()) for rows in (hits, stored))
-        usual = keyed_hits.where(~is_hot).join(stored, DOCUMENT_KEY, "left")
+        usual = keyed_hits.where(~is_hot).join(prefilter(stored, hits, DOCUMENT_KEY), DOCUMENT_KEY, "left")
         hot = lookup(keyed_hits.where(is_hot), keyed_documents.where(is_hot).drop("_key"), DOCUMENT_KEY)
         return usual.unionByName(hot).drop("_key").withColumn("found", F.isnotnull("found"))
 

@@ -11,7 +11,7 @@ Bulk builds and compactions keep each index under its own prefix of these tables
 
 A commit lists the visible segments, and the tables under ``<root>/retired/`` that name the versions which other
 versions have overtaken. A segment's ``rejected`` table keeps the changes that could not be indexed. A commit may
-also name a table under ``<root>/dictionaries/``, which sums up exactly its postings.
+also name a table under ``<root>/dictionaries/``, which sums up the postings as of some segments and retirements.
 """
 
 from __future__ import annotations
@@ -130,9 +130,7 @@ class Snapshot(TableIndex):
 
     def addition(self) -> Snapshot:
         """Just the segments and retired versions that this commit has and the one before it had not."""
-        before, now = self.previous().commit.content, self.commit.content
-        added = {name: sorted(set(now[name]) - set(before[name])) for name in ("segments", "retired", "rejected")}
-        return Snapshot(self._folder, replace(self.commit, content=now | added), self._index_ids)
+        return self._beyond(self.previous().commit.content)
 
     @cached_property
     def written_versions(self) -> DataFrame:
@@ -174,9 +172,14 @@ class Snapshot(TableIndex):
 
     @cached_property
     def dictionary(self) -> DataFrame | None:
-        if (name := self.commit.content["dictionary"]) is None:
+        """None if one of these indexes has changed since the terms were counted. Others may well have."""
+        if (counted := self.commit.content["dictionary"]) is None:
             return None
-        return self._own(self._spark.read.schema(DICTIONARY_SCHEMA).parquet(self._folder.dictionary_table(name)))
+        later = self._beyond(counted)
+        if later.segments and not (later.written_versions.isEmpty() and later.retired.isEmpty()):
+            return None
+        folder = self._folder.dictionary_table(counted["table"])
+        return self._own(self._spark.read.schema(DICTIONARY_SCHEMA).parquet(folder))
 
     @cached_property
     def statistics(self) -> DataFrame:
@@ -217,6 +220,12 @@ class Snapshot(TableIndex):
         scans = (partial(self._folder.scan, segment, name, schema, self._index_ids) for segment in self.segments)
         return self._own(union_all(run_together(self._spark, *scans)))
 
+    def _beyond(self, earlier: dict) -> Snapshot:
+        now = self.commit.content
+        added = {name: sorted(set(now[name]) - set(earlier[name])) for name in ("segments", "retired")}
+        content = now | added | {"rejected": [], "dictionary": None}
+        return Snapshot(self._folder, replace(self.commit, content=content), self._index_ids, self._pruning)
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         """Under a commit, all indexes see all of its segments and retirements."""
         return rows

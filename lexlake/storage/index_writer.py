@@ -90,7 +90,7 @@ class IndexWriter:
         """Write a batch as a segment that no reader sees yet, and that supersedes the indexes in ``replaces``.
 
         With ``keep_versions`` the segment also holds the changes that later ones of the same batch overtake. Without,
-        it can come ``with_dictionary``, which searches use while it is the only segment. ``changes`` is read once: the
+        it can come ``with_dictionary``, which counts if it becomes the first segment. ``changes`` is read once: the
         fingerprint that tells a replay from other input is observed on the way.
         """
         check_label(label)
@@ -131,7 +131,7 @@ class IndexWriter:
         content = parent.content | {
             "segments": [*parent.content["segments"], staged["segment"]],
             "rejected": parent.content["rejected"] + ([staged["segment"]] if staged["rejects"] else []),
-            "dictionary": None if parent.content["segments"] else staged["dictionary"],
+            "dictionary": (parent.content if parent.content["segments"] else staged)["dictionary"],
         }
         if parent.content["segments"] or staged["keeps_versions"]:
             if overtaken is None:
@@ -173,8 +173,8 @@ class IndexWriter:
     def refresh_dictionary(self) -> Snapshot:
         """Count the current postings into a dictionary, without rewriting them.
 
-        An append leaves the indexes without one, because it does not know which terms the versions that it retires
-        had. Searches then count their own lists.
+        An append leaves the indexes that it changes without one, because it does not know which terms the versions
+        that it retires had. Searches of those then count their own lists.
         """
         old = self.snapshot()
         if old.dictionary is not None:
@@ -182,7 +182,7 @@ class IndexWriter:
         content = old.commit.content | {"dictionary": self._write_dictionary(old)}
         return Snapshot(self._folder, self._log.publish(old.commit, f"_count-{uuid.uuid4().hex}", content))
 
-    def _holding(self, segments: list[str], dictionary: str | None = None) -> dict:
+    def _holding(self, segments: list[str], dictionary: dict | None = None) -> dict:
         """The content of a commit in which nothing is retired."""
         tables = {"segments": segments, "retired": [], "rejected": [], "dictionary": dictionary}
         return {"schema": asdict(self.schema) | {"fields": list(map(asdict, self.schema.fields))}, **tables}
@@ -236,8 +236,8 @@ class IndexWriter:
             # A table without rows would have no folder, and look like a lost one.
             Folder(self._spark, self._folder.segment_table(segment, name)).create("_SUCCESS", b"")
 
-    def _sum_up(self, segment: str, with_dictionary: bool) -> str | None:
-        """Write a segment's statistics and, if asked to, a dictionary, whose name is returned."""
+    def _sum_up(self, segment: str, with_dictionary: bool) -> dict | None:
+        """Write a segment's statistics and, if asked to, a dictionary."""
         alone = Snapshot(self._folder, Commit(0, segment, self._holding([segment])))
         _, dictionary = run_together(
             self._spark,
@@ -255,11 +255,12 @@ class IndexWriter:
             # Few rows, but a file per index: by size alone, one task would have to write them all.
             write_clustered(statistics.repartition(shuffle_width(self._spark), "index_id"), folder, ["field"])
 
-    def _write_dictionary(self, snapshot: Snapshot) -> str:
+    def _write_dictionary(self, snapshot: Snapshot) -> dict:
+        """Returns the table's name and what it covers."""
         name, entries = uuid.uuid4().hex, build_dictionary(snapshot.without_retired(snapshot.written_postings))
         in_order = entries.repartitionByRange(*TERM_KEY).sortWithinPartitions(*TERM_KEY)
         in_order.write.parquet(self._folder.dictionary_table(name))
-        return name
+        return {"table": name, "segments": snapshot.segments, "retired": snapshot.commit.content["retired"]}
 
     def _write_retired(self, versions: DataFrame) -> str:
         name = uuid.uuid4().hex

@@ -104,11 +104,14 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def plan_metrics(result: DataFrame, node: str, metric: str) -> list[int]:
-    """A metric of each node whose name starts with ``node``, in the plan that Spark finally ran for ``result``."""
+def plan_metrics(result: DataFrame, node: str, metric: str, carrying: str = "") -> list[int]:
+    """A metric of each node whose name starts with ``node``, in the plan that Spark finally ran for ``result``.
+
+    ``carrying`` names a column that the node has to put out.
+    """
 
     def walk(plan) -> Iterator[int]:
-        if plan.nodeName().startswith(node):
+        if plan.nodeName().startswith(node) and carrying in plan.output().toString():
             yield plan.metrics().apply(metric).value()
         if plan.nodeName() == "AdaptiveSparkPlan":
             yield from walk(plan.executedPlan())

@@ -198,8 +198,8 @@ INFLECTIONS = {
         house houses housed, movie movies, church churches, add adds added adding, fall falls falling, go goes going,
         travel travels travelled traveling, need needs needed, succeed succeeds succeeded, index indexes indexed,
         write writes writing, stop stops stopped, open opens opened opening, sing sings singing, hero heroes,
-        see sees seeing, value values valued, visit visits visited, create creates created creating, bus buses, gas gases,
-        menu menus, base bases, virus viruses""",
+        see sees seeing, value values valued, visit visits visited, create creates created creating, bus buses,
+        gas gases, menu menus, base bases, virus viruses""",
     "de": """
         Haus Hauses Häuser Häusern, Lehrer Lehrers Lehrern, Kind Kindes Kinder Kindern, Frau Frauen, Tag Tage Tages,
         Regel Regeln, Auto Autos, Lehrerin Lehrerinnen, Ergebnis Ergebnisse Ergebnissen, Fuß Füße Füßen,

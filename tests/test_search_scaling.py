@@ -130,6 +130,15 @@ def test_an_append_drops_the_dictionary_and_a_refresh_or_compaction_brings_it_ba
     assert_same_rows(*(search_topk(each, "a", "sea land").collect() for each in (appended, refreshed)))
 
 
+def test_an_index_keeps_its_dictionary_while_only_others_change(spark, root):
+    writer = IndexWriter(spark, root)
+    writer.build(changes(spark, *((seq, "add", index_id, 1, "sea", None) for seq, index_id in enumerate("abc"))), "all")
+    writer.append(changes(spark, (5, "add", "b", 2, "sea", None)), "more")
+    snapshot = writer.drop(queries(spark, "c", [None]), "fewer")
+    assert [snapshot.only([index_id]).dictionary is None for index_id in "abc"] == [False, True, True]
+    assert rows_of(snapshot.only(["a"]).term_stats()) == [("a", "title", "sea", 1, 1)]
+
+
 def churning(spark, n_versions):
     """Twenty documents that are replaced every ten minutes, and one that stays."""
     start = "timestamp_ntz '2025-03-01 00:00:00' + make_dt_interval(0, 0, int(id div 20) * 10)"

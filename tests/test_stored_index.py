@@ -309,12 +309,13 @@ def document_store(large, tmp_path_factory):
 def test_fetching_from_buckets_shuffles_the_hits_alone(large, document_store, n_hits):
     fetched = document_store.fetch(large.range(-1, n_hits - 1).selectExpr("'a' AS index_id", "id AS doc_id"))
     wrong = fetched.where("NOT (title <=> if(found, string(doc_id), NULL)) OR found != (doc_id BETWEEN 0 AND 99999)")
-    assert plan_metrics(wrong, "Exchange", "shuffleRecordsWritten") == [n_hits] and wrong.isEmpty()
+    assert plan_metrics(wrong, "Exchange", "shuffleRecordsWritten", carrying="doc_id") == [n_hits]
+    assert plan_metrics(wrong, "Exchange", "dataSize", carrying="title") == [] and wrong.isEmpty()
 
 
 def test_the_hits_of_a_very_popular_document_do_not_swamp_its_bucket(large, document_store, monkeypatch):
     monkeypatch.setattr("lexlake.storage.document_store.HITS_PER_TASK", 1000)
     hits = large.range(30_000).selectExpr("'a' AS index_id", "elt(1 + int(id % 3), 7, NULL, id) AS doc_id", "id")
     fetched = document_store.fetch(hits.withColumn("doc_id", F.col("doc_id").cast("long")))
-    assert sorted(plan_metrics(fetched, "Exchange", "shuffleRecordsWritten")) == [1, 10_000, 20_000]
+    assert sorted(plan_metrics(fetched, "Exchange", "shuffleRecordsWritten", carrying="doc_id")) == [1, 10_000, 20_000]
     assert fetched.where("title = string(doc_id) AND found").count() == 20_000 == 2 * fetched.where("NOT found").count()

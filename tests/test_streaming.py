@@ -153,8 +153,8 @@ def test_ingest_refuses_indexes_that_another_writer_has_changed(session, root):
 
 
 def test_a_document_that_changes_all_the_time_is_thinned_before_the_shuffle(session, root):
-    feed = session.range(0, 50_000, 1, 4).selectExpr("id seq", "'add' op", "'a' index_id", "1L doc_id", "'v' || id title")
-    job = TermStatistics(session, root)
+    columns = "id seq", "'add' op", "'a' index_id", "1L doc_id", "'v' || id title"
+    feed, job = session.range(0, 50_000, 1, 4).selectExpr(*columns), TermStatistics(session, root)
     with measured_work(session) as work:
         deliver(job, doc_feed=feed)
     assert work["rows_shuffled"] < 50
