@@ -55,7 +55,7 @@ IDENTIFIERS = (
     Kind("ipv6", rf"{_HEXTET}:{_HEXTET}(?:(?::{_HEXTET}){{6}}|(?::{_HEXTET}){{0,4}}:(?::{_HEXTET}){{1,5}})"),
     Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_ACCOUNTS)})", separators=" "),
 )
-NAME = Kind("name", r"[\p{L}\p{M}]+", prefix=r"(?:Ma?c|MC)(?=\p{Lu})")
+NAME = Kind("name", r"[\p{L}\p{M}]{1,128}", prefix=r"(?:Ma?c|MC)(?=\p{Lu})")
 # A secret is known by its vendor's prefix, or by the word that it is assigned to. It has a digit unless it is very
 # long, and may consist of several parts between dots, as a JSON Web Token does.
 SECRET = Kind(
@@ -71,7 +71,7 @@ _TITLE = rf"(?:{'|'.join(TITLES)}|(?=\p{{Lu}}{{2,4}}\.)(?iu:{'|'.join(TITLES)}))
 _LEAD = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) |[ODd]['’])?"
 
 # A word of two or more letters that begins with a capital and is no title.
-CAPITALIZED = rf"(?=\p{{Lu}}){_START}(?!{_TITLE})\p{{Lu}}\p{{M}}*+\p{{L}}[\p{{L}}\p{{M}}]*+{_END}"
+CAPITALIZED = rf"(?=\p{{Lu}}){_START}(?!{_TITLE})\p{{Lu}}\p{{M}}{{0,3}}+\p{{L}}[\p{{L}}\p{{M}}]{{0,120}}+{_END}"
 # Such words in a row, or after titles. Only there can a text show that a word is a name.
 CAPITALIZED_RUN = (
     rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,4}}{_LEAD}|{CAPITALIZED}(?: {_LEAD}|-))"
