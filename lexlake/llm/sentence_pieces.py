@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -11,12 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from lexlake.llm.corpus import texts
 from lexlake.llm.piece_model import MARKER, PieceModel
 from lexlake.llm.word_cache import ID_TYPE, WordCache, contiguous, sliced
 from lexlake.plans.tasks import map_batches
 
+# A protocol buffer that overrides two settings of the model file that it is appended to:
+# normalizer_spec { add_dummy_prefix: false  remove_extra_whitespaces: false }
+_KEEP_SPACES = bytes.fromhex("1a04 1800 2000")
+
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, ids, round_trip`` for every row: the model's ids, and whether decoding them restores the text.
@@ -49,8 +55,8 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def encode_texts(model: bytes, text: pa.Array) -> pa.ListArray:
-    """Inside a task: each text's ids under the content of a model file."""
-    return _codec(model).encode(text)
+    """Inside a task: each text's ids under the content of a model file, with new words cut by the library itself."""
+    return _codec(model, _LibraryCodec).encode(text)
 
 
 class _Codec:
@@ -91,6 +97,18 @@ class _Codec:
         return list(map(dict(self._model.segment(marked)).get, marked))
 
 
+class _LibraryCodec(_Codec):
+    """Several times faster on new words than the search in Python. The words come normalized and marked."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self._bare = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        encoded = self._bare.encode([word.decode() for word in words], num_threads=1)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+
+
 @lru_cache(maxsize=1)
-def _codec(model: bytes) -> _Codec:
-    return _Codec(model)
+def _codec(model: bytes, kind: type[_Codec] = _Codec) -> _Codec:
+    return kind(model)
