@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexlake import TITLE_AND_BODY, Bm25, CorpusIndex, IndexWriter, batch_search, match_any, search_topk
+from lexlake.jobs import ranking, ranking_sql
 from lexlake.plans.scratch import materialize
 from lexlake.search import blocks, hit_counts, scoring, time_travel
 from lexlake.search.queries import analyze, clauses_of
@@ -19,6 +20,7 @@ from tests.support import (
     plan_metrics,
     queries,
     rows_of,
+    run_sql,
     settings,
 )
 
@@ -77,6 +79,7 @@ def test_queries_with_the_same_common_words_share_their_union(spark, monkeypatch
 @pytest.mark.parametrize(("n_documents", "shard_documents"), [(3000, 500), (70_000, 100_000)])
 def test_hit_counts_are_exact_over_many_shards_and_in_overfull_ones(large, monkeypatch, n_documents, shard_documents):
     monkeypatch.setattr(hit_counts, "SHARD_DOCUMENTS", shard_documents)
+    monkeypatch.setattr(hit_counts, "PAIRS_PER_POSTING", 0)
     body = "concat_ws(' ', 'w' || (1 + id % 3), 'w' || (4 + pmod(hash(id), 7)), if(id % 97 = 0, 'w' || id % 400, ''))"
     corpus = large.range(n_documents).selectExpr("'a' index_id", "xxhash64(id) doc_id", "'' title", f"{body} body")
     searched, asked = CorpusIndex(corpus), queries(large, "a", zipf_texts(3, 30, 1, 4))
@@ -84,6 +87,13 @@ def test_hit_counts_are_exact_over_many_shards_and_in_overfull_ones(large, monke
     assert rows_of(batch_search(searched, asked, k=1, total_hits=True), "query_id", "total_hits") == rows_of(expected)
 
 
+def test_shared_unions_count_the_hits_of_awkward_requests(large, awkward_dir, monkeypatch):
+    monkeypatch.setattr(hit_counts, "PAIRS_PER_POSTING", 0)
+    monkeypatch.setattr(hit_counts, "SHORT_POSTINGS", 3)
+    rows = ranking.batch_search(large, awkward_dir).collect()
+    assert_same_rows(rows, run_sql(ranking_sql.BATCH_SEARCH, awkward_dir)[1])
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     """A corpus, and its index in files with pages as small as its lists."""
