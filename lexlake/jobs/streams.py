@@ -7,11 +7,16 @@ what the log has gained since. For a live source, start the classes of ``lexlake
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexlake.functions.times import moment
 from lexlake.jobs.inputs import per_saved_search, saved_queries, with_hex
+from lexlake.operators.documents import document_counts
+from lexlake.plans.joins import with_counts
 from lexlake.plans.scratch import frees_scratch, scratch_folder
 from lexlake.session import streaming_session
 from lexlake.sources.replay import LogReplay
@@ -38,6 +43,34 @@ def stream_ingest(
     return job.writer.snapshot().postings
 
 
+@frees_scratch
+def stream_takeover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    built_until: datetime = datetime(2025, 3, 15),
+    deliveries: int = 2,
+) -> DataFrame:
+    """Build the indexes in bulk from the changes sent before ``built_until``, then let a stream take them over.
+
+    The stream follows the whole feed, and passes over what the build has seen. The result says how many documents
+    each index was built with, how many of those the stream replaced or removed, and what it holds in the end.
+    """
+    folder, feed = output_dir or scratch_folder(spark, "takeover"), read_table(spark, data_dir, "doc_feed")
+    backlog = feed.where(F.col("sent_at") < moment(built_until))
+    built = IndexWriter(spark, folder).build(backlog, "backlog", with_dictionary=False)
+    job = IndexIngest(spark, folder, takeover="live")
+    _replay(job, data_dir, deliveries, ["doc_feed"], compact=False)
+    after = job.writer.snapshot()
+    return with_counts(
+        after.written_versions.select("index_id").distinct(),
+        "index_id",
+        document_counts(built.documents, "docs_built"),
+        document_counts(after.retired.where(F.col("live") & F.col("segment").isin(built.segments)), "docs_retired"),
+        after.summary().select("index_id", "n_docs", "n_tokens", "n_terms", "n_postings"),
+    )
+
+
 @frees_scratch
 def stream_term_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3

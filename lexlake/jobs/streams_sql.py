@@ -1,10 +1,20 @@
 """What the jobs of ``streams`` return after their last batch, in DuckDB SQL."""
 
 from lexlake.jobs.catalog_sql import UPSERTED
-from lexlake.jobs.inputs_sql import HITS, INDEX, REQUESTS, saved, tokens
+from lexlake.jobs.inputs_sql import HITS, INDEX, REQUESTS, current, saved, tokens
 
 STREAM_INGEST = f"WITH {INDEX} SELECT * FROM postings"
 
+STREAM_TAKEOVER = f"""
+WITH {INDEX}, built AS {current("(SELECT * FROM doc_feed WHERE sent_at < TIMESTAMP '2025-03-15')")}
+SELECT index_id, (SELECT count(*) FROM built WHERE index_id = i.index_id) AS docs_built,
+    (SELECT count(*) FROM built ANTI JOIN docs USING (seq) WHERE index_id = i.index_id) AS docs_retired,
+    (SELECT count(*) FROM docs WHERE index_id = i.index_id) AS n_docs,
+    (SELECT count(*) FROM occurrences WHERE index_id = i.index_id) AS n_tokens,
+    (SELECT count(*) FROM dictionary WHERE index_id = i.index_id) AS n_terms,
+    (SELECT count(*) FROM postings WHERE index_id = i.index_id) AS n_postings
+FROM (SELECT DISTINCT index_id FROM doc_feed WHERE index_id IS NOT NULL AND doc_id IS NOT NULL) i"""
+
 STREAM_TERM_STATS = f"WITH {INDEX} SELECT * FROM dictionary"
 
 STREAM_SEARCH = f"WITH {INDEX}, {REQUESTS}, {HITS} SELECT query_id, rank, doc_id, score FROM ranked"

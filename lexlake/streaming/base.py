@@ -24,6 +24,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._progress = f"{folder}/_progress"
 
     def start(self, *streams: DataFrame, compact_every: int | None = None, **trigger) -> StreamingQuery:
         """Start, or resume after the last finished batch. Without a trigger it stops once it has caught up."""
@@ -40,7 +41,7 @@ class StreamJob(ABC):
             self.changes(*streams)
             .writeStream.outputMode(self.OUTPUT_MODE)
             .foreachBatch(handle)
-            .option("checkpointLocation", f"{self.folder}/_progress")
+            .option("checkpointLocation", self._progress)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,12 @@ from lexlake.plans.joins import fetch, lookup, union_all
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import among_values_of, by_measured_size
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, QUERY_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
+from lexlake.sources.folders import Folder
 from lexlake.sources.identity import require_same_input
+from lexlake.storage.commits import check_label
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.streaming.base import StreamJob, TableJob
-from lexlake.streaming.versions import version_changes
+from lexlake.streaming.versions import VERSION, version_changes
 from lexlake.upkeep.publishing import IndexCatalog
 
 
@@ -23,35 +28,74 @@ class IndexIngest(StreamJob):
     """Indexes each micro-batch and publishes it as one commit, under the job's folder and in its ``catalog``.
 
     The state knows each document's version, segment and field lengths, so a commit reads no earlier segment. For
-    that the stream has to be the only writer that the folder's indexes ever had.
+    that the stream has to be the only writer, and it stops if it finds another one's commit.
+
+    To go on after a bulk build or a deletion by query, give the stream a new name in ``takeover``. It then has a
+    progress of its own, and its state starts from the versions that the indexes hold when the name is first used.
+    Its source may overlap with those: changes that they have seen or overtaken are passed over.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: IndexSchema = TITLE_AND_BODY):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: IndexSchema = TITLE_AND_BODY, takeover: str | None = None
+    ):
         super().__init__(spark, folder)
         self.writer = IndexWriter(spark, folder, schema)
         self._catalog = IndexCatalog(spark, f"{folder}/catalog")
-        if foreign := [label for label in self.writer.labels() if not label.startswith(("_", "batch-"))]:
-            raise ValueError(f"the indexes under {folder} have commits that the stream knows nothing of: {foreign}")
+        self._label_prefix, self._start_commit, self._inherited = "batch-", 0, None
+        if takeover is not None:
+            check_label(takeover)
+            home = Folder(spark, f"{folder}/_takeovers/{takeover}")
+            if not home.has("start.json"):
+                home.create_json("start.json", self._write_inherited(home))
+            start = home.read_json("start.json")
+            self._label_prefix, self._start_commit = f"{takeover}-batch-", start["commit"]
+            self._inherited, self._progress = f"{home.path}/{start['versions']}", f"{home.path}/progress"
+        self._require_sole_writer()
 
     def changes(self, feed: DataFrame) -> DataFrame:
         """The ``version_changes``, and beside them each ``change`` as it came, so that no text enters the state."""
         lengths = F.array(*(F.size(words(name)).cast("string") for name in self.writer.schema.searchable))
-        return union_all([version_changes(feed, lengths), feed.select(F.struct("*").alias("change"))])
+        inherited = feed.sparkSession.readStream.schema(VERSION).parquet(self._inherited) if self._inherited else None
+        return union_all([version_changes(feed, lengths, inherited), feed.select(F.struct("*").alias("change"))])
 
     def write(self, changes: DataFrame, number: int) -> None:
-        arrived = changes.where("sign IS NULL").select("change.*")
+        arrived, label = changes.where("sign IS NULL").select("change.*"), f"{self._label_prefix}{number}"
         current = fetch(arrived, changes.where("sign = 1"), [*DOCUMENT_KEY, "seq"], "left_semi")
-        batch = current.unionByName(rejected_changes(arrived).drop("reason"))
-        self.writer.stage(batch, f"batch-{number}")
-        snapshot = self.writer.commit(f"batch-{number}", self._located(changes.where("sign = -1"), number))
+        self.writer.stage(current.unionByName(rejected_changes(arrived).drop("reason")), label)
+        self._require_sole_writer()
+        snapshot = self.writer.commit(label, self._located(changes.where("sign = -1"), number))
         self._catalog.publish_addition(snapshot, arrived)
 
     def compact(self) -> None:
         snapshot = self.writer.compact()
         self._catalog.publish(snapshot, snapshot.written_versions)
 
+    def _write_inherited(self, home: Folder) -> dict:
+        """Write down the current versions for the state to start from. No posting or stored field is read."""
+        snapshot, name = self.writer.snapshot(), uuid.uuid4().hex
+        place = F.array_position(F.lit(snapshot.segments).cast("array<string>"), F.col("segment")) - 1
+        snapshot.versions.select(
+            *DOCUMENT_KEY,
+            "seq",
+            F.when(F.col("live"), F.col("lengths.dl").cast("array<string>")).alias("memo"),
+            (place - len(snapshot.segments)).alias("batch"),
+        ).write.parquet(f"{home.path}/{name}")
+        return {"commit": snapshot.commit.number, "versions": name}
+
+    def _require_sole_writer(self) -> None:
+        """Every batch checks this, so only the last commit that changed documents has to be the stream's own."""
+        snapshot = self.writer.snapshot()
+        while snapshot.commit.number > self._start_commit and snapshot.commit.label.startswith("_"):
+            snapshot = snapshot.previous()
+        last = snapshot.commit
+        if last.number > self._start_commit and not re.fullmatch(rf"{self._label_prefix}\d+", last.label):
+            raise ValueError(f"another writer has committed {last.label!r} under {self.folder}; start a new takeover")
+
     def _located(self, replaced: DataFrame, number: int) -> DataFrame:
-        """Versions with their ``segment``. Each batch has added one, and the first holds all that were compacted."""
+        """Versions with their ``segment``. Each batch has added one, and the first holds all that were compacted.
+
+        Inherited segments count as the batches before the first.
+        """
         segments = self.writer.snapshot().segments
         place = F.greatest(F.col("batch") - number + len(segments), F.lit(0)).cast("int")
         fields, lengths = F.lit(self.writer.schema.searchable), F.col("memo").cast("array<bigint>")

@@ -23,27 +23,30 @@ from lexlake.plans.tasks import map_batches
 IDS_PER_STATE_ROW = 32
 
 _ARRIVAL = "index_id string, doc_id bigint, seq bigint, memo array<string>"
+VERSION = f"{_ARRIVAL}, batch bigint"
 _STATE = "doc_ids array<bigint>, seqs array<bigint>, memos array<array<string>>, batches array<bigint>"
 _COLUMNS = ["index_id", "doc_id", "seq", "memo", "batch", "sign"]
 
 
-def version_changes(changes: DataFrame, memo: Column) -> DataFrame:
+def version_changes(changes: DataFrame, memo: Column, inherited: DataFrame | None = None) -> DataFrame:
     """``index_id, doc_id, seq, memo, batch, sign`` for each version that becomes current (1) or stops being so (-1).
 
     ``memo`` is an array of strings to remember of an added version; a removal's is null. ``batch`` is the number of
     the micro-batch that the version came in. Late and repeated changes give no rows, and neither do those that another
     of their own batch overtakes. At equal ``seq`` a removal wins.
+
+    The state can start from ``inherited`` versions, one per document: a stream of ``VERSION`` rows with a negative
+    ``batch``, all of which come in the first micro-batch. They give rows only when they are replaced.
     """
     arrivals = accepted_changes(changes).select(
         "index_id", F.col("doc_id").cast("long"), F.col("seq").cast("long"), F.when(is_add(), memo).alias("memo")
     )
+    arrivals = map_batches(arrivals, _newest, _ARRIVAL).withColumn("batch", F.lit(0).cast("long"))
     return (
-        map_batches(arrivals, _newest, _ARRIVAL)
+        (arrivals if inherited is None else arrivals.unionByName(inherited))
         .withColumn("state_row", F.expr(f"doc_id div {IDS_PER_STATE_ROW}"))
         .groupBy("index_id", "state_row")
-        .applyInPandasWithState(
-            _advance, f"{_ARRIVAL}, batch bigint, sign int", _STATE, "append", GroupStateTimeout.NoTimeout
-        )
+        .applyInPandasWithState(_advance, f"{VERSION}, sign int", _STATE, "append", GroupStateTimeout.NoTimeout)
     )
 
 
@@ -58,15 +61,23 @@ def _newest(*columns: pa.Array) -> list[pa.Array]:
 
 def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     before = {doc_id: tuple(version) for doc_id, *version in zip(*state.get)} if state.exists else {}
-    arrived, batch = {}, int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+    newest, this_batch = {}, int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
     for chunk in chunks:
-        for doc_id, seq, memo in zip(chunk["doc_id"].tolist(), chunk["seq"].tolist(), chunk["memo"]):
-            rival = arrived.get(doc_id) or before.get(doc_id)
-            if rival is None or (seq, memo is None) > (rival[0], rival[1] is None):
-                arrived[doc_id] = seq, None if memo is None else list(memo), batch
-    if arrived:
+        for doc_id, seq, memo, batch in zip(*(chunk[name].tolist() for name in ("doc_id", "seq", "memo", "batch"))):
+            version = seq, None if memo is None else list(memo)
+            if batch < 0:
+                before[doc_id] = *version, batch
+            elif _overtakes(version, newest.get(doc_id)):
+                newest[doc_id] = *version, this_batch
+    arrived = {doc_id: version for doc_id, version in newest.items() if _overtakes(version, before.get(doc_id))}
+    if arrived or not state.exists:
         current = before | arrived
         state.update((list(current), *map(list, zip(*current.values()))))
+    if arrived:
         rows = [(key[0], doc_id, *version, 1) for doc_id, version in arrived.items()]
         rows += [(key[0], doc_id, *before[doc_id], -1) for doc_id in arrived if doc_id in before]
         yield pd.DataFrame(rows, columns=_COLUMNS)
+
+
+def _overtakes(version: tuple, rival: tuple | None) -> bool:
+    return rival is None or (version[0], version[1] is None) > (rival[0], rival[1] is None)

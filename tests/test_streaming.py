@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lexlake import ChangedInputError, CorpusIndex, IndexWriter, StreamTable, read_published, streaming_session
 from lexlake.plans.joins import union_all
@@ -15,6 +16,7 @@ from lexlake.sources.tables import SCHEMAS
 from lexlake.streaming.documents import Alerts, IndexIngest, TermStatistics
 from lexlake.streaming.metadata import MetadataUpsert
 from lexlake.streaming.requests import FetchAttribution, Search, Sessions, Traffic
+from lexlake.upkeep.deleting import removals
 from lexlake.upkeep.publishing import manifests_of
 from tests.support import changes, documents, files_under, measured_work, queries, rows_of, table
 
@@ -125,6 +127,16 @@ CORRECTIONS = [
 ]
 
 
+def assert_holds(job, expected):
+    """The job's two indexes are those of some documents, and its catalog says so."""
+    snapshot, bulk = job.writer.snapshot(), CorpusIndex(documents(job.spark, expected))
+    assert rows_of(snapshot.postings) == rows_of(bulk.postings)
+    assert rows_of(snapshot.statistics) == rows_of(bulk.statistics)
+    catalog = f"{job.folder}/catalog"
+    registered, metadata = (read_published(job.spark, catalog, name) for name in ("directories", "metadata"))
+    assert rows_of(metadata) == rows_of(manifests_of(snapshot, registered)) and registered.count() == 2
+
+
 def test_term_counts_are_taken_back_across_a_compaction(session, root):
     for batch in CORRECTIONS:
         deliver(TermStatistics(session, root), compact_every=3, doc_feed=changes(session, *batch))
@@ -138,12 +150,8 @@ def test_ingest_retires_versions_and_keeps_manifests_true_across_a_compaction(se
         deliver(job, doc_feed=changes(session, *batch))
         if number == 1:
             (job if is_published else job.writer).compact()
-    snapshot, bulk = job.writer.snapshot(), CorpusIndex(documents(session, [("a", 1, "Sea", "")]))
-    assert len(snapshot.segments) == 3
-    assert rows_of(snapshot.postings) == rows_of(bulk.postings)
-    assert rows_of(snapshot.statistics) == rows_of(bulk.statistics)
-    registered, metadata = (read_published(session, f"{root}/catalog", name) for name in ("directories", "metadata"))
-    assert rows_of(metadata) == rows_of(manifests_of(snapshot, registered)) and registered.count() == 2
+    assert len(job.writer.snapshot().segments) == 3
+    assert_holds(job, [("a", 1, "Sea", "")])
 
 
 def test_ingest_refuses_indexes_that_another_writer_has_changed(session, root):
@@ -152,6 +160,54 @@ def test_ingest_refuses_indexes_that_another_writer_has_changed(session, root):
         IndexIngest(session, root)
 
 
+@pytest.mark.parametrize("compacts", [False, True])
+def test_a_takeover_retires_versions_in_inherited_segments_and_passes_over_old_changes(session, root, compacts):
+    writer = IndexWriter(session, root)
+    writer.build(changes(session, *CORRECTIONS[0]), "bulk")
+    writer.append(changes(session, *CORRECTIONS[1], CORRECTIONS[2][0]), "more")
+    for number, batch in enumerate([CORRECTIONS[0] + CORRECTIONS[2][1:], CORRECTIONS[1] + CORRECTIONS[3]]):
+        job = IndexIngest(session, root, takeover="live")
+        deliver(job, doc_feed=changes(session, *batch))
+        if compacts and number == 0:
+            job.compact()
+    assert rows_of(job.writer.snapshot().addition().written_versions, "seq") == [(8,), (9,)]
+    assert_holds(job, [("a", 1, "Sea", "")])
+
+
+def test_a_deletion_stops_a_stream_and_stays_in_force_after_a_takeover_that_crashes(session, root, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    first = IndexIngest(session, root)
+    deliver(first, doc_feed=changes(session, *CORRECTIONS[0]))
+    held = first.writer.snapshot()
+    deleted = IndexWriter(session, root).append(removals(held, held.documents.where("doc_id = 2")), "takedown")
+    with pytest.raises(StreamingQueryException, match="takedown"):
+        deliver(first, doc_feed=changes(session, CORRECTIONS[1][0]))
+    assert first.writer.snapshot().commit == deleted.commit
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr("lexlake.upkeep.publishing.IndexCatalog.publish_addition", crash)
+        deliver(IndexIngest(session, root, takeover="second"), doc_feed=changes(session))
+    job = IndexIngest(session, root, takeover="second")
+    deliver(job, doc_feed=changes(session, *CORRECTIONS[3][1:]))
+    assert_holds(job, [("a", 1, "Sea", "")])
+
+
+def test_after_its_first_batch_a_takeover_reads_nothing_of_what_it_inherited(session, root):
+    def feed(first_seq, step):
+        columns = f"id + {first_seq} seq", "'add' op", "'a' index_id", "id doc_id", "'sea' title", "'' body"
+        return session.range(0, 30_000, step, 2).selectExpr(*columns)
+
+    IndexWriter(session, root).build(feed(0, 1), "bulk")
+    job = IndexIngest(session, root, takeover="live")
+    deliver(job, doc_feed=changes(session))
+    with measured_work(session) as work:
+        deliver(job, doc_feed=feed(30_000, 100))
+    assert work["rows_read"] < 10_000
+    assert job.writer.snapshot().retired.count() == 300
+
+
 def test_a_document_that_changes_all_the_time_is_thinned_before_the_shuffle(session, root):
     columns = "id seq", "'add' op", "'a' index_id", "1L doc_id", "'v' || id title"
     feed, job = session.range(0, 50_000, 1, 4).selectExpr(*columns), TermStatistics(session, root)
