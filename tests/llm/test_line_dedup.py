@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from lexlake import ChangedInputError
+from lexlake import ChangedInputError, StreamTable
 from lexlake.llm.line_dedup import clean_batch, drop_frequent_lines, line_hashes
 from lexlake.llm.line_runs import LineRuns
+from lexlake.llm.line_stream import LineCleaning
 from tests.llm.support import ODD_TEXTS, corpus, numbered, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, plan_metrics, rows_of
 
@@ -99,3 +101,27 @@ def test_a_stopped_run_resumes_and_other_documents_are_refused(spark, root, monk
     assert LineRuns(spark, root, 3).levels[0][:-1] == [first]
     with pytest.raises(ChangedInputError):
         drop_frequent_lines(numbered(spark, ["other"]), 3, 2, root)
+
+
+def test_a_stream_cleans_each_batch_once_across_a_crash_and_a_compaction(spark, root, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    def catch_up():
+        job = LineCleaning(spark, root, min_documents=4, runs_per_level=2)
+        crawl = spark.readStream.schema("doc_id bigint, text string").parquet(f"{root}/inbox")
+        job.start(with_clashing_columns(crawl), compact_every=2).awaitTermination()
+        return job
+
+    first = pages(3, range(100, 140)) + list(enumerate(ODD_TEXTS))
+    second = pages(4, range(140, 180)) + first[:10] + [(None, "Line 1\nown")] * 2
+    corpus(spark, first).write.mode("append").parquet(f"{root}/inbox")
+    catch_up()
+    corpus(spark, second).write.mode("append").parquet(f"{root}/inbox")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(StreamTable, "write", crash)
+        catch_up()
+    job = catch_up()
+    assert list(map(len, job.runs.levels)) == [0, 1]
+    expected = [*by_counting(first, 4), *by_counting(second, 4, first + second)]
+    assert_same_rows(job.table("documents").collect(), expected)
