@@ -40,6 +40,10 @@ class MetadataStore:
         """``metadata_lookup``, reading only the partitions in which the keys lie."""
         return metadata_lookup(self.entries(self._tables.partitions_of("metadata", keys)), keys)
 
+    def resize(self, n_partitions: int) -> None:
+        """Give a table that has grown more partitions, so that a write again rewrites little. It is copied once."""
+        self._tables.resize("metadata", n_partitions)
+
     @scratch_scope()
     def upsert(self, calls: DataFrame) -> None:
         """Apply the valid writes among ``calls`` and quarantine the others, in one commit.

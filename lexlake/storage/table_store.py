@@ -21,7 +21,7 @@ class TableStore:
     """Each table is a list of folders, its parts. A store shows the commit it was opened on, or its own last.
 
     A table that is ``hashed_by`` some keys has one part per hash partition, so that a change to a few keys rewrites a
-    few parts. It gets as many as the session has shuffle partitions when it is first written.
+    few parts. It gets as many as the session has shuffle partitions when it is first written, until a ``resize``.
     """
 
     def __init__(
@@ -76,6 +76,16 @@ class TableStore:
             content[name] = {"schema": self._schemas[name], "parts": parts}
         self._head = self._log.publish(self._head, label, content)
 
+    def resize(self, name: str, n_partitions: int) -> None:
+        """Deal a hashed table out to another number of partitions, in one commit. Its rows stay as they are."""
+        if name not in self._hashed_by or n_partitions < 1:
+            raise ValueError(f"only a hashed table has partitions, and at least one: {name!r}, {n_partitions}")
+        if not self.has_parts(name):
+            raise LookupError(f"no table {name!r} has been published under {self._root}")
+        if n_partitions != self._n_partitions(name):
+            table = {"schema": self._schemas[name], "parts": self._write(name, self.read(name), n_partitions)}
+            self._head = self._log.publish(self._head, f"resize-{uuid.uuid4().hex}", self._head.content | {name: table})
+
     def _parts(self, name: str, as_of: str | None = None) -> list[str | None]:
         commit = self._log.find(as_of) if as_of else self._head
         return commit.content[name]["parts"] if commit and name in commit.content else []
@@ -83,22 +93,23 @@ class TableStore:
     def _n_partitions(self, name: str) -> int:
         return len(self._parts(name)) or shuffle_width(self._spark)
 
-    def _partition(self, name: str) -> Column:
-        return F.pmod(F.hash(*self._hashed_by[name]), F.lit(self._n_partitions(name)))
+    def _partition(self, name: str, n_partitions: int | None = None) -> Column:
+        return F.pmod(F.hash(*self._hashed_by[name]), F.lit(n_partitions or self._n_partitions(name)))
 
-    def _write(self, name: str, rows: DataFrame) -> list[str | None]:
+    def _write(self, name: str, rows: DataFrame, n_partitions: int | None = None) -> list[str | None]:
         """The new parts. A hash partition without rows has none."""
         folder, typed = f"{name}/{uuid.uuid4().hex}", rows.to(StructType.fromDDL(self._schemas[name]))
         if name not in self._hashed_by:
             typed.write.parquet(f"{self._root}/{folder}")
             return [folder]
+        n_partitions = n_partitions or self._n_partitions(name)
         # A shuffle deals rows out by the same hash, so each task writes one partition.
-        dealt = typed.repartition(self._n_partitions(name), *self._hashed_by[name])
-        dealt.withColumn("partition", self._partition(name)).write.parquet(
+        dealt = typed.repartition(n_partitions, *self._hashed_by[name])
+        dealt.withColumn("partition", self._partition(name, n_partitions)).write.parquet(
             f"{self._root}/{folder}", partitionBy="partition"
         )
         filled = set(Folder(self._spark, f"{self._root}/{folder}").names())
-        names = (f"partition={number}" for number in range(self._n_partitions(name)))
+        names = (f"partition={number}" for number in range(n_partitions))
         return [f"{folder}/{each}" if each in filled else None for each in names]
 
 

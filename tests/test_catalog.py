@@ -134,6 +134,23 @@ def test_one_write_rewrites_one_partition_and_a_lookup_reads_one(spark, stored_m
     assert rows_of(found, "content") == [(b"new",)] and set(found.inputFiles()) == after - before
 
 
+def test_a_resized_table_keeps_its_entries_and_a_write_rewrites_one_of_its_partitions(spark, stored_metadata, root):
+    pinned, entries = stored_metadata.entries(), rows_of(stored_metadata.entries())
+    stored_metadata.resize(20)
+    reopened, written = MetadataStore(spark, root, pinned), files_under(Path(root))
+    reopened.resize(20)
+    assert rows_of(reopened.entries()) == rows_of(pinned) == entries and files_under(Path(root)) == written
+
+    before = set(reopened.entries().inputFiles())
+    reopened.upsert(writes(spark, (60, "1", "7", b"new"), (40, "0", "0", b"late")))
+    after = set(reopened.entries().inputFiles())
+    assert len(before) == len(after) == 20 and len(after - before) == 1 and reopened.entries().count() == 400
+    found = reopened.lookup(table(spark, "index_id string, path string", [("1", "7"), ("0", "0")]))
+    assert rows_of(found, "content") == [(b"first",), (b"new",)]
+    with pytest.raises(ValueError):
+        reopened.resize(0)
+
+
 def test_a_replay_of_writes_changes_no_file(spark, stored_metadata, root):
     log = writes(spark, (60, "1", "new", b""), (61, "1", None, b"no path"), (62, "1", "new", b"again"))
     stored_metadata.upsert(log)
