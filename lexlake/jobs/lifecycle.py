@@ -34,6 +34,7 @@ from lexlake.search.ranked import batch_search
 from lexlake.search.reports import compare_hits, hits_where
 from lexlake.sources.identity import require_same_input
 from lexlake.sources.tables import read_table, read_tables
+from lexlake.storage.document_store import DocumentStore
 from lexlake.storage.index_reader import IndexReader, Snapshot
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import TableStore, publish_tables
@@ -101,6 +102,29 @@ def index_append(
     return union_all(summaries).select("commit_no", "index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
 
 
+@frees_scratch
+def incremental_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cuts: Sequence[datetime] = WEEK_STARTS[1:],
+    k: int = 10,
+) -> DataFrame:
+    """Commit the feed period by period, with the term dictionary and the document store following by differences.
+
+    The saved word searches are then planned on that dictionary, and their hits get their titles from that store.
+    """
+    folder = output_dir or scratch_folder(spark, "incremental")
+    writer = IndexWriter(spark, f"{folder}/indexes", keeps_dictionary=True)
+    batches = _by_period(read_table(spark, data_dir, "doc_feed"), "sent_at", cuts)
+    writer.stage_all(batches)
+    for label in batches:
+        snapshot = writer.commit(label)
+        store = DocumentStore.follow(f"{folder}/documents", snapshot)
+    hits = batch_search(snapshot, saved_queries(spark, data_dir, "terms", "default_fields"), k)
+    return per_saved_search(store.fetch(hits), "rank", *DOCUMENT_KEY, "score", "title")
+
+
 @frees_scratch
 def index_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = WEEK_STARTS[-1:]

@@ -28,6 +28,10 @@ INDEX_APPEND = " UNION ALL ".join(
     for number, end in enumerate(["2025-03-08", "2025-03-15", "2025-03-22", "infinity"], start=1)
 )
 
+INCREMENTAL_SEARCH = f"""
+WITH {INDEX}, {saved("terms")}, {HITS}
+SELECT query_id AS search_id, rank, index_id, doc_id, score, title FROM ranked JOIN docs USING (index_id, doc_id)"""
+
 READER_RELOAD_SEARCH = f"""
 WITH {CHANGES}, {saved("report")},
 terms AS (

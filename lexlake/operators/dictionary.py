@@ -3,6 +3,9 @@
 A list is cut into blocks by *spacing*, the tokens of a field per occurrence of the term, in steps of half an octave.
 A BM25 weight falls with the spacing and rises with ``tf``, so the first blocks hold a list's heaviest postings, and
 the extremes of both numbers bound a block's weights for any parameters and any average length.
+
+A block may have several rows, which add up: a later one says what has come and gone since. Postings that go leave
+the extremes as they were, so the bounds stay true and only get looser until the next full count.
 """
 
 from __future__ import annotations
@@ -22,11 +25,14 @@ def block_of_posting() -> Column:
 
 
 def build_dictionary(postings: DataFrame) -> DataFrame:
-    """One row per posting list and ``block``, with the block's share of ``df`` and ``cf``, and its extremes."""
+    """One row per posting list and ``block``, with the block's share of ``df`` and ``cf``, and its extremes.
+
+    A posting whose ``sign`` is 1 is counted, and one with -1 is taken back.
+    """
     spacing = F.col("dl") / F.col("tf")
     return postings.groupBy(*POSTING_LIST_KEY, "block").agg(
-        F.count("*").alias("df"),
-        F.sum("tf").alias("cf"),
+        F.sum("sign").alias("df"),
+        F.sum(F.col("sign") * F.col("tf")).alias("cf"),
         F.min("tf").alias("min_tf"),
         F.max("tf").alias("max_tf"),
         F.min(spacing).alias("min_spacing"),
@@ -34,6 +40,15 @@ def build_dictionary(postings: DataFrame) -> DataFrame:
     )
 
 
+def merge_blocks(dictionary: DataFrame) -> DataFrame:
+    """One row for each block that still has postings."""
+    totals = (F.sum(name).alias(name) for name in ("df", "cf"))
+    lowest = (F.min(name).alias(name) for name in ("min_tf", "min_spacing"))
+    highest = (F.max(name).alias(name) for name in ("max_tf", "max_spacing"))
+    return dictionary.groupBy(*POSTING_LIST_KEY, "block").agg(*totals, *lowest, *highest).where("df > 0")
+
+
 def sum_blocks(dictionary: DataFrame, *more: Column) -> DataFrame:
-    """``df``, ``cf`` and some ``more`` aggregates per posting list."""
-    return dictionary.groupBy(*POSTING_LIST_KEY).agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"), *more)
+    """``df``, ``cf`` and some ``more`` aggregates for each list that still has postings."""
+    totals = F.sum("df").alias("df"), F.sum("cf").alias("cf")
+    return dictionary.groupBy(*POSTING_LIST_KEY).agg(*totals, *more).where("df > 0")

@@ -135,7 +135,7 @@ class TableIndex(SearchIndex):
         return self.document_terms().groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
 
     def dictionary_of(self, terms: DataFrame) -> DataFrame:
-        """The rows of the ``dictionary`` for some terms."""
+        """The ``dictionary`` for some terms, with one row per block."""
         return _selector(terms)(self.dictionary)
 
     def select_postings(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -18,11 +18,14 @@ from lexlake.sources.folders import Folder, locate
 _LAYOUT = "_layout.json"
 
 
-def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], n_buckets: int) -> None:
-    """Write rows to a new folder as one file per bucket, sorted by ``keys``. The layout is noted last."""
-    spark = rows.sparkSession
+def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], n_buckets: int, is_dealt: bool = False) -> None:
+    """Write rows to a new folder as one file per bucket, sorted by ``keys``. The layout is noted last.
+
+    ``is_dealt`` says that each partition is a bucket already, and saves the shuffle.
+    """
+    spark, dealt = rows.sparkSession, rows if is_dealt else rows.repartition(n_buckets, *keys)
     with _table_name(spark) as name:
-        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+        writer = dealt.write.bucketBy(n_buckets, *keys).sortBy(*keys)
         writer.saveAsTable(name, "parquet", path=_full_path(spark, folder))
     layout = {"columns": rows.schema.toNullable().toDDL(), "keys": list(keys), "n_buckets": n_buckets}
     Folder(spark, folder).create_json(_LAYOUT, layout)

@@ -11,8 +11,9 @@ from lexlake.plans.joins import lookup, prefilter
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import is_among, shuffle_width
 from lexlake.schema import DOCUMENT_KEY
-from lexlake.sources.bucketed import read_bucketed, write_bucketed
+from lexlake.sources.bucketed import read_bucketed, union_bucketed, write_bucketed
 from lexlake.storage.commits import CommitLog
+from lexlake.storage.index_reader import Snapshot
 
 # One document's hits are left to the task of its bucket up to this many, or up to a bucket's fair share of all hits.
 HITS_PER_TASK = 500_000
@@ -43,6 +44,25 @@ class DocumentStore:
             log.publish(parent, label, layout)
         return cls(spark, root, label)
 
+    @classmethod
+    def follow(cls, root: str, snapshot: Snapshot) -> DocumentStore:
+        """Store the documents of a whole snapshot under its commit's label, unless that is published already.
+
+        If the store holds an earlier commit of the same indexes, only what has changed since travels to the buckets,
+        each of which is rewritten by its own task. Commits may be skipped. After a compaction all is stored anew.
+        """
+        spark, label = snapshot.documents.sparkSession, snapshot.commit.label
+        log = CommitLog(spark, root)
+        if not log.find(label):
+            parent = log.latest()
+            held = parent.content if parent else {"n_buckets": shuffle_width(spark)}
+            is_update = "extent" in held and snapshot.extends(held["extent"])
+            rows = cls(spark, root)._updated(snapshot, held["extent"]) if is_update else snapshot.documents.drop("seq")
+            layout = {"folder": uuid.uuid4().hex, "n_buckets": held["n_buckets"], "extent": snapshot.extent}
+            write_bucketed(rows, f"{root}/{layout['folder']}", DOCUMENT_KEY, layout["n_buckets"], is_dealt=is_update)
+            log.publish(parent, label, layout)
+        return cls(spark, root, label)
+
     def fetch(self, hits: DataFrame) -> DataFrame:
         """Attach the stored fields to each hit, and ``found``, which is false where there is no such document.
 
@@ -57,6 +77,13 @@ class DocumentStore:
         hot = lookup(keyed_hits.where(is_hot), keyed_documents.where(is_hot).drop("_key"), DOCUMENT_KEY)
         return usual.unionByName(hot).drop("_key").withColumn("found", F.isnotnull("found"))
 
+    def _updated(self, snapshot: Snapshot, held: dict) -> DataFrame:
+        """A replaced document is retired as well, so the kept and the new ones share no key."""
+        gone = snapshot.retired_from(held).select(*DOCUMENT_KEY)
+        kept = self.documents.join(gone.hint("merge"), DOCUMENT_KEY, "left_anti")
+        new = snapshot.beyond(held).documents.drop("seq").repartition(self._n_buckets, *DOCUMENT_KEY)
+        return union_bucketed([kept, new])
+
     def _hot_keys(self, hits: DataFrame) -> list[int]:
         """There are fewer of these than buckets."""
         if (n_hits := hits.count()) <= HITS_PER_TASK:

@@ -11,7 +11,7 @@ Bulk builds and compactions keep each index under its own prefix of these tables
 
 A commit lists the visible segments, and the tables under ``<root>/retired/`` that name the versions which other
 versions have overtaken. A segment's ``rejected`` table keeps the changes that could not be indexed. A commit may
-also name a table under ``<root>/dictionaries/``, which sums up the postings as of some segments and retirements.
+also name tables under ``<root>/dictionaries/``, which together sum up the postings of some segments and retirements.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.operators.dictionary import DICTIONARY_SCHEMA
+from lexlake.operators.dictionary import DICTIONARY_SCHEMA, merge_blocks
 from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import POSTINGS_SCHEMA, VERSIONS_SCHEMA, versions_schema
-from lexlake.plans.joins import union_all
+from lexlake.plans.joins import fetch, union_all
 from lexlake.plans.scratch import run_together
-from lexlake.plans.sizing import is_among
+from lexlake.plans.sizing import few_values, is_among
 from lexlake.schema import DOCUMENT_KEY, Field, IndexSchema
 from lexlake.search.index import TableIndex
 from lexlake.sources.index_tables import MAX_PROBED_PREFIXES, index_scan, pruning_ids
@@ -130,7 +130,40 @@ class Snapshot(TableIndex):
 
     def addition(self) -> Snapshot:
         """Just the segments and retired versions that this commit has and the one before it had not."""
-        return self._beyond(self.previous().commit.content)
+        return self.beyond(self.previous().extent)
+
+    @property
+    def extent(self) -> dict[str, list[str]]:
+        """The names of the ``segments`` and ``retired`` tables, by which a derived table records what it covers."""
+        return {name: self.commit.content[name] for name in ("segments", "retired")}
+
+    def extends(self, earlier: dict) -> bool:
+        """Whether only appends lie between an earlier ``extent`` and this one, and no compaction."""
+        return all(set(earlier[name]) <= set(tables) for name, tables in self.extent.items())
+
+    def beyond(self, earlier: dict) -> Snapshot:
+        """Just the segments and retired versions that an earlier ``extent`` lacks."""
+        return self._part(**{name: sorted(set(tables) - set(earlier[name])) for name, tables in self.extent.items()})
+
+    def retired_from(self, earlier: dict) -> DataFrame:
+        """The versions that were documents in an earlier ``extent`` and no longer are."""
+        return self.beyond(earlier).retired.where(F.col("live") & is_among("segment", earlier["segments"]))
+
+    def postings_since(self, earlier: dict) -> DataFrame:
+        """The postings that have come (``sign`` 1) or gone (-1) since an earlier ``extent``.
+
+        Of the earlier segments and indexes only those that have lost a document are scanned, and nearly all postings
+        that stay are dropped before the shuffle.
+        """
+        later = self.beyond(earlier)
+        come = later.without_retired(later.written_postings).withColumn("sign", F.lit(1))
+        if not (earlier["segments"] and later.extent["retired"]):
+            return come
+        lost = self.retired_from(earlier).select(*VERSION_KEY)
+        if (holders := few_values(lost, "segment")) == []:
+            return come
+        held = self._part(segments=holders or earlier["segments"], retired=[]).covering(lost).written_postings
+        return come.unionByName(fetch(held, lost, VERSION_KEY, "left_semi").withColumn("sign", F.lit(-1)))
 
     @cached_property
     def written_versions(self) -> DataFrame:
@@ -175,11 +208,15 @@ class Snapshot(TableIndex):
         """None if one of these indexes has changed since the terms were counted. Others may well have."""
         if (counted := self.commit.content["dictionary"]) is None:
             return None
-        later = self._beyond(counted)
+        later = self.beyond(counted)
         if later.segments and not (later.written_versions.isEmpty() and later.retired.isEmpty()):
             return None
-        folder = self._folder.dictionary_table(counted["table"])
-        return self._own(self._spark.read.schema(DICTIONARY_SCHEMA).parquet(folder))
+        folders = map(self._folder.dictionary_table, counted["tables"])
+        return self._own(self._spark.read.schema(DICTIONARY_SCHEMA).parquet(*folders))
+
+    def dictionary_of(self, terms: DataFrame) -> DataFrame:
+        rows = super().dictionary_of(terms)
+        return merge_blocks(rows) if len(self.commit.content["dictionary"]["tables"]) > 1 else rows
 
     @cached_property
     def statistics(self) -> DataFrame:
@@ -220,10 +257,8 @@ class Snapshot(TableIndex):
         scans = (partial(self._folder.scan, segment, name, schema, self._index_ids) for segment in self.segments)
         return self._own(union_all(run_together(self._spark, *scans)))
 
-    def _beyond(self, earlier: dict) -> Snapshot:
-        now = self.commit.content
-        added = {name: sorted(set(now[name]) - set(earlier[name])) for name in ("segments", "retired")}
-        content = now | added | {"rejected": [], "dictionary": None}
+    def _part(self, **extent: list[str]) -> Snapshot:
+        content = self.commit.content | extent | {"rejected": [], "dictionary": None}
         return Snapshot(self._folder, replace(self.commit, content=content), self._index_ids, self._pruning)
 
     def _visible(self, rows: DataFrame) -> DataFrame:

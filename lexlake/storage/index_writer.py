@@ -35,10 +35,15 @@ class IndexWriter:
     Changes have ``index_id``, ``doc_id``, ``seq``, ``op`` and the schema's fields. Whatever batches they come
     in, the highest ``seq`` of a document wins. Each batch has a label, and a label is published at most once:
     the same batch again changes nothing, and one that would store anything else under that label is refused.
+
+    A writer that ``keeps_dictionary`` does the work of ``refresh_dictionary`` inside each commit, so that no reader
+    ever finds an index without one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: IndexSchema = TITLE_AND_BODY):
-        self._spark, self.schema = spark, schema
+    def __init__(
+        self, spark: SparkSession, root: str, schema: IndexSchema = TITLE_AND_BODY, keeps_dictionary: bool = False
+    ):
+        self._spark, self.schema, self._keeps_dictionary = spark, schema, keeps_dictionary
         self._folder = IndexFolder(spark, root)
         self._log = self._folder.log
         self._staged = Folder(spark, f"{root}/_staged")
@@ -137,6 +142,8 @@ class IndexWriter:
             if overtaken is None:
                 overtaken = self._overtaken(replace(parent, content=content), staged)
             content["retired"] = [*content["retired"], self._write_retired(overtaken)]
+        if self._keeps_dictionary:
+            content["dictionary"] = self._write_dictionary(Snapshot(self._folder, replace(parent, content=content)))
         return Snapshot(self._folder, self._log.publish(parent, label, content))
 
     def load(self, versions: DataFrame, postings: DataFrame, label: str) -> Snapshot:
@@ -171,10 +178,10 @@ class IndexWriter:
         return Snapshot(self._folder, self._log.publish(old.commit, f"_compact-{uuid.uuid4().hex}", content))
 
     def refresh_dictionary(self) -> Snapshot:
-        """Count the current postings into a dictionary, without rewriting them.
+        """Bring the dictionary up to date, by counting just the postings that have come or gone since it was.
 
-        An append leaves the indexes that it changes without one, because it does not know which terms the versions
-        that it retires had. Searches of those then count their own lists.
+        A plain append leaves the indexes that it changes without one, because it does not look up which terms the
+        versions that it retires had. Searches of those then count their own lists.
         """
         old = self.snapshot()
         if old.dictionary is not None:
@@ -256,11 +263,14 @@ class IndexWriter:
             write_clustered(statistics.repartition(shuffle_width(self._spark), "index_id"), folder, ["field"])
 
     def _write_dictionary(self, snapshot: Snapshot) -> dict:
-        """Returns the table's name and what it covers."""
-        name, entries = uuid.uuid4().hex, build_dictionary(snapshot.without_retired(snapshot.written_postings))
+        """Count what a snapshot's dictionary lacks into one more table. Returns all tables and what they cover."""
+        counted = snapshot.commit.content["dictionary"] or {"tables": [], "segments": [], "retired": []}
+        if counted["tables"] and counted["segments"] == snapshot.segments:
+            return counted
+        name, entries = uuid.uuid4().hex, build_dictionary(snapshot.postings_since(counted))
         in_order = entries.repartitionByRange(*TERM_KEY).sortWithinPartitions(*TERM_KEY)
         in_order.write.parquet(self._folder.dictionary_table(name))
-        return {"table": name, "segments": snapshot.segments, "retired": snapshot.commit.content["retired"]}
+        return {"tables": [*counted["tables"], name], **snapshot.extent}
 
     def _write_retired(self, versions: DataFrame) -> str:
         name = uuid.uuid4().hex
