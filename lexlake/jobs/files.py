@@ -53,8 +53,8 @@ def live_path_status(spark: SparkSession, data_dir: str, output_dir: str | None
 @frees_scratch
 def range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes for each range request, or why there are none."""
-    objects = read_table(spark, data_dir, "store_objects")
-    return with_hex(reads.range_read(_range_requests(spark, data_dir), objects), "bytes")
+    requests, objects = read_tables(spark, data_dir, "read_requests", "store_objects")
+    return with_hex(reads.range_read(requests.where("op = 'range'"), objects, has_repeats=True), "bytes")
 
 
 @frees_scratch

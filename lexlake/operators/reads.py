@@ -48,21 +48,20 @@ def live_path_status(requests: DataFrame, metadata: DataFrame, folder: str) -> D
     return in_catalog.unionByName(in_store).selectExpr(*FILE_KEY, "route", "n_bytes IS NOT NULL AS found", "n_bytes")
 
 
-def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 1024) -> DataFrame:
+def range_read(
+    requests: DataFrame, objects: DataFrame, block_bytes: int = 1024, has_repeats: bool = False
+) -> DataFrame:
     """``request_id, status, bytes`` for distinct range requests: ``ok``, ``not_found`` or ``bad_range``.
 
     Every range lies inside one window of its file, at most eight times as long as itself or two blocks. So a single
     join answers it, and no pieces have to be put together. The store is scanned once, and a sieve lets only the
     requested windows into the shuffle, however large the files are.
+
+    If a log ``has_repeats``, they are dropped here. The sieve does not mind them, so the scan need not wait for that.
     """
-    n_blocks = f"(range_end - range_start - 1) div {block_bytes}"
-    own_level = f"if({n_blocks} = 0, 0, int(length(conv({n_blocks}, 10, 4))))"
-    levels = f"if(0 <= range_start AND range_start < range_end AND range_end < {2**31}, array({own_level}), array())"
-    probes = requests.withColumn("object_key", object_key(*FILE_KEY)).selectExpr(
-        "request_id", "object_key", "range_start", "range_end", f"explode(array_append({levels}, {_HEADER})) AS level"
-    )
+    ranges = requests.select("request_id", object_key(*FILE_KEY).alias("object_key"), "range_start", "range_end")
     step = f"shiftleft({block_bytes}L, 2 * greatest(level, 0))"
-    probes = probes.withColumn("window", F.expr(f"if(level = {_HEADER}, 0, range_start div {step})"))
+    probes = _probes(ranges, block_bytes, step)
     stretch = f"substring(content, window * {step} + 1, least(2 * {step}, length(content)))"
     windows = _asked_windows(objects.where("is_file").select("object_key", "content"), probes, step).selectExpr(
         *_WINDOW_KEY, "length(content) AS length", f"if(level = {_HEADER}, X'', {stretch}) AS bytes"
@@ -71,7 +70,7 @@ def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 1024)
     status = f"CASE WHEN length IS NULL THEN 'not_found' WHEN {fits} THEN 'ok' ELSE 'bad_range' END AS status"
     asked_for = f"substring(bytes, range_start - window * {step} + 1, range_end - range_start)"
     return (
-        lookup(probes, windows, _WINDOW_KEY)
+        lookup(_probes(ranges.distinct(), block_bytes, step) if has_repeats else probes, windows, _WINDOW_KEY)
         .selectExpr("*", status)
         # The window answers a request that has bytes to get, and the header any other.
         .where(f"(level != {_HEADER}) = (status = 'ok' AND range_start < range_end)")
@@ -79,6 +78,15 @@ def range_read(requests: DataFrame, objects: DataFrame, block_bytes: int = 1024)
     )
 
 
+def _probes(ranges: DataFrame, block_bytes: int, step: str) -> DataFrame:
+    """Each range once for its file's header and, if it can have bytes, once for the window that holds them."""
+    n_blocks = f"(range_end - range_start - 1) div {block_bytes}"
+    own_level = f"if({n_blocks} = 0, 0, int(length(conv({n_blocks}, 10, 4))))"
+    levels = f"if(0 <= range_start AND range_start < range_end AND range_end < {2**31}, array({own_level}), array())"
+    levelled = ranges.selectExpr("*", f"explode(array_append({levels}, {_HEADER})) AS level")
+    return levelled.selectExpr("*", f"if(level = {_HEADER}, 0, range_start div {step}) AS window")
+
+
 def _asked_windows(files: DataFrame, probes: DataFrame, step: str) -> DataFrame:
     """Each file once for at least every window that is asked for. With too many for a sieve, files are joined whole."""
     sieve = Sieve.of(probes, *_WINDOW_KEY)
