@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexlake.functions.bm25 import highest_first
-from lexlake.functions.text import term_set, words
+from lexlake.functions.text import term_set
+from lexlake.learning.contexts import context_cosines
 from lexlake.learning.term_pairs import PAIR, both_directions, swapped_terms, unordered_pair
 from lexlake.operators.indexing import field_texts, tokenize_fields
 from lexlake.operators.search_log import query_rewrites
@@ -16,7 +17,6 @@ from lexlake.plans.scratch import materialize
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, QUERY_KEY, IndexSchema
 
 _EVIDENCE = ["n_rewrites", "n_shared_documents", "n_title_fetches"]
-_CONTEXT_OFFSETS = (-2, -1, 1, 2)
 
 
 def learn_synonyms(
@@ -47,10 +47,9 @@ def learn_synonyms(
     )
     evidence = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _EVIDENCE)
     pairs = materialize(proposals.groupBy(*unordered_pair()).agg(*evidence))
-    proposed = pairs.select(F.explode(F.array(*PAIR)).alias("term"))
     frequencies = materialize(tokenize_fields(documents, schema).groupBy("term").count())
     shares = frequencies.withColumn("share", F.col("count") / frequencies.agg(F.sum("count")).scalar())
-    similar = pairs.join(_cosines(pairs, _context_profiles(documents, schema, proposed, shares)), PAIR)
+    similar = pairs.join(context_cosines(pairs, field_texts(documents, schema), frequencies), PAIR)
     for name in PAIR:
         similar = lookup(similar, shares.select(F.col("term").alias(name), "share"), [name])
         discounted = F.col("similarity") / F.sqrt(1 + F.col("share") / common_share)
@@ -105,43 +104,3 @@ def _terms_accepted_in_titles(routes: DataFrame, titles: DataFrame) -> DataFrame
         F.explode(F.array_except("title_terms", "terms")).alias("synonym"),
         F.col("count").alias("n_title_fetches"),
     )
-
-
-def _context_profiles(documents: DataFrame, schema: IndexSchema, terms: DataFrame, shares: DataFrame) -> DataFrame:
-    """``term, context, weight``: the words that stand near a term at least twice as often as by chance."""
-
-    def in_context(word: Column, at: Column) -> Column:
-        around = F.array(*(F.get("words", at + offset) for offset in _CONTEXT_OFFSETS))
-        return F.struct(F.lower(word).alias("term"), around.alias("around"))
-
-    texts = field_texts(documents, schema).select(words("text").alias("words"))
-    together = (
-        prefilter(texts.select(F.inline(F.transform("words", in_context))), terms, ["term"])
-        .select("term", F.explode("around").alias("word"))
-        .groupBy("term", F.lower("word").alias("context"))
-        .agg(F.count("*").alias("observed"))
-    )
-    contexts = shares.selectExpr("term AS context", "share")
-    measured = lookup(lookup(together, shares.select("term", "count"), ["term"]), contexts, ["context"])
-    observed, expected = F.col("observed"), len(_CONTEXT_OFFSETS) * F.col("count") * F.col("share")
-    t_score = (observed - expected) / F.sqrt(observed)
-    return materialize(measured.where(observed >= 2 * expected).select("term", "context", t_score.alias("weight")))
-
-
-def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """A pair walks the shorter of its two profiles and looks each context up in the longer one."""
-    norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
-    sizes = profiles.groupBy("term").agg(F.struct(F.count("*").alias("size"), "term", norm).alias("one"))
-    other_sizes = sizes.select(F.col("term").alias("synonym"), F.col("one").alias("other"))
-    walks = lookup(lookup(pairs, sizes, ["term"], "inner"), other_sizes, ["synonym"], "inner").select(
-        F.least("one", "other")["term"].alias("term"),
-        F.greatest("one", "other")["term"].alias("synonym"),
-        (F.col("one.norm") * F.col("other.norm")).alias("norms"),
-    )
-    steps = fan_out(profiles, materialize(walks), ["term"], ["context"])
-    longer = profiles.withColumnsRenamed({"term": "synonym", "weight": "other_weight"})
-    return (
-        lookup(steps, longer, ["context", "synonym"], "inner")
-        .groupBy(*unordered_pair())
-        .agg(F.sum(F.col("weight") * F.col("other_weight") / F.col("norms")).alias("similarity"))
-    )
