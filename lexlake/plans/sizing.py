@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 MAX_LITERALS = 256
+# Stored texts or postings of this size are about a million postings, which one task can sort or count in memory.
+BYTES_PER_TASK = 6 << 20
 _SLOT_BYTES = 8
 
 
@@ -20,8 +22,30 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def source_bytes(rows: DataFrame) -> int:
     """The stored size of all that a plan scans, which Spark knows without running anything."""
+    return sum(_source_sizes(rows))
+
+
+def _source_sizes(rows: DataFrame) -> list[int]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves().toVector()
-    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return [int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size())]
+
+
+def tasks_by_size(rows: DataFrame) -> int | None:
+    """One task for each ``BYTES_PER_TASK`` of the tables that a plan scans, or None if one for each core is enough.
+
+    This is for steps that multiply their rows, because adaptive execution sizes a task by what goes into it. A table
+    that is scanned several times counts once, and one of unknown size does not count.
+    """
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    n_tasks = sum(size for size in set(_source_sizes(rows)) if size < unknown) // BYTES_PER_TASK + 1
+    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
+def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by ranges of ``keys``: those of large tables into ``tasks_by_size``, others as Spark sees fit."""
+    n_tasks = tasks_by_size(rows)
+    return rows.repartitionByRange(n_tasks, *keys) if n_tasks else rows.repartitionByRange(*keys)
 
 
 def fits_broadcast(rows: DataFrame, allowance: int = 0) -> bool:

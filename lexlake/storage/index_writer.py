@@ -17,7 +17,7 @@ from lexlake.plans.joins import drop_matches, keep_matches, prefilter, union_all
 from lexlake.plans.key_ranges import near_keys_of
 from lexlake.plans.ranking import latest, top_k
 from lexlake.plans.scratch import run_together
-from lexlake.plans.sizing import shuffle_width
+from lexlake.plans.sizing import in_ranges, shuffle_width, tasks_by_size
 from lexlake.schema import DOCUMENT_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.sources.folders import Folder
 from lexlake.sources.identity import ChangedInputError, fingerprint, fingerprint_metric
@@ -208,8 +208,12 @@ class IndexWriter:
 
     def _index_batch(self, segment: str, batch: DataFrame) -> dict:
         """Returns what was observed of the batch. All tables inherit its partitions, so no posting is shuffled."""
+        n_tasks = tasks_by_size(batch)
         if not is_packed(segment):
-            batch = batch.repartitionByRange(shuffle_width(self._spark), *DOCUMENT_KEY, "seq")
+            n_tasks = max(n_tasks or 0, shuffle_width(self._spark))
+        if n_tasks:
+            # Postings that come index by index are sorted with fewer comparisons, and those in nearby memory.
+            batch = batch.repartitionByRange(n_tasks, *DOCUMENT_KEY, "seq").sortWithinPartitions(*DOCUMENT_KEY)
         observation, is_accepted = Observation(), change_defect().isNull()
         metrics = fingerprint_metric(batch).alias("fingerprint"), F.count(change_defect()).alias("n_rejected")
         versions = batch.observe(observation, *metrics).withColumns(
