@@ -271,9 +271,13 @@ class IndexWriter:
         counted = snapshot.commit.content["dictionary"] or {"tables": [], "segments": [], "retired": []}
         if counted["tables"] and counted["segments"] == snapshot.segments:
             return counted
-        name, entries = uuid.uuid4().hex, build_dictionary(snapshot.postings_since(counted))
-        in_order = entries.repartitionByRange(*TERM_KEY).sortWithinPartitions(*TERM_KEY)
-        in_order.write.parquet(self._folder.dictionary_table(name))
+        name, postings = uuid.uuid4().hex, snapshot.postings_since(counted)
+        if tasks_by_size(postings):
+            # Most blocks have a posting or two, so counting them before the shuffle would fill memory and save little.
+            entries = build_dictionary(in_ranges(postings, *TERM_KEY, "field", "block"))
+        else:
+            entries = build_dictionary(postings).repartitionByRange(*TERM_KEY)
+        entries.sortWithinPartitions(*TERM_KEY).write.parquet(self._folder.dictionary_table(name))
         return {"tables": [*counted["tables"], name], **snapshot.extent}
 
     def _write_retired(self, versions: DataFrame) -> str:

@@ -52,3 +52,9 @@ def test_no_task_sorts_much_of_a_large_batch(large, feed, root, options):
     snapshot = IndexWriter(large, root).append(feed, "all", **options)
     assert largest_share(Path(root).glob("segments/*/data/table=postings/**/*.parquet")) < 0.2
     assert rows_of(snapshot.postings) == rows_of(CorpusIndex(feed).postings)
+
+
+def test_no_task_counts_much_of_a_large_dictionary(large, feed, root):
+    snapshot = IndexWriter(large, root).append(feed, "all", with_dictionary=True)
+    assert largest_share(Path(root).glob("dictionaries/*/*.parquet")) < 0.2
+    assert rows_of(snapshot.term_stats()) == rows_of(CorpusIndex(feed).term_stats())
