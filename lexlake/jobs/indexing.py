@@ -9,6 +9,7 @@ from lexlake.jobs.inputs import feed_documents, feed_index
 from lexlake.operators import documents, indexing
 from lexlake.operators.attributes import typed_fields
 from lexlake.plans.scratch import frees_scratch, materialize, scratch_folder
+from lexlake.plans.sizing import in_ranges
 from lexlake.schema import DOCUMENT_KEY, TITLE_AND_BODY
 from lexlake.sources import index_tables
 from lexlake.sources.identity import require_same_input
@@ -109,5 +110,6 @@ def typed_field_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _store_postings(current: DataFrame, folder: str) -> None:
-    postings = indexing.build_postings(current.repartitionByRange(*DOCUMENT_KEY), TITLE_AND_BODY)
+    in_order = in_ranges(current, *DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
+    postings = indexing.build_postings(in_order, TITLE_AND_BODY)
     index_tables.write_clustered(postings, folder, ["term", "doc_id"])

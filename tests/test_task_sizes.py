@@ -58,3 +58,10 @@ def test_no_task_counts_much_of_a_large_dictionary(large, feed, root):
     snapshot = IndexWriter(large, root).append(feed, "all", with_dictionary=True)
     assert largest_share(Path(root).glob("dictionaries/*/*.parquet")) < 0.2
     assert rows_of(snapshot.term_stats()) == rows_of(CorpusIndex(feed).term_stats())
+
+
+@pytest.mark.parametrize("job", [indexing.active_index_scan, indexing.index_scan])
+def test_no_task_sorts_much_of_a_large_export_of_postings(large, sample_dir, root, monkeypatch, job):
+    make_large(read_table(large, sample_dir, "doc_feed"), monkeypatch)
+    assert_same_rows(job(large, sample_dir, root).collect(), run_sql(sql_of(job), sample_dir)[1])
+    assert largest_share(Path(root).glob("*/*.parquet")) < 0.2
