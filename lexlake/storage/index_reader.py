@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from lexlake.operators.dictionary import DICTIONARY_SCHEMA, merge_blocks
 from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import POSTINGS_SCHEMA, VERSIONS_SCHEMA, versions_schema
-from lexlake.plans.joins import fetch, union_all
+from lexlake.plans.joins import discard, fetch, union_all
 from lexlake.plans.scratch import run_together
-from lexlake.plans.sizing import few_values, is_among
+from lexlake.plans.sizing import few_values, fits_broadcast, is_among, tasks_by_size
 from lexlake.schema import DOCUMENT_KEY, Field, IndexSchema
 from lexlake.search.index import TableIndex
 from lexlake.sources.index_tables import MAX_PROBED_PREFIXES, index_scan, pruning_ids
@@ -37,6 +37,8 @@ from lexlake.sources.tables import empty_table
 from lexlake.storage.commits import Commit, CommitLog
 
 VERSION_KEY = [*DOCUMENT_KEY, "seq", "segment"]
+# Sparing all postings a shuffle is worth a broadcast of this size, whatever the session allows joins.
+MAX_RETIRED_BYTES = 16 << 20
 
 _PACKED_SUFFIX = "-packed"
 
@@ -156,7 +158,7 @@ class Snapshot(TableIndex):
         that stay are dropped before the shuffle.
         """
         later = self.beyond(earlier)
-        come = later.without_retired(later.written_postings).withColumn("sign", F.lit(1))
+        come = later.current_postings.withColumn("sign", F.lit(1))
         if not (earlier["segments"] and later.extent["retired"]):
             return come
         lost = self.retired_from(earlier).select(*VERSION_KEY)
@@ -199,9 +201,19 @@ class Snapshot(TableIndex):
     def documents(self) -> DataFrame:
         return stored_fields(self.versions.where("live"), self.schema)
 
+    @cached_property
+    def current_postings(self) -> DataFrame:
+        """The ``written_postings`` that are not retired. Of large segments, hardly any that stays is shuffled."""
+        if not (self.commit.content["retired"] and tasks_by_size(self.written_postings)):
+            return self.without_retired(self.written_postings)
+        rows, retired = self._visible(self.written_postings), self.retired.select(*VERSION_KEY)
+        if fits_broadcast(retired, MAX_RETIRED_BYTES):
+            return rows.join(F.broadcast(retired), VERSION_KEY, "left_anti").select(rows.columns)
+        return discard(rows, retired, VERSION_KEY)
+
     @cached_property
     def postings(self) -> DataFrame:
-        return self.select_postings(lambda rows: rows).drop("block")
+        return self.current_postings.drop("seq", "segment", "block")
 
     @cached_property
     def dictionary(self) -> DataFrame | None:

@@ -174,7 +174,7 @@ class IndexWriter:
         old = self.snapshot()
         if len(old.segments) <= 1 and not old.commit.content["retired"]:
             return old
-        content = self._copied(old.versions, old.without_retired(old.written_postings))
+        content = self._copied(old.versions, old.current_postings)
         return Snapshot(self._folder, self._log.publish(old.commit, f"_compact-{uuid.uuid4().hex}", content))
 
     def refresh_dictionary(self) -> Snapshot:
@@ -231,7 +231,7 @@ class IndexWriter:
         segment = new_segment_id(packed=False)
         tables = {
             "versions": versions.drop("segment").repartitionByRange(*DOCUMENT_KEY),
-            "postings": postings.drop("segment").repartitionByRange("index_id", *_POSTING_ORDER),
+            "postings": in_ranges(postings.drop("segment"), "index_id", *_POSTING_ORDER),
         }
         self._write_segment(segment, union_all(rows.withColumn("table", F.lit(name)) for name, rows in tables.items()))
         return self._holding([segment], self._sum_up(segment, with_dictionary=True))

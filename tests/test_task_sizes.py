@@ -65,3 +65,16 @@ def test_no_task_sorts_much_of_a_large_export_of_postings(large, sample_dir, roo
     make_large(read_table(large, sample_dir, "doc_feed"), monkeypatch)
     assert_same_rows(job(large, sample_dir, root).collect(), run_sql(sql_of(job), sample_dir)[1])
     assert largest_share(Path(root).glob("*/*.parquet")) < 0.2
+
+
+@pytest.mark.parametrize("allowance", [0, 1 << 20])
+def test_postings_that_stay_are_not_shuffled_to_drop_the_retired(large, feed, root, monkeypatch, allowance):
+    monkeypatch.setattr(index_reader, "MAX_RETIRED_BYTES", allowance)
+    writer = IndexWriter(large, root)
+    writer.append(feed, "all")
+    removals = feed.where("doc_id < 20").selectExpr("* EXCEPT (seq, op)", "seq + 1000 AS seq", "'delete' AS op")
+    snapshot = writer.append(removals, "fewer")
+    with measured_work(large) as work:
+        postings = rows_of(snapshot.postings)
+    assert work["rows_shuffled"] < len(postings) / 10
+    assert postings == rows_of(CorpusIndex(feed.where("doc_id >= 20")).postings) == rows_of(writer.compact().postings)
