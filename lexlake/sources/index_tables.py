@@ -5,7 +5,9 @@ The folder value is never empty or numeric, so ids such as ``""`` and ``"007"``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ MAX_PROBED_PREFIXES = 32
 # Skipping whole indexes is worth a broadcast of this size, about 600,000 UUIDs, whatever the session allows joins.
 MAX_PRUNING_BYTES = 32 << 20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing = Lock()
+
 
 def write_clustered(rows: DataFrame, folder: str, sort_by: Sequence[str], split_by: Sequence[str] = ()) -> None:
     """Write rows that are already clustered by index to a new folder, without another shuffle.
@@ -72,11 +77,21 @@ def index_scan(
 
     declared = StructType.fromDDL(schema)
     on_disk = StructType([field for field in declared if field.name != "index_id"]).add("prefix", "string")
-    rows = (
-        spark.read.schema(on_disk)
-        .option("basePath", folder)
-        .parquet(*(paths or [folder]))
-        .withColumn("index_id", F.substr("prefix", F.lit(len(INDEX_PREFIX) + 1)))
-        .select(declared.names)
-    )
+    with _few_listing_tasks(spark):
+        rows = spark.read.schema(on_disk).option("basePath", folder).parquet(*(paths or [folder]))
+    rows = rows.withColumn("index_id", F.substr("prefix", F.lit(len(INDEX_PREFIX) + 1))).select(declared.names)
     return rows if index_ids is None else rows.where(F.col("index_id").isin(list(index_ids)))
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, folders are listed by two tasks per core, not one per folder, unless the session has a say."""
+    with _listing:
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)

@@ -78,3 +78,15 @@ def test_postings_that_stay_are_not_shuffled_to_drop_the_retired(large, feed, ro
         postings = rows_of(snapshot.postings)
     assert work["rows_shuffled"] < len(postings) / 10
     assert postings == rows_of(CorpusIndex(feed.where("doc_id >= 20")).postings) == rows_of(writer.compact().postings)
+
+
+def test_many_indexes_are_listed_by_few_tasks_and_the_session_stays_as_it_was(spark, root):
+    n_tasks, context = 2 * spark.sparkContext.defaultParallelism, spark.sparkContext._jsc.sc()
+    for number in range(n_tasks + 100):
+        Path(root, f"prefix=idx-{number}").mkdir(parents=True)
+        pq.write_table(pa.table({"doc_id": [number]}), Path(root, f"prefix=idx-{number}", "part.parquet"))
+    job = context.dagScheduler().numTotalJobs()
+    assert len(index_scan(spark, root, "index_id string, doc_id bigint").inputFiles()) == n_tasks + 100
+    context.listenerBus().waitUntilEmpty()
+    assert context.statusStore().job(job).numTasks() == n_tasks
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
