@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from lexlake.functions.bm25 import RARITY, SCORE_DECIMALS, Bm25, highest_first, saturation
 from lexlake.operators.indexing import with_average_length
@@ -18,9 +19,12 @@ from lexlake.plans.ranking import top_k
 from lexlake.plans.scratch import materialize
 from lexlake.plans.sizing import fits_broadcast
 from lexlake.schema import DOCUMENT_KEY, HIT_KEY, POSTING_LIST_KEY, QUERY_KEY
+from lexlake.search.tiles import Factors, best_of_tiles
 
 # Looking one document up in a list costs about as much as adding this many of the list's postings.
 LOOKUP_COST = 3
+# Up to this many pairs of a clause and a posting become the rows of a join. More are scored in tiles.
+MAX_JOINED_PAIRS = 2_000_000
 
 _ROUNDING_MARGIN = f"2E-{SCORE_DECIMALS}"
 _LENGTH_STEPS = [2**power for power in range(11)]
@@ -32,13 +36,15 @@ class Weighting:
 
     If postings cover several versions of a document, the columns ``version`` tell those apart, and ``applies`` must
     accept at most one of them per query. ``cells`` are two arrays, one of a posting and one of a clause, that share
-    exactly one element wherever it applies; that element then becomes a part of the join key.
+    exactly one element wherever it applies; that element then becomes a part of the join key. ``factors`` say the
+    same as ``weight`` and ``applies``, in the form that scoring in tiles needs.
     """
 
     weight: str
     applies: str = "true"
     version: Sequence[str] = ()
     cells: tuple[str, str] | None = None
+    factors: Factors | None = None
 
 
 @dataclass(frozen=True)
@@ -66,6 +72,9 @@ class SearchPlan:
         score = F.expr(f"sum({weight}) AS score")
         if not self.defers:
             return rank_hits(self._pairs(self.clauses, version).groupBy(*HIT_KEY).agg(score), self.k)
+        if self._needs_tiles():
+            hits = best_of_tiles(self.postings, self.clauses, self.weighting.factors, self.weighting.version, self.k)
+            return rank_hits(hits, self.k)
         pairs = self._pairs(self.clauses.where("NOT deferred"), version)
         hopeful = pairs.groupBy("query_id", *version, "is_final", "needed").agg(score).where("score >= needed")
 
@@ -80,6 +89,12 @@ class SearchPlan:
         )
         return rank_hits(union_all([hopeful.where("is_final"), completed]).select(*HIT_KEY, "score"), self.k)
 
+    def _needs_tiles(self) -> bool:
+        ids = self.postings.schema["doc_id"], self.clauses.schema["query_id"]
+        if self.weighting.factors is None or any(column.dataType != LongType() for column in ids):
+            return False
+        return (self.clauses.where("NOT deferred").agg(F.sum("df")).first()[0] or 0) > MAX_JOINED_PAIRS
+
     def _pairs(self, clauses: DataFrame, version: list[str]) -> DataFrame:
         sides, keys = [self.postings, clauses], POSTING_LIST_KEY
         if cells := self.weighting.cells:

@@ -14,6 +14,7 @@ from lexlake.plans.scratch import frees_scratch, materialize
 from lexlake.schema import POSTING_LIST_KEY, QUERY_KEY, IndexSchema
 from lexlake.search.queries import EqualQueries, analyze, clauses_of
 from lexlake.search.scoring import Weighting, best_documents, with_bm25_bounds
+from lexlake.search.tiles import Factors
 
 _PERIOD = ["visible_from", "visible_to"]
 _NEVER = 2**63 - 1
@@ -52,7 +53,8 @@ def snapshot_search(
     postings = marked.where(F.col("term") != EVERY_DOCUMENT)
     bounded = with_bm25_bounds(_with_statistics_of_their_time(clauses, marked, k), bm25.k1, bm25.b)
     is_visible = "visible_from <= as_of AND as_of < visible_to"
-    weighting = Weighting(bm25.weight(), is_visible, ["visible_from"], TIME_CELLS)
+    factors = Factors.of_bm25(bm25.k1, bm25.b, since="visible_from", point="as_of", until="visible_to")
+    weighting = Weighting(bm25.weight(), is_visible, ["visible_from"], TIME_CELLS, factors)
     return equal.share(best_documents(postings, bounded, weighting, k))
 
 
