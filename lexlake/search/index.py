@@ -15,7 +15,7 @@ from lexlake.operators.documents import stored_fields
 from lexlake.operators.indexing import EVERY_DOCUMENT
 from lexlake.plans.joins import keep_matches, prefilter, with_counts
 from lexlake.plans.scratch import materialize, run_together
-from lexlake.plans.sizing import few_values, is_among
+from lexlake.plans.sizing import few_values, in_ranges, is_among, tasks_by_size
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 
 ALL_INDEXES = "*"
@@ -205,7 +205,8 @@ class CorpusIndex(SearchIndex):
         return indexing.document_terms(corpus, self.schema)
 
     def vocabulary(self) -> DataFrame:
-        holders = indexing.distinct_terms(self.corpus, self.schema)
+        corpus = in_ranges(self.corpus, *DOCUMENT_KEY) if tasks_by_size(self.corpus) else self.corpus
+        holders = indexing.distinct_terms(corpus, self.schema)
         return holders.groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
 
 

@@ -14,6 +14,7 @@ from lexlake.schema import DOCUMENT_KEY, QUERY_KEY, TERM_KEY
 from lexlake.search.index import SearchIndex
 from lexlake.search.queries import EqualQueries
 from lexlake.search.scoring import Weighting, best_documents, rank_hits
+from lexlake.search.tiles import Factors
 
 _ANY_FIELD = "*"
 
@@ -31,7 +32,8 @@ def more_like_this(index: SearchIndex, seeds: DataFrame, n_terms: int = 5, k: in
     holders = materialize(index.postings_of(clauses).select(*TERM_KEY, "doc_id").distinct())
     holders = holders.withColumns({"field": F.lit(_ANY_FIELD), "held": F.lit(1.0)})
     bounded = clauses.selectExpr("*", "boost AS ceiling", f"if(df > {k}, boost, NULL) AS floor")
-    with_seed = equal.share(best_documents(holders, bounded, Weighting("boost * held"), k + 1))
+    weighting = Weighting("boost * held", factors=Factors("boost"))
+    with_seed = equal.share(best_documents(holders, bounded, weighting, k + 1))
     related = rank_hits(with_seed.where(F.col("doc_id") != F.col("query_id")), k)
     return related.select(
         "index_id", F.col("query_id").alias("doc_id"), "rank", F.col("doc_id").alias("related_doc_id"), "score"

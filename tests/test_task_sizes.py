@@ -67,6 +67,15 @@ def test_no_task_sorts_much_of_a_large_export_of_postings(large, sample_dir, roo
     assert largest_share(Path(root).glob("*/*.parquet")) < 0.2
 
 
+def test_the_vocabulary_of_one_large_file_is_counted_by_many_tasks(large, feed, monkeypatch):
+    with measured_work(large) as work:
+        counted = rows_of(CorpusIndex(feed).vocabulary())
+    # Each task sends on the terms of its own documents, which are nearly all those of their index.
+    assert work["rows_shuffled"] > 4 * len(counted)
+    monkeypatch.undo()
+    assert counted == rows_of(CorpusIndex(feed).vocabulary())
+
+
 @pytest.mark.parametrize("allowance", [0, 1 << 20])
 def test_postings_that_stay_are_not_shuffled_to_drop_the_retired(large, feed, root, monkeypatch, allowance):
     monkeypatch.setattr(index_reader, "MAX_RETIRED_BYTES", allowance)

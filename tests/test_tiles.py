@@ -25,3 +25,9 @@ def test_tiles_score_the_versions_that_each_request_saw(large, tiled, tables, re
     job, data_dir = ranking.snapshot_search, request.getfixturevalue(tables)
     assert_same_rows(job(large, data_dir).collect(), run_sql(sql_of(job), data_dir)[1])
     assert tiled
+
+
+def test_tiles_find_the_related_documents(large, tiled, sample_dir):
+    job = ranking.more_like_this
+    assert_same_rows(job(large, sample_dir).collect(), run_sql(sql_of(job), sample_dir)[1])
+    assert tiled
