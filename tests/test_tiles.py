@@ -31,3 +31,16 @@ def test_tiles_find_the_related_documents(large, tiled, sample_dir):
     job = ranking.more_like_this
     assert_same_rows(job(large, sample_dir).collect(), run_sql(sql_of(job), sample_dir)[1])
     assert tiled
+
+
+def test_many_queries_of_one_index_get_the_same_hits_from_tiles_and_shuffle_less(large, tiled, monkeypatch, root):
+    corpus, asked = zipf_corpus(large, 500), queries(large, "a", zipf_texts(3, 600, 2, 4))
+    by_blocks = batch_search(IndexWriter(large, root).build(as_feed(corpus), "all"), asked, 3).collect()
+    with measured_work(large) as in_tiles:
+        direct = batch_search(CorpusIndex(corpus), asked, 3).collect()
+    monkeypatch.setattr(scoring, "MAX_JOINED_PAIRS", 10**12)
+    with measured_work(large) as in_joins:
+        expected = batch_search(CorpusIndex(corpus), asked, 3).collect()
+    assert_same_rows(direct, expected)
+    assert_same_rows(by_blocks, expected)
+    assert len(tiled) == 2 and in_tiles["rows_shuffled"] < 0.75 * in_joins["rows_shuffled"]
