@@ -131,9 +131,14 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     first = context.dagScheduler().numTotalJobs()
     yield totals
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    numbers = {number for job in jobs if job for number in job.stageIds}
-    for stage in map(context.statusStore().lastStageAttempt, numbers):
+    tracker, store, stages = spark.sparkContext.statusTracker(), context.statusStore(), {}
+    for job in filter(None, map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))):
+        # A long session forgets skipped stages at once. They did no work, but every other one has to be counted.
+        known = {number: store.lastStageAttempt(number) for number in job.stageIds if tracker.getStageInfo(number)}
+        n_complete = sum(stage.status().name() == "COMPLETE" for stage in known.values())
+        assert n_complete >= store.job(job.jobId).numCompletedStages()
+        stages |= known
+    for stage in stages.values():
         totals.update(
             rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords(), bytes_written=stage.outputBytes()
         )
