@@ -20,7 +20,7 @@ from lexlake.sources.identity import require_same_input
 from lexlake.storage.commits import check_label
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.streaming.base import StreamJob, TableJob
-from lexlake.streaming.versions import VERSION, version_changes
+from lexlake.streaming.versions import IDS_PER_STATE_ROW, IDS_PER_WIDE_STATE_ROW, VERSION, version_changes
 from lexlake.upkeep.publishing import IndexCatalog
 
 
@@ -56,7 +56,8 @@ class IndexIngest(StreamJob):
         """The ``version_changes``, and beside them each ``change`` as it came, so that no text enters the state."""
         lengths = F.array(*(F.size(words(name)).cast("string") for name in self.writer.schema.searchable))
         inherited = feed.sparkSession.readStream.schema(VERSION).parquet(self._inherited) if self._inherited else None
-        return union_all([version_changes(feed, lengths, inherited), feed.select(F.struct("*").alias("change"))])
+        versions = version_changes(feed, lengths, inherited, self._ids_per_state_row())
+        return union_all([versions, feed.select(F.struct("*").alias("change"))])
 
     def write(self, changes: DataFrame, number: int) -> None:
         arrived, label = changes.where("sign IS NULL").select("change.*"), f"{self._label_prefix}{number}"
@@ -70,6 +71,14 @@ class IndexIngest(StreamJob):
         snapshot = self.writer.compact()
         self._catalog.publish(snapshot, snapshot.written_versions)
 
+    def _ids_per_state_row(self) -> int:
+        """The width of the state's rows, recorded with the progress. State without such a record has narrow ones."""
+        progress = Folder(self.spark, self._progress)
+        if not progress.has("state_layout.json"):
+            width = IDS_PER_STATE_ROW if progress.has("offsets") else IDS_PER_WIDE_STATE_ROW
+            progress.create_json("state_layout.json", {"ids_per_row": width})
+        return progress.read_json("state_layout.json")["ids_per_row"]
+
     def _write_inherited(self, home: Folder) -> dict:
         """Write down the current versions for the state to start from. No posting or stored field is read."""
         snapshot, name = self.writer.snapshot(), uuid.uuid4().hex

@@ -1,7 +1,7 @@
 """Following each document's current version in Spark's state store, to learn which version a change replaces.
 
 A built-in aggregation would give the new version but not the old one, so this is a custom stateful operator. A state
-row covers ``IDS_PER_STATE_ROW`` neighbouring ids. That bounds its size, and saves most of the cost of calling Python
+row covers a fixed number of neighbouring ids. That bounds its size, and saves most of the cost of calling Python
 for a group when documents arrive in the order of their ids.
 """
 
@@ -21,6 +21,8 @@ from lexlake.operators.documents import accepted_changes, is_add
 from lexlake.plans.tasks import map_batches
 
 IDS_PER_STATE_ROW = 32
+# For memos of a few numbers. Such a row is still smaller than the usual one with texts.
+IDS_PER_WIDE_STATE_ROW = 512
 
 _ARRIVAL = "index_id string, doc_id bigint, seq bigint, memo array<string>"
 VERSION = f"{_ARRIVAL}, batch bigint"
@@ -28,7 +30,9 @@ _STATE = "doc_ids array<bigint>, seqs array<bigint>, memos array<array<string>>,
 _COLUMNS = ["index_id", "doc_id", "seq", "memo", "batch", "sign"]
 
 
-def version_changes(changes: DataFrame, memo: Column, inherited: DataFrame | None = None) -> DataFrame:
+def version_changes(
+    changes: DataFrame, memo: Column, inherited: DataFrame | None = None, ids_per_row: int = IDS_PER_STATE_ROW
+) -> DataFrame:
     """``index_id, doc_id, seq, memo, batch, sign`` for each version that becomes current (1) or stops being so (-1).
 
     ``memo`` is an array of strings to remember of an added version; a removal's is null. ``batch`` is the number of
@@ -37,6 +41,8 @@ def version_changes(changes: DataFrame, memo: Column, inherited: DataFrame | Non
 
     The state can start from ``inherited`` versions, one per document: a stream of ``VERSION`` rows with a negative
     ``batch``, all of which come in the first micro-batch. They give rows only when they are replaced.
+
+    ``ids_per_row`` is part of the state's key, so it must not change between the runs of a stream.
     """
     arrivals = accepted_changes(changes).select(
         "index_id", F.col("doc_id").cast("long"), F.col("seq").cast("long"), F.when(is_add(), memo).alias("memo")
@@ -44,7 +50,7 @@ def version_changes(changes: DataFrame, memo: Column, inherited: DataFrame | Non
     arrivals = map_batches(arrivals, _newest, _ARRIVAL).withColumn("batch", F.lit(0).cast("long"))
     return (
         (arrivals if inherited is None else arrivals.unionByName(inherited))
-        .withColumn("state_row", F.expr(f"doc_id div {IDS_PER_STATE_ROW}"))
+        .withColumn("state_row", F.expr(f"doc_id div {ids_per_row}"))
         .groupBy("index_id", "state_row")
         .applyInPandasWithState(_advance, f"{VERSION}, sign int", _STATE, "append", GroupStateTimeout.NoTimeout)
     )

@@ -16,6 +16,7 @@ from lexlake.sources.tables import SCHEMAS
 from lexlake.streaming.documents import Alerts, IndexIngest, TermStatistics
 from lexlake.streaming.metadata import MetadataUpsert
 from lexlake.streaming.requests import FetchAttribution, Search, Sessions, Traffic
+from lexlake.streaming.versions import IDS_PER_STATE_ROW
 from lexlake.upkeep.deleting import removals
 from lexlake.upkeep.publishing import manifests_of
 from tests.support import changes, documents, files_under, measured_work, queries, rows_of, table
@@ -239,3 +240,28 @@ def test_a_table_ignores_unfinished_attempts_and_stores_a_repeated_batch_once(sp
     assert rows_of(StreamTable(spark, root).read()) == rows_of(before) == [("a", 3)]
     with pytest.raises(FileNotFoundError):
         StreamTable(spark, f"{root}/other")
+
+
+def additions(session, first_seq, n_docs, title):
+    """A version of each of the first documents of one index."""
+    columns = f"id + {first_seq} seq", "'add' op", "'a' index_id", "id doc_id", f"'{title}' title"
+    return session.range(n_docs).selectExpr(*columns)
+
+
+def test_an_ingest_calls_python_once_for_hundreds_of_neighbouring_documents(session, root):
+    progress = deliver(IndexIngest(session, root), doc_feed=additions(session, 0, 2000, "sea"))
+    assert progress["stateOperators"][0]["numRowsUpdated"] <= 4
+    job = IndexIngest(session, root)
+    deliver(job, doc_feed=additions(session, 2000, 700, "lake"))
+    counts = job.writer.snapshot().term_stats().select("term", "df")
+    assert dict(counts.collect()) == {"sea": 1300, "lake": 700}
+
+
+def test_an_ingest_resumes_state_whose_width_was_not_recorded(session, root, monkeypatch):
+    with monkeypatch.context() as unrecorded:
+        unrecorded.setattr(IndexIngest, "_ids_per_state_row", lambda job: IDS_PER_STATE_ROW)
+        deliver(IndexIngest(session, root), doc_feed=additions(session, 0, 2000, "sea"))
+    job = IndexIngest(session, root)
+    deliver(job, doc_feed=additions(session, 2000, 700, "lake"))
+    counts = job.writer.snapshot().term_stats().select("term", "df")
+    assert dict(counts.collect()) == {"sea": 1300, "lake": 700}
