@@ -34,12 +34,14 @@ def tasks_by_size(rows: DataFrame) -> int | None:
     """One task for each ``BYTES_PER_TASK`` of the tables that a plan scans, or None if one for each core is enough.
 
     This is for steps that multiply their rows, because adaptive execution sizes a task by what goes into it. A table
-    that is scanned several times counts once, and one of unknown size does not count.
+    that is scanned several times counts once, and one of unknown size does not count. The number is rounded up to a
+    multiple of the cores, so that no last few tasks keep all other cores waiting.
     """
     spark = rows.sparkSession
     unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
     n_tasks = sum(size for size in set(_source_sizes(rows)) if size < unknown) // BYTES_PER_TASK + 1
-    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+    cores = spark.sparkContext.defaultParallelism
+    return -(-n_tasks // cores) * cores if n_tasks > cores else None
 
 
 def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:

@@ -47,6 +47,12 @@ def test_a_table_counts_once_and_one_of_unknown_size_not_at_all(large, feed):
     assert sizing.tasks_by_size(large.createDataFrame(large.sparkContext.emptyRDD(), "id bigint")) is None
 
 
+def test_the_last_tasks_of_a_large_table_keep_all_cores_busy(large, feed, monkeypatch):
+    cores = large.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.source_bytes(feed) // cores)
+    assert sizing.tasks_by_size(feed) == 2 * cores
+
+
 @pytest.mark.parametrize("options", [{}, {"keep_versions": True}, {"packed": False}])
 def test_no_task_sorts_much_of_a_large_batch(large, feed, root, options):
     snapshot = IndexWriter(large, root).append(feed, "all", **options)
