@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lexlake.functions.arrays import value_counts, value_positions
 from lexlake.functions.text import tokens, words
+from lexlake.operators.inversion import invert
 from lexlake.plans.joins import prefilter
 from lexlake.schema import DOCUMENT_KEY, POSTING_LIST_KEY, TERM_KEY, IndexSchema
 
@@ -79,14 +80,17 @@ def versions_schema(schema: IndexSchema) -> str:
     return ", ".join([VERSIONS_SCHEMA, *(f"{each.name} {each.data_type}" for each in schema.fields if each.stored)])
 
 
-def versions_and_postings(versions: DataFrame, schema: IndexSchema) -> DataFrame:
+def versions_and_postings(versions: DataFrame, schema: IndexSchema, in_bulk: bool = False) -> DataFrame:
     """The tables of a segment from one pass over the texts, told apart by ``table``.
 
     A version's row has ``live``, the stored fields and the ``lengths`` of the searchable ones. A removal has no text.
-    A row that is no version but has something in ``rejected`` goes to the table of that name.
+    A row that is no version but has something in ``rejected`` goes to the table of that name. ``in_bulk`` the same
+    rows come from ``invert``, which pays for its Python workers on large tables, unless positions are wanted.
     """
+    inverts = in_bulk and not schema.positions
+    split = words if inverts else tokens
     keys, described = [*DOCUMENT_KEY, "seq"], ["live", "lengths", "rejected", *schema.stored]
-    fields = [F.struct(F.lit(name).alias("field"), tokens(name).alias("tokens")) for name in schema.searchable]
+    fields = [F.struct(F.lit(name).alias("field"), split(name).alias("tokens")) for name in schema.searchable]
     parts = (
         versions.withColumn("_fields", F.when(F.col("live"), F.array(*fields)))
         .withColumn("lengths", F.expr("transform(_fields, each -> (each.field, bigint(size(each.tokens)) AS dl))"))
@@ -94,7 +98,10 @@ def versions_and_postings(versions: DataFrame, schema: IndexSchema) -> DataFrame
     )
     is_version = F.isnull("field")
     parts = parts.withColumns({name: F.when(is_version, F.col(name)) for name in described})
-    rows = _count_terms(parts, schema, F.inline_outer).where(is_version | F.isnotnull("term"))
+    if inverts:
+        rows = invert(parts, "tokens")
+    else:
+        rows = _count_terms(parts, schema, F.inline_outer).where(is_version | F.isnotnull("term"))
     table = F.when(~is_version, "postings").when(F.isnull("rejected"), "versions").otherwise("rejected")
     return rows.withColumn("table", table)
 

@@ -209,6 +209,7 @@ class IndexWriter:
     def _index_batch(self, segment: str, batch: DataFrame) -> dict:
         """Returns what was observed of the batch. All tables inherit its partitions, so no posting is shuffled."""
         n_tasks = tasks_by_size(batch)
+        is_large = n_tasks is not None
         if not is_packed(segment):
             n_tasks = max(n_tasks or 0, shuffle_width(self._spark))
         if n_tasks:
@@ -223,7 +224,7 @@ class IndexWriter:
                 "index_id": F.when(is_accepted, F.col("index_id")),
             }
         )
-        self._write_segment(segment, versions_and_postings(versions, self.schema))
+        self._write_segment(segment, versions_and_postings(versions, self.schema, in_bulk=is_large))
         return observation.get
 
     def _copied(self, versions: DataFrame, postings: DataFrame) -> dict:
