@@ -4,15 +4,20 @@ A list is cut into blocks by *spacing*, the tokens of a field per occurrence of
 A BM25 weight falls with the spacing and rises with ``tf``, so the first blocks hold a list's heaviest postings, and
 the extremes of both numbers bound a block's weights for any parameters and any average length.
 
-A block may have several rows, which add up: a later one says what has come and gone since. Postings that go leave
-the extremes as they were, so the bounds stay true and only get looser until the next full count.
+A block may have several rows, which add up: each covers a stretch of a large segment, or says what has come and gone
+since. Postings that go leave the extremes as they were, so the bounds stay true and only get looser until the next
+full count.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexlake.plans.tasks import map_batches
 from lexlake.schema import POSTING_LIST_KEY
 
 DICTIONARY_SCHEMA = """
@@ -40,6 +45,24 @@ def build_dictionary(postings: DataFrame) -> DataFrame:
     )
 
 
+def count_runs(postings: DataFrame) -> DataFrame:
+    """The dictionary of some postings, with a row for each run of neighbours from one block.
+
+    Any order gives true sums. In their stored order a file's block is one run, so that nothing has to be shuffled,
+    sorted or held in memory, and the rows come in the order of their terms.
+    """
+    return map_batches(postings.select(*POSTING_LIST_KEY, "block", "tf", "dl"), _runs, DICTIONARY_SCHEMA)
+
+
+def _runs(*columns: pa.Array) -> list[pa.Array]:
+    keys, (tf, dl) = columns[:-2], (column.to_numpy() for column in columns[-2:])
+    differs = (pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys)
+    starts = np.flatnonzero(np.append(True, np.any(list(differs), axis=0)))
+    totals = np.diff(starts, append=len(tf)), np.add.reduceat(tf, starts)
+    extremes = (pick.reduceat(values, starts) for values in (tf, dl / tf) for pick in (np.minimum, np.maximum))
+    return [*(key.take(starts) for key in keys), *map(pa.array, (*totals, *extremes))]
+
+
 def merge_blocks(dictionary: DataFrame) -> DataFrame:
     """One row for each block that still has postings."""
     totals = (F.sum(name).alias(name) for name in ("df", "cf"))

@@ -151,21 +151,19 @@ class Snapshot(TableIndex):
         """The versions that were documents in an earlier ``extent`` and no longer are."""
         return self.beyond(earlier).retired.where(F.col("live") & is_among("segment", earlier["segments"]))
 
-    def postings_since(self, earlier: dict) -> DataFrame:
-        """The postings that have come (``sign`` 1) or gone (-1) since an earlier ``extent``.
+    def postings_gone(self, earlier: dict) -> DataFrame | None:
+        """The postings of an earlier ``extent`` that have been retired since, or None if it has lost no document.
 
         Of the earlier segments and indexes only those that have lost a document are scanned, and nearly all postings
         that stay are dropped before the shuffle.
         """
-        later = self.beyond(earlier)
-        come = later.current_postings.withColumn("sign", F.lit(1))
-        if not (earlier["segments"] and later.extent["retired"]):
-            return come
+        if not (earlier["segments"] and self.beyond(earlier).extent["retired"]):
+            return None
         lost = self.retired_from(earlier).select(*VERSION_KEY)
         if (holders := few_values(lost, "segment")) == []:
-            return come
+            return None
         held = self._part(segments=holders or earlier["segments"], retired=[]).covering(lost).written_postings
-        return come.unionByName(fetch(held, lost, VERSION_KEY, "left_semi").withColumn("sign", F.lit(-1)))
+        return fetch(held, lost, VERSION_KEY, "left_semi")
 
     @cached_property
     def written_versions(self) -> DataFrame:
@@ -227,8 +225,8 @@ class Snapshot(TableIndex):
         return self._own(self._spark.read.schema(DICTIONARY_SCHEMA).parquet(*folders))
 
     def dictionary_of(self, terms: DataFrame) -> DataFrame:
-        rows = super().dictionary_of(terms)
-        return merge_blocks(rows) if len(self.commit.content["dictionary"]["tables"]) > 1 else rows
+        rows, counted = super().dictionary_of(terms), self.commit.content["dictionary"]
+        return merge_blocks(rows) if len(counted["tables"]) > 1 or counted.get("in_runs") else rows
 
     @cached_property
     def statistics(self) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lexlake.operators.dictionary import block_of_posting, build_dictionary
+from lexlake.operators.dictionary import block_of_posting, build_dictionary, count_runs
 from lexlake.operators.documents import change_defect, is_add
 from lexlake.operators.indexing import sum_field_lengths, versions_and_postings
 from lexlake.plans.joins import drop_matches, keep_matches, prefilter, union_all
@@ -272,14 +272,14 @@ class IndexWriter:
         counted = snapshot.commit.content["dictionary"] or {"tables": [], "segments": [], "retired": []}
         if counted["tables"] and counted["segments"] == snapshot.segments:
             return counted
-        name, postings = uuid.uuid4().hex, snapshot.postings_since(counted)
-        if tasks_by_size(postings):
-            # Most blocks have a posting or two, so counting them before the shuffle would fill memory and save little.
-            entries = build_dictionary(in_ranges(postings, *TERM_KEY, "field", "block"))
-        else:
-            entries = build_dictionary(postings).repartitionByRange(*TERM_KEY)
-        entries.sortWithinPartitions(*TERM_KEY).write.parquet(self._folder.dictionary_table(name))
-        return {"tables": [*counted["tables"], name], **snapshot.extent}
+        name, come, gone = uuid.uuid4().hex, snapshot.beyond(counted).current_postings, snapshot.postings_gone(counted)
+        in_runs = tasks_by_size(come) is not None
+        signed = [] if in_runs else [come.withColumn("sign", F.lit(1))]
+        if gone is not None:
+            signed.append(gone.withColumn("sign", F.lit(-1)))
+        entries = ([count_runs(come)] if in_runs else []) + ([_in_term_order(union_all(signed))] if signed else [])
+        union_all(entries).write.parquet(self._folder.dictionary_table(name))
+        return {"tables": [*counted["tables"], name], "in_runs": in_runs, **snapshot.extent}
 
     def _write_retired(self, versions: DataFrame) -> str:
         name = uuid.uuid4().hex
@@ -304,6 +304,16 @@ class IndexWriter:
         return drop_matches(rivals, winners, VERSION_KEY).unionByName(cleared).drop(*self.schema.stored)
 
 
+def _in_term_order(postings: DataFrame) -> DataFrame:
+    """The dictionary of signed postings that come in any order."""
+    if tasks_by_size(postings):
+        # Most blocks have a posting or two, so counting them before the shuffle would fill memory and save little.
+        entries = build_dictionary(in_ranges(postings, *TERM_KEY, "field", "block"))
+    else:
+        entries = build_dictionary(postings).repartitionByRange(*TERM_KEY)
+    return entries.sortWithinPartitions(*TERM_KEY)
+
+
 def _require_same(recorded: object, current: object, label: str) -> None:
     if current != recorded:
         raise ChangedInputError(f"another batch has the label {label!r}; use a new label or folder")
