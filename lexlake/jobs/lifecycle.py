@@ -290,17 +290,27 @@ def index_reshard(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_dir or scratch_folder(spark, "resharded")
     feed = read_table(spark, data_dir, "doc_feed")
     unsplit = IndexWriter(spark, f"{folder}/indexes").build(feed, "feed")
-    IndexCatalog(spark, f"{folder}/catalog").publish(unsplit, feed)
-    planned = materialize(plan_shards(unsplit, parts))
-    split = write_shards(unsplit, planned, IndexWriter(spark, f"{folder}/shards"), "split")
-    IndexCatalog(spark, f"{folder}/shards/catalog").publish(split, split.written_versions)
-    shards = publish_tables(f"{folder}/routing", "split", shards=planned)["shards"]
 
-    def described(rows: DataFrame, stored: Snapshot) -> DataFrame:
-        return rows.join(stored.summary().withColumnRenamed("index_id", "stored_as"), "stored_as")
+    def reshard() -> tuple[DataFrame, Snapshot]:
+        planned = materialize(plan_shards(unsplit, parts))
+        split = write_shards(unsplit, planned, IndexWriter(spark, f"{folder}/shards"), "split")
+        IndexCatalog(spark, f"{folder}/shards/catalog").publish(split, split.written_versions)
+        return planned, split
+
+    def described(rows: DataFrame, summary: DataFrame) -> DataFrame:
+        return rows.join(summary.withColumnRenamed("index_id", "stored_as"), "stored_as")
 
-    whole = described(shards.where("n_shards = 1").withColumn("stored_as", F.col("index_id")), unsplit)
-    return whole.union(described(shards.where("n_shards > 1").withColumn("stored_as", shard_id()), split)).select(
+    # The unsplit indexes stay as they are, so publishing and summing them up can use the cores that resharding leaves.
+    _, sizes, (planned, split) = run_together(
+        spark,
+        lambda: IndexCatalog(spark, f"{folder}/catalog").publish(unsplit, feed),
+        lambda: materialize(unsplit.summary()),
+        reshard,
+    )
+    shards = publish_tables(f"{folder}/routing", "split", shards=planned)["shards"]
+    whole = described(shards.where("n_shards = 1").withColumn("stored_as", F.col("index_id")), sizes)
+    parted = described(shards.where("n_shards > 1").withColumn("stored_as", shard_id()), split.summary())
+    return whole.union(parted).select(
         "index_id", "shard", "first_doc_id", "last_doc_id", "n_docs", "n_tokens", "n_terms", "n_postings"
     )
 

@@ -18,7 +18,8 @@ def plan_shards(snapshot: Snapshot, parts: int) -> DataFrame:
 
     Fewer than ``parts`` indexes can be over that limit, and they get fewer than twice ``parts`` shards together.
     """
-    documents = snapshot.documents.select(*DOCUMENT_KEY)
+    # The keys are read several times, and in the snapshot they lie in a file per index.
+    documents = materialize(snapshot.documents.select(*DOCUMENT_KEY))
     sizes = materialize(document_counts(documents))
     limit = -(-(sizes.agg(F.sum("n_docs")).first()[0] or 1) // parts)
     n_shards = F.expr(f"int((n_docs - 1) div {limit} + 1)")
