@@ -270,13 +270,15 @@ def delete_by_query(
     require_same_input(folder, f"set of searches for {label}", queries)
     writer = IndexWriter(spark, f"{folder}/indexes", TITLE_AND_BODY.with_stored(**FILTER_FIELDS))
     feed, catalog = read_table(spark, data_dir, "doc_feed"), IndexCatalog(spark, f"{folder}/catalog")
-    catalog.publish(writer.build(feed, "feed", with_dictionary=False), feed)
-    current = writer.snapshot()
-    doomed = deletion_list(current, materialize(hits_where(current, queries, within_limits())))
-    deletions = publish_tables(f"{folder}/report", label, deletions=doomed)["deletions"]
+    built, current = writer.build(feed, "feed", with_dictionary=False), writer.snapshot()
+    # Publishing is a chain of small jobs that would leave most cores idle, and nothing here reads the catalog.
+    _, hits = run_together(
+        spark, lambda: catalog.publish(built, feed), lambda: materialize(hits_where(current, queries, within_limits()))
+    )
+    deletions = publish_tables(f"{folder}/report", label, deletions=deletion_list(current, hits))["deletions"]
     after = writer.append(removals(current, deletions), label)
-    catalog.publish(after, deletions)
-    sizes = after.summary().select("index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
+    _, sizes = run_together(spark, lambda: catalog.publish(after, deletions), lambda: materialize(after.summary()))
+    sizes = sizes.select("index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
     return document_counts(deletions, "docs_deleted").join(sizes, "index_id", "full").fillna(0)
 
 
