@@ -38,6 +38,7 @@ from lexlake.storage.document_store import DocumentStore
 from lexlake.storage.index_reader import IndexReader, Snapshot
 from lexlake.storage.index_writer import IndexWriter
 from lexlake.storage.table_store import TableStore, publish_tables
+from lexlake.storage.term_totals import term_totals
 from lexlake.upkeep.deleting import deletion_list, removals
 from lexlake.upkeep.publishing import IndexCatalog
 from lexlake.upkeep.resharding import plan_shards, shard_id, write_shards
@@ -94,11 +95,13 @@ def index_append(
     writer, catalog = IndexWriter(spark, f"{folder}/indexes"), IndexCatalog(spark, f"{folder}/catalog")
     batches = _by_period(read_table(spark, data_dir, "doc_feed"), "sent_at", cuts)
     writer.stage_all(batches)
-    summaries = []
-    for label, batch in batches.items():
-        snapshot = writer.commit(label)
-        catalog.publish(snapshot, accepted_changes(batch))
-        summaries.append(snapshot.summary().withColumn("commit_no", F.lit(snapshot.commit.number)))
+    snapshots = writer.commit_all(
+        batches, lambda snapshot: catalog.publish(snapshot, accepted_changes(batches[snapshot.commit.label]))
+    )
+    summaries = (
+        snapshot.summary(totals).withColumn("commit_no", F.lit(snapshot.commit.number))
+        for snapshot, totals in zip(snapshots, term_totals(snapshots))
+    )
     return union_all(summaries).select("commit_no", "index_id", "n_docs", "n_tokens", "n_terms", "n_postings")
 
 

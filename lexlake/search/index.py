@@ -49,8 +49,11 @@ class SearchIndex(ABC):
         """``df`` and ``cf`` of every posting list."""
         return indexing.term_stats(self.postings) if self.dictionary is None else sum_blocks(self.dictionary)
 
-    def summary(self) -> DataFrame:
-        """Per index with documents: ``n_docs``, ``<field>_tokens``, ``n_tokens``, ``n_terms``, ``n_postings``."""
+    def summary(self, term_totals: DataFrame | None = None) -> DataFrame:
+        """Per index with documents: ``n_docs``, ``<field>_tokens``, ``n_tokens``, ``n_terms``, ``n_postings``.
+
+        A caller that has counted the last two per ``index_id`` already passes them as ``term_totals``.
+        """
         per_field = (
             F.sum(F.when(F.col("field") == name, F.col("total_tokens"))).alias(f"{name}_tokens")
             for name in self.schema.searchable
@@ -58,8 +61,10 @@ class SearchIndex(ABC):
         sizes = self.statistics.groupBy("index_id").agg(
             F.max("n_docs").alias("n_docs"), *per_field, F.sum("total_tokens").alias("n_tokens")
         )
-        terms = self.term_stats().groupBy("index_id")
-        return with_counts(sizes, "index_id", terms.agg(F.count("*").alias("n_terms"), F.sum("df").alias("n_postings")))
+        if term_totals is None:
+            terms = self.term_stats().groupBy("index_id")
+            term_totals = terms.agg(F.count("*").alias("n_terms"), F.sum("df").alias("n_postings"))
+        return with_counts(sizes, "index_id", term_totals)
 
     @abstractmethod
     def only(self, index_ids: list[str]) -> SearchIndex:

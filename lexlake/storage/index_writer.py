@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, replace
 from functools import partial
 
@@ -146,6 +146,16 @@ class IndexWriter:
             content["dictionary"] = self._write_dictionary(Snapshot(self._folder, replace(parent, content=content)))
         return Snapshot(self._folder, self._log.publish(parent, label, content))
 
+    def commit_all(self, labels: Iterable[str], follow: Callable[[Snapshot], object]) -> list[Snapshot]:
+        """Commit staged batches in order, and ``follow`` each commit, in the same order, while the next one is made."""
+        snapshots = []
+        for label in labels:
+            behind = (partial(follow, snapshot) for snapshot in snapshots[-1:])
+            snapshots.append(run_together(self._spark, partial(self.commit, label), *behind)[0])
+        if snapshots:
+            follow(snapshots[-1])
+        return snapshots
+
     def load(self, versions: DataFrame, postings: DataFrame, label: str) -> Snapshot:
         """Replace all indexes by rows of other stored indexes, without tokenizing again."""
         if published := self._log.find(label):

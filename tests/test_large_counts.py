@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 import pytest
 
 from lexlake import CorpusIndex, IndexWriter, batch_search
@@ -38,3 +40,17 @@ def test_runs_add_up_in_any_order_and_across_batches(large):
     with settings(large, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         for rows in (postings, postings.sort("term", "block")):
             assert rows_of(merge_blocks(count_runs(rows)), *blocks.columns) == rows_of(blocks)
+
+
+def test_each_commit_is_followed_in_order_while_the_next_is_made(spark, root, monkeypatch):
+    writer, following, followed = IndexWriter(spark, root), Event(), []
+    writer.stage_all({label: versions(spark, range(5), first) for label, first in (("one", 0), ("two", 10))})
+    commit = writer.commit
+    monkeypatch.setattr(writer, "commit", lambda label: (label == "one" or following.wait(20)) and commit(label))
+
+    def follow(snapshot):
+        following.set()
+        followed.append((snapshot.commit.label, "two" in writer.labels()))
+
+    assert [snapshot.commit.number for snapshot in writer.commit_all(["one", "two"], follow)] == [1, 2]
+    assert followed == [("one", False), ("two", True)]
