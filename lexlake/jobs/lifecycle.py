@@ -121,9 +121,8 @@ def incremental_search(
     writer = IndexWriter(spark, f"{folder}/indexes", keeps_dictionary=True)
     batches = _by_period(read_table(spark, data_dir, "doc_feed"), "sent_at", cuts)
     writer.stage_all(batches)
-    for label in batches:
-        snapshot = writer.commit(label)
-        store = DocumentStore.follow(f"{folder}/documents", snapshot)
+    *_, snapshot = writer.commit_all(batches, lambda each: DocumentStore.follow(f"{folder}/documents", each))
+    store = DocumentStore(spark, f"{folder}/documents", snapshot.commit.label)
     hits = batch_search(snapshot, saved_queries(spark, data_dir, "terms", "default_fields"), k)
     return per_saved_search(store.fetch(hits), "rank", *DOCUMENT_KEY, "score", "title")
 

@@ -204,7 +204,9 @@ class Snapshot(TableIndex):
         """The ``written_postings`` that are not retired. Of large segments, hardly any that stays is shuffled."""
         if not (self.commit.content["retired"] and tasks_by_size(self.written_postings)):
             return self.without_retired(self.written_postings)
-        rows, retired = self._visible(self.written_postings), self.retired.select(*VERSION_KEY)
+        # Only a live version has postings, and most that an addition retires lie in other segments than its own.
+        retired = self.retired.where(F.col("live") & is_among("segment", self.segments)).select(*VERSION_KEY)
+        rows = self._visible(self.written_postings)
         if fits_broadcast(retired, MAX_RETIRED_BYTES):
             return rows.join(F.broadcast(retired), VERSION_KEY, "left_anti").select(rows.columns)
         return discard(rows, retired, VERSION_KEY)

@@ -16,7 +16,7 @@ from lexlake.operators.indexing import sum_field_lengths, versions_and_postings
 from lexlake.plans.joins import drop_matches, keep_matches, prefilter, union_all
 from lexlake.plans.key_ranges import near_keys_of
 from lexlake.plans.ranking import latest, top_k
-from lexlake.plans.scratch import run_together
+from lexlake.plans.scratch import materialize, run_together, scratch_scope
 from lexlake.plans.sizing import in_ranges, shuffle_width, tasks_by_size
 from lexlake.schema import DOCUMENT_KEY, TERM_KEY, TITLE_AND_BODY, IndexSchema
 from lexlake.sources.folders import Folder
@@ -285,10 +285,12 @@ class IndexWriter:
         name, come, gone = uuid.uuid4().hex, snapshot.beyond(counted).current_postings, snapshot.postings_gone(counted)
         in_runs = tasks_by_size(come) is not None
         signed = [] if in_runs else [come.withColumn("sign", F.lit(1))]
-        if gone is not None:
-            signed.append(gone.withColumn("sign", F.lit(-1)))
-        entries = ([count_runs(come)] if in_runs else []) + ([_in_term_order(union_all(signed))] if signed else [])
-        union_all(entries).write.parquet(self._folder.dictionary_table(name))
+        with scratch_scope():
+            if gone is not None:
+                # Ranges are drawn from a sample, for which large segments would be searched a second time.
+                signed.append((materialize(gone) if tasks_by_size(gone) else gone).withColumn("sign", F.lit(-1)))
+            entries = ([count_runs(come)] if in_runs else []) + ([_in_term_order(union_all(signed))] if signed else [])
+            union_all(entries).write.parquet(self._folder.dictionary_table(name))
         return {"tables": [*counted["tables"], name], "in_runs": in_runs, **snapshot.extent}
 
     def _write_retired(self, versions: DataFrame) -> str:

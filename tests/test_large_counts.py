@@ -8,6 +8,7 @@ import pytest
 
 from lexlake import CorpusIndex, IndexWriter, batch_search
 from lexlake.operators.dictionary import block_of_posting, build_dictionary, count_runs, merge_blocks
+from lexlake.operators.documents import current_documents
 from lexlake.plans.scratch import materialize
 from tests.support import assert_same_rows, measured_work, queries, rows_of, settings
 from tests.test_derived_tables import versions
@@ -42,6 +43,18 @@ def test_runs_add_up_in_any_order_and_across_batches(large):
             assert rows_of(merge_blocks(count_runs(rows)), *blocks.columns) == rows_of(blocks)
 
 
+def test_a_kept_dictionary_searches_large_segments_once_for_what_has_gone(large, feed, root):
+    writer = IndexWriter(large, root, keeps_dictionary=True)
+    n_stored = writer.append(feed, "all").postings.count()
+    # Some of these replace a document, and some are overtaken on arrival.
+    later = materialize(versions(large, range(0, 3000, 60), 10_000).union(versions(large, range(1, 3000, 60), -9000)))
+    writer.stage(later, "later")
+    with measured_work(large) as work:
+        snapshot = writer.commit("later")
+    assert work["rows_read"] < 2 * n_stored
+    assert rows_of(snapshot.term_stats()) == rows_of(CorpusIndex(current_documents(feed.union(later))).term_stats())
+
+
 def test_each_commit_is_followed_in_order_while_the_next_is_made(spark, root, monkeypatch):
     writer, following, followed = IndexWriter(spark, root), Event(), []
     writer.stage_all({label: versions(spark, range(5), first) for label, first in (("one", 0), ("two", 10))})
