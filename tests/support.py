@@ -14,6 +14,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -134,7 +136,7 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     tracker, store, stages = spark.sparkContext.statusTracker(), context.statusStore(), {}
     for job in filter(None, map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))):
         # A long session forgets skipped stages at once. They did no work, but every other one has to be counted.
-        known = {number: store.lastStageAttempt(number) for number in job.stageIds if tracker.getStageInfo(number)}
+        known = {number: stage for number in job.stageIds if (stage := _stage_if_known(store, number)) is not None}
         n_complete = sum(stage.status().name() == "COMPLETE" for stage in known.values())
         assert n_complete >= store.job(job.jobId).numCompletedStages()
         stages |= known
@@ -161,6 +163,16 @@ def files_under(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def _stage_if_known(store: JavaObject, number: int) -> JavaObject | None:
+    """Asks only once: another thread removes stages, so one that was there a moment ago may be gone."""
+    try:
+        return store.lastStageAttempt(number)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+            raise
+        return None
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
